@@ -1,0 +1 @@
+SELECT * FROM {{sensor_bodies}} WHERE payload_id IS NOT NULL
