@@ -92,10 +92,8 @@ class Table:
         """The days that hold rows, known without reading any data."""
         return {folder_day(folder) for folder in self.folders()} - {""}
 
-    def days_of(self, rows: DataFrame) -> set[str] | None:
-        """The days in which some rows belong; None, meaning all, if the table has no days."""
-        if not self.spec.day_of:
-            return None
+    def days_of(self, rows: DataFrame) -> set[str]:
+        """The days in which some rows belong."""
         days = rows.select(event_date(self.spec.day_of).alias(DAY)).distinct()
         return {row[0] for row in days.select(F.col(DAY).cast("string")).collect()}
 
@@ -189,12 +187,12 @@ class Table:
 
     @contextmanager
     def _days_meeting(self, rows: DataFrame) -> Iterator[set[str] | None]:
-        """The stored days that ``rows`` may meet. Finding them reads the rows, so they are kept."""
-        if self.folders():
+        """The days that ``rows`` may meet, or None for all. Rows read to find out are kept."""
+        if self.days():
             with cached(rows):
                 yield self.days_of(rows)
         else:
-            yield set()
+            yield None
 
     def _rewrite(
         self, base: _Version, change: Change, days: Collection[str] | None, batch: Batch | None
