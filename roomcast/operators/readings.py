@@ -1,5 +1,7 @@
 """The reading history: one schema for every source, and the selections made from it."""
 
+import operator
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomcast.functions.json_values import encode_json
+from roomcast.functions.times import event_date
 from roomcast.operators.ordered import greatest_per_key
+from roomcast.sources.table import DAY
 from roomcast.sources.warehouse import HISTORY
 
 ACTIVE_DAYS = 7
@@ -73,7 +77,7 @@ def check_placeable(batch_rows: DataFrame) -> DataFrame:
 
 def trailing(rows: DataFrame, as_of: datetime, span: timedelta, column: str = "ts") -> DataFrame:
     """Rows from ``span`` before ``as_of`` on. There is no upper bound: sensor clocks run ahead."""
-    return rows.where(F.col(column) >= as_of - span)
+    return _bounded(rows, column, operator.ge, F.lit(as_of - span))
 
 
 def within_span(readings: DataFrame, periods: DataFrame, start: Column, end: Column) -> DataFrame:
@@ -82,7 +86,15 @@ def within_span(readings: DataFrame, periods: DataFrame, start: Column, end: Col
     The two bounds are looked up first, so that they reach the scan as constants.
     """
     bounds = periods.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()
-    return readings.where(F.col("ts").between(*(F.timestamp_micros(F.lit(b)) for b in bounds)))
+    first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in bounds)
+    return _bounded(_bounded(readings, "ts", operator.ge, first), "ts", operator.le, last)
+
+
+def _bounded(rows: DataFrame, column: str, compare: Callable, bound: Column) -> DataFrame:
+    """Spark prunes a stored table's days only if the bound is repeated on ``event_date``."""
+    if DAY in rows.columns:
+        rows = rows.where(compare(F.col(DAY), event_date(bound)))
+    return rows.where(compare(F.col(column), bound))
 
 
 def active_devices(readings: DataFrame, as_of: datetime, days: int = ACTIVE_DAYS) -> DataFrame:

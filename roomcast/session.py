@@ -30,6 +30,8 @@ def build_session(
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's performance settings, except those the session has already chosen."""
     preferred = {
+        # Spark's default, INT96, has no statistics, so no filter on time could skip a row group.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Split the join partition of a hot key even where that costs another shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # List folders in one wave of tasks, instead of one task for each folder.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roomcast.session import tune
+from roomcast.sources.storage import Folder
 
 INPUT_SCHEMAS = {
     "readings": """
@@ -76,6 +77,11 @@ class Dataset:
         self.spark = spark
         self.folder = folder
 
+    def names(self) -> set[str]:
+        """The input tables that the folder holds."""
+        folder = Folder(self.spark, self.folder)
+        return {name for name in INPUT_SCHEMAS if folder.exists(f"{name}.parquet")}
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

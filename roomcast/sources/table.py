@@ -12,6 +12,7 @@ Nothing is overwritten or deleted here. A DataFrame keeps reading the version it
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -27,6 +28,8 @@ from roomcast.functions.times import event_date
 from roomcast.session import cached
 from roomcast.sources.storage import Folder
 
+log = logging.getLogger(__name__)
+
 DAY = "event_date"
 
 Change = Callable[[DataFrame], DataFrame]
@@ -239,6 +242,7 @@ class Table:
         following = _Version(base.number + 1, base.schema, kept + written, base.last_batches | taken)
         if not self._publish(following):
             raise ConcurrentWriteError(f"{self._folder.uri} changed while it was being written")
+        log.info("%s version %d: %d folders kept, %d new", self.spec.name, following.number, len(kept), len(written))
 
     def _publish(self, version: _Version) -> bool:
         name = f"_versions/{version.number}.json"

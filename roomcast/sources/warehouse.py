@@ -59,6 +59,7 @@ REGISTRY = TableSpec(
     owner_from STRUCT<ts: TIMESTAMP, payload_id: BIGINT>""",
     sort_by=("device_id",),
 )
+USERS = TableSpec("app_users", INPUT_SCHEMAS["app_users"])
 SNAPSHOT_BACKLOG = TableSpec(
     "snapshot_backlog",
     """payload_id BIGINT NOT NULL, device_id STRING NOT NULL, user_id STRING,
