@@ -1,76 +1,21 @@
 """Strict, typed access to untrusted JSON, on top of Spark's variant type.
 
-``from_json`` cannot tell ``3`` from ``"3"`` and forgives text that is not JSON. Here a value is
-returned only if it has the JSON type asked for, and is null otherwise.
+``from_json`` cannot tell ``3`` from ``"3"`` and forgives text that is not JSON. Here a document is
+read under a schema whose leaves are variants, and a leaf then gives a value only if it has the JSON
+type asked for.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomcast.functions.numbers import finite, parse_numeral
-from roomcast.functions.text import strip
-
-
-@dataclass(frozen=True)
-class Json:
-    """A place in a variant column; ``body["tenant"]["user_id"].text()`` reads a nested string."""
-
-    variant: Column
-    path: str = "$"
-
-    def __getitem__(self, key: str) -> "Json":
-        return Json(self.variant, f"{self.path}.{key}")
-
-    def cast(self, data_type: str) -> Column:
-        """The value under a Spark type, with null for each part that does not fit."""
-        return F.try_variant_get(self.variant, self.path, data_type)
-
-    def is_present(self) -> Column:
-        """Whether the key exists, even if it holds JSON null."""
-        return F.isnotnull(self.cast("variant"))
-
-    def is_null(self) -> Column:
-        """Whether the key is absent or holds JSON null."""
-        return F.isnull(self.cast("string"))
-
-    def keys(self) -> Column:
-        """The keys of an object."""
-        return F.map_keys(self.cast("map<string, variant>"))
-
-    def text(self) -> Column:
-        """A JSON string."""
-        return F.when(self._type() == "STRING", self.cast("string"))
-
-    def number(self) -> Column:
-        """A finite JSON number."""
-        return F.when(self._type_name().isin("BIGINT", "DECIMAL"), self.cast("double")).when(
-            self._type() == "DOUBLE", finite(self.cast("double"))
-        )
-
-    def lenient_number(self) -> Column:
-        """A finite JSON number, or a string that holds one between optional white space."""
-        return F.coalesce(self.number(), _through(strip(self.text()), parse_numeral, finite))
-
-    def whole_number(self, data_type: str = "bigint") -> Column:
-        """A JSON number without a fraction, such as ``3`` or ``3.0``, that fits the type."""
-        written_whole = self._type().rlike(r"\A(BIGINT|DECIMAL\(\d+,0\))\z")
-        scientific_whole = (self._type() == "DOUBLE") & (self.cast("double") % 1 == 0)
-        return F.when(written_whole | scientific_whole, self.cast(data_type))
-
-    def _type(self) -> Column:
-        return F.schema_of_variant(self.cast("variant"))
 
-    def _type_name(self) -> Column:
-        return F.substring_index(self._type(), "(", 1)
 
+def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Parse ``text`` into the column ``name``, with null for each part that does not fit the schema.
 
-def with_json_object(rows: DataFrame, text: Column, name: str) -> tuple[DataFrame, Json]:
-    """Parse ``text`` into the column ``name``, and return the rows with a handle on the object.
-
-    The column is null unless the text is exactly one strict JSON object. Of a repeated key the last
-    counts, for which the session's ``spark.sql.variant.allowDuplicateKeys`` is switched on.
+    The whole column is null unless the text is exactly one strict JSON object. Of a repeated key
+    the last counts, for which the session's ``spark.sql.variant.allowDuplicateKeys`` is set.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser stops after the first value. Parsing "[text,seal]" exposes anything after it.
@@ -78,27 +23,49 @@ def with_json_object(rows: DataFrame, text: Column, name: str) -> tuple[DataFram
     sealed = F.concat(F.lit("["), "_text", F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = rows.withColumn("_text", text).withColumn("_pair", F.try_parse_json(sealed))
     is_whole = F.try_variant_get("_pair", "$[1]", "bigint") == seal
-    document = F.when(is_whole & F.col("_text").rlike(r"\A\s*\{"), F.col("_pair"))
-    return with_column_once(parsed, name, document).drop("_text", "_pair"), Json(F.col(name), "$[0]")
+    document = F.when(is_whole, F.try_variant_get("_pair", "$[0]", schema))
+    return with_columns_once(parsed, {name: document}).drop("_text", "_pair")
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that later filters test its value instead of recomputing it.
+def with_columns_once(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Add costly columns so that later filters test their values instead of recomputing them.
 
     Catalyst copies an expression into every filter that it pushes past a projection, but it pushes
     no filter past the generator that makes the column.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    others = [name for name in rows.columns if name not in values]
+    return rows.withColumns(values).select(*others, F.inline(F.array(F.struct(*values))))
+
+
+def is_missing(leaf: Column) -> Column:
+    """Whether the key is absent or holds JSON null."""
+    return F.isnull(leaf) | F.is_variant_null(leaf)
+
+
+def strict_text(leaf: Column) -> Column:
+    """A JSON string, else null."""
+    return F.when(F.schema_of_variant(leaf) == "STRING", leaf.try_cast("string"))
+
+
+def strict_number(leaf: Column) -> Column:
+    """A finite JSON number, else null."""
+    # Strings and infinities print in quotes, so only a finite number prints as a numeral.
+    return F.to_json(leaf).try_cast("double")
+
+
+def strict_integer(leaf: Column, data_type: str = "bigint") -> Column:
+    """A JSON number without a fraction, such as ``3`` or ``3.0``, that fits the type; else null."""
+    return F.when(strict_number(leaf) % 1 == 0, leaf.try_cast(data_type))
+
+
+def lenient_number(leaf: Column) -> Column:
+    """A finite JSON number, or a string that holds one between optional white space; else null."""
+    # Inside lambdas, this rare and bulky branch stays out of the code generated for every row.
+    numeral = F.array(leaf.try_cast("string"))
+    from_text = F.transform(F.transform(numeral, parse_numeral), finite)[0]
+    return F.when(F.schema_of_variant(leaf) == "STRING", from_text).otherwise(strict_number(leaf))
 
 
 def encode_json(value: Column) -> Column:
     """A struct as JSON text, with its null fields written out."""
     return F.to_json(value, {"ignoreNullFields": "false"})
-
-
-def _through(value: Column, *steps) -> Column:
-    """Apply steps that each name their input many times, without copying it into the plan."""
-    boxed = F.array(value)
-    for step in steps:
-        boxed = F.transform(boxed, step)
-    return F.get(boxed, 0)

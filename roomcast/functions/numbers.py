@@ -5,8 +5,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_NUMERAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
-_PREFIXED_NUMERALS = {16: r"\A0[xX][0-9a-fA-F]+\z", 8: r"\A0[oO][0-7]+\z", 2: r"\A0[bB][01]+\z"}
+_DECIMAL_NUMERAL = r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
+
+# By base: the leading digits that fit 64 bits, which is more than a double holds, and the rest.
+_PREFIXED_NUMERALS = {
+    16: "0[xX]0*([0-9a-fA-F]{1,16}+)([0-9a-fA-F]*+)",
+    8: "0[oO]0*([0-7]{1,21}+)([0-7]*+)",
+    2: "0[bB]0*([01]{1,64}+)([01]*+)",
+}
 
 # Enough optional places for the smallest double, so that no value needs an exponent.
 _ALL_PLACES = "0." + "#" * 340
@@ -25,19 +31,17 @@ def finite(value: Column) -> Column:
 def parse_numeral(text: Column) -> Column:
     """A decimal numeral or an unsigned ``0x``, ``0o`` or ``0b`` integer as a double, else null.
 
-    A plain cast would let ``1d``, ``0x1p3`` and ``NaN`` through and refuse ``0x1A``.
+    White space may surround it. A plain cast would take ``1d`` and ``NaN`` and refuse ``0x1A``.
     """
-    value = F.when(text.rlike(_DECIMAL_NUMERAL), text.try_cast("double"))
-    digits = F.split(F.substr(text, F.lit(3)), "")
-    for base, pattern in _PREFIXED_NUMERALS.items():
-        value = value.when(text.rlike(pattern), _place_value(digits, base))
-    return value
 
+    def part(pattern: str, group: int) -> Column:
+        return F.regexp_extract(text, rf"(?U)\A\s*+{pattern}\s*+\z", group)
 
-def _place_value(digits: Column, base: int) -> Column:
-    return F.aggregate(
-        digits, F.lit(0.0), lambda total, digit: total * base + F.conv(digit, 16, 10).cast("int")
+    prefixed = (
+        F.conv(part(pattern, 1), base, 10).cast("double") * F.pow(base, F.length(part(pattern, 2)))
+        for base, pattern in _PREFIXED_NUMERALS.items()
     )
+    return F.coalesce(part(_DECIMAL_NUMERAL, 1).try_cast("double"), *prefixed)
 
 
 def to_tenths(value: Column) -> Column:

@@ -1,6 +1,7 @@
 """Daily training of the regression models, and six-hourly scoring of the day ahead."""
 
 from datetime import UTC, datetime, time, timedelta
+from functools import partial, reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from roomcast.operators import features, regression
 from roomcast.operators.device_regression import fit_device_regressions
 from roomcast.operators.readings import active_devices
 from roomcast.operators.regression import RISE, TEMPERATURE, FleetModel, Task
+from roomcast.session import concurrently
 from roomcast.sources.warehouse import (
     DEVICE_REGRESSIONS,
     PREDICTIONS,
@@ -42,8 +44,8 @@ def train_models(
     readings: DataFrame, weather: DataFrame, warehouse: Warehouse, as_of: datetime
 ) -> None:
     """Train and save both fleet-wide models."""
-    for task in MODEL_TABLES:
-        train_model(task, readings, weather, warehouse, as_of)
+    inputs = (readings, weather, warehouse, as_of)
+    concurrently(warehouse.spark, (partial(train_model, task, *inputs) for task in MODEL_TABLES))
 
 
 def load_model(task: Task, warehouse: Warehouse) -> FleetModel | None:
@@ -64,12 +66,12 @@ def run_predictions(
 ) -> DataFrame:
     """Append the next 24 hours' predictions for all active devices, and return the new rows.
 
-    No feature depends on the device, so each hour is scored once. Nothing is written without both
-    models or without coming weather, or if this run is stored already.
+    Nothing is written without both models or without coming weather, or if this run is stored.
     """
-    table = warehouse[PREDICTIONS]
-    is_new = _unfinished_runs([as_of], warehouse)
-    return table.read_folders(_score(readings, weather, warehouse, as_of) if is_new else [])
+    table, written = warehouse[PREDICTIONS], []
+    if _unfinished_runs([as_of], warehouse) and (models := _saved_models(warehouse)):
+        written = table.append(regression.predict_day_ahead(readings, weather, *models, as_of))
+    return table.read_folders(written)
 
 
 def catch_up(
@@ -88,21 +90,15 @@ def catch_up(
     written = []
     for midnight, runs in groupby(_unfinished_runs(due, warehouse), key=_midnight_before):
         train_models(*known_at(midnight), warehouse, midnight)
-        for run in runs:
-            written += _score(*known_at(run), warehouse, run)
+        if models := _saved_models(warehouse):
+            scored = (regression.predict_day_ahead(*known_at(run), *models, run) for run in runs)
+            written += warehouse[PREDICTIONS].append(reduce(DataFrame.unionByName, scored))
     return warehouse[PREDICTIONS].read_folders(written)
 
 
-def _score(
-    readings: DataFrame, weather: DataFrame, warehouse: Warehouse, as_of: datetime
-) -> list[str]:
+def _saved_models(warehouse: Warehouse) -> tuple[FleetModel, FleetModel] | None:
     temperature, rise = load_model(TEMPERATURE, warehouse), load_model(RISE, warehouse)
-    if not (temperature and rise):
-        return []
-    scored = regression.predict(features.forecast_features(weather, as_of), temperature, rise)
-    scored = scored.drop(*features.FEATURES).withColumn("created_at", F.lit(as_of))
-    grid = features.prediction_grid(scored, active_devices(readings, as_of), as_of)
-    return warehouse[PREDICTIONS].append(grid)
+    return (temperature, rise) if temperature and rise else None
 
 
 def _unfinished_runs(runs: list[datetime], warehouse: Warehouse) -> list[datetime]:

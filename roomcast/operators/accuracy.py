@@ -7,7 +7,7 @@ history that the scored rows refer to is read.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomcast.functions.json_values import with_column_once
+from roomcast.functions.json_values import with_columns_once
 from roomcast.functions.numbers import is_finite
 from roomcast.functions.times import from_iso, hour_bucket, seconds_between, shift_hours
 from roomcast.operators.alerts import BREACH_THRESHOLD_C
@@ -66,7 +66,7 @@ def alert_outcomes(
     alerts: DataFrame, readings: DataFrame, threshold: float = BREACH_THRESHOLD_C
 ) -> DataFrame:
     """How many of each device's alerts could be checked, and how many of those came true."""
-    dated = with_column_once(alerts, "hour_ts", hour_bucket(from_iso(F.col("forecast_for"))))
+    dated = with_columns_once(alerts, {"hour_ts": hour_bucket(from_iso(F.col("forecast_for")))})
     once = dated.select("message_id", *HOUR_KEY, "predicted_temp").distinct()
     actual = F.col("temperature_in")
     return (

@@ -8,12 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomcast.functions import wording
-from roomcast.functions.json_values import with_column_once, with_json_object
+from roomcast.functions.json_values import (
+    strict_number,
+    strict_text,
+    with_columns_once,
+    with_json_object,
+)
 from roomcast.functions.numbers import shortest_text
 from roomcast.functions.text import decode_base64, first_filled, strip
 from roomcast.functions.times import from_iso, local_clock
 from roomcast.operators.ordered import top_per_key
 
+ALERT_SCHEMA = """
+    device_id VARIANT, predicted_temp VARIANT, feels_like VARIANT, forecast_for VARIANT,
+    user_id VARIANT"""
+
 # Takes the GENERATOR_FIELDS of one alert and returns its text. It runs on the executors.
 TextGenerator = Callable[[Mapping[str, Any]], str | None]
 
@@ -34,13 +43,14 @@ def decode_alerts(deliveries: DataFrame) -> DataFrame:
     The other statuses are ``no_data``, ``unparsable`` and ``missing_fields``.
     """
     data = F.col("envelope.message.data")
-    parsed, alert = with_json_object(deliveries, decode_base64(data), "_json")
+    parsed = with_json_object(deliveries, "_json", decode_base64(data), ALERT_SCHEMA)
+    alert = F.col("_json")
     fields = {
-        "device_id": first_filled(alert["device_id"].text()),
-        "predicted_temp": alert["predicted_temp"].number(),
-        "feels_like": alert["feels_like"].number(),
-        "forecast_for": alert["forecast_for"].text(),
-        "user_id": first_filled(alert["user_id"].text()),
+        "device_id": first_filled(strict_text(alert["device_id"])),
+        "predicted_temp": strict_number(alert["predicted_temp"]),
+        "feels_like": strict_number(alert["feels_like"]),
+        "forecast_for": strict_text(alert["forecast_for"]),
+        "user_id": first_filled(strict_text(alert["user_id"])),
     }
     status = (
         F.when(first_filled(data).isNull(), "no_data")
@@ -48,7 +58,7 @@ def decode_alerts(deliveries: DataFrame) -> DataFrame:
         .when(fields["device_id"].isNull() | fields["predicted_temp"].isNull(), "missing_fields")
         .otherwise("ok")
     )
-    return with_column_once(parsed, "status", status).select(
+    return with_columns_once(parsed, {"status": status}).select(
         "message_id",
         "published_at",
         "status",
@@ -103,7 +113,7 @@ def _with_token(rows: DataFrame, users: DataFrame) -> DataFrame:
 def with_prompts(alerts: DataFrame) -> DataFrame:
     """Add what a text generator needs: local time, severity, printed temperatures and a prompt."""
     temp, felt = F.col("predicted_temp"), F.coalesce("feels_like", "predicted_temp")
-    timed = with_column_once(alerts, "_due", from_iso(F.col("forecast_for")))
+    timed = with_columns_once(alerts, {"_due": from_iso(F.col("forecast_for"))})
     timed = timed.withColumn("local_time", local_clock("_due")).drop("_due")
     return timed.withColumns(
         {

@@ -3,10 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomcast.functions.json_values import Json, with_column_once, with_json_object
+from roomcast.functions.json_values import (
+    lenient_number,
+    strict_integer,
+    strict_number,
+    strict_text,
+    with_columns_once,
+    with_json_object,
+)
 from roomcast.functions.text import first_filled
 from roomcast.functions.times import hour_bucket
 
+# A flat payload has the first two fields, a nested one the four sections; mixtures occur.
+PAYLOAD_SCHEMA = """
+    device_id VARIANT,
+    value VARIANT,
+    hardware STRUCT<device_id: VARIANT, firmware_version: VARIANT>,
+    tenant STRUCT<user_id: VARIANT>,
+    telemetry STRUCT<temp_interior_c: VARIANT, temp_exterior_c: VARIANT, samples_averaged: VARIANT>,
+    diagnostics STRUCT<uptime_s: VARIANT, wifi_rssi_dbm: VARIANT>"""
+
 # Why a payload is rejected, in the order in which the checks apply.
 PAYLOAD_ERRORS = ("malformed_json", "missing_device_id", "invalid_temperature")
 
@@ -41,13 +57,16 @@ def normalize_payloads(payloads: DataFrame) -> DataFrame:
     have no trustworthy clock, so ``ts`` is the server's ``received_at``. An unusable optional field
     becomes null and never rejects the payload.
     """
-    parsed, body = with_json_object(payloads, F.col("body"), "_json")
-    hardware, telemetry, diagnostics = body["hardware"], body["telemetry"], body["diagnostics"]
+    parsed = with_json_object(payloads, "_json", F.col("body"), PAYLOAD_SCHEMA)
 
-    device = F.coalesce(_device_id(body["device_id"]), _device_id(hardware["device_id"]))
-    temperature = F.coalesce(body["value"].number(), telemetry["temp_interior_c"].lenient_number())
-    parsed = with_column_once(parsed, "device_id", device)
-    parsed = with_column_once(parsed, "temp_interior_c", temperature)
+    def field(path: str) -> Column:
+        return F.col(f"_json.{path}")
+
+    device = F.coalesce(_device_id(field("device_id")), _device_id(field("hardware.device_id")))
+    temperature = F.coalesce(
+        strict_number(field("value")), lenient_number(field("telemetry.temp_interior_c"))
+    )
+    parsed = with_columns_once(parsed, {"device_id": device, "temp_interior_c": temperature})
     needed = ("_json", "device_id", "temp_interior_c")
     failures = (F.when(F.isnull(column), error) for column, error in zip(needed, PAYLOAD_ERRORS))
 
@@ -55,20 +74,20 @@ def normalize_payloads(payloads: DataFrame) -> DataFrame:
         {
             "error_type": F.coalesce(*failures),
             "ts": F.col("received_at"),
-            "user_id": first_filled(body["tenant"]["user_id"].text()),
-            "temp_exterior_c": telemetry["temp_exterior_c"].lenient_number(),
-            "samples_averaged": telemetry["samples_averaged"].whole_number(),
-            "uptime_s": diagnostics["uptime_s"].number(),
-            "wifi_rssi_dbm": diagnostics["wifi_rssi_dbm"].number(),
-            "firmware_version": first_filled(hardware["firmware_version"].text()),
+            "user_id": first_filled(strict_text(field("tenant.user_id"))),
+            "temp_exterior_c": lenient_number(field("telemetry.temp_exterior_c")),
+            "samples_averaged": strict_integer(field("telemetry.samples_averaged")),
+            "uptime_s": strict_number(field("diagnostics.uptime_s")),
+            "wifi_rssi_dbm": strict_number(field("diagnostics.wifi_rssi_dbm")),
+            "firmware_version": first_filled(strict_text(field("hardware.firmware_version"))),
         }
     ).drop("_json")
 
 
-def _device_id(field: Json) -> Column:
+def _device_id(leaf: Column) -> Column:
     """A non-empty string, or a non-zero integer as text."""
-    numbered = F.nullif(field.whole_number("decimal(38, 0)"), F.lit(0)).cast("string")
-    return F.when(field.is_present(), F.coalesce(first_filled(field.text()), numbered))
+    numbered = F.nullif(strict_integer(leaf, "decimal(38, 0)"), F.lit(0)).cast("string")
+    return F.coalesce(first_filled(strict_text(leaf)), numbered)
 
 
 def accepted(checked: DataFrame) -> DataFrame:

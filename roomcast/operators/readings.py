@@ -110,8 +110,10 @@ def hot_readings(readings: DataFrame, threshold: float = HOT_READING_C) -> DataF
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """The first-inserted reading of each device and instant, and how many ``copies`` there were."""
-    smallest_id = F.bitwise_not("reading_id")
-    return greatest_per_key(readings, ["device_id", "ts"], [smallest_id], F.count("*").alias("copies"))
+    smallest_id, copies = F.bitwise_not("reading_id"), F.count("*").alias("copies")
+    # Time leads the key because it sorts much faster than ids that share a long prefix.
+    unique = greatest_per_key(readings, ["ts", "device_id"], [smallest_id], copies)
+    return unique.select(*readings.columns, "copies")
 
 
 def latest_per_device(readings: DataFrame) -> DataFrame:

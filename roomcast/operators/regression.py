@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roomcast.functions.times import hour_bucket
 from roomcast.operators import features
 from roomcast.operators.features import FEATURES
+from roomcast.operators.readings import active_devices
 from roomcast.session import cached, small_frame
 
 
@@ -162,6 +163,19 @@ def predict(rows: DataFrame, temperature: FleetModel, rise: FleetModel) -> DataF
     )
 
 
+def predict_day_ahead(
+    readings: DataFrame,
+    weather: DataFrame,
+    temperature: FleetModel,
+    rise: FleetModel,
+    as_of: datetime,
+) -> DataFrame:
+    """One run's predictions. No feature depends on the device, so each hour is scored only once."""
+    hours = predict(features.forecast_features(weather, as_of), temperature, rise).drop(*FEATURES)
+    grid = features.prediction_grid(hours, active_devices(readings, as_of), as_of)
+    return grid.withColumn("created_at", F.lit(as_of))
+
+
 def evaluate(
     task: Task, readings: DataFrame, weather: DataFrame, as_of: datetime, test_from: datetime
 ) -> DataFrame:

@@ -1,12 +1,20 @@
 """Weather forecasts: the two providers' responses as rows, and the choice among refetches."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomcast.functions.json_values import Json, with_column_once, with_json_object
+from roomcast.functions.json_values import (
+    is_missing,
+    strict_integer,
+    strict_number,
+    strict_text,
+    with_columns_once,
+    with_json_object,
+)
 from roomcast.functions.text import first_filled
 from roomcast.functions.times import from_epoch
 from roomcast.operators.ordered import greatest_per_key, top_per_key
@@ -16,9 +24,11 @@ HORIZON_HOURS = 24
 
 # The parts of each provider's response that are read. Leaves stay variants until their JSON type
 # has been checked, because a cast would turn the string "21" into a number.
-DAILY_DAYS_SCHEMA = """ARRAY<STRUCT<hour: ARRAY<STRUCT<
-    time_epoch: VARIANT, temp_c: VARIANT, humidity: VARIANT, feelslike_c: VARIANT,
-    wind_kph: VARIANT, condition: STRUCT<text: STRING>>>>>"""
+DAILY_SCHEMA = """
+    location STRUCT<name: VARIANT>,
+    forecast STRUCT<forecastday: ARRAY<STRUCT<hour: ARRAY<STRUCT<
+        time_epoch: VARIANT, temp_c: VARIANT, humidity: VARIANT, feelslike_c: VARIANT,
+        wind_kph: VARIANT, condition: STRUCT<text: STRING>>>>>>"""
 LIST_ENTRIES_SCHEMA = "ARRAY<STRUCT<dt: VARIANT, main: STRUCT<temp: VARIANT, humidity: VARIANT>>>"
 
 _DAILY_MEASURES = ("temp_c", "humidity", "feelslike_c", "wind_kph")
@@ -33,56 +43,61 @@ SHAPES = {
 
 def parse_daily_responses(responses: DataFrame) -> DataFrame:
     """The ``daily`` provider's responses, each with its ``hours``; null if it is refused."""
-    parsed, body = _parse_bodies(responses, "daily")
+    parsed = _parse_bodies(responses, "daily", DAILY_SCHEMA)
 
     def hour(entry: Column) -> Column:
-        forecast_hour = from_epoch(Json(entry["time_epoch"]).whole_number())
-        measures = {name: Json(entry[name]) for name in _DAILY_MEASURES}
-        usable = [value.number().isNotNull() | value.is_null() for value in measures.values()]
-        row = F.struct(
-            forecast_hour.alias("forecast_hour"),
-            *(value.cast("double").alias(name) for name, value in measures.items()),
+        measures = [entry[name] for name in _DAILY_MEASURES]
+        return F.struct(
+            from_epoch(strict_integer(entry["time_epoch"])).alias("forecast_hour"),
+            *(strict_number(leaf).alias(name) for name, leaf in zip(_DAILY_MEASURES, measures)),
             F.coalesce(entry["condition"]["text"], F.lit("")).alias("condition_text"),
+            F.array(*map(is_missing, measures)).alias("missing"),
         )
-        return F.when(F.least(forecast_hour.isNotNull(), *usable), row)
 
-    entries = F.flatten(body["forecast"]["forecastday"].cast(DAILY_DAYS_SCHEMA)["hour"])
-    location = first_filled(body["location"]["name"].text())
+    def is_usable(row: Column) -> Column:
+        unread = F.array(*(F.isnull(row[name]) for name in _DAILY_MEASURES))
+        return F.isnotnull(row["forecast_hour"]) & (unread == row["missing"])
+
+    location = first_filled(strict_text(F.col("_json.location.name")))
     parsed = parsed.withColumn("location_name", F.coalesce(location, "requested_location"))
-    return _with_all_hours_or_none(parsed, F.transform(entries, hour))
+    hours = F.transform(F.flatten("_json.forecast.forecastday.hour"), hour)
+    return _with_all_hours_or_none(parsed, hours, is_usable)
 
 
 def parse_list_responses(responses: DataFrame) -> DataFrame:
     """The ``list`` provider's responses, each with its ``hours``; null if it is refused."""
-    parsed, body = _parse_bodies(responses, "list")
+    parsed = _parse_bodies(responses, "list", "list VARIANT")
 
     def hour(entry: Column) -> Column:
-        values = {
-            "forecast_hour": from_epoch(Json(entry["dt"]).whole_number()),
-            "temp": F.bround(Json(entry["main"]["temp"]).number(), 2),
-            "humidity": Json(entry["main"]["humidity"]).number().try_cast("bigint"),
-        }
-        complete = F.least(*(value.isNotNull() for value in values.values()))
-        return F.when(complete, F.struct(*(value.alias(name) for name, value in values.items())))
+        return F.struct(
+            from_epoch(strict_integer(entry["dt"])).alias("forecast_hour"),
+            F.bround(strict_number(entry["main"]["temp"]), 2).alias("temp"),
+            strict_number(entry["main"]["humidity"]).try_cast("bigint").alias("humidity"),
+        )
+
+    def is_usable(row: Column) -> Column:
+        return F.least(*(F.isnotnull(row[name]) for name in ("forecast_hour", "temp", "humidity")))
 
-    no_list = body.is_present() & ~body["list"].is_present()
-    hours = F.transform(body["list"].cast(LIST_ENTRIES_SCHEMA), hour)
-    return _with_all_hours_or_none(parsed, F.when(no_list, F.array()).otherwise(hours))
+    has_no_list = F.isnotnull("_json") & F.isnull("_json.list")
+    hours = F.transform(F.col("_json.list").try_cast(LIST_ENTRIES_SCHEMA), hour)
+    return _with_all_hours_or_none(parsed, F.when(has_no_list, F.array()).otherwise(hours), is_usable)
 
 
-def _parse_bodies(responses: DataFrame, provider: str) -> tuple[DataFrame, Json]:
+def _parse_bodies(responses: DataFrame, provider: str, schema: str) -> DataFrame:
     of_provider = responses.where(F.col("provider") == provider)
-    return with_json_object(of_provider, F.when(_succeeded(), F.col("body")), "_json")
+    return with_json_object(of_provider, "_json", F.when(_succeeded(), F.col("body")), schema)
 
 
 def _succeeded() -> Column:
     return F.col("http_status").between(200, 299)
 
 
-def _with_all_hours_or_none(parsed: DataFrame, hours: Column) -> DataFrame:
-    """One unusable (null) entry refuses the whole response."""
-    parsed = with_column_once(parsed, "hours", hours).drop("_json", "body")
-    return parsed.withColumn("hours", F.when(F.forall("hours", F.isnotnull), F.col("hours")))
+def _with_all_hours_or_none(
+    parsed: DataFrame, hours: Column, is_usable: Callable[[Column], Column]
+) -> DataFrame:
+    """One unusable entry refuses the whole response."""
+    parsed = with_columns_once(parsed, {"hours": hours}).drop("_json", "body")
+    return with_columns_once(parsed, {"hours": F.when(F.forall("hours", is_usable), F.col("hours"))})
 
 
 def flatten_daily_forecast(responses: DataFrame) -> DataFrame:

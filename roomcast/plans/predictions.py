@@ -1,6 +1,7 @@
 """Queries on the regression models: their inputs, training, scoring and accuracy."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from roomcast.operators.readings import active_devices
 from roomcast.operators.regression import RISE, TEMPERATURE, Task
 from roomcast.operators.series import hourly_series
 from roomcast.plans.clocks import FIRST_MISSED_RUN, SENSOR_TIME
+from roomcast.session import concurrently
 from roomcast.sources.inputs import Dataset
 from roomcast.sources.warehouse import DEVICE_REGRESSIONS, PREDICTIONS, Warehouse
 
@@ -103,7 +105,8 @@ def evaluate_fleet_models(
     """Both models' error on the last day, which they have not seen, beside a constant guess's."""
     data = Dataset(spark, data_dir)
     inputs = (data["readings"], data["weather_hours"], as_of, as_of - timedelta(days=1))
-    return regression.evaluate(TEMPERATURE, *inputs).unionByName(regression.evaluate(RISE, *inputs))
+    steps = (partial(regression.evaluate, task, *inputs) for task in (TEMPERATURE, RISE))
+    return DataFrame.unionByName(*concurrently(spark, steps))
 
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

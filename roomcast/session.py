@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -13,6 +16,8 @@ from roomcast.sources.storage import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+T = TypeVar("T")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,6 +39,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Split the join partition of a hot key even where that costs another shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Uploads are a few kilobytes each, and the default would give a task only 32 of them.
+        "spark.sql.files.openCostInBytes": "256k",
         # List folders in one wave of tasks, instead of one task for each folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             spark.sparkContext.defaultParallelism
@@ -72,6 +79,13 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.tvf.inline(F.array(*structs).cast(ArrayType(StructType.fromDDL(schema))))
 
 
+def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run a few independent steps side by side, so that one's idle cores serve the others."""
+    steps = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [future.result() for future in [pool.submit(step) for step in steps]]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several actions for the length of a ``with`` block."""

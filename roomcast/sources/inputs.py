@@ -48,16 +48,20 @@ INPUT_SCHEMAS = {
 }
 
 # JSON compresses so well that a small file of these tables holds a lot of parsing work.
-_JSON_TABLES = {"payloads", "upload_files", "weather_responses", "alert_messages"}
+JSON_TABLES = {"payloads", "upload_files", "weather_responses", "alert_messages"}
 
 
 def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read Parquet files under the declared schema of the input table ``name``."""
     rows = tune(spark).read.schema(INPUT_SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if name in _JSON_TABLES and rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
+    return spread(rows) if name in JSON_TABLES else rows
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a few small files out to all cores. Larger inputs are left unshuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_small else rows
 
 
 def stream_input(

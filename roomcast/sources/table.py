@@ -77,7 +77,8 @@ class Table:
         self.schema = StructType.fromDDL(spec.columns)
         self._folder = Folder(spark, path)
         declared = self.schema.simpleString()
-        if not self._folder.exists("_versions/1.json"):
+        self._newest_seen = self._folder.count("_versions/*.json")
+        if not self._newest_seen:
             self._publish(_Version(1, declared))
         elif (stored := self._current().schema) != declared:
             raise ValueError(f"{path} holds {stored}, but {spec.name} declares {declared}")
@@ -85,7 +86,9 @@ class Table:
     @property
     def version(self) -> int:
         """A number that grows with every change."""
-        return self._folder.count("_versions/*.json")
+        while self._folder.exists(f"_versions/{self._newest_seen + 1}.json"):
+            self._newest_seen += 1
+        return self._newest_seen
 
     def folders(self) -> list[str]:
         """The data folders of the current version."""
