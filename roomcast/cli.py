@@ -65,6 +65,7 @@ OPTIONS = {
     "generator": {"type": pkgutil.resolve_name, "help": "text generator, as module:function"},
     "keep_owner": {"action": "store_true", "help": "let no payload erase a device's owner"},
     "lenient": {"action": "store_true", "help": "keep the good lines of files with bad ones"},
+    "skip_repeats": {"action": "store_true", "help": "publish no alert of a run twice"},
     "named_user_only": {"action": "store_true", "help": "do not look up a device's owner"},
 }
 
@@ -199,10 +200,14 @@ def check_new_forecasts(
 
 @command
 def check_fresh_forecasts(
-    warehouse: Warehouse, as_of: datetime, threshold: float = BREACH_THRESHOLD_C
+    warehouse: Warehouse,
+    as_of: datetime,
+    threshold: float = BREACH_THRESHOLD_C,
+    skip_repeats: bool = False,
 ) -> None:
     """Alert on each device's first hot hour in the next six."""
-    alerts.check_fresh_forecasts(warehouse[FORECASTS].read(), warehouse, as_of, threshold)
+    stored = warehouse[FORECASTS].read()
+    alerts.check_fresh_forecasts(stored, warehouse, as_of, threshold, skip_repeats)
 
 
 @command

@@ -70,6 +70,17 @@ def fallback_text(temp: Column, template: str = FALLBACK_BODY) -> Column:
     return F.format_string(template, shortest_text(temp))
 
 
+def advice_text(temp: Column, local_time: Column) -> Column:
+    """Two sentences in the manner that the prompt asks for: what is coming, and what to do."""
+    when = F.coalesce(F.concat(F.lit("Hacia las "), local_time), F.lit("En unas horas"))
+    return F.format_string("%s tu casa estará a %s°C. %s", when, shortest_text(temp), advice(temp))
+
+
+def fits_a_notification(text: Column) -> Column:
+    """Whether generated text keeps to the prompt's limit of thirty words, on one line."""
+    return (F.regexp_count(text, F.lit(r"\S+")) <= 30) & ~text.contains("\n")
+
+
 def prompt_text(
     device_id: Column,
     temp: Column,

@@ -11,6 +11,8 @@ from roomcast.operators.alerts import BREACH_THRESHOLD_C, NEAREST_THRESHOLD_C
 from roomcast.session import small_frame
 from roomcast.sources.warehouse import ALERT_CURSOR, ALERT_OUTBOX, Warehouse
 
+_ALERT_KEY = ["rule", "device_id", "generated_at"]
+
 
 def read_cursor(warehouse: Warehouse) -> datetime | None:
     """The newest forecast run that has been checked, if any."""
@@ -43,18 +45,24 @@ def check_new_forecasts(
     if newest := alerts.newest_run(fetched):
         raised = alerts.nearest_forecast_alerts(fetched, devices, threshold, each_run)
         messages = alerts.with_messages(raised, "nearest", as_of)
-        published = outbox.append_new(messages, ["rule", "device_id", "generated_at"])
+        published = outbox.append_new(messages, _ALERT_KEY)
         store_cursor(warehouse, newest, as_of)
     return outbox.read_folders(published)
 
 
 def check_fresh_forecasts(
-    forecasts: DataFrame, warehouse: Warehouse, as_of: datetime, threshold: float = BREACH_THRESHOLD_C
+    forecasts: DataFrame,
+    warehouse: Warehouse,
+    as_of: datetime,
+    threshold: float = BREACH_THRESHOLD_C,
+    skip_repeats: bool = False,
 ) -> DataFrame:
     """Alert on each device's first hot hour, and return the alerts published.
 
-    This check keeps no state: run again on the same forecasts, it publishes the same alerts.
+    This check keeps no state: run again on the same forecasts, it publishes the same alerts. With
+    ``skip_repeats`` it leaves out those that the outbox already has from the same forecast run.
     """
     raised = alerts.first_breach_alerts(alerts.fresh_forecasts(forecasts, as_of), threshold)
-    outbox = warehouse[ALERT_OUTBOX]
-    return outbox.read_folders(outbox.append(alerts.with_messages(raised, "first_breach", as_of)))
+    messages, outbox = alerts.with_messages(raised, "first_breach", as_of), warehouse[ALERT_OUTBOX]
+    published = outbox.append_new(messages, _ALERT_KEY) if skip_repeats else outbox.append(messages)
+    return outbox.read_folders(published)

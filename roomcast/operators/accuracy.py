@@ -4,12 +4,18 @@ A device's actual for an hour is its mean indoor temperature in that hour. Only
 history that the scored rows refer to is read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomcast.functions.json_values import with_columns_once
 from roomcast.functions.numbers import is_finite
-from roomcast.functions.times import from_iso, hour_bucket, seconds_between, shift_hours
+from roomcast.functions.times import (
+    from_iso,
+    hour_bucket,
+    hour_number,
+    seconds_between,
+    shift_hours,
+)
 from roomcast.operators.alerts import BREACH_THRESHOLD_C
 from roomcast.operators.features import RISE_STEPS, rise_label
 from roomcast.operators.hourly import HOUR_KEY, hourly_means
@@ -66,7 +72,7 @@ def alert_outcomes(
     alerts: DataFrame, readings: DataFrame, threshold: float = BREACH_THRESHOLD_C
 ) -> DataFrame:
     """How many of each device's alerts could be checked, and how many of those came true."""
-    dated = with_columns_once(alerts, {"hour_ts": hour_bucket(from_iso(F.col("forecast_for")))})
+    dated = _with_due_hour(alerts)
     once = dated.select("message_id", *HOUR_KEY, "predicted_temp").distinct()
     actual = F.col("temperature_in")
     return (
@@ -81,6 +87,40 @@ def alert_outcomes(
     )
 
 
+def heat_episodes(
+    series: DataFrame, alerts: DataFrame, threshold: float = BREACH_THRESHOLD_C
+) -> DataFrame:
+    """Each unbroken run of hot hours of a device, and when an alert first foretold one of them.
+
+    An episode with a null ``first_warned_at`` is heat that alerting missed.
+    """
+    warnings = (
+        _with_due_hour(alerts)
+        .where(F.col("published_at") <= F.col("hour_ts"))
+        .groupBy(*HOUR_KEY)
+        .agg(F.min("published_at").alias("warned_at"))
+    )
+    # Along consecutive hours the hour and the row number advance together.
+    position = F.row_number().over(Window.partitionBy("device_id").orderBy("hour_ts"))
+    return (
+        series.where(F.col("temperature_in") >= threshold)
+        .join(warnings, HOUR_KEY, "left")
+        .withColumn("episode", hour_number("hour_ts") - position)
+        .groupBy("device_id", "episode")
+        .agg(
+            F.min("hour_ts").alias("first_hour"),
+            F.count("*").alias("hot_hours"),
+            F.max("temperature_in").alias("peak_temp"),
+            F.min("warned_at").alias("first_warned_at"),
+        )
+        .drop("episode")
+    )
+
+
+def _with_due_hour(alerts: DataFrame) -> DataFrame:
+    return with_columns_once(alerts, {"hour_ts": hour_bucket(from_iso(F.col("forecast_for")))})
+
+
 def _actuals(readings: DataFrame, scored: DataFrame, hours_beyond: int = 0) -> DataFrame:
     end = shift_hours("hour_ts", hours_beyond + 1)
     return hourly_means(within_span(readings, scored, F.col("hour_ts"), end))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomcast.functions.numbers import finite
-from roomcast.functions.times import hour_number, hour_of_day, hour_start, shift_hours
+from roomcast.functions.times import hour_bucket, hour_number, hour_of_day, hour_start, shift_hours
 from roomcast.operators import arima
 from roomcast.operators.weather import mean_weather
 
@@ -230,7 +230,7 @@ def weather_anomalies(weather: DataFrame) -> DataFrame:
     count as zero.
     """
     same_time_of_day = Window.partitionBy(hour_of_day("hour_ts"))
-    on_the_hour = weather.where(F.unix_micros("forecast_hour") % 3_600_000_000 == 0)
+    on_the_hour = weather.where(F.col("forecast_hour") == hour_bucket("forecast_hour"))
     unusual = mean_weather(on_the_hour).withColumns(
         {
             name: F.col(name) - F.avg(name).over(same_time_of_day)

@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roomcast.functions.text import first_filled
 from roomcast.functions.times import event_date, seconds_between
 from roomcast.operators.ordered import lead
 from roomcast.operators.readings import trailing
 
 SIMULATED_DEVICES = "device-sim-%"
 
+# What a probe sends when it is disconnected, and before its first measurement.
+PROBE_ERROR_CODES = (-127.0, 85.0)
+MADE_UP_EXTERIOR_OFFSET = 5.0
+
 # 2^16 buckets give a standard error of 0.4 percent in at most 64 KB for each day.
 _SKETCH_BITS = 16
 
@@ -119,6 +124,52 @@ def device_health(readings: DataFrame) -> DataFrame:
     )
 
 
+def sensor_faults(readings: DataFrame, stuck_after: timedelta = timedelta(days=1)) -> DataFrame:
+    """The devices whose readings would mislead a model, with the evidence.
+
+    A probe may send error codes or be stuck at one value, and firmware without an outdoor probe
+    makes that temperature up from the indoor one.
+    """
+    inside = F.col("temp_interior_c")
+    is_error = inside.isin(*PROBE_ERROR_CODES)
+    measured, measured_at = F.when(~is_error, inside), F.when(~is_error, F.col("ts"))
+    made_up = F.abs(F.col("temp_exterior_c") - inside - MADE_UP_EXTERIOR_OFFSET) < 1e-9
+    lasted = seconds_between(F.min(measured_at), F.max(measured_at)) >= stuck_after.total_seconds()
+    is_stuck = F.coalesce(lasted & (F.min(measured) == F.max(measured)), F.lit(False))
+    return (
+        readings.groupBy("device_id")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.count_if(is_error).alias("error_code_rows"),
+            F.count_if(made_up).alias("made_up_exterior_rows"),
+            is_stuck.alias("is_stuck"),
+        )
+        .where("error_code_rows > 0 OR is_stuck OR 2 * made_up_exterior_rows > reading_count")
+    )
+
+
+def registry_mismatches(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Devices that are ``unregistered`` or ``silent``, or whose ``owner_differs`` in the readings."""
+    last_named = F.max_by("user_id", F.when(F.col("user_id") != "", F.struct("ts", "reading_id")))
+    reporting = readings.groupBy("device_id").agg(
+        last_named.alias("reported_owner"), F.max("ts").alias("last_ts")
+    )
+    registered = devices.select(
+        "device_id", first_filled("user_id").alias("registered_owner"), F.lit(True).alias("known")
+    )
+    finding = (
+        F.when(F.isnull("known"), "unregistered")
+        .when(F.isnull("last_ts"), "silent")
+        .when(F.nullif("reported_owner", "registered_owner").isNotNull(), "owner_differs")
+    )
+    return (
+        registered.join(reporting, "device_id", "full")
+        .withColumn("finding", finding)
+        .where(F.isnotnull("finding"))
+        .drop("known")
+    )
+
+
 def late_arrivals(readings: DataFrame, limit: timedelta = timedelta(hours=2)) -> DataFrame:
     """For each day and ingest path, how many readings arrived more than ``limit`` late."""
     delay = seconds_between("ts", "processed_at")

@@ -133,18 +133,37 @@ def compose_bodies(
     The fallback sentence stands in where there is no generator, or where it raises or returns no
     text. One alert's failure never affects another.
     """
-    if generate is None:
-        drafted = alerts.withColumn("_draft", F.lit(None).cast("string"))
-    else:
-        draft = _as_udf(generate)(F.struct(*GENERATOR_FIELDS))
-        drafted = with_prompts(alerts).withColumn("_draft", draft)
-    text = first_filled(strip("_draft"))
+    text = F.col("_draft")
     body = F.coalesce(text, wording.fallback_text(F.col("predicted_temp"), fallback))
-    return drafted.select(
+    return _with_drafts(with_prompts(alerts) if generate else alerts, generate).select(
         *alerts.columns, body.alias("notification_body"), text.isNull().alias("used_fallback")
     )
 
 
+def write_advice(alerts: DataFrame, generate: TextGenerator | None) -> DataFrame:
+    """Add a short ``notification_body`` with one concrete action, and whom it is ``written_by``.
+
+    A language ``model`` may fail or ramble, so a ``template`` stands in for any text that does not
+    fit a notification, and for all of them if there is no generator.
+    """
+    text = F.col("_draft")
+    fits = wording.fits_a_notification(text)
+    template = wording.advice_text(F.col("predicted_temp"), F.col("local_time"))
+    return (
+        _with_drafts(with_prompts(alerts), generate)
+        .withColumn("notification_body", F.when(fits, text).otherwise(template))
+        .withColumn("written_by", F.when(fits, "model").otherwise("template"))
+        .drop("_draft")
+    )
+
+
+def _with_drafts(prompted: DataFrame, generate: TextGenerator | None) -> DataFrame:
+    if generate is None:
+        return prompted.withColumn("_draft", F.lit(None).cast("string"))
+    generated = prompted.withColumn("_draft", _as_udf(generate)(F.struct(*GENERATOR_FIELDS)))
+    return generated.withColumn("_draft", first_filled(strip("_draft")))
+
+
 def _as_udf(generate: TextGenerator) -> Callable[[Column], Column]:
     def attempt(alert: Mapping[str, Any]) -> str | None:
         try:

@@ -80,13 +80,15 @@ def trailing(rows: DataFrame, as_of: datetime, span: timedelta, column: str = "t
     return _bounded(rows, column, operator.ge, F.lit(as_of - span))
 
 
-def within_span(readings: DataFrame, periods: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Readings from the earliest ``start`` to the latest ``end`` of the rows in ``periods``.
+def time_bounds(rows: DataFrame, start: Column | str, end: Column | str) -> list[Column]:
+    """The earliest ``start`` and latest ``end``, looked up now so they reach a scan as constants."""
+    bounds = rows.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()
+    return [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in bounds]
 
-    The two bounds are looked up first, so that they reach the scan as constants.
-    """
-    bounds = periods.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()
-    first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in bounds)
+
+def within_span(readings: DataFrame, periods: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Readings from the earliest ``start`` to the latest ``end`` of the rows in ``periods``."""
+    first, last = time_bounds(periods, start, end)
     return _bounded(_bounded(readings, "ts", operator.ge, first), "ts", operator.le, last)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roomcast.functions.times import event_date, shift_hours
 from roomcast.operators import reads
 from roomcast.operators.ordered import earliest, greatest_per_key, running_count, top_per_key
-from roomcast.operators.readings import within_span
+from roomcast.operators.readings import time_bounds, within_span
 
 ADMINISTRATOR = "api-key-user"
 
@@ -112,7 +112,8 @@ def serve_device_history(requests: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def _parameter(name: str, default: int, most: int) -> Column:
-    return F.least(F.coalesce(name, F.lit(default)), F.lit(most))
+    """A request's parameter. All negative values mean nothing, and -1 cannot overflow a time."""
+    return F.greatest(F.least(F.coalesce(name, F.lit(default)), F.lit(most)), F.lit(-1))
 
 
 def _newest_readings(asked: DataFrame, readings: DataFrame) -> DataFrame:
@@ -190,8 +191,10 @@ def serve_upcoming_predictions(
     asked = _permitted(requests, "prediction_today", devices).withColumn(
         "date", F.explode(F.sequence(event_date(asked_at), event_date(until)))
     )
+    asked_span = time_bounds(_route(requests, "prediction_today"), asked_at, until)
     counted = (
-        predictions.groupBy("device_id", *reads.PREDICTION_COLUMNS)
+        predictions.where(F.col("prediction_hour").between(*asked_span))
+        .groupBy("device_id", *reads.PREDICTION_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .withColumn("date", event_date("prediction_hour"))
     )

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roomcast.jobs import alerts as jobs
 from roomcast.operators import accuracy, alerts
 from roomcast.operators.notifications import valid_alerts
-from roomcast.plans.clocks import ALERT_CURSOR, MODEL_TIME
+from roomcast.operators.series import hourly_series
+from roomcast.plans.clocks import ALERT_CURSOR, MODEL_TIME, SENSOR_TIME
 from roomcast.sources.inputs import Dataset
 from roomcast.sources.warehouse import Warehouse
 
@@ -61,3 +62,10 @@ def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each device's published alerts its readings bore out."""
     data = Dataset(spark, data_dir)
     return accuracy.alert_outcomes(valid_alerts(data["alert_messages"]), data["readings"])
+
+
+def heat_episodes(spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME) -> DataFrame:
+    """The spells at 28 degrees or more in the last 30 days, and whether an alert foretold each."""
+    data = Dataset(spark, data_dir)
+    series = hourly_series(data["readings"], as_of)
+    return accuracy.heat_episodes(series, valid_alerts(data["alert_messages"]))

@@ -44,7 +44,7 @@ def batch_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each batch file would load, and how many of its lines are at fault."""
     batch = uploads.batch_files(Dataset(spark, data_dir)["upload_files"])
     parsed = uploads.parse_batch_lines(split_lines(batch))
-    return uploads.file_report(parsed, batch).drop("landed_at")
+    return uploads.file_report(parsed, files=batch).drop("landed_at")
 
 
 def unify_reading_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,21 @@ def device_health(spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_T
     return monitoring.device_health(last_week)
 
 
+def sensor_faults(spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME) -> DataFrame:
+    """The devices that fed error codes, a stuck value or made-up values into 30 days of training."""
+    last_month = trailing(Dataset(spark, data_dir)["readings"], as_of, timedelta(days=30))
+    return monitoring.sensor_faults(last_month)
+
+
+def registry_mismatches(
+    spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME
+) -> DataFrame:
+    """Where the registry disagrees with the last week's readings, so that alerts would go astray."""
+    data = Dataset(spark, data_dir)
+    last_week = trailing(data["readings"], as_of, timedelta(days=7))
+    return monitoring.registry_mismatches(last_week, data["devices"])
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a two-hour lateness limit would lose, for each day and ingest path."""
     return monitoring.late_arrivals(Dataset(spark, data_dir)["readings"])

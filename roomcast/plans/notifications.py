@@ -1,5 +1,6 @@
 """Queries that decode, address, word and send alerts."""
 
+import pkgutil
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from roomcast.plans.clocks import MODEL_TIME, SENSOR_TIME
 from roomcast.sources.inputs import Dataset
 from roomcast.sources.warehouse import FORECASTS, PUSH_OUTBOX, Warehouse
 
+GENERATOR_SETTING = "spark.roomcast.textGenerator"
+
 _WORDING = ("notification_title", "notification_body")
 
 
@@ -45,6 +48,19 @@ def notification_bodies(
     return worded.select("message_id", "device_id", "notification_body", "used_fallback")
 
 
+def generated_notification_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short, friendly Spanish text with one concrete action for each valid alert.
+
+    The session names its language model in ``spark.roomcast.textGenerator``, as ``module:function``.
+    None comes with the library, so without that setting a template writes every text. An alert that
+    was delivered several times is worded once.
+    """
+    name = spark.conf.get(GENERATOR_SETTING, None)
+    alerts = notifications.valid_alerts(Dataset(spark, data_dir)["alert_messages"]).distinct()
+    worded = notifications.write_advice(alerts, pkgutil.resolve_name(name) if name else None)
+    return worded.select("message_id", "device_id", "severity", "notification_body", "written_by")
+
+
 def build_push_messages(
     spark: SparkSession, data_dir: str, as_of: datetime = MODEL_TIME
 ) -> DataFrame:

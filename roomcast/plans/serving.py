@@ -34,6 +34,13 @@ def serve_device_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.serve_device_history(data["api_requests"], data["readings"])
 
 
+def serve_owned_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same answers under the ownership rule that all other reads apply."""
+    data = Dataset(spark, data_dir)
+    judged = serving.authorize(data["api_requests"], data["devices"])
+    return serving.serve_device_history(judged.where("verdict = 'ok'"), data["readings"])
+
+
 def serve_latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every permitted request for a device's latest prediction."""
     data = Dataset(spark, data_dir)

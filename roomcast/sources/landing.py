@@ -1,6 +1,6 @@
 """The bucket to which sensors upload newline-delimited JSON, seen as rows of lines.
 
-Every reader gives ``object_path`` (relative to the bucket), ``landed_at`` and ``line``. Files are
+A line comes as ``object_path`` (relative to the bucket), ``landed_at`` and ``line``. Files are
 read line by line, so a large one is split over tasks. As everywhere in Spark, files and folders
 whose names start with ``_`` or ``.`` are hidden, and a file of no bytes gives no rows.
 """
@@ -25,20 +25,26 @@ _ANY_FILE_AGE = "36500d"
 def read_lines(spark: SparkSession, bucket: str, prefix: str) -> DataFrame:
     """The lines of all files below ``bucket/prefix``."""
     text = tune(spark).read.options(**_TEXT_OPTIONS).text(f"{bucket}/{prefix}")
-    return _with_origin(text, Folder(spark, bucket))
+    return text.select(*_origin(Folder(spark, bucket)), _line("value"))
 
 
 def stream_lines(spark: SparkSession, bucket: str, prefix: str) -> DataFrame:
     """The lines of each new file below ``bucket/prefix``. A batch always holds whole files."""
     reader = tune(spark).readStream.schema("value STRING")
     reader = reader.options(**_TEXT_OPTIONS, maxFileAge=_ANY_FILE_AGE)
-    return _with_origin(reader.text(f"{bucket}/{prefix}"), Folder(spark, bucket))
+    return reader.text(f"{bucket}/{prefix}").select(*_origin(Folder(spark, bucket)), _line("value"))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
     """The lines of files that are held as table rows, each with its whole text in ``body``."""
-    pieces = files.select("object_path", "landed_at", F.explode(F.split("body", "\n")).alias("line"))
-    return pieces.withColumn("line", _without_carriage_return(F.col("line")))
+    pieces = files.withColumn("piece", F.explode(F.split("body", "\n")))
+    return pieces.select("object_path", "landed_at", _line("piece"))
+
+
+def list_files(spark: SparkSession, bucket: str, prefix: str) -> DataFrame:
+    """The path and landing time of all files below ``bucket/prefix``, without opening any."""
+    reader = tune(spark).read.format("binaryFile").option("recursiveFileLookup", "true")
+    return reader.load(f"{bucket}/{prefix}").select(*_origin(Folder(spark, bucket)))
 
 
 def copy_files(files: DataFrame, source: str, target: str, bucket: str) -> None:
@@ -55,19 +61,20 @@ def copy_files(files: DataFrame, source: str, target: str, bucket: str) -> None:
     files.select(source, target).repartition(cores, source).foreachPartition(copy_partition)
 
 
-def _with_origin(text: DataFrame, bucket: Folder) -> DataFrame:
+def _origin(bucket: Folder) -> list[Column]:
     uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    start = F.length(_without_scheme(F.lit(f"{bucket.uri.rstrip('/')}/"))) + 1
-    return text.select(
+    start = F.length(_without_scheme(F.lit(f"{bucket.uri}/"))) + 1
+    return [
         F.substr(_without_scheme(uri), start).alias("object_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        _without_carriage_return(F.col("value")).alias("line"),
-    )
+    ]
 
 
 def _without_scheme(uri: Column) -> Column:
     return F.regexp_replace(uri, "^[^:]+:/+", "")
 
 
-def _without_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _line(name: str) -> Column:
+    """The text before a line feed, less the carriage return of a CRLF ending."""
+    text = F.col(name)
+    return F.left(text, F.length(text) - text.endswith("\r").cast("int")).alias("line")

@@ -12,7 +12,7 @@ class Folder:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         location = self._path_class(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.uri: str = self._fs.makeQualified(location).toString()
+        self.uri: str = self._fs.makeQualified(location).toString().rstrip("/")
 
     def _at(self, name: str):
         return self._path_class(f"{self.uri}/{name}")

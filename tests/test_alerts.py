@@ -94,4 +94,6 @@ def test_the_stateless_check_publishes_four_fields_on_every_run(runs, warehouse)
     first, second = (values(jobs.check_fresh_forecasts(hot, warehouse, NOW)) for _ in range(2))
     assert first == second
     messages = [json.loads(text) for text in values(warehouse[ALERT_OUTBOX].read(), "message")]
-    assert [list(m) for m in messages] == [["device_id", "predicted_temp", "feels_like", "forecast_for"]] * 2
+    fields = ["device_id", "predicted_temp", "feels_like", "forecast_for"]
+    assert [list(message) for message in messages] == [fields, fields]
+    assert jobs.check_fresh_forecasts(hot, warehouse, NOW, skip_repeats=True).count() == 0

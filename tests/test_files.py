@@ -55,6 +55,7 @@ def test_a_lenient_load_quarantines_each_bad_line_with_its_reason(bucket, wareho
     files.load_batch_folder(str(bucket), warehouse, strict=False)
     assert values(warehouse[BATCH_READINGS].read(), "value") == [20.0]
     assert dict(values(warehouse[DEAD_LETTERS].read(), "raw_payload", "error_type")) == BAD_LINES
+    assert values(warehouse[FILE_LOADS].read(), "status", "rows_loaded") == [("partial", 1)]
 
 
 def test_uploads_are_stored_once_and_archived_even_after_a_crash(bucket, warehouse, monkeypatch):
@@ -79,6 +80,15 @@ def test_uploads_are_stored_once_and_archived_even_after_a_crash(bucket, warehou
     assert archived.read_bytes() == upload.read_bytes()
 
 
+def test_an_upload_older_than_finished_ones_is_still_ingested(bucket, warehouse):
+    for hours in (0, -30, 1):
+        line = {"device_id": "a", "value": hours}
+        upload = write_file(bucket, f"uploads/ana/2025-03-11/a_{abs(hours)}.ndjson", line)
+        os.utime(upload, (at(hours).timestamp(),) * 2)
+        files.ingest_upload_folder(str(bucket), warehouse)
+    assert values(warehouse[HISTORY].read(), "temp_interior_c") == [-30.0, 0.0, 1.0]
+
+
 def test_batch_rows_without_a_device_or_time_are_set_aside(spark, bucket, warehouse):
     write_file(bucket, "batch/a.ndjson", GOOD, GOOD | {"device_id": None}, {"device_id": "a"})
     lines = landing.read_lines(spark, str(bucket), "batch")

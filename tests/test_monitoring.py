@@ -31,6 +31,27 @@ def test_restarts_are_seen_across_unknown_uptimes_and_repeats(spark, crowding):
     assert values(health) == [("a", 11, at(5), 2, -70.0, "2")]
 
 
+def test_each_kind_of_sensor_fault_is_found(spark):
+    rows = [reading("stuck", at(hour), temp) for hour, temp in [(-24, 22.0), (-9, 85.0), (0, 22.0)]]
+    rows += [reading("briefly steady", at(hour), 22.0) for hour in (-23, 0)]
+    rows += [reading("no probe", NOW, 20.1, temp_exterior_c=25.1), reading("mute", NOW, None)]
+    faults = monitoring.sensor_faults(frame(spark, "readings", rows))
+    assert values(faults) == [("no probe", 1, 0, 1, False), ("stuck", 3, 1, 0, True)]
+
+
+def test_registry_mismatches_go_by_the_last_named_owner(spark):
+    named = {"fine": ["bo", "ana", ""], "moved": ["ana", "bo", None], "stray": [None]}
+    rows = [
+        reading(device, at(hour), 20.0, user_id=user)
+        for device, users in named.items()
+        for hour, user in enumerate(users)
+    ]
+    known = [{"device_id": device, "user_id": "ana"} for device in ("fine", "moved", "quiet")]
+    inputs = frame(spark, "readings", rows), frame(spark, "devices", known)
+    findings = dict(values(monitoring.registry_mismatches(*inputs), "device_id", "finding"))
+    assert findings == {"moved": "owner_differs", "quiet": "silent", "stray": "unregistered"}
+
+
 def test_lateness_is_strict_and_may_be_negative_or_unknown(spark):
     arrivals = [at(2), at(2, microseconds=1), at(-1), None]
     rows = frame(spark, "readings", [reading("a", NOW, 20.0, processed_at=t) for t in arrivals])

@@ -65,7 +65,7 @@ def test_history_requests(spark, crowding):
             pick.choice("aabc"),
             pick.choice(["anyone"] * 5 + [None]),
             at(pick.randint(-30, 0)),
-            hours_param=pick.choice([None, -4, 0, 50, 999, 2**62]),
+            hours_param=pick.choice([None, -4, -(2**63), 0, 50, 999, 2**62]),
             limit_param=pick.choice([None, -1, 0, 1, 33, 2**62]),
         )
         for _ in range(150)
