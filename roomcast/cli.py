@@ -86,7 +86,11 @@ def list_queries() -> None:
 
 @command
 def query(
-    spark: SparkSession, name: str, data: str, as_of: datetime | None = None, output: str | None = None
+    spark: SparkSession,
+    name: str,
+    data: str,
+    as_of: datetime | None = None,
+    output: str | None = None,
 ) -> None:
     """Run a named query over a folder of input tables."""
     function = QUERIES[name]
@@ -228,7 +232,9 @@ def purge_devices(warehouse: Warehouse, like: str = history.TEST_DEVICES) -> Non
 
 
 @command
-def expire_readings(warehouse: Warehouse, as_of: datetime, days: int = history.RETENTION_DAYS) -> None:
+def expire_readings(
+    warehouse: Warehouse, as_of: datetime, days: int = history.RETENTION_DAYS
+) -> None:
     """Drop the history's days past retention."""
     history.expire_readings(warehouse, as_of, days)
 
@@ -318,7 +324,10 @@ def stream_unique_readings(warehouse: Warehouse, source: str, every: str | None
 
 @command
 def stream_alerts(
-    warehouse: Warehouse, source: str, threshold: float = NEAREST_THRESHOLD_C, every: str | None = None
+    warehouse: Warehouse,
+    source: str,
+    threshold: float = NEAREST_THRESHOLD_C,
+    every: str | None = None,
 ) -> None:
     """Check each forecast run as it lands."""
     runs = stream_input(warehouse.spark, "forecast_runs", source)

@@ -12,7 +12,7 @@ from roomcast.functions.numbers import finite, parse_numeral
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Parse ``text`` into the column ``name``, with null for each part that does not fit the schema.
+    """Parse ``text`` into the column ``name``, with null for parts that do not fit the schema.
 
     The whole column is null unless the text is exactly one strict JSON object. Of a repeated key
     the last counts, for which the session's ``spark.sql.variant.allowDuplicateKeys`` is set.

@@ -45,7 +45,7 @@ def parse_numeral(text: Column) -> Column:
 
 
 def to_tenths(value: Column) -> Column:
-    """``floor(10 x + 0.5) / 10``: ties go upward, so -2.25 gives -2.2 where ``round`` gives -2.3."""
+    """``floor(10 x + 0.5) / 10``: ties go upward, so -2.25 gives -2.2 and not -2.3."""
     scaled = value * 10 + 0.5
     nearest = F.rint(scaled)
     return F.when(nearest > scaled, nearest - 1).otherwise(nearest) / 10

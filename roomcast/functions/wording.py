@@ -26,7 +26,7 @@ TIERS = (
 
 # Bodies used when no text is generated. The notifier that resolves owners writes no accent.
 FALLBACK_BODY = "En 6 horas la temperatura llegará a %s°C. Considera ventilar el espacio."
-UNACCENTED_FALLBACK_BODY = "En 6 horas la temperatura llegara a %s°C. Considera ventilar el espacio."
+UNACCENTED_BODY = "En 6 horas la temperatura llegara a %s°C. Considera ventilar el espacio."
 
 PROMPT_TEMPLATE = (
     "Redacta en español un aviso para el teléfono de quien vive en esta casa.\n"

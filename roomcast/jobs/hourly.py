@@ -26,11 +26,13 @@ def publish_hourly_view(
 
 def hourly_from_raw_inputs(payloads: DataFrame, responses: DataFrame, warehouse: Warehouse) -> None:
     """Rebuild the enriched hourly table straight from payloads and weather responses."""
-    needed = ("payload_id", "body", "received_at", "error_type", "device_id", "ts", "temp_interior_c")
+    needed = (*payloads.columns, "error_type", "device_id", "ts", "temp_interior_c")
     with cached(normalize_payloads(payloads).select(*needed)) as normalized:
         store_dead_letters(normalized, warehouse)
         hours = hourly.hourly_totals(accepted(normalized))
-        warehouse[HOURLY_ENRICHED].replace(hourly.with_mean_weather(hours, provider_weather(responses)))
+        warehouse[HOURLY_ENRICHED].replace(
+            hourly.with_mean_weather(hours, provider_weather(responses))
+        )
 
 
 def start_hourly_totals(readings: DataFrame, warehouse: Warehouse) -> None:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from roomcast.functions.times import from_micros
 from roomcast.operators import features, regression
 from roomcast.operators.device_regression import fit_device_regressions
-from roomcast.operators.readings import active_devices
 from roomcast.operators.regression import RISE, TEMPERATURE, FleetModel, Task
 from roomcast.session import concurrently
 from roomcast.sources.warehouse import (
@@ -86,7 +85,9 @@ def catch_up(
     def known_at(moment: datetime) -> tuple[DataFrame, DataFrame]:
         return readings.where(F.col("ts") <= moment), weather.where(F.col("fetched_at") <= moment)
 
-    due = [first + step * SCORING_INTERVAL for step in range((last - first) // SCORING_INTERVAL + 1)]
+    due = [
+        first + step * SCORING_INTERVAL for step in range((last - first) // SCORING_INTERVAL + 1)
+    ]
     written = []
     for midnight, runs in groupby(_unfinished_runs(due, warehouse), key=_midnight_before):
         train_models(*known_at(midnight), warehouse, midnight)

@@ -1,4 +1,4 @@
-"""Landed weather responses into the weather tables. A response is stored once, whole or not at all."""
+"""Landed responses into the weather tables. Each is stored once, and whole or not at all."""
 
 from pyspark.sql import DataFrame
 

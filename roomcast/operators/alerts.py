@@ -53,7 +53,9 @@ def feels_like(temp: Column) -> Column:
     return F.when(temp > MUGGY_ABOVE_C, temp + MUGGY_EXTRA_C).otherwise(temp)
 
 
-def forecasts_since(forecasts: DataFrame, cursor: datetime | None, as_of: datetime | Column) -> DataFrame:
+def forecasts_since(
+    forecasts: DataFrame, cursor: datetime | None, as_of: datetime | Column
+) -> DataFrame:
     """Hours from ``as_of`` on, of the runs after the cursor; no cursor means all runs."""
     coming = forecasts.where(F.col("forecast_timestamp") >= as_of)
     return coming if cursor is None else coming.where(F.col("generated_at") > cursor)
@@ -71,7 +73,9 @@ def nearest_forecasts(
     forecasts: DataFrame, key: Sequence[str] = ("device_id",), *extras: Column
 ) -> DataFrame:
     """The earliest hour of the newest run, for each device or other key."""
-    return greatest_per_key(forecasts, key, ["generated_at", earliest("forecast_timestamp")], *extras)
+    return greatest_per_key(
+        forecasts, key, ["generated_at", earliest("forecast_timestamp")], *extras
+    )
 
 
 def nearest_forecast_alerts(
@@ -95,7 +99,9 @@ def first_breach_alerts(fresh: DataFrame, threshold: float = BREACH_THRESHOLD_C)
 def _as_alerts(picks: DataFrame) -> DataFrame:
     temp = F.col("predicted_temp")
     return (
-        picks.withColumns({"predicted_temp": to_tenths(temp), "feels_like": to_tenths(feels_like(temp))})
+        picks.withColumns(
+            {"predicted_temp": to_tenths(temp), "feels_like": to_tenths(feels_like(temp))}
+        )
         .withColumnRenamed("forecast_timestamp", "forecast_for")
         .drop("confidence_level")
     )
@@ -153,7 +159,9 @@ def deviation_alerts(
 ) -> DataFrame:
     """Devices whose nearest forecast is more than ``degrees`` off their last known temperature."""
     picks = nearest_forecasts(forecasts_since(forecasts, None, as_of))
-    last_known = devices.select("device_id", F.col("last_telemetry.temp_interior_c").alias("last_temp_c"))
+    last_known = devices.select(
+        "device_id", F.col("last_telemetry.temp_interior_c").alias("last_temp_c")
+    )
     return (
         picks.where(is_finite("predicted_temp"))
         .join(last_known, "device_id")

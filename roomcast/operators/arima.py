@@ -83,8 +83,12 @@ def _fit_baseline(values, regressors, observed):
     previous = np.pad(last_seen[:, :-1], ((0, 0), (1, 0)), constant_values=-1)
     carried = correlation.clip(0, 0.98)[:, None] ** (hours - previous) * (previous >= 0)
     before = (np.arange(len(values))[:, None], previous)
-    whitened = regressors - carried[..., None] * regressors[before], values - carried * values[before]
-    baseline = _solve(*_normal_equations(*whitened, observed / (1 - carried**2)), _BASELINE_RIDGE)
+    whitened = _normal_equations(
+        regressors - carried[..., None] * regressors[before],
+        values - carried * values[before],
+        observed / (1 - carried**2),
+    )
+    baseline = _solve(*whitened, _BASELINE_RIDGE)
     return baseline, errors_of(baseline)
 
 

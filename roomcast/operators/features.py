@@ -120,7 +120,9 @@ def forecast_features(weather: DataFrame, as_of: datetime, hours: int = HORIZON_
     return (
         forecast_horizon(weather, as_of, hours)
         .withColumns(calendar_features("forecast_hour"))
-        .withColumns({"real_outdoor_temp": F.col("temp_c"), "estimated_outdoor_temp": F.col("temp_c")})
+        .withColumns(
+            {"real_outdoor_temp": F.col("temp_c"), "estimated_outdoor_temp": F.col("temp_c")}
+        )
         .select(F.col("forecast_hour").alias("prediction_hour"), *FEATURES)
     )
 

@@ -197,7 +197,8 @@ def backtest(
         .groupBy("device_id", "naive_temp")
         .agg(F.map_from_entries(F.collect_list(F.struct(hour, value))).alias("actuals"))
     )
-    forecasts = forecast(fit_forecasters(split.where(hour <= cut), weather), horizon, weather=weather)
+    models = fit_forecasters(split.where(hour <= cut), weather)
+    forecasts = forecast(models, horizon, weather=weather)
     return forecasts.join(outcomes, "device_id").select(
         "device_id",
         "forecast_timestamp",

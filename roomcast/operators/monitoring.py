@@ -149,7 +149,7 @@ def sensor_faults(readings: DataFrame, stuck_after: timedelta = timedelta(days=1
 
 
 def registry_mismatches(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    """Devices that are ``unregistered`` or ``silent``, or whose ``owner_differs`` in the readings."""
+    """Devices that are ``unregistered`` or ``silent``, or whose ``owner_differs``."""
     last_named = F.max_by("user_id", F.when(F.col("user_id") != "", F.struct("ts", "reading_id")))
     reporting = readings.groupBy("device_id").agg(
         last_named.alias("reported_owner"), F.max("ts").alias("last_ts")
@@ -173,8 +173,8 @@ def registry_mismatches(readings: DataFrame, devices: DataFrame) -> DataFrame:
 def late_arrivals(readings: DataFrame, limit: timedelta = timedelta(hours=2)) -> DataFrame:
     """For each day and ingest path, how many readings arrived more than ``limit`` late."""
     delay = seconds_between("ts", "processed_at")
-    source = F.coalesce("ingest_source", F.lit("unknown"))
-    return readings.groupBy(event_date("ts").alias("event_date"), source.alias("ingest_source")).agg(
+    source = F.coalesce("ingest_source", F.lit("unknown")).alias("ingest_source")
+    return readings.groupBy(event_date("ts").alias("event_date"), source).agg(
         F.count("*").alias("row_count"),
         F.count_if(delay.isNull()).alias("unknown_rows"),
         F.count_if(delay > limit.total_seconds()).alias("late_rows"),

@@ -187,8 +187,9 @@ def notifications(
     generate: TextGenerator | None = None,
 ) -> DataFrame:
     """One titled and worded notification for each valid alert that has a token to go to."""
-    reachable = address_alerts(alerts, users, devices, resolve_owner).where(F.isnotnull("push_token"))
-    fallback = wording.UNACCENTED_FALLBACK_BODY if resolve_owner else wording.FALLBACK_BODY
+    addressed = address_alerts(alerts, users, devices, resolve_owner)
+    reachable = addressed.where(F.isnotnull("push_token"))
+    fallback = wording.UNACCENTED_BODY if resolve_owner else wording.FALLBACK_BODY
     return compose_bodies(reachable, generate, fallback).select(
         "message_id",
         "device_id",

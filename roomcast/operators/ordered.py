@@ -55,7 +55,9 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Order, limit: int) -
     return first_rows(rows, *key)
 
 
-def lead(rows: DataFrame, key: str, order: Order, value: Column, offset: int, name: str) -> DataFrame:
+def lead(
+    rows: DataFrame, key: str, order: Order, value: Column, offset: int, name: str
+) -> DataFrame:
     """Add as ``name`` the value ``offset`` rows later within the key, or null past its end.
 
     Rows that tie in ``order`` must be copies of each other.
@@ -95,6 +97,9 @@ def running_count(rows: DataFrame, key: str, order: Order, counted: Column, name
         window = Window.partitionBy(*partition).orderBy(*order)
         return F.count_if(counted).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
+    def in_one_piece(whole: DataFrame) -> DataFrame:
+        return whole.withColumn(name, so_far(key))
+
     def in_slices(sliced: DataFrame) -> DataFrame:
         totals = sliced.groupBy(key, "_slice").agg(F.count_if(counted).alias("_total"))
         before = F.sum("_total").over(Window.partitionBy(key).orderBy("_slice")) - F.col("_total")
@@ -105,7 +110,7 @@ def running_count(rows: DataFrame, key: str, order: Order, counted: Column, name
             .drop("_before")
         )
 
-    return _by_crowding(rows, key, order, lambda whole: whole.withColumn(name, so_far(key)), in_slices)
+    return _by_crowding(rows, key, order, in_one_piece, in_slices)
 
 
 def _by_crowding(

@@ -81,7 +81,7 @@ def trailing(rows: DataFrame, as_of: datetime, span: timedelta, column: str = "t
 
 
 def time_bounds(rows: DataFrame, start: Column | str, end: Column | str) -> list[Column]:
-    """The earliest ``start`` and latest ``end``, looked up now so they reach a scan as constants."""
+    """The earliest ``start`` and latest ``end``, looked up now to reach a scan as constants."""
     bounds = rows.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()
     return [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in bounds]
 

@@ -12,7 +12,8 @@ REGISTRATION_FIELDS = ("device_name", "user_id", "fcmtoken", "fcm_token", "updat
 def register_devices(devices: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply each device's newest registration, which sets its fields even to null or empty."""
     newest = F.max_by(F.struct(*REGISTRATION_FIELDS), F.struct("updated_at", "update_id"))
-    merged = devices.join(updates.groupBy("device_id").agg(newest.alias("new")), "device_id", "full")
+    winners = updates.groupBy("device_id").agg(newest.alias("new"))
+    merged = devices.join(winners, "device_id", "full")
     values = {name: F.col("new")[name] for name in REGISTRATION_FIELDS}
     return merged.withColumns(_overwritten(F.isnotnull("new"), values)).drop("new")
 
@@ -45,7 +46,9 @@ def upsert_device_snapshot(
     owner = F.struct(stamp.alias("owner_from"), "user_id")
     if keep_owner:
         owner = F.when(F.isnotnull("user_id"), owner)
-    last = payloads.groupBy("device_id").agg(F.max(state).alias("state"), F.max(owner).alias("owner"))
+    last = payloads.groupBy("device_id").agg(
+        F.max(state).alias("state"), F.max(owner).alias("owner")
+    )
 
     state_fields = ("state_from", "firmware_version", "last_telemetry", "diagnostics")
     new_state = {name: F.col("state")[name] for name in state_fields}

@@ -128,9 +128,12 @@ def pool_training_rows(task: Task, labelled: DataFrame, weather: DataFrame, *by:
     return features.with_features(pooled, weather).drop("ts")
 
 
-def train(task: Task, readings: DataFrame, weather: DataFrame, as_of: datetime) -> FleetModel | None:
+def train(
+    task: Task, readings: DataFrame, weather: DataFrame, as_of: datetime
+) -> FleetModel | None:
     """Fit the task on its whole training set; None if there is nothing to learn from."""
-    with cached(pool_training_rows(task, task.labelled_readings(readings, as_of), weather)) as pooled:
+    labelled = task.labelled_readings(readings, as_of)
+    with cached(pool_training_rows(task, labelled, weather)) as pooled:
         model = _fit(task, pooled)
         if model is None:
             return None
@@ -180,7 +183,8 @@ def evaluate(
     task: Task, readings: DataFrame, weather: DataFrame, as_of: datetime, test_from: datetime
 ) -> DataFrame:
     """Fit on rows before ``test_from`` and measure on the rest, against the constant best guess."""
-    labelled = task.labelled_readings(readings, as_of).withColumn("is_test", F.col("ts") >= test_from)
+    is_test = F.col("ts") >= test_from
+    labelled = task.labelled_readings(readings, as_of).withColumn("is_test", is_test)
     with cached(pool_training_rows(task, labelled, weather, "is_test")) as pooled:
         sizes = dict(pooled.groupBy("is_test").sum("weight").collect())
         errors = (None, None)
@@ -190,5 +194,6 @@ def evaluate(
     return small_frame(
         readings.sparkSession,
         [(task.name, sizes.get(False, 0), sizes.get(True, 0), *errors)],
-        "model STRING, train_rows BIGINT, test_rows BIGINT, test_error DOUBLE, baseline_error DOUBLE",
+        """model STRING, train_rows BIGINT, test_rows BIGINT,
+        test_error DOUBLE, baseline_error DOUBLE""",
     )

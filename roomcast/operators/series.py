@@ -85,7 +85,8 @@ def decompose_series(grid: DataFrame, period: int = 24) -> DataFrame:
 
 def with_later_temperature(series: DataFrame, hours: int) -> DataFrame:
     """Add ``future_temp``: the device's temperature exactly ``hours`` later, null if unobserved."""
-    later = Window.partitionBy("device_id").orderBy(hour_number("hour_ts")).rangeBetween(hours, hours)
+    by_hour = Window.partitionBy("device_id").orderBy(hour_number("hour_ts"))
+    later = by_hour.rangeBetween(hours, hours)
     return series.withColumn("future_temp", F.max("temperature_in").over(later))
 
 

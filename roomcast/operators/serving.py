@@ -20,9 +20,11 @@ def authorize(requests: DataFrame, devices: DataFrame) -> DataFrame:
     The target is a user for the ``devices`` route and a device for all others. Only its owner and
     the administrator may read it.
     """
-    owners = devices.select(F.col("device_id").alias("target_id"), F.struct("user_id").alias("device"))
-    judged = requests.join(owners, "target_id", "left")
-    return judged.select(*requests.columns, _verdict(F.col("device")).alias("verdict"))
+    owners = devices.select(
+        F.col("device_id").alias("target_id"), F.struct("user_id").alias("device")
+    )
+    checked = requests.join(owners, "target_id", "left")
+    return checked.select(*requests.columns, _verdict(F.col("device")).alias("verdict"))
 
 
 def _verdict(device: Column) -> Column:
@@ -50,7 +52,7 @@ def _permitted(requests: DataFrame, route: str, devices: DataFrame) -> DataFrame
 
 
 def serve_user_devices(requests: DataFrame, devices: DataFrame) -> DataFrame:
-    """Each permitted request's device list. A user's list is cut once, however often it is asked."""
+    """Each permitted request's device list. Each user's list is cut once, before the join."""
     asked = _route(requests, "devices").where(_may_read(F.col("target_id")))
     lists = reads.user_devices(devices).withColumn(
         "device_count", F.count("*").over(Window.partitionBy("user_id"))

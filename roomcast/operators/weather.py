@@ -80,7 +80,9 @@ def parse_list_responses(responses: DataFrame) -> DataFrame:
 
     has_no_list = F.isnotnull("_json") & F.isnull("_json.list")
     hours = F.transform(F.col("_json.list").try_cast(LIST_ENTRIES_SCHEMA), hour)
-    return _with_all_hours_or_none(parsed, F.when(has_no_list, F.array()).otherwise(hours), is_usable)
+    return _with_all_hours_or_none(
+        parsed, F.when(has_no_list, F.array()).otherwise(hours), is_usable
+    )
 
 
 def _parse_bodies(responses: DataFrame, provider: str, schema: str) -> DataFrame:
@@ -97,7 +99,9 @@ def _with_all_hours_or_none(
 ) -> DataFrame:
     """One unusable entry refuses the whole response."""
     parsed = with_columns_once(parsed, {"hours": hours}).drop("_json", "body")
-    return with_columns_once(parsed, {"hours": F.when(F.forall("hours", is_usable), F.col("hours"))})
+    return with_columns_once(
+        parsed, {"hours": F.when(F.forall("hours", is_usable), F.col("hours"))}
+    )
 
 
 def flatten_daily_forecast(responses: DataFrame) -> DataFrame:

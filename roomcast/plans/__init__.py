@@ -1,4 +1,4 @@
-"""Named queries: each takes ``(spark, data_dir)``, runs over a folder of input tables and returns rows.
+"""Named queries: functions of ``(spark, data_dir)`` that run over a folder of input tables.
 
 A query that stores something does so in a scratch warehouse and returns what it finds there, so the
 folder itself is never changed. ``sql/`` restates the queries in plain SQL for the tests.

@@ -1,4 +1,4 @@
-"""Queries that turn stored forecasts into alerts, or judge the alerts."""
+"""Queries that turn stored forecasts into alerts, or assess the alerts."""
 
 from datetime import datetime
 
@@ -14,7 +14,10 @@ from roomcast.sources.warehouse import Warehouse
 
 
 def check_new_forecasts(
-    spark: SparkSession, data_dir: str, as_of: datetime = MODEL_TIME, cursor: datetime = ALERT_CURSOR
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = MODEL_TIME,
+    cursor: datetime = ALERT_CURSOR,
 ) -> DataFrame:
     """Publish and return alerts for the owners whose nearest forecast since the cursor is hot."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
@@ -36,7 +39,10 @@ def check_fresh_forecasts(
 
 
 def alert_run_summary(
-    spark: SparkSession, data_dir: str, as_of: datetime = MODEL_TIME, cursor: datetime = ALERT_CURSOR
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = MODEL_TIME,
+    cursor: datetime = ALERT_CURSOR,
 ) -> DataFrame:
     """What a check from the cursor fetches and publishes, and where it leaves the cursor."""
     data = Dataset(spark, data_dir)

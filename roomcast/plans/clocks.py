@@ -1,4 +1,4 @@
-"""Default run times of the named queries. Jobs never read the wall clock, so runs can be repeated."""
+"""Default run times of the named queries, fixed so that a run can be repeated."""
 
 from datetime import UTC, datetime
 

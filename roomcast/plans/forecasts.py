@@ -22,7 +22,9 @@ def train_device_forecasters(
     return models.select("device_id", "first_hour", "last_hour", "observed_hours", *fit)
 
 
-def forecast_next_6h(spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME) -> DataFrame:
+def forecast_next_6h(
+    spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME
+) -> DataFrame:
     """Forecast six hours from each device's saved model; returns the new forecast table."""
     warehouse = _warehouse_with_models(spark, data_dir, as_of)
     jobs.replace_forecasts(warehouse, as_of)

@@ -40,7 +40,7 @@ def check_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_health_report(
     spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME
 ) -> DataFrame:
-    """One row: readings, reporting, simulated and registered devices, and the last hour's errors."""
+    """One row that counts readings, devices of several kinds, and the last hour's errors."""
     data = Dataset(spark, data_dir)
     rejected = dead_letters(normalize_payloads(data["payloads"]))
     return monitoring.data_health(data["readings"], data["devices"], rejected, as_of)
@@ -53,7 +53,7 @@ def device_health(spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_T
 
 
 def sensor_faults(spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME) -> DataFrame:
-    """The devices that fed error codes, a stuck value or made-up values into 30 days of training."""
+    """The devices that fed error codes, stuck or made-up values into 30 days of training."""
     last_month = trailing(Dataset(spark, data_dir)["readings"], as_of, timedelta(days=30))
     return monitoring.sensor_faults(last_month)
 
@@ -61,7 +61,7 @@ def sensor_faults(spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_T
 def registry_mismatches(
     spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME
 ) -> DataFrame:
-    """Where the registry disagrees with the last week's readings, so that alerts would go astray."""
+    """Where the registry disagrees with the last week's readings, so that alerts go astray."""
     data = Dataset(spark, data_dir)
     last_week = trailing(data["readings"], as_of, timedelta(days=7))
     return monitoring.registry_mismatches(last_week, data["devices"])

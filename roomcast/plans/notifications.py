@@ -42,7 +42,7 @@ def notification_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def notification_bodies(
     spark: SparkSession, data_dir: str, generate: TextGenerator | None = None
 ) -> DataFrame:
-    """Each valid alert worded by ``generate``, or by the fixed sentence where that gives nothing."""
+    """Each valid alert worded by ``generate``, or else by the fixed sentence."""
     alerts = notifications.valid_alerts(Dataset(spark, data_dir)["alert_messages"])
     worded = notifications.compose_bodies(alerts, generate)
     return worded.select("message_id", "device_id", "notification_body", "used_fallback")
@@ -51,7 +51,7 @@ def notification_bodies(
 def generated_notification_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short, friendly Spanish text with one concrete action for each valid alert.
 
-    The session names its language model in ``spark.roomcast.textGenerator``, as ``module:function``.
+    The setting ``spark.roomcast.textGenerator`` names the language model, as ``module:function``.
     None comes with the library, so without that setting a template writes every text. An alert that
     was delivered several times is worded once.
     """
@@ -93,7 +93,7 @@ def recent_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecasts_to_notifications(
     spark: SparkSession, data_dir: str, as_of: datetime = MODEL_TIME
 ) -> DataFrame:
-    """Take stored forecasts through alerts to the log; returns whether each alert reached anyone."""
+    """Take stored forecasts through alerts to the log; returns whom each alert reached."""
     data = Dataset(spark, data_dir)
     alerts, sent = jobs.forecasts_to_notifications(
         data["forecast_runs"], data["app_users"], data["devices"], Warehouse.scratch(spark), as_of
@@ -115,7 +115,8 @@ def readings_to_notifications(
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     inputs = (data[name] for name in ("readings", "weather_hours", "app_users", "devices"))
     alerts, sent = jobs.readings_to_notifications(*inputs, warehouse, as_of)
-    alerted = alerts.join(sent.select("device_id", "notification_title"), "device_id", "left").select(
+    titles = sent.select("device_id", "notification_title")
+    alerted = alerts.join(titles, "device_id", "left").select(
         "device_id",
         F.col("forecast_for").alias("forecast_timestamp"),
         F.lit(True).alias("alerted"),

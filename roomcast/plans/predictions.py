@@ -32,7 +32,9 @@ def capped_training_set(
     return features.cap_training_rows(temperature_training_set(spark, data_dir, as_of), limit)
 
 
-def rise_training_set(spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME) -> DataFrame:
+def rise_training_set(
+    spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME
+) -> DataFrame:
     """Thirty days of readings with features, labelled by the temperature six readings later."""
     data = Dataset(spark, data_dir)
     return features.rise_training_set(data["readings"], data["weather_hours"], as_of)
@@ -45,7 +47,9 @@ def rise_labels_by_time(
     return features.rise_labels_by_time(hourly_series(Dataset(spark, data_dir)["readings"], as_of))
 
 
-def prediction_inputs(spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME) -> DataFrame:
+def prediction_inputs(
+    spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME
+) -> DataFrame:
     """The features of each coming weather hour, for every active device."""
     data = Dataset(spark, data_dir)
     coming = features.forecast_features(data["weather_hours"], as_of)
@@ -59,7 +63,9 @@ def train_temperature_model(
     return _saved_model(TEMPERATURE, spark, data_dir, as_of).drop("mean_label", "training_error")
 
 
-def train_rise_model(spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME) -> DataFrame:
+def train_rise_model(
+    spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME
+) -> DataFrame:
     """Train and save the fleet's logistic model of a coming rise; returns its terms and loss."""
     positives = F.round(F.col("mean_label") * F.col("training_rows")).cast("bigint")
     return (
@@ -81,8 +87,9 @@ def per_device_temperature_models(
 def run_predictions(spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME) -> DataFrame:
     """Train and save both models, then score the next 24 hours with them; returns that run."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    jobs.train_models(data["readings"], data["weather_hours"], warehouse, as_of)
-    return jobs.run_predictions(data["readings"], data["weather_hours"], warehouse, as_of).drop("event_date")
+    readings, weather = data["readings"], data["weather_hours"]
+    jobs.train_models(readings, weather, warehouse, as_of)
+    return jobs.run_predictions(readings, weather, warehouse, as_of).drop("event_date")
 
 
 def catch_up_prediction_runs(

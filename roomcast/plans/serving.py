@@ -12,8 +12,8 @@ from roomcast.sources.inputs import Dataset
 def authorize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ownership rule's verdict on every logged request."""
     data = Dataset(spark, data_dir)
-    judged = serving.authorize(data["api_requests"], data["devices"])
-    return judged.select("request_id", "route", "caller_id", "target_id", "verdict")
+    checked = serving.authorize(data["api_requests"], data["devices"])
+    return checked.select("request_id", "route", "caller_id", "target_id", "verdict")
 
 
 def serve_user_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def serve_device_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_owned_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same answers under the ownership rule that all other reads apply."""
     data = Dataset(spark, data_dir)
-    judged = serving.authorize(data["api_requests"], data["devices"])
-    return serving.serve_device_history(judged.where("verdict = 'ok'"), data["readings"])
+    checked = serving.authorize(data["api_requests"], data["devices"])
+    return serving.serve_device_history(checked.where("verdict = 'ok'"), data["readings"])
 
 
 def serve_latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

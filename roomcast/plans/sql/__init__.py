@@ -10,7 +10,9 @@ from pathlib import Path
 def statements(*more_folders: Path) -> dict[str, str]:
     """Every statement here and in ``more_folders``, by name, ready to run."""
     folders = (Path(__file__).parent, *more_folders)
-    texts = {file.stem: file.read_text("utf-8") for folder in folders for file in folder.glob("*.sql")}
+    texts = {
+        file.stem: file.read_text("utf-8") for folder in folders for file in folder.glob("*.sql")
+    }
 
     def expanded(name: str) -> str:
         return re.sub(r"\{\{(\w+)\}\}", lambda mention: f"(\n{expanded(mention[1])})", texts[name])

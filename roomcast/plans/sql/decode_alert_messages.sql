@@ -2,7 +2,7 @@ WITH documents AS (
     SELECT message_id, published_at, envelope.message.data AS data,
         try(decode(from_base64(envelope.message.data))::JSON) AS doc
     FROM alert_messages
-), judged AS (
+), checked AS (
     SELECT *,
         CASE
             WHEN coalesce(data, '') = '' THEN 'no_data'
@@ -22,4 +22,4 @@ SELECT message_id, published_at, status, alert ->> 'device_id' AS device_id,
         THEN alert ->> 'forecast_for' END AS forecast_for,
     CASE WHEN json_type(alert, 'user_id') = 'VARCHAR'
         THEN nullif(alert ->> 'user_id', '') END AS user_id
-FROM judged
+FROM checked

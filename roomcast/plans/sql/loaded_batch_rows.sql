@@ -1,3 +1,3 @@
 SELECT object_path, device_id, ts, value, processed_at
-FROM {{judged_batch_lines}}
+FROM {{checked_batch_lines}}
 QUALIFY count(error_type) OVER (PARTITION BY object_path) = 0

@@ -5,5 +5,5 @@ SELECT payload_id, body AS raw_payload, error_type,
         ELSE 'Neither value nor telemetry.temp_interior_c is a finite number.'
     END AS error_message,
     NULL::VARCHAR AS file_source, received_at
-FROM {{judged_payloads}}
+FROM {{checked_payloads}}
 WHERE error_type IS NOT NULL

@@ -1,3 +1,3 @@
 SELECT object_path AS file_source, line AS raw_payload, error_type, landed_at AS received_at
-FROM {{judged_batch_lines}}
+FROM {{checked_batch_lines}}
 WHERE error_type IS NOT NULL

@@ -36,5 +36,6 @@ def unify_weather_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_weather_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest forecast for each location and hour."""
-    columns = ("location_name", "forecast_hour", "temp_c", "humidity", "condition_text", "fetched_at")
-    return weather.latest_per_location(Dataset(spark, data_dir)["weather_hours"].select(*columns))
+    values = ("temp_c", "humidity", "condition_text", "fetched_at")
+    stored = Dataset(spark, data_dir)["weather_hours"]
+    return weather.latest_per_location(stored.select("location_name", "forecast_hour", *values))

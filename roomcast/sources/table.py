@@ -114,7 +114,9 @@ class Table:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some days. Partitioned tables also have ``event_date``."""
-        return self.read_folders([f for f in self.folders() if days is None or folder_day(f) in days])
+        return self.read_folders(
+            [f for f in self.folders() if days is None or folder_day(f) in days]
+        )
 
     def read_since(self, start: datetime) -> DataFrame:
         """Rows from ``start`` on. Older days are neither listed nor opened."""
@@ -242,10 +244,11 @@ class Table:
         if kept == base.folders and not written:
             return
         taken = {batch.writer: {"number": batch.number, "folders": written}} if batch else {}
-        following = _Version(base.number + 1, base.schema, kept + written, base.last_batches | taken)
+        number = base.number + 1
+        following = _Version(number, base.schema, kept + written, base.last_batches | taken)
         if not self._publish(following):
             raise ConcurrentWriteError(f"{self._folder.uri} changed while it was being written")
-        log.info("%s version %d: %d folders kept, %d new", self.spec.name, following.number, len(kept), len(written))
+        log.info("%s is at version %d, with %d new folders", self.spec.name, number, len(written))
 
     def _publish(self, version: _Version) -> bool:
         name = f"_versions/{version.number}.json"

@@ -65,7 +65,7 @@ def monitor_rejections(
 def track_current_weather(
     responses: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the newest forecast of each location and hour; a late, older response changes nothing."""
+    """Keep the newest forecast of each location and hour, in whatever order responses come."""
 
     def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return latest_response_rows(stored.unionByName(arrived))
@@ -73,4 +73,6 @@ def track_current_weather(
     def store(rows: DataFrame, batch: Batch) -> None:
         warehouse[CURRENT_WEATHER].merge(latest_response_rows(rows), newest, batch)
 
-    return start("track_current_weather", flatten_daily_forecast(responses), store, warehouse, every)
+    return start(
+        "track_current_weather", flatten_daily_forecast(responses), store, warehouse, every
+    )

@@ -44,7 +44,7 @@ def maintain_hourly_table(
     since: datetime,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Fold the readings from ``since`` on into the enriched hourly table, however late they come."""
+    """Fold readings from ``since`` on into the enriched hourly table, however late they come."""
 
     def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return hourly.with_mean_weather(hourly.add_totals(stored, arrived), weather())
@@ -65,7 +65,8 @@ def append_closed_hours(
     day, and in return it ignores readings that arrive after their hour has closed.
     """
     windows = readings.withWatermark("ts", lateness).groupBy("device_id", F.window("ts", "1 hour"))
-    hours = windows.agg(*hourly.totals()).withColumn("hour_ts", F.col("window.start")).drop("window")
+    totals = windows.agg(*hourly.totals())
+    hours = totals.withColumn("hour_ts", F.col("window.start")).drop("window")
     return start("append_closed_hours", hours, warehouse[CLOSED_HOURS].append, warehouse, every)
 
 

@@ -54,7 +54,9 @@ def test_a_deviation_is_strictly_over_three_degrees(runs, devices, temp, alerted
 
 
 def test_messages_keep_null_fields_and_go_only_to_owners(runs, devices, warehouse):
-    hot = (forecast(name, at(1), 30.04, upper_bound=math.nan) for name in ("a", "ownerless", "stray"))
+    hot = (
+        forecast(name, at(1), 30.04, upper_bound=math.nan) for name in ("a", "ownerless", "stray")
+    )
     (message,) = values(jobs.check_new_forecasts(runs(*hot), devices, warehouse, NOW), "message")
     assert json.loads(message) == {
         "device_id": "a",

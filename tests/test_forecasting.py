@@ -139,11 +139,16 @@ def test_warmer_weather_raises_the_forecast_and_missing_weather_drops_nothing(sp
     series = series_of(spark, {"a": room(0, 200) + 0.4 * (outdoors - 25)})
     rows = [weather(at(hour), temp) for hour, temp in enumerate(outdoors, -199) if hour % 50 != 20]
     usual = frame(spark, "weather_hours", rows)
-    warmer = usual.withColumn("temp_c", F.col("temp_c") + 5 * (F.col("forecast_hour") > at(-6)).cast("int"))
+    warmer = usual.withColumn(
+        "temp_c", F.col("temp_c") + 5 * (F.col("forecast_hour") > at(-6)).cast("int")
+    )
 
-    means = [np.mean(values(backtest(series, weather=w), "predicted_temp")) for w in (usual, warmer)]
+    means = [
+        np.mean(values(backtest(series, weather=w), "predicted_temp")) for w in (usual, warmer)
+    ]
     assert means[1] - means[0] == pytest.approx(0.4 * 5, abs=0.5)
-    assert np.isfinite(values(backtest(series, weather=usual.limit(0)), "predicted_temp")).sum() == 6
+    without_weather = values(backtest(series, weather=usual.limit(0)), "predicted_temp")
+    assert np.isfinite(without_weather).sum() == 6
 
 
 def test_each_run_replaces_the_models_and_forecasts(spark, warehouse):

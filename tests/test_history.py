@@ -8,7 +8,9 @@ from roomcast.sources.warehouse import HISTORY
 from tests.building import NOW, at, frame, reading, values
 
 SHAPED_ROWS = {
-    "wide": ("timestamp TIMESTAMP, temp_interior_c DOUBLE", {"timestamp": NOW, "temp_interior_c": 21}),
+    "wide": (
+        "timestamp TIMESTAMP, temp_interior_c DOUBLE", {"timestamp": NOW, "temp_interior_c": 21}
+    ),
     "batch": ("timestamp TIMESTAMP, value DOUBLE", {"timestamp": NOW, "value": 21}),
     "narrow": (
         "event_timestamp TIMESTAMP, temperature_celsius DOUBLE",

@@ -41,7 +41,9 @@ def test_only_one_strict_json_object_is_well_formed(parse):
 def test_device_id_is_the_first_non_empty_string_or_non_zero_integer(parse):
     ids = {'" a "': " a ", '"0"': "0", "7": "7", "-7": "-7", "1" + "0" * 24: "1" + "0" * 24}
     ids |= dict.fromkeys(['""', "0", "null", "true", "1.5", "[1]", "{}"], "board")
-    expected = {f'{{"device_id":{v},"hardware":{{"device_id":"board"}}}}': d for v, d in ids.items()}
+    expected = {
+        f'{{"device_id":{v},"hardware":{{"device_id":"board"}}}}': d for v, d in ids.items()
+    }
     assert parse(expected, "device_id") == expected
 
 
@@ -60,7 +62,7 @@ def test_sample_counts_are_whole_json_numbers_of_64_bits(parse):
     assert parse(expected, "samples_averaged") == expected
 
 
-def judge(body):
+def plain_reading(body):
     """The device and temperature of a body, in plain Python; None if it is malformed."""
     try:
         document = json.loads(body, parse_constant=int)
@@ -93,7 +95,9 @@ def test_random_bodies_agree_with_pythons_json_parser(parse):
             (key, document(sections[key]) if key in sections and pick.random() < 0.8 else None)
             for key in pick.choices(keys, k=pick.randint(0, 5))
         )
-        return "{" + ",".join(f'"{key}":{text or pick.choice(leaves)}' for key, text in members) + "}"
+        return "{" + ",".join(
+            f'"{key}":{text or pick.choice(leaves)}' for key, text in members
+        ) + "}"
 
     def damaged(body):
         place = pick.randrange(len(body) + 1)
@@ -103,7 +107,7 @@ def test_random_bodies_agree_with_pythons_json_parser(parse):
     bodies = list(dict.fromkeys(bodies + [damaged(body) for body in bodies]))
     parsed = parse(bodies, "error_type", "device_id", "temp_interior_c")
     for body, (error, *fields) in parsed.items():
-        assert (None if error == "malformed_json" else tuple(fields)) == judge(body), body
+        assert (None if error == "malformed_json" else tuple(fields)) == plain_reading(body), body
 
 
 def test_ingest_fans_out_and_can_be_repeated(spark, tmp_path, warehouse):

@@ -23,7 +23,9 @@ def test_schema_findings(spark):
 def test_restarts_are_seen_across_unknown_uptimes_and_repeats(spark, crowding):
     uptimes = [50, None, 10, 10, 90, None, None, 5, 6, 7, None]
     rows = [
-        reading("a", at(n // 2), 20.0, reading_id=n, uptime_s=uptime) for n, uptime in enumerate(uptimes)
+        reading(
+            "a", at(n // 2), 20.0, reading_id=n, uptime_s=uptime
+        ) for n, uptime in enumerate(uptimes)
     ]
     rows[0] |= {"firmware_version": "9", "wifi_rssi_dbm": -80}
     rows[1] |= {"firmware_version": "2", "wifi_rssi_dbm": -60}
@@ -60,7 +62,9 @@ def test_lateness_is_strict_and_may_be_negative_or_unknown(spark):
 
 def test_active_device_estimates_cover_seven_calendar_days(spark):
     ids_by_day = {0: range(20_000), 3: range(15_000, 30_000), 7: range(10), 20: range(1)}
-    rows = [reading(str(n or ""), at(days=day), None) for day, ids in ids_by_day.items() for n in ids]
+    rows = [
+        reading(str(n or ""), at(days=day), None) for day, ids in ids_by_day.items() for n in ids
+    ]
     estimates = values(monitoring.approx_active_devices(frame(spark, "readings", rows * 2)))
     assert len(estimates) == len(ids_by_day)
     for (day, ids), (date, count, daily, weekly) in zip(ids_by_day.items(), estimates):

@@ -58,12 +58,16 @@ def test_payloads_are_parsed_once_despite_later_filters(spark, data_dir, capsys)
     assert plan_of(QUERIES["normalize_payloads"](spark, data_dir), capsys).count("parseJson") == 1
 
 
-@pytest.mark.parametrize("name", ["fleet_recent_history", "serve_user_devices", "recent_notifications"])
+@pytest.mark.parametrize(
+    "name", ["fleet_recent_history", "serve_user_devices", "recent_notifications"]
+)
 def test_top_rows_are_cut_before_the_shuffle(spark, data_dir, name, capsys):
     assert ", Partial" in plan_of(QUERIES[name](spark, data_dir), capsys)
 
 
-@pytest.mark.parametrize("name", ["prediction_inputs", "hourly_enriched", "serve_latest_prediction"])
+@pytest.mark.parametrize(
+    "name", ["prediction_inputs", "hourly_enriched", "serve_latest_prediction"]
+)
 def test_joins_work_when_no_side_is_small(spark, data_dir, name, setting, capsys):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     result = QUERIES[name](spark, data_dir)

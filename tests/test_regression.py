@@ -31,7 +31,9 @@ def inputs(spark):
         for early in (30, 3)
     ]
     inside = [
-        reading(device, at(hour + rng.random()), noisy(24 + np.sin(hour / 4)), temp_exterior_c=noisy(26))
+        reading(
+            device, at(hour + rng.random()), noisy(24 + np.sin(hour / 4)), temp_exterior_c=noisy(26)
+        )
         for hour in range(-100, 0)
         for device in "aabc"
     ]
@@ -93,7 +95,8 @@ def test_empty_and_duplicated_features_still_reach_the_least_error(inputs, task)
 def test_one_row_gives_a_constant_and_one_label_gives_no_classifier(spark, inputs, warehouse):
     outside = frame(spark, "weather_hours", [weather(NOW, 30.0)])
     steady = frame(spark, "readings", [reading("a", at(minutes=n), 21.0) for n in range(9)])
-    assert regression.train(TEMPERATURE, steady.limit(1), outside, NOW).intercept == pytest.approx(21)
+    constant = regression.train(TEMPERATURE, steady.limit(1), outside, NOW)
+    assert constant.intercept == pytest.approx(21)
 
     jobs.train_models(*inputs, warehouse, NOW)
     assert jobs.train_model(RISE, steady, outside, warehouse, NOW) is None
@@ -140,7 +143,8 @@ def test_scoring_appends_each_run_once_and_nothing_without_weather(inputs, wareh
 
 def test_catching_up_sees_no_later_data_and_resumes_after_a_stop(inputs, warehouse):
     def known_at(moment):
-        return inputs[0].where(F.col("ts") <= moment), inputs[1].where(F.col("fetched_at") <= moment)
+        readings, outside = inputs
+        return readings.where(F.col("ts") <= moment), outside.where(F.col("fetched_at") <= moment)
 
     jobs.catch_up(*inputs, warehouse, at(-21), at(-15))
     resumed = jobs.catch_up(*inputs, warehouse, at(-21), at(-4))
@@ -166,7 +170,9 @@ def assert_least_squares_for_each_device(models, rows):
 
 
 def test_device_regressions_cope_with_one_or_two_readings(spark, inputs):
-    sparse = [reading("one", at(-5), 20.0), reading("two", at(-5), 20.0), reading("two", at(-50), 9.0)]
+    sparse = [
+        reading("one", at(-5), 20.0), reading("two", at(-5), 20.0), reading("two", at(-50), 9.0)
+    ]
     readings = inputs[0].unionByName(frame(spark, "readings", sparse))
     rows = features.temperature_training_set(readings, inputs[1], NOW)
     assert_least_squares_for_each_device(to_pandas(fit_device_regressions(rows)), to_pandas(rows))
@@ -174,7 +180,9 @@ def test_device_regressions_cope_with_one_or_two_readings(spark, inputs):
 
 def test_device_regressions_on_the_fleet(spark, data_dir):
     models = to_pandas(plans.per_device_temperature_models(spark, data_dir))
-    assert_least_squares_for_each_device(models, to_pandas(plans.temperature_training_set(spark, data_dir)))
+    assert_least_squares_for_each_device(
+        models, to_pandas(plans.temperature_training_set(spark, data_dir))
+    )
 
 
 def test_rise_model_on_the_fleet(spark, data_dir):
@@ -183,4 +191,6 @@ def test_rise_model_on_the_fleet(spark, data_dir):
     weights, fill = best_fit(RISE, rows)
     assert list(terms.coefficient[[*FEATURES, "intercept"]]) == pytest.approx(weights, rel=1e-6)
     assert set(terms.positive_rows) == {rows.will_increase_6h.sum()}
-    assert list(terms.log_loss) == pytest.approx([error_of(RISE, design(rows, fill) @ weights, rows)] * 6)
+    assert list(terms.log_loss) == pytest.approx(
+        [error_of(RISE, design(rows, fill) @ weights, rows)] * 6
+    )

@@ -41,14 +41,18 @@ def test_verdicts(spark, devices):
         (request("devices", "nobody", "nobody"), "ok"),
         (request("devices", "a", "ana"), "forbidden"),
     ]
-    judged = serving.authorize(frame(spark, "api_requests", [row for row, _ in cases]), devices)
-    assert values(judged, "request_id", "verdict") == [(n, v) for n, (_, v) in enumerate(cases)]
+    checked = serving.authorize(frame(spark, "api_requests", [row for row, _ in cases]), devices)
+    assert values(checked, "request_id", "verdict") == [(n, v) for n, (_, v) in enumerate(cases)]
 
 
 def test_a_device_list_ends_at_a_hundred(spark):
-    owned = frame(spark, "devices", [{"device_id": f"{n:03}", "user_id": "ana"} for n in range(120)])
+    owned = frame(
+        spark, "devices", [{"device_id": f"{n:03}", "user_id": "ana"} for n in range(120)]
+    )
     asked = frame(spark, "api_requests", [request("devices", "ana", who) for who in ("ana", "bo")])
-    listed = values(serving.serve_user_devices(asked, owned), "request_id", "device_id", "device_count")
+    listed = values(
+        serving.serve_user_devices(asked, owned), "request_id", "device_id", "device_count"
+    )
     assert listed == [(0, f"{n:03}", 100) for n in range(100)]
 
 

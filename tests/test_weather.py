@@ -33,7 +33,9 @@ def test_a_daily_response_is_refused_whole(spark):
 
 
 def test_a_list_response_needs_every_value(spark):
-    flaws = [{"dt": None}, {"main": {"temp": 1}}, {"main": {"temp": "1", "humidity": 1}}, {"main": 1}]
+    flaws = [
+        {"dt": None}, {"main": {"temp": 1}}, {"main": {"temp": "1", "humidity": 1}}, {"main": 1}
+    ]
     invalid = [{"list": [ENTRY, ENTRY | flaw]} for flaw in flaws]
     invalid += [{"list": None}, {"list": {}}, {"list": "[]"}, None, "null"]
     groups = {"invalid": invalid, "empty": [{}, {"list": []}], "ok": [{"list": [ENTRY]}]}
