@@ -16,6 +16,28 @@ from roomcast.sources.storage import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Applied to every session that the library reads or writes with.
+TUNING = {
+    # Spark's default, INT96, has no statistics, so no filter on time could skip a row group.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split the join partition of a hot key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let small cached results shrink to few partitions, as other shuffles do.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Uploads are a few kilobytes each, and the default would give a task only 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
+# Applied to the sessions that the library starts itself. Per-device stream state stays off the
+# heap, and only its changes are checkpointed.
+OWN_SESSION = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 T = TypeVar("T")
 
 
@@ -23,30 +45,22 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for the library's jobs. Under ``spark-submit``, leave ``master`` unset."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("roomcast").config(map=defaults | dict(settings or {}))
-    return tune((builder.master(master) if master else builder).getOrCreate())
+    quiet = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+    builder = SparkSession.builder.appName("roomcast").config(map=quiet | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    return tune(_unless_chosen(spark, OWN_SESSION))
 
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's performance settings, except those the session has already chosen."""
-    preferred = {
-        # Spark's default, INT96, has no statistics, so no filter on time could skip a row group.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # Split the join partition of a hot key even where that costs another shuffle.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Uploads are a few kilobytes each, and the default would give a task only 32 of them.
-        "spark.sql.files.openCostInBytes": "256k",
-        # List folders in one wave of tasks, instead of one task for each folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
-    }
-    for name, value in preferred.items():
+    # List folders in one wave of tasks, instead of one task for each folder.
+    cores = str(spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    return _unless_chosen(spark, TUNING | listing)
+
+
+def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -180,7 +180,8 @@ def test_fleet_models_describe_their_series_and_beat_the_last_value(spark, data_
 
 def test_fleet_forecasts_follow_the_daily_pattern(spark, data_dir, fleet_series):
     rows = plans.forecast_next_6h(spark, data_dir).toArrow().to_pandas()
-    last_hour = rows.groupby("device_id").forecast_timestamp.transform("min") - pd.Timedelta(hours=1)
+    first_forecast = rows.groupby("device_id").forecast_timestamp.transform("min")
+    last_hour = first_forecast - pd.Timedelta(hours=1)
 
     def observed(times):
         return fleet_series.reindex(pd.MultiIndex.from_arrays([rows.device_id, times])).to_numpy()
