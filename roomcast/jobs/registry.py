@@ -1,6 +1,7 @@
 """Jobs that keep one row for each device. Readers see all of a merge or none of it."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,14 @@ def register_devices(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge registrations into the registry, and return it with each device's ``merge_action``."""
     table = warehouse[REGISTRY]
     actions = registry.merge_actions(table.read(), updates)
-    table.rewrite(lambda devices: registry.register_devices(devices, updates))
+    table.merge(updates, registry.register_devices)
     return table.read().join(actions, "device_id")
 
 
 def merge_snapshot(payloads: DataFrame, warehouse: Warehouse, keep_owner: bool = False) -> None:
     """Merge each device's last accepted payload into the registry."""
-    warehouse[REGISTRY].rewrite(
-        lambda devices: registry.upsert_device_snapshot(devices, payloads, keep_owner)
-    )
+    upsert = partial(registry.upsert_device_snapshot, keep_owner=keep_owner)
+    warehouse[REGISTRY].merge(payloads, upsert)
 
 
 def refresh_latest_per_device(readings: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:

@@ -125,7 +125,9 @@ def pool_training_rows(task: Task, labelled: DataFrame, weather: DataFrame, *by:
         F.avg(label).alias("label"),
         F.var_pop(label).alias("label_variance"),
     )
-    return features.with_features(pooled, weather).drop("ts")
+    # The pool is small enough to be coalesced into one task, but the fit makes several passes.
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    return features.with_features(pooled.repartition(cores), weather).drop("ts")
 
 
 def train(

@@ -103,8 +103,9 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several actions for the length of a ``with`` block."""
-    rows.persist()
+    was_cached = rows.is_cached
     try:
-        yield rows
+        yield rows if was_cached else rows.persist()
     finally:
-        rows.unpersist()
+        if not was_cached:
+            rows.unpersist()

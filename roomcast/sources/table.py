@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 
 DAY = "event_date"
 
-Change = Callable[[DataFrame], DataFrame]
+_COMMIT_ATTEMPTS = 10
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Nothing was committed, so the job can be rerun."""
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Version:
     number: int
     schema: str
@@ -77,22 +77,20 @@ class Table:
         self.schema = StructType.fromDDL(spec.columns)
         self._folder = Folder(spark, path)
         declared = self.schema.simpleString()
-        self._newest_seen = self._folder.count("_versions/*.json")
-        if not self._newest_seen:
+        if not self._folder.exists(_version_file(1)):
             self._publish(_Version(1, declared))
-        elif (stored := self._current().schema) != declared:
-            raise ValueError(f"{path} holds {stored}, but {spec.name} declares {declared}")
+        self._seen = self._load(self._folder.count(_version_file("*")))
+        if self._seen.schema != declared:
+            raise ValueError(f"{path} holds {self._seen.schema}, but its spec declares {declared}")
 
     @property
     def version(self) -> int:
         """A number that grows with every change."""
-        while self._folder.exists(f"_versions/{self._newest_seen + 1}.json"):
-            self._newest_seen += 1
-        return self._newest_seen
+        return self._current().number
 
-    def folders(self) -> list[str]:
-        """The data folders of the current version."""
-        return self._current().folders
+    def folders(self, days: Collection[str] | None = None) -> list[str]:
+        """The data folders of the current version, all or those of some days."""
+        return _within(self._current().folders, days)
 
     def days(self) -> set[str]:
         """The days that hold rows, known without reading any data."""
@@ -114,9 +112,7 @@ class Table:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some days. Partitioned tables also have ``event_date``."""
-        return self.read_folders(
-            [f for f in self.folders() if days is None or folder_day(f) in days]
-        )
+        return self.read_folders(self.folders(days))
 
     def read_since(self, start: datetime) -> DataFrame:
         """Rows from ``start`` on. Older days are neither listed nor opened."""
@@ -138,28 +134,22 @@ class Table:
         """Add rows and return their folders. A repeated batch returns what it wrote before."""
         if self._has_taken(batch):
             return self._current().last_batches[batch.writer]["folders"]
-        written = self._write(rows)
-        base = self._current()
-        self._commit(base, base.folders, written, batch)
-        return written
+        return self._commit(self._write(rows), batch=batch)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
-        """Add the rows whose key is not stored yet. Only the days of ``rows`` are searched."""
-        base = self._current()
+        """Add the rows whose key was not stored before. Only the days of ``rows`` are searched."""
         with self._days_meeting(rows) as days:
             stored_keys = self.read(days).select(*key).distinct()
-            written = self._write(rows.join(stored_keys, list(key), "left_anti"))
-        self._commit(base, base.folders, written)
-        return written
+            return self.append(rows.join(stored_keys, list(key), "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        written = self._write(rows)
-        self._commit(self._current(), [], written)
+        self._commit(self._write(rows), removed=self.folders(), sole_in=None)
 
-    def rewrite(self, change: Change, days: Collection[str] | None = None) -> None:
-        """Replace the rows of some days, or of the whole table, with ``change(those rows)``."""
-        self._rewrite(self._current(), change, days, None)
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Collection[str]) -> None:
+        """Replace the rows of some days with ``change(rows)``. Rows appended meanwhile stay."""
+        stored = self.folders(days)
+        self._commit(self._write(change(self.read_folders(stored))), removed=stored)
 
     def merge(
         self,
@@ -169,9 +159,10 @@ class Table:
     ) -> None:
         """Store ``combine(stored rows, changes)``, rewriting only the days the changes touch."""
         if not self._has_taken(batch):
-            base = self._current()
             with self._days_meeting(changes) as days:
-                self._rewrite(base, lambda stored: combine(stored, changes), days, batch)
+                stored = self.folders(days)
+                written = self._write(combine(self.read_folders(stored).drop(DAY), changes))
+                self._commit(written, removed=stored, sole_in=days, batch=batch)
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert ``changes``, which are unique on ``key``, in place of stored rows of that key."""
@@ -187,8 +178,7 @@ class Table:
 
     def drop_folders(self, folders: Collection[str]) -> None:
         """Take folders, such as whole days, out of the table without reading or writing rows."""
-        base, dropped = self._current(), set(folders)
-        self._commit(base, [folder for folder in base.folders if folder not in dropped], [])
+        self._commit([], removed=folders)
 
     def _has_taken(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.last_batch(batch.writer)
@@ -202,12 +192,6 @@ class Table:
         else:
             yield None
 
-    def _rewrite(
-        self, base: _Version, change: Change, days: Collection[str] | None, batch: Batch | None
-    ) -> None:
-        kept = [] if days is None else [f for f in base.folders if folder_day(f) not in days]
-        self._commit(base, kept, self._write(change(self.read(days).drop(DAY))), batch)
-
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write={uuid.uuid4().hex}"
         target = f"{self._folder.uri}/{name}"
@@ -226,33 +210,63 @@ class Table:
         if unknown := given - {*self.schema.names, DAY}:
             raise ValueError(f"{self.spec.name} has no columns {sorted(unknown)}")
 
-        def declared(column: StructField) -> Column:
-            value = F.col(column.name) if column.name in given else F.lit(None)
+        def declared(column: StructField) -> str:
+            value = column.name if column.name in given else "NULL"
             if not column.nullable:
-                refusal = F.raise_error(f"{self.spec.name}.{column.name} is required")
-                value = F.coalesce(value, refusal)
-            return value.cast(column.dataType).alias(column.name)
+                refusal = f"raise_error('{self.spec.name}.{column.name} is required')"
+                value = f"coalesce({value}, {refusal})"
+            return f"CAST({value} AS {column.dataType.simpleString()}) AS {column.name}"
 
-        return rows.select(*map(declared, self.schema))
+        return rows.selectExpr(*map(declared, self.schema))
 
     def _current(self) -> _Version:
-        return _Version(**json.loads(self._folder.read_text(f"_versions/{self.version}.json")))
+        number = self._seen.number
+        while self._folder.exists(_version_file(number + 1)):
+            number += 1
+        if number != self._seen.number:
+            self._seen = self._load(number)
+        return self._seen
+
+    def _load(self, number: int) -> _Version:
+        return _Version(**json.loads(self._folder.read_text(_version_file(number))))
 
     def _commit(
-        self, base: _Version, kept: list[str], written: list[str], batch: Batch | None = None
-    ) -> None:
-        if kept == base.folders and not written:
-            return
+        self,
+        written: list[str],
+        removed: Collection[str] = (),
+        sole_in: Collection[str] | None = (),
+        batch: Batch | None = None,
+    ) -> list[str]:
+        """Swap folders in the newest version, whatever else other writers have done to it.
+
+        They conflict only if they took a ``removed`` folder first, or added one to the days in
+        which this write has to be the sole one.
+        """
+        removed = set(removed)
+        if not written and not removed:
+            return []
         taken = {batch.writer: {"number": batch.number, "folders": written}} if batch else {}
-        number = base.number + 1
-        following = _Version(number, base.schema, kept + written, base.last_batches | taken)
-        if not self._publish(following):
-            raise ConcurrentWriteError(f"{self._folder.uri} changed while it was being written")
-        log.info("%s is at version %d, with %d new folders", self.spec.name, number, len(written))
+        for _ in range(_COMMIT_ATTEMPTS):
+            base = self._current()
+            kept = [folder for folder in base.folders if folder not in removed]
+            if not removed.issubset(base.folders) or _within(kept, sole_in):
+                break
+            new = _Version(base.number + 1, base.schema, kept + written, base.last_batches | taken)
+            if self._publish(new):
+                log.info("%s version %d: %d new folders", self.spec.name, new.number, len(written))
+                return written
+        raise ConcurrentWriteError(f"{self._folder.uri} changed while it was being written")
 
     def _publish(self, version: _Version) -> bool:
-        name = f"_versions/{version.number}.json"
-        return self._folder.publish_text(name, json.dumps(asdict(version)))
+        return self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+
+
+def _version_file(number: int | str) -> str:
+    return f"_versions/{number}.json"
+
+
+def _within(folders: list[str], days: Collection[str] | None) -> list[str]:
+    return [folder for folder in folders if days is None or folder_day(folder) in days]
 
 
 def folder_day(folder: str) -> str:

@@ -64,10 +64,17 @@ def append_closed_hours(
     This is the cheap, append-only alternative to ``maintain_hourly_table``: it never rewrites a
     day, and in return it ignores readings that arrive after their hour has closed.
     """
+
+    def store(closed: DataFrame, batch: Batch) -> None:
+        # Spark saves its state only if a batch is computed, even one that the table already has.
+        with cached(closed):
+            closed.count()
+            warehouse[CLOSED_HOURS].append(closed, batch)
+
     windows = readings.withWatermark("ts", lateness).groupBy("device_id", F.window("ts", "1 hour"))
     totals = windows.agg(*hourly.totals())
     hours = totals.withColumn("hour_ts", F.col("window.start")).drop("window")
-    return start("append_closed_hours", hours, warehouse[CLOSED_HOURS].append, warehouse, every)
+    return start("append_closed_hours", hours, store, warehouse, every)
 
 
 def pass_on_first_sightings(

@@ -138,7 +138,7 @@ def test_a_failed_history_write_leaves_the_snapshot_alone(spark, warehouse, monk
 
 
 def test_a_failed_snapshot_write_is_made_up_for_by_the_next(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse[REGISTRY], "rewrite", fail)
+    monkeypatch.setattr(warehouse[REGISTRY], "merge", fail)
     store_one(spark, warehouse, "a")
     assert values(warehouse[HISTORY].read(), "device_id") == ["a"]
 

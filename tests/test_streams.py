@@ -18,19 +18,29 @@ from tests.building import NOW, at, fail, frame, payload, reading, values
 
 @pytest.fixture
 def run_with_crash(monkeypatch):
-    """Run a stream that dies after storing its batch but before saving progress, and restart it."""
+    """Run a stream that dies once after storing each batch, before it has saved its progress."""
+    crashed = set()
 
     def start_to_crash(name, stream, store, *rest):
-        return runner.start(name, stream, lambda *batch: fail(store(*batch)), *rest)
+        def store_and_crash(rows, batch):
+            store(rows, batch)
+            if batch not in crashed:
+                crashed.add(batch)
+                fail()
 
-    def run(start):
-        with monkeypatch.context() as patch:
-            for module in (alerts, ingest, readings):
-                patch.setattr(module, "start", start_to_crash)
-            with pytest.raises(StreamingQueryException, match="simulated outage"):
-                start().awaitTermination()
-        start().awaitTermination()
+        return runner.start(name, stream, store_and_crash, *rest)
 
+    def run(start):
+        try:
+            start().awaitTermination()
+        except StreamingQueryException as error:
+            if "simulated outage" not in str(error):
+                raise
+            run(start)
+        assert crashed
+
+    for module in (alerts, ingest, readings):
+        monkeypatch.setattr(module, "start", start_to_crash)
     return run
 
 

@@ -70,14 +70,40 @@ def test_upsert_rewrites_only_the_touched_days_and_spares_earlier_readers(table,
     assert [Path(folder).name for folder in table.unused_folders()] == ["event_date=2025-03-12"]
 
 
-def test_a_rewrite_does_not_overwrite_a_concurrent_change(table, notes):
-    def interrupted(rows):
+def test_a_rewrite_keeps_rows_appended_meanwhile(table, notes):
+    def purge_during_an_append(rows):
         table.append(notes(("meanwhile", 0, 1)))
-        return rows.unionByName(notes(("mine", 0, 2)))
+        return rows.where("name != 'purged'")
 
+    table.append(notes(("kept", 0, 1), ("purged", 0, 1)))
+    table.rewrite(purge_during_an_append, table.days())
+    assert values(table.read(), "name") == ["kept", "meanwhile"]
+
+
+def test_a_rewrite_does_not_bring_back_rows_dropped_meanwhile(table, notes):
+    def compact_during_expiry(rows):
+        table.drop_folders(table.folders())
+        return rows
+
+    table.append(notes(("expired", 0, 1)))
+    with pytest.raises(ConcurrentWriteError):
+        table.rewrite(compact_during_expiry, table.days())
+    assert table.read().count() == 0
+
+
+def test_a_merge_conflicts_only_with_writes_to_its_own_days(table, notes):
+    def merge_during_an_append(day):
+        def combine(stored, changes):
+            table.append(notes(("meanwhile", day, day)))
+            return stored.unionByName(changes)
+
+        table.merge(notes(("merged", 0, day)), combine)
+
+    table.append(notes(("first", 0, 0)))
+    merge_during_an_append(day=1)
     with pytest.raises(ConcurrentWriteError):
-        table.rewrite(interrupted)
-    assert values(table.read(), "name") == ["meanwhile"]
+        merge_during_an_append(day=0)
+    assert values(table.read().where("name = 'merged'"), "score") == [1]
 
 
 def test_read_since_opens_no_older_day(table, notes):
