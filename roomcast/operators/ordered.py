@@ -2,7 +2,8 @@
 
 A plain window sends all rows of a key to one task. Picks and top-k avoid that by reducing inside
 each input partition first. ``lead`` and ``running_count`` must see every row, so they cut the few
-crowded keys into ordered slices and hand a small summary from slice to slice.
+crowded keys into ordered slices and hand a small summary from slice to slice. Their ``order``
+must be complete: rows that tie in it have to be copies of each other.
 """
 
 import math
@@ -58,10 +59,7 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Order, limit: int) -
 def lead(
     rows: DataFrame, key: str, order: Order, value: Column, offset: int, name: str
 ) -> DataFrame:
-    """Add as ``name`` the value ``offset`` rows later within the key, or null past its end.
-
-    Rows that tie in ``order`` must be copies of each other.
-    """
+    """Add as ``name`` the value ``offset`` rows later within the key, or null past its end."""
 
     def in_one_piece(whole: DataFrame) -> DataFrame:
         in_key = Window.partitionBy(key).orderBy(*order)
@@ -129,14 +127,16 @@ def _by_crowding(
 
     is_crowded = F.col(key).isin(list(crowds))
     slice_count = math.ceil(4 * sum(crowds.values()) / crowd_rows)
-    # Range partitioning follows bursts as well as even traffic, and the source partition spreads
-    # copies of one row. Its bounds come from a sample, so the slices are pinned before use.
+    # Range partitioning follows bursts as well as even traffic, and a serial number lets it cut
+    # through copies of one row; after the local sort, a retried task numbers its rows the same way.
+    # The ranges come from a sample, so the slices are pinned before use.
     sliced = pin(
         rows.where(is_crowded)
-        .withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(slice_count, key, *order, "_source")
+        .sortWithinPartitions(*order, key)
+        .withColumn("_serial", F.monotonically_increasing_id())
+        .repartitionByRange(slice_count, key, *order, "_serial")
         .withColumn("_slice", F.spark_partition_id())
-        .drop("_source")
+        .drop("_serial")
     )
     ordinary = rows.where(~is_crowded | F.isnull(key))
     return in_one_piece(ordinary).unionByName(in_slices(sliced).drop("_slice"))

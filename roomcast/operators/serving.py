@@ -131,7 +131,7 @@ def _newest_readings(asked: DataFrame, readings: DataFrame) -> DataFrame:
     timeline = running_count(
         readings.unionByName(request_events, allowMissingColumns=True),
         key="device_id",
-        order=[F.desc("ts"), F.desc_nulls_first("reading_id")],
+        order=[F.desc("ts"), F.desc_nulls_first("reading_id"), "request.request_id"],
         counted=F.isnull("request"),
         name="number",
     )

@@ -48,7 +48,7 @@ INPUT_SCHEMAS = {
 }
 
 # JSON compresses so well that a small file of these tables holds a lot of parsing work.
-JSON_TABLES = {"payloads", "upload_files", "weather_responses", "alert_messages"}
+JSON_TABLES = {"payloads", "weather_responses", "alert_messages"}
 
 
 def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:

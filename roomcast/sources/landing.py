@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.session import tune
+from roomcast.sources.inputs import spread
 from roomcast.sources.storage import Folder
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
@@ -38,7 +39,7 @@ def stream_lines(spark: SparkSession, bucket: str, prefix: str) -> DataFrame:
 def split_lines(files: DataFrame) -> DataFrame:
     """The lines of files that are held as table rows, each with its whole text in ``body``."""
     pieces = files.withColumn("piece", F.explode(F.split("body", "\n")))
-    return pieces.select("object_path", "landed_at", _line("piece"))
+    return spread(pieces.select("object_path", "landed_at", _line("piece")))
 
 
 def list_files(spark: SparkSession, bucket: str, prefix: str) -> DataFrame:
