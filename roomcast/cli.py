@@ -27,15 +27,7 @@ from roomcast.operators.series import hourly_series
 from roomcast.plans.catalog import QUERIES
 from roomcast.session import build_session
 from roomcast.sources.inputs import Dataset, read_input, stream_input
-from roomcast.sources.warehouse import (
-    FORECASTS,
-    HISTORY,
-    REGISTRY,
-    TABLES,
-    USERS,
-    WEATHER,
-    Warehouse,
-)
+from roomcast.sources.warehouse import FORECASTS, HISTORY, REGISTRY, TABLES, USERS, Warehouse
 from roomcast.streaming import alerts as alert_streams
 from roomcast.streaming import ingest as ingest_streams
 from roomcast.streaming import readings as reading_streams
@@ -214,6 +206,13 @@ def check_fresh_forecasts(
     alerts.check_fresh_forecasts(stored, warehouse, as_of, threshold, skip_repeats)
 
 
+@command
+def notify(warehouse: Warehouse, as_of: datetime, generator: TextGenerator | None = None) -> None:
+    """Send and log the published alerts that have not been sent yet."""
+    contacts = warehouse[USERS].read(), warehouse[REGISTRY].read()
+    notifications.notify_from_outbox(*contacts, warehouse, as_of, generator)
+
+
 @command
 def forecast_and_notify(
     warehouse: Warehouse, as_of: datetime, generator: TextGenerator | None = None
@@ -304,7 +303,7 @@ def stream_hourly_table(
     """Keep the enriched hourly table current, correcting it for late readings."""
     readings = stream_input(warehouse.spark, "readings", source)
     reading_streams.maintain_hourly_table(
-        readings, warehouse[WEATHER].read, warehouse, since, every
+        readings, lambda: weather.stored_weather(warehouse), warehouse, since, every
     ).awaitTermination()
 
 
@@ -353,7 +352,7 @@ def stream_notifications(
 
 
 def _readings_and_weather(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    return warehouse[HISTORY].read(), warehouse[WEATHER].read()
+    return warehouse[HISTORY].read(), weather.stored_weather(warehouse)
 
 
 def build_parser() -> argparse.ArgumentParser:

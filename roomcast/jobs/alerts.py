@@ -39,10 +39,10 @@ def check_new_forecasts(
     With ``each_run`` every new run is checked alone, as of the time it was generated. The cursor
     moves only after publishing; after a stop in between, the outbox itself holds back the repeats.
     """
-    now = F.col("generated_at") if each_run else as_of
-    fetched = alerts.forecasts_since(forecasts, read_cursor(warehouse), now)
+    cursor, now = read_cursor(warehouse), F.col("generated_at") if each_run else as_of
+    fetched = alerts.forecasts_since(forecasts, cursor, now)
     outbox, published = warehouse[ALERT_OUTBOX], []
-    if newest := alerts.newest_run(fetched):
+    if newest := alerts.newest_run(alerts.runs_after(forecasts, cursor) if each_run else fetched):
         raised = alerts.nearest_forecast_alerts(fetched, devices, threshold, each_run)
         messages = alerts.with_messages(raised, "nearest", as_of)
         published = outbox.append_new(messages, _ALERT_KEY)

@@ -3,7 +3,7 @@
 A notification counts as sent once it is in the push outbox, from where a delivery service takes it.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,16 @@ from roomcast.operators.alerts import as_deliveries
 from roomcast.operators.notifications import TextGenerator, notifications, valid_alerts
 from roomcast.operators.series import series_input
 from roomcast.sources.table import Batch
-from roomcast.sources.warehouse import FORECASTS, NOTIFICATION_LOG, PUSH_OUTBOX, Warehouse
+from roomcast.sources.warehouse import (
+    ALERT_OUTBOX,
+    FORECASTS,
+    NOTIFICATION_LOG,
+    PUSH_OUTBOX,
+    Warehouse,
+)
+
+# Forecasts reach six hours ahead, so an older alert cannot be about an hour still to come.
+_OUTBOX_LOOKBACK = timedelta(days=1)
 
 
 class Outcome(NamedTuple):
@@ -37,13 +46,38 @@ def send_notifications(
     different text.
     """
     outbox, audit = warehouse[PUSH_OUTBOX], warehouse[NOTIFICATION_LOG]
-    messages = worded.drop("published_at").withColumns(
-        {"sent_at": F.lit(as_of), "message": encode_json(push_message())}
-    )
-    stored = outbox.read_folders(outbox.append(messages, batch))
+    stored = outbox.read_folders(outbox.append(_as_push_messages(worded, as_of), batch))
     return audit.read_folders(audit.append(stored.drop("message"), batch))
 
 
+def notify_from_outbox(
+    users: DataFrame,
+    devices: DataFrame,
+    warehouse: Warehouse,
+    as_of: datetime,
+    generate: TextGenerator | None = None,
+) -> None:
+    """Send the published alerts whose hour is still to come and that were not sent before.
+
+    This takes the place of a message broker between the alert checks and the notifier.
+    """
+    since = as_of - _OUTBOX_LOOKBACK
+    published = warehouse[ALERT_OUTBOX].read_since(since).where(F.col("forecast_for") >= as_of)
+    outbox, audit = warehouse[PUSH_OUTBOX], warehouse[NOTIFICATION_LOG]
+
+    unsent = published.join(outbox.read_since(since), "message_id", "left_anti")
+    received = valid_alerts(as_deliveries(unsent.dropDuplicates(["message_id"])))
+    worded = notifications(received, users, devices, resolve_owner=True, generate=generate)
+    outbox.append(_as_push_messages(worded, as_of))
+    unlogged = outbox.read_since(since).join(audit.read_since(since), "message_id", "left_anti")
+    audit.append(unlogged.drop("message"))
+
+
+def _as_push_messages(worded: DataFrame, sent_at: datetime) -> DataFrame:
+    added = {"sent_at": F.lit(sent_at), "message": encode_json(push_message())}
+    return worded.drop("published_at").withColumns(added)
+
+
 def forecasts_to_notifications(
     forecasts: DataFrame,
     users: DataFrame,

@@ -2,7 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from roomcast.operators.weather import flatten_daily_forecast, flatten_list_forecast
+from roomcast.operators.weather import (
+    conform_weather,
+    flatten_daily_forecast,
+    flatten_list_forecast,
+)
 from roomcast.sources.warehouse import LIST_WEATHER, WEATHER, Warehouse
 
 
@@ -15,3 +19,9 @@ def ingest_list_weather(responses: DataFrame, warehouse: Warehouse) -> None:
     """Append the entries of the ``list`` provider's responses to its table of required columns."""
     table = warehouse[LIST_WEATHER]
     table.append_new(flatten_list_forecast(responses).select(*table.schema.names), ["response_id"])
+
+
+def stored_weather(warehouse: Warehouse) -> DataFrame:
+    """Both providers' stored rows under the common schema."""
+    daily = conform_weather(warehouse[WEATHER].read(), "stored")
+    return daily.unionByName(conform_weather(warehouse[LIST_WEATHER].read(), "list"))

@@ -53,12 +53,16 @@ def feels_like(temp: Column) -> Column:
     return F.when(temp > MUGGY_ABOVE_C, temp + MUGGY_EXTRA_C).otherwise(temp)
 
 
+def runs_after(forecasts: DataFrame, cursor: datetime | None) -> DataFrame:
+    """The runs generated strictly after the cursor; no cursor means all runs."""
+    return forecasts if cursor is None else forecasts.where(F.col("generated_at") > cursor)
+
+
 def forecasts_since(
     forecasts: DataFrame, cursor: datetime | None, as_of: datetime | Column
 ) -> DataFrame:
-    """Hours from ``as_of`` on, of the runs after the cursor; no cursor means all runs."""
-    coming = forecasts.where(F.col("forecast_timestamp") >= as_of)
-    return coming if cursor is None else coming.where(F.col("generated_at") > cursor)
+    """Hours from ``as_of`` on, of the runs after the cursor."""
+    return runs_after(forecasts, cursor).where(F.col("forecast_timestamp") >= as_of)
 
 
 def fresh_forecasts(

@@ -6,9 +6,9 @@ and later computes the forecasts in column expressions. Only the estimation runs
 batches of series that have one value for each hour, however much a device sends.
 """
 
-import math
-from collections.abc import Callable
-from contextlib import suppress
+import json
+from collections import ChainMap, defaultdict
+from collections.abc import Callable, Sequence
 from statistics import NormalDist
 
 import numpy as np
@@ -27,7 +27,12 @@ CONFIDENCE = 0.9
 
 # Three days are needed to tell a daily pattern from drift.
 MIN_FIT_HOURS = 72
-DAILY_HARMONICS = 2
+
+# The baseline's first inputs for each hour of the day: a constant and two daily harmonics.
+_ANGLES = 2 * np.pi * np.arange(24) / 24
+_DAILY_TERMS = np.column_stack(
+    [np.ones(24), np.sin(_ANGLES), np.cos(_ANGLES), np.sin(2 * _ANGLES), np.cos(2 * _ANGLES)]
+)
 
 # A room follows the outdoor temperature with a delay of up to this many hours.
 WEATHER_LAG_HOURS = 3
@@ -38,6 +43,9 @@ _UNKNOWN_SIGMA = 0.5
 # A longer outage tells the error model nothing more, so it takes this many places on the grid.
 _LONGEST_GRID_GAP = 168
 
+# So many series are estimated at once, which keeps the work arrays small.
+_STACK_SIZE = 128
+
 _FIT_SCHEMA = """
     p INT, d INT, q INT, residual_rmse DOUBLE, sigma DOUBLE, baseline ARRAY<DOUBLE>,
     ar ARRAY<DOUBLE>, ma ARRAY<DOUBLE>, recent_errors ARRAY<DOUBLE>, recent_shocks ARRAY<DOUBLE>"""
@@ -52,19 +60,25 @@ def fit_forecasters(series: DataFrame, weather: DataFrame | None = None) -> Data
     A short or constant series, or one whose estimation fails, gets the status ``fallback``: a
     random walk from its last value. With ``weather`` the baseline has it as covariates.
     """
-    point = F.struct(hour_number("hour_ts").alias("hour"), "temperature_in", "regressors")
-    gathered = (
-        _with_regressors(series, "hour_ts", weather)
-        .groupBy("device_id")
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-    )
+    return _fit(_gather(series, weather))
+
+
+def _gather(series: DataFrame, weather: DataFrame | None) -> DataFrame:
+    """One row for each device, with its hourly ``points`` in time order."""
+    point = F.struct(hour_number("hour_ts").alias("hour"), "temperature_in", "covariates")
+    by_device = _with_covariates(series, "hour_ts", weather).repartition("device_id")
+    return by_device.groupBy("device_id").agg(F.sort_array(F.collect_list(point)).alias("points"))
+
+
+def _fit(gathered: DataFrame) -> DataFrame:
+    """Replace each row's ``points`` with the columns of their model."""
     hours, values = F.col("points.hour"), F.col("points.temperature_in")
     can_fit = (F.size("points") >= MIN_FIT_HOURS) & (F.array_min(values) < F.array_max(values))
-    fit = _estimator()(F.when(can_fit, hours), values, F.flatten("points.regressors"))
+    fit = _estimator()(F.when(can_fit, hours), values, F.flatten("points.covariates"))
 
     is_fitted = F.isnotnull("fit.sigma")
     return gathered.withColumn("fit", fit).select(
-        "device_id",
+        *gathered.drop("points").columns,
         hour_start(F.array_min(hours)).alias("first_hour"),
         hour_start(F.array_max(hours)).alias("last_hour"),
         F.size("points").cast("bigint").alias("observed_hours"),
@@ -78,42 +92,44 @@ def fit_forecasters(series: DataFrame, weather: DataFrame | None = None) -> Data
 
 
 def _estimator() -> Callable[..., Column]:
-    """A pandas UDF that puts series on an hourly grid and fits those of equal days together."""
-
-    def fit_on_grid(series: pd.DataFrame) -> dict[int, dict]:
-        width = 24 * series.days.iloc[0]
-        terms = len(series.regressors.iloc[0]) // len(series.ages.iloc[0])
-        values = np.full((len(series), width), np.nan)
-        regressors = np.zeros((len(series), width, terms))
-        for row, one in enumerate(series.itertuples()):
-            values[row, width - 1 - one.ages] = one.temperatures
-            regressors[row, width - 1 - one.ages] = one.regressors.reshape(-1, terms)
-
-        with np.errstate(all="ignore"), suppress(np.linalg.LinAlgError):
-            fits = arima.fit_batch(values, regressors)
-            usable = np.isfinite(np.column_stack(list(fits.values()))).all(axis=1)
-            return {
-                series.index[row]: {name: column[row] for name, column in fits.items()}
-                for row in np.flatnonzero(usable)
-            }
-        alone = [series.iloc[[row]] for row in range(len(series))] if len(series) > 1 else []
-        return {index: fit for one in alone for index, fit in fit_on_grid(one).items()}
-
-    def grid_ages(hours: np.ndarray) -> np.ndarray:
-        places = np.diff(hours, prepend=hours[0]).clip(max=_LONGEST_GRID_GAP).cumsum()
-        return places[-1] - places
-
+    """A pandas UDF that puts series on an hourly grid and fits those of equal length together."""
     no_fit = dict.fromkeys(column.split()[0] for column in _FIT_SCHEMA.split(","))
 
+    def on_grid(hours: np.ndarray, temperatures: np.ndarray, covariates: np.ndarray) -> np.ndarray:
+        """A row for each hour of whole days: the temperature, or NaN, and then the regressors."""
+        places = np.diff(hours, prepend=hours[0]).clip(max=_LONGEST_GRID_GAP).cumsum()
+        terms = _DAILY_TERMS[hours % 24], covariates.reshape(len(hours), -1)
+        observed = np.column_stack([temperatures, *terms])
+        grid = np.zeros((24 * (places[-1] // 24 + 1), observed.shape[1]))
+        grid[:, 0] = np.nan
+        grid[places - places[-1] - 1] = observed
+        return grid
+
+    def fit_together(grids: dict[int, np.ndarray]) -> dict[int, dict]:
+        """The finite fits. If the stack as a whole fails, each series is tried alone."""
+        stack = np.stack(list(grids.values()))
+        try:
+            with np.errstate(all="ignore"):
+                fits = arima.fit_batch(stack[..., 0], stack[..., 1:])
+        except np.linalg.LinAlgError:
+            alone = [fit_together({index: grids[index]}) for index in grids if len(grids) > 1]
+            return dict(ChainMap(*alone))
+        is_finite = np.isfinite(np.column_stack(list(fits.values()))).all(axis=1)
+        rows = (dict(zip(fits, values)) for values in zip(*fits.values()))
+        return {index: fit for index, fit, usable in zip(grids, rows, is_finite) if usable}
+
     @F.pandas_udf(_FIT_SCHEMA)
-    def estimate(hours: pd.Series, temperatures: pd.Series, regressors: pd.Series) -> pd.DataFrame:
-        ages = hours.dropna().map(grid_ages)
-        series = pd.DataFrame({"temperatures": temperatures, "regressors": regressors})
-        series = series.loc[ages.index].assign(ages=ages, days=[age[0] // 24 + 1 for age in ages])
-        # Stacks of a few hundred series keep the work arrays small.
-        stacks = series.groupby(["days", series.groupby("days").cumcount() // 256])
-        fits = {index: fit for _, stack in stacks for index, fit in fit_on_grid(stack).items()}
-        return pd.DataFrame([fits.get(index, no_fit) for index in hours.index])
+    def estimate(hours: pd.Series, temperatures: pd.Series, covariates: pd.Series) -> pd.DataFrame:
+        fits, stacks = {}, defaultdict(dict)
+        for index, series in enumerate(zip(hours, temperatures, covariates)):
+            if series[0] is not None:
+                grid = on_grid(*series)
+                stacks[len(grid)][index] = grid
+                if len(stacks[len(grid)]) == _STACK_SIZE:
+                    fits |= fit_together(stacks.pop(len(grid)))
+        for stack in stacks.values():
+            fits |= fit_together(stack)
+        return pd.DataFrame([fits.get(index, no_fit) for index in range(len(hours))])
 
     return estimate
 
@@ -138,10 +154,11 @@ def forecast(
     horizon: int = HORIZON,
     confidence: float = CONFIDENCE,
     weather: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Forecast the ``horizon`` hours after each device's last hour, even if they have passed.
 
-    Pass ``weather`` exactly if the models were fitted with it.
+    Pass ``weather`` exactly if the models were fitted with it. Columns in ``keep`` are copied.
     """
     # The response to one unit shock tells how much each future shock adds to the variance.
     unit = F.lit([1.0])
@@ -157,10 +174,12 @@ def forecast(
     response = F.slice("response", 1, F.col("index") + 1)
     quantile = NormalDist().inv_cdf((1 + confidence) / 2)
     margin = F.sqrt(_dot(response, response)) * F.col("sigma") * quantile
+    daily_terms = F.from_json(F.lit(json.dumps(_DAILY_TERMS.tolist())), "ARRAY<ARRAY<DOUBLE>>")
+    regressors = F.concat(F.get(daily_terms, hour_of_day("forecast_timestamp")), "covariates")
     predicted = F.col("predicted_temp")
     return (
-        _with_regressors(steps.withColumn("margin", margin), "forecast_timestamp", weather)
-        .withColumn("predicted_temp", _dot(F.col("baseline"), F.col("regressors")) + F.col("error"))
+        _with_covariates(steps.withColumn("margin", margin), "forecast_timestamp", weather)
+        .withColumn("predicted_temp", _dot(F.col("baseline"), regressors) + F.col("error"))
         .select(
             "device_id",
             "forecast_timestamp",
@@ -168,6 +187,7 @@ def forecast(
             (predicted - F.col("margin")).alias("lower_bound"),
             (predicted + F.col("margin")).alias("upper_bound"),
             F.lit(confidence).alias("confidence_level"),
+            *keep,
         )
     )
 
@@ -180,48 +200,33 @@ def backtest(
     A device takes part if the cut is an observed hour with enough hours up to it for a fit. Beside
     each forecast stand the hour's ``actual_temp`` and ``naive_temp``, the value at the cut.
     """
-    device = Window.partitionBy("device_id")
-    hour, value, cut = F.col("hour_ts"), F.col("temperature_in"), F.col("cut")
+    hours, cut = F.col("points.hour"), F.col("cut")
+    tail = F.filter("points", lambda point: point["hour"] >= cut)
     split = (
-        series.withColumn("cut", shift_hours(F.max(hour).over(device), -horizon))
-        .withColumns(
-            {
-                "naive_temp": F.max(F.when(hour == cut, value)).over(device),
-                "known_hours": F.count_if(hour <= cut).over(device),
-            }
-        )
-        .where(F.isnotnull("naive_temp") & (F.col("known_hours") >= MIN_FIT_HOURS))
-    )
-    outcomes = (
-        split.where(hour > cut)
-        .groupBy("device_id", "naive_temp")
-        .agg(F.map_from_entries(F.collect_list(F.struct(hour, value))).alias("actuals"))
+        _gather(series, weather)
+        .withColumn("cut", F.array_max(hours) - horizon)
+        .withColumn("measured", F.map_from_arrays(tail["hour"], tail["temperature_in"]))
+        .where(F.array_position(hours, cut) >= MIN_FIT_HOURS)
+        .withColumn("points", F.filter("points", lambda point: point["hour"] <= cut))
     )
-    models = fit_forecasters(split.where(hour <= cut), weather)
-    forecasts = forecast(models, horizon, weather=weather)
-    return forecasts.join(outcomes, "device_id").select(
+    return forecast(_fit(split), horizon, weather=weather, keep=["cut", "measured"]).select(
         "device_id",
         "forecast_timestamp",
-        F.try_element_at("actuals", "forecast_timestamp").alias("actual_temp"),
-        "naive_temp",
+        F.try_element_at("measured", hour_number("forecast_timestamp")).alias("actual_temp"),
+        F.try_element_at("measured", cut).alias("naive_temp"),
         "predicted_temp",
         "lower_bound",
         "upper_bound",
     )
 
 
-def _with_regressors(rows: DataFrame, time: str, weather: DataFrame | None) -> DataFrame:
-    """Add the array of baseline inputs: 1, the daily harmonics and any weather covariates."""
-    angles = [2 * math.pi * hour / 24 for hour in range(24)]
-    cycles = range(1, DAILY_HARMONICS + 1)
-    by_hour = [[1.0, *(f(k * a) for k in cycles for f in (math.sin, math.cos))] for a in angles]
-    daily = F.get(F.from_json(F.lit(str(by_hour)), "ARRAY<ARRAY<DOUBLE>>"), hour_of_day(time))
+def _with_covariates(rows: DataFrame, time: str, weather: DataFrame | None) -> DataFrame:
     if weather is None:
-        return rows.withColumn("regressors", daily)
+        return rows.withColumn("covariates", F.array().cast("ARRAY<DOUBLE>"))
     anomalies = weather_anomalies(weather).withColumnRenamed("hour_ts", time)
     names = anomalies.drop(time).columns
     joined = rows.join(anomalies, time, "left").fillna(0.0, names)
-    return joined.withColumn("regressors", F.concat(daily, F.array(*names))).drop(*names)
+    return joined.withColumn("covariates", F.array(*names)).drop(*names)
 
 
 def weather_anomalies(weather: DataFrame) -> DataFrame:

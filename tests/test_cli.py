@@ -27,6 +27,7 @@ DAY = """
     forecast --as-of {now}
     check-new-forecasts --as-of {now} --threshold 25
     check-fresh-forecasts --as-of {now}
+    notify --as-of {now}
     forecast-and-notify --as-of {now} --generator builtins:str
     purge-devices
     expire-readings --as-of {now} --days 30

@@ -77,9 +77,10 @@ def test_history_requests(spark, crowding):
     expected = []
     for number, one in enumerate(asked):
         hours, limit = one["hours_param"], one["limit_param"]
-        start = one["requested_at"] - timedelta(hours=min(24 if hours is None else hours, 168))
+        seconds = 3600 * min(24 if hours is None else hours, 168)
         own = [(r["ts"], r["reading_id"]) for r in rows if r["device_id"] == one["target_id"]]
-        seen = sorted((r for r in own if start <= r[0] <= one["requested_at"]), reverse=True)
+        seen = [r for r in own if 0 <= (one["requested_at"] - r[0]).total_seconds() <= seconds]
+        seen.sort(reverse=True)
         shown = seen[: max(100 if limit is None else limit, 0)] if one["caller_id"] else []
         expected += [(number, row_no, *row) for row_no, row in enumerate(shown, 1)]
 

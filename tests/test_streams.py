@@ -157,7 +157,7 @@ def test_each_forecast_run_alerts_once_and_quiet_runs_move_the_cursor(spark, del
         return alerts.check_forecast_runs(runs, lambda: devices, target)
 
     hot = [building.forecast("a", at(run + 1), 31.0, at(run)) for run in (-2, -1)]
-    deliver("forecast_runs", start, hot, [building.forecast("a", at(1), 20.0)])
+    deliver("forecast_runs", start, hot, [building.forecast("a", at(-5), 40.0)])
     assert values(warehouse[tables.ALERT_OUTBOX].read(), "generated_at") == [at(-2), at(-1)]
     assert alert_jobs.read_cursor(warehouse) == NOW
 
