@@ -21,6 +21,7 @@ from roomcast.operators.features import RISE_STEPS, rise_label
 from roomcast.operators.hourly import HOUR_KEY, hourly_means
 from roomcast.operators.readings import within_span
 from roomcast.operators.series import with_later_temperature
+from roomcast.session import pin
 
 
 def forecast_accuracy(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
@@ -72,11 +73,10 @@ def alert_outcomes(
     alerts: DataFrame, readings: DataFrame, threshold: float = BREACH_THRESHOLD_C
 ) -> DataFrame:
     """How many of each device's alerts could be checked, and how many of those came true."""
-    dated = _with_due_hour(alerts)
-    once = dated.select("message_id", *HOUR_KEY, "predicted_temp").distinct()
+    once = pin(_with_due_hour(alerts).select("message_id", *HOUR_KEY, "predicted_temp").distinct())
     actual = F.col("temperature_in")
     return (
-        once.join(_actuals(readings, dated), HOUR_KEY, "left")
+        once.join(_actuals(readings, once), HOUR_KEY, "left")
         .groupBy("device_id")
         .agg(
             F.count("*").alias("alert_count"),

@@ -10,6 +10,7 @@ from roomcast.operators.ordered import lead
 from roomcast.operators.readings import trailing
 from roomcast.operators.series import with_later_temperature
 from roomcast.operators.weather import HORIZON_HOURS, forecast_horizon
+from roomcast.session import broadcast_if_small
 
 TRAINING_DAYS = 30
 RISE_STEPS = 6
@@ -74,7 +75,7 @@ def with_features(rows: DataFrame, weather: DataFrame) -> DataFrame:
     return (
         rows.withColumns({"_hour": hour_number("ts"), **calendar_features("ts")})
         .withColumnRenamed("temp_exterior_c", "estimated_outdoor_temp")
-        .join(outside, "_hour")
+        .join(broadcast_if_small(outside), "_hour")
         .drop("_hour")
     )
 

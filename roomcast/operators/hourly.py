@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roomcast.functions.times import hour_bucket
 from roomcast.operators.readings import trailing
 from roomcast.operators.weather import latest_per_location, mean_weather
+from roomcast.session import broadcast_if_small
 
 VIEW_DAYS = 90
 HOUR_KEY = ["device_id", "hour_ts"]
@@ -77,7 +78,7 @@ def hourly_enriched(
 def attach_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Pair each reading with every forecast stamped at the start of its hour, or with nulls."""
     by_hour = readings.withColumn("forecast_hour", hour_bucket("ts"))
-    return by_hour.join(weather, "forecast_hour", "left")
+    return by_hour.join(broadcast_if_small(weather), "forecast_hour", "left")
 
 
 def corrected_hours(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql.types import ArrayType, StructType
 from roomcast.sources.storage import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_SETTING = "spark.roomcast.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 # Applied to every session that the library reads or writes with.
 TUNING = {
@@ -22,6 +24,8 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the join partition of a hot key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Telemetry compresses tenfold, so going by file size a large table would get broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Let small cached results shrink to few partitions, as other shuffles do.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Uploads are a few kilobytes each, and the default would give a task only 32 of them.
@@ -87,6 +91,19 @@ def pin(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a join's flat lookup side, and mark it for broadcast if it is within the limit.
+
+    Where the other side is raw readings, Spark's own measurement would come only after they had
+    been shuffled. Beyond the limit the join is left to shuffle.
+    """
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(rows.columns) + 1)
+    (total,) = rows.agg(F.sum(row_bytes)).first()
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(rows) if (total or 0) <= limit else rows
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few computed rows as a constant table, which Spark reads without a Python worker."""
     structs = (F.struct(*map(F.lit, row)).cast(StructType.fromDDL(schema)) for row in rows)

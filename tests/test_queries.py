@@ -4,6 +4,7 @@ import pytest
 
 from roomcast.plans import sql
 from roomcast.plans.catalog import QUERIES
+from roomcast.session import BROADCAST_SETTING
 from roomcast.sources.inputs import INPUT_SCHEMAS
 from tests.building import frame
 from tests.comparing import assert_same_rows, run_sql
@@ -66,10 +67,17 @@ def test_top_rows_are_cut_before_the_shuffle(spark, data_dir, name, capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["prediction_inputs", "hourly_enriched", "serve_latest_prediction"]
+    "name", ["prediction_inputs", "rise_training_set", "serve_latest_prediction"]
 )
 def test_joins_work_when_no_side_is_small(spark, data_dir, name, setting, capsys):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting(BROADCAST_SETTING, "1000")
     result = QUERIES[name](spark, data_dir)
     assert "Broadcast" not in plan_of(result, capsys)
     assert_same_rows(result, run_sql(STATEMENTS[name], data_dir))
+
+
+@pytest.mark.parametrize("name", ["temperature_training_set", "readings_with_weather"])
+def test_readings_meet_small_weather_without_a_shuffle(spark, data_dir, name, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "hashpartitioning" not in plan_of(QUERIES[name](spark, data_dir), capsys)
