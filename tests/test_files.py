@@ -76,7 +76,7 @@ def test_uploads_are_stored_once_and_archived_even_after_a_crash(bucket, warehou
     assert stored == [("other", NOW, path)] * 2
     assert values(warehouse[DEAD_LETTERS].read(), "raw_payload", "file_source") == [("{}", path)]
     (archived,) = (file for file in (bucket / "processed").rglob("*") if file.is_file())
-    assert archived == bucket / "processed/2025-03-11/ana/th_1_1741.ndjson"
+    assert archived == bucket / "processed/2025-03-11/ana/1741791600000/th_1_1741.ndjson"
     assert archived.read_bytes() == upload.read_bytes()
 
 
