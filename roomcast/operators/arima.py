@@ -48,7 +48,10 @@ def fit_batch(values: np.ndarray, regressors: np.ndarray) -> dict[str, np.ndarra
     scored = age > MAX_ORDER
     hours = (scored & observed).sum(axis=1)
     order, ar, ma, shocks = _select_arma(stationary, scored, hours)
-    squares = (shocks**2 * scored).sum(axis=1)
+    in_sample = (shocks**2 * scored).sum(axis=1) / hours
+    # Akaike's final prediction error allows for the coefficients having been fitted to these hours.
+    terms = order.sum(axis=1) + regressors.shape[-1]
+    out_of_sample = in_sample * (hours + terms) / (hours - terms)
 
     polynomial = np.pad(-ar, ((0, 0), (1, MAX_DIFFERENCES)), constant_values=((0, 0), (1, 0)))
     for done in range(MAX_DIFFERENCES):
@@ -57,8 +60,8 @@ def fit_batch(values: np.ndarray, regressors: np.ndarray) -> dict[str, np.ndarra
         "p": order[:, 0],
         "d": d,
         "q": order[:, 1],
-        "residual_rmse": np.sqrt(squares / hours),
-        "sigma": np.sqrt(squares / (hours - order.sum(axis=1) - regressors.shape[-1])),
+        "residual_rmse": np.sqrt(in_sample),
+        "sigma": np.sqrt(out_of_sample),
         "baseline": baseline,
         "ar": -polynomial[:, 1:],
         "ma": ma,

@@ -55,7 +55,7 @@ def normalize_payloads(payloads: DataFrame) -> DataFrame:
     A top-level ``device_id`` beats ``hardware.device_id``. A top-level ``value`` is the temperature
     only if it is a JSON number; the nested temperatures may also be numerals in strings. Sensors
     have no trustworthy clock, so ``ts`` is the server's ``received_at``. An unusable optional field
-    becomes null and never rejects the payload.
+    becomes null and never rejects the payload. Only a rejected payload keeps its ``body``.
     """
     parsed = with_json_object(payloads, "_json", F.col("body"), PAYLOAD_SCHEMA)
 
@@ -68,11 +68,12 @@ def normalize_payloads(payloads: DataFrame) -> DataFrame:
     )
     parsed = with_columns_once(parsed, {"device_id": device, "temp_interior_c": temperature})
     needed = ("_json", "device_id", "temp_interior_c")
-    failures = (F.when(F.isnull(column), error) for column, error in zip(needed, PAYLOAD_ERRORS))
+    error = F.coalesce(*(F.when(F.isnull(name), why) for name, why in zip(needed, PAYLOAD_ERRORS)))
 
     return parsed.withColumns(
         {
-            "error_type": F.coalesce(*failures),
+            "error_type": error,
+            "body": F.when(error.isNotNull(), F.col("body")),
             "ts": F.col("received_at"),
             "user_id": first_filled(strict_text(field("tenant.user_id"))),
             "temp_exterior_c": lenient_number(field("telemetry.temp_exterior_c")),
@@ -112,6 +113,28 @@ def dead_letters(checked: DataFrame) -> DataFrame:
     )
 
 
+def trace_payloads(history: DataFrame, rejected: DataFrame, registry: DataFrame) -> DataFrame:
+    """Where each ingested payload went, and whether the device snapshot now holds its values."""
+    held = registry.select(
+        "device_id",
+        F.col("state_from.payload_id").alias("reading_id"),
+        F.lit(True).alias("in_snapshot"),
+    )
+    stored = history.join(held, ["device_id", "reading_id"], "left").select(
+        F.col("reading_id").alias("payload_id"),
+        F.lit("history").alias("destination"),
+        "device_id",
+        F.col("temp_interior_c").alias("temperature_celsius"),
+        F.lit(None).cast("string").alias("error_type"),
+        F.col("ts").alias("received_at"),
+        "in_snapshot",
+    )
+    set_aside = rejected.select(
+        "payload_id", F.lit("dead_letter").alias("destination"), "error_type", "received_at"
+    )
+    return stored.unionByName(set_aside, allowMissingColumns=True).fillna({"in_snapshot": False})
+
+
 def hourly_rejection_rates(normalized: DataFrame) -> DataFrame:
     """Payloads and rejections by reason for each hour of arrival; works on a stream too."""
     return normalized.groupBy(hour_bucket("received_at").alias("hour_ts")).agg(

@@ -67,7 +67,11 @@ def spread(rows: DataFrame) -> DataFrame:
 def stream_input(
     spark: SparkSession, name: str, folder: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a folder in which Parquet files of the input table ``name`` keep landing."""
+    """Follow a folder in which Parquet files of the input table ``name`` keep landing.
+
+    A backlog comes as one batch unless ``max_bytes_per_batch`` is given. Give none for forecast
+    runs, which must not be split.
+    """
     reader = tune(spark).readStream.schema(INPUT_SCHEMAS[name])
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)

@@ -6,6 +6,7 @@ import pytest
 
 from roomcast.jobs import files
 from roomcast.jobs.hourly import backfill_hourly_totals, start_hourly_totals
+from roomcast.operators import uploads
 from roomcast.sources import landing
 from roomcast.sources.warehouse import (
     BATCH_READINGS,
@@ -44,6 +45,8 @@ def test_a_batch_file_loads_whole_or_not_at_all_and_only_once(bucket, warehouse)
 
     stored = values(warehouse[BATCH_READINGS].read(), "device_id", "ts", "value")
     assert stored == [(None, None, None)] + [("a", at(minutes=10), 20.0)] * 2
+    summary = values(uploads.daily_batch_summary(warehouse[BATCH_READINGS].read()))
+    assert summary == [(None, None, 1, 1, None), ("a", NOW.date(), 2, 1, 20.0)]
     assert values(warehouse[FILE_LOADS].read(), "object_path", "status", "bad_lines") == [
         ("batch/day/a+b ñ%41.ndjson", "loaded", 0),
         ("batch/day/bad.ndjson", "refused", 1),
@@ -72,8 +75,8 @@ def test_uploads_are_stored_once_and_archived_even_after_a_crash(bucket, warehou
     for _ in range(2):
         files.ingest_upload_folder(str(bucket), warehouse)
 
-    stored = values(warehouse[HISTORY].read(), "device_id", "ts", "file_source")
-    assert stored == [("other", NOW, path)] * 2
+    stored = values(uploads.upload_origins(warehouse[HISTORY].read()))
+    assert stored == [(path, "ana", at(days=-1).date(), "th_1", "other", 21.0, NOW)] * 2
     assert values(warehouse[DEAD_LETTERS].read(), "raw_payload", "file_source") == [("{}", path)]
     (archived,) = (file for file in (bucket / "processed").rglob("*") if file.is_file())
     assert archived == bucket / "processed/2025-03-11/ana/1741791600000/th_1_1741.ndjson"

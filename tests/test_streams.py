@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roomcast.jobs import alerts as alert_jobs
+from roomcast.operators.payloads import trace_payloads
 from roomcast.sources import warehouse as tables
 from roomcast.sources.inputs import stream_input
 from roomcast.streaming import alerts, ingest, readings, runner
@@ -66,8 +67,14 @@ PAYLOADS = (
 
 def test_ingest_stores_each_payload_once_and_a_late_one_displaces_nothing(deliver, warehouse):
     deliver("payloads", ingest.ingest_payloads, *PAYLOADS)
-    assert values(warehouse[tables.HISTORY].read(), "reading_id") == [1, 3]
-    assert values(warehouse[tables.DEAD_LETTERS].read(), "payload_id") == [2, 4]
+    written = (tables.HISTORY, tables.DEAD_LETTERS, tables.REGISTRY)
+    traced = trace_payloads(*(warehouse[spec].read() for spec in written))
+    assert values(traced, "payload_id", "destination", "in_snapshot") == [
+        (1, "history", True),
+        (2, "dead_letter", False),
+        (3, "history", False),
+        (4, "dead_letter", False),
+    ]
     assert values(warehouse[tables.REGISTRY].read(), "last_telemetry.temp_interior_c") == [36.0]
 
 
@@ -76,6 +83,17 @@ def test_hot_events(deliver, warehouse):
     assert values(warehouse[tables.HOT_EVENTS].read(), "payload_id") == [1]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, warehouse):
+    folder = str(tmp_path / "backlog")
+    for number in range(3):
+        rows = frame(spark, "payloads", [PAYLOADS[0][0] | {"payload_id": number}])
+        rows.write.mode("append").parquet(folder)
+    stream = stream_input(spark, "payloads", folder, max_bytes_per_batch=1)
+    ingest.raise_hot_events(stream, warehouse).awaitTermination()
+    assert values(warehouse[tables.HOT_EVENTS].read(), "payload_id") == [0, 1, 2]
+    assert len(warehouse[tables.HOT_EVENTS].folders()) == 3
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_retry(deliver, warehouse, tmp_path, monkeypatch):
     deliver("payloads", ingest.raise_hot_events, PAYLOADS[0])
     monkeypatch.setattr(warehouse, "checkpoint", lambda _: str(tmp_path / "from scratch"))
