@@ -93,13 +93,20 @@ def recent_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecasts_to_notifications(
     spark: SparkSession, data_dir: str, as_of: datetime = MODEL_TIME
 ) -> DataFrame:
-    """Take stored forecasts through alerts to the log; returns whom each alert reached."""
+    """Take stored forecasts through alerts to the log; returns whom each alert reached.
+
+    The outcome is ``sent`` or ``no_token``, or ``invalid`` for a device whose id is empty.
+    """
     data = Dataset(spark, data_dir)
     alerts, sent = jobs.forecasts_to_notifications(
         data["forecast_runs"], data["app_users"], data["devices"], Warehouse.scratch(spark), as_of
     )
     fields = MESSAGE_FIELDS["first_breach"]
-    outcome = F.when(F.isnotnull("notification_title"), "sent").otherwise("no_token")
+    outcome = (
+        F.when(F.isnotnull("notification_title"), "sent")
+        .when(F.isnull("push_token"), "no_token")
+        .otherwise("invalid")
+    )
     return (
         alerts.select(*fields)
         .join(resolve_push_targets(spark, data_dir), "device_id", "left")

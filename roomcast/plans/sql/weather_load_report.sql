@@ -17,4 +17,5 @@ SELECT response_id, provider,
     count(forecast_hour) AS rows_inserted,
     min(forecast_hour) AS first_hour, max(forecast_hour) AS last_hour
 FROM weather_responses LEFT JOIN hours USING (response_id)
+WHERE provider IN ('daily', 'list')
 GROUP BY response_id, provider, http_status

@@ -29,6 +29,13 @@ def frame(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(declared)), declared)
 
 
+def write_tables(spark: SparkSession, folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Make a folder of input tables."""
+    for name, rows in tables.items():
+        frame(spark, name, rows).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several, with times in UTC and nulls first."""
     table = (rows.select(*columns) if columns else rows).toArrow()

@@ -5,6 +5,8 @@ import pytest
 from roomcast.operators.ordered import CROWD_SETTING
 from roomcast.session import CHECKPOINT_SETTING, build_session
 from roomcast.sources.warehouse import Warehouse
+from tests.building import write_tables
+from tests.odd_tables import odd_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -35,6 +37,11 @@ def tiny_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_data_dir(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")

@@ -6,10 +6,11 @@ from roomcast.plans import sql
 from roomcast.plans.catalog import QUERIES
 from roomcast.session import BROADCAST_SETTING
 from roomcast.sources.inputs import INPUT_SCHEMAS
-from tests.building import frame
+from tests.building import write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 STATEMENTS = sql.statements()
+WITH_SQL = [name for name in QUERIES if name in STATEMENTS]
 REPORT_ROWS = {
     "alert_run_summary": 1,
     "data_health_report": 1,
@@ -20,10 +21,7 @@ REPORT_ROWS = {
 
 @pytest.fixture(scope="module")
 def empty_data_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name in INPUT_SCHEMAS:
-        frame(spark, name, []).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
+    return write_tables(spark, tmp_path_factory.mktemp("empty"), dict.fromkeys(INPUT_SCHEMAS, []))
 
 
 def plan_of(rows, capsys) -> str:
@@ -31,7 +29,7 @@ def plan_of(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql_without_python_or_cross_joins(spark, data_dir, name, capsys):
     result = QUERIES[name](spark, data_dir)
     assert_same_rows(result, run_sql(STATEMENTS[name], data_dir))
@@ -39,6 +37,11 @@ def test_query_matches_its_sql_without_python_or_cross_joins(spark, data_dir, na
     assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]
 
 
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql_on_odd_tables(spark, odd_data_dir, name):
+    assert_same_rows(QUERIES[name](spark, odd_data_dir), run_sql(STATEMENTS[name], odd_data_dir))
+
+
 def test_prompt_fields_match_their_sql(spark, data_dir):
     prompts = QUERIES["notification_prompts"](spark, data_dir)
     assert_same_rows(prompts.drop("prompt"), run_sql(STATEMENTS["prompt_fields"], data_dir))
