@@ -47,15 +47,13 @@ def backfill_hourly_totals(warehouse: Warehouse) -> DataFrame:
     The number of the last load is committed together with the totals, so no file counts twice.
     """
     source, totals = warehouse[BATCH_READINGS], warehouse[HOURLY_TOTALS]
-    loads = Batch(BATCH_READINGS.name, source.version - 1)
-    late = (
-        source.read()
-        .where(F.col("load_number").between(totals.last_batch(loads.writer) + 1, loads.number))
-        .dropna(subset=["device_id", "ts", "value"])
-        .withColumnRenamed("value", "temp_interior_c")
-    )
+    new_loads = source.read().where(F.col("load_number") > totals.last_batch(source.spec.name))
+    late = new_loads.dropna(subset=["device_id", "ts", "value"])
+    late_totals = hourly.hourly_totals(late.withColumnRenamed("value", "temp_interior_c"))
+
     before = totals.folders()
-    totals.merge(hourly.hourly_totals(late), hourly.add_totals, loads)
+    if last_load := new_loads.agg(F.max("load_number")).first()[0]:
+        totals.merge(late_totals, hourly.add_totals, Batch(source.spec.name, last_load))
 
     days = {folder_day(folder) for folder in {*totals.folders()} - {*before}}
     old_rows = totals.read_folders([folder for folder in before if folder_day(folder) in days])

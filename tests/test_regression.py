@@ -103,6 +103,13 @@ def test_one_row_gives_a_constant_and_one_label_gives_no_classifier(spark, input
     assert jobs.run_predictions(*inputs, warehouse, NOW).count() == 0
 
 
+def test_labels_that_a_feature_separates_give_a_finite_model(spark):
+    rows = [reading("a", at(minutes=n), float(min(n, 15)), temp_exterior_c=n) for n in range(30)]
+    inputs = frame(spark, "readings", rows), frame(spark, "weather_hours", [weather(NOW, 30.0)])
+    model = regression.train(RISE, *inputs, NOW)
+    assert np.isfinite(model.intercept) and model.training_error < 1e-6
+
+
 @each_task
 def test_evaluation_uses_only_the_training_rows(inputs, task):
     rows = to_pandas(TRAINING_SETS[task](*inputs, NOW))
@@ -178,16 +185,21 @@ def test_device_regressions_cope_with_one_or_two_readings(spark, inputs):
     assert_least_squares_for_each_device(to_pandas(fit_device_regressions(rows)), to_pandas(rows))
 
 
-def test_device_regressions_on_the_fleet(spark, data_dir):
-    models = to_pandas(plans.per_device_temperature_models(spark, data_dir))
+@pytest.fixture(params=["data_dir", "tiny_data_dir", "odd_data_dir"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_device_regressions_on_the_fleet(spark, tables):
+    models = to_pandas(plans.per_device_temperature_models(spark, tables))
     assert_least_squares_for_each_device(
-        models, to_pandas(plans.temperature_training_set(spark, data_dir))
+        models, to_pandas(plans.temperature_training_set(spark, tables))
     )
 
 
-def test_rise_model_on_the_fleet(spark, data_dir):
-    terms = to_pandas(plans.train_rise_model(spark, data_dir)).set_index("term")
-    rows = to_pandas(plans.rise_training_set(spark, data_dir))
+def test_rise_model_on_the_fleet(spark, tables):
+    terms = to_pandas(plans.train_rise_model(spark, tables)).set_index("term")
+    rows = to_pandas(plans.rise_training_set(spark, tables))
     weights, fill = best_fit(RISE, rows)
     assert list(terms.coefficient[[*FEATURES, "intercept"]]) == pytest.approx(weights, rel=1e-6)
     assert set(terms.positive_rows) == {rows.will_increase_6h.sum()}
