@@ -127,7 +127,7 @@ def pool_training_rows(task: Task, labelled: DataFrame, weather: DataFrame, *by:
     )
     # The pool is small enough to be coalesced into one task, but the fit makes several passes.
     cores = labelled.sparkSession.sparkContext.defaultParallelism
-    spread_out = pooled.repartition(cores, "ts", "temp_exterior_c")
+    spread_out = pooled.repartition(cores, F.xxhash64("ts", "temp_exterior_c"))
     return features.with_features(spread_out, weather).drop("ts")
 
 

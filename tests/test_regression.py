@@ -92,6 +92,13 @@ def test_empty_and_duplicated_features_still_reach_the_least_error(inputs, task)
     assert model.training_error == pytest.approx(error_of(task, design(rows, fill) @ weights, rows))
 
 
+def test_the_pool_keeps_every_rows_weight_and_lies_on_all_cores(spark, inputs):
+    labelled = features.temperature_labels(inputs[0], NOW)
+    pooled = regression.pool_training_rows(TEMPERATURE, labelled, inputs[1])
+    assert sum(values(pooled, "weight")) == features.temperature_training_set(*inputs, NOW).count()
+    assert pooled.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_one_row_gives_a_constant_and_one_label_gives_no_classifier(spark, inputs, warehouse):
     outside = frame(spark, "weather_hours", [weather(NOW, 30.0)])
     steady = frame(spark, "readings", [reading("a", at(minutes=n), 21.0) for n in range(9)])
