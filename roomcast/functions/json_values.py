@@ -8,6 +8,7 @@ type asked for.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomcast.execution import with_columns_once
 from roomcast.functions.numbers import finite, parse_numeral
 
 
@@ -27,16 +28,6 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> D
     return with_columns_once(parsed, {name: document}).drop("_text", "_pair")
 
 
-def with_columns_once(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Add costly columns so that later filters test their values instead of recomputing them.
-
-    Catalyst copies an expression into every filter that it pushes past a projection, but it pushes
-    no filter past the generator that makes the column.
-    """
-    others = [name for name in rows.columns if name not in values]
-    return rows.withColumns(values).select(*others, F.inline(F.array(F.struct(*values))))
-
-
 def is_missing(leaf: Column) -> Column:
     """Whether the key is absent or holds JSON null."""
     return F.isnull(leaf) | F.is_variant_null(leaf)

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomcast.execution import small_frame
 from roomcast.functions.times import from_micros
 from roomcast.operators import alerts
 from roomcast.operators.alerts import BREACH_THRESHOLD_C, NEAREST_THRESHOLD_C
-from roomcast.session import small_frame
 from roomcast.sources.warehouse import ALERT_CURSOR, ALERT_OUTBOX, Warehouse
 
 _ALERT_KEY = ["rule", "device_id", "generated_at"]

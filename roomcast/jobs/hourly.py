@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomcast.execution import cached
 from roomcast.jobs.ingest import store_dead_letters
 from roomcast.operators import hourly
 from roomcast.operators.payloads import accepted, normalize_payloads
 from roomcast.operators.weather import provider_weather
-from roomcast.session import cached
 from roomcast.sources.table import Batch, folder_day
 from roomcast.sources.warehouse import BATCH_READINGS, HOURLY_ENRICHED, HOURLY_TOTALS, Warehouse
 

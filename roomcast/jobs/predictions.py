@@ -7,11 +7,11 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomcast.execution import concurrently
 from roomcast.functions.times import from_micros
 from roomcast.operators import features, regression
 from roomcast.operators.device_regression import fit_device_regressions
 from roomcast.operators.regression import RISE, TEMPERATURE, FleetModel, Task
-from roomcast.session import concurrently
 from roomcast.sources.warehouse import (
     DEVICE_REGRESSIONS,
     PREDICTIONS,

@@ -7,7 +7,7 @@ history that the scored rows refer to is read.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomcast.functions.json_values import with_columns_once
+from roomcast.execution import pin, with_columns_once
 from roomcast.functions.numbers import is_finite
 from roomcast.functions.times import (
     from_iso,
@@ -21,7 +21,6 @@ from roomcast.operators.features import RISE_STEPS, rise_label
 from roomcast.operators.hourly import HOUR_KEY, hourly_means
 from roomcast.operators.readings import within_span
 from roomcast.operators.series import with_later_temperature
-from roomcast.session import pin
 
 
 def forecast_accuracy(forecasts: DataFrame, readings: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomcast.execution import broadcast_if_small
 from roomcast.functions.times import calendar_features, hour_number
 from roomcast.operators.ordered import lead
 from roomcast.operators.readings import trailing
 from roomcast.operators.series import with_later_temperature
 from roomcast.operators.weather import HORIZON_HOURS, forecast_horizon
-from roomcast.session import broadcast_if_small
 
 TRAINING_DAYS = 30
 RISE_STEPS = 6

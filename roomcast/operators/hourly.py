@@ -9,10 +9,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomcast.execution import broadcast_if_small
 from roomcast.functions.times import hour_bucket
 from roomcast.operators.readings import trailing
 from roomcast.operators.weather import latest_per_location, mean_weather
-from roomcast.session import broadcast_if_small
 
 VIEW_DAYS = 90
 HOUR_KEY = ["device_id", "hour_ts"]

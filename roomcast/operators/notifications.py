@@ -7,13 +7,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomcast.execution import with_columns_once
 from roomcast.functions import wording
-from roomcast.functions.json_values import (
-    strict_number,
-    strict_text,
-    with_columns_once,
-    with_json_object,
-)
+from roomcast.functions.json_values import strict_number, strict_text, with_json_object
 from roomcast.functions.numbers import shortest_text
 from roomcast.functions.text import decode_base64, first_filled, strip
 from roomcast.functions.times import from_iso, local_clock

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomcast.session import pin
+from roomcast.execution import pin
 
 CROWD_SETTING = "spark.roomcast.crowdedKeyRows"
 DEFAULT_CROWD_ROWS = 250_000

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roomcast.execution import time_bounds
 from roomcast.functions.json_values import encode_json
 from roomcast.functions.times import event_date
 from roomcast.operators.ordered import greatest_per_key
@@ -80,12 +81,6 @@ def trailing(rows: DataFrame, as_of: datetime, span: timedelta, column: str = "t
     return _bounded(rows, column, operator.ge, F.lit(as_of - span))
 
 
-def time_bounds(rows: DataFrame, start: Column | str, end: Column | str) -> list[Column]:
-    """The earliest ``start`` and latest ``end``, looked up now to reach a scan as constants."""
-    bounds = rows.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()
-    return [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in bounds]
-
-
 def within_span(readings: DataFrame, periods: DataFrame, start: Column, end: Column) -> DataFrame:
     """Readings from the earliest ``start`` to the latest ``end`` of the rows in ``periods``."""
     first, last = time_bounds(periods, start, end)

@@ -15,11 +15,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomcast.execution import cached, small_frame
 from roomcast.functions.times import hour_bucket
 from roomcast.operators import features
 from roomcast.operators.features import FEATURES
 from roomcast.operators.readings import active_devices
-from roomcast.session import cached, small_frame
 
 
 @dataclass(frozen=True)

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomcast.execution import time_bounds
 from roomcast.functions.times import event_date, shift_hours
 from roomcast.operators import reads
 from roomcast.operators.ordered import earliest, greatest_per_key, running_count, top_per_key
-from roomcast.operators.readings import time_bounds, within_span
+from roomcast.operators.readings import within_span
 
 ADMINISTRATOR = "api-key-user"
 

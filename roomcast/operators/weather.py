@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roomcast.execution import with_columns_once
 from roomcast.functions.json_values import (
     is_missing,
     strict_integer,
     strict_number,
     strict_text,
-    with_columns_once,
     with_json_object,
 )
 from roomcast.functions.text import first_filled

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomcast.execution import concurrently
 from roomcast.jobs import predictions as jobs
 from roomcast.operators import accuracy, features, regression
 from roomcast.operators.readings import active_devices
 from roomcast.operators.regression import RISE, TEMPERATURE, Task
 from roomcast.operators.series import hourly_series
 from roomcast.plans.clocks import FIRST_MISSED_RUN, SENSOR_TIME
-from roomcast.session import concurrently
 from roomcast.sources.inputs import Dataset
 from roomcast.sources.warehouse import DEVICE_REGRESSIONS, PREDICTIONS, Warehouse
 

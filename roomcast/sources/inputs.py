@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomcast.execution import spread
 from roomcast.session import tune
 from roomcast.sources.storage import Folder
 
@@ -57,13 +58,6 @@ def read_input(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spread(rows) if name in JSON_TABLES else rows
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to all cores. Larger inputs are left unshuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores
-    return rows.repartition(cores) if is_small else rows
-
-
 def stream_input(
     spark: SparkSession, name: str, folder: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:

@@ -13,8 +13,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from roomcast.execution import spread
 from roomcast.session import tune
-from roomcast.sources.inputs import spread
 from roomcast.sources.storage import Folder
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}

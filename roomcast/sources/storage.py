@@ -20,10 +20,6 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob pattern."""
-        return len(self._fs.globStatus(self._at(pattern)) or ())
-
     def glob(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
         found = self._fs.globStatus(self._at(pattern)) or ()

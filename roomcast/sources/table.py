@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from roomcast.execution import cached, fits_a_broadcast
 from roomcast.functions.times import event_date
-from roomcast.session import cached
 from roomcast.sources.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -79,7 +79,7 @@ class Table:
         declared = self.schema.simpleString()
         if not self._folder.exists(_version_file(1)):
             self._publish(_Version(1, declared))
-        self._seen = self._load(self._folder.count(_version_file("*")))
+        self._seen = self._load(self._newest_from(1))
         if self._seen.schema != declared:
             raise ValueError(f"{path} holds {self._seen.schema}, but its spec declares {declared}")
 
@@ -139,8 +139,11 @@ class Table:
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """Add the rows whose key was not stored before. Only the days of ``rows`` are searched."""
         with self._days_meeting(rows) as days:
-            stored_keys = self.read(days).select(*key).distinct()
-            return self.append(rows.join(stored_keys, list(key), "left_anti"))
+            stored, arriving = self.read(days).select(*key), rows.select(*key)
+            if days and self.folders(days) and fits_a_broadcast(arriving):
+                # A small batch then only scans the stored days instead of shuffling them.
+                stored = stored.join(F.broadcast(arriving), list(key), "left_semi")
+            return self.append(rows.join(stored.distinct(), list(key), "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -220,13 +223,21 @@ class Table:
         return rows.selectExpr(*map(declared, self.schema))
 
     def _current(self) -> _Version:
-        number = self._seen.number
-        while self._folder.exists(_version_file(number + 1)):
-            number += 1
+        number = self._newest_from(self._seen.number)
         if number != self._seen.number:
             self._seen = self._load(number)
         return self._seen
 
+    def _newest_from(self, number: int) -> int:
+        """Versions have no gaps, so growing and shrinking steps find the last without a listing."""
+        step = 1
+        while step:
+            if self._folder.exists(_version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
+
     def _load(self, number: int) -> _Version:
         return _Version(**json.loads(self._folder.read_text(_version_file(number))))
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roomcast.execution import cached
 from roomcast.operators import hourly
 from roomcast.operators.readings import dedupe_readings, latest_per_device
-from roomcast.session import cached
 from roomcast.sources.table import Batch
 from roomcast.sources.warehouse import (
     CLOSED_HOURS,

@@ -2,9 +2,9 @@
 
 import pytest
 
+from roomcast.execution import BROADCAST_SETTING
 from roomcast.plans import sql
 from roomcast.plans.catalog import QUERIES
-from roomcast.session import BROADCAST_SETTING
 from roomcast.sources.inputs import INPUT_SCHEMAS
 from tests.building import write_tables
 from tests.comparing import assert_same_rows, run_sql
