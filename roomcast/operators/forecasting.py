@@ -1,7 +1,7 @@
 """Per-device forecasts of indoor temperature, with prediction bounds.
 
 A device's temperature is a baseline (a level, a smooth daily pattern and optionally the weather)
-plus an error that follows ARIMA(p, d, q). Spark builds the regressors, gathers each device's hours
+plus an error that follows ARIMA(p, d, q). Spark joins the weather, gathers each device's hours
 and later computes the forecasts in column expressions. Only the estimation runs in Python, on Arrow
 batches of series that have one value for each hour, however much a device sends.
 """

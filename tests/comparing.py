@@ -17,9 +17,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Names, types and rows agree, in any row order; doubles to nine digits."""
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert actual.column_names == expected.column_names
     assert _type_names(actual) == _type_names(expected)
     assert actual.num_rows == expected.num_rows

@@ -108,6 +108,18 @@ def test_odd_series_are_fitted_or_fall_back_but_never_fail(spark):
             assert rows.predicted_temp.between(20, 30).all(), device
 
 
+def test_a_series_that_breaks_the_solver_does_not_take_others_with_it(spark, monkeypatch):
+    def picky_fit(temperatures, regressors, fit=arima.fit_batch):
+        if np.nanmax(temperatures) > 100:
+            raise np.linalg.LinAlgError("simulated singular matrix")
+        return fit(temperatures, regressors)
+
+    monkeypatch.setattr(arima, "fit_batch", picky_fit)
+    models = fit_forecasters(series_of(spark, {"a": room(0), "b": room(1) + 100, "c": room(2)}))
+    statuses = dict(values(models, "device_id", "status"))
+    assert statuses == {"a": "fitted", "b": "fallback", "c": "fitted"}
+
+
 def test_other_devices_never_affect_a_model(spark):
     alone = fit_forecasters(series_of(spark, {"a": room(0)}))
     others = {f"other {n}": room(n, 100 + 3 * n) for n in range(1, 30)}

@@ -1,5 +1,7 @@
 """Every named query: against its SQL, on empty tables, and for plans that would not scale."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from roomcast.execution import BROADCAST_SETTING
@@ -24,22 +26,49 @@ def empty_data_dir(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("empty"), dict.fromkeys(INPUT_SCHEMAS, []))
 
 
+@pytest.fixture(scope="module")
+def run_query(spark, request):
+    """A query's DataFrame and rows. A test's selected cases run side by side, to save time."""
+    futures = {}
+
+    def compute(name, folder):
+        result = QUERIES[name](spark, folder)
+        return result, result.toArrow()
+
+    def run(name, folder, test):
+        if (name, folder) not in futures:
+            cases = [item for item in request.session.items if item.function is test.function]
+            with ThreadPoolExecutor(4) as pool:
+                for case in (item.callspec.params["name"] for item in cases):
+                    futures[case, folder] = pool.submit(compute, case, folder)
+        return futures[name, folder].result()
+
+    return run
+
+
 def plan_of(rows, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql_without_python_or_cross_joins(spark, data_dir, name, capsys):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, run_sql(STATEMENTS[name], data_dir))
+def test_query_matches_its_sql_in_a_native_plan(run_query, data_dir, name, request, capsys):
+    result, rows = run_query(name, data_dir, request)
+    assert_same_rows(rows, run_sql(STATEMENTS[name], data_dir))
     plan = plan_of(result, capsys)
     assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql_on_odd_tables(spark, odd_data_dir, name):
-    assert_same_rows(QUERIES[name](spark, odd_data_dir), run_sql(STATEMENTS[name], odd_data_dir))
+def test_query_matches_its_sql_on_odd_tables(run_query, odd_data_dir, name, request):
+    _, rows = run_query(name, odd_data_dir, request)
+    assert_same_rows(rows, run_sql(STATEMENTS[name], odd_data_dir))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_runs_on_empty_tables(run_query, empty_data_dir, name, request):
+    _, rows = run_query(name, empty_data_dir, request)
+    assert rows.num_rows == REPORT_ROWS.get(name, 0)
 
 
 def test_prompt_fields_match_their_sql(spark, data_dir):
@@ -47,11 +76,6 @@ def test_prompt_fields_match_their_sql(spark, data_dir):
     assert_same_rows(prompts.drop("prompt"), run_sql(STATEMENTS["prompt_fields"], data_dir))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_data_dir, name):
-    assert len(QUERIES[name](spark, empty_data_dir).collect()) == REPORT_ROWS.get(name, 0)
-
-
 def test_hourly_view_pushes_its_filter_and_reads_three_columns(spark, data_dir, capsys):
     plan = plan_of(QUERIES["hourly_enriched"](spark, data_dir), capsys)
     assert "GreaterThanOrEqual(ts," in plan
