@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomcast.execution import time_bounds
+from roomcast.execution import fits_a_broadcast, pin, time_bounds
 from roomcast.functions.times import event_date, shift_hours
 from roomcast.operators import reads
 from roomcast.operators.ordered import earliest, greatest_per_key, running_count, top_per_key
@@ -102,10 +102,9 @@ def serve_device_history(requests: DataFrame, readings: DataFrame) -> DataFrame:
             limit.alias("limit"),
         )
     )
-    wanted = (
-        within_span(readings, asked, F.col("window_start"), F.col("requested_at"))
-        .join(asked.select("device_id").distinct(), "device_id", "left_semi")
-        .select("device_id", "reading_id", *reads.HISTORY_COLUMNS)
+    recent = within_span(readings, asked, F.col("window_start"), F.col("requested_at"))
+    wanted = _of_asked_devices(
+        recent.select("device_id", "reading_id", *reads.HISTORY_COLUMNS), asked
     )
     return (
         _newest_readings(asked, wanted)
@@ -114,6 +113,14 @@ def serve_device_history(requests: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def _of_asked_devices(readings: DataFrame, asked: DataFrame) -> DataFrame:
+    """These rows are read several times, so a join that has to shuffle is made only once."""
+    devices = asked.select("device_id").distinct()
+    if fits_a_broadcast(devices):
+        return readings.join(F.broadcast(devices), "device_id", "left_semi")
+    return pin(readings.join(devices, "device_id", "left_semi"))
+
+
 def _parameter(name: str, default: int, most: int) -> Column:
     """A request's parameter. All negative values mean nothing, and -1 cannot overflow a time."""
     return F.greatest(F.least(F.coalesce(name, F.lit(default)), F.lit(most)), F.lit(-1))

@@ -94,7 +94,8 @@ def test_top_rows_are_cut_before_the_shuffle(spark, data_dir, name, capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["prediction_inputs", "rise_training_set", "serve_latest_prediction"]
+    "name",
+    ["prediction_inputs", "rise_training_set", "serve_latest_prediction", "serve_device_history"],
 )
 def test_joins_work_when_no_side_is_small(spark, data_dir, name, setting, capsys):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from roomcast.execution import BROADCAST_SETTING
 from roomcast.jobs.history import compact
 from roomcast.session import CHECKPOINT_SETTING, scratch_folder
 from roomcast.sources.storage import Folder
@@ -54,7 +55,9 @@ def test_a_batch_is_taken_once_for_each_writer(table, notes):
     assert values(table.read(), "name") == ["a", "b"]
 
 
-def test_append_new_skips_stored_keys_but_keeps_repeats_of_new_ones(table, notes):
+@pytest.mark.parametrize("limit", ["0", "1000"], ids=["shuffled", "broadcast"])
+def test_append_new_skips_stored_keys_but_keeps_repeats_of_new_ones(table, notes, setting, limit):
+    setting(BROADCAST_SETTING, limit)
     table.append_new(notes(("a", 0, 1)), ["name"])
     table.append_new(notes(("a", 0, 2), ("b", 0, 3), ("b", 0, 3)), ["name"])
     assert values(table.read(), "name", "score") == [("a", 1), ("b", 3), ("b", 3)]
