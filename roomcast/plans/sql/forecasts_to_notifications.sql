@@ -7,6 +7,7 @@ SELECT a.*, user_id, push_token,
         ELSE 'Temperatura alta proxima'
     END AS notification_title,
     CASE WHEN outcome = 'sent' THEN 'En 6 horas la temperatura llegara a '
-        || regexp_replace(predicted_temp::VARCHAR, '\.0$', '') || '°C. Considera ventilar el espacio.'
+        || regexp_replace(predicted_temp::VARCHAR, '\.0$',
+            '') || '°C. Considera ventilar el espacio.'
     END AS notification_body
 FROM {{check_fresh_forecasts}} a LEFT JOIN {{resolve_push_targets}} USING (device_id)

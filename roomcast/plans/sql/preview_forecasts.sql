@@ -1,4 +1,5 @@
-SELECT device_id, forecast_timestamp, round(exact::VARCHAR::DECIMAL(30, 18), 2)::DOUBLE AS predicted_temp
+SELECT device_id, forecast_timestamp,
+    round(exact::VARCHAR::DECIMAL(30, 18), 2)::DOUBLE AS predicted_temp
 FROM (
     SELECT DISTINCT device_id, forecast_timestamp, predicted_temp AS exact
     FROM forecast_runs

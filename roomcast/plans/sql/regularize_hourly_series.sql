@@ -1,5 +1,6 @@
 WITH series AS {{hourly_series}}, grid AS (
-    SELECT device_id, unnest(generate_series(min(hour_ts), max(hour_ts), INTERVAL 1 HOUR)) AS hour_ts
+    SELECT device_id, unnest(generate_series(min(hour_ts), max(hour_ts), INTERVAL 1 HOUR))
+        AS hour_ts
     FROM series
     GROUP BY device_id
 )

@@ -1,4 +1,5 @@
-SELECT a.* REPLACE (coalesce(a.user_id, owner) AS user_id), coalesce(u.token, d.token) AS push_token,
+SELECT a.* REPLACE (coalesce(a.user_id, owner) AS user_id),
+    coalesce(u.token, d.token) AS push_token,
     replace(fallback_body, 'á', 'a') AS notification_body
 FROM {{valid_alerts}} a
 LEFT JOIN {{device_contacts}} d ON d.device_id = a.device_id

@@ -1,4 +1,5 @@
-SELECT 'wide' AS source_shape, device_id, user_id, ts, temp_interior_c, temp_exterior_c, processed_at
+SELECT 'wide' AS source_shape, device_id, user_id, ts, temp_interior_c, temp_exterior_c,
+    processed_at
 FROM readings
 UNION ALL
 SELECT 'narrow', device_id, NULL, event_timestamp, temperature_celsius, NULL, NULL

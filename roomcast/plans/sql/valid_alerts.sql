@@ -1,6 +1,7 @@
 -- The usable alerts, with the parts of their wording that do not depend on the recipient.
 SELECT * REPLACE (coalesce(feels_like, predicted_temp) AS feels_like),
-    CASE WHEN forecast_for LIKE '____-__-__T__:__%' THEN try_cast(forecast_for AS TIMESTAMPTZ) END AS due,
+    CASE WHEN forecast_for LIKE '____-__-__T__:__%' THEN try_cast(forecast_for AS TIMESTAMPTZ) END
+        AS due,
     regexp_replace(predicted_temp::VARCHAR, '\.0$', '') AS temp_text,
     regexp_replace(coalesce(feels_like, predicted_temp)::VARCHAR, '\.0$', '') AS feels_text,
     CASE
