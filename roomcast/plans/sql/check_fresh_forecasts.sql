@@ -3,5 +3,6 @@ SELECT device_id, floor(t * 10 + 0.5) / 10 AS predicted_temp,
     forecast_timestamp AS forecast_for
 FROM (SELECT *, predicted_temp AS t FROM {{fresh_forecasts}})
 WHERE isfinite(t) AND t >= 28
-QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY forecast_timestamp,
-    generated_at DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY device_id ORDER BY forecast_timestamp, generated_at DESC
+) = 1

@@ -11,13 +11,14 @@ WITH declared AS (
             'will_increase_6h', 'created_at!'])
     )
 ), counts AS (
-    SELECT 'readings' AS table_name, count(*) AS total_rows, count(COLUMNS(*)) FROM readings
+    SELECT 'readings' AS table_name, count(*) AS total_rows, count(COLUMNS(*))
+    FROM readings
     UNION ALL BY NAME
-    SELECT 'weather_hours' AS table_name, count(*) AS total_rows,
-        count(COLUMNS(*)) FROM weather_hours
+    SELECT 'weather_hours' AS table_name, count(*) AS total_rows, count(COLUMNS(*))
+    FROM weather_hours
     UNION ALL BY NAME
-    SELECT 'prediction_runs' AS table_name, count(*) AS total_rows,
-        count(COLUMNS(*)) FROM prediction_runs
+    SELECT 'prediction_runs' AS table_name, count(*) AS total_rows, count(COLUMNS(*))
+    FROM prediction_runs
 ), present AS (
     UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name, total_rows)) INTO NAME column_name VALUE filled
 )

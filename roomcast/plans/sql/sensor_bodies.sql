@@ -28,8 +28,8 @@ WITH bodies AS (
                 AND isfinite(try_cast(numeral AS DOUBLE)) THEN numeral::DOUBLE
             WHEN regexp_full_match(numeral, '(?i)0x[0-9a-f]+|0b[01]+') THEN lower(numeral)::BIGINT
             WHEN regexp_full_match(numeral, '(?i)0o[0-7]+') THEN
-                list_reduce(string_split(numeral[3:], '')::DOUBLE[], lambda total,
-                    digit: total * 8 + digit)
+                list_reduce(string_split(numeral[3:], '')::DOUBLE[],
+                    lambda total, digit: total * 8 + digit)
             ELSE number
         END AS lenient,
         coalesce(string, nullif(whole, 0)::VARCHAR) AS id
