@@ -72,6 +72,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_a_broadcast(rows) else rows
 
 
+def for_hot_keys(lookup: DataFrame, *key: str) -> DataFrame:
+    """Prepare a lookup side that was grouped by ``key`` for a join in which a key may be hot.
+
+    Spark splits a hot key's partition only if it shuffles both sides for the join itself. It would
+    reuse this side's grouping instead, so that is given up.
+    """
+    return lookup.repartition(F.xxhash64(*key))
+
+
 def time_bounds(rows: DataFrame, start: Column | str, end: Column | str) -> list[Column]:
     """The earliest ``start`` and latest ``end``, looked up now to reach a scan as constants."""
     bounds = rows.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()

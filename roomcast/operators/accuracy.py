@@ -7,7 +7,7 @@ history that the scored rows refer to is read.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomcast.execution import pin, with_columns_once
+from roomcast.execution import for_hot_keys, pin, with_columns_once
 from roomcast.functions.numbers import is_finite
 from roomcast.functions.times import (
     from_iso,
@@ -75,7 +75,7 @@ def alert_outcomes(
     once = pin(_with_due_hour(alerts).select("message_id", *HOUR_KEY, "predicted_temp").distinct())
     actual = F.col("temperature_in")
     return (
-        once.join(_actuals(readings, once), HOUR_KEY, "left")
+        once.join(for_hot_keys(_actuals(readings, once), *HOUR_KEY), HOUR_KEY, "left")
         .groupBy("device_id")
         .agg(
             F.count("*").alias("alert_count"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomcast.execution import fits_a_broadcast, pin, time_bounds
+from roomcast.execution import fits_a_broadcast, for_hot_keys, pin, time_bounds
 from roomcast.functions.times import event_date, shift_hours
 from roomcast.operators import reads
 from roomcast.operators.ordered import earliest, greatest_per_key, running_count, top_per_key
@@ -58,7 +58,8 @@ def serve_user_devices(requests: DataFrame, devices: DataFrame) -> DataFrame:
     lists = reads.user_devices(devices).withColumn(
         "device_count", F.count("*").over(Window.partitionBy("user_id"))
     )
-    return asked.join(lists, F.col("target_id") == F.col("user_id")).select(
+    listed = asked.join(for_hot_keys(lists, "user_id"), F.col("target_id") == F.col("user_id"))
+    return listed.select(
         "request_id",
         "device_id",
         "user_id",
@@ -118,7 +119,7 @@ def _of_asked_devices(readings: DataFrame, asked: DataFrame) -> DataFrame:
     devices = asked.select("device_id").distinct()
     if fits_a_broadcast(devices):
         return readings.join(F.broadcast(devices), "device_id", "left_semi")
-    return pin(readings.join(devices, "device_id", "left_semi"))
+    return pin(readings.join(for_hot_keys(devices, "device_id"), "device_id", "left_semi"))
 
 
 def _parameter(name: str, default: int, most: int) -> Column:
@@ -178,6 +179,7 @@ def serve_latest_prediction(
     )
     next_run = F.lead("created_at").over(Window.partitionBy("device_id").orderBy("created_at"))
     periods = runs.withColumn("next_run", next_run).withColumnRenamed("device_id", "run_device")
+    periods = for_hot_keys(periods, "run_device")
     asked_at = F.col("requested_at")
     in_period = (asked_at >= F.col("created_at")) & (
         F.isnull("next_run") | (asked_at < F.col("next_run"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from roomcast.execution import cached, fits_a_broadcast
+from roomcast.execution import cached, fits_a_broadcast, for_hot_keys
 from roomcast.functions.times import event_date
 from roomcast.sources.storage import Folder
 
@@ -143,7 +143,8 @@ class Table:
             if days and self.folders(days) and fits_a_broadcast(arriving):
                 # A small batch then only scans the stored days instead of shuffling them.
                 stored = stored.join(F.broadcast(arriving), list(key), "left_semi")
-            return self.append(rows.join(stored.distinct(), list(key), "left_anti"))
+            known = for_hot_keys(stored.distinct(), *key)
+            return self.append(rows.join(known, list(key), "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
