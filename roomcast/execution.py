@@ -55,9 +55,13 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def fits_a_broadcast(rows: DataFrame) -> bool:
-    """Measure rows of flat columns, and say whether they are within the broadcast limit."""
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(rows.columns) + 1)
+    """Say whether rows of flat columns and arrays of numbers measure within the broadcast limit."""
+    row_bytes = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
+    for name, data_type in rows.dtypes:
+        if data_type in ("string", "binary"):
+            row_bytes += F.zeroifnull(F.octet_length(name))
+        elif data_type.startswith("array"):
+            row_bytes += 8 * F.zeroifnull(F.array_size(name))
     (total,) = rows.agg(F.sum(row_bytes)).first()
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return (total or 0) <= limit

@@ -1,14 +1,18 @@
 """Session settings, and the shared scratch space in which jobs cut their lineage."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from roomcast.sources.storage import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LIBRARY_ARCHIVE = "roomcast-library.zip"
 
 # Applied to every session that the library reads or writes with.
 TUNING = {
@@ -71,3 +75,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
     return Folder(spark, shared).make_temporary(f"roomcast-{label}-{uuid.uuid4().hex}")
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this package, even on executors where it is not installed."""
+    if any(name.endswith(LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    if not package.is_dir():
+        # Imported from an archive, which spark-submit has already handed to the executors.
+        return
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+    folder = Folder(spark, scratch_folder(spark, "library"))
+    folder.write_bytes(LIBRARY_ARCHIVE, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.uri}/{LIBRARY_ARCHIVE}")

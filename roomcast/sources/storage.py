@@ -32,6 +32,13 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        stream = self._fs.create(self._at(name), False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
     def publish_text(self, name: str, text: str) -> bool:
         """Make a new file appear whole. Returns false if the name is already taken."""
         draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
