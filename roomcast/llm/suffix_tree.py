@@ -8,8 +8,8 @@ precedes it.
 
 A context has its own smoothed estimate for each successor that has a minimum share of all tokens.
 The others split the remaining mass as they do after its suffix, so every distribution adds up to
-one. Shares add up to one as well, which bounds each level of the tree at ``1 / min_successor_share``
-entries for a corpus of any size. Those levels are broadcast, and only rare words are joined.
+one. So do shares, which bounds each level of the tree at ``1 / min_successor_share`` entries for a
+corpus of any size. Those levels are broadcast, and only rare words are joined.
 """
 
 import math
