@@ -3,6 +3,11 @@
 Arrays have one row for each series and one column for each hour. Series end in the last column, and
 NaN marks the hours before a series starts and those it misses. No step mixes rows.
 
+Every observed hour is used, however hot or cold. Missing hours are filled along a straight line in
+true time. They count only while an observation is among their last ``MAX_ORDER`` hours, and no
+counted hour looks further back than ``LOOKBACK``. So the other columns of a long outage may be left
+out of the arrays without changing any result.
+
 Differencing is chosen by the KPSS test (Kwiatkowski et al., 1992), coefficients come from two-stage
 regression (Hannan and Rissanen, 1982) and orders from AICc (Hyndman and Khandakar, 2008).
 """
@@ -11,47 +16,46 @@ import numpy as np
 
 MAX_ORDER = 5
 MAX_DIFFERENCES = 2
+LOOKBACK = 3 * MAX_ORDER + MAX_DIFFERENCES
 
 _ORDERS = np.array([(p, q) for p in range(MAX_ORDER + 1) for q in range(MAX_ORDER + 1 - p)])
 _USED_LAGS = (np.arange(MAX_ORDER) < _ORDERS[:, :, None]).reshape(len(_ORDERS), -1)
 _KPSS_AT_5_PERCENT = 0.463
 
-# An hour this far from a room's median, and far outside its usual spread, is a sensor fault.
-_SPIKE_DEGREES = 10.0
-_SPIKE_SPREADS = 6.0
-
 # Holds back coefficients that a series says almost nothing about, such as for missing weather.
 _BASELINE_RIDGE = 0.1
 
 
-def fit_batch(values: np.ndarray, regressors: np.ndarray) -> dict[str, np.ndarray]:
+def fit_batch(values: np.ndarray, regressors: np.ndarray, hours: np.ndarray) -> dict:
     """Fit ``values = regressors @ baseline + errors``, where the errors follow ARIMA(p, d, q).
 
     The first regressor must be the constant 1. ``ar`` has the differencing multiplied in, so it
     applies directly to ``recent_errors``. Both ``recent_`` arrays run from the newest hour back.
+    ``hours`` numbers the hour of each cell.
     """
     level = np.nanmedian(values, axis=1, keepdims=True)
-    distance = np.abs(values - level)
-    spread = np.nanmedian(distance, axis=1, keepdims=True)
-    observed = distance <= np.maximum(_SPIKE_DEGREES, _SPIKE_SPREADS * spread)
+    observed = ~np.isnan(values)
+    counts = hours - np.maximum.accumulate(np.where(observed, hours, -np.inf), axis=1) <= MAX_ORDER
     age = np.logical_or.accumulate(observed, axis=1).cumsum(axis=1)
 
-    baseline, errors = _fit_baseline(np.where(observed, values - level, 0), regressors, observed)
+    centred = np.where(observed, values - level, 0)
+    baseline, errors = _fit_baseline(centred, regressors, observed, counts, hours)
     baseline[:, 0] += level[:, 0]
 
     stationary, d = errors, np.zeros(len(values), dtype=int)
     for done in range(MAX_DIFFERENCES):
-        again = (d == done) & _wanders(stationary, age > done)
+        again = (d == done) & _wanders(stationary, counts & (age > done))
         differenced = np.diff(stationary, prepend=0) * (age > done + 1)
         stationary, d = np.where(again[:, None], differenced, stationary), d + again
 
-    scored = age > MAX_ORDER
-    hours = (scored & observed).sum(axis=1)
-    order, ar, ma, shocks = _select_arma(stationary, scored, hours)
-    in_sample = (shocks**2 * scored).sum(axis=1) / hours
+    scored = counts & (age > MAX_ORDER)
+    size = (scored & observed).sum(axis=1)
+    order, ar, ma, shocks = _select_arma(stationary, counts, scored, size)
+    # Filling smears an observation's surprise over the hours around it, and the bounds need it all.
+    variance = (shocks**2 * scored).sum(axis=1) / size
     # Akaike's final prediction error allows for the coefficients having been fitted to these hours.
     terms = order.sum(axis=1) + regressors.shape[-1]
-    out_of_sample = in_sample * (hours + terms) / (hours - terms)
+    out_of_sample = variance * (size + terms) / (size - terms)
 
     polynomial = np.pad(-ar, ((0, 0), (1, MAX_DIFFERENCES)), constant_values=((0, 0), (1, 0)))
     for done in range(MAX_DIFFERENCES):
@@ -60,7 +64,7 @@ def fit_batch(values: np.ndarray, regressors: np.ndarray) -> dict[str, np.ndarra
         "p": order[:, 0],
         "d": d,
         "q": order[:, 1],
-        "residual_rmse": np.sqrt(in_sample),
+        "residual_rmse": np.sqrt(np.mean(shocks**2, axis=1, where=observed)),
         "sigma": np.sqrt(out_of_sample),
         "baseline": baseline,
         "ar": -polynomial[:, 1:],
@@ -70,22 +74,22 @@ def fit_batch(values: np.ndarray, regressors: np.ndarray) -> dict[str, np.ndarra
     }
 
 
-def _fit_baseline(values, regressors, observed):
+def _fit_baseline(values, regressors, observed, counts, hours):
     """Least squares, then one Prais-Winsten step because neighbouring hours err alike."""
-    hours = np.arange(values.shape[1])
 
     def errors_of(baseline):
         left = values - (regressors @ baseline[..., None])[..., 0]
-        rows = zip(left, observed)
-        return np.stack([np.interp(hours, hours[seen], row[seen], left=0) for row, seen in rows])
+        rows = zip(hours, left, observed)
+        return np.stack([np.interp(at, at[seen], row[seen], left=0) for at, row, seen in rows])
 
     errors = errors_of(_solve(*_normal_equations(regressors, values, observed), _BASELINE_RIDGE))
+    errors *= counts
     correlation = (errors[:, 1:] * errors[:, :-1]).sum(axis=1) / ((errors**2).sum(axis=1) + 1e-12)
 
-    last_seen = np.maximum.accumulate(np.where(observed, hours, -1), axis=1)
+    last_seen = np.maximum.accumulate(np.where(observed, np.arange(values.shape[1]), -1), axis=1)
     previous = np.pad(last_seen[:, :-1], ((0, 0), (1, 0)), constant_values=-1)
-    carried = correlation.clip(0, 0.98)[:, None] ** (hours - previous) * (previous >= 0)
     before = (np.arange(len(values))[:, None], previous)
+    carried = correlation.clip(0, 0.98)[:, None] ** abs(hours - hours[before]) * (previous >= 0)
     whitened = _normal_equations(
         regressors - carried[..., None] * regressors[before],
         values - carried * values[before],
@@ -104,10 +108,11 @@ def _wanders(series, live):
     for lag in range(1, int(bandwidth.max()) + 1):
         taper = np.maximum(1 - lag / (bandwidth + 1), 0)
         long_run += 2 * taper * (centred[:, lag:] * centred[:, :-lag]).sum(axis=1)
-    return (centred.cumsum(axis=1) ** 2).sum(axis=1) > _KPSS_AT_5_PERCENT * length * long_run
+    drift = (centred.cumsum(axis=1) ** 2 * live).sum(axis=1)
+    return drift > _KPSS_AT_5_PERCENT * length * long_run
 
 
-def _select_arma(series, scored, hours):
+def _select_arma(series, counts, scored, hours):
     """Fit every (p, q) side by side, and keep each series' stable fit of least AICc."""
     history = _lags(series, 2 * MAX_ORDER)
     long_ar = _solve(*_normal_equations(history, series, scored))
@@ -123,6 +128,7 @@ def _select_arma(series, scored, hours):
     for hour in range(1, series.shape[1]):
         earlier = shocks[..., hour - 1 :: -1][..., :MAX_ORDER]
         shocks[..., hour] -= np.einsum("...i,...i", earlier, ma[..., :hour])
+        shocks[..., hour] *= counts[:, hour, None]
 
     size, terms = hours[:, None], _ORDERS.sum(axis=1) + 1
     variance = (shocks**2 * scored[:, None]).sum(axis=-1) / size

@@ -40,9 +40,6 @@ WEATHER_LAG_HOURS = 3
 # Assumed hourly change, in degrees, of a series too short to show any.
 _UNKNOWN_SIGMA = 0.5
 
-# A longer outage tells the error model nothing more, so it takes this many places on the grid.
-_LONGEST_GRID_GAP = 168
-
 # So many series are estimated at once, which keeps the work arrays small.
 _STACK_SIZE = 128
 
@@ -96,13 +93,16 @@ def _estimator() -> Callable[..., Column]:
     no_fit = dict.fromkeys(column.split()[0] for column in _FIT_SCHEMA.split(","))
 
     def on_grid(hours: np.ndarray, temperatures: np.ndarray, covariates: np.ndarray) -> np.ndarray:
-        """A row for each hour of whole days: the temperature, or NaN, and then the regressors."""
-        places = np.diff(hours, prepend=hours[0]).clip(max=_LONGEST_GRID_GAP).cumsum()
+        """A row for each hour that the estimation reads: its number, the temperature or NaN, and
+        then the regressors. Earlier hours fill the grid up to whole days."""
+        read = np.unique(hours[:, None] + np.arange(-arima.LOOKBACK, arima.MAX_ORDER + 1))
+        read = read[(read >= hours[0]) & (read <= hours[-1])]
+        numbers = np.append(hours[0] + np.arange(-(-len(read) % 24), 0), read)
         terms = _DAILY_TERMS[hours % 24], covariates.reshape(len(hours), -1)
-        observed = np.column_stack([temperatures, *terms])
-        grid = np.zeros((24 * (places[-1] // 24 + 1), observed.shape[1]))
-        grid[:, 0] = np.nan
-        grid[places - places[-1] - 1] = observed
+        observed = np.column_stack([hours, temperatures, *terms])
+        grid = np.zeros((len(numbers), observed.shape[1]))
+        grid[:, 0], grid[:, 1] = numbers, np.nan
+        grid[np.searchsorted(numbers, hours)] = observed
         return grid
 
     def fit_together(grids: dict[int, np.ndarray]) -> dict[int, dict]:
@@ -110,7 +110,7 @@ def _estimator() -> Callable[..., Column]:
         stack = np.stack(list(grids.values()))
         try:
             with np.errstate(all="ignore"):
-                fits = arima.fit_batch(stack[..., 0], stack[..., 1:])
+                fits = arima.fit_batch(stack[..., 1], stack[..., 2:], stack[..., 0])
         except np.linalg.LinAlgError:
             alone = [fit_together({index: grids[index]}) for index in grids if len(grids) > 1]
             return dict(ChainMap(*alone))

@@ -14,6 +14,7 @@ from roomcast.operators.hourly import HOUR_KEY, hourly_means
 from roomcast.operators.readings import trailing
 
 SERIES_DAYS = 30
+_STRETCH_HOURS = 24 * 30
 
 
 def hourly_series(readings: DataFrame, as_of: datetime, days: int = SERIES_DAYS) -> DataFrame:
@@ -44,7 +45,11 @@ def reporting_gaps(series: DataFrame) -> DataFrame:
 def regularize_hourly(series: DataFrame) -> DataFrame:
     """Every hour from a device's first to its last, with gaps filled along a straight line."""
     step, span, value = F.col("step"), F.col("hours_to_next"), F.col("temperature_in")
-    grid = _with_next(series).withColumn("step", F.explode(F.sequence(F.lit(0), span - 1)))
+    # A wrong clock can make a gap of millions of hours, so it is cut into stretches first.
+    stretches = F.sequence(F.lit(0), span - 1, F.lit(_STRETCH_HOURS))
+    steps = F.sequence(step, F.least(step + _STRETCH_HOURS, span) - 1)
+    grid = _with_next(series).withColumn("step", F.explode(stretches))
+    grid = grid.withColumn("step", F.explode(steps))
     on_line = value + (F.col("next_temp") - value) * step / span
     return grid.select(
         "device_id",

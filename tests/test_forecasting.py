@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomcast.jobs import forecasts as jobs
-from roomcast.operators import arima
+from roomcast.jobs.notifications import readings_to_notifications
+from roomcast.operators import arima, forecasting
 from roomcast.operators.forecasting import backtest, fit_forecasters, forecast
 from roomcast.plans import sql
 from roomcast.plans import forecasts as plans
 from roomcast.sources.warehouse import FORECASTERS, FORECASTS
-from tests.building import NOW, at, frame, values, weather
+from tests.building import NOW, at, frame, reading, values, weather
 from tests.comparing import run_sql
 
 BOUNDED = ["device_id", "forecast_timestamp", "predicted_temp", "lower_bound", "upper_bound"]
@@ -41,7 +42,8 @@ def room(seed, hours=120):
 
 
 def fit_levels(rows):
-    return arima.fit_batch(np.array(rows), np.ones((*np.shape(rows), 1)))
+    shape = np.shape(rows)
+    return arima.fit_batch(np.array(rows), np.ones((*shape, 1)), np.indices(shape)[1])
 
 
 def test_estimation_recovers_a_known_process():
@@ -104,15 +106,50 @@ def test_odd_series_are_fitted_or_fall_back_but_never_fail(spark):
         assert np.diff(rows.upper_bound - rows.lower_bound, prepend=0).min() >= -1e-12
         if device in fallback:
             assert set(rows.predicted_temp) == {fallback[device][-1]}
-        else:
+        elif device != "ends in a fault":
             assert rows.predicted_temp.between(20, 30).all(), device
 
 
+def test_a_room_that_turned_hot_is_forecast_hot_and_alerted(spark, warehouse):
+    temps = 21 + simulate(0, 720) + 12 * (np.arange(720) >= 696)
+    rows = [reading("a", at(hour), float(temp)) for hour, temp in enumerate(temps, -719)]
+    tables = {"readings": rows, "weather_hours": [], "app_users": [], "devices": []}
+    inputs = (frame(spark, name, rows) for name, rows in tables.items())
+    alerts, _ = readings_to_notifications(*inputs, warehouse, NOW)
+    assert values(warehouse[FORECASTS].read(), "predicted_temp") == pytest.approx([33] * 6, abs=1)
+    assert values(alerts, "device_id", "forecast_for") == [("a", at(1))]
+
+
+def test_the_residual_error_is_that_of_the_saved_model_on_the_observed_hours():
+    temps = 21 + simulate(3, 300, ar=0.5, ma=0.4)
+    temps[[50, 51, 120]], temps[200] = np.nan, 40
+    fit = {name: value[0] for name, value in fit_levels([temps]).items()}
+    seen = np.flatnonzero(~np.isnan(temps))
+    errors, shocks = np.interp(np.arange(300), seen, temps[seen] - fit["baseline"][0]), []
+    for hour, error in enumerate(errors):
+        past = zip(fit["ar"], errors[:hour][::-1]), zip(fit["ma"], shocks[::-1])
+        shocks.append(error - sum(weight * value for terms in past for weight, value in terms))
+    assert fit["residual_rmse"] == pytest.approx(np.sqrt(np.mean(np.array(shocks)[seen] ** 2)))
+    assert fit["residual_rmse"] > 1
+
+
+def test_long_outages_are_fitted_as_on_the_full_hourly_grid(spark):
+    temps, numbers = room(3, 720), int(NOW.timestamp()) // 3600 + np.arange(-719, 1)
+    temps[60:400] = temps[470:717] = np.nan
+    full = arima.fit_batch(temps[None], forecasting._DAILY_TERMS[numbers % 24][None], numbers[None])
+    series = series_of(spark, {"a": temps, "wrong clock": temps})
+    far_ahead = series.where("device_id != 'a'").limit(1).withColumn("hour_ts", F.lit(at(6e7)))
+    model, other = fit_forecasters(series.union(far_ahead)).orderBy("device_id").collect()
+    for name in ("residual_rmse", "sigma", "ar", "ma", "recent_errors", "recent_shocks"):
+        assert model[name] == pytest.approx(full[name][0], abs=1e-9)
+    assert other.status == "fitted"
+
+
 def test_a_series_that_breaks_the_solver_does_not_take_others_with_it(spark, monkeypatch):
-    def picky_fit(temperatures, regressors, fit=arima.fit_batch):
+    def picky_fit(temperatures, regressors, hours, fit=arima.fit_batch):
         if np.nanmax(temperatures) > 100:
             raise np.linalg.LinAlgError("simulated singular matrix")
-        return fit(temperatures, regressors)
+        return fit(temperatures, regressors, hours)
 
     monkeypatch.setattr(arima, "fit_batch", picky_fit)
     models = fit_forecasters(series_of(spark, {"a": room(0), "b": room(1) + 100, "c": room(2)}))
