@@ -7,7 +7,7 @@ history that the scored rows refer to is read.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomcast.execution import for_hot_keys, pin, with_columns_once
+from roomcast.execution import for_hot_keys, pin, time_bounds, with_columns_once
 from roomcast.functions.numbers import is_finite
 from roomcast.functions.times import (
     from_iso,
@@ -87,11 +87,16 @@ def alert_outcomes(
 
 
 def heat_episodes(
-    series: DataFrame, alerts: DataFrame, threshold: float = BREACH_THRESHOLD_C
+    series: DataFrame,
+    alerts: DataFrame,
+    threshold: float = BREACH_THRESHOLD_C,
+    max_gap_hours: int = 6,
 ) -> DataFrame:
-    """Each unbroken run of hot hours of a device, and when an alert first foretold one of them.
+    """Each hot spell of a device, and when an alert first foretold an hour within it.
 
-    An episode with a null ``first_warned_at`` is heat that alerting missed.
+    A spell ends at an observed cool hour, or where reports lie over ``max_gap_hours`` apart. Its
+    ``verdict`` is ``warned``, else ``missed`` if it lies within the span of the alert log, and else
+    ``unknown``.
     """
     warnings = (
         _with_due_hour(alerts)
@@ -99,18 +104,31 @@ def heat_episodes(
         .groupBy(*HOUR_KEY)
         .agg(F.min("published_at").alias("warned_at"))
     )
-    # Along consecutive hours the hour and the row number advance together.
-    position = F.row_number().over(Window.partitionBy("device_id").orderBy("hour_ts"))
+    in_time = Window.partitionBy("device_id").orderBy("hour_ts")
+    hot_hour = F.when(F.col("temperature_in") >= threshold, hour_number("hour_ts"))
+    distance = F.lead(hot_hour).over(in_time) - hot_hour
+    covered = F.when(distance <= max_gap_hours, distance)
+    # Each hot hour stands for the unobserved ones up to the next of its spell.
+    hours = (
+        series.withColumn("covered", covered)
+        .withColumn("episode", F.count_if(F.lag("covered").over(in_time).isNull()).over(in_time))
+        .where(hot_hour.isNotNull())
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.coalesce("covered", F.lit(1)) - 1)))
+        .withColumn("hour_ts", shift_hours("hour_ts", F.col("step")))
+    )
+    log_start, log_end = time_bounds(alerts, "published_at", "published_at")
+    is_logged = (F.min("hour_ts") >= log_start) & (F.max("hour_ts") <= log_end)
+    verdict = F.when(F.count("warned_at") > 0, "warned").when(is_logged, "missed")
     return (
-        series.where(F.col("temperature_in") >= threshold)
-        .join(warnings, HOUR_KEY, "left")
-        .withColumn("episode", hour_number("hour_ts") - position)
+        hours.join(warnings, HOUR_KEY, "left")
         .groupBy("device_id", "episode")
         .agg(
             F.min("hour_ts").alias("first_hour"),
-            F.count("*").alias("hot_hours"),
+            F.max("hour_ts").alias("last_hour"),
+            F.count_if(F.col("step") == 0).alias("hot_hours"),
             F.max("temperature_in").alias("peak_temp"),
             F.min("warned_at").alias("first_warned_at"),
+            verdict.otherwise("unknown").alias("verdict"),
         )
         .drop("episode")
     )

@@ -4,12 +4,12 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomcast.functions.text import first_filled
-from roomcast.functions.times import event_date, seconds_between
+from roomcast.functions.times import event_date, hour_number, seconds_between
 from roomcast.operators.ordered import lead
 from roomcast.operators.readings import trailing
 
@@ -127,24 +127,46 @@ def device_health(readings: DataFrame) -> DataFrame:
 def sensor_faults(readings: DataFrame, stuck_after: timedelta = timedelta(days=1)) -> DataFrame:
     """The devices whose readings would mislead a model, with the evidence.
 
-    A probe may send error codes or be stuck at one value, and firmware without an outdoor probe
-    makes that temperature up from the indoor one.
+    A probe may send error codes, or be stuck: a run of its hours shows one single value for at
+    least ``stuck_after``. Firmware without an outdoor probe makes that temperature up from the
+    indoor one, which shows in most of the rows that a device sent under that version.
     """
-    inside = F.col("temp_interior_c")
+    inside, offset = F.col("temp_interior_c"), F.expr("temp_exterior_c - temp_interior_c")
     is_error = inside.isin(*PROBE_ERROR_CODES)
     measured, measured_at = F.when(~is_error, inside), F.when(~is_error, F.col("ts"))
-    made_up = F.abs(F.col("temp_exterior_c") - inside - MADE_UP_EXTERIOR_OFFSET) < 1e-9
-    lasted = seconds_between(F.min(measured_at), F.max(measured_at)) >= stuck_after.total_seconds()
-    is_stuck = F.coalesce(lasted & (F.min(measured) == F.max(measured)), F.lit(False))
+    hours = readings.groupBy("device_id", hour_number("ts").alias("hour"), "firmware_version").agg(
+        F.count("*").alias("rows"),
+        F.count_if(is_error).alias("errors"),
+        F.count(offset).alias("paired"),
+        F.count_if(F.abs(offset - MADE_UP_EXTERIOR_OFFSET) < 1e-9).alias("made_up"),
+        *(F.min(measured).alias("low"), F.max(measured).alias("high")),
+        *(F.min(measured_at).alias("since"), F.max(measured_at).alias("until")),
+    )
+
+    hour, firmware, run = (
+        Window.partitionBy("device_id", name) for name in ("hour", "firmware_version", "run")
+    )
+    in_time = Window.partitionBy("device_id").orderBy("hour")
+    # An hour's value is NaN if it has several, and null if it has none.
+    low, high = F.min("low").over(hour), F.max("high").over(hour)
+    value = F.when(low < high, float("nan")).otherwise(low)
+    before = F.last("value", True).over(in_time.rangeBetween(Window.unboundedPreceding, -1))
+    lasted = seconds_between(F.min("since").over(run), F.max("until").over(run))
+    is_stuck = F.isnotnull("value") & ~F.isnan("value") & (lasted >= stuck_after.total_seconds())
+    makes_up = 2 * F.sum("made_up").over(firmware) > F.sum("paired").over(firmware)
     return (
-        readings.groupBy("device_id")
+        hours.repartition("device_id")
+        .withColumns({"value": value, "made_up": F.when(makes_up, F.col("made_up")).otherwise(0)})
+        .withColumn("run", F.count_if(F.col("value") != before).over(in_time))
+        .withColumn("is_stuck", is_stuck)
+        .groupBy("device_id")
         .agg(
-            F.count("*").alias("reading_count"),
-            F.count_if(is_error).alias("error_code_rows"),
-            F.count_if(made_up).alias("made_up_exterior_rows"),
-            is_stuck.alias("is_stuck"),
+            F.sum("rows").alias("reading_count"),
+            F.sum("errors").alias("error_code_rows"),
+            F.sum("made_up").alias("made_up_exterior_rows"),
+            F.some("is_stuck").alias("is_stuck"),
         )
-        .where("error_code_rows > 0 OR is_stuck OR 2 * made_up_exterior_rows > reading_count")
+        .where("error_code_rows > 0 OR is_stuck OR made_up_exterior_rows > 0")
     )
 
 

@@ -56,9 +56,19 @@ def test_alert_outcomes(alerts, readings):
     assert values(accuracy.alert_outcomes(alerts, readings)) == [("a", 4, 3, 2, 4.0)]
 
 
-def test_a_gap_ends_an_episode_and_a_belated_alert_is_no_warning(alerts, readings):
-    assert values(accuracy.heat_episodes(hourly_series(readings, NOW), alerts)) == [
-        ("a", NOW, 2, 31.0, at(-3)),
-        ("a", at(6), 1, 29.0, None),
-        ("a", at(8), 1, 30.0, None),
+def test_a_spell_ends_at_a_cool_hour_or_a_long_gap_and_is_judged_only_within_the_log(spark):
+    temps = {-20: 29, 0: 30, 5: 31, 10: 29, 11: 20, 12: 33, 19: 28, 40: 30}
+    rows = frame(spark, "readings", [reading("a", at(hour), temp) for hour, temp in temps.items()])
+    # The first alert foretells an unobserved hour of a spell, and the second comes too late.
+    sent = [
+        {"device_id": "a", "published_at": at(published), "forecast_for": at(due).isoformat()}
+        for published, due in [(-3, 3), (20, 12)]
+    ]
+    log = frame(spark, "device_id STRING, published_at TIMESTAMP, forecast_for STRING", sent)
+    assert values(accuracy.heat_episodes(hourly_series(rows, NOW), log)) == [
+        ("a", at(-20), at(-20), 1, 29.0, None, "unknown"),
+        ("a", NOW, at(10), 3, 31.0, at(-3), "warned"),
+        ("a", at(12), at(12), 1, 33.0, None, "missed"),
+        ("a", at(19), at(19), 1, 28.0, None, "missed"),
+        ("a", at(40), at(40), 1, 30.0, None, "unknown"),
     ]

@@ -41,6 +41,17 @@ def test_each_kind_of_sensor_fault_is_found(spark):
     assert values(faults) == [("no probe", 1, 0, 1, False), ("stuck", 3, 1, 0, True)]
 
 
+def test_faults_in_only_a_part_of_the_window_are_found(spark):
+    rows = [reading("got stuck", at(days=day), min(day + 40.0, 20.0)) for day in range(-29, 0)]
+    rows += [reading("flickers", at(step / 2), 20.0 + step % 2) for step in range(-100, 0)]
+    for hour in range(20):
+        firmware, offset = ("old", 5) if hour < 9 else ("new", 5 if hour == 15 else 2)
+        more = {"temp_exterior_c": float(hour + offset), "firmware_version": firmware}
+        rows.append(reading("updated", at(hour), float(hour), **more))
+    faults = monitoring.sensor_faults(frame(spark, "readings", rows))
+    assert values(faults) == [("got stuck", 29, 0, 0, True), ("updated", 20, 0, 9, False)]
+
+
 def test_registry_mismatches_go_by_the_last_named_owner(spark):
     named = {"fine": ["bo", "ana", ""], "moved": ["ana", "bo", None], "stray": [None]}
     rows = [
