@@ -1,9 +1,9 @@
 """Per-key work that depends on order, safe when one key holds a large share of the rows.
 
 A plain window sends all rows of a key to one task. Picks and top-k avoid that by reducing inside
-each input partition first. ``lead`` and ``running_count`` must see every row, so they cut the few
-crowded keys into ordered slices and hand a small summary from slice to slice. Their ``order``
-must be complete: rows that tie in it have to be copies of each other.
+each input partition first. ``lead``, ``running_count`` and ``carry_forward`` must see every row, so
+they cut the few crowded keys into ordered slices and hand a small summary from slice to slice.
+Their ``order`` must be complete: rows that tie in it have to be copies of each other.
 """
 
 import math
@@ -111,6 +111,27 @@ def running_count(rows: DataFrame, key: str, order: Order, counted: Column, name
     return _by_crowding(rows, key, order, in_one_piece, in_slices)
 
 
+def carry_forward(rows: DataFrame, key: str, order: Order, name: str) -> DataFrame:
+    """Fill each null of column ``name`` with the key's last value before it, if there is one."""
+
+    def last_so_far(partition: Sequence[str], ordering: Order, until: int) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*ordering)
+        return F.last(name, True).over(window.rowsBetween(Window.unboundedPreceding, until))
+
+    def in_one_piece(whole: DataFrame) -> DataFrame:
+        return whole.withColumn(name, last_so_far([key], order, 0))
+
+    def in_slices(sliced: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order))
+        local = sliced.withColumns({name: last_so_far([key, "_slice"], order, 0), "_place": place})
+        ends = local.groupBy(key, "_slice").agg(F.max_by(name, "_place").alias(name))
+        handed = ends.select(key, "_slice", last_so_far([key], ["_slice"], -1).alias("_before"))
+        filled = local.join(handed, [key, "_slice"]).withColumn(name, F.coalesce(name, "_before"))
+        return filled.drop("_place", "_before")
+
+    return _by_crowding(rows, key, order, in_one_piece, in_slices)
+
+
 def _by_crowding(
     rows: DataFrame,
     key: str,

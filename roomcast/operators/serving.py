@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from roomcast.execution import fits_a_broadcast, for_hot_keys, pin, time_bounds
 from roomcast.functions.times import event_date, shift_hours
 from roomcast.operators import reads
-from roomcast.operators.ordered import earliest, greatest_per_key, running_count, top_per_key
+from roomcast.operators.ordered import (
+    carry_forward,
+    earliest,
+    greatest_per_key,
+    running_count,
+    top_per_key,
+)
 from roomcast.operators.readings import within_span
 
 ADMINISTRATOR = "api-key-user"
@@ -115,11 +121,17 @@ def serve_device_history(requests: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def _of_asked_devices(readings: DataFrame, asked: DataFrame) -> DataFrame:
-    """These rows are read several times, so a join that has to shuffle is made only once."""
-    devices = asked.select("device_id").distinct()
-    if fits_a_broadcast(devices):
-        return readings.join(F.broadcast(devices), "device_id", "left_semi")
-    return pin(readings.join(for_hot_keys(devices, "device_id"), "device_id", "left_semi"))
+    """Each device's readings within the span of its own requests.
+
+    These rows are read several times, so a join that has to shuffle is made only once.
+    """
+    spans = asked.groupBy(F.col("device_id").alias("asked_id")).agg(
+        F.min("window_start").alias("first"), F.max("requested_at").alias("last")
+    )
+    in_span = (F.col("device_id") == F.col("asked_id")) & F.expr("ts BETWEEN first AND last")
+    if fits_a_broadcast(spans):
+        return readings.join(F.broadcast(spans), in_span, "left_semi")
+    return pin(readings.join(for_hot_keys(spans, "asked_id"), in_span, "left_semi"))
 
 
 def _parameter(name: str, default: int, most: int) -> Column:
@@ -137,13 +149,9 @@ def _newest_readings(asked: DataFrame, readings: DataFrame) -> DataFrame:
     request_events = asked.select(
         "device_id", F.col("requested_at").alias("ts"), F.struct("*").alias("request")
     )
-    timeline = running_count(
-        readings.unionByName(request_events, allowMissingColumns=True),
-        key="device_id",
-        order=[F.desc("ts"), F.desc_nulls_first("reading_id"), "request.request_id"],
-        counted=F.isnull("request"),
-        name="number",
-    )
+    events = readings.unionByName(request_events, allowMissingColumns=True)
+    order = [F.desc("ts"), F.desc_nulls_first("reading_id"), "request.request_id"]
+    timeline = pin(running_count(events, "device_id", order, F.isnull("request"), "number"))
     number, skipped = F.col("number"), F.col("skipped")
     numbered = timeline.where(F.isnull("request")).withColumn("block", _block(number))
     probes = (
@@ -153,8 +161,13 @@ def _newest_readings(asked: DataFrame, readings: DataFrame) -> DataFrame:
             "block", F.explode(F.sequence(_block(skipped + 1), _block(skipped + F.col("limit"))))
         )
     )
+    block = ["device_id", "block"]
+    if fits_a_broadcast(probes):
+        probes = F.broadcast(probes)
+    elif fits_a_broadcast(probed := probes.select(block).distinct()):
+        numbered = numbered.join(F.broadcast(probed), block, "left_semi")
     return (
-        probes.join(numbered, ["device_id", "block"])
+        probes.join(numbered, block)
         .where((number - skipped).between(1, F.col("limit")))
         .withColumn("row_no", (number - skipped).cast("int"))
     )
@@ -169,26 +182,22 @@ def serve_latest_prediction(
 ) -> DataFrame:
     """For each permitted request, the first hour of the device's newest run at that time.
 
-    A run is cut down to that hour and to the period in which it was the newest, so that a request
-    matches at most one row. A request from before the first run gets nulls.
+    Runs, cut down to that hour, go on one timeline with the requests, and each is carried forward
+    to the requests that follow it. A request from before the first run gets nulls.
     """
-    runs = greatest_per_key(
-        predictions.select("device_id", *reads.PREDICTION_COLUMNS),
-        ["device_id", "created_at"],
-        [earliest("prediction_hour")],
-    )
-    next_run = F.lead("created_at").over(Window.partitionBy("device_id").orderBy("created_at"))
-    periods = runs.withColumn("next_run", next_run).withColumnRenamed("device_id", "run_device")
-    periods = for_hot_keys(periods, "run_device")
-    asked_at = F.col("requested_at")
-    in_period = (asked_at >= F.col("created_at")) & (
-        F.isnull("next_run") | (asked_at < F.col("next_run"))
-    )
-    return (
-        _permitted(requests, "prediction_latest", devices)
-        .join(periods, (F.col("device_id") == F.col("run_device")) & in_period, "left")
-        .select("request_id", "device_id", *reads.PREDICTION_COLUMNS)
-    )
+    first, last = time_bounds(_route(requests, "prediction_latest"), "requested_at", "requested_at")
+    # Of all the runs before the first request only the newest matters, so they share one moment.
+    dated = predictions.where(F.col("created_at") <= last).select(
+        "device_id",
+        F.greatest("created_at", first).alias("requested_at"),
+        F.struct(*reads.PREDICTION_COLUMNS).alias("run"),
+    )
+    rank = ["run.created_at", earliest("run.prediction_hour")]
+    runs = greatest_per_key(dated, ["device_id", "requested_at"], rank)
+    asked = _permitted(requests, "prediction_latest", devices)
+    events = pin(asked.unionByName(runs, allowMissingColumns=True))
+    timeline = carry_forward(events, "device_id", ["requested_at", "request_id"], "run")
+    return timeline.where(F.isnotnull("request_id")).select("request_id", "device_id", "run.*")
 
 
 def serve_upcoming_predictions(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from roomcast.execution import BROADCAST_SETTING, pin
 from roomcast.operators import notifications, registry, serving, uploads
-from tests.building import NOW, frame, reading
+from roomcast.operators.ordered import CROWD_SETTING
+from tests.building import NOW, frame, reading, values
 
 
 @pytest.fixture
@@ -55,18 +56,19 @@ def test_a_much_asked_user(split_joins, requests, devices):
     assert split_joins(served) == ["target_id"]
 
 
-@pytest.mark.parametrize(
-    ("serve", "route"),
-    [
-        (serving.serve_latest_prediction, "prediction_latest"),
-        (serving.serve_upcoming_predictions, "prediction_today"),
-    ],
-)
-def test_a_much_asked_device(spark, split_joins, requests, devices, serve, route):
+def test_a_much_asked_device(spark, split_joins, requests, devices, setting):
     rows = [{"device_id": name, "prediction_hour": NOW, "created_at": NOW} for name in "ab"]
-    served = serve(requests(route, "a"), devices, frame(spark, "prediction_runs", rows))
+    runs = frame(spark, "prediction_runs", rows)
+    served = serving.serve_upcoming_predictions(requests("prediction_today", "a"), devices, runs)
     assert split_joins(served) == ["device_id", "target_id"]
 
+    # This read has no join with the runs. Its timeline is cut into slices instead.
+    setting(CROWD_SETTING, "4000")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    served = serving.serve_latest_prediction(requests("prediction_latest", "a"), devices, runs)
+    tasks = served.where(F.col("created_at") == NOW).groupBy(F.spark_partition_id()).count()
+    assert sum(sizes := values(tasks, "count")) == 8000 and max(sizes) < 6000
+
 
 def test_a_device_with_many_readings(split_joins, crowd, devices):
     readings = crowd("reading_id", **reading("a", NOW, 36.0))

@@ -3,8 +3,10 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from roomcast.execution import BROADCAST_SETTING
+from roomcast.operators.ordered import CROWD_SETTING
 from roomcast.plans import sql
 from roomcast.plans.catalog import QUERIES
 from roomcast.sources.inputs import INPUT_SCHEMAS
@@ -27,7 +29,23 @@ def empty_data_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def run_query(spark, request):
+def written_plans():
+    """The plan of each frame that is written. One that pairs all rows fails its query."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments):
+        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+        assert "Cartesian" not in plan and "NestedLoop" not in plan
+        plans.append(plan)
+        write(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def run_query(spark, request, written_plans):
     """A query's DataFrame and rows. A test's selected cases run side by side, to save time."""
     futures = {}
 
@@ -105,6 +123,21 @@ def test_joins_work_when_no_side_is_small(spark, data_dir, name, setting, capsys
     assert_same_rows(result, run_sql(STATEMENTS[name], data_dir))
 
 
+@pytest.mark.parametrize("name", ["serve_device_history", "serve_latest_prediction"])
+def test_requests_meet_their_rows_on_one_timeline(spark, data_dir, name, written_plans, capsys):
+    written_plans.clear()
+    QUERIES[name](spark, data_dir).explain()
+    steps = "\n".join([*written_plans, capsys.readouterr().out]).splitlines()
+    assert sum("Window [" in step for step in steps) == 1
+    assert not [step for step in steps if "Join" in step and "created_at" in step]
+
+
+@pytest.mark.parametrize("name", ["serve_device_history", "serve_latest_prediction"])
+def test_timelines_give_the_same_rows_in_slices(spark, odd_data_dir, name, setting):
+    setting(CROWD_SETTING, "20")
+    assert_same_rows(QUERIES[name](spark, odd_data_dir), run_sql(STATEMENTS[name], odd_data_dir))
+
+
 @pytest.mark.parametrize("name", ["temperature_training_set", "readings_with_weather"])
 def test_readings_meet_small_weather_without_a_shuffle(spark, data_dir, name, setting, capsys):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
