@@ -22,6 +22,7 @@ from roomcast.sources.warehouse import (
 
 SCORING_INTERVAL = timedelta(hours=6)
 MODEL_TABLES = {TEMPERATURE: TEMPERATURE_MODEL, RISE: RISE_MODEL}
+_TASKS = TEMPERATURE, RISE
 
 
 def train_model(
@@ -79,7 +80,8 @@ def catch_up(
     """Replay the runs due every six hours from ``first`` to ``last``, and return the new rows.
 
     A run uses the models of the UTC midnight before it, and each step sees only the data stamped by
-    its own time. Stored runs are skipped, so the job can be restarted.
+    its own time. These models are not saved, so the live ones stay as they are. Stored runs are
+    skipped, so the job can be restarted.
     """
 
     def known_at(moment: datetime) -> tuple[DataFrame, DataFrame]:
@@ -90,8 +92,8 @@ def catch_up(
     ]
     written = []
     for midnight, runs in groupby(_unfinished_runs(due, warehouse), key=_midnight_before):
-        train_models(*known_at(midnight), warehouse, midnight)
-        if models := _saved_models(warehouse):
+        fits = (partial(regression.train, task, *known_at(midnight), midnight) for task in _TASKS)
+        if all(models := concurrently(warehouse.spark, fits)):
             scored = (regression.predict_day_ahead(*known_at(run), *models, run) for run in runs)
             written += warehouse[PREDICTIONS].append(reduce(DataFrame.unionByName, scored))
     return warehouse[PREDICTIONS].read_folders(written)

@@ -163,6 +163,7 @@ def test_catching_up_sees_no_later_data_and_resumes_after_a_stop(inputs, warehou
     jobs.catch_up(*inputs, warehouse, at(-21), at(-15))
     resumed = jobs.catch_up(*inputs, warehouse, at(-21), at(-4))
     assert set(values(resumed, "created_at")) == {at(-9)}
+    assert jobs.load_model(TEMPERATURE, warehouse) is None
 
     stored = to_pandas(warehouse[PREDICTIONS].read())
     for run, midnight in [(at(-21), at(-39)), (at(-15), at(-15)), (at(-9), at(-15))]:
