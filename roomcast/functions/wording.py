@@ -76,9 +76,9 @@ def advice_text(temp: Column, local_time: Column) -> Column:
     return F.format_string("%s tu casa estará a %s°C. %s", when, shortest_text(temp), advice(temp))
 
 
-def fits_a_notification(text: Column) -> Column:
-    """Whether generated text keeps to the prompt's limit of thirty words, on one line."""
-    return (F.regexp_count(text, F.lit(r"\S+")) <= 30) & ~text.contains("\n")
+def is_too_long(text: Column) -> Column:
+    """Whether a text exceeds the prompt's limit of thirty words."""
+    return F.regexp_count(text, F.lit(r"\S+")) > 30
 
 
 def prompt_text(

@@ -19,7 +19,8 @@ ALERT_SCHEMA = """
     device_id VARIANT, predicted_temp VARIANT, feels_like VARIANT, forecast_for VARIANT,
     user_id VARIANT"""
 
-# Takes the GENERATOR_FIELDS of one alert and returns its text. It runs on the executors.
+# Takes the GENERATOR_FIELDS of one alert and returns its text. It runs on the executors. If it also
+# has a method ``generate_many``, that is given whole lists of alerts instead.
 TextGenerator = Callable[[Mapping[str, Any]], str | None]
 
 GENERATOR_FIELDS = (
@@ -124,7 +125,7 @@ def with_prompts(alerts: DataFrame) -> DataFrame:
 def compose_bodies(
     alerts: DataFrame, generate: TextGenerator | None = None, fallback: str = wording.FALLBACK_BODY
 ) -> DataFrame:
-    """Add ``notification_body`` and ``used_fallback``.
+    """Add ``notification_body``, ``used_fallback`` and the ``generator_error``, if any.
 
     The fallback sentence stands in where there is no generator, or where it raises or returns no
     text. One alert's failure never affects another.
@@ -132,45 +133,58 @@ def compose_bodies(
     text = F.col("_draft")
     body = F.coalesce(text, wording.fallback_text(F.col("predicted_temp"), fallback))
     return _with_drafts(with_prompts(alerts) if generate else alerts, generate).select(
-        *alerts.columns, body.alias("notification_body"), text.isNull().alias("used_fallback")
+        *alerts.columns,
+        body.alias("notification_body"),
+        text.isNull().alias("used_fallback"),
+        "generator_error",
     )
 
 
 def write_advice(alerts: DataFrame, generate: TextGenerator | None) -> DataFrame:
     """Add a short ``notification_body`` with one concrete action, and whom it is ``written_by``.
 
-    A language ``model`` may fail or ramble, so a ``template`` stands in for any text that does not
-    fit a notification, and for all of them if there is no generator.
+    Whatever a language ``model`` writes is kept, on one line, and marked if it ``is_too_long``. A
+    ``template`` stands in where it fails or stays silent, and everywhere if there is no generator.
     """
-    text = F.col("_draft")
-    fits = wording.fits_a_notification(text)
+    text = F.regexp_replace("_draft", r"\s+", " ")
     template = wording.advice_text(F.col("predicted_temp"), F.col("local_time"))
     return (
         _with_drafts(with_prompts(alerts), generate)
-        .withColumn("notification_body", F.when(fits, text).otherwise(template))
-        .withColumn("written_by", F.when(fits, "model").otherwise("template"))
+        .withColumn("notification_body", F.coalesce(text, template))
+        .withColumn("written_by", F.when(text.isNull(), "template").otherwise("model"))
+        .withColumn("is_too_long", wording.is_too_long(F.col("notification_body")))
         .drop("_draft")
     )
 
 
 def _with_drafts(prompted: DataFrame, generate: TextGenerator | None) -> DataFrame:
     if generate is None:
-        return prompted.withColumn("_draft", F.lit(None).cast("string"))
+        nothing = F.lit(None).cast("string")
+        return prompted.withColumns({"_draft": nothing, "generator_error": nothing})
     generated = prompted.withColumn("_draft", _as_udf(generate)(F.struct(*GENERATOR_FIELDS)))
-    return generated.withColumn("_draft", first_filled(strip("_draft")))
+    parts = {"_draft": first_filled(strip("_draft.text")), "generator_error": F.col("_draft.error")}
+    return generated.withColumns(parts)
 
 
 def _as_udf(generate: TextGenerator) -> Callable[[Column], Column]:
-    def attempt(alert: Mapping[str, Any]) -> str | None:
+    many = getattr(generate, "generate_many", None)
+
+    def attempt(alerts: list[dict]) -> list[tuple[str | None, str | None]]:
+        """Texts and errors. A batch that fails is tried in halves, down to the alert at fault."""
         try:
-            text = generate(alert)
-        except Exception:
-            return None
-        return text if isinstance(text, str) else None
-
-    @F.pandas_udf("string")
-    def generated(alerts: pd.DataFrame) -> pd.Series:
-        return pd.Series([attempt(alert) for alert in alerts.to_dict("records")], dtype=object)
+            texts = zip(alerts, many(alerts) if many else map(generate, alerts), strict=True)
+            return [(text if isinstance(text, str) else None, None) for _, text in texts]
+        except Exception as error:
+            if half := len(alerts) // 2:
+                return attempt(alerts[:half]) + attempt(alerts[half:])
+            return [(None, repr(error))]
+
+    @F.pandas_udf("text STRING, error STRING")
+    def generated(alerts: pd.DataFrame) -> pd.DataFrame:
+        rows = alerts.to_dict("records")
+        batches = [rows] if many and rows else [[row] for row in rows]
+        outcomes = [outcome for batch in batches for outcome in attempt(batch)]
+        return pd.DataFrame(outcomes, columns=["text", "error"], dtype=object)
 
     return generated.asNondeterministic()
 

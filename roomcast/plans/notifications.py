@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roomcast.functions.wording import PUSH_MESSAGE_SCHEMA
 from roomcast.jobs import notifications as jobs
 from roomcast.operators import notifications
-from roomcast.operators.alerts import MESSAGE_FIELDS
+from roomcast.operators.alerts import MESSAGE_FIELDS, as_deliveries
 from roomcast.operators.notifications import TextGenerator
 from roomcast.plans.clocks import MODEL_TIME, SENSOR_TIME
 from roomcast.sources.inputs import Dataset
@@ -58,7 +58,8 @@ def generated_notification_text(spark: SparkSession, data_dir: str) -> DataFrame
     name = spark.conf.get(GENERATOR_SETTING, None)
     alerts = notifications.valid_alerts(Dataset(spark, data_dir)["alert_messages"]).distinct()
     worded = notifications.write_advice(alerts, pkgutil.resolve_name(name) if name else None)
-    return worded.select("message_id", "device_id", "severity", "notification_body", "written_by")
+    written = "notification_body", "written_by", "is_too_long", "generator_error"
+    return worded.select("message_id", "device_id", "severity", *written)
 
 
 def build_push_messages(
@@ -95,20 +96,23 @@ def forecasts_to_notifications(
 ) -> DataFrame:
     """Take stored forecasts through alerts to the log; returns whom each alert reached.
 
-    The outcome is ``sent`` or ``no_token``, or ``invalid`` for a device whose id is empty.
+    The outcome is ``invalid`` if the alert's message fails validation, as it does for an empty
+    device id, and else ``sent`` or ``no_token``.
     """
     data = Dataset(spark, data_dir)
     alerts, sent = jobs.forecasts_to_notifications(
         data["forecast_runs"], data["app_users"], data["devices"], Warehouse.scratch(spark), as_of
     )
     fields = MESSAGE_FIELDS["first_breach"]
+    statuses = notifications.decode_alerts(as_deliveries(alerts)).select("message_id", "status")
     outcome = (
-        F.when(F.isnotnull("notification_title"), "sent")
-        .when(F.isnull("push_token"), "no_token")
-        .otherwise("invalid")
+        F.when(F.col("status") != "ok", "invalid")
+        .when(F.isnotnull("notification_title"), "sent")
+        .otherwise("no_token")
     )
     return (
-        alerts.select(*fields)
+        alerts.select("message_id", *fields)
+        .join(statuses, "message_id")
         .join(resolve_push_targets(spark, data_dir), "device_id", "left")
         .join(sent.select("device_id", *_WORDING), "device_id", "left")
         .select(*fields, "user_id", "push_token", outcome.alias("outcome"), *_WORDING)
