@@ -17,6 +17,7 @@ from roomcast.jobs import (
     hourly,
     ingest,
     notifications,
+    pipeline,
     predictions,
     registry,
     weather,
@@ -27,7 +28,7 @@ from roomcast.operators.series import hourly_series
 from roomcast.plans.catalog import QUERIES
 from roomcast.session import build_session
 from roomcast.sources.inputs import Dataset, read_input, stream_input
-from roomcast.sources.warehouse import FORECASTS, HISTORY, REGISTRY, TABLES, USERS, Warehouse
+from roomcast.sources.warehouse import FORECASTS, HISTORY, TABLES, USERS, Warehouse
 from roomcast.streaming import alerts as alert_streams
 from roomcast.streaming import ingest as ingest_streams
 from roomcast.streaming import readings as reading_streams
@@ -53,6 +54,7 @@ OPTIONS = {
     "threshold": {"type": float, "help": "degrees Celsius from which a forecast is hot"},
     "like": {"help": "LIKE pattern of device ids"},
     "days": {"type": int, "help": "days to keep"},
+    "small_bytes": {"type": int, "help": "size below which a file counts as small"},
     "every": {"help": "interval such as '30 seconds'; without it the stream stops once caught up"},
     "generator": {"type": pkgutil.resolve_name, "help": "text generator, as module:function"},
     "keep_owner": {"action": "store_true", "help": "let no payload erase a device's owner"},
@@ -118,7 +120,7 @@ def ingest_uploads(warehouse: Warehouse, bucket: str) -> None:
 
 @command
 def load_batch_files(warehouse: Warehouse, bucket: str, lenient: bool = False) -> None:
-    """Load the batch files that have not been loaded yet."""
+    """Load new batch files into the batch table and the history."""
     files.load_batch_folder(bucket, warehouse, strict=not lenient)
 
 
@@ -185,12 +187,18 @@ def forecast(warehouse: Warehouse, as_of: datetime) -> None:
     forecasts.replace_forecasts(warehouse, as_of)
 
 
+@command
+def ingest_and_forecast(warehouse: Warehouse, source: str, bucket: str, as_of: datetime) -> None:
+    """Ingest payloads and all uploaded files, and then train and forecast from the history."""
+    pipeline.ingest_to_forecasts(warehouse.spark, source, bucket, warehouse.root, as_of)
+
+
 @command
 def check_new_forecasts(
     warehouse: Warehouse, as_of: datetime, threshold: float = NEAREST_THRESHOLD_C
 ) -> None:
     """Alert owners whose nearest forecast since the stored cursor is hot."""
-    stored, devices = warehouse[FORECASTS].read(), warehouse[REGISTRY].read()
+    stored, devices = warehouse[FORECASTS].read(), registry.current_devices(warehouse)
     alerts.check_new_forecasts(stored, devices, warehouse, as_of, threshold)
 
 
@@ -209,7 +217,7 @@ def check_fresh_forecasts(
 @command
 def notify(warehouse: Warehouse, as_of: datetime, generator: TextGenerator | None = None) -> None:
     """Send and log the published alerts that have not been sent yet."""
-    contacts = warehouse[USERS].read(), warehouse[REGISTRY].read()
+    contacts = warehouse[USERS].read(), registry.current_devices(warehouse)
     notifications.notify_from_outbox(*contacts, warehouse, as_of, generator)
 
 
@@ -218,7 +226,7 @@ def forecast_and_notify(
     warehouse: Warehouse, as_of: datetime, generator: TextGenerator | None = None
 ) -> None:
     """Run hourly view, training, forecast, alerts and notifications in one go."""
-    contacts = warehouse[USERS].read(), warehouse[REGISTRY].read()
+    contacts = warehouse[USERS].read(), registry.current_devices(warehouse)
     notifications.readings_to_notifications(
         *_readings_and_weather(warehouse), *contacts, warehouse, as_of, generator
     )
@@ -239,9 +247,9 @@ def expire_readings(
 
 
 @command
-def compact(warehouse: Warehouse, table: str) -> None:
-    """Gather the days of a table that many small writes have scattered."""
-    history.compact(warehouse[TABLES[table]])
+def compact(warehouse: Warehouse, table: str, small_bytes: int = history.SMALL_FILE_BYTES) -> None:
+    """Gather the small files that many appends have left in a table."""
+    history.compact(warehouse[TABLES[table]], small_bytes)
 
 
 @command
@@ -307,13 +315,6 @@ def stream_hourly_table(
     ).awaitTermination()
 
 
-@command
-def stream_closed_hours(warehouse: Warehouse, source: str, every: str | None = None) -> None:
-    """Append each device-hour once it is two hours old."""
-    readings = stream_input(warehouse.spark, "readings", source)
-    reading_streams.append_closed_hours(readings, warehouse, every=every).awaitTermination()
-
-
 @command
 def stream_unique_readings(warehouse: Warehouse, source: str, every: str | None = None) -> None:
     """Pass on each device's reading for an instant once."""
@@ -331,7 +332,7 @@ def stream_alerts(
     """Check each forecast run as it lands."""
     runs = stream_input(warehouse.spark, "forecast_runs", source)
     alert_streams.check_forecast_runs(
-        runs, warehouse[REGISTRY].read, warehouse, threshold, every
+        runs, lambda: registry.current_devices(warehouse), warehouse, threshold, every
     ).awaitTermination()
 
 
@@ -345,7 +346,7 @@ def stream_notifications(
 ) -> None:
     """Send and log a notification for each delivered alert."""
     deliveries = stream_input(warehouse.spark, "alert_messages", source)
-    contacts = warehouse[USERS].read, warehouse[REGISTRY].read
+    contacts = warehouse[USERS].read, lambda: registry.current_devices(warehouse)
     alert_streams.notify(
         deliveries, *contacts, warehouse, not named_user_only, generator, every
     ).awaitTermination()

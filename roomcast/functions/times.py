@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 HOME_ZONE = "America/La_Paz"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_FIRST_SECOND = int(datetime(1, 1, 1, tzinfo=UTC).timestamp())
-_LAST_SECOND = int(datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC).timestamp())
+# Spark counts microseconds in 64 bits. A day is left over for moving between zones.
+_FURTHEST_SECOND = 2**63 // 10**6 - 86400
 
 _ISO_LOCAL = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
 _ISO_OFFSET = r"Z|[+-]\d\d(:?\d\d)?"
@@ -26,7 +26,7 @@ def hour_number(ts: Column | str) -> Column:
 
 def hour_start(number: Column) -> Column:
     """The instant at which a numbered hour starts; the inverse of ``hour_number``."""
-    return F.timestamp_seconds(number * 3600)
+    return F.timestamp_seconds(number.cast("bigint") * 3600)
 
 
 def hour_bucket(ts: Column | str) -> Column:
@@ -60,8 +60,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def from_epoch(seconds: Column) -> Column:
-    """Epoch seconds as an instant; null outside the years 1 to 9999."""
-    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(seconds))
+    """Epoch seconds as an instant; null beyond the 292,000 years that Spark can hold."""
+    fits = seconds.between(-_FURTHEST_SECOND, _FURTHEST_SECOND)
+    return F.when(fits, F.timestamp_seconds(seconds))
 
 
 def from_iso(text: Column) -> Column:

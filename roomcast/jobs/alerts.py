@@ -9,21 +9,24 @@ from roomcast.execution import small_frame
 from roomcast.functions.times import from_micros
 from roomcast.operators import alerts
 from roomcast.operators.alerts import BREACH_THRESHOLD_C, NEAREST_THRESHOLD_C
+from roomcast.sources.table import TableSpec
 from roomcast.sources.warehouse import ALERT_CURSOR, ALERT_OUTBOX, Warehouse
 
 _ALERT_KEY = ["rule", "device_id", "generated_at"]
 
 
-def read_cursor(warehouse: Warehouse) -> datetime | None:
-    """The newest forecast run that has been checked, if any."""
-    row = warehouse[ALERT_CURSOR].read().select(F.unix_micros("last_processed_at")).first()
+def read_cursor(warehouse: Warehouse, table: TableSpec = ALERT_CURSOR) -> datetime | None:
+    """How far a job has come, if it has run; by default, the newest forecast run checked."""
+    row = warehouse[table].read().select(F.unix_micros("last_processed_at")).first()
     return from_micros(row[0]) if row else None
 
 
-def store_cursor(warehouse: Warehouse, cursor: datetime, as_of: datetime) -> None:
-    """Record that all runs up to ``cursor`` have been checked."""
+def store_cursor(
+    warehouse: Warehouse, cursor: datetime, as_of: datetime, table: TableSpec = ALERT_CURSOR
+) -> None:
+    """Record that everything up to ``cursor`` has been handled."""
     columns = "last_processed_at TIMESTAMP, updated_at TIMESTAMP"
-    warehouse[ALERT_CURSOR].replace(small_frame(warehouse.spark, [(cursor, as_of)], columns))
+    warehouse[table].replace(small_frame(warehouse.spark, [(cursor, as_of)], columns))
 
 
 def check_new_forecasts(

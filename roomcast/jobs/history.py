@@ -1,17 +1,18 @@
 """Upkeep of day-partitioned tables. Each job leaves the days it has no business with untouched."""
 
-from collections import Counter
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from roomcast.operators.readings import conform_readings
-from roomcast.sources.table import Table, folder_day
+from roomcast.sources.table import DAY, Table, folder_day
 from roomcast.sources.warehouse import HISTORY, Warehouse
 
 RETENTION_DAYS = 365
 TEST_DEVICES = "device-%"
+SMALL_FILE_BYTES = 32 * 2**20
 
 
 def append_readings(readings: DataFrame, warehouse: Warehouse, shape: str = "wide") -> None:
@@ -24,7 +25,7 @@ def purge_devices(warehouse: Warehouse, like: str = TEST_DEVICES) -> set[str]:
     history = warehouse[HISTORY]
     matches = F.col("device_id").like(like)
     if days := history.days_of(history.read().where(matches)):
-        history.rewrite(lambda readings: readings.where(~matches), days)
+        history.rewrite(lambda readings: readings.where(~matches), history.folders(days))
     return days
 
 
@@ -37,9 +38,36 @@ def expire_readings(warehouse: Warehouse, as_of: datetime, days: int = RETENTION
     return set(map(folder_day, expired))
 
 
-def compact(table: Table) -> set[str]:
-    """Gather each day that several writes have scattered into few sorted files; returns those."""
-    writes_by_day = Counter(map(folder_day, table.folders()))
-    if days := {day for day, writes in writes_by_day.items() if writes > 1}:
-        table.rewrite(lambda rows: rows, days)
-    return days
+def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> set[str]:
+    """Gather small files until each day has one at most, and return the days rewritten.
+
+    New files are sorted, and aim at two to four times ``small_bytes``. Rows shrink when they are
+    gathered, so a day whose new files come out small goes round once more.
+    """
+    rewritten = set()
+    while scattered := _scattered_days(table, small_bytes):
+        if whole := [name for day in scattered if day.n_files < 2 for name in day.folders]:
+            table.rewrite(partial(_one_file_per_day, table), whole, as_is=True)
+        for day in scattered:
+            if day.n_files >= 2:
+                table.rewrite(partial(_equal_files, table, day.n_files), day.folders, as_is=True)
+            rewritten.add(folder_day(day.folders[0]))
+    return rewritten
+
+
+def _scattered_days(table: Table, small_bytes: int) -> list[Row]:
+    """For each day with several small files, the folders that hold them and the files to make."""
+    totals = F.count_if(F.col("size") < small_bytes).alias("small"), F.sum("size").alias("size")
+    folders = table.files().groupBy(DAY, "folder").agg(*totals, F.count("*").alias("files"))
+    n_files = F.least(F.floor(F.sum("size") / (2 * small_bytes)), F.sum("files") - 1)
+    plan = F.collect_list("folder").alias("folders"), n_files.alias("n_files")
+    days = folders.where("small > 0").groupBy(DAY).agg(F.sum("small").alias("small"), *plan)
+    return days.where("small > 1").select("folders", "n_files").collect()
+
+
+def _one_file_per_day(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.repartition(DAY) if table.spec.day_of else rows.repartition(1)
+
+
+def _equal_files(table: Table, n_files: int, rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange(n_files, *table.spec.sort_by, F.xxhash64(*table.schema.names))

@@ -36,7 +36,12 @@ def hourly_from_raw_inputs(payloads: DataFrame, responses: DataFrame, warehouse:
 
 
 def start_hourly_totals(readings: DataFrame, warehouse: Warehouse) -> None:
-    """Fill the table of hourly totals from the history, unless it has been started already."""
+    """Fill the table of hourly totals from the history, unless it has been started already.
+
+    Rows from batch files are left to the backfill, which would otherwise count them again.
+    """
+    if "source_shape" in readings.columns:
+        readings = readings.where(~F.col("source_shape").eqNullSafe("batch"))
     if not warehouse[HOURLY_TOTALS].folders():
         warehouse[HOURLY_TOTALS].append(hourly.hourly_totals(readings))
 
@@ -52,7 +57,8 @@ def backfill_hourly_totals(warehouse: Warehouse) -> DataFrame:
     late_totals = hourly.hourly_totals(late.withColumnRenamed("value", "temp_interior_c"))
 
     before = totals.folders()
-    if last_load := new_loads.agg(F.max("load_number")).first()[0]:
+    (last_load,) = new_loads.agg(F.max("load_number")).first()
+    if last_load is not None:
         totals.merge(late_totals, hourly.add_totals, Batch(source.spec.name, last_load))
 
     days = {folder_day(folder) for folder in {*totals.folders()} - {*before}}

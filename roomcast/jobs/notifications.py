@@ -9,9 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomcast.execution import cached
 from roomcast.functions.json_values import encode_json
+from roomcast.functions.times import from_micros
 from roomcast.functions.wording import push_message
-from roomcast.jobs.alerts import check_fresh_forecasts
+from roomcast.jobs.alerts import check_fresh_forecasts, read_cursor, store_cursor
 from roomcast.jobs.forecasts import replace_forecasts, train_forecasters
 from roomcast.jobs.hourly import publish_hourly_view
 from roomcast.operators.alerts import as_deliveries
@@ -20,13 +22,15 @@ from roomcast.operators.series import series_input
 from roomcast.sources.table import Batch
 from roomcast.sources.warehouse import (
     ALERT_OUTBOX,
+    EXPIRED_ALERTS,
     FORECASTS,
     NOTIFICATION_LOG,
+    NOTIFIER_CURSOR,
     PUSH_OUTBOX,
     Warehouse,
 )
 
-# Forecasts reach six hours ahead, so an older alert cannot be about an hour still to come.
+# Forecasts reach six hours ahead, so the last run has sent or expired every alert older than this.
 _OUTBOX_LOOKBACK = timedelta(days=1)
 
 
@@ -59,18 +63,24 @@ def notify_from_outbox(
 ) -> None:
     """Send the published alerts whose hour is still to come and that were not sent before.
 
-    This takes the place of a message broker between the alert checks and the notifier.
+    This takes the place of a message broker between the alert checks and the notifier. It resumes
+    from its last run, however long ago, and keeps what was never sent in ``expired_alerts``.
     """
-    since = as_of - _OUTBOX_LOOKBACK
-    published = warehouse[ALERT_OUTBOX].read_since(since).where(F.col("forecast_for") >= as_of)
+    last_run = read_cursor(warehouse, NOTIFIER_CURSOR)
+    since = last_run - _OUTBOX_LOOKBACK if last_run else from_micros(0)
+    published = warehouse[ALERT_OUTBOX].read().where(F.col("published_at") >= since)
     outbox, audit = warehouse[PUSH_OUTBOX], warehouse[NOTIFICATION_LOG]
 
     unsent = published.join(outbox.read_since(since), "message_id", "left_anti")
-    received = valid_alerts(as_deliveries(unsent.dropDuplicates(["message_id"])))
-    worded = notifications(received, users, devices, resolve_owner=True, generate=generate)
-    outbox.append(_as_push_messages(worded, as_of))
+    is_due = F.col("forecast_for") >= as_of
+    with cached(unsent.dropDuplicates(["message_id"])) as unsent:
+        warehouse[EXPIRED_ALERTS].append_new(unsent.where(~is_due), ["message_id"])
+        received = valid_alerts(as_deliveries(unsent.where(is_due)))
+        worded = notifications(received, users, devices, resolve_owner=True, generate=generate)
+        outbox.append(_as_push_messages(worded, as_of))
     unlogged = outbox.read_since(since).join(audit.read_since(since), "message_id", "left_anti")
     audit.append(unlogged.drop("message"))
+    store_cursor(warehouse, as_of, as_of, NOTIFIER_CURSOR)
 
 
 def _as_push_messages(worded: DataFrame, sent_at: datetime) -> DataFrame:

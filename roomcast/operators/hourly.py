@@ -33,11 +33,11 @@ def hourly_totals(readings: DataFrame) -> DataFrame:
     return readings.groupBy("device_id", hour_bucket("ts").alias("hour_ts")).agg(*totals())
 
 
-def add_totals(stored: DataFrame, late: DataFrame) -> DataFrame:
-    """The ``hourly_totals`` of two sets of readings together, from the totals of each."""
+def add_totals(stored: DataFrame, late: DataFrame | None = None) -> DataFrame:
+    """The ``hourly_totals`` of several sets of readings together, from the totals of each."""
     additive = ["reading_count", "temp_count", "temp_sum"]
-    both = stored.select(*HOUR_KEY, *additive).unionByName(late.select(*HOUR_KEY, *additive))
-    summed = both.groupBy(*HOUR_KEY).agg(*(F.sum(name).alias(name) for name in additive))
+    parts = stored if late is None else stored.unionByName(late, allowMissingColumns=True)
+    summed = parts.groupBy(*HOUR_KEY).agg(*(F.sum(name).alias(name) for name in additive))
     return summed.withColumn("temperature_in", F.try_divide("temp_sum", "temp_count"))
 
 

@@ -28,7 +28,7 @@ def merge_actions(devices: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def upsert_device_snapshot(
-    devices: DataFrame, payloads: DataFrame, keep_owner: bool = False
+    devices: DataFrame, payloads: DataFrame, keep_owner: bool | Column = False
 ) -> DataFrame:
     """Write each device's last accepted payload over its telemetry fields, even with nulls.
 
@@ -43,9 +43,8 @@ def upsert_device_snapshot(
         F.struct("temp_interior_c", "temp_exterior_c", "samples_averaged").alias("last_telemetry"),
         F.struct("uptime_s", "wifi_rssi_dbm").alias("diagnostics"),
     )
-    owner = F.struct(stamp.alias("owner_from"), "user_id")
-    if keep_owner:
-        owner = F.when(F.isnotnull("user_id"), owner)
+    sets_owner = F.isnotnull("user_id") | ~F.lit(keep_owner)
+    owner = F.when(sets_owner, F.struct(stamp.alias("owner_from"), "user_id"))
     last = payloads.groupBy("device_id").agg(
         F.max(state).alias("state"), F.max(owner).alias("owner")
     )

@@ -1,39 +1,71 @@
-"""The bucket to which sensors upload newline-delimited JSON, seen as rows of lines.
+"""The bucket to which sensors upload newline-delimited JSON, seen as rows of files and of lines.
 
-A line comes as ``object_path`` (relative to the bucket), ``landed_at`` and ``line``. Files are
-read line by line, so a large one is split over tasks. As everywhere in Spark, files and folders
-whose names start with ``_`` or ``.`` are hidden, and a file of no bytes gives no rows.
+A file comes as ``object_path`` (relative to the bucket), ``landed_at`` and ``size``, whatever its
+name and even if it is empty. Jobs pick the new files from a listing, and only those are opened.
 """
 
-import posixpath
-from collections.abc import Iterator
-from urllib.parse import quote
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from roomcast.execution import spread
 from roomcast.session import tune
+from roomcast.sources import bucket as bucket_module
+from roomcast.sources.bucket import ENTRY_SCHEMA, Bucket, ChangedFolders
 from roomcast.sources.storage import Folder
 
-_TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+SPLIT_BYTES = 32 * 2**20
+_ROWS_PER_BATCH = 5000
 
-# By default a file stream ignores files that are a week older than the newest one it has seen.
-_ANY_FILE_AGE = "36500d"
+cloudpickle.register_pickle_by_value(bucket_module)
 
 
-def read_lines(spark: SparkSession, bucket: str, prefix: str) -> DataFrame:
-    """The lines of all files below ``bucket/prefix``."""
-    text = tune(spark).read.options(**_TEXT_OPTIONS).text(f"{bucket}/{prefix}")
-    return text.select(*_origin(Folder(spark, bucket)), _line("value"))
+def list_files(
+    spark: SparkSession, bucket: str, prefix: str, arrivals: DataFrame | None = None
+) -> DataFrame:
+    """All files below ``bucket/prefix``. Tasks list the subfolders, and no file is opened.
 
+    A file landed when it was last modified. A copied bucket has lost those times, and ``arrivals``
+    can state them instead, as ``object_path`` and ``landed_at``.
+    """
 
-def stream_lines(spark: SparkSession, bucket: str, prefix: str) -> DataFrame:
-    """The lines of each new file below ``bucket/prefix``. A batch always holds whole files."""
-    reader = tune(spark).readStream.schema("value STRING")
-    reader = reader.options(**_TEXT_OPTIONS, maxFileAge=_ANY_FILE_AGE)
-    return reader.text(f"{bucket}/{prefix}").select(*_origin(Folder(spark, bucket)), _line("value"))
+    def below(store: Bucket, path: str, micros: int | None, size: int | None) -> Iterable[tuple]:
+        return store.entries(path, recursive=True) if size is None else [(path, micros, size)]
+
+    start = tune(spark).range(1, numPartitions=1).select(F.lit(prefix))
+    top = visit(start, bucket, Bucket.entries, ENTRY_SCHEMA)
+    files = _files(visit(_dealt(top, "object_path"), bucket, below, ENTRY_SCHEMA))
+    if arrivals is None:
+        return files
+    stated = arrivals.select("object_path", F.col("landed_at").alias("stated"))
+    landed_at = F.coalesce("stated", "landed_at").alias("landed_at")
+    return files.join(stated, "object_path", "left").select("object_path", landed_at, "size")
+
+
+def stream_files(spark: SparkSession, bucket: str, prefix: str) -> DataFrame:
+    """Each new file below ``bucket/prefix``, together with the older ones of its subfolder."""
+    tune(spark).dataSource.register(ChangedFolders)
+    reader = spark.readStream.format(ChangedFolders.name()).schema(ENTRY_SCHEMA)
+    return _files(reader.load(bucket=Folder(spark, bucket).uri, prefix=prefix))
+
+
+def read_lines(files: DataFrame, bucket: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """``object_path``, ``landed_at`` and ``line`` of listed files. Tasks share a large file."""
+
+    def lines(store: Bucket, path: str, micros: int, start: int) -> Iterable[tuple]:
+        return ((path, micros, line) for line in store.lines(path, start, start + split_bytes))
+
+    start = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))).alias("start")
+    splits = files.where("size > 0").select("object_path", F.unix_micros("landed_at"), start)
+    schema = "object_path STRING, micros BIGINT, piece STRING"
+    pieces = visit(_dealt(splits, "object_path", "start"), bucket, lines, schema)
+    return pieces.select("object_path", _landed_at(), _line("piece"))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -42,37 +74,40 @@ def split_lines(files: DataFrame) -> DataFrame:
     return spread(pieces.select("object_path", "landed_at", _line("piece")))
 
 
-def list_files(spark: SparkSession, bucket: str, prefix: str) -> DataFrame:
-    """The path and landing time of all files below ``bucket/prefix``, without opening any."""
-    reader = tune(spark).read.format("binaryFile").option("recursiveFileLookup", "true")
-    return reader.load(f"{bucket}/{prefix}").select(*_origin(Folder(spark, bucket)))
-
-
 def copy_files(files: DataFrame, source: str, target: str, bucket: str) -> None:
     """Copy each file from the path in column ``source`` to that in ``target``, on the executors."""
-    root_uri = quote(Folder(files.sparkSession, bucket).uri, safe=":/@").replace("s3a://", "s3://")
+    visit(_dealt(files.select(source, target), source), bucket, Bucket.copy).count()
+
+
+def visit(
+    rows: DataFrame, bucket: str, action: Callable[..., Iterable | None], schema: str = "none INT"
+) -> DataFrame:
+    """The rows, if any, that ``action`` returns when tasks call it with the bucket and each row."""
+    uri, layout = Folder(rows.sparkSession, bucket).uri, to_arrow_schema(StructType.fromDDL(schema))
+
+    def visit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = Bucket(uri)
+        given = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        results = (result for row in given for result in action(store, *row) or ())
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), layout)
+
+    return rows.mapInArrow(visit_partition, schema)
 
-    def copy_partition(rows: Iterator[Row]) -> None:
-        store, root = FileSystem.from_uri(root_uri)
-        for source_path, target_path in rows:
-            store.create_dir(posixpath.dirname(f"{root}/{target_path}"))
-            store.copy_file(f"{root}/{source_path}", f"{root}/{target_path}")
 
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    files.select(source, target).repartition(cores, source).foreachPartition(copy_partition)
+def _dealt(rows: DataFrame, *key: str) -> DataFrame:
+    """A row is small and its file is not, so adaptive execution must not gather these."""
+    spark = rows.sparkSession
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(chosen, spark.sparkContext.defaultParallelism), *key)
 
 
-def _origin(bucket: Folder) -> list[Column]:
-    uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    start = F.length(_without_scheme(F.lit(f"{bucket.uri}/"))) + 1
-    return [
-        F.substr(_without_scheme(uri), start).alias("object_path"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    ]
+def _files(entries: DataFrame) -> DataFrame:
+    return entries.where(F.isnotnull("size")).select("object_path", _landed_at(), "size")
 
 
-def _without_scheme(uri: Column) -> Column:
-    return F.regexp_replace(uri, "^[^:]+:/+", "")
+def _landed_at() -> Column:
+    return F.timestamp_micros("micros").alias("landed_at")
 
 
 def _line(name: str) -> Column:

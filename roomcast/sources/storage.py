@@ -40,14 +40,16 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
-        """Make a new file appear whole. Returns false if the name is already taken."""
-        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        return not self.exists(name) and self._fs.rename(draft, self._at(name))
+        """Make a file appear whole, in a new folder of its own. False if another text got there.
+
+        Renaming a file may overwrite another, but renaming a folder never replaces a full one: it
+        fails, or ends up inside. So of several writers exactly one finds its text afterwards.
+        """
+        folder, _, file = name.rpartition("/")
+        draft = f"{folder}.{uuid.uuid4().hex}.draft"
+        self.write_bytes(f"{draft}/{file}", text.encode())
+        self._fs.rename(self._at(draft), self._at(folder))
+        return self.read_text(name) == text
 
     def make_temporary(self, name: str) -> str:
         """Make a new subfolder that goes away with the application, and return its location."""

@@ -5,7 +5,7 @@ Spark writes every change to a new folder, and a numbered version file then name
 make up the table::
 
     readings/write=3f9c.../event_date=2025-03-12/part-....parquet
-    readings/_versions/7.json
+    readings/_versions/7/folders.json
 
 Nothing is overwritten or deleted here. A DataFrame keeps reading the version it was made from, and
 ``Table.unused_folders`` tells storage housekeeping what the current version no longer needs.
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from roomcast.execution import cached, fits_a_broadcast, for_hot_keys
+from roomcast.execution import cached, fits_a_broadcast, for_hot_keys, small_frame
 from roomcast.functions.times import event_date
 from roomcast.sources.storage import Folder
 
@@ -110,6 +110,16 @@ class Table:
         written = self._folder.glob(f"write=*/{DAY}=*" if self.spec.day_of else "write=*")
         return [f"{self._folder.uri}/{name}" for name in sorted({*written} - {*self.folders()})]
 
+    def files(self) -> DataFrame:
+        """The ``folder`` and ``size`` of each data file, and its day if the table has days."""
+        if not (folders := self.folders()):
+            return small_frame(self.spark, [], f"folder STRING, size BIGINT, {DAY} DATE")
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        listed = reader.load([f"{self._folder.uri}/{folder}" for folder in folders])
+        folder = F.regexp_extract("path", ".*/(write=.*)/", 1).alias("folder")
+        day = F.substring_index(folder, f"{DAY}=", -1).try_cast("date").alias(DAY)
+        return listed.select(folder, F.col("length").alias("size"), day)
+
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some days. Partitioned tables also have ``event_date``."""
         return self.read_folders(self.folders(days))
@@ -136,24 +146,33 @@ class Table:
             return self._current().last_batches[batch.writer]["folders"]
         return self._commit(self._write(rows), batch=batch)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
-        """Add the rows whose key was not stored before. Only the days of ``rows`` are searched."""
+    def append_new(
+        self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None
+    ) -> list[str]:
+        """Add the rows whose key was not stored before. Only the days of ``rows`` are searched.
+
+        This fails if another write has taken ``batch`` meanwhile.
+        """
         with self._days_meeting(rows) as days:
             stored, arriving = self.read(days).select(*key), rows.select(*key)
             if days and self.folders(days) and fits_a_broadcast(arriving):
                 # A small batch then only scans the stored days instead of shuffling them.
                 stored = stored.join(F.broadcast(arriving), list(key), "left_semi")
             known = for_hot_keys(stored.distinct(), *key)
-            return self.append(rows.join(known, list(key), "left_anti"))
+            return self._commit(self._write(rows.join(known, list(key), "left_anti")), batch=batch)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._commit(self._write(rows), removed=self.folders(), sole_in=None)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Collection[str]) -> None:
-        """Replace the rows of some days with ``change(rows)``. Rows appended meanwhile stay."""
-        stored = self.folders(days)
-        self._commit(self._write(change(self.read_folders(stored))), removed=stored)
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], folders: Sequence[str], as_is: bool = False
+    ) -> None:
+        """Replace the rows of some folders with ``change(rows)``. Rows appended meanwhile stay.
+
+        With ``as_is`` the partitions that ``change`` makes become the files.
+        """
+        self._commit(self._write(change(self.read_folders(folders)), as_is), removed=folders)
 
     def merge(
         self,
@@ -168,18 +187,6 @@ class Table:
                 written = self._write(combine(self.read_folders(stored).drop(DAY), changes))
                 self._commit(written, removed=stored, sole_in=days, batch=batch)
 
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``changes``, which are unique on ``key``, in place of stored rows of that key."""
-
-        def packed(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(*key, F.struct(*self.schema.names).alias(name))
-
-        def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = packed(stored, "old").join(packed(new, "new"), list(key), "full")
-            return both.select(F.coalesce("new", "old").alias("row")).select("row.*")
-
-        self.merge(changes, overlay)
-
     def drop_folders(self, folders: Collection[str]) -> None:
         """Take folders, such as whole days, out of the table without reading or writing rows."""
         self._commit([], removed=folders)
@@ -196,7 +203,7 @@ class Table:
         else:
             yield None
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, as_is: bool = False) -> list[str]:
         name = f"write={uuid.uuid4().hex}"
         target = f"{self._folder.uri}/{name}"
         rows = self._conform(rows)
@@ -205,7 +212,8 @@ class Table:
             rows.write.parquet(target)
             return [name]
         # Rebalancing gathers each day into few files, yet splits a day too large for one task.
-        by_day = rows.withColumn(DAY, event_date(self.spec.day_of)).hint("rebalance", DAY)
+        by_day = rows.withColumn(DAY, event_date(self.spec.day_of))
+        by_day = by_day if as_is else by_day.hint("rebalance", DAY)
         by_day.sortWithinPartitions(DAY, *self.spec.sort_by).write.partitionBy(DAY).parquet(target)
         return self._folder.glob(f"{name}/{DAY}=*")
 
@@ -251,8 +259,8 @@ class Table:
     ) -> list[str]:
         """Swap folders in the newest version, whatever else other writers have done to it.
 
-        They conflict only if they took a ``removed`` folder first, or added one to the days in
-        which this write has to be the sole one.
+        They conflict only if they took the batch or a ``removed`` folder first, or added one to the
+        days in which this write has to be the sole one.
         """
         removed = set(removed)
         if not written and not removed:
@@ -261,7 +269,7 @@ class Table:
         for _ in range(_COMMIT_ATTEMPTS):
             base = self._current()
             kept = [folder for folder in base.folders if folder not in removed]
-            if not removed.issubset(base.folders) or _within(kept, sole_in):
+            if removed - {*base.folders} or _within(kept, sole_in) or self._has_taken(batch):
                 break
             new = _Version(base.number + 1, base.schema, kept + written, base.last_batches | taken)
             if self._publish(new):
@@ -273,8 +281,8 @@ class Table:
         return self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
 
-def _version_file(number: int | str) -> str:
-    return f"_versions/{number}.json"
+def _version_file(number: int) -> str:
+    return f"_versions/{number}/folders.json"
 
 
 def _within(folders: list[str], days: Collection[str] | None) -> list[str]:

@@ -38,7 +38,7 @@ ARCHIVED_UPLOADS = TableSpec(
     day_of="landed_at",
 )
 UNIQUE_READINGS = TableSpec(
-    "unique_readings", INPUT_SCHEMAS["readings"], day_of="ts", sort_by=("device_id", "ts")
+    "unique_readings", INPUT_SCHEMAS["readings"], day_of="ts", sort_by=("ts", "device_id")
 )
 HOT_EVENTS = TableSpec(
     "hot_events",
@@ -64,8 +64,7 @@ SNAPSHOT_BACKLOG = TableSpec(
     "snapshot_backlog",
     """payload_id BIGINT NOT NULL, device_id STRING NOT NULL, user_id STRING,
     ts TIMESTAMP NOT NULL, temp_interior_c DOUBLE, temp_exterior_c DOUBLE, samples_averaged BIGINT,
-    uptime_s DOUBLE, wifi_rssi_dbm DOUBLE, firmware_version STRING""",
-    day_of="ts",
+    uptime_s DOUBLE, wifi_rssi_dbm DOUBLE, firmware_version STRING, keep_owner BOOLEAN NOT NULL""",
 )
 LATEST_PER_DEVICE = TableSpec(
     "latest_per_device",
@@ -104,7 +103,6 @@ HOURLY_TOTALS = TableSpec(
     day_of="hour_ts",
     sort_by=("device_id", "hour_ts"),
 )
-CLOSED_HOURS = replace(HOURLY_TOTALS, name="closed_hours")
 HOURLY_ENRICHED = TableSpec(
     "hourly_enriched",
     f"{HOURLY_TOTALS.columns}, weather_temp DOUBLE, weather_humidity DOUBLE",
@@ -141,6 +139,7 @@ FORECASTS = TableSpec("forecast_runs", INPUT_SCHEMAS["forecast_runs"])
 ALERT_CURSOR = TableSpec(
     "alert_cursor", "last_processed_at TIMESTAMP NOT NULL, updated_at TIMESTAMP NOT NULL"
 )
+NOTIFIER_CURSOR = replace(ALERT_CURSOR, name="notifier_cursor")
 ALERT_OUTBOX = TableSpec(
     "alert_outbox",
     """device_id STRING NOT NULL, predicted_temp DOUBLE NOT NULL, feels_like DOUBLE NOT NULL,
@@ -149,6 +148,7 @@ ALERT_OUTBOX = TableSpec(
     message_id BIGINT NOT NULL, message STRING NOT NULL""",
     day_of="generated_at",
 )
+EXPIRED_ALERTS = replace(ALERT_OUTBOX, name="expired_alerts")
 NOTIFICATION_LOG = TableSpec(
     "notification_log",
     """message_id BIGINT NOT NULL, device_id STRING NOT NULL, user_id STRING,

@@ -3,25 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from roomcast.jobs.files import store_batch_lines
+from roomcast.jobs.files import load_listed_batch_files
 from roomcast.jobs.ingest import store_payloads
+from roomcast.jobs.registry import fold_snapshot_backlog
 from roomcast.operators import uploads
 from roomcast.operators.payloads import accepted, hourly_rejection_rates, normalize_payloads
 from roomcast.operators.readings import hot_readings
 from roomcast.operators.weather import flatten_daily_forecast, latest_response_rows
-from roomcast.sources.landing import stream_lines
+from roomcast.sources.landing import stream_files
 from roomcast.sources.table import Batch
 from roomcast.sources.warehouse import CURRENT_WEATHER, HOT_EVENTS, INGEST_RATES, Warehouse
-from roomcast.streaming.runner import start
+from roomcast.streaming.runner import fold_when_due, start
 
 
 def ingest_payloads(
     payloads: DataFrame, warehouse: Warehouse, keep_owner: bool = False, every: str | None = None
 ) -> StreamingQuery:
-    """Feed the history, the dead letters and the device snapshot from a stream of payloads."""
+    """Feed the history, the dead letters and the device snapshot from a stream of payloads.
+
+    A batch only appends. Read the snapshot through ``jobs.registry.current_devices``.
+    """
 
     def store(normalized: DataFrame, batch: Batch) -> None:
         store_payloads(normalized, warehouse, keep_owner, batch)
+        fold_when_due(warehouse, batch, lambda: fold_snapshot_backlog(warehouse))
 
     return start("ingest_payloads", normalize_payloads(payloads), store, warehouse, every)
 
@@ -31,11 +36,11 @@ def load_batch_files(
 ) -> StreamingQuery:
     """Load each file that lands below ``bucket/batch`` once. A refused file stops nothing."""
 
-    def store(parsed: DataFrame, _: Batch) -> None:
-        store_batch_lines(parsed, warehouse, strict)
+    def store(listed: DataFrame, _: Batch) -> None:
+        load_listed_batch_files(listed, bucket, warehouse, strict)
 
-    lines = stream_lines(warehouse.spark, bucket, uploads.BATCH_PREFIX)
-    return start("load_batch_files", uploads.parse_batch_lines(lines), store, warehouse, every)
+    files = stream_files(warehouse.spark, bucket, uploads.BATCH_PREFIX)
+    return start("load_batch_files", files, store, warehouse, every)
 
 
 def raise_hot_events(
@@ -55,11 +60,11 @@ def monitor_rejections(
     The state is one row for each hour, so it needs no watermark and no payload is too late.
     """
 
-    def store(changed_hours: DataFrame, _: Batch) -> None:
-        warehouse[INGEST_RATES].upsert(changed_hours, ["hour_ts"])
+    def store(hours: DataFrame, _: Batch) -> None:
+        warehouse[INGEST_RATES].replace(hours)
 
     rates = hourly_rejection_rates(normalize_payloads(payloads))
-    return start("monitor_rejections", rates, store, warehouse, every, "update")
+    return start("monitor_rejections", rates, store, warehouse, every, "complete")
 
 
 def track_current_weather(

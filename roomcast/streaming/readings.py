@@ -1,41 +1,45 @@
 """Streams over readings, which may arrive days late and out of order.
 
-A watermark would lose late readings, and without one Spark's state would grow for ever. Where the
-keys include time, the stored table therefore is the state, and a batch opens only its own days.
+A watermark would lose late readings, and without one Spark's state would grow for ever. So the
+stored table is the state. A batch appends a summary of its own rows, which costs only what it
+brings. Summaries add up: readers combine them, and now and then the stream folds them into one row.
 """
 
+from collections import Counter
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomcast.execution import cached
+from roomcast.functions.times import event_date, hour_number, hour_start
 from roomcast.operators import hourly
+from roomcast.operators.ordered import greatest_per_key
 from roomcast.operators.readings import dedupe_readings, latest_per_device
-from roomcast.sources.table import Batch
-from roomcast.sources.warehouse import (
-    CLOSED_HOURS,
-    HOURLY_ENRICHED,
-    LATEST_STATE,
-    UNIQUE_READINGS,
-    Warehouse,
-)
-from roomcast.streaming.runner import Lookup, start
+from roomcast.sources.table import Batch, Table, folder_day
+from roomcast.sources.warehouse import HOURLY_ENRICHED, LATEST_STATE, UNIQUE_READINGS, Warehouse
+from roomcast.streaming.runner import Lookup, fold_when_due, start
 
 
 def track_latest_state(
     readings: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each device's newest reading and its count of readings, in Spark's keyed state."""
+    """Keep each device's newest reading and its count of readings, for ``latest_state``."""
     table = warehouse[LATEST_STATE]
 
-    def store(changed_devices: DataFrame, _: Batch) -> None:
-        table.upsert(changed_devices, ["device_id"])
+    def store(rows: DataFrame, batch: Batch) -> None:
+        table.append(latest_per_device(rows), batch)
+        fold_when_due(warehouse, batch, lambda: _fold(table, _newest_states))
 
     copied = [name for name in table.schema.names if name != "readings_seen"]
-    latest = latest_per_device(readings.select(*copied))
-    return start("track_latest_state", latest, store, warehouse, every, "update")
+    return start("track_latest_state", readings.select(*copied), store, warehouse, every)
+
+
+def latest_state(warehouse: Warehouse) -> DataFrame:
+    """One row for each device, as of the last micro-batch."""
+    return _newest_states(warehouse[LATEST_STATE].read())
 
 
 def maintain_hourly_table(
@@ -45,46 +49,67 @@ def maintain_hourly_table(
     since: datetime,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Fold readings from ``since`` on into the enriched hourly table, however late they come."""
+    """Add readings from ``since`` on to ``hourly_table``, however late they come."""
+    table = warehouse[HOURLY_ENRICHED]
 
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return hourly.with_mean_weather(hourly.add_totals(stored, arrived), weather())
+    def folded(parts: DataFrame) -> DataFrame:
+        return hourly.with_mean_weather(hourly.add_totals(parts), weather())
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        warehouse[HOURLY_ENRICHED].merge(hourly.hourly_totals(rows), add, batch)
+        table.append(hourly.with_mean_weather(hourly.hourly_totals(rows), weather()), batch)
+        fold_when_due(warehouse, batch, lambda: _fold(table, folded))
 
     in_range = readings.where(F.col("ts") >= since).select("device_id", "ts", "temp_interior_c")
     return start("maintain_hourly_table", in_range, store, warehouse, every)
 
 
-def append_closed_hours(
-    readings: DataFrame, warehouse: Warehouse, lateness: str = "2 hours", every: str | None = None
-) -> StreamingQuery:
-    """Append each device-hour once, when the newest reading is ``lateness`` past its end.
-
-    This is the cheap, append-only alternative to ``maintain_hourly_table``: it never rewrites a
-    day, and in return it ignores readings that arrive after their hour has closed.
-    """
-
-    def store(closed: DataFrame, batch: Batch) -> None:
-        # Spark saves its state only if a batch is computed, even one that the table already has.
-        with cached(closed):
-            closed.count()
-            warehouse[CLOSED_HOURS].append(closed, batch)
-
-    windows = readings.withWatermark("ts", lateness).groupBy("device_id", F.window("ts", "1 hour"))
-    totals = windows.agg(*hourly.totals())
-    hours = totals.withColumn("hour_ts", F.col("window.start")).drop("window")
-    return start("append_closed_hours", hours, store, warehouse, every)
+def hourly_table(warehouse: Warehouse, weather: DataFrame) -> DataFrame:
+    """One row for each device and hour, as of the last micro-batch, beside the given weather."""
+    return hourly.with_mean_weather(hourly.add_totals(warehouse[HOURLY_ENRICHED].read()), weather)
 
 
 def pass_on_first_sightings(
     readings: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each device's reading for an instant once, however much later its repeats come."""
+    table = warehouse[UNIQUE_READINGS]
 
-    def store(rows: DataFrame, _: Batch) -> None:
-        firsts = dedupe_readings(rows).drop("copies")
-        warehouse[UNIQUE_READINGS].append_new(firsts, ["device_id", "ts"])
+    def store(rows: DataFrame, batch: Batch) -> None:
+        with cached(dedupe_readings(rows).drop("copies")) as firsts:
+            seen = _stored_in_hours_of(firsts, table)
+            table.append(firsts.join(seen, ["ts", "device_id"], "left_anti"), batch)
 
     return start("pass_on_first_sightings", readings, store, warehouse, every)
+
+
+def _newest_states(states: DataFrame) -> DataFrame:
+    seen = F.sum("part").alias("readings_seen")
+    parts = states.withColumnRenamed("readings_seen", "part")
+    return greatest_per_key(parts, ["device_id"], ["ts", "reading_id"], seen).drop("part")
+
+
+def _fold(table: Table, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Combine the rows of each day that has been appended to since it was last folded."""
+    writes = Counter(map(folder_day, table.folders()))
+    if folders := table.folders({day for day, count in writes.items() if count > 1}):
+        table.rewrite(combine, folders)
+
+
+def _stored_in_hours_of(rows: DataFrame, table: Table) -> DataFrame:
+    """Files are sorted by time, so each day's span of hours lets the scan skip the rest of it."""
+    by_day = rows.groupBy(event_date("ts").cast("string")).agg(F.collect_set(hour_number("ts")))
+    stored_days = table.days()
+    hours = {day: own for day, own in by_day.collect() if day in stored_days}
+    spans = [
+        F.col("ts").between(hour_start(F.lit(min(own))), hour_start(F.lit(max(own) + 1)))
+        for own in hours.values()
+    ]
+    is_touched = hour_number("ts").isin([hour for own in hours.values() for hour in own])
+    return table.read(hours).where(_any_of(spans) & is_touched)
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced tree, because a chain of hundreds of alternatives overflows the stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

@@ -4,6 +4,7 @@ Spark may hand over a micro-batch again after a failure. Each is therefore passe
 ``Batch``, which a table commits together with the rows and recognises the second time.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from roomcast.sources.table import Batch
 from roomcast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+FOLD_SETTING = "spark.roomcast.batchesPerFold"
+DEFAULT_BATCHES_PER_FOLD = 120
+
 # Reads a table afresh for each micro-batch, so that a long-running stream sees its changes.
 Lookup = Callable[[], DataFrame]
 
@@ -43,3 +49,16 @@ def start(
         .foreachBatch(store_batch)
         .start()
     )
+
+
+def fold_when_due(warehouse: Warehouse, batch: Batch, fold: Callable[[], None]) -> None:
+    """Fold appended changes into their table, once in so many batches.
+
+    Readers combine the changes themselves, so a failed fold loses nothing and stops no stream.
+    """
+    interval = int(warehouse.spark.conf.get(FOLD_SETTING, str(DEFAULT_BATCHES_PER_FOLD)))
+    if (batch.number + 1) % interval == 0:
+        try:
+            fold()
+        except Exception:
+            log.exception("%s did not fold its changes; the next fold will.", batch.writer)

@@ -6,8 +6,8 @@ import pytest
 
 from roomcast import cli
 from roomcast.sources.inputs import INPUT_SCHEMAS, Dataset
-from roomcast.sources.warehouse import SNAPSHOT_BACKLOG, TABLES
-from tests.building import NOW, write_file
+from roomcast.sources.warehouse import FORECASTERS, HOURLY_TOTALS, TABLES
+from tests.building import NOW, at, frame, payload, values, write_file
 
 DAY = """
     import-tables --data {data}
@@ -25,6 +25,7 @@ DAY = """
     stream-alerts --source {data}/forecast_runs.parquet
     train-forecasters --as-of {now}
     forecast --as-of {now}
+    ingest-and-forecast --source {data}/payloads.parquet --bucket {bucket} --as-of {now}
     check-new-forecasts --as-of {now} --threshold 25
     check-fresh-forecasts --as-of {now}
     notify --as-of {now}
@@ -40,7 +41,6 @@ DAY = """
     stream-current-weather --source {data}/weather_responses.parquet
     stream-latest-state --source {data}/readings.parquet
     stream-hourly-table --source {data}/readings.parquet --since 2025-03-11
-    stream-closed-hours --source {data}/readings.parquet
     stream-unique-readings --source {data}/readings.parquet
     stream-notifications --source {data}/alert_messages.parquet --named-user-only
 """
@@ -76,4 +76,18 @@ def test_the_commands_together_fill_every_table(spark, tiny_data_dir, tmp_path,
 
     assert {command[0] for command in commands} == cli.COMMANDS.keys() - {"query", "list-queries"}
     empty = [spec for spec in TABLES.values() if warehouse[spec].read().isEmpty()]
-    assert empty == [SNAPSHOT_BACKLOG]
+    assert empty == []
+
+
+def test_a_late_file_counts_once_in_the_view_the_models_and_the_totals(spark, tmp_path, warehouse):
+    lines = ({"device_id": "a", "value": 20, "timestamp": at(hour).isoformat()} for hour in (-9, 0))
+    write_file(tmp_path, "batch/late.ndjson", *lines)
+    live = frame(spark, "payloads", [payload({"device_id": "a", "value": 30})])
+    live.write.parquet(f"{tmp_path}/live")
+    whole_way = f"ingest-and-forecast --source {tmp_path}/live --bucket {tmp_path} --as-of '{NOW}'"
+    for command in (f"load-batch-files --bucket {tmp_path}", *[whole_way, "backfill-hourly"] * 2):
+        cli.main([*shlex.split(command), "--warehouse", warehouse.root])
+
+    assert values(spark.table("hourly_enriched"), "temperature_in") == [20.0, 25.0]
+    assert values(warehouse[FORECASTERS].read(), "first_hour", "observed_hours") == [(at(-9), 2)]
+    assert values(warehouse[HOURLY_TOTALS].read(), "reading_count") == [1, 2]

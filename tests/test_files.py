@@ -1,6 +1,7 @@
 """Uploaded files in a real folder. The broken lines are made up for the tests."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -83,6 +84,36 @@ def test_uploads_are_stored_once_and_archived_even_after_a_crash(bucket, warehou
     assert archived.read_bytes() == upload.read_bytes()
 
 
+def test_files_of_any_name_or_size_are_finished_and_never_opened_again(bucket, warehouse):
+    line, day = {"device_id": "a", "value": 21}, "2025-03-11"
+    write_file(bucket, "batch/_day/_b_1.ndjson", GOOD)
+    write_file(bucket, "batch/.empty")
+    for path in (f"_ana/{day}/a_1", f"ana/{day}/_b_1", f"ana/{day}/.c:d_1"):
+        write_file(bucket, f"uploads/{path}.ndjson", line)
+    write_file(bucket, f"uploads/ana/{day}/empty_1.ndjson")
+
+    for _ in range(2):
+        files.load_batch_folder(str(bucket), warehouse)
+        files.ingest_upload_folder(str(bucket), warehouse)
+        assert values(warehouse[HISTORY].read(), "temp_interior_c") == [20.0, 21.0, 21.0, 21.0]
+        assert warehouse[DEAD_LETTERS].read().isEmpty()
+        # Spoil the finished files behind the jobs' back: opening one would make a dead letter.
+        for file in filter(Path.is_file, bucket.rglob("*")):
+            landed = file.stat().st_mtime_ns
+            file.write_text("spoiled")
+            os.utime(file, ns=(landed, landed))
+    assert values(warehouse[FILE_LOADS].read(), "status") == ["empty", "loaded"]
+    assert len(list(bucket.glob("processed/**/*.ndjson"))) == 4
+
+
+@pytest.mark.parametrize("split_bytes", [1, 4, 100])
+def test_each_line_of_a_split_file_is_read_once(spark, bucket, split_bytes):
+    lines = ["abc", "", "ñandú", "x" * 20, "end"]
+    write_file(bucket, "batch/large", *lines)
+    listed = landing.list_files(spark, str(bucket), "batch")
+    assert values(landing.read_lines(listed, str(bucket), split_bytes), "line") == sorted(lines)
+
+
 def test_an_upload_older_than_finished_ones_is_still_ingested(bucket, warehouse):
     for hours in (0, -30, 1):
         line = {"device_id": "a", "value": hours}
@@ -94,7 +125,7 @@ def test_an_upload_older_than_finished_ones_is_still_ingested(bucket, warehouse)
 
 def test_batch_rows_without_a_device_or_time_are_set_aside(spark, bucket, warehouse):
     write_file(bucket, "batch/a.ndjson", GOOD, GOOD | {"device_id": None}, {"device_id": "a"})
-    lines = landing.read_lines(spark, str(bucket), "batch")
+    lines = landing.read_lines(landing.list_files(spark, str(bucket), "batch"), str(bucket))
     nothing = frame(spark, "readings", []), frame(spark, "payloads", [])
     files.unify_reading_shapes(*nothing, lines, warehouse)
     assert values(warehouse[HISTORY].read(), "source_shape", "temp_interior_c") == [("batch", 20.0)]

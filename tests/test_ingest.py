@@ -9,7 +9,7 @@ import pytest
 
 from roomcast.jobs import ingest
 from roomcast.operators.payloads import normalize_payloads
-from roomcast.sources.warehouse import DEAD_LETTERS, HISTORY, REGISTRY, SNAPSHOT_BACKLOG
+from roomcast.sources.warehouse import DEAD_LETTERS, HISTORY, REGISTRY
 from tests.building import NOW, at, fail, frame, payload, values
 
 
@@ -137,12 +137,12 @@ def test_a_failed_history_write_leaves_the_snapshot_alone(spark, warehouse, monk
     assert warehouse[REGISTRY].read().count() == 0
 
 
-def test_a_failed_snapshot_write_is_made_up_for_by_the_next(spark, warehouse, monkeypatch):
+def test_a_failed_snapshot_write_fails_the_job_and_a_rerun_mends_it(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse[REGISTRY], "merge", fail)
-    store_one(spark, warehouse, "a")
-    assert values(warehouse[HISTORY].read(), "device_id") == ["a"]
+    with pytest.raises(OSError):
+        store_one(spark, warehouse, "a")
 
     monkeypatch.undo()
-    store_one(spark, warehouse, "b")
-    assert values(warehouse[REGISTRY].read(), "device_id") == ["a", "b"]
-    assert warehouse[SNAPSHOT_BACKLOG].folders() == []
+    store_one(spark, warehouse, "a")
+    for table in (HISTORY, REGISTRY):
+        assert values(warehouse[table].read(), "device_id") == ["a"]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roomcast.jobs import alerts as alert_jobs
+from roomcast.jobs.registry import current_devices
 from roomcast.operators.payloads import trace_payloads
 from roomcast.sources import warehouse as tables
 from roomcast.sources.inputs import stream_input
@@ -67,15 +68,15 @@ PAYLOADS = (
 
 def test_ingest_stores_each_payload_once_and_a_late_one_displaces_nothing(deliver, warehouse):
     deliver("payloads", ingest.ingest_payloads, *PAYLOADS)
-    written = (tables.HISTORY, tables.DEAD_LETTERS, tables.REGISTRY)
-    traced = trace_payloads(*(warehouse[spec].read() for spec in written))
+    written = (warehouse[spec].read() for spec in (tables.HISTORY, tables.DEAD_LETTERS))
+    traced = trace_payloads(*written, current_devices(warehouse))
     assert values(traced, "payload_id", "destination", "in_snapshot") == [
         (1, "history", True),
         (2, "dead_letter", False),
         (3, "history", False),
         (4, "dead_letter", False),
     ]
-    assert values(warehouse[tables.REGISTRY].read(), "last_telemetry.temp_interior_c") == [36.0]
+    assert values(current_devices(warehouse), "last_telemetry.temp_interior_c") == [36.0]
 
 
 def test_hot_events(deliver, warehouse):
@@ -114,7 +115,7 @@ def test_batch_files_load_once_however_old(run_with_crash, tmp_path, warehouse):
     building.write_file(tmp_path, "batch/day/new.ndjson", {"value": 1})
     building.write_file(tmp_path, "batch/day/bad.ndjson", {"value": 2}, "oops")
     run_with_crash(start)
-    os.utime(building.write_file(tmp_path, "batch/old/old.ndjson", {"value": 3}), (1000, 1000))
+    os.utime(building.write_file(tmp_path, "batch/day/_old.ndjson", {"value": 3}), (1000, 1000))
     run_with_crash(start)
     assert values(warehouse[tables.BATCH_READINGS].read(), "value") == [1.0, 3.0]
     assert values(warehouse[tables.FILE_LOADS].read(), "status") == ["loaded", "loaded", "refused"]
@@ -141,7 +142,7 @@ READINGS = (
 
 def test_latest_state_ignores_older_readings_but_counts_them(deliver, warehouse):
     deliver("readings", readings.track_latest_state, *READINGS)
-    state = values(warehouse[tables.LATEST_STATE].read(), "reading_id", "readings_seen")
+    state = values(readings.latest_state(warehouse), "reading_id", "readings_seen")
     assert state == [(1, 4), (4, 1)]
 
 
@@ -152,15 +153,36 @@ def test_late_readings_correct_their_hour(spark, deliver, warehouse):
         return readings.maintain_hourly_table(rows, lambda: outside, target, at(days=-90))
 
     deliver("readings", start, *READINGS)
-    stored = warehouse[tables.HOURLY_ENRICHED].read()
+    stored = readings.hourly_table(warehouse, outside)
     hours = values(stored, "reading_count", "temperature_in", "weather_temp")
     assert hours == [(1, None, 30.0), (3, 24.0, None)]
 
 
-def test_a_closed_hour_is_written_once_and_not_corrected(deliver, warehouse):
-    deliver("readings", readings.append_closed_hours, *READINGS)
-    closed = values(warehouse[tables.CLOSED_HOURS].read(), "hour_ts", "temperature_in")
-    assert closed == [(at(days=-3), 20.0)]
+@pytest.mark.parametrize("stream", ["snapshot", "state", "hours"])
+def test_a_batch_rewrites_nothing_until_a_fold_is_due(spark, deliver, warehouse, setting, stream):
+    def hours(rows, target):
+        no_weather = frame(spark, "weather_hours", [])
+        return readings.maintain_hourly_table(rows, lambda: no_weather, target, NOW)
+
+    source, start, spec, row = {
+        "snapshot": ("payloads", ingest.ingest_payloads, tables.REGISTRY, PAYLOADS[0][0]),
+        "state": ("readings", readings.track_latest_state, tables.LATEST_STATE, READINGS[0][0]),
+        "hours": ("readings", hours, tables.HOURLY_ENRICHED, READINGS[0][0]),
+    }[stream]
+    setting(runner.FOLD_SETTING, "3")
+    deliver(source, start, [row], [row])
+    assert warehouse[spec].unused_folders() == []
+    deliver(source, start, [row])
+    (folded,) = (row.asDict() for row in warehouse[spec].read().collect())
+    assert folded.get("readings_seen", 3) == folded.get("reading_count", 3) == 3
+    assert warehouse[tables.SNAPSHOT_BACKLOG].folders() == []
+
+
+def test_a_failed_fold_stops_no_ingest_and_hides_nothing(deliver, warehouse, setting, monkeypatch):
+    setting(runner.FOLD_SETTING, "1")
+    monkeypatch.setattr(warehouse[tables.REGISTRY], "merge", fail)
+    deliver("payloads", ingest.ingest_payloads, PAYLOADS[0])
+    assert values(current_devices(warehouse), "device_id") == ["a"]
 
 
 def test_repeats_are_held_back_and_late_firsts_pass(deliver, warehouse):

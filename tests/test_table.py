@@ -1,8 +1,11 @@
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomcast.execution import BROADCAST_SETTING
 from roomcast.jobs.history import compact
@@ -63,10 +66,11 @@ def test_append_new_skips_stored_keys_but_keeps_repeats_of_new_ones(table, notes
     assert values(table.read(), "name", "score") == [("a", 1), ("b", 3), ("b", 3)]
 
 
-def test_upsert_rewrites_only_the_touched_days_and_spares_earlier_readers(table, notes):
+def test_a_merge_rewrites_only_the_touched_days_and_spares_earlier_readers(table, notes):
     table.append(notes(("a", 0, 1), ("b", 0, 2), ("old", -5, 3)))
     earlier, old_day = table.read(), table.read({"2025-03-07"}).inputFiles()
-    table.upsert(notes(("a", 0, None), ("c", 1, 4)), ["name"])
+    changes = notes(("a", 0, None), ("c", 1, 4))
+    table.merge(changes, lambda stored, new: stored.join(new, "name", "left_anti").union(new))
     assert values(table.read(), "name", "score") == [("a", None), ("b", 2), ("c", 4), ("old", 3)]
     assert table.read({"2025-03-07"}).inputFiles() == old_day
     assert values(earlier, "score") == [1, 2, 3]
@@ -79,7 +83,7 @@ def test_a_rewrite_keeps_rows_appended_meanwhile(table, notes):
         return rows.where("name != 'purged'")
 
     table.append(notes(("kept", 0, 1), ("purged", 0, 1)))
-    table.rewrite(purge_during_an_append, table.days())
+    table.rewrite(purge_during_an_append, table.folders())
     assert values(table.read(), "name") == ["kept", "meanwhile"]
 
 
@@ -90,7 +94,7 @@ def test_a_rewrite_does_not_bring_back_rows_dropped_meanwhile(table, notes):
 
     table.append(notes(("expired", 0, 1)))
     with pytest.raises(ConcurrentWriteError):
-        table.rewrite(compact_during_expiry, table.days())
+        table.rewrite(compact_during_expiry, table.folders())
     assert table.read().count() == 0
 
 
@@ -109,6 +113,37 @@ def test_a_merge_conflicts_only_with_writes_to_its_own_days(table, notes):
     assert values(table.read().where("name = 'merged'"), "score") == [1]
 
 
+def test_of_writers_that_claim_one_version_exactly_one_gets_it(spark, tmp_path):
+    folder, together = Folder(spark, tmp_path), Barrier(4)
+
+    def claim(name, writer):
+        together.wait()
+        return writer if folder.publish_text(name, writer) else ""
+
+    with ThreadPoolExecutor(4) as pool:
+        for name in (f"{number}/claim" for number in range(60)):
+            assert "".join(pool.map(claim, [name] * 4, "abcd")) == folder.read_text(name)
+
+
+def test_appends_forced_onto_one_version_both_survive(spark, tmp_path, table, notes, monkeypatch):
+    rival, publish = Table(spark, tmp_path / "some notes", SPEC), table._publish
+
+    def publish_too_late(version):
+        monkeypatch.undo()
+        rival.append(notes(("rival", 0, 1)))
+        return publish(version)
+
+    monkeypatch.setattr(table, "_publish", publish_too_late)
+    table.append(notes(("own", 0, 1)))
+    assert values(table.read(), "name") == ["own", "rival"]
+
+
+def test_two_loads_cannot_share_a_number(table, notes):
+    table.append_new(notes(("a", 0, 1)), ["name"], Batch("loads", 0))
+    with pytest.raises(ConcurrentWriteError):
+        table.append_new(notes(("b", 0, 1)), ["name"], Batch("loads", 0))
+
+
 def test_read_since_opens_no_older_day(table, notes):
     table.append(notes(("old", -3, 1), ("same day", -1.1, 2), ("edge", -1, 3), ("new", 0, 4)))
     recent = table.read_since(at(days=-1))
@@ -124,6 +159,17 @@ def test_compaction_keeps_the_rows_in_fewer_folders(table, notes):
     assert values(table.read(), "name") == ["a", "a", "alone"]
 
 
+def test_compaction_cuts_a_large_day_into_files_of_the_wanted_size(spark, table):
+    name = F.sha2(F.col("id").cast("string"), 256).alias("name")
+    for start in range(0, 6000, 1000):
+        table.append(spark.range(start, start + 1000).select(name, F.lit(at(0)).alias("ts")))
+    before = values(table.read(), "name")
+    assert compact(table, small_bytes=80_000) == {"2025-03-12"}
+    sizes = values(table.files(), "size")
+    assert len(sizes) == 2 and 80_000 <= sizes[0] <= sizes[1] <= 8 * 80_000
+    assert compact(table, small_bytes=80_000) == set() and values(table.read(), "name") == before
+
+
 def test_scratch_space_lies_under_the_configured_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "trial").startswith(f"{Folder(spark, shared).uri}/")
