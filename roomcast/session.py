@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Mapping
@@ -13,6 +14,7 @@ from roomcast.sources.storage import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LIBRARY_ARCHIVE = "roomcast-library.zip"
+_shipping = threading.Lock()
 
 # Applied to every session that the library reads or writes with.
 TUNING = {
@@ -79,15 +81,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def ship_library(spark: SparkSession) -> None:
     """Let Python workers import this package, even on executors where it is not installed."""
-    if any(name.endswith(LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    package, content = Path(__file__).parent, io.BytesIO()
-    if not package.is_dir():
-        # Imported from an archive, which spark-submit has already handed to the executors.
-        return
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping:
+        is_shipped = any(file.endswith(LIBRARY_ARCHIVE) for file in context.listFiles)
+        # If it was imported from an archive, spark-submit has handed that to the executors.
+        if package.is_dir() and not is_shipped:
+            folder = Folder(spark, scratch_folder(spark, "library"))
+            folder.write_bytes(LIBRARY_ARCHIVE, _zipped(package))
+            context.addPyFile(f"{folder.uri}/{LIBRARY_ARCHIVE}")
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.write_bytes(LIBRARY_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/{LIBRARY_ARCHIVE}")
+    return content.getvalue()
