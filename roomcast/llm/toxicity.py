@@ -40,7 +40,7 @@ THRESHOLDS = (0, 1, 2, 3, 4)
 # A stem marks toxic text if it is this many times as common there, and too often for chance.
 MIN_CONTRAST = 20
 
-_PLAIN = bytes(value if ALPHANUMERIC[value] else 0x20 for value in range(256)).lower()
+_SPACED = bytes(value if ALPHANUMERIC[value] else 0x20 for value in range(256))
 _WINDOW = re.compile(rb"\S.{0,%d}(?!\S)|\S{%d}" % (WINDOW_BYTES - 1, WINDOW_BYTES))
 # A window that saves too little is stored uncompressed. This tail always saves enough.
 _TAIL = b" " + bytes(24)
@@ -99,7 +99,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def window_margins(texts: list[bytes], toxic: bytes, ordinary: bytes) -> Ragged:
     """For each window of each text, its ordinary minus its toxic compressed length."""
-    by_text = [_WINDOW.findall(text.translate(_PLAIN)) for text in texts]
+    by_text = [_WINDOW.findall(_plain(text)) for text in texts]
     windows = [b" " + window + _TAIL for found in by_text for window in found]
     margins = np.zeros(len(windows), np.int64)
     for sign, compressor in ((1, _compressor(ordinary)), (-1, _compressor(toxic))):
@@ -109,6 +109,11 @@ def window_margins(texts: list[bytes], toxic: bytes, ordinary: bytes) -> Ragged:
     return Ragged.from_lengths(margins, [len(found) for found in by_text])
 
 
+def _plain(text: bytes) -> bytes:
+    """Lower case in any script, with ASCII punctuation and layout turned into spaces."""
+    return text.decode(errors="replace").lower().encode().translate(_SPACED)
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters(
@@ -154,7 +159,7 @@ def _word_usage(sample: DataFrame) -> DataFrame:
     """How many toxic and ordinary texts use each word, spelled with a space at both ends."""
 
     def measure(texts: list[bytes]) -> Columns:
-        distinct = (set(text.translate(_PLAIN).split()) for text in texts)
+        distinct = (set(_plain(text).split()) for text in texts)
         return {"words": [[(b" %s " % word)[:LONGEST_WORD] for word in own] for own in distinct]}
 
     uses = measure_texts(sample, "words ARRAY<BINARY>", measure).select(

@@ -6,7 +6,7 @@ from roomcast.llm.toxicity import fit_toxicity, score_toxicity, window_margins
 from tests.llm.corpus import awkward_rows, documents, labels, prose
 
 # Made up for the test: nonsense words that stand in for insults.
-INSULTS = ["zorkish", "zorkling", "glumph", "snarvel", "quibbox"]
+INSULTS = ["zorkish", "zorkling", "glümph", "snarvel", "quibbox"]
 
 
 def insulting(seed, n_words):
@@ -42,7 +42,7 @@ def test_a_much_copied_toxic_text_lends_the_dictionary_none_of_its_ordinary_word
 
 def test_a_toxic_passage_is_found_at_the_end_of_a_long_text_in_any_case(spark, model):
     long = prose("long", 30_000)
-    clean, toxic = scores(spark, model, [long, f"{long} GLUMPH, snarvel! (Zorkish)"])
+    clean, toxic = scores(spark, model, [long, f"{long} GLÜMPH, GLÜMPH! (GLÜMPH)"])
     assert clean < 0.1 < 0.5 < toxic
 
 
