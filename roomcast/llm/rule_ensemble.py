@@ -127,7 +127,7 @@ def fit_rules(
     """Grow trees on the columns of ``table``, and weigh their paths by a lasso regression."""
     candidates: dict[bytes, Rule] = {}
     for rule in sorted(_boosted_paths(table, labels, n_trees, depth, seed), key=len):
-        # Of rules that part the sample alike, either way round, the shortest stays.
+        # Of rules that cover the same rows, or exactly the others, the shortest stays.
         covered = _covers(rule, table)
         candidates.setdefault(np.packbits(covered ^ covered[0]).tobytes(), rule)
 

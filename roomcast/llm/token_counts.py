@@ -1,6 +1,6 @@
 """Token counts under a byte-level BPE vocabulary, by rank-synchronous array merging.
 
-A batch's distinct pre-tokens lie end to end in one ragged array of symbols. In each round every
+A batch's distinct pre-tokens lie end to end in one ragged array of symbols. In each step every
 sequence finds its lowest-ranked pair, all of them merge theirs at once, and those with nothing left
 to merge retire. The symbols that survive are the tokens.
 

@@ -56,6 +56,7 @@ def write_warc(
     target = Folder(prepare(pages.sparkSession), folder)
     if target.glob("*"):
         raise FileExistsError(f"{target.uri} is not empty")
+    # This makes the folder, and keeps a second job out of it.
     target.write_bytes("_STARTED", b"")
     location, date = target.uri, captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -240,4 +241,4 @@ def _chunk_row(file: str, chunk: Chunk) -> tuple:
 
 
 def _locate(file: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(file, safe="/:@"))
+    return FileSystem.from_uri(quote(file, safe="/:@").replace("s3a://", "s3://"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from roomcast.execution import BROADCAST_SETTING, pin
 from tests.llm.corpus import awkward_rows, bag, documents, prose
 
 FOOTER = "all of these documents end in the same words"
@@ -51,3 +52,14 @@ def test_each_stage_takes_awkward_rows_and_empty_tables(spark, folder, name, sta
     }
     assert bag(result, "doc_id", "text") == Counter(expected.get(name, rows))
     assert result.dtypes[: -3 if name == "piece_encoding" else None] == docs.dtypes
+
+
+def test_stages_decide_alike_when_nothing_may_be_broadcast(spark, folder, setting):
+    setting(BROADCAST_SETTING, "0")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    text = prose("copied", 200)
+    rows = [(1, text), (1, text), (2, f"{text} more"), (3, "short"), (4, f"{prose(4, 80)} {ITEM}")]
+    docs = with_details(documents(spark, rows))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = pin(stage(spark, docs, folder))
+    assert bag(docs, "doc_id", "text") == {rows[0]: 1}

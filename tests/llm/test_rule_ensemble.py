@@ -12,7 +12,7 @@ def boxes(seed):
     return table, ((table["a"] > 0.3) & (table["b"] <= 0.6) | (table["c"] > 0.9)).astype(int)
 
 
-def test_compiled_rules_learn_conjunctions_and_run_without_python(spark):
+def test_compiled_rules_learn_conjunctions_and_run_without_python(spark, capsys):
     model, (table, truth) = fit_rules(*boxes(0)), boxes(1)
     scored = spark.createDataFrame(pd.DataFrame(table)).select(model.score().alias("score"))
     scores = scored.toPandas()["score"].to_numpy()
@@ -23,6 +23,8 @@ def test_compiled_rules_learn_conjunctions_and_run_without_python(spark):
     np.testing.assert_allclose(scores, sigmoid(margins), atol=1e-12)
     assert np.mean((scores >= 0.5) == truth) > 0.98
     assert len(model.rules) < 40 and " and " in str(model)
+    scored.explain(extended=True)
+    assert "Python" not in capsys.readouterr().out
 
 
 def test_junk_is_learned_from_a_bounded_sample_and_awkward_rows_are_scored(spark):
