@@ -95,8 +95,11 @@ def _estimator() -> Callable[..., Column]:
     def on_grid(hours: np.ndarray, temperatures: np.ndarray, covariates: np.ndarray) -> np.ndarray:
         """A row for each hour that the estimation reads: its number, the temperature or NaN, and
         then the regressors. Earlier hours fill the grid up to whole days."""
-        read = np.unique(hours[:, None] + np.arange(-arima.LOOKBACK, arima.MAX_ORDER + 1))
-        read = read[(read >= hours[0]) & (read <= hours[-1])]
+        gaps = np.diff(hours, prepend=hours[0] - 1)
+        kept = np.minimum(gaps, arima.MAX_ORDER + arima.LOOKBACK + 1)
+        steps, is_long = np.ones(kept.sum(), int), gaps > kept
+        steps[kept.cumsum()[is_long] - arima.LOOKBACK - 1] += (gaps - kept)[is_long]
+        read = hours[0] - 1 + steps.cumsum()
         numbers = np.append(hours[0] + np.arange(-(-len(read) % 24), 0), read)
         terms = _DAILY_TERMS[hours % 24], covariates.reshape(len(hours), -1)
         observed = np.column_stack([hours, temperatures, *terms])
