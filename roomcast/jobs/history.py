@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from roomcast.execution import small_frame
 from roomcast.operators.readings import conform_readings
 from roomcast.sources.table import DAY, Table, folder_day
 from roomcast.sources.warehouse import HISTORY, Warehouse
@@ -42,7 +43,7 @@ def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> set[str]:
     """Gather small files until each day has one at most, and return the days rewritten.
 
     New files are sorted, and aim at two to four times ``small_bytes``. Rows shrink when they are
-    gathered, so a day whose new files come out small goes round once more.
+    gathered, so a day whose new files come out small is gathered once more.
     """
     rewritten = set()
     while scattered := _scattered_days(table, small_bytes):
@@ -55,10 +56,21 @@ def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> set[str]:
     return rewritten
 
 
+def data_files(table: Table) -> DataFrame:
+    """The ``folder`` and ``size`` of each of a table's files, and its day if the table has days."""
+    if not (folders := table.folders()):
+        return small_frame(table.spark, [], f"folder STRING, size BIGINT, {DAY} DATE")
+    reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    listed = reader.load([f"{table.uri}/{name}" for name in folders])
+    folder = F.regexp_extract("path", ".*/(write=.*)/", 1)
+    day = F.substring_index(folder, f"{DAY}=", -1).try_cast("date")
+    return listed.select(folder.alias("folder"), F.col("length").alias("size"), day.alias(DAY))
+
+
 def _scattered_days(table: Table, small_bytes: int) -> list[Row]:
     """For each day with several small files, the folders that hold them and the files to make."""
     totals = F.count_if(F.col("size") < small_bytes).alias("small"), F.sum("size").alias("size")
-    folders = table.files().groupBy(DAY, "folder").agg(*totals, F.count("*").alias("files"))
+    folders = data_files(table).groupBy(DAY, "folder").agg(*totals, F.count("*").alias("files"))
     n_files = F.least(F.floor(F.sum("size") / (2 * small_bytes)), F.sum("files") - 1)
     plan = F.collect_list("folder").alias("folders"), n_files.alias("n_files")
     days = folders.where("small > 0").groupBy(DAY).agg(F.sum("small").alias("small"), *plan)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from roomcast.execution import cached, fits_a_broadcast, for_hot_keys, small_frame
+from roomcast.execution import cached, fits_a_broadcast, for_hot_keys
 from roomcast.functions.times import event_date
 from roomcast.sources.storage import Folder
 
@@ -76,6 +76,7 @@ class Table:
         self.spec = spec
         self.schema = StructType.fromDDL(spec.columns)
         self._folder = Folder(spark, path)
+        self.uri = self._folder.uri
         declared = self.schema.simpleString()
         if not self._folder.exists(_version_file(1)):
             self._publish(_Version(1, declared))
@@ -108,17 +109,7 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes; safe to clear while no job uses the table."""
         written = self._folder.glob(f"write=*/{DAY}=*" if self.spec.day_of else "write=*")
-        return [f"{self._folder.uri}/{name}" for name in sorted({*written} - {*self.folders()})]
-
-    def files(self) -> DataFrame:
-        """The ``folder`` and ``size`` of each data file, and its day if the table has days."""
-        if not (folders := self.folders()):
-            return small_frame(self.spark, [], f"folder STRING, size BIGINT, {DAY} DATE")
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        listed = reader.load([f"{self._folder.uri}/{folder}" for folder in folders])
-        folder = F.regexp_extract("path", ".*/(write=.*)/", 1).alias("folder")
-        day = F.substring_index(folder, f"{DAY}=", -1).try_cast("date").alias(DAY)
-        return listed.select(folder, F.col("length").alias("size"), day)
+        return [f"{self.uri}/{name}" for name in sorted({*written} - {*self.folders()})]
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some days. Partitioned tables also have ``event_date``."""
@@ -137,8 +128,8 @@ class Table:
             blank = self.spark.range(1).select(F.from_json(F.lit("{}"), columns).alias("row"))
             return blank.select("row.*").limit(0)
         reader = self.spark.read.schema(f"{columns}, write STRING")
-        paths = [f"{self._folder.uri}/{folder}" for folder in folders]
-        return reader.option("basePath", self._folder.uri).parquet(*paths).drop("write")
+        paths = [f"{self.uri}/{folder}" for folder in folders]
+        return reader.option("basePath", self.uri).parquet(*paths).drop("write")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> list[str]:
         """Add rows and return their folders. A repeated batch returns what it wrote before."""
@@ -205,7 +196,7 @@ class Table:
 
     def _write(self, rows: DataFrame, as_is: bool = False) -> list[str]:
         name = f"write={uuid.uuid4().hex}"
-        target = f"{self._folder.uri}/{name}"
+        target = f"{self.uri}/{name}"
         rows = self._conform(rows)
         if not self.spec.day_of:
             rows = rows.sortWithinPartitions(*self.spec.sort_by) if self.spec.sort_by else rows
@@ -275,7 +266,7 @@ class Table:
             if self._publish(new):
                 log.info("%s version %d: %d new folders", self.spec.name, new.number, len(written))
                 return written
-        raise ConcurrentWriteError(f"{self._folder.uri} changed while it was being written")
+        raise ConcurrentWriteError(f"{self.uri} changed while it was being written")
 
     def _publish(self, version: _Version) -> bool:
         return self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))

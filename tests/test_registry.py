@@ -25,7 +25,8 @@ def devices(spark, warehouse):
 
 
 def merge(spark, warehouse, row, keep_owner=False):
-    registry.merge_snapshot(frame(spark, SNAPSHOT_BACKLOG.columns, [row]), warehouse, keep_owner)
+    payloads = frame(spark, SNAPSHOT_BACKLOG.columns, [row | {"keep_owner": keep_owner}])
+    registry.merge_snapshot(payloads, warehouse, keep_owner)
 
 
 def test_registration_sets_its_fields_even_to_null_and_keeps_telemetry(spark, warehouse, devices):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomcast.execution import BROADCAST_SETTING
-from roomcast.jobs.history import compact
+from roomcast.jobs.history import compact, data_files
 from roomcast.session import CHECKPOINT_SETTING, scratch_folder
 from roomcast.sources.storage import Folder
 from roomcast.sources.table import Batch, ConcurrentWriteError, Table, TableSpec
@@ -165,7 +165,7 @@ def test_compaction_cuts_a_large_day_into_files_of_the_wanted_size(spark, table)
         table.append(spark.range(start, start + 1000).select(name, F.lit(at(0)).alias("ts")))
     before = values(table.read(), "name")
     assert compact(table, small_bytes=80_000) == {"2025-03-12"}
-    sizes = values(table.files(), "size")
+    sizes = values(data_files(table), "size")
     assert len(sizes) == 2 and 80_000 <= sizes[0] <= sizes[1] <= 8 * 80_000
     assert compact(table, small_bytes=80_000) == set() and values(table.read(), "name") == before
 
