@@ -4,13 +4,19 @@ A batch's distinct pre-tokens lie end to end in one ragged array of symbols. In
 sequence finds its lowest-ranked pair, all of them merge theirs at once, and those with nothing left
 to merge retire. The symbols that survive are the tokens.
 
+A sequence falls apart wherever no merge can ever join two neighbours, and its parts go on side by
+side. That changes no token, and spares a very long word one step for each rank that it uses.
+
 The ``tokenizers`` library supplies the file's normaliser and pre-tokeniser, so that Unicode classes
 agree with it exactly. Its BPE model is never run.
 """
 
 import json
 import re
-from functools import lru_cache
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import cache, lru_cache
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -48,42 +54,48 @@ def count_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
 class MergeTable:
     """BPE merges in the order of their ranks, each as left, right and merged symbol."""
 
-    def __init__(self, merges: np.ndarray):
+    def __init__(self, merges: Sequence[tuple[int, int, int]]):
         left, right, self._merged = np.asarray(merges, np.int64).reshape(-1, 3).T
-        self._pairs = pd.Index(left << 32 | right)
-        self._no_rank = len(self._pairs)
+        ranked = left << 32 | right
+        # A pair's place is its rank. The pairs that can only merge after growing come last.
+        self._pairs = pd.Index(np.append(ranked, np.setdiff1d(_joinable_pairs(merges), ranked)))
+        self._no_rank = len(ranked)
 
     def surviving(self, sequences: Ragged) -> np.ndarray:
         """How many symbols each non-empty sequence has once nothing more can merge."""
         counts = sequences.lengths.copy()
-        active, symbols = np.arange(len(sequences)), sequences.values.astype(np.int64)
+        for owners in self.steps(sequences):
+            np.subtract.at(counts, owners, 1)
+        return counts
+
+    def steps(self, sequences: Ragged) -> Iterator[np.ndarray]:
+        """For each step, the sequence in which each of its merges takes place."""
+        symbols, owners = sequences.values.astype(np.int64), sequences.rows
         is_last = np.zeros(len(symbols), bool)
         is_last[sequences.offsets[1:] - 1] = True
         # ranks[i] is that of the pair that starts at symbol i.
         ranks = np.full(len(symbols), self._no_rank)
         stale = ~is_last
-        while len(active):
+        while len(symbols):
             places = np.flatnonzero(stale)
             found = self._pairs.get_indexer(symbols[places] << 32 | symbols[places + 1])
             ranks[places] = np.where(found < 0, self._no_rank, found)
+            is_last[places[found < 0]] = True
 
-            shape = Ragged.from_lengths(symbols, counts[active])
-            lowest = np.minimum.reduceat(ranks, shape.offsets[:-1])
-            own_lowest = np.repeat(lowest, shape.lengths)
-            kept = own_lowest < self._no_rank
-            left = _without_overlaps(np.flatnonzero(kept & (ranks == own_lowest)))
+            parts = Ragged(symbols, np.append(0, np.flatnonzero(is_last) + 1))
+            lowest = np.repeat(np.minimum.reduceat(ranks, parts.offsets[:-1]), parts.lengths)
+            kept = lowest < self._no_rank
+            left = _without_overlaps(np.flatnonzero(kept & (ranks == lowest)))
+            yield owners[left]
 
             symbols[left] = self._merged[ranks[left]]
             ranks[left], is_last[left], kept[left + 1] = self._no_rank, is_last[left + 1], False
-            counts[active] -= np.diff(np.searchsorted(left, shape.offsets))
             is_new = np.zeros(len(symbols), bool)
             is_new[left] = True
 
-            active = active[lowest < self._no_rank]
-            symbols, ranks = symbols[kept], ranks[kept]
+            symbols, owners, ranks = symbols[kept], owners[kept], ranks[kept]
             is_last, is_new = is_last[kept], is_new[kept]
             stale = (is_new | np.roll(is_new, -1)) & ~is_last
-        return counts
 
 
 class TokenCounter:
@@ -140,6 +152,21 @@ def _load_counter(vocabulary: bytes) -> TokenCounter:
     return TokenCounter(vocabulary)
 
 
+def _joinable_pairs(merges: Sequence[tuple[int, int, int]]) -> np.ndarray:
+    """All pairs of neighbours that may end up in one token, as they are or after growing."""
+    halves = defaultdict(list)
+    for left, right, merged in merges:
+        halves[merged].append((left, right))
+
+    @cache
+    def edge(symbol: int, side: int) -> tuple[int, ...]:
+        """A symbol and those that it may have grown from, at its start (0) or its end (1)."""
+        return tuple({symbol}.union(*(edge(half[side], side) for half in halves.get(symbol, ()))))
+
+    pairs = (pair for left, right, _ in merges for pair in product(edge(left, 1), edge(right, 0)))
+    return np.fromiter((left << 32 | right for left, right in pairs), np.int64)
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of pairs that start at consecutive places, as in ``aaaa``, the first, third and so on."""
     begins_run = np.diff(places, prepend=-2) > 1
