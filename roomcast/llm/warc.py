@@ -3,15 +3,19 @@
 A payload travels as rows of record identifier, chunk number and a bounded run of bytes. Pages are
 cut into such rows before they reach the writer, which streams them into the archive. The reader
 streams them out again, each with the digest of the payload so far, so the last chunk of a record of
-any size carries its whole digest.
+any size carries its whole digest. Such a table can be filtered, stored and shuffled like any other,
+and then archived again without any record ever being put together.
 
 Tasks open archives through ``pyarrow.fs``, so a folder must be one that it can reach from there.
 """
 
+import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from roomcast.execution import for_hot_keys, pin
 from roomcast.llm.frames import prepare
-from roomcast.llm.warc_format import Chunk, RecordWriter, base32, read_chunks
+from roomcast.llm.warc_format import Chunk, RecordWriter, base32, field_name, read_chunks
 from roomcast.sources.storage import Folder
 
 CHUNK_BYTES = 2**16
@@ -37,6 +41,10 @@ CHUNKS = """
     chunk BINARY, bytes_so_far BIGINT, digest_so_far STRING,
     headers MAP<STRING, STRING>, http_headers STRING"""
 _BATCH_BYTES = 2**22
+# The chunk number of the row that brings a record's headers ahead of its payload.
+_HEAD = -1
+
+RowWriter = Callable[[Iterable[dict], RecordWriter], None]
 
 
 def write_warc(
@@ -53,24 +61,28 @@ def write_warc(
     the response. Null html is an empty payload, a null url is ``about:blank``, and further columns
     are ignored. No pages make no files.
     """
-    target = Folder(prepare(pages.sparkSession), folder)
-    if target.glob("*"):
-        raise FileExistsError(f"{target.uri} is not empty")
-    # This makes the folder, and keeps a second job out of it.
-    target.write_bytes("_STARTED", b"")
-    location, date = target.uri, captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    target = _claim(pages.sparkSession, folder)
+    chunks = chunk_payloads(_plan_records(pages, min_revisit_bytes), chunk_bytes)
+    return _write_files(chunks, target, partial(_write_pages, date=date))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        if first := next(rows, None):
-            file = f"{location}/part-{TaskContext.get().partitionId():06}.warc.gz"
-            n_records = _write_file(chain([first], rows), file, date)
-            yield pa.record_batch({"file": [file], "n_records": [n_records]})
 
-    chunks = chunk_payloads(_plan_records(pages, min_revisit_bytes), chunk_bytes)
-    files = pin(chunks.mapInArrow(write, "file STRING, n_records BIGINT"))
-    target.write_bytes("_SUCCESS", b"")
-    return files
+def write_warc_chunks(chunks: DataFrame, folder: str) -> DataFrame:
+    """Archive the records of a chunk table in a new folder, and list its files with counts.
+
+    The rows may come in any order, and a record may be larger than a task's memory, since Spark's
+    sort spills. Each chunk is checked against its running digest, so a record with a missing or
+    altered one fails the job. A repeated row counts once, and further columns are ignored.
+    """
+    target, record = _claim(chunks.sparkSession, folder), ["file", "record_no"]
+    numbers = F.array_compact(F.array(F.when(F.col("is_last"), _HEAD), "chunk_no"))
+    rows = (
+        chunks.select(StructType.fromDDL(CHUNKS).names)
+        .withColumn("chunk_no", F.explode(numbers))
+        .withColumn("chunk", F.when(F.col("chunk_no") != _HEAD, F.col("chunk")))
+    )
+    ordered = rows.repartition(*record).sortWithinPartitions(*record, "chunk_no")
+    return _write_files(ordered, target, _write_checked)
 
 
 def chunk_payloads(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -158,13 +170,15 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
-    rows = rows.withColumn("content", F.sha2("payload", 256)).withColumn("key", _key("page_id"))
+    key = F.concat_ws(":", "content", F.col("page_id").cast("string"), F.hex(F.xxhash64("url")))
+    rows = rows.withColumn("content", F.sha2("payload", 256)).withColumn("key", key)
     may_revisit = F.length("payload") >= min_revisit_bytes
 
     narrow = pin(rows.filter(may_revisit).select("key", "content", "page_id"))
-    owners = narrow.groupBy("content").agg(F.max("page_id").alias("owner"), F.count("*").alias("n"))
+    last = F.max(F.struct("page_id", "key")).alias("owner")
+    owners = narrow.groupBy("content").agg(last, F.count("*").alias("n"))
     links = narrow.join(for_hot_keys(owners.filter("n > 1"), "content"), "content")
-    links = links.groupBy("key").agg(F.max(_key("owner")).alias("owner_key"))
+    links = links.groupBy("key").agg(F.max("owner.key").alias("owner_key"))
 
     copy = F.row_number().over(Window.partitionBy("key").orderBy("url"))
     original = F.md5(F.concat("owner_key", F.lit("#1")))
@@ -180,25 +194,65 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
 
 
-def _key(page_id: str) -> Column:
-    return F.concat_ws(":", "content", F.col(page_id).cast("string"))
+def _claim(spark: SparkSession, folder: str) -> Folder:
+    """Make the folder of new archives, and keep a second job out of it."""
+    target = Folder(prepare(spark), folder)
+    if target.glob("*"):
+        raise FileExistsError(f"{target.uri} is not empty")
+    target.write_bytes("_STARTED", b"")
+    return target
+
+
+def _write_files(chunks: DataFrame, target: Folder, write_rows: RowWriter) -> DataFrame:
+    """One archive for each partition that has rows."""
+    location = target.uri
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        if first := next(rows, None):
+            file = f"{location}/part-{TaskContext.get().partitionId():06}.warc.gz"
+            n_records = _write_file(chain([first], rows), file, write_rows)
+            yield pa.record_batch({"file": [file], "n_records": [n_records]})
+
+    files = pin(chunks.mapInArrow(write, "file STRING, n_records BIGINT"))
+    target.write_bytes("_SUCCESS", b"")
+    return files
 
 
-def _write_file(chunks: Iterable[dict], file: str, date: str) -> int:
+def _write_file(rows: Iterable[dict], file: str, write_rows: RowWriter) -> int:
     """Write under a hidden name first, so that a lost or repeated task leaves no half archive."""
     system, path = _locate(file)
-    draft, n_records = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft", 0
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         writer = RecordWriter(stream)
-        for row in chunks:
-            if row["chunk_no"] == 0:
-                size = 0 if row["original_id"] else row["size"]
-                writer.begin(_headers(row, date), _http_head(row["size"]), size)
-                n_records += 1
-            writer.write(row["chunk"])
+        write_rows(rows, writer)
         writer.finish()
     system.move(draft, path)
-    return n_records
+    return writer.n_records
+
+
+def _write_pages(rows: Iterable[dict], writer: RecordWriter, date: str) -> None:
+    for row in rows:
+        if row["chunk_no"] == 0:
+            size = 0 if row["original_id"] else row["size"]
+            writer.begin(_headers(row, date), _http_head(row["size"]), size)
+        writer.write(row["chunk"])
+
+
+def _write_checked(rows: Iterable[dict], writer: RecordWriter) -> None:
+    for (file, record_no), own in groupby(rows, itemgetter("file", "record_no")):
+        head, digest = next(own), hashlib.sha1(usedforsecurity=False)
+        if head["chunk_no"] != _HEAD:
+            raise ValueError(f"{file}: record {record_no} lacks its last chunk")
+        headers = {field_name(name): value for name, value in head["headers"]}
+        writer.begin(headers, (head["http_headers"] or "").encode("latin-1"), head["bytes_so_far"])
+        for chunk_no, copies in groupby(own, itemgetter("chunk_no")):
+            if chunk_no != _HEAD:
+                row = next(copies)
+                digest.update(data := row["chunk"] or b"")
+                if base32(digest.digest()) != row["digest_so_far"]:
+                    raise ValueError(f"{file}: record {record_no} is damaged at chunk {chunk_no}")
+                writer.write(data)
 
 
 def _headers(row: dict, date: str) -> dict[str, str | None]:

@@ -12,6 +12,8 @@ RECORD_END = b"\r\n\r\n"
 MAX_HEADER_BYTES = 2**24
 _GZIP = 16 + zlib.MAX_WBITS
 _BUFFER_BYTES = 2**16
+# The parts of field names that the standard writes in capitals.
+_ACRONYMS = {"WARC", "ID", "IP", "URI"}
 
 
 class Chunk(NamedTuple):
@@ -34,6 +36,7 @@ class RecordWriter:
         self._stream, self._level = stream, level
         self._member = None
         self._missing = 0
+        self.n_records = 0
 
     def begin(self, headers: Mapping[str, str | None], prefix: bytes, payload_bytes: int) -> None:
         """Start a record whose block is ``prefix`` and then a payload of the given size."""
@@ -43,6 +46,7 @@ class RecordWriter:
         self._member, self._missing = zlib.compressobj(self._level, wbits=_GZIP), payload_bytes
         head = "".join(["WARC/1.1\r\n", *lines, "\r\n"]).encode()
         self._stream.write(self._member.compress(head + prefix))
+        self.n_records += 1
 
     def write(self, chunk: bytes) -> None:
         self._missing -= len(chunk)
@@ -79,6 +83,11 @@ def base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
+def field_name(name: str) -> str:
+    """A header name in its customary spelling, such as ``WARC-Record-ID``."""
+    return "-".join(part if part in _ACRONYMS else part.title() for part in name.upper().split("-"))
+
+
 def _read_record(stream: BinaryIO, record_no: int, chunk_bytes: int) -> Iterator[Chunk]:
     headers = _parse_fields(_read_head(stream, MAX_HEADER_BYTES))
     if not headers.get("content-length", "").isdigit():

@@ -7,9 +7,12 @@ from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from roomcast.llm.warc import read_warc_chunks, summarize_records, write_warc
+from roomcast.execution import pin
+from roomcast.llm import warc
+from roomcast.llm.warc import read_warc_chunks, summarize_records, write_warc, write_warc_chunks
 from roomcast.llm.warc_format import RecordWriter, read_chunks
 from tests.llm.corpus import CLASHING, bag, prose
 
@@ -84,6 +87,61 @@ def test_no_pages_make_no_records_and_a_used_folder_is_refused(spark, tmp_path,
         write_warc(pages(spark, PAGES), str(archive), NOON)
 
 
+def test_equal_pages_without_ids_have_one_response(spark, tmp_path):
+    rows = [(None, f"https://example.org/{i % 3}", "<p>same</p>") for i in range(6)]
+    write_warc(pages(spark, rows), str(tmp_path), NOON)
+    records = summarize_records(read_warc_chunks(spark, str(tmp_path)))
+    assert bag(records, "record_type", "digest_ok") == {("response", True): 1, ("revisit", True): 5}
+
+
+@pytest.fixture(scope="module")
+def chunks(spark, archive):
+    return pin(read_warc_chunks(spark, str(archive), 1000))
+
+
+def test_a_shuffled_chunk_table_with_repeats_is_archived_as_it_was_read(spark, chunks, tmp_path):
+    shuffled = chunks.union(chunks).repartition(3).withColumn("payload", F.lit("theirs"))
+    files = write_warc_chunks(shuffled, str(tmp_path))
+    assert sum(row.n_records for row in files.collect()) == len(PAGES)
+    columns = *chunks.drop("file", "record_no", "headers").columns, F.to_json("headers")
+    assert bag(read_warc_chunks(spark, str(tmp_path), 1000), *columns) == bag(chunks, *columns)
+    content = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz"))
+    assert content.count(b"\r\nWARC-Record-ID: ") == len(PAGES)
+
+
+def test_an_empty_chunk_table_makes_no_files(chunks, tmp_path):
+    assert write_warc_chunks(chunks.limit(0), str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "lost, message",
+    [("chunk_no = 5", "damaged at chunk 6"), ("is_last AND chunk_no > 5", "lacks its last chunk")],
+)
+def test_a_record_that_has_lost_a_chunk_is_refused(chunks, tmp_path, lost, message):
+    with pytest.raises(PythonException, match=message):
+        write_warc_chunks(chunks.filter(f"NOT ({lost})"), str(tmp_path))
+    assert not (tmp_path / "_SUCCESS").exists()
+
+
+def test_a_task_that_dies_and_then_runs_twice_leaves_one_whole_archive(spark, tmp_path):
+    def write_rows(rows, writer):
+        for payload in rows:
+            writer.begin({"WARC-Type": "resource"}, b"", len(payload))
+            writer.write(payload)
+
+    def interrupted():
+        yield b"first"
+        raise ConnectionError
+
+    file = f"{tmp_path.as_uri()}/part.warc.gz"
+    with pytest.raises(ConnectionError):
+        warc._write_file(interrupted(), file, write_rows)
+    assert read_warc_chunks(spark, str(tmp_path)).collect() == []
+    for _ in range(2):
+        warc._write_file([b"first", b"second"], file, write_rows)
+    assert bag(read_warc_chunks(spark, str(tmp_path)), "chunk") == {(b"first",): 1, (b"second",): 1}
+
+
 def test_a_huge_record_passes_both_ways_in_little_memory(tmp_path):
     block, n_blocks = bytes(2**16), 1000
     tracemalloc.start()
