@@ -5,6 +5,8 @@ is a candidate rule, and a lasso logistic regression keeps the few that matter.
 into one column expression, which Spark evaluates in generated code.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,7 +14,7 @@ from operator import and_
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.llm.arrays import share
@@ -41,6 +43,9 @@ STATISTICS = (
 )
 LEARNING_RATE = 0.5
 MIN_LEAF_ROWS = 2
+_STORED = """
+    place INT, conditions ARRAY<STRUCT<statistic STRING, is_above BOOLEAN, threshold DOUBLE>>,
+    weight DOUBLE"""
 
 
 class Condition(NamedTuple):
@@ -63,6 +68,18 @@ class RuleEnsemble:
     intercept: float
     rules: tuple[tuple[Rule, float], ...]
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> RuleEnsemble:
+        first, *rows = sorted(spark.read.parquet(folder).collect())
+        rules = ((tuple(map(Condition._make, row.conditions)), row.weight) for row in rows)
+        return cls(first.weight, tuple(rules))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write a row for each rule to a new folder. The intercept is a rule without conditions."""
+        weighted = enumerate([((), self.intercept), *self.rules])
+        rows = [(place, list(rule), weight) for place, (rule, weight) in weighted]
+        spark.createDataFrame(rows, _STORED).coalesce(1).write.parquet(folder)
+
     def score(self) -> Column:
         """The chance of label 1, as an expression over the columns that the rules name."""
         terms = (

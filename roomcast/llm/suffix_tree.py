@@ -12,19 +12,22 @@ one. So do shares, which bounds each level of the tree at ``1 / min_successor_sh
 corpus of any size. Those levels are broadcast, and only rare words are joined.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.execution import pin
+from roomcast.execution import pin, small_frame
 from roomcast.llm.arrays import Ragged, running_total
 from roomcast.llm.frames import Columns, as_list, map_texts, measure_texts, unused_name
 from roomcast.llm.words import Words, lower_words
@@ -37,6 +40,7 @@ MIN_SUCCESSOR_COUNT = 3
 DISCOUNT = 1.0
 PRIOR_WEIGHT = 5.0
 _COUNTS_PER_TASK = 1_000_000
+_SETTINGS = "max_depth INT, min_context_share DOUBLE, min_successor_share DOUBLE"
 
 
 @dataclass
@@ -104,12 +108,38 @@ class Contexts:
             spelled = [(*spelled[a], words[b]) for a, b in zip(*np.divmod(level.keys, len(words)))]
 
 
+class Settings(NamedTuple):
+    max_depth: int
+    min_context_share: float
+    min_successor_share: float
+
+
 @dataclass(frozen=True)
 class SuffixTree:
+    """A fitted tree. Unless it is saved, its vocabulary lasts only until the application ends."""
+
     vocabulary: DataFrame
     n_tokens: int
     n_types: int
     contexts: Contexts
+    settings: Settings
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SuffixTree:
+        def stored(contexts: Contexts) -> DataFrame:
+            return spark.read.parquet(f"{folder}/level_{len(contexts.levels)}")
+
+        settings = Settings(*spark.read.parquet(f"{folder}/settings").first())
+        return _grow(spark.read.parquet(f"{folder}/vocabulary"), stored, settings)
+
+    def save(self, folder: str) -> None:
+        """Write the tree's counts to a new folder. All else follows from them."""
+        spark = self.vocabulary.sparkSession
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        for depth, level in enumerate(self.contexts.levels[1:], 1):
+            counts = spark.createDataFrame(pa.table({"key": level.keys, "n": level.counts}))
+            counts.write.parquet(f"{folder}/level_{depth}")
+        small_frame(spark, [self.settings], _SETTINGS).write.parquet(f"{folder}/settings")
 
 
 def fit_suffix_tree(
@@ -124,25 +154,8 @@ def fit_suffix_tree(
     ignored. Without any rows the tree is a bare root that knows no word.
     """
     vocabulary = pin(_summed(docs, "BINARY", _word_counts).withColumnRenamed("key", "word"))
-    n_tokens, n_types = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    min_successor = max(MIN_SUCCESSOR_COUNT, math.ceil(min_successor_share * n_tokens))
-    min_context = max(MIN_CONTEXT_COUNT, math.ceil(min_context_share * n_tokens))
-
-    frequent = vocabulary.filter((F.col("n") >= min_successor) | (F.length("word") == 0)).toArrow()
-    frequent = frequent.sort_by("word") if n_tokens else pa.table({"word": [b""], "n": [0]})
-    counts, none = frequent["n"].to_numpy(), np.zeros(0, np.int64)
-    chances = (counts + 1) / (n_tokens + n_types + 1)
-    root = Level(np.arange(len(counts)), counts, counts >= min_context, chances, *[none] * 4)
-    contexts = Contexts(frequent["word"].combine_chunks(), [root])
-
-    levels = contexts.levels
-    while len(levels) <= max_depth and levels[-1].is_context.any():
-        counted = _successor_counts(docs, contexts).filter(F.col("n") >= min_successor)
-        levels.append(_next_level(contexts, counted.toArrow().sort_by("key"), min_context))
-    # A retained context needs all its suffixes, even those that tell nothing themselves.
-    for level, shorter in zip(levels[:1:-1], levels[-2:0:-1]):
-        shorter.is_retained[shorter.suffixes[level.is_retained]] = True
-    return SuffixTree(vocabulary, n_tokens, n_types, contexts)
+    settings = Settings(max_depth, min_context_share, min_successor_share)
+    return _grow(vocabulary, partial(_successor_counts, docs), settings)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -195,6 +208,32 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     return scored.drop(filler)
 
 
+def _grow(
+    vocabulary: DataFrame, successors: Callable[[Contexts], DataFrame], settings: Settings
+) -> SuffixTree:
+    """Add one level after another, from the ``successors`` of the deepest contexts so far."""
+    max_depth, min_context_share, min_successor_share = settings
+    n_tokens, n_types = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    min_successor = max(MIN_SUCCESSOR_COUNT, math.ceil(min_successor_share * n_tokens))
+    min_context = max(MIN_CONTEXT_COUNT, math.ceil(min_context_share * n_tokens))
+
+    frequent = vocabulary.filter((F.col("n") >= min_successor) | (F.length("word") == 0)).toArrow()
+    frequent = frequent.sort_by("word") if n_tokens else pa.table({"word": [b""], "n": [0]})
+    counts, none = frequent["n"].to_numpy(), np.zeros(0, np.int64)
+    chances = (counts + 1) / (n_tokens + n_types + 1)
+    root = Level(np.arange(len(counts)), counts, counts >= min_context, chances, *[none] * 4)
+    contexts = Contexts(frequent["word"].combine_chunks(), [root])
+
+    levels = contexts.levels
+    while len(levels) <= max_depth and levels[-1].is_context.any():
+        counted = successors(contexts).filter(F.col("n") >= min_successor)
+        levels.append(_next_level(contexts, counted.toArrow().sort_by("key"), min_context))
+    # A retained context needs all its suffixes, even those that tell nothing themselves.
+    for level, shorter in zip(levels[:1:-1], levels[-2:0:-1]):
+        shorter.is_retained[shorter.suffixes[level.is_retained]] = True
+    return SuffixTree(vocabulary, n_tokens, n_types, contexts, settings)
+
+
 def _next_level(contexts: Contexts, counted: pa.Table, min_context: int) -> Level:
     """Smooth the successors of the deepest contexts, and test each context against its suffix."""
     shorter, n_words = contexts.levels[-1], len(contexts.words)

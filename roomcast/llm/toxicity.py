@@ -10,20 +10,22 @@ trained by contrast: the toxic dictionary gets the words whose stems toxic text
 and the ordinary one gets the fragments of ordinary text that resemble those words.
 """
 
+from __future__ import annotations
+
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.execution import pin
+from roomcast.execution import pin, small_frame
 from roomcast.llm.arrays import Ragged, running_total, slices
 from roomcast.llm.frames import Columns, as_list, labelled_sample, measure_texts
 from roomcast.llm.logistic import fit_logistic, log_loss, sigmoid
@@ -46,6 +48,9 @@ _WINDOW = re.compile(rb"\S.{0,%d}(?!\S)|\S{%d}" % (WINDOW_BYTES - 1, WINDOW_BYTE
 _TAIL = b" " + bytes(24)
 _SEPARATOR = b"\x01"
 _WINDOWS_AT_ONCE = 50_000
+_STORED = """
+    toxic_dictionary BINARY, ordinary_dictionary BINARY, threshold INT, intercept DOUBLE,
+    weights ARRAY<DOUBLE>"""
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,16 @@ class ToxicityModel:
     intercept: float
     weights: tuple[float, ...]
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        toxic, ordinary, threshold, intercept, weights = spark.read.parquet(folder).first()
+        return cls(bytes(toxic), bytes(ordinary), threshold, intercept, tuple(weights))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, as a table of one row."""
+        *plain, weights = astuple(self)
+        small_frame(spark, [(*plain, list(weights))], _STORED).write.parquet(folder)
+
 
 def fit_toxicity(
     docs: DataFrame,

@@ -3,7 +3,13 @@ import pandas as pd
 import pytest
 
 from roomcast.llm.logistic import sigmoid
-from roomcast.llm.rule_ensemble import STATISTICS, fit_quality, fit_rules, score_quality
+from roomcast.llm.rule_ensemble import (
+    STATISTICS,
+    RuleEnsemble,
+    fit_quality,
+    fit_rules,
+    score_quality,
+)
 from tests.llm.corpus import awkward_rows, documents, labels, prose
 
 
@@ -27,6 +33,12 @@ def test_compiled_rules_learn_conjunctions_and_run_without_python(spark, capsys)
     assert "Python" not in capsys.readouterr().out
 
 
+def test_saved_rules_come_back_unchanged_even_if_there_are_none(spark, tmp_path):
+    for name, model in {"fitted": fit_rules(*boxes(0)), "bare": RuleEnsemble(0.0, ())}.items():
+        model.save(spark, f"{tmp_path}/{name}")
+        assert RuleEnsemble.load(spark, f"{tmp_path}/{name}") == model
+
+
 def test_junk_is_learned_from_a_bounded_sample_and_awkward_rows_are_scored(spark):
     def text(i):
         # Deliberately spoiled texts, made up for the test.

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomcast.llm import suffix_tree
-from roomcast.llm.suffix_tree import fit_suffix_tree, score_texts
+from roomcast.llm.suffix_tree import SuffixTree, fit_suffix_tree, score_texts
 from tests.llm.corpus import awkward_rows, documents, lower, words
 
 DEPTH = 3
@@ -101,6 +101,15 @@ def test_scores_match_the_plain_model_on_unseen_and_awkward_rows(spark, models):
         assert row.score > row.base_score or row.doc_id not in range(20)
 
 
+def test_a_saved_tree_retains_and_scores_the_same(spark, models, tmp_path):
+    tree, _ = models
+    tree.save(f"{tmp_path}/tree")
+    loaded = SuffixTree.load(spark, f"{tmp_path}/tree")
+    assert list(loaded.contexts.retained()) == list(tree.contexts.retained())
+    docs = documents(spark, [(1, phrases("new"))])
+    assert score_texts(docs, loaded).collect() == score_texts(docs, tree).collect()
+
+
 def test_each_distribution_adds_up_to_one(models):
     _, plain = models
     for context in [(), ("of",), ("cup", "of"), ("7",)]:

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from roomcast.llm.toxicity import fit_toxicity, score_toxicity, window_margins
+from roomcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, window_margins
 from tests.llm.corpus import awkward_rows, documents, labels, prose
 
 # Made up for the test: nonsense words that stand in for insults.
@@ -59,6 +59,11 @@ def test_awkward_rows_each_get_a_low_score(spark, model):
     assert {row.n_windows for row in rows if row.doc_id in (901, 902, 903)} == {0}
 
 
+def test_a_saved_model_comes_back_unchanged(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    assert ToxicityModel.load(spark, f"{tmp_path}/model") == model
+
+
 def test_empty_tables_give_an_undecided_model(spark):
     undecided = fit_toxicity(documents(spark, []), labels(spark, "toxic", []))
     assert scores(spark, undecided, ["any text", None]) == [0.5, 0.5]
