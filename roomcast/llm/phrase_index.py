@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from roomcast.execution import pin
 from roomcast.llm.arrays import Ragged, ranges, slices
 from roomcast.llm.frames import Columns, as_list, map_texts, prepare, row_key, text_bytes
 from roomcast.llm.words import ALPHANUMERIC, lower_words
@@ -75,7 +76,8 @@ class PhraseIndex:
         result has the columns of ``documents``, ``item_id``, and the span from word ``start`` up to
         ``end``, counted from zero. An item's overlapping matches are merged into one span.
 
-        Items are measured first, and searched in blocks that are small enough to broadcast.
+        Items are measured first, and searched in blocks that are small enough to broadcast. Of
+        several blocks each is finished before the next is fetched, so memory holds only one.
         """
         items = items.select("item_id", text_bytes()).distinct()
         (size,) = items.agg(F.sum(F.length("text") + 64)).first()
@@ -83,7 +85,9 @@ class PhraseIndex:
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
         blocks = (items.filter(block == number).toArrow() for number in range(n_blocks))
         spans = (self._search(each, window, slop) for each in blocks)
-        return reduce(lambda earlier, later: earlier.union(later), spans)
+        if n_blocks == 1:
+            return next(spans)
+        return reduce(lambda earlier, later: earlier.union(later), map(pin, spans))
 
     def _search(self, items: pa.Table, window: int, slop: int) -> DataFrame:
         spark, phrases = self.postings.sparkSession, _Phrases.of(items, window)
