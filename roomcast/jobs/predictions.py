@@ -1,5 +1,6 @@
 """Daily training of the regression models, and six-hourly scoring of the day ahead."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, time, timedelta
 from functools import partial, reduce
 from itertools import groupby
@@ -22,7 +23,6 @@ from roomcast.sources.warehouse import (
 
 SCORING_INTERVAL = timedelta(hours=6)
 MODEL_TABLES = {TEMPERATURE: TEMPERATURE_MODEL, RISE: RISE_MODEL}
-_TASKS = TEMPERATURE, RISE
 
 
 def train_model(
@@ -90,9 +90,15 @@ def catch_up(
     due = [
         first + step * SCORING_INTERVAL for step in range((last - first) // SCORING_INTERVAL + 1)
     ]
-    written = []
-    for midnight, runs in groupby(_unfinished_runs(due, warehouse), key=_midnight_before):
-        fits = (partial(regression.train, task, *known_at(midnight), midnight) for task in _TASKS)
+    unfinished, written = _unfinished_runs(due, warehouse), []
+    if not unfinished:
+        return warehouse[PREDICTIONS].read_folders(written)
+
+    crowds = features.crowded_devices(known_at(last)[0], _midnight_before(unfinished[0]))
+    rise = replace(RISE, labelled_readings=partial(features.rise_labels, crowds=crowds))
+    for midnight, runs in groupby(unfinished, key=_midnight_before):
+        inputs = *known_at(midnight), midnight
+        fits = (partial(regression.train, task, *inputs) for task in (TEMPERATURE, rise))
         if all(models := concurrently(warehouse.spark, fits)):
             scored = (regression.predict_day_ahead(*known_at(run), *models, run) for run in runs)
             written += warehouse[PREDICTIONS].append(reduce(DataFrame.unionByName, scored))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomcast.execution import broadcast_if_small
-from roomcast.functions.times import calendar_features, hour_number
-from roomcast.operators.ordered import lead
+from roomcast.functions.times import calendar_features, event_date, hour_number
+from roomcast.operators.ordered import Crowds, lead
 from roomcast.operators.readings import trailing
 from roomcast.operators.series import with_later_temperature
 from roomcast.operators.weather import HORIZON_HOURS, forecast_horizon
@@ -36,17 +36,28 @@ def temperature_labels(readings: DataFrame, as_of: datetime) -> DataFrame:
     return _training_window(readings, as_of).where(F.isnotnull(TEMPERATURE_LABEL))
 
 
-def rise_labels(readings: DataFrame, as_of: datetime, steps: int = RISE_STEPS) -> DataFrame:
+def rise_labels(
+    readings: DataFrame, as_of: datetime, steps: int = RISE_STEPS, crowds: Crowds | None = None
+) -> DataFrame:
     """The readings of the training window, labelled by the temperature ``steps`` readings later.
 
     Repeated rows and null temperatures each take a place. Readings without a future are dropped.
     """
     recent = _training_window(readings, as_of)
     value = F.col("temp_interior_c")
-    paired = lead(recent, "device_id", ["ts", "reading_id"], value, steps, "future_temp")
+    paired = lead(recent, "device_id", ["ts", "reading_id"], value, steps, "future_temp", crowds)
     return _labelled(paired, value)
 
 
+def crowded_devices(readings: DataFrame, as_of: datetime) -> Crowds:
+    """The devices that crowd this training window or any later one, found in one scan."""
+    day = F.unix_date(event_date("ts")).alias("day")
+    daily = _training_window(readings, as_of).groupBy("device_id", day).count()
+    window = Window.partitionBy("device_id").orderBy("day").rangeBetween(-TRAINING_DAYS, 0)
+    totals = daily.select("device_id", F.sum("count").over(window).alias("rows"))
+    return Crowds.among(totals.groupBy("device_id").max("rows"))
+
+
 def rise_labels_by_time(series: DataFrame, hours: int = RISE_STEPS) -> DataFrame:
     """Device-hours labelled by the temperature ``hours`` later, whatever the reporting rate."""
     return _labelled(with_later_temperature(series, hours), F.col("temperature_in"))

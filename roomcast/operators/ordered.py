@@ -2,27 +2,60 @@
 
 A plain window sends all rows of a key to one task. Picks and top-k avoid that by reducing inside
 each input partition first. ``lead``, ``running_count`` and ``carry_forward`` must see every row, so
-they cut the few crowded keys into ordered slices and hand a small summary from slice to slice.
+they cut all crowded keys into ordered slices and hand a small summary from slice to slice.
 Their ``order`` must be complete: rows that tie in it have to be copies of each other.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomcast.execution import pin
+from roomcast.execution import broadcast_if_small, pin
 
 CROWD_SETTING = "spark.roomcast.crowdedKeyRows"
 DEFAULT_CROWD_ROWS = 250_000
 
-# A key outside the largest thousand holds under a thousandth of the rows and takes a plain window.
-_MOST_KEYS_SLICED = 1000
+# Up to this many crowded keys reach the scan as constants. More are found by a join.
+_MOST_KEYS_LISTED = 1000
 
 Order = Sequence[Column | str]
 
 
+@dataclass(frozen=True)
+class Crowds:
+    """The keys with too many rows for one task. They steer the plan, and never change a result."""
+
+    keys: list | DataFrame
+    slice_count: int
+
+    @classmethod
+    def among(cls, sizes: DataFrame) -> Crowds:
+        """Pick them from a table of two columns: each key and its number of rows."""
+        crowd_rows = int(sizes.sparkSession.conf.get(CROWD_SETTING, str(DEFAULT_CROWD_ROWS)))
+        crowded = sizes.toDF("_crowd", "rows").dropna().where(F.col("rows") > crowd_rows)
+        # A top-k takes one job, where a plain limit would try ever more partitions.
+        listed = dict(crowded.orderBy(F.desc("rows")).take(_MOST_KEYS_LISTED + 1))
+        keys, total = list(listed), sum(listed.values())
+        if len(keys) > _MOST_KEYS_LISTED:
+            crowded = pin(crowded)
+            keys = broadcast_if_small(crowded.select("_crowd"))
+            (total,) = crowded.agg(F.sum("rows")).first()
+        return cls(keys, math.ceil(4 * total / crowd_rows))
+
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of crowded ones."""
+        if isinstance(self.keys, list):
+            is_crowded = F.col(key).isin(self.keys)
+            return rows.where(~is_crowded | F.isnull(key)), rows.where(is_crowded)
+        same = F.col(key) == F.col("_crowd")
+        return rows.join(self.keys, same, "left_anti"), rows.join(self.keys, same, "left_semi")
+
+
 def greatest_per_key(
     rows: DataFrame, key: Sequence[str], rank: Order, *extras: Column
 ) -> DataFrame:
@@ -57,9 +90,18 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Order, limit: int) -
 
 
 def lead(
-    rows: DataFrame, key: str, order: Order, value: Column, offset: int, name: str
+    rows: DataFrame,
+    key: str,
+    order: Order,
+    value: Column,
+    offset: int,
+    name: str,
+    crowds: Crowds | None = None,
 ) -> DataFrame:
-    """Add as ``name`` the value ``offset`` rows later within the key, or null past its end."""
+    """Add as ``name`` the value ``offset`` rows later within the key, or null past its end.
+
+    Giving the ``crowds`` saves the scan that looks for them.
+    """
 
     def in_one_piece(whole: DataFrame) -> DataFrame:
         in_key = Window.partitionBy(key).orderBy(*order)
@@ -85,7 +127,7 @@ def lead(
             .drop("_over", "_next")
         )
 
-    return _by_crowding(rows, key, order, in_one_piece, in_slices)
+    return _by_crowding(rows, key, order, in_one_piece, in_slices, crowds)
 
 
 def running_count(rows: DataFrame, key: str, order: Order, counted: Column, name: str) -> DataFrame:
@@ -138,26 +180,22 @@ def _by_crowding(
     order: Order,
     in_one_piece: Callable[[DataFrame], DataFrame],
     in_slices: Callable[[DataFrame], DataFrame],
+    crowds: Crowds | None = None,
 ) -> DataFrame:
     """Route ordinary keys to a plain window, and crowded ones to a version that uses ``_slice``."""
-    crowd_rows = int(rows.sparkSession.conf.get(CROWD_SETTING, str(DEFAULT_CROWD_ROWS)))
-    sizes = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > crowd_rows)
-    crowds = dict(sizes.orderBy(F.desc("count")).take(_MOST_KEYS_SLICED))
-    if not crowds:
+    crowds = crowds or Crowds.among(rows.groupBy(key).count())
+    if not crowds.slice_count:
         return in_one_piece(rows)
 
-    is_crowded = F.col(key).isin(list(crowds))
-    slice_count = math.ceil(4 * sum(crowds.values()) / crowd_rows)
+    ordinary, crowded = crowds.split(rows, key)
     # Range partitioning follows bursts as well as even traffic, and a serial number lets it cut
     # through copies of one row; after the local sort, a retried task numbers its rows the same way.
     # The ranges come from a sample, so the slices are pinned before use.
     sliced = pin(
-        rows.where(is_crowded)
-        .sortWithinPartitions(*order, key)
+        crowded.sortWithinPartitions(*order, key)
         .withColumn("_serial", F.monotonically_increasing_id())
-        .repartitionByRange(slice_count, key, *order, "_serial")
+        .repartitionByRange(crowds.slice_count, key, *order, "_serial")
         .withColumn("_slice", F.spark_partition_id())
         .drop("_serial")
     )
-    ordinary = rows.where(~is_crowded | F.isnull(key))
     return in_one_piece(ordinary).unionByName(in_slices(sliced).drop("_slice"))

@@ -6,6 +6,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from roomcast.execution import BROADCAST_SETTING
 from roomcast.operators import ordered
 from tests.building import frame, values
 
@@ -52,6 +53,23 @@ def test_running_count(crowding, table, rows):
     assert sorted(values(result), key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_crowded_keys_are_all_sliced_when_too_many_to_list(
+    table, setting, monkeypatch, broadcast_bytes
+):
+    def later():
+        result = ordered.lead(table, "key", ["place"], F.col("value"), 2, "later")
+        return sorted(values(result), key=repr)
+
+    in_one_piece = later()
+    monkeypatch.setattr(ordered, "_MOST_KEYS_LISTED", 1)
+    setting(ordered.CROWD_SETTING, "13")
+    setting(BROADCAST_SETTING, broadcast_bytes)
+    ordinary, _ = ordered.Crowds.among(table.groupBy("key").count()).split(table, "key")
+    assert set(values(ordinary, "key")) == {"quiet", "single"}
+    assert later() == in_one_piece
+
+
 @pytest.mark.parametrize("threshold", ["1000", "5"])
 def test_top_per_key_on_either_side_of_sparks_own_limit(table, rows, setting, threshold):
     setting("spark.sql.optimizer.windowGroupLimitThreshold", threshold)

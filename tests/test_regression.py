@@ -8,6 +8,7 @@ from roomcast.jobs import predictions as jobs
 from roomcast.operators import features, regression
 from roomcast.operators.device_regression import KNOWN_AHEAD, fit_device_regressions
 from roomcast.operators.features import FEATURES
+from roomcast.operators.ordered import CROWD_SETTING
 from roomcast.operators.regression import RISE, TEMPERATURE
 from roomcast.plans import predictions as plans
 from roomcast.sources.warehouse import PREDICTIONS
@@ -171,6 +172,16 @@ def test_catching_up_sees_no_later_data_and_resumes_after_a_stop(inputs, warehou
         assert_scored_by_best_fits(rows, known_at(midnight), midnight, known_at(run)[1], run)
 
 
+def test_a_device_is_crowded_only_if_one_training_window_holds_too_much_of_it(spark, setting):
+    setting(CROWD_SETTING, "5")
+    rows = [(i, "steady", at(240 * i), 20.0, None) for i in range(12)]
+    rows += [(i, "burst", at(2000 + 24 * i), 20.0, None) for i in range(6)]
+    schema = """
+        reading_id BIGINT, device_id STRING, ts TIMESTAMP, temp_interior_c DOUBLE,
+        temp_exterior_c DOUBLE"""
+    assert features.crowded_devices(spark.createDataFrame(rows, schema), NOW).keys == ["burst"]
+
+
 def assert_least_squares_for_each_device(models, rows):
     groups = rows.dropna(subset=list(KNOWN_AHEAD)).groupby("device_id")
     assert sorted(models.device_id) == sorted(groups.groups)
