@@ -72,7 +72,8 @@ def write_warc_chunks(chunks: DataFrame, folder: str) -> DataFrame:
 
     The rows may come in any order, and a record may be larger than a task's memory, since Spark's
     sort spills. Each chunk is checked against its running digest, so a record with a missing or
-    altered one fails the job. A repeated row counts once, and further columns are ignored.
+    altered one fails the job. A repeated row counts once, and further columns are ignored. The
+    table holds one value for each header name, so of a repeated header only the last is written.
     """
     target, record = _claim(chunks.sparkSession, folder), ["file", "record_no"]
     numbers = F.array_compact(F.array(F.when(F.col("is_last"), _HEAD), "chunk_no"))
