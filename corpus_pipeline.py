@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.execution import pin, spread
+from roomcast.llm.decisions import drop_rows
 from roomcast.llm.decontamination import drop_contaminated
 from roomcast.llm.fertility import judge_quality
-from roomcast.llm.frames import drop_rows, row_key
+from roomcast.llm.frames import row_key
 from roomcast.llm.line_dedup import dedupe_lines
 from roomcast.llm.near_duplicates import drop_near_duplicates
 from roomcast.llm.pieces import encode_pieces

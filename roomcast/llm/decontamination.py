@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomcast.execution import pin
-from roomcast.llm.frames import drop_rows, row_key
+from roomcast.llm.decisions import drop_rows
+from roomcast.llm.frames import row_key
 from roomcast.llm.phrase_index import PhraseIndex
 from roomcast.session import scratch_folder
 

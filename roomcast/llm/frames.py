@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roomcast.execution import broadcast_if_small
 from roomcast.llm.arrays import slices
 from roomcast.session import ship_library, tune
 
@@ -102,12 +101,6 @@ def unused_name(rows: DataFrame) -> str:
     return "working".ljust(max(map(len, rows.columns)) + 1, "_")
 
 
-def drop_rows(docs: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
-    """Remove the rows whose ``key`` is in the one column of ``keys``."""
-    name = unused_name(docs)
-    return docs.join(broadcast_if_small(keys.toDF(name)), key == F.col(name), "left_anti")
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` documents, picked by hash.
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from roomcast.execution import broadcast_if_small, fits_a_broadcast, for_hot_keys, pin, small_frame
 from roomcast.llm.cuckoo import CuckooFilter, FilterFull
+from roomcast.llm.decisions import join_decisions
 from roomcast.llm.frames import Columns, map_texts, prepare, row_key, unused_name
 
 KEY = ["key_high", "key_low"]
@@ -98,18 +99,16 @@ class LineIndex:
         """
         lines = self._probe(docs).join(self.repeated, KEY)
         displaced = lines.filter(~F.col("doc_id").eqNullSafe(F.col("owner")))
-        drops = pin(displaced.groupBy("row_key").agg(F.collect_set("line").alias("lines")))
+        numbers = unused_name(docs)
+        drops = pin(displaced.groupBy("row_key").agg(F.collect_set("line").alias(numbers)))
 
-        key, numbers = (unused_name(docs) + part for part in ("key", "lines"))
-        drops = broadcast_if_small(drops.toDF(key, numbers))
         text, dropped = F.col("text"), F.col(numbers)
         outcome = {
             "n_lines": F.size(F.split(F.coalesce(text, F.lit("")), "\n")).cast("bigint"),
             "n_dropped": F.zeroifnull(F.array_size(dropped)).cast("bigint"),
             "text": F.when(dropped.isNull(), text).otherwise(_without_lines(text, dropped)),
         }
-        marked = docs.join(drops, row_key() == F.col(key), "left")
-        return marked.withColumns(outcome).drop(key, numbers)
+        return join_decisions(docs, drops, row_key(), "left").withColumns(outcome).drop(numbers)
 
     def _probe(self, docs: DataFrame) -> DataFrame:
         """The lines whose key its filter may hold. Filters go to the lines if they are small

@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from roomcast.execution import broadcast_if_small, for_hot_keys, pin
 from roomcast.llm.arrays import Ragged, joint_codes, ranges, slices, sorted_set
 from roomcast.llm.components import connected_components
+from roomcast.llm.decisions import drop_rows, join_decisions
 from roomcast.llm.frames import (
     SLICE_BYTES,
     Columns,
     as_list,
-    drop_rows,
     measure_texts,
     row_key,
     text_bytes,
@@ -100,8 +100,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     affected = pin(fates.filter(~is_first | (F.col("count") > 1)))
 
     key = unused_name(docs)
-    repeated = broadcast_if_small(affected.filter(is_first).select(F.col("row_key").alias(key)))
-    once = docs.withColumn(key, row_key()).join(repeated, key, "left_semi").dropDuplicates([key])
+    repeated = join_decisions(docs, affected.filter(is_first), row_key(), "left_semi")
+    once = repeated.withColumn(key, row_key()).dropDuplicates([key])
     return drop_rows(docs, affected.select("row_key"), row_key()).union(once.drop(key))
 
 
@@ -147,8 +147,9 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _link(nodes: DataFrame, keyed_texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``root`` for all nodes that are linked to a smaller one."""
     suspects = pin(_suspects(nodes, similarity))
-    wanted = broadcast_if_small(suspects.select("row_key", "node"))
-    texts = pin(keyed_texts.join(wanted, "row_key").select("node", "text").dropDuplicates(["node"]))
+    wanted = suspects.select("row_key", "node")
+    texts = join_decisions(keyed_texts, wanted, F.col("row_key"), "inner")
+    texts = pin(texts.select("node", "text").dropDuplicates(["node"]))
 
     def wave(lists: DataFrame, roots: DataFrame, n_pivots: int) -> tuple[DataFrame, DataFrame]:
         pivots = pin(_pivots(lists, n_pivots))
