@@ -5,7 +5,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -15,6 +17,7 @@ from roomcast.sources.storage import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LIBRARY_ARCHIVE = "roomcast-library.zip"
 _shipping = threading.Lock()
+_scratch_lifetime: ContextVar[ExitStack | None] = ContextVar("scratch_lifetime", default=None)
 
 # Applied to every session that the library reads or writes with.
 TUNING = {
@@ -67,16 +70,34 @@ def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> SparkSes
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder that all executors can reach and that lasts until the application ends.
+    """Make a new folder that all executors can reach.
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may leave that setting unset.
+    It lies under ``spark.checkpoint.dir``, which only a local session may leave unset. It lasts
+    until the enclosing ``scratch_scope`` ends, or without one until the application does.
     """
+    return _new_folder(spark, label, _scratch_lifetime.get())
+
+
+@contextmanager
+def scratch_scope(keeper: ExitStack | None = None) -> Iterator[None]:
+    """Free the scratch folders that this thread makes inside the block, and nothing else.
+
+    They go when the block ends or, given a ``keeper``, when that closes. DataFrames that read them
+    are of no use afterwards, so store the results first.
+    """
+    with ExitStack() as own:
+        token = _scratch_lifetime.set(keeper or own)
+        own.callback(_scratch_lifetime.reset, token)
+        yield
+
+
+def _new_folder(spark: SparkSession, label: str, lifetime: ExitStack | None = None) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return Folder(spark, shared).make_temporary(f"roomcast-{label}-{uuid.uuid4().hex}")
+    return Folder(spark, shared).make_temporary(f"roomcast-{label}-{uuid.uuid4().hex}", lifetime)
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -86,7 +107,7 @@ def ship_library(spark: SparkSession) -> None:
         is_shipped = any(file.endswith(LIBRARY_ARCHIVE) for file in context.listFiles)
         # If it was imported from an archive, spark-submit has handed that to the executors.
         if package.is_dir() and not is_shipped:
-            folder = Folder(spark, scratch_folder(spark, "library"))
+            folder = Folder(spark, _new_folder(spark, "library"))
             folder.write_bytes(LIBRARY_ARCHIVE, _zipped(package))
             context.addPyFile(f"{folder.uri}/{LIBRARY_ARCHIVE}")
 

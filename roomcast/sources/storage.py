@@ -1,6 +1,7 @@
 """Small-file access through the Hadoop file systems that Spark itself reads and writes with."""
 
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
@@ -51,10 +52,16 @@ class Folder:
         self._fs.rename(self._at(draft), self._at(folder))
         return self.read_text(name) == text
 
-    def make_temporary(self, name: str) -> str:
-        """Make a new subfolder that goes away with the application, and return its location."""
+    def make_temporary(self, name: str, lifetime: ExitStack | None = None) -> str:
+        """Make a new subfolder and return its location.
+
+        It goes away when ``lifetime`` closes, and at the latest with the application.
+        """
         if self.exists(name):
             raise FileExistsError(f"{self.uri}/{name}")
         self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))
+        if lifetime is not None:
+            lifetime.callback(self._fs.cancelDeleteOnExit, self._at(name))
+            lifetime.callback(self._fs.delete, self._at(name), True)
         return f"{self.uri}/{name}"

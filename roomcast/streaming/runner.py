@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from roomcast.session import scratch_scope
 from roomcast.sources.table import Batch
 from roomcast.sources.warehouse import Warehouse
 
@@ -33,13 +34,14 @@ def start(
     """Start ``stream``, or resume it from the progress saved under ``name`` in the warehouse.
 
     ``every`` is an interval such as ``"30 seconds"``. Without one, the stream works through what
-    has arrived so far and stops.
+    has arrived so far and stops. Each batch frees its scratch space, since a stream may never end.
     """
 
     def store_batch(rows: DataFrame, number: int) -> None:
         # Batch numbers start over with a new checkpoint, and so does the query id.
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(rows, Batch(f"{name}/{query_id}", number))
+        with scratch_scope():
+            store(rows, Batch(f"{name}/{query_id}", number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -3,7 +3,8 @@ import os
 import pytest
 
 from roomcast.operators.ordered import CROWD_SETTING
-from roomcast.session import CHECKPOINT_SETTING, build_session
+from roomcast.session import CHECKPOINT_SETTING, build_session, ship_library
+from roomcast.sources.storage import Folder
 from roomcast.sources.warehouse import Warehouse
 from tests.building import write_tables
 from tests.odd_tables import odd_tables
@@ -47,6 +48,15 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def new_scratch(spark):
+    """Lists the scratch folders that the test has left so far, besides the shipped package."""
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    ship_library(spark)
+    before = set(Folder(spark, shared).glob("roomcast-*"))
+    return lambda: set(Folder(spark, shared).glob("roomcast-*")) - before
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""
