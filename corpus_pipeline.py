@@ -5,6 +5,8 @@ Null and empty texts go in the first stage, and pass unchanged through any other
 repeated survives once from the third stage on. Null ids, languages and sources remove nothing.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from roomcast.llm.line_dedup import dedupe_lines
 from roomcast.llm.near_duplicates import drop_near_duplicates
 from roomcast.llm.pieces import encode_pieces
 from roomcast.llm.queries import PIECE_MODEL, read_table
+from roomcast.session import scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +63,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, storing each one's result as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to a folder's ``documents``, storing each one's result as Parquet.
+
+    Once a result is stored, the stage's working tables and the result before it are freed. So the
+    scratch space holds two copies of the corpus at most, however many stages there are.
+    """
+    docs, stored = read_table(spark, sf_dir, "documents"), ExitStack()
     for _, stage in STAGES:
-        docs = pin(stage(spark, spread(docs), sf_dir))
+        with stored.pop_all(), scratch_scope():
+            kept = stage(spark, spread(docs), sf_dir)
+            with scratch_scope(keeper=stored):
+                docs = pin(kept)
     return docs

@@ -24,7 +24,7 @@ def folder(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, new_scratch):
     rows = [
         (1, "too short"),
         (2, "again and " * 100),
@@ -39,6 +39,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     kept = [(3, prose(3, 80)), (4, prose(4, 80)), rows[4], rows[6]]
     result = bag(corpus_pipeline.run(spark, folder), "doc_id", "text", "n_chars", "round_trip")
     assert result == Counter((i, text, len(text), True) for i, text in kept)
+    assert len(new_scratch()) == 1
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == len(rows)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
