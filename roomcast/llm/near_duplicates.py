@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomcast.execution import broadcast_if_small, for_hot_keys, pin
+from roomcast.execution import for_hot_keys, pin
 from roomcast.llm.arrays import Ragged, joint_codes, ranges, slices, sorted_set
 from roomcast.llm.components import connected_components
 from roomcast.llm.decisions import drop_rows, join_decisions
@@ -130,9 +130,9 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rank = F.struct(F.col("doc_id").isNull().alias("is_null"), "doc_id", "row_key", "node")
     sets = rows.filter("n_shingles > 0").groupBy("fingerprint").agg(F.min(rank).alias("first"))
     sets = pin(sets.withColumn("node", F.col("first.node")))
-    nodes = rows.join(broadcast_if_small(sets.select("node")), "node", "left_semi")
+    suspects = pin(_among(rows, pin(_suspects(_among(rows, sets), similarity))).drop("fingerprint"))
 
-    classes = _with_roots(sets, _link(nodes, keyed, similarity))
+    classes = _with_roots(sets, _link(suspects, keyed, similarity))
     firsts = for_hot_keys(classes.groupBy("root").agg(F.min("first").alias("first")), "root")
     by_set = classes.select("fingerprint", "root").join(firsts, "root")
     return rows.join(by_set, "fingerprint", "left").select(
@@ -144,9 +144,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _link(nodes: DataFrame, keyed_texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _link(suspects: DataFrame, keyed_texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``root`` for all nodes that are linked to a smaller one."""
-    suspects = pin(_suspects(nodes, similarity))
     wanted = suspects.select("row_key", "node")
     texts = join_decisions(keyed_texts, wanted, F.col("row_key"), "inner")
     texts = pin(texts.select("node", "text").dropDuplicates(["node"]))
@@ -161,7 +160,10 @@ def _link(nodes: DataFrame, keyed_texts: DataFrame, similarity: Similarity) -> D
     lists = pin(_sketch_lists(suspects, similarity))
     lists, roots = wave(lists, lists.select("node", "root").limit(0), 1)
     if not lists.isEmpty():
-        refined = _refined_lists(texts.join(lists, "node", "left_semi"), similarity)
+        # Only members of open lists meet again, so no later wave moves the others' texts.
+        members = pin(lists.select("node").distinct())
+        suspects, texts = pin(_among(suspects, members)), pin(_among(texts, members))
+        refined = _refined_lists(texts, similarity)
         lists = pin(_open_lists(pin(_with_roots(refined, roots)), similarity))
     n_pivots = FEW_PIVOTS
     while not lists.isEmpty():
@@ -174,8 +176,9 @@ def _suspects(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     postings = nodes.select("node", F.explode("sketch").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     alone = lists.filter("n = 1").groupBy("node").count()
-    enough = similarity.may_reach(F.size("sketch") - F.zeroifnull("count"), F.size("sketch"))
-    return nodes.join(alone, "node", "left").filter(enough).drop("count", "fingerprint")
+    sampled = F.least("n_shingles", F.lit(similarity.sketch_size))
+    enough = similarity.may_reach(sampled - F.zeroifnull("count"), sampled)
+    return nodes.join(alone, "node", "left").filter(enough).select("node")
 
 
 def _sketch_lists(suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -277,6 +280,10 @@ def _open_lists(lists: DataFrame, similarity: Similarity) -> DataFrame:
     return members.filter(similarity.reaches(F.col("reach"), least_union)).select(lists.columns)
 
 
+def _among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    return join_decisions(rows, nodes.select("node"), F.col("node"), "left_semi")
+
+
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
