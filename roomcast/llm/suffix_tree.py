@@ -1,161 +1,108 @@
 """Language-model scoring with a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 Symbols are words with A-Z lower-cased, and one end per text. The root is the add-one unigram over
-the whole vocabulary, a Spark table that grows with the corpus. A context is a candidate if it has a
-minimum share of all tokens, and is retained if its next-symbol distribution diverges from its
-suffix's by more than its parameters cost. A token is scored in the longest retained suffix of what
-precedes it.
-
-A context has its own smoothed estimate for each successor that has a minimum share of all tokens.
-The others split the remaining mass as they do after its suffix, so every distribution adds up to
-one. So do shares, which bounds each level of the tree at ``1 / min_successor_share`` entries for a
-corpus of any size. Those levels are broadcast, and only rare words are joined.
+the whole vocabulary. A context is a candidate if it occurs ``MIN_CONTEXT_COUNT`` times, and is
+retained if its next-symbol distribution diverges from its suffix's by more than its parameters
+cost. A token is scored in the longest retained suffix of what precedes it.
+
+A context has its own smoothed estimate for each successor seen ``MIN_SUCCESSOR_COUNT`` times after
+it. The others split the remaining mass as they do after its suffix, so every distribution adds up
+to one. All parts of the tree are Spark tables that grow with the corpus. For scoring, the most
+frequent sequences are broadcast and the others are joined, which changes no score.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
-from functools import cached_property, partial
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.execution import pin, small_frame
-from roomcast.llm.arrays import Ragged, running_total
-from roomcast.llm.frames import Columns, as_list, map_texts, measure_texts, unused_name
-from roomcast.llm.words import Words, lower_words
+from roomcast.execution import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES, pin, small_frame
+from roomcast.llm.arrays import running_total
+from roomcast.llm.frames import Columns, map_texts, measure_texts, unused_name
+from roomcast.llm.sequences import Sequences, SequenceSieve
+from roomcast.llm.words import lower_words
 
-# The end of a text is spelled as the empty word. It is also the context of a text's first word.
-END = 0
 ABSENT = -1
 MIN_CONTEXT_COUNT = 10
 MIN_SUCCESSOR_COUNT = 3
 DISCOUNT = 1.0
 PRIOR_WEIGHT = 5.0
 _COUNTS_PER_TASK = 1_000_000
-_SETTINGS = "max_depth INT, min_context_share DOUBLE, min_successor_share DOUBLE"
+# What each occurrence of a sequence adds to its text's totals.
+_TERMS = "n_known", "log_counts", "lift"
 
 
-@dataclass
-class Level:
-    """The frequent sequences of one length. Those of the level before are their contexts."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    is_context: np.ndarray
-    chances: np.ndarray
-    # The sequence without its first symbol, as a place in the level before.
-    suffixes: np.ndarray
-    # Log10 of the factor by which the context changes the chance of this successor.
-    own_lifts: np.ndarray
-    # By context: that factor for all its other successors, and the outcome of its divergence test.
-    other_lifts: np.ndarray
-    is_retained: np.ndarray
-
-    @cached_property
-    def places(self) -> pd.Index:
-        return pd.Index(self.keys)
+@dataclass(frozen=True)
+class Contexts:
+    """The retained contexts and their listed successors: ``key``, ``n``, ``lift``, ``is_retained``.
 
+    A lift is the log10 of a factor on a token's chance. A context carries that of its unlisted
+    successors, and a listed successor the difference to its own. So the lifts of all sequences in
+    a text add up to what its tokens gain in their longest retained suffixes over the root.
+    """
 
-@dataclass
-class Contexts:
-    """The bounded part of the tree: the frequent words, and the levels that are built on them."""
-
-    words: pa.BinaryArray
-    levels: list[Level] = field(default_factory=list)
-
-    def symbols(self, words: Words) -> Ragged:
-        """Each text's words and end as places in ``self.words``; rare words are ``ABSENT``."""
-        places = pc.index_in(words.spellings, self.words).fill_null(ABSENT).to_numpy()
-        symbols = np.insert(places[words.ids.values], words.ids.offsets[1:], END)
-        return Ragged.from_lengths(symbols.astype(np.int64), words.ids.lengths + 1)
-
-    def walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each depth: the tokens that have a context so long, its place, and key and place of
-        the context with the token."""
-        tokens, contexts = np.arange(len(symbols)), np.roll(symbols, 1)
-        for shorter, level in zip(self.levels, [*self.levels[1:], None]):
-            known = (contexts != ABSENT) & np.append(shorter.is_context, False)[contexts]
-            tokens, contexts = tokens[known], contexts[known]
-            following = symbols[tokens]
-            keys = np.where(following == ABSENT, ABSENT, contexts * len(self.words) + following)
-            places = level.places.get_indexer(keys) if level else np.full(len(keys), ABSENT)
-            yield tokens, contexts, keys, places
-            tokens, contexts = tokens[following != END] + 1, places[following != END]
-
-    def lifts(self, symbols: np.ndarray) -> np.ndarray:
-        """Log10 of each token's chance in its longest suffix state over its chance at the root."""
-        lifts = np.zeros(len(symbols))
-        for level, (tokens, contexts, _, places) in zip(self.levels[1:], self.walk(symbols)):
-            step, is_listed = level.other_lifts[contexts], places != ABSENT
-            step[is_listed] = level.own_lifts[places[is_listed]]
-            lifts[tokens] += step * level.is_retained[contexts]
-        return lifts
+    table: DataFrame
 
     def retained(self) -> Iterator[tuple[bytes, ...]]:
         """The retained contexts, spelled out."""
-        words = as_list(self.words)
-        spelled = [(word,) for word in words]
-        for level in self.levels[1:]:
-            yield from (spelled[place] for place in np.flatnonzero(level.is_retained))
-            spelled = [(*spelled[a], words[b]) for a, b in zip(*np.divmod(level.keys, len(words)))]
-
-
-class Settings(NamedTuple):
-    max_depth: int
-    min_context_share: float
-    min_successor_share: float
+        keys = self.table.filter("is_retained").select("key").orderBy("key")
+        return (tuple(bytes(row.key).split(b" ")) for row in keys.toLocalIterator())
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree. Unless it is saved, its vocabulary lasts only until the application ends."""
+    """A fitted tree. Unless it is saved, its tables last only until the application ends."""
 
     vocabulary: DataFrame
     n_tokens: int
     n_types: int
     contexts: Contexts
-    settings: Settings
+    max_depth: int
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SuffixTree:
-        def stored(contexts: Contexts) -> DataFrame:
-            return spark.read.parquet(f"{folder}/level_{len(contexts.levels)}")
-
-        settings = Settings(*spark.read.parquet(f"{folder}/settings").first())
-        return _grow(spark.read.parquet(f"{folder}/vocabulary"), stored, settings)
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        contexts = Contexts(spark.read.parquet(f"{folder}/contexts"))
+        max_depth = spark.read.parquet(f"{folder}/settings").first().max_depth
+        return cls(vocabulary, *_totals(vocabulary), contexts, max_depth)
 
     def save(self, folder: str) -> None:
-        """Write the tree's counts to a new folder. All else follows from them."""
+        """Write the tree's tables to a new folder."""
         spark = self.vocabulary.sparkSession
         self.vocabulary.write.parquet(f"{folder}/vocabulary")
-        for depth, level in enumerate(self.contexts.levels[1:], 1):
-            counts = spark.createDataFrame(pa.table({"key": level.keys, "n": level.counts}))
-            counts.write.parquet(f"{folder}/level_{depth}")
-        small_frame(spark, [self.settings], _SETTINGS).write.parquet(f"{folder}/settings")
-
-
-def fit_suffix_tree(
-    docs: DataFrame,
-    max_depth: int = 3,
-    min_context_share: float = 1e-4,
-    min_successor_share: float = 1e-6,
-) -> SuffixTree:
+        self.contexts.table.write.parquet(f"{folder}/contexts")
+        small_frame(spark, [(self.max_depth,)], "max_depth INT").write.parquet(f"{folder}/settings")
+
+
+def fit_suffix_tree(docs: DataFrame, max_depth: int = 3) -> SuffixTree:
     """Count all whole texts, once for the words and once for each depth, and build the tree.
 
     A null text is empty and has only its end, repeated rows count each time, and other columns are
     ignored. Without any rows the tree is a bare root that knows no word.
     """
-    vocabulary = pin(_summed(docs, "BINARY", _word_counts).withColumnRenamed("key", "word"))
-    settings = Settings(max_depth, min_context_share, min_successor_share)
-    return _grow(vocabulary, partial(_successor_counts, docs), settings)
+    vocabulary = pin(_summed(docs, _word_counts).withColumnRenamed("key", "word"))
+    n_tokens, n_types = _totals(vocabulary)
+    root = vocabulary.select(
+        F.col("word").alias("key"),
+        "n",
+        F.lit(None).cast("binary").alias("context"),
+        F.lit(n_tokens).cast("bigint").alias("context_n"),
+        F.lit(None).cast("double").alias("inherited"),
+        ((F.col("n") + 1) / (n_tokens + n_types + 1)).alias("chance"),
+    )
+    levels = [root.filter(F.col("n") >= MIN_SUCCESSOR_COUNT)]
+    for depth in range(1, max_depth + 1):
+        levels.append(pin(_next_level(docs, levels[-1], depth)))
+    successors = reduce(DataFrame.unionByName, levels).filter(F.col("context").isNotNull())
+    return SuffixTree(vocabulary, n_tokens, n_types, _pruned(successors, max_depth), max_depth)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -165,25 +112,33 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     A null or empty text is one end token. Every row is scored, whatever its other columns hold and
     however often it is repeated, and columns with the new names are replaced.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(tree.contexts)
+    terms, limit = pin(_terms(tree)), _broadcast_bytes(docs)
+    widths = range(1, tree.max_depth + 2)
+    lookup = _most_frequent(terms, limit), SequenceSieve.of(terms, limit)
+    shipped = docs.sparkSession.sparkContext.broadcast(lookup)
 
     def measure(texts: list[bytes]) -> Columns:
-        contexts, words = shipped.value, lower_words(texts)
-        symbols = contexts.symbols(words)
-        counts = np.append(contexts.levels[0].counts, 0)
-        is_rare = symbols.values[symbols.values != END] == ABSENT
-        rare_offsets = pa.array(running_total(words.ids.sums(is_rare)), pa.int32())
-        rare_words = words.spellings.take(words.ids.values[is_rare])
-        return {
-            "n_tokens": symbols.lengths,
-            "n_known": symbols.sums((counts > 0)[symbols.values]),
-            "log_counts": symbols.sums(np.log10(counts + 1)[symbols.values]),
-            "lift": symbols.sums(contexts.lifts(symbols.values)),
-            "rare_words": pa.ListArray.from_arrays(rare_offsets, rare_words),
+        (head, sieve), sequences = shipped.value, Sequences(texts)
+        keys, rows = [], []
+        for width in widths:
+            starts = sequences.starts(width)
+            starts = starts[sieve.passes(sequences.hashes(starts, width))]
+            keys.append(sequences.spelled(starts, width))
+            rows.append(sequences.rows[starts])
+        keys, rows = pa.concat_arrays(keys), np.concatenate(rows)
+        places = pc.index_in(keys, head["key"]).fill_null(ABSENT).to_numpy()
+        sums = {
+            name: np.bincount(rows, np.append(head[name].to_numpy(), 0)[places], len(texts))
+            for name in _TERMS
         }
+        rare = np.flatnonzero(places == ABSENT)
+        rare = rare[np.argsort(rows[rare], kind="stable")]
+        offsets = pa.array(running_total(np.bincount(rows[rare], minlength=len(texts))), pa.int32())
+        rare_keys = pa.ListArray.from_arrays(offsets, keys.take(rare))
+        return {"n_tokens": sequences.n_tokens, **sums, "rare_keys": rare_keys}
 
     schema = """
-        n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, lift DOUBLE, rare_words ARRAY<BINARY>"""
+        n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, lift DOUBLE, rare_keys ARRAY<BINARY>"""
     filler = unused_name(docs)
     carried = F.struct("*", F.lit(0).alias(filler)).dropFields(
         "text", "n_tokens", "n_known", "base_score", "score"
@@ -191,73 +146,89 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     measured = measure_texts(docs.select(carried.alias("carried"), "text"), schema, measure)
     rows = pin(measured.drop("text").withColumn("row", F.monotonically_increasing_id()))
     rare = (
-        rows.select("row", F.explode("rare_words").alias("word"))
-        .join(tree.vocabulary, "word")
+        rows.select("row", F.explode("rare_keys").alias("key"))
+        .join(terms, "key")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
+        .agg(*(F.sum(name).alias(f"rare_{name}") for name in _TERMS))
     )
-    log_total = math.log10(tree.n_tokens + tree.n_types + 1)
-    base_score = F.col("log_counts") + F.zeroifnull("rare_logs") - F.col("n_tokens") * log_total
+    n_known, log_counts, lift = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in _TERMS)
+    base_score = log_counts - F.col("n_tokens") * math.log10(tree.n_tokens + tree.n_types + 1)
     scored = rows.join(rare, "row", "left").select(
         "carried.*",
         "n_tokens",
-        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+        n_known.alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("lift")).alias("score"),
+        (base_score + lift).alias("score"),
     )
     return scored.drop(filler)
 
 
-def _grow(
-    vocabulary: DataFrame, successors: Callable[[Contexts], DataFrame], settings: Settings
-) -> SuffixTree:
-    """Add one level after another, from the ``successors`` of the deepest contexts so far."""
-    max_depth, min_context_share, min_successor_share = settings
-    n_tokens, n_types = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    min_successor = max(MIN_SUCCESSOR_COUNT, math.ceil(min_successor_share * n_tokens))
-    min_context = max(MIN_CONTEXT_COUNT, math.ceil(min_context_share * n_tokens))
-
-    frequent = vocabulary.filter((F.col("n") >= min_successor) | (F.length("word") == 0)).toArrow()
-    frequent = frequent.sort_by("word") if n_tokens else pa.table({"word": [b""], "n": [0]})
-    counts, none = frequent["n"].to_numpy(), np.zeros(0, np.int64)
-    chances = (counts + 1) / (n_tokens + n_types + 1)
-    root = Level(np.arange(len(counts)), counts, counts >= min_context, chances, *[none] * 4)
-    contexts = Contexts(frequent["word"].combine_chunks(), [root])
-
-    levels = contexts.levels
-    while len(levels) <= max_depth and levels[-1].is_context.any():
-        counted = successors(contexts).filter(F.col("n") >= min_successor)
-        levels.append(_next_level(contexts, counted.toArrow().sort_by("key"), min_context))
-    # A retained context needs all its suffixes, even those that tell nothing themselves.
-    for level, shorter in zip(levels[:1:-1], levels[-2:0:-1]):
-        shorter.is_retained[shorter.suffixes[level.is_retained]] = True
-    return SuffixTree(vocabulary, n_tokens, n_types, contexts, settings)
-
-
-def _next_level(contexts: Contexts, counted: pa.Table, min_context: int) -> Level:
-    """Smooth the successors of the deepest contexts, and test each context against its suffix."""
-    shorter, n_words = contexts.levels[-1], len(contexts.words)
-    keys, counts = counted["key"].to_numpy(), counted["n"].to_numpy()
-    context, symbol = np.divmod(keys, n_words)
-    if len(contexts.levels) == 1:
-        suffixes = symbol
-    else:
-        suffixes = shorter.places.get_indexer(shorter.suffixes[context] * n_words + symbol)
-
-    def by_context(weights: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(context, weights, len(shorter.keys))
-
-    inherited = shorter.chances[suffixes]
-    pseudo_counts = counts - DISCOUNT + PRIOR_WEIGHT * inherited
-    chances = pseudo_counts / (shorter.counts[context] + PRIOR_WEIGHT)
-    own_lifts = np.log10(chances / inherited)
-    other_lifts = np.log10((1 - by_context(chances)) / (1 - by_context(inherited)))
+def _totals(vocabulary: DataFrame) -> tuple[int, int]:
+    return tuple(vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
 
+
+def _broadcast_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _outer_words(name: str, count: int) -> Column:
+    """So many first words of a spelled sequence, or last words if ``count`` is negative."""
+    return F.substring_index(F.col(name).cast("string"), " ", count).cast("binary")
+
+
+def _next_level(docs: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
+    """Count and smooth the successors of all candidate contexts of ``depth`` words."""
+    candidates = shorter.filter(F.col("n") >= MIN_CONTEXT_COUNT)
+    counted = _successor_counts(docs, candidates, shorter, depth)
+    contexts = candidates.select(F.col("key").alias("context"), F.col("n").alias("context_n"))
+    suffixes = shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("inherited"))
+    pseudo_count = F.col("n") - DISCOUNT + PRIOR_WEIGHT * F.col("inherited")
+    return (
+        counted.filter(F.col("n") >= MIN_SUCCESSOR_COUNT)
+        .withColumns({"context": _outer_words("key", depth), "suffix": _outer_words("key", -depth)})
+        .join(contexts, "context")
+        .join(suffixes, "suffix")
+        .withColumn("chance", pseudo_count / (F.col("context_n") + PRIOR_WEIGHT))
+        .drop("suffix")
+    )
+
+
+def _pruned(successors: DataFrame, max_depth: int) -> Contexts:
+    """Test each context against its suffix, and keep the lifts of those that are retained."""
+    own_lift = F.log10(F.col("chance") / F.col("inherited"))
+    other_lift = F.log10((1 - F.sum("chance")) / (1 - F.sum("inherited")))
     # Occurrences times Kullback-Leibler divergence, against the Bayesian information criterion.
-    gain = by_context(counts * own_lifts) + (shorter.counts - by_context(counts)) * other_lifts
-    is_retained = gain > by_context() * np.log10(shorter.counts + 1) / 2
-    is_context = (counts >= min_context) & (symbol != END)
-    return Level(keys, counts, is_context, chances, suffixes, own_lifts, other_lifts, is_retained)
+    gain = F.sum(F.col("n") * own_lift) + (F.col("context_n") - F.sum("n")) * other_lift
+    diverges = gain > F.count("*") * F.log10(F.col("context_n") + 1) / 2
+    by_context = successors.groupBy("context", "context_n")
+    tested = pin(by_context.agg(other_lift.alias("other_lift"), diverges.alias("diverges")))
+
+    # A retained context needs all its suffixes, even those that tell nothing themselves.
+    suffixes = F.array("context", *(_outer_words("context", -n) for n in range(1, max_depth)))
+    needed = tested.filter("diverges").select(F.explode(suffixes).alias("context")).distinct()
+    retained = pin(tested.join(needed, "context", "left_semi"))
+
+    states = retained.select("context", "context_n", "other_lift", F.lit(True))
+    listed = successors.join(retained.select("context", "other_lift"), "context")
+    listed = listed.select("key", "n", own_lift - F.col("other_lift"), F.lit(False))
+    return Contexts(pin(states.union(listed).toDF("key", "n", "lift", "is_retained")))
+
+
+def _terms(tree: SuffixTree) -> DataFrame:
+    """``key``, ``n`` and the ``_TERMS`` of each sequence that has a part in any score."""
+    words = tree.vocabulary.select("word", "n", F.lit(1), F.log10(F.col("n") + 1), F.lit(0.0))
+    lifts = tree.contexts.table.select("key", "n", F.lit(0), F.lit(0.0), "lift")
+    parts = words.union(lifts).toDF("key", "n", *_TERMS)
+    return parts.groupBy("key", "n").agg(*(F.sum(name).alias(name) for name in _TERMS))
+
+
+def _most_frequent(terms: DataFrame, max_bytes: int) -> pa.Table:
+    """The terms from the lowest power of two in ``n`` on at which they fit into ``max_bytes``."""
+    octave, row_bytes = F.floor(F.log2("n")), F.octet_length("key") + 8 * (len(_TERMS) + 1)
+    sizes = sorted(terms.groupBy(octave).agg(F.sum(row_bytes)).collect(), reverse=True)
+    totals = np.cumsum([size for _, size in sizes])
+    fitting = [each for (each, _), total in zip(sizes, totals) if total <= max_bytes]
+    return terms.filter(octave.isin(fitting)).select("key", *_TERMS).toArrow().combine_chunks()
 
 
 def _word_counts(texts: list[bytes]) -> pa.Table:
@@ -266,19 +237,25 @@ def _word_counts(texts: list[bytes]) -> pa.Table:
     return pa.table({"key": pa.concat_arrays([words.spellings, pa.array([b""])]), "n": counts})
 
 
-def _successor_counts(docs: DataFrame, contexts: Contexts) -> DataFrame:
-    """How often each frequent word follows each of the deepest candidate contexts."""
-    shipped = docs.sparkSession.sparkContext.broadcast(contexts)
+def _successor_counts(
+    docs: DataFrame, contexts: DataFrame, suffixes: DataFrame, depth: int
+) -> DataFrame:
+    """Exact counts of all sequences that begin with one of ``contexts`` and end in one of
+    ``suffixes``, and of some others. No sequence is more frequent than its suffix."""
+    sieves = [SequenceSieve.of(table, _broadcast_bytes(docs)) for table in (contexts, suffixes)]
+    shipped = docs.sparkSession.sparkContext.broadcast(sieves)
 
     def count(texts: list[bytes]) -> pa.Table:
-        symbols = shipped.value.symbols(lower_words(texts))
-        *_, (_, _, keys, _) = shipped.value.walk(symbols.values)
-        return pa.table(list(np.unique(keys[keys != ABSENT], return_counts=True)), ["key", "n"])
+        sequences = Sequences(texts)
+        starts = sequences.starts(depth + 1)
+        for shift, sieve in enumerate(shipped.value):
+            starts = starts[sieve.passes(sequences.hashes(starts + shift, depth))]
+        return pa.table(sequences.spelled(starts, depth + 1).value_counts().flatten(), ["key", "n"])
 
-    return _summed(docs, "BIGINT", count)
+    return _summed(docs, count)
 
 
-def _summed(docs: DataFrame, key_type: str, count: Callable[[list[bytes]], pa.Table]) -> DataFrame:
+def _summed(docs: DataFrame, count: Callable[[list[bytes]], pa.Table]) -> DataFrame:
     """Add up what ``count`` finds in runs of texts: first within each task, then across them."""
 
     def merged(tables: Iterable[pa.Table]) -> pa.Table:
@@ -296,5 +273,6 @@ def _summed(docs: DataFrame, key_type: str, count: Callable[[list[bytes]], pa.Ta
         if held:
             yield from merged(held).to_batches(2**16)
 
-    partial = map_texts(docs, [], f"key {key_type}, n BIGINT", work)
-    return partial.groupBy("key").agg(F.sum("n").alias("n"))
+    partial = map_texts(docs, [], "key BINARY, n BIGINT", work)
+    # The tasks have added up their own counts, so Spark need not try that before the shuffle.
+    return partial.repartition("key").groupBy("key").agg(F.sum("n").alias("n"))

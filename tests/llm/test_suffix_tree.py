@@ -6,6 +6,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from roomcast.execution import BROADCAST_SETTING
 from roomcast.llm import suffix_tree
 from roomcast.llm.suffix_tree import SuffixTree, fit_suffix_tree, score_texts
 from tests.llm.corpus import awkward_rows, documents, lower, words
@@ -101,6 +102,30 @@ def test_scores_match_the_plain_model_on_unseen_and_awkward_rows(spark, models):
         assert row.score > row.base_score or row.doc_id not in range(20)
 
 
+def test_a_rare_context_and_its_rare_successor_are_learned_among_millions_of_tokens(spark):
+    texts = ["cup of tea"] * 9 + ["cup of cocoa"] * 3
+    padding = spark.range(320).select(F.repeat(F.lit("x "), 10_000).alias("text"))
+    rare = documents(spark, list(enumerate(texts))).select("text")
+    tree = fit_suffix_tree(rare.union(padding), max_depth=1)
+    assert {(b"cup",), (b"of",)} <= set(tree.contexts.retained())
+    (row,) = score_texts(documents(spark, [(1, "of cocoa")]), tree).collect()
+    assert row.score > row.base_score + 2
+
+
+@pytest.mark.parametrize("limit", [0, 2000])
+def test_a_tree_that_outgrows_its_broadcasts_scores_the_same(spark, setting, limit):
+    setting(BROADCAST_SETTING, str(limit))
+    texts = [phrases(i) for i in range(60)] + ["", None]
+    tree = fit_suffix_tree(documents(spark, list(enumerate(texts[10:]))), DEPTH)
+    plain = PlainTree(texts[10:])
+    scored = score_texts(documents(spark, list(enumerate(texts))), tree).orderBy("doc_id")
+    expected = [
+        sum(math.log10(plain.chance(plain.state(past), token)) for past, token in plain.steps(text))
+        for text in texts
+    ]
+    assert [row.score for row in scored.collect()] == pytest.approx(expected, rel=1e-9)
+
+
 def test_a_saved_tree_retains_and_scores_the_same(spark, models, tmp_path):
     tree, _ = models
     tree.save(f"{tmp_path}/tree")
