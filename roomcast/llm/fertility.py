@@ -51,7 +51,7 @@ ENTROPY_TOKENS = 512
 MEASURES = """
     n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT,
     script STRING, n_tokens BIGINT, chars_per_token DOUBLE, letters_per_token DOUBLE,
-    byte_fallback_share DOUBLE, token_entropy DOUBLE"""
+    byte_fallback_share DOUBLE, token_entropy DOUBLE, smallest_shingle BIGINT"""
 
 
 def measure_fertility(
@@ -82,6 +82,7 @@ def measure_fertility(
             "letters_per_token": share(counts.count(LETTER_OR_DIGIT), tokens.lengths),
             "byte_fallback_share": share(tokens.sums(codec.is_byte[tokens.values]), tokens.lengths),
             "token_entropy": _relative_entropy(tokens),
+            "smallest_shingle": counts.smallest_shingle(),
         }
 
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
@@ -96,11 +97,17 @@ def fit_bands(measured: DataFrame, fence: float = 3.0, min_docs: int = 30) -> Da
     says if that is further. The result has ``script``, ``lang`` (null for the script as a whole)
     and a ``low`` and ``high`` for each measure. Groups under ``min_docs`` get no row. Quartiles are
     exact to three decimals, so that a group of any size is reduced to a small histogram.
+
+    Rows of a language that share their ``smallest_shingle``, as copies and most near copies do,
+    count as one document with their median measures. Otherwise a much copied text would become a
+    quartile, and stretch the band over itself and all other junk.
     """
     passed = measured.filter(~F.col("base_failed"))
     rounded = passed.withColumns({name: F.round(name, 3) for name in TOLERANCES})
+    medians = [F.round(F.median(name), 3).alias(name) for name in TOLERANCES]
+    distinct = rounded.groupBy("script", "lang", "smallest_shingle").agg(*medians)
     quartiles = [F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in TOLERANCES]
-    groups = rounded.groupingSets([("script", "lang"), ("script",)], "script", "lang").agg(
+    groups = distinct.groupingSets([("script", "lang"), ("script",)], "script", "lang").agg(
         F.count("*").alias("n_docs"), F.grouping("lang").alias("any_lang"), *quartiles
     )
     is_named = F.col("lang").isNotNull() | (F.col("any_lang") == 1)

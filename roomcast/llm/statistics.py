@@ -4,6 +4,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import xxhash
 
 from roomcast.llm.arrays import Ragged, joint_codes, sorted_set
 from roomcast.llm.words import byte_class, split_words
@@ -25,6 +26,8 @@ SCRIPTS = {
 }
 LETTER_OR_DIGIT = np.any([byte_class(rb"[0-9]"), *SCRIPTS.values()], axis=0)
 
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+
 
 class TextStatistics:
     """Counts for a batch of texts, one array entry per text. Words end at ASCII white space."""
@@ -71,6 +74,19 @@ class TextStatistics:
             covered[repeated + i] = True
         return ids.sums(covered)
 
+    def smallest_shingle(self, width: int = 5) -> np.ndarray:
+        """The least hash of any ``width`` consecutive words, or that of all words if fewer."""
+        ids, starts = self._words.ids, self._words.window_starts(width)
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, self._words.distinct()), np.uint64)
+        hashes = np.zeros(len(starts.values), np.uint64)
+        for i in range(width):
+            hashes = (hashes + words[ids.values[starts.values + i]]) * _HASH_BASE
+        smallest, is_long = np.zeros(len(ids), np.uint64), starts.lengths > 0
+        smallest[is_long] = np.minimum.reduceat(hashes, starts.offsets[:-1][is_long])
+        for row in np.flatnonzero(~is_long):
+            smallest[row] = xxhash.xxh3_64_intdigest(b" ".join(self._texts[row].split()))
+        return smallest.view(np.int64)
+
     @cached_property
     def _lines(self) -> list[list[bytes]]:
         return [[line for line in text.split(b"\n") if line.strip()] for text in self._texts]

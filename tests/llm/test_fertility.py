@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from roomcast.llm.fertility import ENTROPY_TOKENS, judge_quality, measure_fertility
+from roomcast.llm.fertility import ENTROPY_TOKENS, fit_bands, judge_quality, measure_fertility
 from roomcast.llm.frames import read_vocabulary
 from tests.llm.corpus import PIECE_MODEL, awkward_rows, bag, documents, prose, words
 
@@ -70,5 +70,29 @@ def test_each_language_is_held_to_its_own_bands_and_falls_back_to_its_script(spa
     assert "byte_fallback_share" in reasons[202] and "token_entropy" in reasons[203]
 
 
+@pytest.mark.parametrize("ending", ["", " page{}"], ids=["exact", "near"])
+def test_junk_copied_to_a_third_of_the_rows_is_rejected_with_all_other_junk(spark, ending):
+    # Deliberately spoiled texts, made up for the test.
+    def menu(seed):
+        return " | ".join(prose(seed, 150).split())
+
+    good = [(i, prose(i, 150)) for i in range(150)]
+    junk = [(i, menu(i)) for i in range(200, 210)]
+    junk += [(i, menu("copied") + ending.format(i)) for i in range(300, 380)]
+    docs = documents(spark, good + junk).withColumn("lang", F.lit("plain"))
+    verdicts = dict(judge_quality(docs, PIECE_MODEL).select("doc_id", "kept").collect())
+    assert verdicts == {i: i < 200 for i, _ in good + junk}
+
+
+def test_copies_of_a_clean_text_leave_the_bands_as_they_are(spark):
+    def bands(rows):
+        docs = documents(spark, rows).withColumn("lang", F.lit("plain"))
+        return set(fit_bands(measure_fertility(docs, PIECE_MODEL)).collect())
+
+    rows = [(i, prose(i, 60 + i)) for i in range(60)]
+    expected = bands(rows)
+    assert len(expected) == 2 and bands(rows + rows[:1] * 90) == expected
+
+
 def test_an_empty_table_gives_no_verdicts(spark):
     assert judge_quality(documents(spark, []), PIECE_MODEL).collect() == []
