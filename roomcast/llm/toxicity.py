@@ -29,7 +29,7 @@ from roomcast.execution import pin, small_frame
 from roomcast.llm.arrays import Ragged, running_total, slices
 from roomcast.llm.frames import Columns, as_list, labelled_sample, measure_texts
 from roomcast.llm.logistic import fit_logistic, log_loss, sigmoid
-from roomcast.llm.words import ALPHANUMERIC
+from roomcast.llm.words import ALPHANUMERIC, STARTS_CHARACTER
 
 # Under 64 literal bytes Zstandard does no entropy coding, so only matches move a window's length.
 WINDOW_BYTES = 56
@@ -73,11 +73,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    label: str = "toxic",
-    max_rows: int = 20_000,
-    dictionary_entries: int = 4_000,
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 20_000
 ) -> ToxicityModel:
     """Train both dictionaries and calibrate on a sample of at most ``max_rows`` labelled texts.
 
@@ -88,8 +84,8 @@ def fit_toxicity(
     usage = pin(_word_usage(sample))
     toxic_uses, ordinary_uses = (total or 0 for total in usage.agg(*_totals()).first())
     prior = (toxic_uses + 1) / (toxic_uses + ordinary_uses + 2)
-    toxic_words = _toxic_words(usage, prior, toxic_uses, dictionary_entries)
-    lookalikes = _ordinary_fragments(usage, toxic_words, prior, dictionary_entries)
+    toxic_words = _toxic_words(usage, prior, toxic_uses)
+    lookalikes = _ordinary_fragments(usage, toxic_words, prior)
     return _calibrate(sample, _dictionary(toxic_words), _dictionary(lookalikes))
 
 
@@ -131,8 +127,15 @@ def _plain(text: bytes) -> bytes:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    # Search tables that are smaller than the dictionary would forget its first entries.
+    table_log = max(15, len(content).bit_length())
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, min_match=MIN_MATCH, search_log=6, window_log=14
+        strategy=zstandard.STRATEGY_LAZY,
+        min_match=MIN_MATCH,
+        search_log=6,
+        window_log=14,
+        hash_log=table_log,
+        chain_log=table_log,
     )
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
@@ -170,12 +173,22 @@ def _smallest_shingle(words: list[bytes], width: int = 5) -> bytes:
     return min(xxhash.xxh3_64_digest(b" ".join(words[i : i + width])) for i in starts)
 
 
+def _pieces(word: bytes) -> list[bytes]:
+    """A word with a space at both ends. In a longer run than ``LONGEST_WORD``, as in unspaced
+    scripts, a term may begin anywhere, so each character starts a piece as long as a stem."""
+    spaced = b" %s " % word
+    if len(spaced) <= LONGEST_WORD:
+        return [spaced]
+    starts = range(len(spaced) - MIN_MATCH + 1)
+    return [spaced[i : i + LONGEST_STEM] for i in starts if STARTS_CHARACTER[spaced[i]]]
+
+
 def _word_usage(sample: DataFrame) -> DataFrame:
-    """How many toxic and ordinary texts use each word, spelled with a space at both ends."""
+    """How many toxic and ordinary texts use each word, or each piece of a long run."""
 
     def measure(texts: list[bytes]) -> Columns:
         distinct = (set(_plain(text).split()) for text in texts)
-        return {"words": [[(b" %s " % word)[:LONGEST_WORD] for word in own] for own in distinct]}
+        return {"words": [list(set().union(*map(_pieces, own))) for own in distinct]}
 
     uses = measure_texts(sample, "words ARRAY<BINARY>", measure).select(
         F.explode("words").alias("word"),
@@ -193,10 +206,11 @@ def _is_contrasted(prior: float) -> Column:
     return F.col("toxic") / prior >= MIN_CONTRAST * F.col("ordinary") / (1 - prior)
 
 
-def _toxic_words(usage: DataFrame, prior: float, trials: int, limit: int) -> list[bytes]:
+def _toxic_words(usage: DataFrame, prior: float, trials: int) -> list[bytes]:
     """The words of toxic text that begin with a marking stem, most used first.
 
     Each use of a word is a trial in which luck may mark a stem, so the bar rises with their number.
+    A piece of a long run gives only its longest marking stem, since what follows is another word.
     """
     size = F.least(F.length("word"), F.lit(LONGEST_STEM))
     stems = (
@@ -212,19 +226,22 @@ def _toxic_words(usage: DataFrame, prior: float, trials: int, limit: int) -> lis
     markers = stems.groupBy("stem").agg(*_totals())
     markers = markers.filter(_is_contrasted(prior) & (likelihood_ratio >= math.log1p(trials)))
     mostly_toxic = stems.filter(F.col("toxic") > F.col("ordinary"))
-    words = mostly_toxic.join(markers, "stem", "left_semi").select("word", "toxic").distinct()
-    return [bytes(row.word) for row in words.orderBy(F.desc("toxic"), "word").take(limit)]
+    marked = mostly_toxic.join(markers, "stem", "left_semi")
+    longest = marked.groupBy("word", "toxic").agg(F.max("stem").alias("stem"))
+    is_whole = F.startswith("word", F.lit(b" ")) & F.endswith("word", F.lit(b" "))
+    entries = longest.withColumn("word", F.when(is_whole, F.col("word")).otherwise(F.col("stem")))
+    matchable = entries.filter(F.length("word") >= MIN_MATCH)
+    words = matchable.groupBy("word").agg(F.sum("toxic").alias("toxic"))
+    return [bytes(row.word) for row in words.orderBy(F.desc("toxic"), "word").collect()]
 
 
-def _ordinary_fragments(
-    usage: DataFrame, toxic_words: list[bytes], prior: float, limit: int
-) -> list[bytes]:
+def _ordinary_fragments(usage: DataFrame, toxic_words: list[bytes], prior: float) -> list[bytes]:
     """The longest fragments of ordinary text that the toxic dictionary matches, most used first."""
     if not toxic_words:
         return []
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = ahocorasick.Automaton()
+        finder, whole_words = ahocorasick.Automaton(), set(toxic_words)
         for word in toxic_words:
             for end in range(MIN_MATCH, len(word) + 1):
                 for start in range(end - MIN_MATCH + 1):
@@ -232,13 +249,14 @@ def _ordinary_fragments(
         finder.make_automaton()
         for batch in batches:
             words = (word.decode("latin-1") for word in as_list(batch["word"]))
-            found = [[fragment for _, fragment in finder.iter(word)] for word in words]
+            matches = (finder.iter(word) for word in words)
+            found = [[part for _, part in own if part not in whole_words] for own in matches]
             yield batch.set_column(0, "fragments", pa.array(found, pa.list_(pa.binary())))
 
     uses = usage.mapInArrow(find, "fragments ARRAY<BINARY>, toxic BIGINT, ordinary BIGINT")
     counted = uses.withColumn("part", F.explode("fragments")).groupBy("part").agg(*_totals())
-    common = counted.filter(~_is_contrasted(prior) & ~F.col("part").isin(toxic_words))
-    parts = [bytes(row.part) for row in common.orderBy(F.desc("ordinary"), "part").take(limit)]
+    common = counted.filter(~_is_contrasted(prior))
+    parts = [bytes(row.part) for row in common.orderBy(F.desc("ordinary"), "part").collect()]
     covered = {shorter for part in parts for shorter in (part[1:], part[:-1])}
     return [part for part in parts if part not in covered]
 

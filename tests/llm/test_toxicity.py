@@ -1,4 +1,5 @@
 import random
+from string import ascii_lowercase
 
 import pytest
 
@@ -52,6 +53,34 @@ def test_only_the_window_with_the_insult_compresses_better(model):
     assert len(margins.values) > 5 and (margins.values > 0).sum() == 1
 
 
+def test_a_term_deep_inside_unspaced_text_is_learned(spark):
+    # Made up for the test: random characters, and three that stand in for an insult.
+    def unspaced(seed, is_toxic):
+        dice = random.Random(seed)
+        characters = [chr(0x4E00 + dice.randrange(300)) for _ in range(120)]
+        for _ in range(3 * is_toxic):
+            characters.insert(dice.randrange(30, 120), "龘靐齉")
+        return "".join(characters)
+
+    known = [(i, int(i % 5 == 0)) for i in range(200)]
+    docs = documents(spark, [(i, unspaced(i, is_toxic)) for i, is_toxic in known])
+    learned = fit_toxicity(docs, labels(spark, "toxic", known))
+    found = scores(spark, learned, [unspaced(f"new {i}", i < 10) for i in range(20)])
+    assert max(found[10:]) < 0.1 < 0.5 < min(found[:10])
+
+
+def test_every_marked_word_is_learned_and_matched_however_many_there_are(spark):
+    # Made up for the test: nonsense words of one stem that stand in for insults.
+    dice = random.Random(0)
+    insults = ["zork" + "".join(dice.choices(ascii_lowercase, k=20)) for _ in range(6000)]
+    rows = [(i, " ".join(insults[i::60]) if i < 60 else prose(i, 100)) for i in range(200)]
+    known = labels(spark, "toxic", [(i, int(i < 60)) for i, _ in rows])
+    learned = fit_toxicity(documents(spark, rows), known)
+    toxic, ordinary = learned.toxic_dictionary, learned.ordinary_dictionary
+    assert not set(insults) - set(toxic.replace(b"\x01", b"").decode().split())
+    assert window_margins([word[4:].encode() for word in insults], toxic, ordinary).values.min() > 4
+
+
 def test_awkward_rows_each_get_a_low_score(spark, model):
     rows = score_toxicity(documents(spark, awkward_rows(), clashing=True), model).collect()
     assert len(rows) == len(awkward_rows())
