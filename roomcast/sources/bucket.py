@@ -8,11 +8,9 @@ imports nothing else from the library, because it travels to the workers by valu
 import io
 import posixpath
 from collections.abc import Iterator
-from hashlib import blake2b
 from urllib.parse import quote
 
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 # The size of a folder is null.
 ENTRY_SCHEMA = "object_path STRING, micros BIGINT, size BIGINT"
@@ -55,40 +53,3 @@ class Bucket:
             raise ValueError(f"{path} leaves the bucket")
         self._store.create_dir(posixpath.dirname(f"{self._root}/{path}"))
         return f"{self._root}/{path}"
-
-
-class ChangedFolders(DataSource):
-    """A stream of the entries of each subfolder of ``prefix`` that has changed since last time."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "changed_folders"
-
-    def schema(self) -> str:
-        return ENTRY_SCHEMA
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _ChangedFoldersReader(self.options["bucket"], self.options["prefix"])
-
-
-class _ChangedFoldersReader(DataSourceStreamReader):
-    """An offset is a digest for each subfolder, so it notices a new file of any age."""
-
-    def __init__(self, uri: str, prefix: str):
-        self._uri, self._prefix = uri, prefix
-
-    def initialOffset(self) -> dict:
-        return {}
-
-    def latestOffset(self) -> dict:
-        entries = Bucket(self._uri).entries(self._prefix)
-        folders = [self._prefix, *sorted(path for path, _, size in entries if size is None)]
-        listings = (repr(sorted(self.read(InputPartition(folder)))).encode() for folder in folders)
-        return dict(zip(folders, (blake2b(each, digest_size=16).hexdigest() for each in listings)))
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        changed = [folder for folder in end if end[folder] != start.get(folder)]
-        return [InputPartition(folder) for folder in changed or [self._prefix]]
-
-    def read(self, partition: InputPartition) -> Iterator[Entry]:
-        return Bucket(self._uri).entries(partition.value, partition.value != self._prefix)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from roomcast.execution import spread
 from roomcast.session import tune
 from roomcast.sources import bucket as bucket_module
-from roomcast.sources.bucket import ENTRY_SCHEMA, Bucket, ChangedFolders
+from roomcast.sources.bucket import ENTRY_SCHEMA, Bucket
 from roomcast.sources.storage import Folder
 
 SPLIT_BYTES = 32 * 2**20
@@ -48,13 +48,6 @@ def list_files(
     return files.join(stated, "object_path", "left").select("object_path", landed_at, "size")
 
 
-def stream_files(spark: SparkSession, bucket: str, prefix: str) -> DataFrame:
-    """Each new file below ``bucket/prefix``, together with the older ones of its subfolder."""
-    tune(spark).dataSource.register(ChangedFolders)
-    reader = spark.readStream.format(ChangedFolders.name()).schema(ENTRY_SCHEMA)
-    return _files(reader.load(bucket=Folder(spark, bucket).uri, prefix=prefix))
-
-
 def read_lines(files: DataFrame, bucket: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """``object_path``, ``landed_at`` and ``line`` of listed files. Tasks share a large file."""
 

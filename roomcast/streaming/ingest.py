@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from roomcast.jobs.files import load_listed_batch_files
+from roomcast.jobs.files import load_batch_folder
 from roomcast.jobs.ingest import store_payloads
 from roomcast.jobs.registry import fold_snapshot_backlog
-from roomcast.operators import uploads
 from roomcast.operators.payloads import accepted, hourly_rejection_rates, normalize_payloads
 from roomcast.operators.readings import hot_readings
 from roomcast.operators.weather import flatten_daily_forecast, latest_response_rows
-from roomcast.sources.landing import stream_files
 from roomcast.sources.table import Batch
 from roomcast.sources.warehouse import CURRENT_WEATHER, HOT_EVENTS, INGEST_RATES, Warehouse
 from roomcast.streaming.runner import fold_when_due, start
@@ -34,13 +32,17 @@ def ingest_payloads(
 def load_batch_files(
     bucket: str, warehouse: Warehouse, strict: bool = True, every: str | None = None
 ) -> StreamingQuery:
-    """Load each file that lands below ``bucket/batch`` once. A refused file stops nothing."""
+    """Load each file that lands below ``bucket/batch`` once. A refused file stops nothing.
 
-    def store(listed: DataFrame, _: Batch) -> None:
-        load_listed_batch_files(listed, bucket, warehouse, strict)
+    The source only sets the pace. In each micro-batch tasks list the bucket, and the reports in
+    ``file_loads`` tell which files are new. So one batch, even a retried one, catches up fully.
+    """
+
+    def store(_tick: DataFrame, _: Batch) -> None:
+        load_batch_folder(bucket, warehouse, strict)
 
-    files = stream_files(warehouse.spark, bucket, uploads.BATCH_PREFIX)
-    return start("load_batch_files", files, store, warehouse, every)
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    return start("load_batch_folder", ticks, store, warehouse, every, "append", "once")
 
 
 def raise_hot_events(

@@ -30,6 +30,7 @@ def start(
     warehouse: Warehouse,
     every: str | None,
     output_mode: str = "append",
+    one_off_trigger: str = "availableNow",
 ) -> StreamingQuery:
     """Start ``stream``, or resume it from the progress saved under ``name`` in the warehouse.
 
@@ -43,7 +44,7 @@ def start(
         with scratch_scope():
             store(rows, Batch(f"{name}/{query_id}", number))
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    trigger = {"processingTime": every} if every else {one_off_trigger: True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.checkpoint(name))

@@ -121,6 +121,15 @@ def test_batch_files_load_once_however_old(run_with_crash, tmp_path, warehouse):
     assert values(warehouse[tables.FILE_LOADS].read(), "status") == ["loaded", "loaded", "refused"]
 
 
+def test_batch_files_are_found_without_a_listing_in_the_offsets(tmp_path, warehouse):
+    for day in (1, 2):
+        building.write_file(tmp_path, f"batch/day{day}/a.ndjson", {"value": day})
+        query = ingest.load_batch_files(str(tmp_path), warehouse)
+        query.awaitTermination()
+        assert "batch/day" not in str(query.lastProgress["sources"][0]["endOffset"])
+    assert values(warehouse[tables.BATCH_READINGS].read(), "value") == [1.0, 2.0]
+
+
 def test_an_older_weather_response_replaces_nothing(deliver, warehouse):
     def response(fetched_at, *points):
         hours = ({"time_epoch": int(at(hour).timestamp()), "temp_c": temp} for hour, temp in points)
