@@ -18,6 +18,9 @@ QUERIES = {
         queries.document_token_counts,
         queries.deduplicated_lines,
         queries.benchmark_contamination,
+        queries.hard_negative_triples,
+        queries.phrase_collocations,
+        queries.simhash_components,
     )
 }
 

@@ -1,5 +1,6 @@
 """Connected components of a link table."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +33,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         if edges.filter("moved").isEmpty():
             return edges.drop("moved")
+
+
+def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
+    """Within a task, join the classes of numbered nodes. ``roots`` holds each one's smallest."""
+    while len(first):
+        first, second = roots[first], roots[second]
+        first, second = first[first != second], second[first != second]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while (roots != roots[roots]).any():
+            roots[:] = roots[roots]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from roomcast.execution import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
 from roomcast.llm.arrays import slices
 from roomcast.session import ship_library, tune
 
@@ -34,6 +35,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     return tune(spark)
 
 
+def broadcast_bytes(rows: DataFrame) -> int:
+    """The size that no broadcast of the rows' session may exceed."""
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def task_count(rows: DataFrame) -> int:
+    """Into how many parts work is dealt at least: the chosen shuffle partitions, or the cores."""
+    chosen = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(chosen, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def read_vocabulary(path: str) -> bytes:
     """Read a tokenizer file. A relative path starts at the folder named by ``TOKENIZER_DIR``."""
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()

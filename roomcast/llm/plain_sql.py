@@ -78,3 +78,65 @@ SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n
 FROM (SELECT doc_id, len(words) AS n_words FROM worded) LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words
 """
+
+HARD_NEGATIVE_TRIPLES = """
+WITH usable AS (
+    SELECT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END AS label,
+        [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS MATERIALIZED (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS same_label,
+        list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM usable anchor JOIN usable other ON anchor.vec_id != other.vec_id
+    WHERE anchor.vec_id % 100 = 0
+), positives AS (
+    SELECT * FROM scored WHERE same_label
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT
+        AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.same_label AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
+QUALIFY rank <= 5
+"""
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')),
+            '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f
+    FROM (
+        SELECT lang, unnest([words[i:i + k] FOR i IN generate_series(1, len(words) - k)]) AS words
+        FROM pieces, range(3) widths(k)
+    )
+    GROUP BY ALL
+), cuts AS MATERIALIZED (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k FROM counts WHERE f >= 10
+), scored AS (
+    SELECT cuts.lang, cuts.words, a, head.f AS l, tail.f AS r,
+        (1000000::HUGEINT * a * a // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1
+), longer AS (
+    SELECT lang, words[k:k + 1] AS words, max(a) AS most FROM cuts WHERE len(cuts.words) = 3
+    GROUP BY 1, 2
+), totals AS (
+    SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY ALL
+), surviving AS (
+    SELECT *, array_to_string(words, ' ') AS phrase
+    FROM scored LEFT JOIN longer USING (lang, words) JOIN totals USING (lang)
+    WHERE 100 * coalesce(most, 0) < 50 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM surviving
+QUALIFY rank <= 2000
+"""

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from roomcast.execution import spread
 from roomcast.llm import warc
+from roomcast.llm.collocations import mine_collocations
 from roomcast.llm.decontamination import contamination, temporary_index
 from roomcast.llm.fertility import TOLERANCES, judge_quality
 from roomcast.llm.frames import prepare, text_bytes
+from roomcast.llm.hard_negatives import mine_hard_negatives
 from roomcast.llm.line_dedup import dedupe_lines
 from roomcast.llm.near_duplicates import near_duplicate_classes
 from roomcast.llm.pieces import encode_pieces
 from roomcast.llm.rule_ensemble import fit_quality, score_quality
+from roomcast.llm.simhash import simhash_classes
 from roomcast.llm.suffix_tree import fit_suffix_tree, score_texts
 from roomcast.llm.token_counts import count_tokens
 from roomcast.llm.toxicity import fit_toxicity, score_toxicity
@@ -108,6 +111,28 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding and its five best positives, the five hardest negatives.
+
+    Every seventh row counts under the next of the ten labels, so that the labels overlap.
+    """
+    vec_id, label = F.col("vec_id"), F.col("label").cast("bigint")
+    shifted = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    embeddings = read_table(spark, data_dir, "embeddings").withColumn("label", shifted)
+    return mine_hard_negatives(embeddings, is_anchor=vec_id % 100 == 0)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words."""
+    return mine_collocations(_texts(spark, data_dir, "lang"))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and its class under a Hamming distance of three bits."""
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return simhash_classes(_texts(spark, data_dir)).withColumn("fingerprint", digits)
+
+
 def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *more))
 

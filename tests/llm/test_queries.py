@@ -25,12 +25,14 @@ def table(folder, name):
         (queries.near_duplicate_components, plain_sql.NEAR_DUPLICATE_COMPONENTS),
         (queries.deduplicated_lines, plain_sql.DEDUPLICATED_LINES),
         (queries.benchmark_contamination, plain_sql.BENCHMARK_CONTAMINATION),
+        (queries.hard_negative_triples, plain_sql.HARD_NEGATIVE_TRIPLES),
+        (queries.phrase_collocations, plain_sql.PHRASE_COLLOCATIONS),
     ],
-    ids=["near duplicates", "lines", "contamination"],
+    ids=["near duplicates", "lines", "contamination", "hard negatives", "collocations"],
 )
 def test_query_matches_its_sql(spark, data_dir, query, statement):
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "embeddings"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         assert_same_rows(query(spark, data_dir), pa.table(connection.sql(statement)))
 
