@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomcast.jobs import (
     alerts,
+    cycle,
     files,
     forecasts,
     history,
     hourly,
     ingest,
+    maintenance,
     notifications,
     pipeline,
     predictions,
@@ -26,12 +28,24 @@ from roomcast.operators.alerts import BREACH_THRESHOLD_C, NEAREST_THRESHOLD_C
 from roomcast.operators.notifications import TextGenerator
 from roomcast.operators.series import hourly_series
 from roomcast.plans.catalog import QUERIES
-from roomcast.session import build_session
+from roomcast.session import build_session, scratch_scope
 from roomcast.sources.inputs import Dataset, read_input, stream_input
-from roomcast.sources.warehouse import FORECASTS, HISTORY, TABLES, USERS, Warehouse
+from roomcast.sources.warehouse import (
+    FORECASTS,
+    HISTORY,
+    IMPORTED_TABLES,
+    REGISTRY,
+    TABLES,
+    USERS,
+    Warehouse,
+)
 from roomcast.streaming import alerts as alert_streams
+from roomcast.streaming import files as file_streams
 from roomcast.streaming import ingest as ingest_streams
 from roomcast.streaming import readings as reading_streams
+from roomcast.streaming.intake import run_intake
+from roomcast.streaming.registry import track_registry
+from roomcast.streaming.state import LATENESS
 
 
 def instant(text: str) -> datetime:
@@ -45,12 +59,16 @@ OPTIONS = {
     "warehouse": {"help": "folder of the stored tables"},
     "data": {"help": "folder with the input tables as NAME.parquet"},
     "source": {"help": "Parquet file or folder in which the input has landed"},
+    "updates": {"help": "folder in which registrations land as Parquet files"},
+    "statement": {"help": "SQL that names the stored tables"},
     "bucket": {"help": "root of the bucket that sensors upload to"},
     "output": {"help": "new folder for the result; without it the first rows are shown"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "see list-queries"},
     "table": {"choices": TABLES, "metavar": "TABLE", "help": ", ".join(TABLES)},
     "as_of": {"type": instant, "help": "run time, such as 2025-03-12T15:00Z"},
     "since": {"type": instant, "help": "first time to cover"},
+    "trained_at": {"type": instant, "help": "the hour up to which the models learn"},
+    "lateness": {"help": "how long Spark's state waits for late rows, such as '2 hours'"},
     "threshold": {"type": float, "help": "degrees Celsius from which a forecast is hot"},
     "like": {"help": "LIKE pattern of device ids"},
     "days": {"type": int, "help": "days to keep"},
@@ -90,38 +108,51 @@ def query(
     function = QUERIES[name]
     if as_of and "as_of" not in inspect.signature(function).parameters:
         raise SystemExit(f"{name} does not depend on a run time")
-    result = function(spark, data, as_of=as_of) if as_of else function(spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    with scratch_scope():
+        _deliver(function(spark, data, as_of=as_of) if as_of else function(spark, data), output)
+
+
+@command
+def sql(warehouse: Warehouse, statement: str, output: str | None = None) -> None:
+    """Run a plain SQL query over the stored tables."""
+    previous = warehouse.spark.catalog.currentDatabase()
+    warehouse.use()
+    try:
+        _deliver(warehouse.spark.sql(statement), output)
+    finally:
+        warehouse.spark.catalog.setCurrentDatabase(previous)
 
 
 @command
 def import_tables(warehouse: Warehouse, data: str) -> None:
-    """Fill a warehouse's empty tables from existing ones of the same name."""
+    """Load an existing history, weather, predictions, forecasts, devices and users."""
     inputs = Dataset(warehouse.spark, data)
-    for name in TABLES.keys() & inputs.names():
-        if not warehouse[TABLES[name]].folders():
-            warehouse[TABLES[name]].append(inputs[name])
+    for name in IMPORTED_TABLES.keys() & inputs.names():
+        maintenance.import_table(inputs, name, warehouse)
+
+
+@command
+def maintain_tables(warehouse: Warehouse, data: str, as_of: datetime) -> None:
+    """Load and ingest a folder of inputs, purge and expire the history, and refresh the latest."""
+    maintenance.maintain_tables(Dataset(warehouse.spark, data), warehouse, as_of)
 
 
 @command
 def ingest_payloads(warehouse: Warehouse, source: str, keep_owner: bool = False) -> None:
     """Ingest payloads into the history, the dead letters and the device snapshot."""
-    ingest.ingest_payload_folder(warehouse.spark, source, warehouse.root, keep_owner)
+    print(ingest.ingest_payload_folder(warehouse.spark, source, warehouse, keep_owner))
 
 
 @command
 def ingest_uploads(warehouse: Warehouse, bucket: str) -> None:
     """Ingest and archive the payload files in the per-user upload folders."""
-    files.ingest_upload_folder(bucket, warehouse)
+    print(files.ingest_upload_folder(bucket, warehouse))
 
 
 @command
 def load_batch_files(warehouse: Warehouse, bucket: str, lenient: bool = False) -> None:
     """Load new batch files into the batch table and the history."""
-    files.load_batch_folder(bucket, warehouse, strict=not lenient)
+    print(files.load_batch_folder(bucket, warehouse, strict=not lenient))
 
 
 @command
@@ -187,10 +218,22 @@ def forecast(warehouse: Warehouse, as_of: datetime) -> None:
     forecasts.replace_forecasts(warehouse, as_of)
 
 
+@command
+def forecast_cycle(
+    warehouse: Warehouse,
+    trained_at: datetime,
+    as_of: datetime,
+    threshold: float = BREACH_THRESHOLD_C,
+) -> None:
+    """Do the hourly forecast and alert runs that are due since one training of the forecasters."""
+    readings, first = warehouse[HISTORY].read(), trained_at + cycle.HOUR
+    cycle.run_forecast_cycle(readings, warehouse, trained_at, first, as_of, threshold)
+
+
 @command
 def ingest_and_forecast(warehouse: Warehouse, source: str, bucket: str, as_of: datetime) -> None:
     """Ingest payloads and all uploaded files, and then train and forecast from the history."""
-    pipeline.ingest_to_forecasts(warehouse.spark, source, bucket, warehouse.root, as_of)
+    pipeline.ingest_to_forecasts(warehouse.spark, source, bucket, warehouse, as_of)
 
 
 @command
@@ -198,7 +241,7 @@ def check_new_forecasts(
     warehouse: Warehouse, as_of: datetime, threshold: float = NEAREST_THRESHOLD_C
 ) -> None:
     """Alert owners whose nearest forecast since the stored cursor is hot."""
-    stored, devices = warehouse[FORECASTS].read(), registry.current_devices(warehouse)
+    stored, devices = warehouse[FORECASTS].read(), warehouse[REGISTRY].read()
     alerts.check_new_forecasts(stored, devices, warehouse, as_of, threshold)
 
 
@@ -217,7 +260,7 @@ def check_fresh_forecasts(
 @command
 def notify(warehouse: Warehouse, as_of: datetime, generator: TextGenerator | None = None) -> None:
     """Send and log the published alerts that have not been sent yet."""
-    contacts = warehouse[USERS].read(), registry.current_devices(warehouse)
+    contacts = warehouse[USERS].read(), warehouse[REGISTRY].read()
     notifications.notify_from_outbox(*contacts, warehouse, as_of, generator)
 
 
@@ -226,7 +269,7 @@ def forecast_and_notify(
     warehouse: Warehouse, as_of: datetime, generator: TextGenerator | None = None
 ) -> None:
     """Run hourly view, training, forecast, alerts and notifications in one go."""
-    contacts = warehouse[USERS].read(), registry.current_devices(warehouse)
+    contacts = warehouse[USERS].read(), warehouse[REGISTRY].read()
     notifications.readings_to_notifications(
         *_readings_and_weather(warehouse), *contacts, warehouse, as_of, generator
     )
@@ -248,7 +291,9 @@ def expire_readings(
 
 @command
 def compact(warehouse: Warehouse, table: str, small_bytes: int = history.SMALL_FILE_BYTES) -> None:
-    """Gather the small files that many appends have left in a table."""
+    """Gather the small files that many appends have left in a table of days."""
+    if not TABLES[table].day_of:
+        raise SystemExit(f"{table} is never appended to")
     history.compact(warehouse[TABLES[table]], small_bytes)
 
 
@@ -273,7 +318,43 @@ def stream_batch_files(
     warehouse: Warehouse, bucket: str, lenient: bool = False, every: str | None = None
 ) -> None:
     """Load each new batch file as it lands."""
-    ingest_streams.load_batch_files(bucket, warehouse, not lenient, every).awaitTermination()
+    file_streams.load_batch_files(bucket, warehouse, not lenient, every).awaitTermination()
+
+
+@command
+def stream_bucket(
+    warehouse: Warehouse, bucket: str, lenient: bool = False, every: str | None = None
+) -> None:
+    """Route and account for every file that lands in the bucket, whatever its form."""
+    file_streams.watch_bucket(bucket, warehouse, not lenient, every).awaitTermination()
+
+
+@command
+def stream_registry(
+    warehouse: Warehouse,
+    source: str,
+    updates: str,
+    keep_owner: bool = False,
+    every: str | None = None,
+) -> None:
+    """Keep the registry current from payloads and registrations, without storing a history."""
+    inputs = _payloads_and_updates(warehouse, source, updates)
+    track_registry(*inputs, warehouse, keep_owner, every).awaitTermination()
+
+
+@command
+def stream_intake(
+    warehouse: Warehouse,
+    source: str,
+    updates: str,
+    bucket: str,
+    keep_owner: bool = False,
+    every: str | None = None,
+    days: int | None = None,
+) -> None:
+    """Take in payloads, registrations and files in one application, and compact what they write."""
+    inputs = _payloads_and_updates(warehouse, source, updates)
+    run_intake(*inputs, bucket, warehouse, keep_owner, every, days)
 
 
 @command
@@ -306,20 +387,26 @@ def stream_latest_state(warehouse: Warehouse, source: str, every: str | None = N
 
 @command
 def stream_hourly_table(
-    warehouse: Warehouse, source: str, since: datetime, every: str | None = None
+    warehouse: Warehouse,
+    source: str,
+    since: datetime,
+    every: str | None = None,
+    lateness: str = LATENESS,
 ) -> None:
     """Keep the enriched hourly table current, correcting it for late readings."""
     readings = stream_input(warehouse.spark, "readings", source)
     reading_streams.maintain_hourly_table(
-        readings, lambda: weather.stored_weather(warehouse), warehouse, since, every
+        readings, lambda: weather.stored_weather(warehouse), warehouse, since, every, lateness
     ).awaitTermination()
 
 
 @command
-def stream_unique_readings(warehouse: Warehouse, source: str, every: str | None = None) -> None:
+def stream_unique_readings(
+    warehouse: Warehouse, source: str, every: str | None = None, lateness: str = LATENESS
+) -> None:
     """Pass on each device's reading for an instant once."""
     readings = stream_input(warehouse.spark, "readings", source)
-    reading_streams.pass_on_first_sightings(readings, warehouse, every).awaitTermination()
+    reading_streams.pass_on_first_sightings(readings, warehouse, every, lateness).awaitTermination()
 
 
 @command
@@ -332,7 +419,7 @@ def stream_alerts(
     """Check each forecast run as it lands."""
     runs = stream_input(warehouse.spark, "forecast_runs", source)
     alert_streams.check_forecast_runs(
-        runs, lambda: registry.current_devices(warehouse), warehouse, threshold, every
+        runs, warehouse[REGISTRY].current, warehouse, threshold, every
     ).awaitTermination()
 
 
@@ -346,12 +433,24 @@ def stream_notifications(
 ) -> None:
     """Send and log a notification for each delivered alert."""
     deliveries = stream_input(warehouse.spark, "alert_messages", source)
-    contacts = warehouse[USERS].read, lambda: registry.current_devices(warehouse)
+    contacts = warehouse[USERS].current, warehouse[REGISTRY].current
     alert_streams.notify(
         deliveries, *contacts, warehouse, not named_user_only, generator, every
     ).awaitTermination()
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
+def _payloads_and_updates(warehouse: Warehouse, *folders: str) -> list[DataFrame]:
+    named = zip(("payloads", "device_updates"), folders)
+    return [stream_input(warehouse.spark, name, folder) for name, folder in named]
+
+
 def _readings_and_weather(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     return warehouse[HISTORY].read(), weather.stored_weather(warehouse)
 
@@ -362,6 +461,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in COMMANDS.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for parameter in inspect.signature(function).parameters.values():
+            if parameter.name == "warehouse":
+                options.add_argument("--database", help="name under which SQL finds the tables")
             if parameter.name != "spark":
                 options.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
@@ -379,7 +480,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("roomcast").setLevel(logging.INFO)
     if "warehouse" in arguments:
-        arguments["warehouse"] = Warehouse(_session(), arguments["warehouse"])
+        database = arguments.pop("database")
+        arguments["warehouse"] = Warehouse(_session(), arguments["warehouse"], database)
     if "spark" in inspect.signature(function).parameters:
         arguments["spark"] = _session()
     function(**arguments)

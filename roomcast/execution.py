@@ -18,9 +18,13 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 T = TypeVar("T")
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared storage, so that a lost executor cannot change them."""
-    spark = rows.sparkSession
+def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into shared storage, so that a lost executor cannot change them.
+
+    They are read back in ``spark``. That takes a micro-batch out of its stream's own session, in
+    which adaptive execution may be off.
+    """
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'pinned')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

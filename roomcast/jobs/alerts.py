@@ -9,6 +9,7 @@ from roomcast.execution import small_frame
 from roomcast.functions.times import from_micros
 from roomcast.operators import alerts
 from roomcast.operators.alerts import BREACH_THRESHOLD_C, NEAREST_THRESHOLD_C
+from roomcast.sources.day_table import NO_LOAD
 from roomcast.sources.table import TableSpec
 from roomcast.sources.warehouse import ALERT_CURSOR, ALERT_OUTBOX, Warehouse
 
@@ -44,13 +45,13 @@ def check_new_forecasts(
     """
     cursor, now = read_cursor(warehouse), F.col("generated_at") if each_run else as_of
     fetched = alerts.forecasts_since(forecasts, cursor, now)
-    outbox, published = warehouse[ALERT_OUTBOX], []
+    outbox, published = warehouse[ALERT_OUTBOX], NO_LOAD
     if newest := alerts.newest_run(alerts.runs_after(forecasts, cursor) if each_run else fetched):
         raised = alerts.nearest_forecast_alerts(fetched, devices, threshold, each_run)
         messages = alerts.with_messages(raised, "nearest", as_of)
         published = outbox.append_new(messages, _ALERT_KEY)
         store_cursor(warehouse, newest, as_of)
-    return outbox.read_folders(published)
+    return outbox.read_loads(published)
 
 
 def check_fresh_forecasts(
@@ -68,4 +69,4 @@ def check_fresh_forecasts(
     raised = alerts.first_breach_alerts(alerts.fresh_forecasts(forecasts, as_of), threshold)
     messages, outbox = alerts.with_messages(raised, "first_breach", as_of), warehouse[ALERT_OUTBOX]
     published = outbox.append_new(messages, _ALERT_KEY) if skip_repeats else outbox.append(messages)
-    return outbox.read_folders(published)
+    return outbox.read_loads(published)

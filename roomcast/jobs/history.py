@@ -1,14 +1,16 @@
 """Upkeep of day-partitioned tables. Each job leaves the days it has no business with untouched."""
 
+from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomcast.execution import small_frame
 from roomcast.operators.readings import conform_readings
-from roomcast.sources.table import DAY, Table, folder_day
+from roomcast.sources.day_table import DayTable, Load
+from roomcast.sources.table import DAY
 from roomcast.sources.warehouse import HISTORY, Warehouse
 
 RETENTION_DAYS = 365
@@ -16,17 +18,17 @@ TEST_DEVICES = "device-%"
 SMALL_FILE_BYTES = 32 * 2**20
 
 
-def append_readings(readings: DataFrame, warehouse: Warehouse, shape: str = "wide") -> None:
+def append_readings(readings: DataFrame, warehouse: Warehouse, shape: str = "wide") -> Load:
     """Append readings to the history as they are, repeats included."""
-    warehouse[HISTORY].append(conform_readings(readings, shape))
+    return warehouse[HISTORY].append(conform_readings(readings, shape))
 
 
 def purge_devices(warehouse: Warehouse, like: str = TEST_DEVICES) -> set[str]:
     """Delete the readings of devices that match a LIKE pattern; returns the days rewritten."""
     history = warehouse[HISTORY]
     matches = F.col("device_id").like(like)
-    if days := history.days_of(history.read().where(matches)):
-        history.rewrite(lambda readings: readings.where(~matches), history.folders(days))
+    if days := history.days_of(history.current().where(matches)):
+        history.rewrite(lambda readings: readings.where(~matches), days)
     return days
 
 
@@ -34,52 +36,46 @@ def expire_readings(warehouse: Warehouse, as_of: datetime, days: int = RETENTION
     """Drop the days that ended at least ``days`` before ``as_of``, and return them."""
     history = warehouse[HISTORY]
     first_kept = (as_of - timedelta(days=days)).astimezone(UTC).date().isoformat()
-    expired = [folder for folder in history.folders() if folder_day(folder) < first_kept]
-    history.drop_folders(expired)
-    return set(map(folder_day, expired))
+    # A year of over four digits is written with a plus sign, which sorts before any digit.
+    expired = {day for day in history.days() if day < first_kept and not day.startswith("+")}
+    history.drop_days(expired)
+    return expired
 
 
-def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> set[str]:
-    """Gather small files until each day has one at most, and return the days rewritten.
+def compact(table: DayTable, small_bytes: int = SMALL_FILE_BYTES) -> set[str]:
+    """Rewrite the days that have several small files, until each has one at most; returns them.
 
     New files are sorted, and aim at two to four times ``small_bytes``. Rows shrink when they are
-    gathered, so a day whose new files come out small is gathered once more.
+    gathered, so a day whose new files come out small is gathered once more, into fewer.
     """
-    rewritten = set()
-    while scattered := _scattered_days(table, small_bytes):
-        if whole := [name for day in scattered if day.n_files < 2 for name in day.folders]:
-            table.rewrite(partial(_one_file_per_day, table), whole, as_is=True)
-        for day in scattered:
-            if day.n_files >= 2:
-                table.rewrite(partial(_equal_files, table, day.n_files), day.folders, as_is=True)
-            rewritten.add(folder_day(day.folders[0]))
-    return rewritten
-
-
-def data_files(table: Table) -> DataFrame:
-    """The ``folder`` and ``size`` of each of a table's files, and its day if the table has days."""
-    if not (folders := table.folders()):
-        return small_frame(table.spark, [], f"folder STRING, size BIGINT, {DAY} DATE")
-    reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    listed = reader.load([f"{table.uri}/{name}" for name in folders])
-    folder = F.regexp_extract("path", ".*/(write=.*)/", 1)
-    day = F.substring_index(folder, f"{DAY}=", -1).try_cast("date")
-    return listed.select(folder.alias("folder"), F.col("length").alias("size"), day.alias(DAY))
-
-
-def _scattered_days(table: Table, small_bytes: int) -> list[Row]:
-    """For each day with several small files, the folders that hold them and the files to make."""
-    totals = F.count_if(F.col("size") < small_bytes).alias("small"), F.sum("size").alias("size")
-    folders = data_files(table).groupBy(DAY, "folder").agg(*totals, F.count("*").alias("files"))
-    n_files = F.least(F.floor(F.sum("size") / (2 * small_bytes)), F.sum("files") - 1)
-    plan = F.collect_list("folder").alias("folders"), n_files.alias("n_files")
-    days = folders.where("small > 0").groupBy(DAY).agg(F.sum("small").alias("small"), *plan)
-    return days.where("small > 1").select("folders", "n_files").collect()
-
-
-def _one_file_per_day(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.repartition(DAY) if table.spec.day_of else rows.repartition(1)
-
-
-def _equal_files(table: Table, n_files: int, rows: DataFrame) -> DataFrame:
+    made: dict[str, int] = {}
+    planned = _files_to_make(table, None, small_bytes)
+    while planned:
+        if whole := [day for day, n_files in planned.items() if n_files < 2]:
+            table.rewrite(lambda rows: rows.repartition(DAY), whole, as_is=True)
+        for day in planned.keys() - whole:
+            table.rewrite(partial(_equal_files, table, planned[day]), [day], as_is=True)
+        made |= planned
+        again = _files_to_make(table, planned.keys() - whole, small_bytes)
+        planned = {day: min(n_files, made[day] - 1) for day, n_files in again.items()}
+    return set(made)
+
+
+def data_files(table: DayTable, days: Collection[str] | None = None) -> DataFrame:
+    """The ``event_date`` and ``size`` of each file that a table, or some of its days, has now."""
+    if not (folders := table.folders(days)):
+        return small_frame(table.spark, [], f"{DAY} DATE, size BIGINT")
+    listed = table.spark.read.format("binaryFile").load(folders, recursiveFileLookup="true")
+    day = F.regexp_extract("path", f".*/{DAY}=(.*)/", 1).cast("date")
+    return listed.select(day.alias(DAY), F.col("length").alias("size"))
+
+
+def _files_to_make(table: DayTable, days: Collection[str] | None, small: int) -> dict[str, int]:
+    """For each day with several small files, how many files its size calls for."""
+    by_day = data_files(table, days).groupBy(F.col(DAY).cast("string"))
+    counts = by_day.agg(F.floor(F.sum("size") / (2 * small)), F.count_if(F.col("size") < small))
+    return {day: n_files for day, n_files, n_small in counts.collect() if n_small > 1}
+
+
+def _equal_files(table: DayTable, n_files: int, rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(n_files, *table.spec.sort_by, F.xxhash64(*table.schema.names))

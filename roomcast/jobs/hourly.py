@@ -5,13 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomcast.execution import cached
+from roomcast.execution import broadcast_if_small, cached
 from roomcast.jobs.ingest import store_dead_letters
 from roomcast.operators import hourly
 from roomcast.operators.payloads import accepted, normalize_payloads
 from roomcast.operators.weather import provider_weather
-from roomcast.sources.table import Batch, folder_day
-from roomcast.sources.warehouse import BATCH_READINGS, HOURLY_ENRICHED, HOURLY_TOTALS, Warehouse
+from roomcast.sources.day_table import LOAD, Batch
+from roomcast.sources.warehouse import (
+    BACKFILLED_LOADS,
+    BATCH_READINGS,
+    HOURLY_ENRICHED,
+    HOURLY_TOTALS,
+    Warehouse,
+)
 
 VIEW_NAME = "hourly_enriched"
 
@@ -42,25 +48,26 @@ def start_hourly_totals(readings: DataFrame, warehouse: Warehouse) -> None:
     """
     if "source_shape" in readings.columns:
         readings = readings.where(~F.col("source_shape").eqNullSafe("batch"))
-    if not warehouse[HOURLY_TOTALS].folders():
+    if not warehouse[HOURLY_TOTALS].days():
         warehouse[HOURLY_TOTALS].append(hourly.hourly_totals(readings))
 
 
 def backfill_hourly_totals(warehouse: Warehouse) -> DataFrame:
     """Fold newly loaded batch files into the hourly totals, and return the corrected hours.
 
-    The number of the last load is committed together with the totals, so no file counts twice.
+    Each load is first assigned to a numbered run. The merged totals carry that number, so a run
+    that is cut off is repeated, and no file counts twice.
     """
-    source, totals = warehouse[BATCH_READINGS], warehouse[HOURLY_TOTALS]
-    new_loads = source.read().where(F.col("load_number") > totals.last_batch(source.spec.name))
-    late = new_loads.dropna(subset=["device_id", "ts", "value"])
-    late_totals = hourly.hourly_totals(late.withColumnRenamed("value", "temp_interior_c"))
-
-    before = totals.folders()
-    (last_load,) = new_loads.agg(F.max("load_number")).first()
-    if last_load is not None:
-        totals.merge(late_totals, hourly.add_totals, Batch(source.spec.name, last_load))
-
-    days = {folder_day(folder) for folder in {*totals.folders()} - {*before}}
-    old_rows = totals.read_folders([folder for folder in before if folder_day(folder) in days])
-    return hourly.corrected_hours(old_rows, totals.read(days))
+    totals, assigned = warehouse[HOURLY_TOTALS], warehouse[BACKFILLED_LOADS]
+    totals.refresh()
+    run = Batch("backfill", totals.last_batch("backfill") + 1, may_repeat=False)
+    loaded = warehouse[BATCH_READINGS].snapshot()
+    loads = loaded.select(LOAD).distinct().join(assigned.current(), LOAD, "left")
+    assigned.replace(loads.fillna({"run": run.number}))
+
+    due = broadcast_if_small(assigned.read().where(F.col("run") == run.number))
+    late = loaded.join(due, LOAD, "left_semi").dropna(subset=["device_id", "ts", "value"])
+    with cached(hourly.hourly_totals(late.withColumnRenamed("value", "temp_interior_c"))) as added:
+        before = totals.snapshot(totals.days_of(added))
+        days = totals.merge(added, hourly.add_totals, run)
+    return hourly.corrected_hours(before, totals.snapshot(days))

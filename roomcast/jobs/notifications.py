@@ -19,7 +19,7 @@ from roomcast.jobs.hourly import publish_hourly_view
 from roomcast.operators.alerts import as_deliveries
 from roomcast.operators.notifications import TextGenerator, notifications, valid_alerts
 from roomcast.operators.series import series_input
-from roomcast.sources.table import Batch
+from roomcast.sources.day_table import Batch
 from roomcast.sources.warehouse import (
     ALERT_OUTBOX,
     EXPIRED_ALERTS,
@@ -47,11 +47,11 @@ def send_notifications(
     """Put notifications in the push outbox and log them; returns the new log rows.
 
     The log is copied from what the outbox stored, so the two agree even if a retry generates
-    different text.
+    different text. A retry has to come with the same ``as_of``.
     """
     outbox, audit = warehouse[PUSH_OUTBOX], warehouse[NOTIFICATION_LOG]
-    stored = outbox.read_folders(outbox.append(_as_push_messages(worded, as_of), batch))
-    return audit.read_folders(audit.append(stored.drop("message"), batch))
+    sent = outbox.append(_as_push_messages(worded, as_of), batch, key=["message_id"])
+    return audit.read_loads(audit.append(outbox.read_loads(sent).drop("message"), batch))
 
 
 def notify_from_outbox(

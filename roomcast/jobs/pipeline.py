@@ -10,7 +10,7 @@ from roomcast.functions.times import hour_bucket
 from roomcast.jobs.files import ingest_upload_folder, load_batch_folder
 from roomcast.jobs.forecasts import replace_forecasts, train_forecasters
 from roomcast.jobs.hourly import publish_hourly_view
-from roomcast.jobs.ingest import store_dead_letters
+from roomcast.jobs.ingest import PAYLOAD_KEY, store_dead_letters
 from roomcast.jobs.weather import stored_weather
 from roomcast.operators.hourly import HOUR_KEY, VIEW_DAYS
 from roomcast.operators.payloads import accepted, normalize_payloads
@@ -24,7 +24,7 @@ def ingest_to_forecasts(
     spark: SparkSession,
     payload_source: str,
     bucket: str,
-    warehouse_root: str,
+    target: Warehouse | str,
     as_of: datetime,
     arrivals: DataFrame | None = None,
 ) -> DataFrame:
@@ -32,12 +32,12 @@ def ingest_to_forecasts(
 
     Each stage skips what is stored already, so the job can be rerun after a stop anywhere. It
     returns the ``observed`` hours, with how many of their rows came from files, and the
-    ``forecast`` ones. For ``arrivals`` see ``landing.list_files``.
+    ``forecast`` ones. For ``arrivals`` see ``landing.with_arrivals``.
     """
-    warehouse = Warehouse(spark, warehouse_root)
+    warehouse = Warehouse.at(spark, target)
     with cached(normalize_payloads(read_input(spark, "payloads", payload_source))) as payloads:
         live = conform_readings(as_narrow(accepted(payloads)), "narrow")
-        warehouse[HISTORY].append_new(live, ["device_id", "ts", "reading_id", "source_shape"])
+        warehouse[HISTORY].append_new(live, PAYLOAD_KEY)
         store_dead_letters(payloads, warehouse)
     load_batch_folder(bucket, warehouse, arrivals=arrivals)
     ingest_upload_folder(bucket, warehouse, arrivals)

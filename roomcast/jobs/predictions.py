@@ -13,6 +13,7 @@ from roomcast.functions.times import from_micros
 from roomcast.operators import features, regression
 from roomcast.operators.device_regression import fit_device_regressions
 from roomcast.operators.regression import RISE, TEMPERATURE, FleetModel, Task
+from roomcast.sources.day_table import NO_LOAD
 from roomcast.sources.warehouse import (
     DEVICE_REGRESSIONS,
     PREDICTIONS,
@@ -36,7 +37,7 @@ def train_model(
     if model := regression.train(task, readings, weather, as_of):
         table.replace(model.to_frame(warehouse.spark))
     else:
-        table.drop_folders(table.folders())
+        table.replace(table.read().limit(0))
     return model
 
 
@@ -68,10 +69,10 @@ def run_predictions(
 
     Nothing is written without both models or without coming weather, or if this run is stored.
     """
-    table, written = warehouse[PREDICTIONS], []
+    table, written = warehouse[PREDICTIONS], NO_LOAD
     if _unfinished_runs([as_of], warehouse) and (models := _saved_models(warehouse)):
         written = table.append(regression.predict_day_ahead(readings, weather, *models, as_of))
-    return table.read_folders(written)
+    return table.read_loads(written)
 
 
 def catch_up(
@@ -92,7 +93,7 @@ def catch_up(
     ]
     unfinished, written = _unfinished_runs(due, warehouse), []
     if not unfinished:
-        return warehouse[PREDICTIONS].read_folders(written)
+        return warehouse[PREDICTIONS].read_loads()
 
     crowds = features.crowded_devices(known_at(last)[0], _midnight_before(unfinished[0]))
     rise = replace(RISE, labelled_readings=partial(features.rise_labels, crowds=crowds))
@@ -101,8 +102,8 @@ def catch_up(
         fits = (partial(regression.train, task, *inputs) for task in (TEMPERATURE, rise))
         if all(models := concurrently(warehouse.spark, fits)):
             scored = (regression.predict_day_ahead(*known_at(run), *models, run) for run in runs)
-            written += warehouse[PREDICTIONS].append(reduce(DataFrame.unionByName, scored))
-    return warehouse[PREDICTIONS].read_folders(written)
+            written.append(warehouse[PREDICTIONS].append(reduce(DataFrame.unionByName, scored)))
+    return warehouse[PREDICTIONS].read_loads(*written)
 
 
 def _saved_models(warehouse: Warehouse) -> tuple[FleetModel, FleetModel] | None:

@@ -1,61 +1,36 @@
 """Jobs that keep one row for each device. Readers see all of a merge or none of it."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomcast.operators import registry
 from roomcast.operators.readings import latest_per_device
-from roomcast.sources.table import Batch
-from roomcast.sources.warehouse import LATEST_PER_DEVICE, REGISTRY, SNAPSHOT_BACKLOG, Warehouse
+from roomcast.sources.warehouse import LATEST_PER_DEVICE, REGISTRY, Warehouse
+
+
+def merge_changes(changes: DataFrame, warehouse: Warehouse) -> None:
+    """Merge changes into the registry. Late and repeated ones displace nothing."""
+    warehouse[REGISTRY].merge(registry.newest_changes(changes), registry.apply_changes)
 
 
 def register_devices(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge registrations into the registry, and return it with each device's ``merge_action``."""
-    fold_snapshot_backlog(warehouse)
-    table = warehouse[REGISTRY]
-    actions = registry.merge_actions(table.read(), updates)
-    table.merge(updates, registry.register_devices)
-    return table.read().join(actions, "device_id")
+    actions = registry.merge_actions(warehouse[REGISTRY].current(), updates)
+    merge_changes(registry.registration_changes(updates), warehouse)
+    return warehouse[REGISTRY].read().join(actions, "device_id")
 
 
 def merge_snapshot(payloads: DataFrame, warehouse: Warehouse, keep_owner: bool = False) -> None:
     """Merge each device's last accepted payload into the registry."""
-    upsert = partial(registry.upsert_device_snapshot, keep_owner=keep_owner)
-    warehouse[REGISTRY].merge(payloads, upsert)
-
-
-def queue_for_snapshot(
-    payloads: DataFrame, warehouse: Warehouse, keep_owner: bool, batch: Batch
-) -> None:
-    """Let ``current_devices`` show some payloads at once, without rewriting the registry."""
-    warehouse[SNAPSHOT_BACKLOG].append(payloads.withColumn("keep_owner", F.lit(keep_owner)), batch)
-
-
-def fold_snapshot_backlog(warehouse: Warehouse) -> None:
-    """Move the queued payloads into the registry. Merging one twice changes nothing."""
-    backlog = warehouse[SNAPSHOT_BACKLOG]
-    if waiting := backlog.folders():
-        warehouse[REGISTRY].merge(backlog.read_folders(waiting), _with_backlog)
-        backlog.drop_folders(waiting)
-
-
-def current_devices(warehouse: Warehouse) -> DataFrame:
-    """The registry as of the last micro-batch, queued payloads included."""
-    # The backlog is read first: a payload that leaves it meanwhile is in the registry by then.
-    waiting = warehouse[SNAPSHOT_BACKLOG].read()
-    return _with_backlog(warehouse[REGISTRY].read(), waiting)
-
-
-def _with_backlog(devices: DataFrame, waiting: DataFrame) -> DataFrame:
-    return registry.upsert_device_snapshot(devices, waiting, F.col("keep_owner"))
+    merge_changes(registry.snapshot_changes(payloads, keep_owner), warehouse)
 
 
 def refresh_latest_per_device(readings: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
     """Rebuild the table of each device's newest reading."""
     table = warehouse[LATEST_PER_DEVICE]
     copied = [name for name in table.schema.names if name != "updated_at"]
-    latest = latest_per_device(readings.select("reading_id", *copied))
+    ids = [name for name in ("reading_id", "payload_id") if name in readings.columns]
+    latest = latest_per_device(readings.select(*ids, *copied))
     table.replace(latest.select(*copied, F.lit(as_of).alias("updated_at")))

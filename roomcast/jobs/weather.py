@@ -7,21 +7,22 @@ from roomcast.operators.weather import (
     flatten_daily_forecast,
     flatten_list_forecast,
 )
+from roomcast.sources.day_table import Load
 from roomcast.sources.warehouse import LIST_WEATHER, WEATHER, Warehouse
 
 
-def ingest_daily_weather(responses: DataFrame, warehouse: Warehouse) -> None:
+def ingest_daily_weather(responses: DataFrame, warehouse: Warehouse) -> Load:
     """Append the hours of the ``daily`` provider's responses; refetched hours accumulate."""
-    warehouse[WEATHER].append_new(flatten_daily_forecast(responses), ["response_id"])
+    return warehouse[WEATHER].append_missing(flatten_daily_forecast(responses), ["response_id"])
 
 
-def ingest_list_weather(responses: DataFrame, warehouse: Warehouse) -> None:
+def ingest_list_weather(responses: DataFrame, warehouse: Warehouse) -> Load:
     """Append the entries of the ``list`` provider's responses to its table of required columns."""
-    table = warehouse[LIST_WEATHER]
-    table.append_new(flatten_list_forecast(responses).select(*table.schema.names), ["response_id"])
+    entries = flatten_list_forecast(responses).select(*warehouse[LIST_WEATHER].schema.names)
+    return warehouse[LIST_WEATHER].append_missing(entries, ["response_id"])
 
 
 def stored_weather(warehouse: Warehouse) -> DataFrame:
     """Both providers' stored rows under the common schema."""
-    daily = conform_weather(warehouse[WEATHER].read(), "stored")
-    return daily.unionByName(conform_weather(warehouse[LIST_WEATHER].read(), "list"))
+    daily = conform_weather(warehouse[WEATHER].current(), "stored")
+    return daily.unionByName(conform_weather(warehouse[LIST_WEATHER].current(), "list"))

@@ -4,11 +4,14 @@ A device's actual for an hour is its mean indoor temperature in that hour. Only
 history that the scored rows refer to is read.
 """
 
-from pyspark.sql import DataFrame, Window
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomcast.execution import for_hot_keys, pin, time_bounds, with_columns_once
-from roomcast.functions.numbers import is_finite
+from roomcast.execution import for_hot_keys, pin, small_frame, time_bounds, with_columns_once
+from roomcast.functions.numbers import finite, is_finite
 from roomcast.functions.times import (
     from_iso,
     hour_bucket,
@@ -22,6 +25,10 @@ from roomcast.operators.hourly import HOUR_KEY, hourly_means
 from roomcast.operators.readings import within_span
 from roomcast.operators.series import with_later_temperature
 
+# The temperatures from which a notification speaks of warmth, and of heat.
+HEAT_LEVELS = (28, 32)
+TRIED_THRESHOLDS = tuple(26 + step / 2 for step in range(17))
+
 
 def forecast_accuracy(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     """Bias, errors and how often the bounds held, by whole hours of lead time."""
@@ -86,6 +93,53 @@ def alert_outcomes(
     )
 
 
+def threshold_trade_offs(
+    forecasts: DataFrame,
+    readings: DataFrame,
+    thresholds: Sequence[float] = TRIED_THRESHOLDS,
+    heat_levels: Sequence[int] = HEAT_LEVELS,
+    hours: int = 6,
+) -> DataFrame:
+    """For each heat level and alert threshold, the heat that alerts would catch, miss and invent.
+
+    A case is a device and a run with an actual in the ``hours`` after it. It is hot if any of those
+    actuals reaches the level, and alerted if the forecast for any of them reaches the threshold. A
+    failed forecast alerts nobody. Every setting has a row, with null rates if it has no such cases.
+    """
+    made_at = F.col("generated_at")
+    ahead = forecasts.withColumnRenamed("forecast_timestamp", "hour_ts")
+    ahead = ahead.where(F.col("hour_ts").between(made_at, shift_hours(made_at, hours)))
+    cases = ahead.join(for_hot_keys(_actuals(readings, ahead), *HOUR_KEY), HOUR_KEY)
+    cases = cases.groupBy("device_id", made_at).agg(
+        _highest_reached(heat_levels, F.max("temperature_in")).alias("heat"),
+        _highest_reached(thresholds, F.max(finite(F.col("predicted_temp")))).alias("warning"),
+    )
+
+    # A device's cases that no setting tells apart are counted together before they meet them all.
+    pairs = [{"heat_level": level, "threshold": at} for level in heat_levels for at in thresholds]
+    grid = F.from_json(F.lit(json.dumps(pairs)), "ARRAY<STRUCT<heat_level INT, threshold DOUBLE>>")
+    nobody = small_frame(forecasts.sparkSession, [(0,)], "count BIGINT")
+    kinds = cases.groupBy("device_id", "heat", "warning").count()
+    tried = kinds.unionByName(nobody, allowMissingColumns=True).select("*", F.inline(grid))
+
+    is_hot = (F.col("heat") >= F.col("heat_level")).eqNullSafe(True)
+    is_alerted = (F.col("warning") >= F.col("threshold")).eqNullSafe(True)
+
+    def count(condition: Column) -> Column:
+        return F.sum(F.col("count") * condition.cast("int"))
+
+    hits, false_alarms = count(is_alerted & is_hot), count(is_alerted & ~is_hot)
+    return tried.groupBy("heat_level", "threshold").agg(
+        hits.alias("hits"),
+        count(is_hot & ~is_alerted).alias("misses"),
+        false_alarms.alias("false_alarms"),
+        count(~is_hot & ~is_alerted).alias("quiet_cases"),
+        F.count_distinct(F.when(is_hot & ~is_alerted, F.col("device_id"))).alias("missed_devices"),
+        F.try_divide(hits, count(is_hot)).alias("hit_rate"),
+        F.try_divide(false_alarms, count(is_alerted)).alias("false_alarm_share"),
+    )
+
+
 def heat_episodes(
     series: DataFrame,
     alerts: DataFrame,
@@ -134,6 +188,10 @@ def heat_episodes(
     )
 
 
+def _highest_reached(levels: Sequence[float], value: Column) -> Column:
+    return F.coalesce(*(F.when(value >= level, level) for level in sorted(levels, reverse=True)))
+
+
 def _with_due_hour(alerts: DataFrame) -> DataFrame:
     return with_columns_once(alerts, {"hour_ts": hour_bucket(from_iso(F.col("forecast_for")))})
 

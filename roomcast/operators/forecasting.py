@@ -46,6 +46,7 @@ _STACK_SIZE = 128
 _FIT_SCHEMA = """
     p INT, d INT, q INT, residual_rmse DOUBLE, sigma DOUBLE, baseline ARRAY<DOUBLE>,
     ar ARRAY<DOUBLE>, ma ARRAY<DOUBLE>, recent_errors ARRAY<DOUBLE>, recent_shocks ARRAY<DOUBLE>"""
+_STATE = "STRUCT<hour: BIGINT, temp: DOUBLE, errors: ARRAY<DOUBLE>, shocks: ARRAY<DOUBLE>>"
 
 # The estimation travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(arima)
@@ -152,6 +153,46 @@ def _random_walk(hours: Column, values: Column) -> dict[str, Column]:
     }
 
 
+def carry_forward(models: DataFrame, series: DataFrame) -> DataFrame:
+    """Each model as it stands after every later hour of its series, and that hour's ``last_temp``.
+
+    The coefficients stay as they were fitted, without weather. Only the recent errors and shocks
+    move on, so a state depends on no later hour. Gaps are bridged as they are in the estimation.
+    """
+
+    def observe(states: Column, point: Column) -> Column:
+        before = F.element_at(states, -1)
+        gap, old_error = point["hour"] - before["hour"], before["errors"][0]
+
+        def advance(state: Column, step: Column) -> Column:
+            error = old_error + (point["error"] - old_error) * step / gap
+            expected = _dot(F.col("ar"), state["errors"]) + _dot(F.col("ma"), state["shocks"])
+            shock = F.when((step <= arima.MAX_ORDER) | (step == gap), error - expected).otherwise(0)
+            recent = _pushed(state["errors"], error), _pushed(state["shocks"], shock)
+            return F.struct(point["hour"], point["temp"], *recent).cast(_STATE)
+
+        return F.array_append(states, F.aggregate(F.sequence(F.lit(1), gap), before, advance))
+
+    def with_error(point: Column) -> Column:
+        usual = _dot(F.col("baseline"), _daily_terms(hour_start(point["hour"])))
+        return point.withField("error", point["temp"] - usual)
+
+    point = F.struct(hour_number("hour_ts").alias("hour"), F.col("temperature_in").alias("temp"))
+    points = series.groupBy("device_id").agg(F.sort_array(F.collect_list(point)).alias("points"))
+    later = F.filter("points", lambda point: point["hour"] > hour_number("last_hour"))
+    fitted = F.struct(hour_number("last_hour"), F.lit(None), "recent_errors", "recent_shocks")
+    start = F.array(fitted).cast(f"ARRAY<{_STATE}>")
+    states = F.aggregate(F.transform(later, with_error), start, observe)
+    carried = models.join(points, "device_id").withColumn("state", F.explode(states))
+    moved_on = {
+        "last_hour": hour_start(F.col("state.hour")),
+        "last_temp": F.col("state.temp"),
+        "recent_errors": F.col("state.errors"),
+        "recent_shocks": F.col("state.shocks"),
+    }
+    return carried.where(F.isnotnull("state.temp")).withColumns(moved_on).drop("points", "state")
+
+
 def forecast(
     models: DataFrame,
     horizon: int = HORIZON,
@@ -177,8 +218,7 @@ def forecast(
     response = F.slice("response", 1, F.col("index") + 1)
     quantile = NormalDist().inv_cdf((1 + confidence) / 2)
     margin = F.sqrt(_dot(response, response)) * F.col("sigma") * quantile
-    daily_terms = F.from_json(F.lit(json.dumps(_DAILY_TERMS.tolist())), "ARRAY<ARRAY<DOUBLE>>")
-    regressors = F.concat(F.get(daily_terms, hour_of_day("forecast_timestamp")), "covariates")
+    regressors = F.concat(_daily_terms("forecast_timestamp"), "covariates")
     predicted = F.col("predicted_temp")
     return (
         _with_covariates(steps.withColumn("margin", margin), "forecast_timestamp", weather)
@@ -269,6 +309,15 @@ def _continue_errors(errors: Column, shocks: Column, horizon: int) -> Column:
     return F.reverse(F.slice(path, 1, horizon))
 
 
+def _daily_terms(ts: Column | str) -> Column:
+    by_hour = F.from_json(F.lit(json.dumps(_DAILY_TERMS.tolist())), "ARRAY<ARRAY<DOUBLE>>")
+    return F.get(by_hour, hour_of_day(ts))
+
+
+def _pushed(recent: Column, newest: Column) -> Column:
+    return F.slice(F.array_prepend(recent, newest), 1, F.size(recent))
+
+
 def _dot(left: Column, right: Column) -> Column:
     """The dot product of two arrays, the shorter padded with zeros."""
     products = F.zip_with(left, right, lambda a, b: F.coalesce(a * b, F.lit(0.0)))

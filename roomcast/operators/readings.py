@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomcast.execution import time_bounds
-from roomcast.functions.json_values import encode_json
 from roomcast.functions.times import event_date
 from roomcast.operators.ordered import greatest_per_key
 from roomcast.sources.table import DAY
@@ -66,14 +65,8 @@ def as_narrow(normalized: DataFrame) -> DataFrame:
 def check_placeable(batch_rows: DataFrame) -> DataFrame:
     """Mark the batch rows that cannot enter the history because they lack a device or a time."""
     unplaceable = F.isnull("device_id") | F.isnull("ts")
-    line = F.struct("device_id", F.col("ts").alias("timestamp"), "value", "processed_at")
-    return batch_rows.withColumns(
-        {
-            "error_type": F.when(unplaceable, "missing_device_or_time"),
-            "body": F.when(unplaceable, encode_json(line)),
-            "received_at": F.col("landed_at"),
-        }
-    )
+    error = F.when(unplaceable, "missing_device_or_time")
+    return batch_rows.withColumns({"error_type": error, "received_at": F.col("landed_at")})
 
 
 def trailing(rows: DataFrame, as_of: datetime, span: timedelta, column: str = "ts") -> DataFrame:
@@ -81,6 +74,11 @@ def trailing(rows: DataFrame, as_of: datetime, span: timedelta, column: str = "t
     return _bounded(rows, column, operator.ge, F.lit(as_of - span))
 
 
+def stamped_before(readings: DataFrame, moment: datetime) -> DataFrame:
+    """The readings with an earlier ``ts``."""
+    return _bounded(readings, "ts", operator.le, F.lit(moment)).where(F.col("ts") < moment)
+
+
 def within_span(readings: DataFrame, periods: DataFrame, start: Column, end: Column) -> DataFrame:
     """Readings from the earliest ``start`` to the latest ``end`` of the rows in ``periods``."""
     first, last = time_bounds(periods, start, end)
@@ -114,6 +112,10 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
 
 
 def latest_per_device(readings: DataFrame) -> DataFrame:
-    """Each device's newest reading, nulls included, and its ``readings_seen``; also on a stream."""
+    """Each device's newest reading, nulls included, and its ``readings_seen``; also on a stream.
+
+    At equal times a live payload beats any other reading, and then the greater id wins.
+    """
+    is_live = [F.isnotnull("payload_id")] if "payload_id" in readings.columns else []
     seen = F.count("*").alias("readings_seen")
-    return greatest_per_key(readings, ["device_id"], ["ts", "reading_id"], seen)
+    return greatest_per_key(readings, ["device_id"], ["ts", *is_live, "reading_id"], seen)

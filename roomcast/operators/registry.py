@@ -1,4 +1,9 @@
-"""The device registry: registrations and telemetry each write their own fields of a device."""
+"""The device registry: registrations and telemetry each write their own fields of a device.
+
+Both write the owner. A *change* is a ``device_id`` with one struct for each group of fields that it
+sets. A struct leads with the stamp of its write, which the registry keeps too, so the greater one
+is the later. Changes can therefore be applied in any order, any batches and any number of times.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,55 +14,72 @@ from roomcast.functions.times import to_iso
 REGISTRATION_FIELDS = ("device_name", "user_id", "fcmtoken", "fcm_token", "updated_at")
 
 
-def register_devices(devices: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply each device's newest registration, which sets its fields even to null or empty."""
-    newest = F.max_by(F.struct(*REGISTRATION_FIELDS), F.struct("updated_at", "update_id"))
-    winners = updates.groupBy("device_id").agg(newest.alias("new"))
-    merged = devices.join(winners, "device_id", "full")
-    values = {name: F.col("new")[name] for name in REGISTRATION_FIELDS}
-    return merged.withColumns(_overwritten(F.isnotnull("new"), values)).drop("new")
-
-
-def merge_actions(devices: DataFrame, updates: DataFrame) -> DataFrame:
-    """Whether ``register_devices`` leaves each device ``inserted``, ``updated`` or ``kept``."""
-    sightings = devices.select("device_id", F.lit(True).alias("known")).unionByName(
-        updates.select("device_id", F.lit(False).alias("known"))
-    )
-    action = F.when(F.every("known"), "kept").when(F.some("known"), "updated").otherwise("inserted")
-    return sightings.groupBy("device_id").agg(action.alias("merge_action"))
+def registration_changes(updates: DataFrame) -> DataFrame:
+    """A registration sets the name, the tokens and the owner, even to null or empty."""
+    stamp = F.struct("updated_at", "update_id").alias("registration_from")
+    own_fields = (name for name in REGISTRATION_FIELDS if name != "user_id")
+    registration = F.struct(stamp, *own_fields).alias("registration")
+    owner = _owner_change("updated_at", "update", "update_id").alias("owner")
+    return updates.select("device_id", registration, owner)
 
 
-def upsert_device_snapshot(
-    devices: DataFrame, payloads: DataFrame, keep_owner: bool | Column = False
-) -> DataFrame:
-    """Write each device's last accepted payload over its telemetry fields, even with nulls.
+def snapshot_changes(payloads: DataFrame, keep_owner: bool = False) -> DataFrame:
+    """An accepted payload sets the telemetry fields and the owner, even to null.
 
-    By default a payload without a tenant therefore erases the owner; with ``keep_owner`` only
-    payloads that name a tenant set it. ``state_from`` and ``owner_from`` record which payload was
-    written, so that merging late or repeated payloads changes nothing.
+    So one without a tenant erases the owner. With ``keep_owner`` only those that name one set it.
     """
-    stamp = F.struct("ts", "payload_id")
     state = F.struct(
-        stamp.alias("state_from"),
+        F.struct("ts", "payload_id").alias("state_from"),
         "firmware_version",
         F.struct("temp_interior_c", "temp_exterior_c", "samples_averaged").alias("last_telemetry"),
         F.struct("uptime_s", "wifi_rssi_dbm").alias("diagnostics"),
     )
-    sets_owner = F.isnotnull("user_id") | ~F.lit(keep_owner)
-    owner = F.when(sets_owner, F.struct(stamp.alias("owner_from"), "user_id"))
-    last = payloads.groupBy("device_id").agg(
-        F.max(state).alias("state"), F.max(owner).alias("owner")
+    sets_owner = F.isnotnull("user_id") | F.lit(not keep_owner)
+    owner = F.when(sets_owner, _owner_change("ts", "payload", "payload_id"))
+    return payloads.select("device_id", state.alias("state"), owner.alias("owner"))
+
+
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """One change for each device, with the last write of each group of fields."""
+    groups = changes.drop("device_id").columns
+    return changes.groupBy("device_id").agg(*(F.max(group).alias(group) for group in groups))
+
+
+def apply_changes(devices: DataFrame, newest: DataFrame) -> DataFrame:
+    """Write each group of fields that is later than what the registry has, and add new devices."""
+    groups, values = newest.drop("device_id").schema, {}
+    for group in groups:
+        change, names = F.col(group.name), group.dataType.names
+        is_later = F.coalesce(change[names[0]] > F.col(names[0]), change.isNotNull())
+        values |= {name: F.when(is_later, change[name]).otherwise(F.col(name)) for name in names}
+    merged = devices.join(newest, "device_id", "full").withColumns(values).drop(*groups.names)
+    return merged.withColumn("last_seen", F.coalesce(to_iso("state_from.ts"), "last_seen"))
+
+
+def merge_actions(devices: DataFrame, updates: DataFrame) -> DataFrame:
+    """Whether registrations leave each device ``inserted``, ``updated`` or ``kept``."""
+    sightings = devices.select("device_id", F.lit(True).alias("known")).unionByName(
+        updates.select("device_id", F.lit(False).alias("known"))
     )
+    action = F.when(F.every("known"), "kept").when(F.some("known"), "updated").otherwise("inserted")
+    return sightings.groupBy("device_id").agg(action.alias("merge_action"))
+
 
-    state_fields = ("state_from", "firmware_version", "last_telemetry", "diagnostics")
-    new_state = {name: F.col("state")[name] for name in state_fields}
-    new_state["last_seen"] = to_iso("state.state_from.ts")
-    new_owner = {name: F.col("owner")[name] for name in ("owner_from", "user_id")}
-    return (
-        devices.join(last, "device_id", "full")
-        .withColumns(_overwritten(_is_newer("state", "state_from"), new_state))
-        .withColumns(_overwritten(_is_newer("owner", "owner_from"), new_owner))
-        .drop("state", "owner")
+def flat_registry(devices: DataFrame) -> DataFrame:
+    """The registry in plain columns, and whether a payload, an update or neither set each owner."""
+    return devices.select(
+        "device_id",
+        "user_id",
+        F.coalesce("owner_from.source", F.lit("registry")).alias("owner_source"),
+        "firmware_version",
+        "last_seen",
+        "last_telemetry.*",
+        "diagnostics.*",
+        "device_name",
+        "userid",
+        "fcmtoken",
+        "fcm_token",
+        "updated_at",
     )
 
 
@@ -67,9 +89,7 @@ def with_owner(rows: DataFrame, devices: DataFrame, name: str = "user_id") -> Da
     return rows.join(owners, "device_id", "left")
 
 
-def _is_newer(change: str, stamp: str) -> Column:
-    return F.coalesce(F.col(change)[stamp] > F.col(stamp), F.isnotnull(change))
-
-
-def _overwritten(condition: Column, values: dict[str, Column]) -> dict[str, Column]:
-    return {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
+def _owner_change(time: str, source: str, write_id: str) -> Column:
+    """At equal times the source decides, and ``update`` sorts after ``payload``."""
+    stamp = F.col(time).alias("ts"), F.lit(source).alias("source"), F.col(write_id).alias("id")
+    return F.struct(F.struct(*stamp).alias("owner_from"), "user_id")

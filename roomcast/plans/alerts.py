@@ -70,6 +70,12 @@ def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.alert_outcomes(valid_alerts(data["alert_messages"]), data["readings"])
 
 
+def tune_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missed heat against false alarms, had the stored forecasts alerted from 26 to 34 degrees."""
+    data = Dataset(spark, data_dir)
+    return accuracy.threshold_trade_offs(data["forecast_runs"], data["readings"])
+
+
 def heat_episodes(spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME) -> DataFrame:
     """The spells at 28 degrees or more in the last 30 days, and whether an alert foretold each."""
     data = Dataset(spark, data_dir)

@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomcast.jobs import cycle
 from roomcast.jobs import forecasts as jobs
 from roomcast.operators import accuracy, reads
 from roomcast.operators.forecasting import backtest
 from roomcast.operators.series import hourly_series
-from roomcast.plans.clocks import SENSOR_TIME
+from roomcast.plans.clocks import MODEL_TIME, SENSOR_TIME
 from roomcast.sources.inputs import Dataset
 from roomcast.sources.warehouse import FORECASTERS, FORECASTS, Warehouse
 
@@ -31,6 +32,16 @@ def forecast_next_6h(
     return warehouse[FORECASTS].read()
 
 
+def hourly_forecast_cycle(
+    spark: SparkSession, data_dir: str, as_of: datetime = MODEL_TIME
+) -> DataFrame:
+    """Train once, then forecast and alert hourly for a day; returns the forecasts of every run."""
+    readings, warehouse = Dataset(spark, data_dir)["readings"], Warehouse.scratch(spark)
+    first, last = as_of + cycle.HOUR, as_of + 24 * cycle.HOUR
+    cycle.run_forecast_cycle(readings, warehouse, as_of, first, last)
+    return cycle.cycle_outcomes(warehouse, first)
+
+
 def backtest_device_forecasters(
     spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.jobs import history
+from roomcast.jobs import history, maintenance
 from roomcast.operators import readings
 from roomcast.operators.monitoring import daily_summary, row_counts
 from roomcast.operators.registry import with_owner
@@ -25,7 +25,7 @@ def partitioned_history_scan(
 def purge_test_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete test devices from a stored history; returns each day's rows before and after."""
     warehouse = _warehouse_with_history(spark, data_dir)
-    before = row_counts(warehouse[HISTORY].read(), ["event_date"], "rows_before")
+    before = row_counts(warehouse[HISTORY].snapshot(), ["event_date"], "rows_before")
     history.purge_devices(warehouse)
     remaining = warehouse[HISTORY].read()
     after = remaining.groupBy("event_date").agg(
@@ -39,13 +39,22 @@ def expire_old_readings(
 ) -> DataFrame:
     """Drop a stored history's days past retention; returns each day's rows before and after."""
     warehouse = _warehouse_with_history(spark, data_dir)
-    before = row_counts(warehouse[HISTORY].read(), ["event_date"], "rows_before")
+    before = row_counts(warehouse[HISTORY].snapshot(), ["event_date"], "rows_before")
     expired = F.col("event_date").cast("string").isin(history.expire_readings(warehouse, as_of))
     after = row_counts(warehouse[HISTORY].read(), ["event_date"], "rows_after")
     days = before.join(after, "event_date", "left").fillna(0)
     return days.select("event_date", expired.alias("expired"), "rows_before", "rows_after")
 
 
+def maintain_sql_tables(
+    spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME
+) -> DataFrame:
+    """Load, ingest, purge and expire five tables; returns what plain SQL then finds in each day."""
+    warehouse = Warehouse.scratch(spark)
+    maintenance.maintain_tables(Dataset(spark, data_dir), warehouse, as_of)
+    return maintenance.daily_contents(spark, warehouse.database)
+
+
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading for each device and instant, with the number of copies there were."""
     values = ("user_id", "temp_interior_c", "temp_exterior_c", "ingest_source")

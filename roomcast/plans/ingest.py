@@ -14,8 +14,8 @@ def ingest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all payloads into history, dead letters and snapshot; returns the new history."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     warehouse[REGISTRY].replace(data["devices"])
-    ingest.ingest_payload_folder(spark, data.path("payloads"), warehouse.root)
-    return as_narrow(warehouse[HISTORY].read().withColumnRenamed("reading_id", "payload_id"))
+    ingest.ingest_payload_folder(spark, data.path("payloads"), warehouse)
+    return as_narrow(warehouse[HISTORY].read())
 
 
 def normalize_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -91,6 +91,12 @@ def scratch_scope(keeper: ExitStack | None = None) -> Iterator[None]:
         yield
 
 
+def when_scratch_ends(clean_up: Callable[[], object]) -> None:
+    """Have the enclosing ``scratch_scope``, if there is one, call ``clean_up`` when it ends."""
+    if lifetime := _scratch_lifetime.get():
+        lifetime.callback(clean_up)
+
+
 def _new_folder(spark: SparkSession, label: str, lifetime: ExitStack | None = None) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:

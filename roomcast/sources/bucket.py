@@ -26,10 +26,12 @@ class Bucket:
         self._store, self._root = FileSystem.from_uri(location)
 
     def entries(self, folder: str, recursive: bool = False) -> Iterator[Entry]:
-        selector = FileSelector(f"{self._root}/{folder}", allow_not_found=True, recursive=recursive)
+        """Times are cut to milliseconds, so that they equal those of Spark's own listings."""
+        path = f"{self._root}/{folder}".rstrip("/")
+        selector = FileSelector(path, allow_not_found=True, recursive=recursive)
         for entry in self._store.get_file_info(selector):
-            details = (entry.mtime_ns // 1000, entry.size) if entry.is_file else (None, None)
-            yield entry.path[len(self._root) + 1 :], *details
+            known = (entry.mtime_ns // 10**6 * 1000, entry.size) if entry.is_file else (None, None)
+            yield entry.path[len(self._root) + 1 :], *known
 
     def lines(self, path: str, start: int, end: int) -> Iterator[str]:
         """The lines that begin in a range of a file's bytes, without their line feeds."""

@@ -5,6 +5,7 @@ name and even if it is empty. Jobs pick the new files from a listing, and only t
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -22,6 +23,9 @@ from roomcast.sources.storage import Folder
 
 SPLIT_BYTES = 32 * 2**20
 _ROWS_PER_BATCH = 5000
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# So many levels of folders, down to those of one user and day, are dealt out to tasks.
+_DEALT_LEVELS = 3
 
 cloudpickle.register_pickle_by_value(bucket_module)
 
@@ -29,23 +33,47 @@ cloudpickle.register_pickle_by_value(bucket_module)
 def list_files(
     spark: SparkSession, bucket: str, prefix: str, arrivals: DataFrame | None = None
 ) -> DataFrame:
-    """All files below ``bucket/prefix``. Tasks list the subfolders, and no file is opened.
+    """All files below ``bucket/prefix``. Tasks list the subfolders, and no file is opened."""
 
-    A file landed when it was last modified. A copied bucket has lost those times, and ``arrivals``
-    can state them instead, as ``object_path`` and ``landed_at``.
-    """
+    def below(recursive: bool, store: Bucket, path: str, micros: int | None, size: int | None):
+        return store.entries(path, recursive) if size is None else [(path, micros, size)]
+
+    start = tune(spark).range(1, numPartitions=1).select(F.lit(prefix).alias("folder"))
+    entries = visit(start, bucket, Bucket.entries, ENTRY_SCHEMA)
+    for level in range(2 if prefix else 1, _DEALT_LEVELS + 1):
+        step = partial(below, level == _DEALT_LEVELS)
+        entries = visit(_dealt(entries, "object_path"), bucket, step, ENTRY_SCHEMA)
+    return with_arrivals(_files(entries), arrivals)
 
-    def below(store: Bucket, path: str, micros: int | None, size: int | None) -> Iterable[tuple]:
-        return store.entries(path, recursive=True) if size is None else [(path, micros, size)]
 
-    start = tune(spark).range(1, numPartitions=1).select(F.lit(prefix))
-    top = visit(start, bucket, Bucket.entries, ENTRY_SCHEMA)
-    files = _files(visit(_dealt(top, "object_path"), bucket, below, ENTRY_SCHEMA))
+def with_arrivals(files: DataFrame, arrivals: DataFrame | None) -> DataFrame:
+    """A file landed when it was last modified. A copied bucket has lost those times, and
+    ``arrivals`` can state them instead, as ``object_path`` and ``landed_at``."""
     if arrivals is None:
         return files
     stated = arrivals.select("object_path", F.col("landed_at").alias("stated"))
-    landed_at = F.coalesce("stated", "landed_at").alias("landed_at")
-    return files.join(stated, "object_path", "left").select("object_path", landed_at, "size")
+    known = files.join(stated, "object_path", "left")
+    return known.withColumn("landed_at", F.coalesce("stated", "landed_at")).drop("stated")
+
+
+def stream_files(spark: SparkSession, bucket: str, prefix: str) -> DataFrame:
+    """The files that land below ``bucket/prefix``, as a stream of rows with their text in ``body``.
+
+    Spark's file source passes over files that are empty, have a hidden name, land under a name that
+    it has seen, or are a week older than the newest. Two more kinds are left out here: names with a
+    colon, which Hadoop cannot open, and files too large for one row. ``list_files`` has them all.
+    """
+    folder = Folder(tune(spark), bucket)
+    folder.make(prefix)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+    files = reader.load(f"{folder.uri}/{prefix}", **options)
+    is_readable = ~F.col("_metadata.file_name").contains(":") & (F.col("length") <= SPLIT_BYTES)
+    return files.where(is_readable).select(
+        F.substr("path", F.lit(len(folder.uri) + 2)).alias("object_path"),
+        F.col("modificationTime").alias("landed_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
 
 
 def read_lines(files: DataFrame, bucket: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,8 @@ class Folder:
     """A folder on any file system the session knows. Names are relative to the folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._java = partial(getattr, spark._jvm)
+        self._path_class = self._java("org.apache.hadoop.fs.Path")
         location = self._path_class(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(location).toString().rstrip("/")
@@ -21,10 +23,21 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_empty(self, name: str) -> bool:
+        return not self._fs.listStatusIterator(self._at(name)).hasNext()
+
+    def make(self, name: str) -> None:
+        """Make a subfolder, unless it is there."""
+        self._fs.mkdirs(self._at(name))
+
     def glob(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
-        found = self._fs.globStatus(self._at(pattern)) or ()
-        return [entry.getPath().toString()[len(self.uri) + 1 :] for entry in found]
+        if not (found := self._fs.globStatus(self._at(pattern))):
+            return []
+        # Fetched as one text, since each call into the JVM takes longer than listing an entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listed[1:-1]}".split(f",{self.uri}/")[1:]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
@@ -40,17 +53,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Make a file appear whole, in a new folder of its own. False if another text got there.
-
-        Renaming a file may overwrite another, but renaming a folder never replaces a full one: it
-        fails, or ends up inside. So of several writers exactly one finds its text afterwards.
-        """
-        folder, _, file = name.rpartition("/")
-        draft = f"{folder}.{uuid.uuid4().hex}.draft"
-        self.write_bytes(f"{draft}/{file}", text.encode())
-        self._fs.rename(self._at(draft), self._at(folder))
-        return self.read_text(name) == text
+    def write_whole(self, name: str, text: str) -> None:
+        """Write a file that readers see complete or not at all, unless it is there."""
+        if not self.exists(name):
+            draft = f"{name}.{uuid.uuid4().hex}.draft"
+            self.write_bytes(draft, text.encode())
+            self._fs.rename(self._at(draft), self._at(name))
 
     def make_temporary(self, name: str, lifetime: ExitStack | None = None) -> str:
         """Make a new subfolder and return its location.
@@ -59,7 +67,7 @@ class Folder:
         """
         if self.exists(name):
             raise FileExistsError(f"{self.uri}/{name}")
-        self._fs.mkdirs(self._at(name))
+        self.make(name)
         self._fs.deleteOnExit(self._at(name))
         if lifetime is not None:
             lifetime.callback(self._fs.cancelDeleteOnExit, self._at(name))

@@ -1,38 +1,34 @@
-"""Parquet tables whose changes appear whole and can be retried.
+"""External Parquet tables in Spark's session catalog, which plain SQL reads by name.
 
-Plain Parquet has no merge or delete, and overwriting a folder exposes readers to half a table. So
-Spark writes every change to a new folder, and a numbered version file then names the folders that
-make up the table::
+Parquet cannot change a row, and ``INSERT OVERWRITE`` deletes the old files before the new ones are
+there. So changed rows are written to a new folder, and ``ALTER TABLE`` points the catalog at it::
 
-    readings/write=3f9c.../event_date=2025-03-12/part-....parquet
-    readings/_versions/7/folders.json
+    raw_telemetry/generation=0/event_date=2025-03-11/    appended to, and never rewritten
+    raw_telemetry/generation=4/event_date=2025-03-12/    swapped in by a purge
 
-Nothing is overwritten or deleted here. A DataFrame keeps reading the version it was made from, and
-``Table.unused_folders`` tells storage housekeeping what the current version no longer needs.
+No file is deleted, so running queries finish on what they started with. A catalog that does not
+know the newest complete folders, such as a new session's in-memory one, is pointed at them when
+the table is opened, much as by ``MSCK REPAIR TABLE``.
+
+As with any Parquet table, one application writes to it at a time. Its threads take turns.
 """
 
-import json
-import logging
-import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime
-from typing import NamedTuple
+from dataclasses import dataclass
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from roomcast.execution import cached, fits_a_broadcast, for_hot_keys
-from roomcast.functions.times import event_date
 from roomcast.sources.storage import Folder
 
-log = logging.getLogger(__name__)
-
 DAY = "event_date"
+GENERATION = "generation"
+_COMPLETE = "_COMPLETE"
 
-_COMMIT_ATTEMPTS = 10
+# For each table, the turn to replace rows, and the shorter turn to change what readers see.
+_turns: dict[str, tuple[RLock, RLock]] = {}
 
 
 @dataclass(frozen=True)
@@ -40,177 +36,118 @@ class TableSpec:
     """A table's name, declared columns and layout.
 
     ``columns`` is Spark DDL, and ``NOT NULL`` is enforced on every write. The table is partitioned
-    by the UTC date of the ``day_of`` column, and each file is sorted by ``sort_by``.
+    by the UTC date of the ``day_of`` column, or bucketed by its unique key ``bucket_by``, or else
+    only replaced whole. Each file is sorted by ``sort_by``.
     """
 
     name: str
     columns: str
     day_of: str | None = None
+    bucket_by: str | None = None
     sort_by: tuple[str, ...] = ()
 
 
-class Batch(NamedTuple):
-    """One of a writer's increasing units of work. A table takes each at most once."""
-
-    writer: str
-    number: int
-
-
 class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table first. Nothing was committed, so the job can be rerun."""
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int
-    schema: str
-    folders: list[str] = field(default_factory=list)
-    last_batches: dict[str, dict] = field(default_factory=dict)
+    """Another writer changed the table during a write. The job can be rerun."""
 
 
 class Table:
-    """A stored table, created empty if it is absent. Days are given as ``yyyy-MM-dd`` text."""
+    """A table that is replaced whole. It is created empty if the catalog does not have it."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, database: str, path: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
+        self.name = f"{database}.{spec.name}"
         self.schema = StructType.fromDDL(spec.columns)
         self._folder = Folder(spark, path)
         self.uri = self._folder.uri
-        declared = self.schema.simpleString()
-        if not self._folder.exists(_version_file(1)):
-            self._publish(_Version(1, declared))
-        self._seen = self._load(self._newest_from(1))
-        if self._seen.schema != declared:
-            raise ValueError(f"{path} holds {self._seen.schema}, but its spec declares {declared}")
+        self._replacing, self._writing = _turns.setdefault(self.uri, (RLock(), RLock()))
+        with self._writing:
+            is_new = not self._folder.exists("")
+            if spark.catalog.tableExists(self.name):
+                self._check_definition()
+            else:
+                self._folder.make(f"{GENERATION}=0")
+                self._create()
+            if not is_new:
+                self.refresh()
 
     @property
-    def version(self) -> int:
-        """A number that grows with every change."""
-        return self._current().number
-
-    def folders(self, days: Collection[str] | None = None) -> list[str]:
-        """The data folders of the current version, all or those of some days."""
-        return _within(self._current().folders, days)
-
-    def days(self) -> set[str]:
-        """The days that hold rows, known without reading any data."""
-        return {folder_day(folder) for folder in self.folders()} - {""}
-
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """The days in which some rows belong."""
-        days = rows.select(event_date(self.spec.day_of).alias(DAY)).distinct()
-        return {row[0] for row in days.select(F.col(DAY).cast("string")).collect()}
+    def generation(self) -> int:
+        """The newest folder that the catalog knows. It grows whenever rows are replaced."""
+        return int(self._properties()[GENERATION])
+
+    def read(self) -> DataFrame:
+        """The table as plain SQL sees it."""
+        return self.spark.table(self.name)
+
+    def current(self) -> DataFrame:
+        """The same, after looking for what other applications have written."""
+        self.refresh()
+        return self.read()
+
+    def refresh(self) -> int:
+        """Bring the catalog up to the newest complete folder, and return that one's number."""
+        with self._writing:
+            known = self.generation
+            newer = self._complete_generations(after=known)
+            self._register(known, newer)
+            if newer:
+                self._set_property(GENERATION, newer[-1])
+            self.spark.catalog.refreshTable(self.name)
+            return max(newer, default=known)
 
-    def last_batch(self, writer: str) -> int:
-        """The number of a writer's last committed batch, or -1."""
-        return self._current().last_batches.get(writer, {"number": -1})["number"]
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        with self._next_generation() as number:
+            rows = self._conform(rows)
+            rows = rows.sortWithinPartitions(*self.spec.sort_by) if self.spec.sort_by else rows
+            rows.write.parquet(self._location(number))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes; safe to clear while no job uses the table."""
-        written = self._folder.glob(f"write=*/{DAY}=*" if self.spec.day_of else "write=*")
-        return [f"{self.uri}/{name}" for name in sorted({*written} - {*self.folders()})]
-
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some days. Partitioned tables also have ``event_date``."""
-        return self.read_folders(self.folders(days))
-
-    def read_since(self, start: datetime) -> DataFrame:
-        """Rows from ``start`` on. Older days are neither listed nor opened."""
-        first_day = start.astimezone(UTC).date().isoformat()
-        recent = self.read({day for day in self.days() if day >= first_day})
-        return recent.where(F.col(self.spec.day_of) >= start)
-
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's folders, such as those that a write returned."""
-        columns = f"{self.spec.columns}, {DAY} DATE" if self.spec.day_of else self.spec.columns
-        if not folders:
-            blank = self.spark.range(1).select(F.from_json(F.lit("{}"), columns).alias("row"))
-            return blank.select("row.*").limit(0)
-        reader = self.spark.read.schema(f"{columns}, write STRING")
-        paths = [f"{self.uri}/{folder}" for folder in folders]
-        return reader.option("basePath", self.uri).parquet(*paths).drop("write")
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> list[str]:
-        """Add rows and return their folders. A repeated batch returns what it wrote before."""
-        if self._has_taken(batch):
-            return self._current().last_batches[batch.writer]["folders"]
-        return self._commit(self._write(rows), batch=batch)
-
-    def append_new(
-        self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None
-    ) -> list[str]:
-        """Add the rows whose key was not stored before. Only the days of ``rows`` are searched.
-
-        This fails if another write has taken ``batch`` meanwhile.
-        """
-        with self._days_meeting(rows) as days:
-            stored, arriving = self.read(days).select(*key), rows.select(*key)
-            if days and self.folders(days) and fits_a_broadcast(arriving):
-                # A small batch then only scans the stored days instead of shuffling them.
-                stored = stored.join(F.broadcast(arriving), list(key), "left_semi")
-            known = for_hot_keys(stored.distinct(), *key)
-            return self._commit(self._write(rows.join(known, list(key), "left_anti")), batch=batch)
+        homes = self._homes([0, *self._complete_generations()])
+        live, unused = {self.refresh(), *homes.values()}, []
+        for number in self._generations():
+            replaced = [part for part in self._parts(number) if homes.get(part) != number]
+            unused += [self._location(number, part) for part in replaced if number in live]
+            unused += [] if number in live else [self._location(number)]
+        return unused
+
+    def _create(self) -> None:
+        self._create_table(self.name, self._location(0))
+
+    def _register(self, known: int, newer: list[int]) -> None:
+        """Point the catalog, which has come as far as folder ``known``, at the ``newer`` ones."""
+        if newer:
+            self._alter(f"SET LOCATION {quoted(self._location(newer[-1]))}")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(self._write(rows), removed=self.folders(), sole_in=None)
-
-    def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], folders: Sequence[str], as_is: bool = False
-    ) -> None:
-        """Replace the rows of some folders with ``change(rows)``. Rows appended meanwhile stay.
+    @contextmanager
+    def _next_generation(self, replaced: Collection[str] = ()) -> Iterator[int]:
+        """The number of a new folder, which is swapped in if the block succeeds.
 
-        With ``as_is`` the partitions that ``change`` makes become the files.
+        The ``replaced`` partitions that it gives no rows stay in it as empty folders.
         """
-        self._commit(self._write(change(self.read_folders(folders)), as_is), removed=folders)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> None:
-        """Store ``combine(stored rows, changes)``, rewriting only the days the changes touch."""
-        if not self._has_taken(batch):
-            with self._days_meeting(changes) as days:
-                stored = self.folders(days)
-                written = self._write(combine(self.read_folders(stored).drop(DAY), changes))
-                self._commit(written, removed=stored, sole_in=days, batch=batch)
-
-    def drop_folders(self, folders: Collection[str]) -> None:
-        """Take folders, such as whole days, out of the table without reading or writing rows."""
-        self._commit([], removed=folders)
-
-    def _has_taken(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.last_batch(batch.writer)
-
-    @contextmanager
-    def _days_meeting(self, rows: DataFrame) -> Iterator[set[str] | None]:
-        """The days that ``rows`` may meet, or None for all. Rows read to find out are kept."""
-        if self.days():
-            with cached(rows):
-                yield self.days_of(rows)
-        else:
-            yield None
-
-    def _write(self, rows: DataFrame, as_is: bool = False) -> list[str]:
-        name = f"write={uuid.uuid4().hex}"
-        target = f"{self.uri}/{name}"
-        rows = self._conform(rows)
-        if not self.spec.day_of:
-            rows = rows.sortWithinPartitions(*self.spec.sort_by) if self.spec.sort_by else rows
-            rows.write.parquet(target)
-            return [name]
-        # Rebalancing gathers each day into few files, yet splits a day too large for one task.
-        by_day = rows.withColumn(DAY, event_date(self.spec.day_of))
-        by_day = by_day if as_is else by_day.hint("rebalance", DAY)
-        by_day.sortWithinPartitions(DAY, *self.spec.sort_by).write.partitionBy(DAY).parquet(target)
-        return self._folder.glob(f"{name}/{DAY}=*")
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
+        with self._replacing:
+            known, number = self.refresh(), max(self._generations(), default=0) + 1
+            yield number
+            with self._writing:
+                if self._complete_generations(after=known):
+                    raise ConcurrentWriteError(f"{self.name} changed while it was being rewritten")
+                for part in set(replaced) - set(self._parts(number)):
+                    self._folder.make(f"{GENERATION}={number}/{part}")
+                self._folder.make(f"{GENERATION}={number}/{_COMPLETE}")
+                self.refresh()
+
+    def _insert(self, rows: DataFrame, name: str) -> None:
+        # A stream's micro-batch comes in a session of its own, which caches tables apart.
+        if rows.sparkSession is not self.spark:
+            rows.sparkSession.catalog.refreshTable(name)
+        rows.write.insertInto(name)
+
+    def _conform(self, rows: DataFrame, *carried: str) -> DataFrame:
         given = set(rows.columns)
-        if unknown := given - {*self.schema.names, DAY}:
+        if unknown := given - {*self.schema.names, *carried, DAY}:
             raise ValueError(f"{self.spec.name} has no columns {sorted(unknown)}")
 
         def declared(column: StructField) -> str:
@@ -220,66 +157,57 @@ class Table:
                 value = f"coalesce({value}, {refusal})"
             return f"CAST({value} AS {column.dataType.simpleString()}) AS {column.name}"
 
-        return rows.selectExpr(*map(declared, self.schema))
+        return rows.selectExpr(*map(declared, self.schema), *carried)
 
-    def _current(self) -> _Version:
-        number = self._newest_from(self._seen.number)
-        if number != self._seen.number:
-            self._seen = self._load(number)
-        return self._seen
+    def _create_table(self, name: str, location: str, *more_columns: str, layout: str = "") -> None:
+        declared = (f"{column.name} {column.dataType.simpleString()}" for column in self.schema)
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({", ".join([*declared, *more_columns])})
+            USING parquet {layout} LOCATION {quoted(location)} {self._first_properties()}"""
+        )
 
-    def _newest_from(self, number: int) -> int:
-        """Versions have no gaps, so growing and shrinking steps find the last without a listing."""
-        step = 1
-        while step:
-            if self._folder.exists(_version_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        return number
-
-    def _load(self, number: int) -> _Version:
-        return _Version(**json.loads(self._folder.read_text(_version_file(number))))
-
-    def _commit(
-        self,
-        written: list[str],
-        removed: Collection[str] = (),
-        sole_in: Collection[str] | None = (),
-        batch: Batch | None = None,
-    ) -> list[str]:
-        """Swap folders in the newest version, whatever else other writers have done to it.
-
-        They conflict only if they took the batch or a ``removed`` folder first, or added one to the
-        days in which this write has to be the sole one.
-        """
-        removed = set(removed)
-        if not written and not removed:
-            return []
-        taken = {batch.writer: {"number": batch.number, "folders": written}} if batch else {}
-        for _ in range(_COMMIT_ATTEMPTS):
-            base = self._current()
-            kept = [folder for folder in base.folders if folder not in removed]
-            if removed - {*base.folders} or _within(kept, sole_in) or self._has_taken(batch):
-                break
-            new = _Version(base.number + 1, base.schema, kept + written, base.last_batches | taken)
-            if self._publish(new):
-                log.info("%s version %d: %d new folders", self.spec.name, new.number, len(written))
-                return written
-        raise ConcurrentWriteError(f"{self.uri} changed while it was being written")
+    def _check_definition(self) -> None:
+        declared = [(column.name, column.dataType.simpleString()) for column in self.schema]
+        found = self.read().drop(DAY).dtypes, self._properties().get("folder")
+        if found != (declared, self.uri):
+            raise ValueError(f"{self.name} is {found}, but its spec declares {declared, self.uri}")
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
+    def _first_properties(self) -> str:
+        return f"TBLPROPERTIES ('folder' = {quoted(self.uri)}, '{GENERATION}' = '0')"
+
+    def _properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
+    def _set_property(self, name: str, value: object) -> None:
+        self._alter(f"SET TBLPROPERTIES ('{name}' = {quoted(str(value))})")
+
+    def _generations(self) -> list[int]:
+        return sorted(int(value_of(name)) for name in self._folder.glob(f"{GENERATION}=*"))
+
+    def _complete_generations(self, after: int = 0) -> list[int]:
+        later = (number for number in self._generations() if number > after)
+        return [n for n in later if self._folder.exists(f"{GENERATION}={n}/{_COMPLETE}")]
 
-    def _publish(self, version: _Version) -> bool:
-        return self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+    def _parts(self, number: int) -> list[str]:
+        """The partitions in a generation's folder, each as ``column=value``."""
+        return [name.split("/")[1] for name in self._folder.glob(f"{GENERATION}={number}/*=*")]
 
+    def _homes(self, generations: list[int]) -> dict[str, int]:
+        """For each partition, the last of some rising generations that has it."""
+        return {part: number for number in generations for part in self._parts(number)}
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number}/folders.json"
+    def _location(self, number: int, part: str = "") -> str:
+        return f"{self.uri}/{GENERATION}={number}/{part}".rstrip("/")
 
 
-def _within(folders: list[str], days: Collection[str] | None) -> list[str]:
-    return [folder for folder in folders if days is None or folder_day(folder) in days]
+def quoted(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def folder_day(folder: str) -> str:
-    """The day that a data folder holds; empty for a table without days."""
-    return folder.partition(f"/{DAY}=")[2]
+def value_of(partition: str) -> str:
+    """The value in ``column=value``."""
+    return partition.partition("=")[2]

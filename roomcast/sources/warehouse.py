@@ -1,21 +1,27 @@
-"""The tables that the jobs keep, and the folder that holds them."""
+"""The tables that the jobs keep, and the folder and database that hold them."""
 
+import hashlib
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from roomcast.session import scratch_folder, tune
+from roomcast.session import scratch_folder, tune, when_scratch_ends
+from roomcast.sources.bucketed_table import BucketedTable
+from roomcast.sources.day_table import DayTable
 from roomcast.sources.inputs import INPUT_SCHEMAS
-from roomcast.sources.table import Table, TableSpec
+from roomcast.sources.storage import Folder
+from roomcast.sources.table import Table, TableSpec, quoted
 
+# A reading that came as a live payload also has that one's id, and its diagnostics unrounded.
 HISTORY = TableSpec(
-    "readings",
-    f"{INPUT_SCHEMAS['readings']}, source_shape STRING, file_source STRING",
+    "raw_telemetry",
+    f"""{INPUT_SCHEMAS['readings']}, source_shape STRING, file_source STRING, payload_id BIGINT,
+    sent_diagnostics STRUCT<uptime_s: DOUBLE, wifi_rssi_dbm: DOUBLE>""",
     day_of="ts",
     sort_by=("user_id", "device_id", "ts"),
 )
 DEAD_LETTERS = TableSpec(
-    "dead_letters",
+    "errors",
     """payload_id BIGINT, raw_payload STRING, error_type STRING NOT NULL, error_message STRING,
     file_source STRING, received_at TIMESTAMP NOT NULL""",
     day_of="received_at",
@@ -23,13 +29,14 @@ DEAD_LETTERS = TableSpec(
 BATCH_READINGS = TableSpec(
     "batch_readings",
     """object_path STRING NOT NULL, device_id STRING, ts TIMESTAMP, value DOUBLE,
-    processed_at TIMESTAMP, landed_at TIMESTAMP NOT NULL, load_number BIGINT NOT NULL""",
+    processed_at TIMESTAMP, landed_at TIMESTAMP NOT NULL""",
     day_of="landed_at",
 )
 FILE_LOADS = TableSpec(
     "file_loads",
-    """object_path STRING NOT NULL, landed_at TIMESTAMP NOT NULL, status STRING NOT NULL,
-    line_count BIGINT NOT NULL, bad_lines BIGINT NOT NULL, rows_loaded BIGINT NOT NULL""",
+    """object_path STRING NOT NULL, landed_at TIMESTAMP NOT NULL, route STRING NOT NULL,
+    status STRING NOT NULL, line_count BIGINT NOT NULL, bad_lines BIGINT NOT NULL,
+    rows_loaded BIGINT NOT NULL""",
     day_of="landed_at",
 )
 ARCHIVED_UPLOADS = TableSpec(
@@ -56,16 +63,11 @@ REGISTRY = TableSpec(
     "devices",
     f"""{INPUT_SCHEMAS['devices']},
     state_from STRUCT<ts: TIMESTAMP, payload_id: BIGINT>,
-    owner_from STRUCT<ts: TIMESTAMP, payload_id: BIGINT>""",
-    sort_by=("device_id",),
+    registration_from STRUCT<updated_at: TIMESTAMP, update_id: BIGINT>,
+    owner_from STRUCT<ts: TIMESTAMP, source: STRING, id: BIGINT>""",
+    bucket_by="device_id",
 )
 USERS = TableSpec("app_users", INPUT_SCHEMAS["app_users"])
-SNAPSHOT_BACKLOG = TableSpec(
-    "snapshot_backlog",
-    """payload_id BIGINT NOT NULL, device_id STRING NOT NULL, user_id STRING,
-    ts TIMESTAMP NOT NULL, temp_interior_c DOUBLE, temp_exterior_c DOUBLE, samples_averaged BIGINT,
-    uptime_s DOUBLE, wifi_rssi_dbm DOUBLE, firmware_version STRING, keep_owner BOOLEAN NOT NULL""",
-)
 LATEST_PER_DEVICE = TableSpec(
     "latest_per_device",
     """device_id STRING NOT NULL, user_id STRING, ts TIMESTAMP NOT NULL, temp_interior_c DOUBLE,
@@ -77,11 +79,13 @@ LATEST_STATE = TableSpec(
     "latest_state",
     """device_id STRING NOT NULL, reading_id BIGINT NOT NULL, ts TIMESTAMP NOT NULL, user_id STRING,
     temp_interior_c DOUBLE, temp_exterior_c DOUBLE, readings_seen BIGINT NOT NULL""",
-    sort_by=("device_id",),
+    bucket_by="device_id",
 )
 
 WEATHER = TableSpec(
-    "weather_hours", f"response_id BIGINT, {INPUT_SCHEMAS['weather_hours']}", day_of="forecast_hour"
+    "weather_forecast",
+    f"response_id BIGINT, {INPUT_SCHEMAS['weather_hours']}",
+    day_of="forecast_hour",
 )
 LIST_WEATHER = TableSpec(
     "list_weather",
@@ -103,9 +107,12 @@ HOURLY_TOTALS = TableSpec(
     day_of="hour_ts",
     sort_by=("device_id", "hour_ts"),
 )
+BACKFILLED_LOADS = TableSpec("backfilled_loads", "load_id STRING NOT NULL, run BIGINT NOT NULL")
+# ``in_window`` is the part of an hour's totals that came through the stream's window state.
 HOURLY_ENRICHED = TableSpec(
     "hourly_enriched",
-    f"{HOURLY_TOTALS.columns}, weather_temp DOUBLE, weather_humidity DOUBLE",
+    f"""{HOURLY_TOTALS.columns}, weather_temp DOUBLE, weather_humidity DOUBLE,
+    in_window STRUCT<reading_count: BIGINT, temp_count: BIGINT, temp_sum: DOUBLE>""",
     day_of="hour_ts",
     sort_by=("device_id", "hour_ts"),
 )
@@ -122,7 +129,7 @@ DEVICE_REGRESSIONS = TableSpec(
     coef_humidity DOUBLE, rmse DOUBLE""",
 )
 PREDICTIONS = TableSpec(
-    "prediction_runs",
+    "temperature_predictions",
     INPUT_SCHEMAS["prediction_runs"],
     day_of="created_at",
     sort_by=("device_id", "prediction_hour"),
@@ -135,11 +142,19 @@ FORECASTERS = TableSpec(
     ma ARRAY<DOUBLE>, recent_errors ARRAY<DOUBLE>, recent_shocks ARRAY<DOUBLE>""",
 )
 FORECASTS = TableSpec("forecast_runs", INPUT_SCHEMAS["forecast_runs"])
+FORECAST_LOG = TableSpec(
+    "forecast_log",
+    f"{FORECASTS.columns}, last_temp DOUBLE NOT NULL",
+    day_of="generated_at",
+    sort_by=("generated_at", "device_id"),
+)
 
 ALERT_CURSOR = TableSpec(
     "alert_cursor", "last_processed_at TIMESTAMP NOT NULL, updated_at TIMESTAMP NOT NULL"
 )
 NOTIFIER_CURSOR = replace(ALERT_CURSOR, name="notifier_cursor")
+TRAINING_CURSOR = replace(ALERT_CURSOR, name="training_cursor")
+CYCLE_CURSOR = replace(ALERT_CURSOR, name="cycle_cursor")
 ALERT_OUTBOX = TableSpec(
     "alert_outbox",
     """device_id STRING NOT NULL, predicted_temp DOUBLE NOT NULL, feels_like DOUBLE NOT NULL,
@@ -164,25 +179,58 @@ PUSH_OUTBOX = TableSpec(
 
 TABLES = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}
 
+# Where the rows of an existing input table belong.
+IMPORTED_TABLES = {
+    "readings": HISTORY,
+    "weather_hours": WEATHER,
+    "prediction_runs": PREDICTIONS,
+    "forecast_runs": FORECASTS,
+    "devices": REGISTRY,
+    "app_users": USERS,
+}
+
 
 class Warehouse:
-    """A folder with one subfolder for each table; ``warehouse[HISTORY]`` opens or creates one."""
+    """A folder with one subfolder for each table; ``warehouse[HISTORY]`` opens or creates one.
+
+    SQL finds the tables in ``database``, which by default is named after a hash of the folder. They
+    are external, so dropping one, or the database, deletes no rows.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = tune(spark)
         self.root = str(root)
+        self._folder = Folder(spark, root)
+        digest = hashlib.sha256(self._folder.uri.encode()).hexdigest()
+        self.database = database or f"roomcast_{digest[:12]}"
+        location = quoted(f"{self._folder.uri}/_database")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
         self._open: dict[TableSpec, Table] = {}
 
+    @classmethod
+    def at(cls, spark: SparkSession, target: "Warehouse | str") -> "Warehouse":
+        """The given warehouse, or the one in the given folder."""
+        return target if isinstance(target, Warehouse) else cls(spark, target)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the cluster's shared scratch space, for trial runs."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"))
+        when_scratch_ends(lambda: spark.sql(f"DROP DATABASE {warehouse.database} CASCADE"))
+        return warehouse
 
-    def __getitem__(self, spec: TableSpec) -> Table:
+    def __getitem__(self, spec: TableSpec) -> Table | DayTable | BucketedTable:
         if spec not in self._open:
-            self._open[spec] = Table(self.spark, f"{self.root}/{spec.name}", spec)
+            kind = DayTable if spec.day_of else BucketedTable if spec.bucket_by else Table
+            self._open[spec] = kind(self.spark, self.database, f"{self.root}/{spec.name}", spec)
         return self._open[spec]
 
+    def use(self) -> None:
+        """Let the session's SQL find all tables in the folder by their bare names."""
+        for name in TABLES.keys() & self._folder.glob("*"):
+            self[TABLES[name]].refresh()
+        self.spark.catalog.setCurrentDatabase(self.database)
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream that writes to this warehouse saves its progress."""
         return f"{self.root}/_streams/{stream_name}"

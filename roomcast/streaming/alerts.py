@@ -3,15 +3,16 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
+from roomcast.functions.times import from_micros
 from roomcast.jobs.alerts import check_new_forecasts
 from roomcast.jobs.notifications import send_notifications
 from roomcast.operators.alerts import NEAREST_THRESHOLD_C
 from roomcast.operators.notifications import TextGenerator, notifications, valid_alerts
-from roomcast.sources.table import Batch
+from roomcast.sources.day_table import Batch
 from roomcast.sources.warehouse import Warehouse
-from roomcast.streaming.runner import Lookup, start
+from roomcast.streaming.runner import Lookup, Stream, start
 
 
 def check_forecast_runs(
@@ -20,7 +21,7 @@ def check_forecast_runs(
     warehouse: Warehouse,
     threshold: float = NEAREST_THRESHOLD_C,
     every: str | None = None,
-) -> StreamingQuery:
+) -> Stream:
     """Publish each forecast run's alerts exactly once. Runs must land whole and in time order."""
 
     def store(rows: DataFrame, _: Batch) -> None:
@@ -37,11 +38,14 @@ def notify(
     resolve_owner: bool = True,
     generate: TextGenerator | None = None,
     every: str | None = None,
-) -> StreamingQuery:
+) -> Stream:
     """Send and log a notification for each delivered alert that is usable and has a recipient."""
 
-    def store(alerts: DataFrame, batch: Batch) -> None:
-        worded = notifications(alerts, users(), devices(), resolve_owner, generate)
-        send_notifications(worded, warehouse, datetime.now(UTC), batch)
+    def store(rows: DataFrame, batch: Batch) -> None:
+        if first := rows.select("batch_time").first():
+            worded = notifications(valid_alerts(rows), users(), devices(), resolve_owner, generate)
+            send_notifications(worded, warehouse, from_micros(first.batch_time), batch)
 
-    return start("notify", valid_alerts(deliveries), store, warehouse, every)
+    # In a stream this is the time of the micro-batch, which stays the same when it is retried.
+    timed = deliveries.withColumn("batch_time", F.unix_micros(F.current_timestamp()))
+    return start("notify", timed, store, warehouse, every)

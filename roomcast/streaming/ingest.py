@@ -1,53 +1,41 @@
 """Streams over what sensors and weather providers send."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from roomcast.jobs.files import load_batch_folder
-from roomcast.jobs.ingest import store_payloads
-from roomcast.jobs.registry import fold_snapshot_backlog
+from roomcast.execution import cached
+from roomcast.jobs.ingest import append_payloads
 from roomcast.operators.payloads import accepted, hourly_rejection_rates, normalize_payloads
 from roomcast.operators.readings import hot_readings
 from roomcast.operators.weather import flatten_daily_forecast, latest_response_rows
-from roomcast.sources.table import Batch
+from roomcast.sources.day_table import Batch
 from roomcast.sources.warehouse import CURRENT_WEATHER, HOT_EVENTS, INGEST_RATES, Warehouse
-from roomcast.streaming.runner import fold_when_due, start
+from roomcast.streaming.registry import SnapshotFeed
+from roomcast.streaming.runner import Stream, start
 
 
 def ingest_payloads(
     payloads: DataFrame, warehouse: Warehouse, keep_owner: bool = False, every: str | None = None
-) -> StreamingQuery:
-    """Feed the history, the dead letters and the device snapshot from a stream of payloads.
+) -> Stream:
+    """Feed the history, the dead letters and the device registry from a stream of payloads.
 
-    A batch only appends. Read the snapshot through ``jobs.registry.current_devices``.
+    The registry comes last, so it never shows a reading that was not stored. If it cannot be
+    written, ingest goes on and the registry catches up later.
     """
+    name = "ingest_payloads"
+    snapshot = SnapshotFeed(name, warehouse, keep_owner)
 
     def store(normalized: DataFrame, batch: Batch) -> None:
-        store_payloads(normalized, warehouse, keep_owner, batch)
-        fold_when_due(warehouse, batch, lambda: fold_snapshot_backlog(warehouse))
+        with cached(normalized):
+            report = append_payloads(normalized, warehouse, batch)
+            snapshot.merge(accepted(normalized), report.written, batch)
 
-    return start("ingest_payloads", normalize_payloads(payloads), store, warehouse, every)
-
-
-def load_batch_files(
-    bucket: str, warehouse: Warehouse, strict: bool = True, every: str | None = None
-) -> StreamingQuery:
-    """Load each file that lands below ``bucket/batch`` once. A refused file stops nothing.
-
-    The source only sets the pace. In each micro-batch tasks list the bucket, and the reports in
-    ``file_loads`` tell which files are new. So one batch, even a retried one, catches up fully.
-    """
-
-    def store(_tick: DataFrame, _: Batch) -> None:
-        load_batch_folder(bucket, warehouse, strict)
-
-    ticks = warehouse.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
-    return start("load_batch_folder", ticks, store, warehouse, every, "append", "once")
+    parsed = normalize_payloads(payloads)
+    return start(name, parsed, store, warehouse, every, chore=snapshot.catch_up)
 
 
 def raise_hot_events(
     payloads: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
+) -> Stream:
     """Append a follow-up event for each accepted payload above the hot-reading threshold."""
     outbox = warehouse[HOT_EVENTS]
     events = hot_readings(accepted(normalize_payloads(payloads))).select(*outbox.schema.names)
@@ -56,7 +44,7 @@ def raise_hot_events(
 
 def monitor_rejections(
     payloads: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
+) -> Stream:
     """Keep hourly payload and rejection counts current.
 
     The state is one row for each hour, so it needs no watermark and no payload is too late.
@@ -71,7 +59,7 @@ def monitor_rejections(
 
 def track_current_weather(
     responses: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
+) -> Stream:
     """Keep the newest forecast of each location and hour, in whatever order responses come."""
 
     def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:

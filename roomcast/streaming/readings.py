@@ -1,45 +1,46 @@
-"""Streams over readings, which may arrive days late and out of order.
+"""Stateful streams over readings, which may arrive days late and out of order.
 
-A watermark would lose late readings, and without one Spark's state would grow for ever. So the
-stored table is the state. A batch appends a summary of its own rows, which costs only what it
-brings. Summaries add up: readers combine them, and now and then the stream folds them into one row.
+Each keeps its state in Spark's state store and runs in update mode, so a micro-batch brings the
+keys that changed. Rows are reduced before they are shuffled to their key, however many one device
+sends. After every micro-batch the stored table has one current row for each key. A table and the
+checkpoint of its stream belong together.
 """
 
-from collections import Counter
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from roomcast.execution import cached
-from roomcast.functions.times import event_date, hour_number, hour_start
-from roomcast.operators import hourly
+from roomcast.execution import pin
+from roomcast.functions.times import event_date, hour_bucket, hour_number, hour_start
+from roomcast.operators.hourly import HOUR_KEY, with_mean_weather
 from roomcast.operators.ordered import greatest_per_key
-from roomcast.operators.readings import dedupe_readings, latest_per_device
-from roomcast.sources.table import Batch, Table, folder_day
+from roomcast.operators.readings import latest_per_device
+from roomcast.sources.day_table import Batch, DayTable
 from roomcast.sources.warehouse import HOURLY_ENRICHED, LATEST_STATE, UNIQUE_READINGS, Warehouse
-from roomcast.streaming.runner import Lookup, fold_when_due, start
+from roomcast.streaming.runner import Lookup, Stream, start
+from roomcast.streaming.state import FROM_STATE, LATENESS, beside_rows, with_watermark
+
+_TOTALS = "reading_count", "temp_count", "temp_sum"
+# Time leads the key because it sorts much faster than ids that share a long prefix.
+_INSTANT = ["ts", "device_id"]
 
 
 def track_latest_state(
     readings: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep each device's newest reading and its count of readings, for ``latest_state``."""
+) -> Stream:
+    """Keep each device's newest reading and its count of readings in ``latest_state``.
+
+    The state is one row for each device, so it needs no watermark and forgets no device.
+    """
     table = warehouse[LATEST_STATE]
 
-    def store(rows: DataFrame, batch: Batch) -> None:
-        table.append(latest_per_device(rows), batch)
-        fold_when_due(warehouse, batch, lambda: _fold(table, _newest_states))
+    def store(changed: DataFrame, _: Batch) -> None:
+        table.upsert(pin(changed, warehouse.spark))
 
     copied = [name for name in table.schema.names if name != "readings_seen"]
-    return start("track_latest_state", readings.select(*copied), store, warehouse, every)
-
-
-def latest_state(warehouse: Warehouse) -> DataFrame:
-    """One row for each device, as of the last micro-batch."""
-    return _newest_states(warehouse[LATEST_STATE].read())
+    states = latest_per_device(readings.select(*copied))
+    return start("track_latest_state", states, store, warehouse, every, "update")
 
 
 def maintain_hourly_table(
@@ -48,54 +49,80 @@ def maintain_hourly_table(
     warehouse: Warehouse,
     since: datetime,
     every: str | None = None,
-) -> StreamingQuery:
-    """Add readings from ``since`` on to ``hourly_table``, however late they come."""
-    table = warehouse[HOURLY_ENRICHED]
-
-    def folded(parts: DataFrame) -> DataFrame:
-        return hourly.with_mean_weather(hourly.add_totals(parts), weather())
+    lateness: str = LATENESS,
+) -> Stream:
+    """Keep ``hourly_enriched`` current for the readings from ``since`` on, however late they come.
 
-    def store(rows: DataFrame, batch: Batch) -> None:
-        table.append(hourly.with_mean_weather(hourly.hourly_totals(rows), weather()), batch)
-        fold_when_due(warehouse, batch, lambda: _fold(table, folded))
+    An hour's totals live in a tumbling window until ``lateness`` after its end. Rows that come
+    later still are added to the stored hour. Only the days with a changed hour are rewritten, and
+    they get the weather as it is known then.
+    """
 
-    in_range = readings.where(F.col("ts") >= since).select("device_id", "ts", "temp_interior_c")
-    return start("maintain_hourly_table", in_range, store, warehouse, every)
+    def upserted(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return with_mean_weather(_with_changes(stored, changes), weather())
 
-
-def hourly_table(warehouse: Warehouse, weather: DataFrame) -> DataFrame:
-    """One row for each device and hour, as of the last micro-batch, beside the given weather."""
-    return hourly.with_mean_weather(hourly.add_totals(warehouse[HOURLY_ENRICHED].read()), weather)
+    def store(rows: DataFrame, batch: Batch) -> None:
+        sides = _totals(F.col(FROM_STATE)).alias("open"), _totals(~F.col(FROM_STATE)).alias("added")
+        changes = pin(rows.groupBy(*HOUR_KEY).agg(*sides), warehouse.spark)
+        warehouse[HOURLY_ENRICHED].merge(changes, upserted, batch)
+
+    temp = F.col("temp_interior_c")
+    own_totals = dict(zip(_TOTALS, (F.lit(1), temp.isNotNull().cast("int"), F.zeroifnull(temp))))
+    rows = readings.where(F.col("ts") >= since).withColumns(own_totals)
+    rows = rows.select("device_id", "ts", "processed_at", *_TOTALS)
+    windows = with_watermark(rows, lateness).groupBy("device_id", F.window("ts", "1 hour"))
+    updates = windows.agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    both = beside_rows(
+        updates.select("device_id", F.col("window.start").alias("hour_ts"), *_TOTALS),
+        rows.select("device_id", hour_bucket("ts").alias("hour_ts"), *_TOTALS),
+    )
+    return start("maintain_hourly_table", both, store, warehouse, every, "update")
 
 
 def pass_on_first_sightings(
-    readings: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Append each device's reading for an instant once, however much later its repeats come."""
+    readings: DataFrame, warehouse: Warehouse, every: str | None = None, lateness: str = LATENESS
+) -> Stream:
+    """Append each device's reading for an instant once, however much later its repeats come.
+
+    The state counts the copies of each instant within ``lateness``, so a reading is new if all of
+    them are in this micro-batch. Only older rows are searched for in the stored table.
+    """
     table = warehouse[UNIQUE_READINGS]
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(dedupe_readings(rows).drop("copies")) as firsts:
-            seen = _stored_in_hours_of(firsts, table)
-            table.append(firsts.join(seen, ["ts", "device_id"], "left_anti"), batch)
+        rank = ~F.col(FROM_STATE), F.bitwise_not("reading_id")
+        is_new = (F.max("count") == F.count_if(~F.col(FROM_STATE))).alias("is_new")
+        judged = greatest_per_key(rows, _INSTANT, rank, is_new).drop(FROM_STATE, "count")
+        judged = pin(judged.where(~F.col("is_new").eqNullSafe(False)), warehouse.spark)
+        older = judged.where(F.isnull("is_new"))
+        unseen = older.join(_stored_in_hours_of(older, table), _INSTANT, "left_anti")
+        table.append(judged.where("is_new").unionByName(unseen).drop("is_new"), batch)
+
+    both = beside_rows(with_watermark(readings, lateness).groupBy(*_INSTANT).count(), readings)
+    return start("pass_on_first_sightings", both, store, warehouse, every, "update")
+
 
-    return start("pass_on_first_sightings", readings, store, warehouse, every)
+def _totals(is_counted: Column) -> Column:
+    sums = (F.sum(F.when(is_counted, F.col(name))).alias(name) for name in _TOTALS)
+    return F.when(F.some(is_counted), F.struct(*sums))
 
 
-def _newest_states(states: DataFrame) -> DataFrame:
-    seen = F.sum("part").alias("readings_seen")
-    parts = states.withColumnRenamed("readings_seen", "part")
-    return greatest_per_key(parts, ["device_id"], ["ts", "reading_id"], seen).drop("part")
+def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """An ``open`` window's totals replace what it gave the hour before; else the rows are added."""
 
+    def total(name: str) -> Column:
+        from_window = F.col("open")[name] - F.zeroifnull(F.col("in_window")[name])
+        return F.zeroifnull(name) + F.coalesce(from_window, F.col("added")[name], F.lit(0))
 
-def _fold(table: Table, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Combine the rows of each day that has been appended to since it was last folded."""
-    writes = Counter(map(folder_day, table.folders()))
-    if folders := table.folders({day for day, count in writes.items() if count > 1}):
-        table.rewrite(combine, folders)
+    merged = stored.join(changes, HOUR_KEY, "full").select(
+        *HOUR_KEY,
+        *(total(name).alias(name) for name in _TOTALS),
+        F.coalesce("open", "in_window").alias("in_window"),
+    )
+    return merged.withColumn("temperature_in", F.try_divide("temp_sum", "temp_count"))
 
 
-def _stored_in_hours_of(rows: DataFrame, table: Table) -> DataFrame:
+def _stored_in_hours_of(rows: DataFrame, table: DayTable) -> DataFrame:
     """Files are sorted by time, so each day's span of hours lets the scan skip the rest of it."""
     by_day = rows.groupBy(event_date("ts").cast("string")).agg(F.collect_set(hour_number("ts")))
     stored_days = table.days()
@@ -104,8 +131,9 @@ def _stored_in_hours_of(rows: DataFrame, table: Table) -> DataFrame:
         F.col("ts").between(hour_start(F.lit(min(own))), hour_start(F.lit(max(own) + 1)))
         for own in hours.values()
     ]
-    is_touched = hour_number("ts").isin([hour for own in hours.values() for hour in own])
-    return table.read(hours).where(_any_of(spans) & is_touched)
+    touched = ",".join(str(hour) for own in hours.values() for hour in own) or "NULL"
+    stored = table.read(hours).where(_any_of(spans)).withColumn("hour", hour_number("ts"))
+    return stored.where(f"hour IN ({touched})")
 
 
 def _any_of(conditions: list[Column]) -> Column:

@@ -1,28 +1,71 @@
 """Starting a stream whose micro-batches are written to warehouse tables.
 
-Spark may hand over a micro-batch again after a failure. Each is therefore passed on with a
-``Batch``, which a table commits together with the rows and recognises the second time.
+After a stop, Spark hands over the unfinished micro-batch again. Each is therefore passed on with a
+``Batch``, which a table stores together with the rows and recognises the second time.
 """
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import Future, wait
+from threading import Lock, Thread
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roomcast.session import scratch_scope
-from roomcast.sources.table import Batch
+from roomcast.sources.day_table import Batch
 from roomcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-FOLD_SETTING = "spark.roomcast.batchesPerFold"
-DEFAULT_BATCHES_PER_FOLD = 120
+CHORE_SETTING = "spark.roomcast.choreSeconds"
+DEFAULT_CHORE_SECONDS = 600
 
 # Reads a table afresh for each micro-batch, so that a long-running stream sees its changes.
 Lookup = Callable[[], DataFrame]
 
 
+class AttendedQuery:
+    """A streaming query with a chore: work that is due even when no micro-batch is.
+
+    The chore runs at a slow pace, and once more when the query has caught up or ends without an
+    error. Only that last run can fail the stream. All else is as for a ``StreamingQuery``.
+    """
+
+    def __init__(self, query: StreamingQuery, chore: Callable[[], object], seconds: int):
+        self._query, self._chore, self._ended = query, chore, Future()
+        Thread(target=self._attend, args=[seconds], daemon=True).start()
+
+    def __getattr__(self, name: str):
+        return getattr(self._query, name)
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        return bool(wait([self._ended], timeout).done) and self._ended.result()
+
+    def processAllAvailable(self) -> None:
+        self._query.processAllAvailable()
+        self._chore()
+
+    def stop(self) -> None:
+        self._query.stop()
+        wait([self._ended])
+
+    def _attend(self, seconds: int) -> None:
+        try:
+            while not self._query.awaitTermination(seconds):
+                try:
+                    self._chore()
+                except Exception:
+                    log.exception("A chore of stream %s failed, and will be repeated.", self.id)
+            self._chore()
+            self._ended.set_result(True)
+        except Exception as error:
+            self._ended.set_exception(error)
+
+
+Stream = StreamingQuery | AttendedQuery
+
+
 def start(
     name: str,
     stream: DataFrame,
@@ -30,38 +73,34 @@ def start(
     warehouse: Warehouse,
     every: str | None,
     output_mode: str = "append",
-    one_off_trigger: str = "availableNow",
-) -> StreamingQuery:
+    chore: Callable[[], object] | None = None,
+) -> Stream:
     """Start ``stream``, or resume it from the progress saved under ``name`` in the warehouse.
 
     ``every`` is an interval such as ``"30 seconds"``. Without one, the stream works through what
-    has arrived so far and stops. Each batch frees its scratch space, since a stream may never end.
+    has arrived so far and stops. Batches and the ``chore`` take turns, and each frees its scratch
+    space, since a stream may never end.
     """
+    turn, is_first = Lock(), True
 
     def store_batch(rows: DataFrame, number: int) -> None:
+        nonlocal is_first
         # Batch numbers start over with a new checkpoint, and so does the query id.
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope():
-            store(rows, Batch(f"{name}/{query_id}", number))
+        with turn, scratch_scope():
+            store(rows, Batch(f"{name}/{query_id}", number, may_repeat=is_first))
+        is_first = False
 
-    trigger = {"processingTime": every} if every else {one_off_trigger: True}
-    return (
+    def do_chore() -> None:
+        with turn, scratch_scope():
+            chore()
+
+    query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.checkpoint(name))
-        .trigger(**trigger)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(store_batch)
         .start()
     )
-
-
-def fold_when_due(warehouse: Warehouse, batch: Batch, fold: Callable[[], None]) -> None:
-    """Fold appended changes into their table, once in so many batches.
-
-    Readers combine the changes themselves, so a failed fold loses nothing and stops no stream.
-    """
-    interval = int(warehouse.spark.conf.get(FOLD_SETTING, str(DEFAULT_BATCHES_PER_FOLD)))
-    if (batch.number + 1) % interval == 0:
-        try:
-            fold()
-        except Exception:
-            log.exception("%s did not fold its changes; the next fold will.", batch.writer)
+    seconds = int(warehouse.spark.conf.get(CHORE_SETTING, str(DEFAULT_CHORE_SECONDS)))
+    return AttendedQuery(query, do_chore, seconds) if chore else query

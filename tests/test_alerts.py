@@ -74,10 +74,10 @@ def test_the_cursor_moves_for_a_quiet_run_but_not_for_none(runs, devices, wareho
     jobs.check_new_forecasts(runs(forecast("a", at(1), 20.0, at(-1))), devices, warehouse, NOW)
     assert jobs.read_cursor(warehouse) == at(-1)
 
-    version = warehouse[ALERT_CURSOR].version
+    generation = warehouse[ALERT_CURSOR].generation
     seen_before = runs(forecast("a", at(1), 40.0, at(-1)))
     assert jobs.check_new_forecasts(seen_before, devices, warehouse, NOW).count() == 0
-    assert warehouse[ALERT_CURSOR].version == version
+    assert warehouse[ALERT_CURSOR].generation == generation
 
 
 def test_a_stop_before_the_cursor_moves_repeats_no_alert(runs, devices, warehouse, monkeypatch):

@@ -32,8 +32,14 @@ DAY = """
     forecast-and-notify --as-of {now} --generator builtins:str
     purge-devices
     expire-readings --as-of {now} --days 30
-    compact --table readings
-    list-unused-folders --table readings
+    compact --table raw_telemetry
+    list-unused-folders --table raw_telemetry
+    maintain-tables --data {data} --as-of {now}
+    sql --statement "SELECT count(*) FROM raw_telemetry JOIN devices USING (device_id)"
+    forecast-cycle --trained-at 2025-03-12T14:00 --as-of {now}
+    stream-bucket --bucket {bucket}
+    stream-registry --source {data}/payloads.parquet --updates {updates}
+    stream-intake --source {data}/payloads.parquet --updates {updates} --bucket {bucket}
     stream-payloads --source {data}/payloads.parquet
     stream-batch-files --bucket {bucket} --lenient
     stream-hot-events --source {data}/payloads.parquet
@@ -66,10 +72,11 @@ def test_queries_can_be_listed_and_run_as_of_any_time(spark, tiny_data_dir, tmp_
 def test_the_commands_together_fill_every_table(spark, tiny_data_dir, tmp_path, warehouse):
     for name in INPUT_SCHEMAS:
         Dataset(spark, tiny_data_dir)[name].write.parquet(f"{tmp_path}/{name}.parquet")
+    bucket, updates = tmp_path / "bucket", tmp_path / "device_updates.parquet"
     for path in ("batch/a.ndjson", "uploads/ana/2025-03-12/a_1.ndjson"):
-        write_file(tmp_path, path, {"device_id": "a", "value": 20, "timestamp": NOW.isoformat()})
+        write_file(bucket, path, {"device_id": "a", "value": 20, "timestamp": NOW.isoformat()})
 
-    script = DAY.format(data=tmp_path, bucket=tmp_path, now=NOW.isoformat())
+    script = DAY.format(data=tmp_path, bucket=bucket, updates=updates, now=NOW.isoformat())
     commands = [shlex.split(line) for line in script.strip().splitlines()]
     for command in commands:
         cli.main([*command, "--warehouse", warehouse.root])

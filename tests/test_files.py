@@ -62,6 +62,16 @@ def test_a_lenient_load_quarantines_each_bad_line_with_its_reason(bucket, wareho
     assert values(warehouse[FILE_LOADS].read(), "status", "rows_loaded") == [("partial", 1)]
 
 
+def test_a_load_reports_what_it_added_and_a_second_one_nothing(bucket, warehouse):
+    write_file(bucket, "batch/good.ndjson", GOOD, GOOD, '{"value": 1 }')
+    write_file(bucket, "batch/bad.ndjson", GOOD, "oops")
+    first, second = (files.load_batch_folder(str(bucket), warehouse) for _ in range(2))
+    assert str(first) == "2 readings written to 1 days, 2 rejected"
+    assert (second.written.rows, second.rejected.rows) == (0, 0)
+    rejected = warehouse[DEAD_LETTERS].read_loads(first.rejected)
+    assert values(rejected, "raw_payload") == ["oops", '{"value": 1 }']
+
+
 def test_uploads_are_stored_once_and_archived_even_after_a_crash(bucket, warehouse, monkeypatch):
     line, path = {"device_id": "other", "value": 21}, "uploads/ana/2025-03-11/th_1_1741.ndjson"
     upload = write_file(bucket, path, line, line, "{}")
@@ -102,7 +112,9 @@ def test_files_of_any_name_or_size_are_finished_and_never_opened_again(bucket, w
             landed = file.stat().st_mtime_ns
             file.write_text("spoiled")
             os.utime(file, ns=(landed, landed))
-    assert values(warehouse[FILE_LOADS].read(), "status") == ["empty", "loaded"]
+    reports = values(warehouse[FILE_LOADS].read(), "route", "status")
+    assert reports[:2] == [("batch", "empty"), ("batch", "loaded")]
+    assert reports[2:] == [("upload", "empty"), *[("upload", "loaded")] * 3]
     assert len(list(bucket.glob("processed/**/*.ndjson"))) == 4
 
 
@@ -132,7 +144,7 @@ def test_batch_rows_without_a_device_or_time_are_set_aside(spark, bucket, wareho
     assert values(warehouse[DEAD_LETTERS].read(), "error_type") == ["missing_device_or_time"] * 2
 
 
-def test_backfill_counts_each_file_once_and_spares_other_days(spark, bucket, warehouse):
+def test_backfill_counts_a_file_once_and_spares_other_days(spark, bucket, warehouse, monkeypatch):
     history = [reading("a", NOW, 26.0), reading("b", NOW, 5.0), reading("a", at(days=-2), 9.0)]
     start_hourly_totals(frame(spark, "readings", history), warehouse)
     other_day = warehouse[HOURLY_TOTALS].read({"2025-03-10"}).inputFiles()
@@ -145,6 +157,9 @@ def test_backfill_counts_each_file_once_and_spares_other_days(spark, bucket, war
     assert backfill() == [("a", NOW, 1, 26.0, 3, 22.0)]
     assert backfill() == []
     write_file(bucket, "batch/second.ndjson", GOOD | {"value": 30}, GOOD | {"device_id": "c"})
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse[HOURLY_TOTALS], "merge", fail)
+        backfill()
     assert backfill() == [("a", NOW, 3, 22.0, 4, 24.0), ("c", NOW, 0, None, 1, 20.0)]
     assert warehouse[HOURLY_TOTALS].read().count() == 4
     assert warehouse[HOURLY_TOTALS].read({"2025-03-10"}).inputFiles() == other_day

@@ -2,10 +2,11 @@ from datetime import timedelta
 
 import pytest
 
-from roomcast.jobs import history
+from roomcast.jobs import history, maintenance
 from roomcast.operators import readings
-from roomcast.sources.warehouse import HISTORY
-from tests.building import NOW, at, frame, reading, values
+from roomcast.sources.inputs import Dataset
+from roomcast.sources.warehouse import HISTORY, Warehouse
+from tests.building import NOW, at, frame, payload, reading, values, weather, write_tables
 
 SHAPED_ROWS = {
     "wide": (
@@ -51,6 +52,38 @@ def test_expiry_drops_only_days_that_have_ended(spark, warehouse):
     assert history.expire_readings(warehouse, NOW) == set()
 
 
+def test_plain_sql_sees_five_maintained_tables_also_after_a_rerun(spark, tmp_path, warehouse):
+    stored = [
+        *[reading("a", NOW, 20.0, reading_id=9)] * 2,
+        reading("device-1", at(days=-1), 21.0),
+        reading("retired", at(days=-400), 22.0),
+        reading("b", at(days=-2), None),
+    ]
+    sent = [{"device_id": "a", "value": 26}, {"device_id": "device-2", "value": 1}, "{"]
+    inputs = {
+        "readings": stored,
+        "payloads": [*map(payload, sent)],
+        "weather_hours": [weather(at(days=-500), 5.0)] * 2,
+        "prediction_runs": [{"device_id": "device-1", "prediction_hour": at(30), "created_at": NOW}],
+    }
+    data = Dataset(spark, write_tables(spark, tmp_path, inputs))
+    for _ in range(2):
+        maintenance.maintain_tables(data, warehouse, NOW)
+        assert values(maintenance.daily_contents(spark.newSession(), warehouse.database)) == [
+            ("errors", NOW.date(), 1, None, None),
+            ("latest_per_device", at(days=-2).date(), 1, 1, None),
+            ("latest_per_device", NOW.date(), 1, 1, 26.0),
+            ("raw_telemetry", at(days=-2).date(), 1, 1, None),
+            ("raw_telemetry", NOW.date(), 3, 1, 22.0),
+            ("temperature_predictions", NOW.date(), 1, 1, None),
+            ("weather_forecast", at(days=-500).date(), 2, None, 5.0),
+        ]
+
+    analyst = spark.newSession()
+    Warehouse(analyst, warehouse.root, database="fleet").use()
+    assert values(analyst.sql("SELECT DISTINCT device_id FROM raw_telemetry")) == ["a", "b"]
+
+
 def test_a_trailing_window_has_no_end_and_prunes_stored_days(spark, warehouse, capsys):
     times = {"old": at(days=-7, microseconds=-1), "edge": at(days=-7), "ahead": at(2)}
     rows = [reading(name, ts, None) for name, ts in times.items()]

@@ -7,10 +7,10 @@ import re
 
 import pytest
 
-from roomcast.jobs import ingest
+from roomcast.jobs import ingest, pipeline
 from roomcast.operators.payloads import normalize_payloads
 from roomcast.sources.warehouse import DEAD_LETTERS, HISTORY, REGISTRY
-from tests.building import NOW, at, fail, frame, payload, values
+from tests.building import NOW, at, fail, frame, payload, reading, values
 
 
 @pytest.fixture
@@ -114,8 +114,9 @@ def test_ingest_fans_out_and_can_be_repeated(spark, tmp_path, warehouse):
     body = {"device_id": "a", "value": 0, "diagnostics": {"uptime_s": 1.5, "wifi_rssi_dbm": -60}}
     rows = [payload(body, at(days=-1)), payload(body), payload("broken")]
     frame(spark, "payloads", rows).write.parquet(str(tmp_path / "landed"))
-    for _ in range(2):
-        ingest.ingest_payload_folder(spark, str(tmp_path / "landed"), warehouse.root)
+    for counts in ((2, 1), (0, 0)):
+        report = ingest.ingest_payload_folder(spark, str(tmp_path / "landed"), warehouse.root)
+        assert (report.written.rows, report.rejected.rows) == counts
 
     assert warehouse[HISTORY].days() == {"2025-03-11", "2025-03-12"}
     stored = values(warehouse[HISTORY].read(), "temp_interior_c", "uptime_s", "wifi_rssi_dbm")
@@ -125,6 +126,22 @@ def test_ingest_fans_out_and_can_be_repeated(spark, tmp_path, warehouse):
     assert snapshot == [("2025-03-12T15:00:00.000Z", 1.5)]
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_payload_is_stored_once_whichever_job_comes_first(spark, tmp_path, warehouse, order):
+    source, rows = str(tmp_path / "landed"), [payload({"device_id": "a", "value": 1}), payload("{")]
+    frame(spark, "payloads", rows).write.parquet(source)
+    # A stored reading that happens to share the payload's id, device and time is another row.
+    warehouse[HISTORY].append(frame(spark, "readings", [reading("a", NOW, 2.0)]))
+    jobs = (
+        lambda: ingest.ingest_payload_folder(spark, source, warehouse),
+        lambda: pipeline.ingest_to_forecasts(spark, source, str(tmp_path), warehouse, NOW),
+    )
+    for job in jobs[::order]:
+        job()
+    assert values(warehouse[HISTORY].read(), "temp_interior_c") == [1.0, 2.0]
+    assert warehouse[DEAD_LETTERS].read().count() == 1
+
+
 def store_one(spark, warehouse, device):
     rows = frame(spark, "payloads", [payload({"device_id": device, "value": 1})])
     ingest.store_payloads(normalize_payloads(rows), warehouse)

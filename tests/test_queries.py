@@ -1,6 +1,7 @@
 """Every named query: against its SQL, on empty tables, and for plans that would not scale."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partialmethod
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -20,6 +21,7 @@ REPORT_ROWS = {
     "data_health_report": 1,
     "evaluate_fleet_models": 2,
     "check_table_schemas": 27,
+    "tune_alert_threshold": 34,
 }
 
 
@@ -31,16 +33,17 @@ def empty_data_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def written_plans():
     """The plan of each frame that is written. One that pairs all rows fails its query."""
-    plans, write = [], DataFrameWriter.parquet
+    plans = []
 
-    def check_and_write(writer, *arguments):
+    def check_and_write(writer, write, *arguments):
         plan = writer._df._jdf.queryExecution().sparkPlan().toString()
         assert "Cartesian" not in plan and "NestedLoop" not in plan
         plans.append(plan)
         write(writer, *arguments)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        for write in (DataFrameWriter.parquet, DataFrameWriter.insertInto):
+            patch.setattr(DataFrameWriter, write.__name__, partialmethod(check_and_write, write))
         yield plans
 
 

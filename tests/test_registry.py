@@ -1,13 +1,20 @@
 """Merges into the device registry. The push tokens are made up for the tests."""
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import permutations
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from roomcast.jobs import registry
-from roomcast.sources.warehouse import REGISTRY, SNAPSHOT_BACKLOG
+from roomcast.sources.warehouse import REGISTRY
 from tests.building import NOW, at, frame, reading, values
 
+PAYLOAD_COLUMNS = """
+    payload_id BIGINT NOT NULL, device_id STRING, user_id STRING, ts TIMESTAMP,
+    temp_interior_c DOUBLE, temp_exterior_c DOUBLE, samples_averaged BIGINT, uptime_s DOUBLE,
+    wifi_rssi_dbm DOUBLE, firmware_version STRING"""
 KNOWN = {
     "device_id": "a",
     "user_id": "ana",
@@ -25,8 +32,7 @@ def devices(spark, warehouse):
 
 
 def merge(spark, warehouse, row, keep_owner=False):
-    payloads = frame(spark, SNAPSHOT_BACKLOG.columns, [row | {"keep_owner": keep_owner}])
-    registry.merge_snapshot(payloads, warehouse, keep_owner)
+    registry.merge_snapshot(frame(spark, PAYLOAD_COLUMNS, [row]), warehouse, keep_owner)
 
 
 def test_registration_sets_its_fields_even_to_null_and_keeps_telemetry(spark, warehouse, devices):
@@ -69,3 +75,36 @@ def test_the_order_of_merges_does_not_matter(spark, warehouse, keep_owner, owner
             merge(spark, warehouse, row, keep_owner)
         stored = values(warehouse[REGISTRY].read(), "user_id", "last_telemetry.temp_interior_c")
         assert stored == [(owner, 22.0)]
+
+
+def test_a_merge_rewrites_one_bucket_and_shuffles_no_stored_row(spark, warehouse, monkeypatch):
+    table, plans, insert = warehouse[REGISTRY], [], DataFrameWriter.insertInto
+
+    def record_and_insert(writer, name):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        insert(writer, name)
+
+    table.replace(spark.range(500).select(F.col("id").cast("string").alias("device_id")))
+    before = set(values(table.read().select(F.input_file_name())))
+    monkeypatch.setattr(DataFrameWriter, "insertInto", record_and_insert)
+    merge(spark, warehouse, reading("7", NOW, 21.0))
+
+    after = set(values(table.read().select(F.input_file_name())))
+    assert len(before) == len(after) == table.n_buckets and len(after - before) == 1
+    above_the_scan, _, scan = plans[0].partition("FileScan")
+    assert "Exchange" not in above_the_scan and "Bucketed: true" in scan
+    assert table.read().count() == 500
+
+
+def test_writers_in_several_threads_lose_no_change(spark, warehouse, devices):
+    def write(number):
+        if number % 2:
+            merge(spark, warehouse, reading("a", at(number), 20.0 + number, user_id="sensor"))
+        else:
+            update = {"device_id": "a", "updated_at": at(number), "device_name": f"room {number}"}
+            registry.register_devices(frame(spark, "device_updates", [update]), warehouse)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, range(4)))
+    merged = values(devices.read(), "device_name", "last_telemetry.temp_interior_c", "user_id")
+    assert merged == [(None, None, None), ("room 2", 23.0, "sensor")]

@@ -149,10 +149,10 @@ def test_scoring_appends_each_run_once_and_nothing_without_weather(inputs, wareh
     assert_scored_by_best_fits(run, inputs, NOW, inputs[1], NOW)
 
     jobs.run_predictions(*inputs, warehouse, at(6))
-    version = warehouse[PREDICTIONS].version
+    files = set(warehouse[PREDICTIONS].read().inputFiles())
     for as_of in (NOW, at(40)):
         assert jobs.run_predictions(*inputs, warehouse, as_of).count() == 0
-    assert warehouse[PREDICTIONS].version == version
+    assert set(warehouse[PREDICTIONS].read().inputFiles()) == files
     assert set(values(warehouse[PREDICTIONS].read(), "created_at")) == {NOW, at(6)}
 
 

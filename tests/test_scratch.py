@@ -4,8 +4,8 @@ import pytest
 
 from roomcast.execution import pin
 from roomcast.session import scratch_scope
-from roomcast.sources.warehouse import BATCH_READINGS
-from roomcast.streaming.ingest import load_batch_files
+from roomcast.sources.warehouse import BATCH_READINGS, Warehouse
+from roomcast.streaming.files import load_batch_files
 from tests.building import fail, values
 
 
@@ -35,6 +35,13 @@ def test_a_failed_block_frees_its_folders_too(spark, new_scratch):
     assert not new_scratch()
 
 
+def test_a_scratch_warehouse_leaves_the_catalog_with_its_scope(spark, new_scratch):
+    with scratch_scope():
+        warehouse = Warehouse.scratch(spark)
+        assert spark.catalog.tableExists(warehouse[BATCH_READINGS].name)
+    assert not spark.catalog.databaseExists(warehouse.database) and not new_scratch()
+
+
 def test_a_stream_leaves_no_scratch_space_behind(warehouse, tmp_path, new_scratch):
     file = tmp_path / "bucket" / "batch" / "2025-03-12" / "a_1.ndjson"
     file.parent.mkdir(parents=True)

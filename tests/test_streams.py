@@ -4,16 +4,20 @@ The tokens and broken inputs are made up for the tests.
 """
 
 import os
+import random
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from roomcast.jobs import alerts as alert_jobs
-from roomcast.jobs.registry import current_devices
+from roomcast.operators.hourly import hourly_enriched
 from roomcast.operators.payloads import trace_payloads
+from roomcast.operators.registry import flat_registry
+from roomcast.sources import landing
 from roomcast.sources import warehouse as tables
 from roomcast.sources.inputs import stream_input
-from roomcast.streaming import alerts, ingest, readings, runner
+from roomcast.streaming import alerts, files, ingest, readings, registry, runner
 from tests import building
 from tests.building import NOW, at, fail, frame, payload, reading, values
 
@@ -23,14 +27,14 @@ def run_with_crash(monkeypatch):
     """Run a stream that dies once after storing each batch, before it has saved its progress."""
     crashed = set()
 
-    def start_to_crash(name, stream, store, *rest):
+    def start_to_crash(name, stream, store, *rest, **more):
         def store_and_crash(rows, batch):
             store(rows, batch)
-            if batch not in crashed:
-                crashed.add(batch)
+            if batch.load_id not in crashed:
+                crashed.add(batch.load_id)
                 fail()
 
-        return runner.start(name, stream, store_and_crash, *rest)
+        return runner.start(name, stream, store_and_crash, *rest, **more)
 
     def run(start):
         try:
@@ -41,18 +45,33 @@ def run_with_crash(monkeypatch):
             run(start)
         assert crashed
 
-    for module in (alerts, ingest, readings):
+    for module in (alerts, files, ingest, readings, registry):
         monkeypatch.setattr(module, "start", start_to_crash)
     return run
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, warehouse, run_with_crash):
+def land(spark, tmp_path):
+    """Adds rows to the folder of an input table, and returns the stream of that folder."""
+
+    def write(table, rows):
+        frame(spark, table, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / table))
+        return stream_input(spark, table, str(tmp_path / table))
+
+    return write
+
+
+@pytest.fixture
+def bucket(tmp_path):
+    return tmp_path / "the bucket"
+
+
+@pytest.fixture
+def deliver(land, warehouse, run_with_crash):
     def run(table, start, *deliveries):
-        folder = str(tmp_path / table)
         for rows in deliveries:
-            frame(spark, table, rows).write.mode("append").parquet(folder)
-            run_with_crash(lambda: start(stream_input(spark, table, folder), warehouse))
+            stream = land(table, rows)
+            run_with_crash(lambda: start(stream, warehouse))
 
     return run
 
@@ -69,14 +88,63 @@ PAYLOADS = (
 def test_ingest_stores_each_payload_once_and_a_late_one_displaces_nothing(deliver, warehouse):
     deliver("payloads", ingest.ingest_payloads, *PAYLOADS)
     written = (warehouse[spec].read() for spec in (tables.HISTORY, tables.DEAD_LETTERS))
-    traced = trace_payloads(*written, current_devices(warehouse))
+    traced = trace_payloads(*written, warehouse[tables.REGISTRY].read())
     assert values(traced, "payload_id", "destination", "in_snapshot") == [
         (1, "history", True),
         (2, "dead_letter", False),
         (3, "history", False),
         (4, "dead_letter", False),
     ]
-    assert values(current_devices(warehouse), "last_telemetry.temp_interior_c") == [36.0]
+    assert values(warehouse[tables.REGISTRY].read(), "last_telemetry.temp_interior_c") == [36.0]
+
+
+def test_a_failed_history_write_leaves_the_registry_alone(land, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse[tables.HISTORY], "append", fail)
+    with pytest.raises(StreamingQueryException):
+        ingest.ingest_payloads(land("payloads", PAYLOADS[0]), warehouse).awaitTermination()
+    assert warehouse[tables.REGISTRY].read().isEmpty()
+
+
+def test_a_failed_snapshot_write_stops_no_ingest_and_is_made_up_for(land, warehouse, monkeypatch):
+    devices = warehouse[tables.REGISTRY]
+    body = {"device_id": "b", "value": 1, "diagnostics": {"uptime_s": 1.5}}
+    with monkeypatch.context() as patch:
+        patch.setattr(devices, "merge", fail)
+        for rows in (PAYLOADS[0], [payload(body, at(days=-1), payload_id=7)]):
+            ingest.ingest_payloads(stream := land("payloads", rows), warehouse).awaitTermination()
+    assert warehouse[tables.HISTORY].read().count() == 2 and devices.read().isEmpty()
+
+    for _ in range(2):
+        ingest.ingest_payloads(stream, warehouse).awaitTermination()
+    assert values(devices.read(), "device_id", "diagnostics.uptime_s") == [("a", None), ("b", 1.5)]
+    assert devices.generation == 1
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_the_owner_goes_to_the_later_writer(spark, land, warehouse, run_with_crash, order):
+    def sent(device, hour, owner):
+        return payload({"device_id": device, "value": hour, "tenant": {"user_id": owner}}, at(hour))
+
+    def update(device, hour, owner):
+        return {"device_id": device, "updated_at": at(hour), "user_id": owner, "fcmtoken": owner}
+
+    known = [{"device_id": name, "user_id": "old", "updated_at": at(9)} for name in ("a", "idle")]
+    warehouse[tables.REGISTRY].replace(frame(spark, "devices", known))
+    rounds = [
+        ([sent("a", 2, None), sent("tie", 1, "p")], [update("b", 2, ""), update("a", 0, "stale")]),
+        ([sent("b", 1, "p"), sent("a", 0, "p")], [update("a", 1, "u"), *[update("tie", 1, "u")] * 2]),
+    ]
+    for payloads, updates in rounds[::order]:
+        streams = land("payloads", payloads), land("device_updates", updates)
+        run_with_crash(lambda: registry.track_registry(*streams, warehouse))
+
+    stored = flat_registry(spark.table(f"{warehouse.database}.devices"))
+    assert values(stored, "device_id", "user_id", "owner_source", "temp_interior_c", "fcmtoken") == [
+        ("a", None, "payload", 2.0, "u"),
+        ("b", "", "update", 1.0, ""),
+        ("idle", "old", "registry", None, None),
+        ("tie", "u", "update", 1.0, "u"),
+    ]
 
 
 def test_hot_events(deliver, warehouse):
@@ -92,7 +160,7 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, warehouse):
     stream = stream_input(spark, "payloads", folder, max_bytes_per_batch=1)
     ingest.raise_hot_events(stream, warehouse).awaitTermination()
     assert values(warehouse[tables.HOT_EVENTS].read(), "payload_id") == [0, 1, 2]
-    assert len(warehouse[tables.HOT_EVENTS].folders()) == 3
+    assert len({*values(warehouse[tables.HOT_EVENTS].snapshot(), "load_id")}) == 3
 
 
 def test_a_new_checkpoint_is_not_mistaken_for_a_retry(deliver, warehouse, tmp_path, monkeypatch):
@@ -108,26 +176,78 @@ def test_rejection_rates_count_late_payloads(deliver, warehouse):
     assert rates == [(at(days=-9), 1, 0, 0, 0, 0.0), (NOW, 3, 1, 1, 0, 2 / 3)]
 
 
-def test_batch_files_load_once_however_old(run_with_crash, tmp_path, warehouse):
+def test_batch_files_load_once_however_old(run_with_crash, bucket, warehouse):
     def start():
-        return ingest.load_batch_files(str(tmp_path), warehouse)
+        return files.load_batch_files(str(bucket), warehouse)
 
-    building.write_file(tmp_path, "batch/day/new.ndjson", {"value": 1})
-    building.write_file(tmp_path, "batch/day/bad.ndjson", {"value": 2}, "oops")
+    building.write_file(bucket, "batch/day/new.ndjson", {"value": 1})
+    building.write_file(bucket, "batch/day/bad.ndjson", {"value": 2}, "oops")
     run_with_crash(start)
-    os.utime(building.write_file(tmp_path, "batch/day/_old.ndjson", {"value": 3}), (1000, 1000))
+    for value, name in enumerate(("_old", "old"), 3):
+        os.utime(building.write_file(bucket, f"batch/day/{name}", {"value": value}), (1000, 1000))
     run_with_crash(start)
-    assert values(warehouse[tables.BATCH_READINGS].read(), "value") == [1.0, 3.0]
-    assert values(warehouse[tables.FILE_LOADS].read(), "status") == ["loaded", "loaded", "refused"]
-
-
-def test_batch_files_are_found_without_a_listing_in_the_offsets(tmp_path, warehouse):
-    for day in (1, 2):
-        building.write_file(tmp_path, f"batch/day{day}/a.ndjson", {"value": day})
-        query = ingest.load_batch_files(str(tmp_path), warehouse)
-        query.awaitTermination()
-        assert "batch/day" not in str(query.lastProgress["sources"][0]["endOffset"])
-    assert values(warehouse[tables.BATCH_READINGS].read(), "value") == [1.0, 2.0]
+    assert values(warehouse[tables.BATCH_READINGS].read(), "value") == [1.0, 3.0, 4.0]
+    assert values(warehouse[tables.FILE_LOADS].read(), "status") == [*["loaded"] * 3, "refused"]
+
+
+def test_every_file_of_a_bucket_is_routed_and_accounted_for(run_with_crash, bucket, warehouse):
+    line = {"device_id": "a", "timestamp": NOW.isoformat(), "value": 20}
+    outcomes = {
+        "batch/a=b/x [1]*%41.ndjson.gz": ([line, line, {"value": 1}], "batch", "loaded"),
+        "batch/colon:name": ([line], "batch", "loaded"),
+        "batch/in:folder/empty": ([], "batch", "empty"),
+        "batch/in:folder/marked": (["\ufeff{}", line], "batch", "refused"),
+        "notes.txt": ([line], "ignored", "ignored"),
+        "uploads/_ana/2025-03-12/a_1.ndjson": ([line], "upload", "loaded"),
+        "uploads/bo/2025-02-30/a_1.ndjson": ([], "ignored", "ignored"),
+        "uploads/bo/2025-03-12/a_1.ndjson": ([line, "{"], "upload", "partial"),
+    }
+    for paths in (list(outcomes)[::2], list(outcomes)[1::2]):
+        for path in paths:
+            building.write_file(bucket, path, *outcomes[path][0])
+        run_with_crash(lambda: files.watch_bucket(str(bucket), warehouse))
+
+    reports = values(warehouse[tables.FILE_LOADS].read(), "object_path", "route", "status")
+    assert reports == [(path, route, status) for path, (_, route, status) in outcomes.items()]
+    assert values(warehouse[tables.HISTORY].read(), "source_shape") == ["batch"] * 3 + ["nested"] * 2
+    rejected = values(warehouse[tables.DEAD_LETTERS].read(), "raw_payload")
+    assert rejected == ["{", '{"value": 1}', "\ufeff{}"]
+
+
+def test_files_are_the_input_and_an_idle_trigger_lists_nothing(bucket, warehouse, monkeypatch):
+    sweeps, list_files = [], landing.list_files
+    monkeypatch.setattr(landing, "list_files", lambda *at: sweeps.append(at) or list_files(*at))
+    stream = files.watch_bucket(str(bucket), warehouse, every="100 milliseconds")
+    for name in ("plain", "_hidden"):
+        building.write_file(bucket.parent, f"batch/new/{name}", {"value": len(name)})
+    (bucket.parent / "batch").rename(bucket / "batch")
+    wait_until(lambda: not warehouse[tables.FILE_LOADS].read().isEmpty())
+    assert values(warehouse[tables.BATCH_READINGS].read(), "value") == [5.0] and not sweeps
+    stream.stop()
+    assert values(warehouse[tables.BATCH_READINGS].read(), "value") == [5.0, 7.0]
+
+
+def test_a_chore_runs_while_the_stream_idles_and_outlives_failures(land, warehouse, setting):
+    setting(runner.CHORE_SETTING, "1")
+    tries = []
+
+    def chore():
+        tries.append(True)
+        fail()
+
+    stream = runner.start("idle", land("payloads", []), print, warehouse, "1 hour", chore=chore)
+    wait_until(lambda: len(tries) > 1)
+    assert stream.isActive and not stream.awaitTermination(0.01)
+    stream.stop()
+    with pytest.raises(OSError):
+        stream.awaitTermination()
+
+
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
 
 
 def test_an_older_weather_response_replaces_nothing(deliver, warehouse):
@@ -151,7 +271,7 @@ READINGS = (
 
 def test_latest_state_ignores_older_readings_but_counts_them(deliver, warehouse):
     deliver("readings", readings.track_latest_state, *READINGS)
-    state = values(readings.latest_state(warehouse), "reading_id", "readings_seen")
+    state = values(warehouse[tables.LATEST_STATE].read(), "reading_id", "readings_seen")
     assert state == [(1, 4), (4, 1)]
 
 
@@ -162,36 +282,54 @@ def test_late_readings_correct_their_hour(spark, deliver, warehouse):
         return readings.maintain_hourly_table(rows, lambda: outside, target, at(days=-90))
 
     deliver("readings", start, *READINGS)
-    stored = readings.hourly_table(warehouse, outside)
+    stored = warehouse[tables.HOURLY_ENRICHED].read()
     hours = values(stored, "reading_count", "temperature_in", "weather_temp")
     assert hours == [(1, None, 30.0), (3, 24.0, None)]
 
 
-@pytest.mark.parametrize("stream", ["snapshot", "state", "hours"])
-def test_a_batch_rewrites_nothing_until_a_fold_is_due(spark, deliver, warehouse, setting, stream):
-    def hours(rows, target):
-        no_weather = frame(spark, "weather_hours", [])
-        return readings.maintain_hourly_table(rows, lambda: no_weather, target, NOW)
-
-    source, start, spec, row = {
-        "snapshot": ("payloads", ingest.ingest_payloads, tables.REGISTRY, PAYLOADS[0][0]),
-        "state": ("readings", readings.track_latest_state, tables.LATEST_STATE, READINGS[0][0]),
-        "hours": ("readings", hours, tables.HOURLY_ENRICHED, READINGS[0][0]),
-    }[stream]
-    setting(runner.FOLD_SETTING, "3")
-    deliver(source, start, [row], [row])
-    assert warehouse[spec].unused_folders() == []
-    deliver(source, start, [row])
-    (folded,) = (row.asDict() for row in warehouse[spec].read().collect())
-    assert folded.get("readings_seen", 3) == folded.get("reading_count", 3) == 3
-    assert warehouse[tables.SNAPSHOT_BACKLOG].folders() == []
-
-
-def test_a_failed_fold_stops_no_ingest_and_hides_nothing(deliver, warehouse, setting, monkeypatch):
-    setting(runner.FOLD_SETTING, "1")
-    monkeypatch.setattr(warehouse[tables.REGISTRY], "merge", fail)
-    deliver("payloads", ingest.ingest_payloads, PAYLOADS[0])
-    assert values(current_devices(warehouse), "device_id") == ["a"]
+def shuffled_deliveries():
+    """Readings that mostly advance, some days late, with repeats and a clock 70 years ahead."""
+    dice, deliveries = random.Random(1), []
+    for hour in (-9, -8, -1, 0):
+        lags = dice.choices([0, 0.25, 0.5, 1, 1.5, 7, 8, 50], k=40)
+        rows = [reading(dice.choice("ab"), at(hour - lag), dice.choice([None, lag])) for lag in lags]
+        rows += [reading("fast", at(days=70 * 365), 1.0), reading("a", at(-0.5), 2.0)]
+        deliveries.append([row | {"processed_at": at(hour)} for row in rows])
+    return deliveries
+
+
+def state_totals(query, name):
+    return [progress["stateOperators"][0][name] for progress in query.recentProgress]
+
+
+def test_the_hourly_table_equals_the_view_though_its_state_forgets(spark, land, warehouse):
+    outside, so_far = frame(spark, "weather_hours", [building.weather(at(-9), 30.0)]), []
+    for rows in shuffled_deliveries():
+        stream = land("readings", rows)
+        query = readings.maintain_hourly_table(stream, lambda: outside, warehouse, at(days=-90))
+        query.awaitTermination()
+        view = hourly_enriched(frame(spark, "readings", so_far := so_far + rows), outside, NOW)
+        stored = spark.table(f"{warehouse.database}.hourly_enriched")
+        shared = view.drop("temperature_out").columns
+        assert values(stored, *shared) == values(view, *shared)
+        assert sum(values(stored, "reading_count")) == len(so_far)
+    assert sum(state_totals(query, "numRowsDroppedByWatermark")) > 0
+    assert 3 < state_totals(query, "numRowsTotal")[-1] <= 7
+
+
+def test_only_rows_older_than_the_state_search_the_table(land, warehouse, monkeypatch):
+    searched, search, instants = [], readings._stored_in_hours_of, set()
+
+    def record_and_search(rows, table):
+        searched.extend(values(rows, "ts", "processed_at"))
+        return search(rows, table)
+
+    monkeypatch.setattr(readings, "_stored_in_hours_of", record_and_search)
+    for rows in shuffled_deliveries():
+        readings.pass_on_first_sightings(land("readings", rows), warehouse).awaitTermination()
+        instants |= {(row["device_id"], row["ts"]) for row in rows}
+    assert values(warehouse[tables.UNIQUE_READINGS].read(), "device_id", "ts") == sorted(instants)
+    assert min(arrival - ts for ts, arrival in searched).total_seconds() >= 2 * 3600
 
 
 def test_repeats_are_held_back_and_late_firsts_pass(deliver, warehouse):

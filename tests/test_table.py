@@ -1,25 +1,44 @@
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from itertools import count
 from pathlib import Path
-from threading import Barrier
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from roomcast.execution import BROADCAST_SETTING
 from roomcast.jobs.history import compact, data_files
 from roomcast.session import CHECKPOINT_SETTING, scratch_folder
+from roomcast.sources.bucketed_table import BUCKETS_SETTING
+from roomcast.sources.day_table import Batch
 from roomcast.sources.storage import Folder
-from roomcast.sources.table import Batch, ConcurrentWriteError, Table, TableSpec
-from tests.building import at, frame, values
+from roomcast.sources.table import ConcurrentWriteError, TableSpec
+from roomcast.sources.warehouse import Warehouse
+from tests.building import at, fail, frame, values
 
-SPEC = TableSpec("notes", "name STRING NOT NULL, ts TIMESTAMP NOT NULL, score INT", day_of="ts")
+WHOLE = TableSpec("notes", "name STRING NOT NULL, ts TIMESTAMP NOT NULL, score INT")
+SPEC = replace(WHOLE, day_of="ts", sort_by=("name",))
+KEYED = replace(WHOLE, bucket_by="name")
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return Table(spark, tmp_path / "some notes", SPEC)
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, tmp_path / "ana's notes")
+
+
+@pytest.fixture
+def table(warehouse):
+    return warehouse[SPEC]
+
+
+@pytest.fixture
+def elsewhere(spark, warehouse):
+    """Opens a table as another application would, whose catalog has never heard of it."""
+    names = (f"{warehouse.database}_{number}" for number in count())
+    return lambda spec: Warehouse(spark, warehouse.root, next(names))[spec]
 
 
 @pytest.fixture
@@ -36,11 +55,13 @@ def test_a_new_table_is_empty_and_has_its_declared_columns(table):
     assert table.read().count() == 0
 
 
-def test_reopening_keeps_the_rows_and_refuses_another_schema(spark, tmp_path, table, notes):
+def test_reopening_keeps_the_rows_and_refuses_another_schema_or_folder(warehouse, table, notes):
     table.append(notes(("a", 0, 1)))
-    assert values(Table(spark, tmp_path / "some notes", SPEC).read(), "name") == ["a"]
+    assert values(Warehouse(table.spark, warehouse.root)[SPEC].read(), "name") == ["a"]
+    with pytest.raises(ValueError, match="declares"):
+        Warehouse(table.spark, warehouse.root)[replace(SPEC, columns="ts TIMESTAMP")]
     with pytest.raises(ValueError, match="declares"):
-        Table(spark, tmp_path / "some notes", replace(SPEC, columns="ts TIMESTAMP"))
+        Warehouse(table.spark, f"{warehouse.root}/other", warehouse.database)[SPEC]
 
 
 def test_an_invalid_write_changes_nothing(table, notes):
@@ -53,9 +74,35 @@ def test_an_invalid_write_changes_nothing(table, notes):
 
 def test_a_batch_is_taken_once_for_each_writer(table, notes):
     first = table.append(notes(("a", 0, 1)), Batch("left", 0))
-    assert table.append(notes(("again", 0, 1)), Batch("left", 0)) == first
-    table.append(notes(("b", 0, 1)), Batch("right", 0))
-    assert values(table.read(), "name") == ["a", "b"]
+    assert table.append(notes(("a", 0, 1)), Batch("left", 0)) == first._replace(rows=0)
+    table.append(notes(("again", 0, 1)), Batch("left", 0), key=["score"])
+    table.append(notes(("a", 0, 1), ("b", 0, 1)), Batch("right", 0))
+    assert values(table.read(), "name") == ["a", "a", "b"]
+
+
+def test_a_write_that_was_cut_off_is_completed_row_for_row(table, notes):
+    rows = [("a", 0, None)] * 3 + [("b", -1, 2)]
+    table.append(notes(rows[0]), Batch("stream", 5))
+    retried = table.append(notes(*rows[:2]), Batch("stream", 5))
+    assert retried.rows == 1 and table.read_loads(retried).count() == 2
+    assert [table.append_missing(notes(*rows), ["name"]).rows for _ in range(2)] == [2, 0]
+    assert values(table.read(), "name") == ["a", "a", "a", "b"]
+
+
+def test_an_append_counts_its_rows_and_days_in_the_one_pass_that_writes_them(spark, table, notes):
+    computed = spark.sparkContext.accumulator(0)
+    tallied = F.udf(lambda score: computed.add(1) or score, "int")("score")
+    load = table.append(notes(("a", 0, 1), ("b", 0, 2), ("c", -1, 3)).withColumn("score", tallied))
+    assert (load.rows, sorted(load.days)) == (3, ["2025-03-11", "2025-03-12"])
+    assert computed.value == 3
+    assert table.append(notes())[1:] == table.append(notes(("a", 0, 1)).limit(0))[1:] == ([], 0)
+
+
+def test_files_are_sorted(spark, tmp_path, table):
+    name = F.md5(F.col("id").cast("string")).alias("name")
+    table.append(spark.range(200).select(name, F.lit(at(0)).alias("ts")))
+    (file,) = tmp_path.rglob("part-*")
+    assert pq.read_table(file)["name"].to_pylist() == values(table.read(), "name")
 
 
 @pytest.mark.parametrize("limit", ["0", "1000"], ids=["shuffled", "broadcast"])
@@ -68,7 +115,7 @@ def test_append_new_skips_stored_keys_but_keeps_repeats_of_new_ones(table, notes
 
 def test_a_merge_rewrites_only_the_touched_days_and_spares_earlier_readers(table, notes):
     table.append(notes(("a", 0, 1), ("b", 0, 2), ("old", -5, 3)))
-    earlier, old_day = table.read(), table.read({"2025-03-07"}).inputFiles()
+    earlier, old_day = table.snapshot(), table.read({"2025-03-07"}).inputFiles()
     changes = notes(("a", 0, None), ("c", 1, 4))
     table.merge(changes, lambda stored, new: stored.join(new, "name", "left_anti").union(new))
     assert values(table.read(), "name", "score") == [("a", None), ("b", 2), ("c", 4), ("old", 3)]
@@ -83,65 +130,102 @@ def test_a_rewrite_keeps_rows_appended_meanwhile(table, notes):
         return rows.where("name != 'purged'")
 
     table.append(notes(("kept", 0, 1), ("purged", 0, 1)))
-    table.rewrite(purge_during_an_append, table.folders())
+    table.rewrite(purge_during_an_append, table.days())
     assert values(table.read(), "name") == ["kept", "meanwhile"]
 
 
 def test_a_rewrite_does_not_bring_back_rows_dropped_meanwhile(table, notes):
     def compact_during_expiry(rows):
-        table.drop_folders(table.folders())
+        table.drop_days(table.days())
         return rows
 
     table.append(notes(("expired", 0, 1)))
     with pytest.raises(ConcurrentWriteError):
-        table.rewrite(compact_during_expiry, table.folders())
+        table.rewrite(compact_during_expiry, table.days())
     assert table.read().count() == 0
 
 
-def test_a_merge_conflicts_only_with_writes_to_its_own_days(table, notes):
-    def merge_during_an_append(day):
-        def combine(stored, changes):
-            table.append(notes(("meanwhile", day, day)))
-            return stored.unionByName(changes)
+def test_a_batch_is_merged_once(table, notes):
+    for number in (0, 0, 1, 1):
+        table.merge(notes(("a", 0, number)), lambda old, new: old.union(new), Batch("sums", number))
+    assert values(table.read(), "score") == [0, 1]
 
-        table.merge(notes(("merged", 0, day)), combine)
 
-    table.append(notes(("first", 0, 0)))
-    merge_during_an_append(day=1)
-    with pytest.raises(ConcurrentWriteError):
-        merge_during_an_append(day=0)
-    assert values(table.read().where("name = 'merged'"), "score") == [1]
-
-
-def test_of_writers_that_claim_one_version_exactly_one_gets_it(spark, tmp_path):
-    folder, together = Folder(spark, tmp_path), Barrier(4)
-
-    def claim(name, writer):
-        together.wait()
-        return writer if folder.publish_text(name, writer) else ""
+def test_appends_merges_and_compactions_in_several_threads_lose_no_row(table, notes):
+    def write(number):
+        if number % 4 == 1:
+            table.merge(notes(("merged", 0, number)), lambda old, new: old.union(new))
+        else:
+            table.append(notes(("appended", 0, number)))
+            compact(table)
 
     with ThreadPoolExecutor(4) as pool:
-        for name in (f"{number}/claim" for number in range(60)):
-            assert "".join(pool.map(claim, [name] * 4, "abcd")) == folder.read_text(name)
-
-
-def test_appends_forced_onto_one_version_both_survive(spark, tmp_path, table, notes, monkeypatch):
-    rival, publish = Table(spark, tmp_path / "some notes", SPEC), table._publish
-
-    def publish_too_late(version):
-        monkeypatch.undo()
-        rival.append(notes(("rival", 0, 1)))
-        return publish(version)
-
-    monkeypatch.setattr(table, "_publish", publish_too_late)
-    table.append(notes(("own", 0, 1)))
-    assert values(table.read(), "name") == ["own", "rival"]
-
-
-def test_two_loads_cannot_share_a_number(table, notes):
-    table.append_new(notes(("a", 0, 1)), ["name"], Batch("loads", 0))
-    with pytest.raises(ConcurrentWriteError):
-        table.append_new(notes(("b", 0, 1)), ["name"], Batch("loads", 0))
+        list(pool.map(write, range(8)))
+    assert values(table.read(), "score") == list(range(8))
+
+
+def test_plain_sql_sees_no_removed_row_and_opens_only_its_days(spark, tmp_path, table, notes):
+    table.append(notes(("purged", 0, 1), ("kept", 0, 2), ("quiet", -1, 3), ("expired", -9, 4)))
+    files, quiet_day = set(tmp_path.rglob("part-*")), table.read({"2025-03-11"}).inputFiles()
+    table.rewrite(lambda rows: rows.where("name != 'purged'"), {"2025-03-12"})
+    table.drop_days({"2025-03-03"})
+    table.append(notes(("late", -9, 5), ("later", 0, 6)))
+
+    plain = spark.newSession().sql
+    assert values(plain(f"SELECT score FROM {table.name}")) == [2, 3, 5, 6]
+    one_day = plain(f"SELECT * FROM {table.name} WHERE event_date = '2025-03-11'")
+    assert one_day.inputFiles() == quiet_day
+    assert files < set(tmp_path.rglob("part-*"))
+
+
+@pytest.mark.parametrize("spec", [WHOLE, SPEC, KEYED], ids=["whole", "by day", "bucketed"])
+def test_a_new_catalog_finds_the_same_rows_also_after_housekeeping(
+    warehouse, elsewhere, notes, setting, spec
+):
+    table = warehouse[spec]
+    table.replace(notes(("replaced", -1, 1), ("a", 0, 2)))
+    follower = elsewhere(spec)
+    setting(BUCKETS_SETTING, "3")
+    with pytest.raises(Exception, match="is required"):
+        table.replace(notes((None, 0, 3)))
+    table.replace(notes(("a", 0, 4), ("b", -2, 5)))
+    assert values(elsewhere(spec).read(), "score") == [4, 5]
+
+    for folder in table.unused_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    for reader in (table, follower, elsewhere(spec)):
+        assert values(reader.current(), "score") == [4, 5]
+    assert table.unused_folders() == []
+
+
+def test_days_that_another_application_appended_are_found(table, elsewhere, notes):
+    table.append(notes(("a", 0, 1)))
+    elsewhere(SPEC).append(notes(("b", 0, 2), ("c", 1, 3)))
+    assert values(table.current(), "score") == [1, 2, 3]
+
+
+def test_a_swap_that_stopped_midway_shows_whole_days_and_is_finished(table, notes, monkeypatch):
+    table.append(notes(("a", 0, 1), ("b", -1, 1)))
+    steps = iter([table._alter, fail])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(table, "_alter", lambda change: next(steps)(change))
+        table.rewrite(lambda rows: rows.withColumn("score", F.lit(2)), table.days())
+    assert values(table.read(), "score") == [1, 2]
+    table.append(notes(("c", 0, 3), ("d", -1, 3)))
+    assert values(table.read(), "score") == [2, 2, 3, 3]
+
+
+def test_readers_of_a_bucketed_table_see_a_whole_merge_or_none(warehouse, notes, monkeypatch):
+    table, names = warehouse[KEYED], [f"name {number}" for number in range(40)]
+    table.replace(notes(*((name, 0, 1) for name in names)))
+    earlier = table.read()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(table, "_alter", fail)
+        table.upsert(notes(*((name, 0, 2) for name in names)))
+    assert values(table.read(), "score") == [1] * 40
+    table.upsert(notes((names[0], 0, None), ("new", 0, 3)))
+    assert values(table.read(), "score") == [None, *[2] * 39, 3]
+    assert values(earlier, "score") == [1] * 40
 
 
 def test_read_since_opens_no_older_day(table, notes):
@@ -151,11 +235,11 @@ def test_read_since_opens_no_older_day(table, notes):
     assert len(recent.inputFiles()) == 2
 
 
-def test_compaction_keeps_the_rows_in_fewer_folders(table, notes):
+def test_compaction_keeps_the_rows_in_fewer_files(table, notes):
     table.append(notes(("a", 0, 1), ("alone", -1, 1)))
     table.append(notes(("a", 0, 1)))
     assert compact(table) == {"2025-03-12"}
-    assert len(table.folders()) == 2
+    assert len(table.read().inputFiles()) == 2
     assert values(table.read(), "name") == ["a", "a", "alone"]
 
 
