@@ -63,11 +63,11 @@ class Table:
         self.uri = self._folder.uri
         self._replacing, self._writing = _turns.setdefault(self.uri, (RLock(), RLock()))
         with self._writing:
-            is_new = not self._folder.exists("")
+            if is_new := not self._folder.exists(""):
+                self._folder.make(f"{GENERATION}=0")
             if spark.catalog.tableExists(self.name):
                 self._check_definition()
             else:
-                self._folder.make(f"{GENERATION}=0")
                 self._create()
             if not is_new:
                 self.refresh()
@@ -102,7 +102,7 @@ class Table:
         with self._next_generation() as number:
             rows = self._conform(rows)
             rows = rows.sortWithinPartitions(*self.spec.sort_by) if self.spec.sort_by else rows
-            rows.write.parquet(self._location(number))
+            rows.write.mode("append").parquet(self._location(number))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes; safe to clear while no job uses the table."""
@@ -130,6 +130,7 @@ class Table:
         """
         with self._replacing:
             known, number = self.refresh(), max(self._generations(), default=0) + 1
+            self._folder.make(f"{GENERATION}={number}")
             yield number
             with self._writing:
                 if self._complete_generations(after=known):

@@ -39,7 +39,8 @@ def test_a_restart_skips_finished_runs_and_publishes_nothing_twice(spark, wareho
         patch.setattr(warehouse[CYCLE_CURSOR], "replace", fail)
         cycle.run_forecast_cycle(readings, warehouse, NOW, at(1), at(3))
     assert cycle.run_forecast_cycle(readings, warehouse, NOW, at(1), at(3)) == [at(2), at(3)]
-    assert values(warehouse[FORECASTS].read(), "generated_at", "predicted_temp") == [(at(3), 29)] * 6
+    stored = values(warehouse[FORECASTS].read(), "generated_at", "predicted_temp")
+    assert stored == [(at(3), 29.0)] * 6
 
     assert cycle.run_forecast_cycle(readings, warehouse, NOW, at(1), at(4)) == [at(4)]
     assert warehouse[FORECASTS].read().isEmpty()

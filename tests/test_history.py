@@ -64,7 +64,7 @@ def test_plain_sql_sees_five_maintained_tables_also_after_a_rerun(spark, tmp_pat
         "readings": stored,
         "payloads": [*map(payload, sent)],
         "weather_hours": [weather(at(days=-500), 5.0)] * 2,
-        "prediction_runs": [{"device_id": "device-1", "prediction_hour": at(30), "created_at": NOW}],
+        "prediction_runs": [{"device_id": "device-1", "prediction_hour": at(9), "created_at": NOW}],
     }
     data = Dataset(spark, write_tables(spark, tmp_path, inputs))
     for _ in range(2):

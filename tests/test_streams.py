@@ -132,14 +132,14 @@ def test_the_owner_goes_to_the_later_writer(spark, land, warehouse, run_with_cra
     warehouse[tables.REGISTRY].replace(frame(spark, "devices", known))
     rounds = [
         ([sent("a", 2, None), sent("tie", 1, "p")], [update("b", 2, ""), update("a", 0, "stale")]),
-        ([sent("b", 1, "p"), sent("a", 0, "p")], [update("a", 1, "u"), *[update("tie", 1, "u")] * 2]),
+        ([sent("b", 1, "p"), sent("a", 0, "p")], [update("a", 1, "u"), update("tie", 1, "u")] * 2),
     ]
     for payloads, updates in rounds[::order]:
         streams = land("payloads", payloads), land("device_updates", updates)
         run_with_crash(lambda: registry.track_registry(*streams, warehouse))
 
-    stored = flat_registry(spark.table(f"{warehouse.database}.devices"))
-    assert values(stored, "device_id", "user_id", "owner_source", "temp_interior_c", "fcmtoken") == [
+    flat = flat_registry(spark.table(f"{warehouse.database}.devices"))
+    assert values(flat, "device_id", "user_id", "owner_source", "temp_interior_c", "fcmtoken") == [
         ("a", None, "payload", 2.0, "u"),
         ("b", "", "update", 1.0, ""),
         ("idle", "old", "registry", None, None),
@@ -209,7 +209,8 @@ def test_every_file_of_a_bucket_is_routed_and_accounted_for(run_with_crash, buck
 
     reports = values(warehouse[tables.FILE_LOADS].read(), "object_path", "route", "status")
     assert reports == [(path, route, status) for path, (_, route, status) in outcomes.items()]
-    assert values(warehouse[tables.HISTORY].read(), "source_shape") == ["batch"] * 3 + ["nested"] * 2
+    shapes = values(warehouse[tables.HISTORY].read(), "source_shape")
+    assert shapes == ["batch"] * 3 + ["nested"] * 2
     rejected = values(warehouse[tables.DEAD_LETTERS].read(), "raw_payload")
     assert rejected == ["{", '{"value": 1}', "\ufeff{}"]
 
@@ -292,7 +293,7 @@ def shuffled_deliveries():
     dice, deliveries = random.Random(1), []
     for hour in (-9, -8, -1, 0):
         lags = dice.choices([0, 0.25, 0.5, 1, 1.5, 7, 8, 50], k=40)
-        rows = [reading(dice.choice("ab"), at(hour - lag), dice.choice([None, lag])) for lag in lags]
+        rows = [reading(dice.choice("ab"), at(hour - by), dice.choice([None, by])) for by in lags]
         rows += [reading("fast", at(days=70 * 365), 1.0), reading("a", at(-0.5), 2.0)]
         deliveries.append([row | {"processed_at": at(hour)} for row in rows])
     return deliveries
