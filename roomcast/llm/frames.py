@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roomcast.execution import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
+from roomcast.execution import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES, pin
 from roomcast.llm.arrays import slices
 from roomcast.session import ship_library, tune
 
@@ -20,6 +20,7 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = "8m"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A task works on this much text at a time, so its memory follows the longest text and not the
 # size of its partition. Each row also counts as ROW_BYTES, which bounds runs of empty texts.
@@ -35,6 +36,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     return tune(spark)
 
 
+def pin_and_free(rows: DataFrame) -> DataFrame:
+    """``pin`` rows, and have Spark free their shuffle files at once, not at some later time."""
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return pin(rows)
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def broadcast_bytes(rows: DataFrame) -> int:
     """The size that no broadcast of the rows' session may exceed."""
     return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -1,99 +1,43 @@
-"""Sequences of consecutive words, and a sieve that spares spelling out those that cannot matter.
+"""The sequences of consecutive words in a batch of texts, by their 64-bit keys.
 
-A sequence is spelled with one space between its words. The empty word stands before and after
-each text. Hashes only sift: whatever passes is counted and looked up by its spelling.
+The empty word stands before and after each text.
 """
 
-from __future__ import annotations
-
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roomcast.llm.arrays import Ragged, ranges
-from roomcast.llm.frames import as_list, prepare
+from roomcast.llm.arrays import Ragged
+from roomcast.llm.counting import extended, word_keys
 from roomcast.llm.words import lower_words
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_KEYS_PER_SLOT = 4
-
 
 class Sequences:
-    """The sequences of a batch of texts, each named by its width and the place where it starts."""
+    """A sequence is named by its width and the place where it ends."""
 
     def __init__(self, texts: list[bytes]):
         ids, spellings = lower_words(texts)
         edges = np.repeat(ids.offsets, 2)[1:-1]
         symbols = Ragged.from_lengths(np.insert(ids.values, edges, len(spellings)), ids.lengths + 2)
         self.n_tokens, self.rows = ids.lengths + 1, symbols.rows
-        self._symbols = symbols.values
-        self._spellings = pa.concat_arrays([spellings, pa.array([b""])])
-        self._hashes = _word_hashes(self._spellings)[self._symbols]
-        self._room = symbols.offsets[1:][self.rows] - np.arange(len(self.rows))
-
-    def starts(self, width: int) -> np.ndarray:
-        """Where sequences lie within one text. Alone, the empty word counts once for each text."""
-        return np.flatnonzero(self._room >= max(width, 2))
-
-    def hashes(self, starts: np.ndarray, width: int) -> np.ndarray:
-        factors = _BASE ** np.arange(width, dtype=np.uint64)
-        return sum(self._hashes[starts + i] * factor for i, factor in enumerate(factors))
-
-    def spelled(self, starts: np.ndarray, width: int) -> pa.BinaryArray:
-        words = (self._spellings.take(self._symbols[starts + i]) for i in range(width))
-        return pc.binary_join_element_wise(*words, b" ")
-
-
-@dataclass(frozen=True)
-class SequenceSieve:
-    """A Bloom filter. It passes all its sequences, and the fuller it is, the more others."""
-
-    slots: np.ndarray
-
-    @classmethod
-    def of(cls, table: DataFrame, max_bytes: int) -> SequenceSieve:
-        """A sieve for the spellings in the column ``key``."""
-        prepare(table.sparkSession)
-        n_slots = max(1, min(table.count() // _KEYS_PER_SLOT, max_bytes // 8))
-
-        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                slots, bits = _marks(_spelling_hashes(batch["key"]), n_slots)
-                yield pa.record_batch({"slot": slots, "bits": bits.view(np.int64)})
-
-        marks = table.select("key").mapInArrow(mark, "slot BIGINT, bits BIGINT")
-        filled = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-        slots = np.zeros(n_slots, np.int64)
-        slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(slots.view(np.uint64))
-
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        slots, bits = _marks(hashes, len(self.slots))
-        return self.slots[slots] & bits == bits
-
+        self._words = word_keys(pa.concat_arrays([spellings, pa.array([b""])]))[symbols.values]
+        self._behind = np.arange(len(self.rows)) - symbols.offsets[self.rows]
 
-def _word_hashes(words: pa.BinaryArray) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_list(words)), np.uint64, len(words))
+    def tokens(self) -> np.ndarray:
+        """The places of all words and of each text's end."""
+        return np.flatnonzero(self._behind)
 
+    def fitting(self, ends: np.ndarray, width: int) -> np.ndarray:
+        """Those of some places at which a sequence ends that lies within one text."""
+        return ends[self._behind[ends] >= width - 1]
 
-def _spelling_hashes(keys: pa.BinaryArray) -> np.ndarray:
-    """What ``Sequences.hashes`` gives for sequences with these spellings."""
-    split = pc.split_pattern(keys, b" ")
-    words = split.flatten().dictionary_encode()
-    places = ranges(np.zeros(len(keys), np.int64), pc.list_value_length(split).to_numpy())
-    hashes = _word_hashes(words.dictionary)[words.indices.to_numpy()]
-    return np.add.reduceat(hashes * _BASE ** places.values.astype(np.uint64), places.offsets[:-1])
+    def keys(self, ends: np.ndarray, width: int) -> np.ndarray:
+        return reduce(extended, (self._words[ends - back] for back in reversed(range(width))))
 
 
-def _marks(hashes: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each hash, its slot and the bits that it sets there."""
-    bits = np.zeros(len(hashes), np.uint64)
-    for shift in (14, 20, 26):
-        bits |= np.uint64(1) << (hashes >> shift & 63)
-    return ((hashes >> 32) * n_slots >> 32).astype(np.int64), bits
+def sequence_key(words: Iterable[str]) -> int:
+    """The key under which a tree's tables hold a sequence of lower-cased words."""
+    keys = word_keys(pa.array([word.encode() for word in words], pa.binary()))
+    return reduce(extended, keys[:, None]).view(np.int64).item()

@@ -9,35 +9,37 @@ A context has its own smoothed estimate for each successor seen ``MIN_SUCCESSOR_
 it. The others split the remaining mass as they do after its suffix, so every distribution adds up
 to one. All parts of the tree are Spark tables that grow with the corpus. For scoring, the most
 frequent sequences are broadcast and the others are joined, which changes no score.
+
+The vocabulary is counted by spelling. Beyond that a sequence is known by its 64-bit key alone, as
+in other n-gram models (Heafield, 2011). Of a trillion sequences, one in millions shares a key.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.execution import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES, pin, small_frame
-from roomcast.llm.arrays import running_total
-from roomcast.llm.frames import Columns, map_texts, measure_texts, unused_name
-from roomcast.llm.sequences import Sequences, SequenceSieve
+from roomcast.execution import pin, small_frame
+from roomcast.llm.arrays import Ragged
+from roomcast.llm.counting import KeySieve, count_spellings, count_tuples, extended
+from roomcast.llm.frames import Columns, broadcast_bytes, measure_texts, pin_and_free, unused_name
+from roomcast.llm.sequences import Sequences
 from roomcast.llm.words import lower_words
 
-ABSENT = -1
 MIN_CONTEXT_COUNT = 10
 MIN_SUCCESSOR_COUNT = 3
 DISCOUNT = 1.0
 PRIOR_WEIGHT = 5.0
-_COUNTS_PER_TASK = 1_000_000
-# What each occurrence of a sequence adds to its text's totals.
-_TERMS = "n_known", "log_counts", "lift"
+# What each occurrence of a sequence adds to its text's totals. Only a known word has a log count.
+_TERMS = "log_count", "lift"
+_TERM_BYTES = 8 * (len(_TERMS) + 1)
 
 
 @dataclass(frozen=True)
@@ -51,10 +53,9 @@ class Contexts:
 
     table: DataFrame
 
-    def retained(self) -> Iterator[tuple[bytes, ...]]:
-        """The retained contexts, spelled out."""
-        keys = self.table.filter("is_retained").select("key").orderBy("key")
-        return (tuple(bytes(row.key).split(b" ")) for row in keys.toLocalIterator())
+    def retained(self) -> DataFrame:
+        """The ``sequence_key`` of each retained context, as ``key``."""
+        return self.table.filter("is_retained").select("key")
 
 
 @dataclass(frozen=True)
@@ -88,21 +89,19 @@ def fit_suffix_tree(docs: DataFrame, max_depth: int = 3) -> SuffixTree:
     A null text is empty and has only its end, repeated rows count each time, and other columns are
     ignored. Without any rows the tree is a bare root that knows no word.
     """
-    vocabulary = pin(_summed(docs, _word_counts).withColumnRenamed("key", "word"))
+    vocabulary = pin_and_free(count_spellings(docs, [], "word BINARY", _word_counts))
     n_tokens, n_types = _totals(vocabulary)
-    root = vocabulary.select(
-        F.col("word").alias("key"),
+    root = vocabulary.filter(F.col("n") >= MIN_SUCCESSOR_COUNT).select(
+        F.xxhash64("word").alias("key"),
+        F.lit(0).cast("bigint").alias("suffix"),
         "n",
-        F.lit(None).cast("binary").alias("context"),
-        F.lit(n_tokens).cast("bigint").alias("context_n"),
-        F.lit(None).cast("double").alias("inherited"),
         ((F.col("n") + 1) / (n_tokens + n_types + 1)).alias("chance"),
     )
-    levels = [root.filter(F.col("n") >= MIN_SUCCESSOR_COUNT)]
+    levels = [root]
     for depth in range(1, max_depth + 1):
-        levels.append(pin(_next_level(docs, levels[-1], depth)))
-    successors = reduce(DataFrame.unionByName, levels).filter(F.col("context").isNotNull())
-    return SuffixTree(vocabulary, n_tokens, n_types, _pruned(successors, max_depth), max_depth)
+        levels.append(pin_and_free(_next_level(docs, levels[-1], depth, n_tokens)))
+    contexts = _pruned(reduce(DataFrame.unionByName, levels[1:]), max_depth)
+    return SuffixTree(vocabulary, n_tokens, n_types, contexts, max_depth)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -110,48 +109,52 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     The scores are log10 probabilities of the whole text, under the root alone and under the tree.
     A null or empty text is one end token. Every row is scored, whatever its other columns hold and
-    however often it is repeated, and columns with the new names are replaced.
+    however often it is repeated, and columns with the new names are replaced. An empty table gives
+    no rows.
     """
-    terms, limit = pin(_terms(tree)), _broadcast_bytes(docs)
-    widths = range(1, tree.max_depth + 2)
-    lookup = _most_frequent(terms, limit), SequenceSieve.of(terms, limit)
+    terms = pin_and_free(_terms(tree))
+    is_frequent = F.col("n") >= _lowest_count_within(terms, broadcast_bytes(docs))
+    frequent, widest = terms.filter(is_frequent).select("key", *_TERMS), tree.max_depth + 1
+    lookup = _FrequentTerms(frequent.toArrow()), KeySieve.of(terms)
     shipped = docs.sparkSession.sparkContext.broadcast(lookup)
 
     def measure(texts: list[bytes]) -> Columns:
         (head, sieve), sequences = shipped.value, Sequences(texts)
-        keys, rows = [], []
-        for width in widths:
-            starts = sequences.starts(width)
-            starts = starts[sieve.passes(sequences.hashes(starts, width))]
-            keys.append(sequences.spelled(starts, width))
-            rows.append(sequences.rows[starts])
-        keys, rows = pa.concat_arrays(keys), np.concatenate(rows)
-        places = pc.index_in(keys, head["key"]).fill_null(ABSENT).to_numpy()
-        sums = {
-            name: np.bincount(rows, np.append(head[name].to_numpy(), 0)[places], len(texts))
-            for name in _TERMS
-        }
-        rare = np.flatnonzero(places == ABSENT)
-        rare = rare[np.argsort(rows[rare], kind="stable")]
-        offsets = pa.array(running_total(np.bincount(rows[rare], minlength=len(texts))), pa.int32())
-        rare_keys = pa.ListArray.from_arrays(offsets, keys.take(rare))
-        return {"n_tokens": sequences.n_tokens, **sums, "rare_keys": rare_keys}
+        ends, sums, rare_keys, rare_rows = sequences.tokens(), np.zeros((3, len(texts))), [], []
+        # The suffix of a term is a term, so each width looks only where the one before has passed.
+        for width in range(1, widest + 1):
+            ends = sequences.fitting(ends, width)
+            keys = sequences.keys(ends, width)
+            passes = sieve.passes(keys)
+            ends, keys = ends[passes], keys[passes].view(np.int64)
+            rows, (is_found, log_counts, lifts) = sequences.rows[ends], head.look_up(keys)
+            for total, values in zip(sums, (log_counts > 0, log_counts, lifts)):
+                total += np.bincount(rows[is_found], values, len(texts))
+            rare_keys.append(keys[~is_found])
+            rare_rows.append(rows[~is_found])
+        rows = np.concatenate(rare_rows)
+        in_order = np.concatenate(rare_keys)[np.argsort(rows, kind="stable")]
+        rare = Ragged.from_lengths(in_order, np.bincount(rows, minlength=len(texts))).to_lists()
+        totals = dict(zip(("n_known", *_TERMS), sums))
+        return totals | {"n_tokens": sequences.n_tokens, "rare_keys": rare}
 
     schema = """
-        n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, lift DOUBLE, rare_keys ARRAY<BINARY>"""
+        n_tokens BIGINT, n_known BIGINT, log_count DOUBLE, lift DOUBLE, rare_keys ARRAY<BIGINT>"""
     filler = unused_name(docs)
     carried = F.struct("*", F.lit(0).alias(filler)).dropFields(
         "text", "n_tokens", "n_known", "base_score", "score"
     )
     measured = measure_texts(docs.select(carried.alias("carried"), "text"), schema, measure)
     rows = pin(measured.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    rare = (
+    known = F.count_if(F.col("log_count") > 0).alias("rare_n_known")
+    rare = pin_and_free(
         rows.select("row", F.explode("rare_keys").alias("key"))
-        .join(terms, "key")
+        .join(terms.filter(~is_frequent), "key")
         .groupBy("row")
-        .agg(*(F.sum(name).alias(f"rare_{name}") for name in _TERMS))
+        .agg(known, *(F.sum(name).alias(f"rare_{name}") for name in _TERMS))
     )
-    n_known, log_counts, lift = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in _TERMS)
+    totals = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in ("n_known", *_TERMS))
+    n_known, log_counts, lift = totals
     base_score = log_counts - F.col("n_tokens") * math.log10(tree.n_tokens + tree.n_types + 1)
     scored = rows.join(rare, "row", "left").select(
         "carried.*",
@@ -163,116 +166,96 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     return scored.drop(filler)
 
 
-def _totals(vocabulary: DataFrame) -> tuple[int, int]:
-    return tuple(vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
+class _FrequentTerms:
+    """The terms that every task holds, in the order of their keys."""
 
+    def __init__(self, terms: pa.Table):
+        self._keys, *self._values = (column.to_numpy() for column in terms.sort_by("key").columns)
 
-def _broadcast_bytes(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which of the keys are here, and the ``_TERMS`` of those."""
+        # Rising keys are found several times faster, since they stay in the processor's cache.
+        order, places = np.argsort(keys), np.empty(len(keys), np.int64)
+        places[order] = np.searchsorted(self._keys, keys[order])
+        is_found = places < len(self._keys)
+        is_found[is_found] = self._keys[places[is_found]] == keys[is_found]
+        return is_found, *(values[places[is_found]] for values in self._values)
 
 
-def _outer_words(name: str, count: int) -> Column:
-    """So many first words of a spelled sequence, or last words if ``count`` is negative."""
-    return F.substring_index(F.col(name).cast("string"), " ", count).cast("binary")
+def _totals(vocabulary: DataFrame) -> tuple[int, int]:
+    return tuple(vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
 
 
-def _next_level(docs: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
+def _next_level(docs: DataFrame, shorter: DataFrame, depth: int, n_tokens: int) -> DataFrame:
     """Count and smooth the successors of all candidate contexts of ``depth`` words."""
     candidates = shorter.filter(F.col("n") >= MIN_CONTEXT_COUNT)
-    counted = _successor_counts(docs, candidates, shorter, depth)
-    contexts = candidates.select(F.col("key").alias("context"), F.col("n").alias("context_n"))
-    suffixes = shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("inherited"))
+    sieves = KeySieve.of(candidates), KeySieve.of(shorter)
+    shipped = docs.sparkSession.sparkContext.broadcast(sieves)
+
+    def find(texts: list[bytes], _: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+        """No sequence is more frequent than its suffix, so that has to be in ``shorter`` too."""
+        (contexts, suffixes), sequences = shipped.value, Sequences(texts)
+        ends = sequences.fitting(sequences.tokens(), depth + 1)
+        ends = ends[contexts.passes(sequences.keys(ends - 1, depth))]
+        ends = ends[suffixes.passes(sequences.keys(ends, depth))]
+        yield [sequences.keys(ends - 1, depth), sequences.keys(ends, 1)]
+
+    counted = count_tuples(docs, [], ["context", "word"], find, MIN_SUCCESSOR_COUNT, n_tokens)
+    contexts = candidates.select("key", "n", "suffix").toDF("context", "context_n", "parent")
+    suffixes = shorter.select("key", "chance").toDF("suffix", "inherited")
+    key, suffix = (extended(F.col(start), F.col("word")) for start in ("context", "parent"))
     pseudo_count = F.col("n") - DISCOUNT + PRIOR_WEIGHT * F.col("inherited")
     return (
-        counted.filter(F.col("n") >= MIN_SUCCESSOR_COUNT)
-        .withColumns({"context": _outer_words("key", depth), "suffix": _outer_words("key", -depth)})
-        .join(contexts, "context")
+        counted.join(contexts, "context")
+        .withColumn("suffix", suffix)
         .join(suffixes, "suffix")
-        .withColumn("chance", pseudo_count / (F.col("context_n") + PRIOR_WEIGHT))
-        .drop("suffix")
+        .withColumns({"key": key, "chance": pseudo_count / (F.col("context_n") + PRIOR_WEIGHT)})
+        .drop("word")
     )
 
 
 def _pruned(successors: DataFrame, max_depth: int) -> Contexts:
-    """Test each context against its suffix, and keep the lifts of those that are retained."""
+    """Test each context against its suffix, the ``parent``, and keep the lifts of the retained."""
     own_lift = F.log10(F.col("chance") / F.col("inherited"))
     other_lift = F.log10((1 - F.sum("chance")) / (1 - F.sum("inherited")))
     # Occurrences times Kullback-Leibler divergence, against the Bayesian information criterion.
     gain = F.sum(F.col("n") * own_lift) + (F.col("context_n") - F.sum("n")) * other_lift
     diverges = gain > F.count("*") * F.log10(F.col("context_n") + 1) / 2
-    by_context = successors.groupBy("context", "context_n")
-    tested = pin(by_context.agg(other_lift.alias("other_lift"), diverges.alias("diverges")))
+    outcome = other_lift.alias("other_lift"), diverges.alias("diverges")
+    tested = pin_and_free(successors.groupBy("context", "context_n", "parent").agg(*outcome))
 
     # A retained context needs all its suffixes, even those that tell nothing themselves.
-    suffixes = F.array("context", *(_outer_words("context", -n) for n in range(1, max_depth)))
-    needed = tested.filter("diverges").select(F.explode(suffixes).alias("context")).distinct()
-    retained = pin(tested.join(needed, "context", "left_semi"))
+    retained = tested.filter("diverges")
+    for _ in range(max_depth - 1):
+        needed = retained.select(F.explode(F.array("context", "parent")).alias("context"))
+        retained = pin(tested.join(needed.distinct(), "context", "left_semi"))
 
     states = retained.select("context", "context_n", "other_lift", F.lit(True))
-    listed = successors.join(retained.select("context", "other_lift"), "context")
-    listed = listed.select("key", "n", own_lift - F.col("other_lift"), F.lit(False))
-    return Contexts(pin(states.union(listed).toDF("key", "n", "lift", "is_retained")))
+    listed = successors.select("context", "key", "n", own_lift.alias("own_lift"))
+    listed = listed.join(retained.select("context", "other_lift"), "context")
+    listed = listed.select("key", "n", F.col("own_lift") - F.col("other_lift"), F.lit(False))
+    return Contexts(pin_and_free(states.union(listed).toDF("key", "n", "lift", "is_retained")))
 
 
 def _terms(tree: SuffixTree) -> DataFrame:
     """``key``, ``n`` and the ``_TERMS`` of each sequence that has a part in any score."""
-    words = tree.vocabulary.select("word", "n", F.lit(1), F.log10(F.col("n") + 1), F.lit(0.0))
-    lifts = tree.contexts.table.select("key", "n", F.lit(0), F.lit(0.0), "lift")
-    parts = words.union(lifts).toDF("key", "n", *_TERMS)
-    return parts.groupBy("key", "n").agg(*(F.sum(name).alias(name) for name in _TERMS))
+    words = tree.vocabulary.select(F.xxhash64("word"), "n", F.log10(F.col("n") + 1), F.lit(0.0))
+    lifts = tree.contexts.table.select("key", "n", F.lit(0.0), "lift")
+    parts = words.union(lifts).toDF("key", "n", *_TERMS).groupBy("key")
+    return parts.agg(F.max("n"), F.max("log_count"), F.sum("lift")).toDF("key", "n", *_TERMS)
 
 
-def _most_frequent(terms: DataFrame, max_bytes: int) -> pa.Table:
-    """The terms from the lowest power of two in ``n`` on at which they fit into ``max_bytes``."""
-    octave, row_bytes = F.floor(F.log2("n")), F.octet_length("key") + 8 * (len(_TERMS) + 1)
-    sizes = sorted(terms.groupBy(octave).agg(F.sum(row_bytes)).collect(), reverse=True)
-    totals = np.cumsum([size for _, size in sizes])
-    fitting = [each for (each, _), total in zip(sizes, totals) if total <= max_bytes]
-    return terms.filter(octave.isin(fitting)).select("key", *_TERMS).toArrow().combine_chunks()
+def _lowest_count_within(terms: DataFrame, max_bytes: int) -> float:
+    """The lowest ``n``, in steps of about a tenth, from which on the terms fit into some bytes."""
+    steps = terms.groupBy(F.floor(10 * F.log("n"))).agg(F.min("n"), F.count("*")).collect()
+    lowest = math.inf
+    for _, n, n_terms in sorted(steps, reverse=True):
+        max_bytes -= n_terms * _TERM_BYTES
+        lowest = n if max_bytes >= 0 else lowest
+    return lowest
 
 
-def _word_counts(texts: list[bytes]) -> pa.Table:
+def _word_counts(texts: list[bytes], _: pa.RecordBatch) -> Iterator[pa.Table]:
     words = lower_words(texts)
     counts = np.append(np.bincount(words.ids.values), len(texts))
-    return pa.table({"key": pa.concat_arrays([words.spellings, pa.array([b""])]), "n": counts})
-
-
-def _successor_counts(
-    docs: DataFrame, contexts: DataFrame, suffixes: DataFrame, depth: int
-) -> DataFrame:
-    """Exact counts of all sequences that begin with one of ``contexts`` and end in one of
-    ``suffixes``, and of some others. No sequence is more frequent than its suffix."""
-    sieves = [SequenceSieve.of(table, _broadcast_bytes(docs)) for table in (contexts, suffixes)]
-    shipped = docs.sparkSession.sparkContext.broadcast(sieves)
-
-    def count(texts: list[bytes]) -> pa.Table:
-        sequences = Sequences(texts)
-        starts = sequences.starts(depth + 1)
-        for shift, sieve in enumerate(shipped.value):
-            starts = starts[sieve.passes(sequences.hashes(starts + shift, depth))]
-        return pa.table(sequences.spelled(starts, depth + 1).value_counts().flatten(), ["key", "n"])
-
-    return _summed(docs, count)
-
-
-def _summed(docs: DataFrame, count: Callable[[list[bytes]], pa.Table]) -> DataFrame:
-    """Add up what ``count`` finds in runs of texts: first within each task, then across them."""
-
-    def merged(tables: Iterable[pa.Table]) -> pa.Table:
-        groups = pa.concat_tables(tables).group_by("key", use_threads=False)
-        return groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
-
-    def work(runs: Iterator[tuple[list[bytes], pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
-        for texts, _ in runs:
-            held.append(count(texts))
-            if sum(map(len, held)) > _COUNTS_PER_TASK:
-                held = [merged(held)]
-                if len(held[0]) > _COUNTS_PER_TASK // 2:
-                    yield from held.pop().to_batches(2**16)
-        if held:
-            yield from merged(held).to_batches(2**16)
-
-    partial = map_texts(docs, [], "key BINARY, n BIGINT", work)
-    # The tasks have added up their own counts, so Spark need not try that before the shuffle.
-    return partial.repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+    yield pa.table({"word": pa.concat_arrays([words.spellings, pa.array([b""])]), "n": counts})

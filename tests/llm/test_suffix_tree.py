@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from roomcast.execution import BROADCAST_SETTING
 from roomcast.llm import suffix_tree
+from roomcast.llm.sequences import sequence_key
 from roomcast.llm.suffix_tree import SuffixTree, fit_suffix_tree, score_texts
-from tests.llm.corpus import awkward_rows, documents, lower, words
+from tests.llm.corpus import awkward_rows, bag, documents, lower, words
 
 DEPTH = 3
 
@@ -80,8 +81,9 @@ def models(spark):
 
 def test_contexts_are_retained_only_as_deep_as_they_tell_something(models):
     tree, plain = models
-    retained = {tuple(word.decode() for word in context) for context in tree.contexts.retained()}
-    assert retained == plain.retained
+    spelled = {sequence_key(context): context for context in plain.after if context}
+    retained = {spelled[row.key] for row in tree.contexts.retained().collect()}
+    assert retained == plain.retained and len(spelled) == len(plain.after) - 1
     assert {("of",), ("cup", "of")} <= retained
     assert not {("3", "cup", "of"), ("1", "2"), ("of", "tea")} & retained
 
@@ -107,7 +109,8 @@ def test_a_rare_context_and_its_rare_successor_are_learned_among_millions_of_tok
     padding = spark.range(320).select(F.repeat(F.lit("x "), 10_000).alias("text"))
     rare = documents(spark, list(enumerate(texts))).select("text")
     tree = fit_suffix_tree(rare.union(padding), max_depth=1)
-    assert {(b"cup",), (b"of",)} <= set(tree.contexts.retained())
+    retained = {row.key for row in tree.contexts.retained().collect()}
+    assert {sequence_key(["cup"]), sequence_key(["of"])} <= retained
     (row,) = score_texts(documents(spark, [(1, "of cocoa")]), tree).collect()
     assert row.score > row.base_score + 2
 
@@ -130,7 +133,7 @@ def test_a_saved_tree_retains_and_scores_the_same(spark, models, tmp_path):
     tree, _ = models
     tree.save(f"{tmp_path}/tree")
     loaded = SuffixTree.load(spark, f"{tmp_path}/tree")
-    assert list(loaded.contexts.retained()) == list(tree.contexts.retained())
+    assert bag(loaded.contexts.retained(), "key") == bag(tree.contexts.retained(), "key")
     docs = documents(spark, [(1, phrases("new"))])
     assert score_texts(docs, loaded).collect() == score_texts(docs, tree).collect()
 
