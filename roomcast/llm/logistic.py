@@ -11,12 +11,17 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def log_loss(margins: np.ndarray, labels: np.ndarray) -> float:
-    return float(np.sum(np.logaddexp(0, margins) - labels * margins))
+def log_loss(margins: np.ndarray, labels: np.ndarray, shares: np.ndarray | float = 1.0) -> float:
+    """Each row counts by its share."""
+    return float(np.sum(shares * (np.logaddexp(0, margins) - labels * margins)))
 
 
 def fit_logistic(
-    features: np.ndarray, labels: np.ndarray, lasso: float = 0.0, ridge: float = 0.0
+    features: np.ndarray,
+    labels: np.ndarray,
+    lasso: float = 0.0,
+    ridge: float = 0.0,
+    shares: np.ndarray | float = 1.0,
 ) -> tuple[float, np.ndarray]:
     """The intercept and weights that minimise ``log_loss + lasso * |w| + ridge * w² / 2``.
 
@@ -28,14 +33,15 @@ def fit_logistic(
     ridges = np.r_[0.01, np.full(features.shape[1], ridge)]
 
     def cost(weights: np.ndarray) -> float:
-        return log_loss(design @ weights, labels) + lassos @ abs(weights) + ridges @ weights**2 / 2
+        penalty = lassos @ abs(weights) + ridges @ weights**2 / 2
+        return log_loss(design @ weights, labels, shares) + penalty
 
     weights = np.zeros(design.shape[1])
     for _ in range(MAX_STEPS):
         chances = sigmoid(design @ weights)
-        spreads = np.maximum(chances * (1 - chances), 1e-6).astype(design.dtype)
+        spreads = np.maximum(shares * chances * (1 - chances), 1e-6).astype(design.dtype)
         curvature = (design.T * spreads) @ design + np.diag(ridges + 1e-9)
-        slope = design.T @ (chances - labels) + ridges * weights
+        slope = design.T @ (shares * (chances - labels)) + ridges * weights
         step, before = _descend(weights, slope, curvature, lassos) - weights, cost(weights)
         while cost(weights + step) > before and abs(step).max() > TOLERANCE:
             step /= 2

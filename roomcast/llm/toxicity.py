@@ -16,6 +16,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -47,6 +48,9 @@ _WINDOW = re.compile(rb"\S.{0,%d}(?!\S)|\S{%d}" % (WINDOW_BYTES - 1, WINDOW_BYTE
 # A window that saves too little is stored uncompressed. This tail always saves enough.
 _TAIL = b" " + bytes(24)
 _SEPARATOR = b"\x01"
+# Short words are filled up, so that between its two spaces every word is long enough for a match.
+_SHORTEST_WORD = MIN_MATCH - 2
+_FILLER = b"\x02"
 _WINDOWS_AT_ONCE = 50_000
 _STORED = """
     toxic_dictionary BINARY, ordinary_dictionary BINARY, threshold INT, intercept DOUBLE,
@@ -77,12 +81,16 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train both dictionaries and calibrate on a sample of at most ``max_rows`` labelled texts.
 
-    Rows with a null id or label teach nothing, and a group of near copies counts about once. With
-    one class only, every text scores near that class; with no labels at all, 0.5.
+    Rows with a null id or label teach nothing, and of conflicting labels the higher counts. Every
+    sampled text is learned from, but a group of near copies weighs as much as one text. With one
+    class only, every text scores near that class; with no labels at all, 0.5.
     """
-    sample = pin(_one_of_near_copies(labelled_sample(docs, labels, label, max_rows)))
+    sample = _weighted(labelled_sample(docs, labels, label, max_rows))
     usage = pin(_word_usage(sample))
-    toxic_uses, ordinary_uses = (total or 0 for total in usage.agg(*_totals()).first())
+    # A long run, as in unspaced scripts, counts as several words.
+    n_words = F.ceil(F.length("word") / LONGEST_STEM)
+    uses = usage.agg(*(F.sum(n_words * F.col(name)) for name in ("toxic", "ordinary"))).first()
+    toxic_uses, ordinary_uses = (total or 0 for total in uses)
     prior = (toxic_uses + 1) / (toxic_uses + ordinary_uses + 2)
     toxic_words = _toxic_words(usage, prior, toxic_uses)
     lookalikes = _ordinary_fragments(usage, toxic_words, prior)
@@ -93,7 +101,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` (0 to 1), ``n_windows`` and ``n_toxic_windows`` for each whole ``text``.
 
     Every row is scored on its text alone, repeated or not. Null and empty texts have no windows
-    and get the score of a text without evidence. Columns with the new names are replaced.
+    and get the score of a text without evidence. Columns with the new names are replaced, and an
+    empty table gives no rows.
     """
 
     def measure(texts: list[bytes]) -> Columns:
@@ -121,8 +130,9 @@ def window_margins(texts: list[bytes], toxic: bytes, ordinary: bytes) -> Ragged:
 
 
 def _plain(text: bytes) -> bytes:
-    """Lower case in any script, with ASCII punctuation and layout turned into spaces."""
-    return text.decode(errors="replace").lower().encode().translate(_SPACED)
+    """The words between ASCII punctuation and layout, filled up and lower-cased in any script."""
+    words = text.decode(errors="replace").lower().encode().translate(_SPACED).split()
+    return b" ".join(map(bytes.ljust, words, repeat(_SHORTEST_WORD), repeat(_FILLER)))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -158,14 +168,15 @@ def _evidence(margins: Ragged, threshold: int) -> np.ndarray:
     return np.log1p(np.column_stack([*peaks, size]))
 
 
-def _one_of_near_copies(sample: DataFrame) -> DataFrame:
-    """Keep one text per smallest shingle hash, or a much copied text would lend all its words."""
+def _weighted(sample: DataFrame) -> DataFrame:
+    """Texts with one smallest shingle share a ``weight``, or copies would lend all their words."""
 
     def measure(texts: list[bytes]) -> Columns:
         return {"shingle": [_smallest_shingle(text.split()) for text in texts]}
 
-    hashed = measure_texts(sample, "shingle BINARY", measure)
-    return hashed.groupBy("shingle", "label").agg(F.min("text").alias("text")).drop("shingle")
+    hashed = pin(measure_texts(sample, "shingle BINARY", measure))
+    weights = hashed.groupBy("shingle", "label").agg((1 / F.count("*")).alias("weight"))
+    return hashed.join(F.broadcast(weights), ["shingle", "label"])
 
 
 def _smallest_shingle(words: list[bytes], width: int = 5) -> bytes:
@@ -174,30 +185,38 @@ def _smallest_shingle(words: list[bytes], width: int = 5) -> bytes:
 
 
 def _pieces(word: bytes) -> list[bytes]:
-    """A word with a space at both ends. In a longer run than ``LONGEST_WORD``, as in unspaced
-    scripts, a term may begin anywhere, so each character starts a piece as long as a stem."""
-    spaced = b" %s " % word
-    if len(spaced) <= LONGEST_WORD:
-        return [spaced]
-    starts = range(len(spaced) - MIN_MATCH + 1)
-    return [spaced[i : i + LONGEST_STEM] for i in starts if STARTS_CHARACTER[spaced[i]]]
+    """A word as a whole, and a stem's length from each of its characters on.
+
+    So a term is learned wherever it begins. A long run is not taken for one word, and neither is
+    one with characters of three bytes, among which are all the scripts without spaces.
+    """
+    is_whole = len(word) <= LONGEST_WORD and max(word) < 0xE0
+    starts = (i for i in range(is_whole, len(word) - MIN_MATCH + 1) if STARTS_CHARACTER[word[i]])
+    return [word] * is_whole + list({word[i : i + LONGEST_STEM] for i in starts})
 
 
 def _word_usage(sample: DataFrame) -> DataFrame:
-    """How many toxic and ordinary texts use each word, or each piece of a long run."""
+    """The weight of the toxic and the ordinary texts that use each word, spelled between spaces."""
 
     def measure(texts: list[bytes]) -> Columns:
-        distinct = (set(_plain(text).split()) for text in texts)
-        return {"words": [list(set().union(*map(_pieces, own))) for own in distinct]}
+        return {"words": [[b" %s " % word for word in {*_plain(text).split()}] for text in texts]}
 
     uses = measure_texts(sample, "words ARRAY<BINARY>", measure).select(
         F.explode("words").alias("word"),
-        F.col("label").alias("toxic"),
-        (1 - F.col("label")).alias("ordinary"),
+        (F.col("weight") * F.col("label")).alias("toxic"),
+        (F.col("weight") * (1 - F.col("label"))).alias("ordinary"),
     )
     return uses.groupBy("word").agg(*_totals())
 
 
+def _piece_usage(usage: DataFrame) -> DataFrame:
+    @F.arrow_udf("ARRAY<BINARY>")
+    def pieces(words: pa.Array) -> pa.Array:
+        return pa.array(map(_pieces, as_list(words)), pa.list_(pa.binary()))
+
+    return pin(usage.withColumn("word", F.explode(pieces("word"))).groupBy("word").agg(*_totals()))
+
+
 def _totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("toxic", "ordinary")]
 
@@ -210,11 +229,13 @@ def _toxic_words(usage: DataFrame, prior: float, trials: int) -> list[bytes]:
     """The words of toxic text that begin with a marking stem, most used first.
 
     Each use of a word is a trial in which luck may mark a stem, so the bar rises with their number.
-    A piece of a long run gives only its longest marking stem, since what follows is another word.
+    An inner piece gives only its longest marking stem, since what follows may be another word, and
+    only if no longer entry holds that already.
     """
     size = F.least(F.length("word"), F.lit(LONGEST_STEM))
     stems = (
-        usage.filter(size >= MIN_MATCH)
+        _piece_usage(usage)
+        .filter(size >= MIN_MATCH)
         .withColumn("size", F.explode(F.sequence(F.lit(MIN_MATCH - 1), size)))
         .withColumn("stem", F.substring("word", 1, F.col("size")))
     )
@@ -231,8 +252,17 @@ def _toxic_words(usage: DataFrame, prior: float, trials: int) -> list[bytes]:
     is_whole = F.startswith("word", F.lit(b" ")) & F.endswith("word", F.lit(b" "))
     entries = longest.withColumn("word", F.when(is_whole, F.col("word")).otherwise(F.col("stem")))
     matchable = entries.filter(F.length("word") >= MIN_MATCH)
-    words = matchable.groupBy("word").agg(F.sum("toxic").alias("toxic"))
-    return [bytes(row.word) for row in words.orderBy(F.desc("toxic"), "word").collect()]
+    words = _by_falling_use(matchable.groupBy("word").agg(F.sum("toxic")))
+    sizes = range(MIN_MATCH, LONGEST_STEM + 1)
+    spans = ((word, i, n) for word in words for n in sizes for i in range(len(word) - n + 1))
+    covered = {word[i : i + n] for word, i, n in spans if n < len(word)}
+    return [word for word in words if word not in covered]
+
+
+def _by_falling_use(uses: DataFrame) -> list[bytes]:
+    """Weights are rounded, so that the order in which they were added up decides nothing."""
+    rows = uses.toDF("entry", "weight").orderBy(F.round("weight", 6).desc(), "entry").collect()
+    return [bytes(row.entry) for row in rows]
 
 
 def _ordinary_fragments(usage: DataFrame, toxic_words: list[bytes], prior: float) -> list[bytes]:
@@ -253,10 +283,10 @@ def _ordinary_fragments(usage: DataFrame, toxic_words: list[bytes], prior: float
             found = [[part for _, part in own if part not in whole_words] for own in matches]
             yield batch.set_column(0, "fragments", pa.array(found, pa.list_(pa.binary())))
 
-    uses = usage.mapInArrow(find, "fragments ARRAY<BINARY>, toxic BIGINT, ordinary BIGINT")
+    uses = usage.mapInArrow(find, "fragments ARRAY<BINARY>, toxic DOUBLE, ordinary DOUBLE")
     counted = uses.withColumn("part", F.explode("fragments")).groupBy("part").agg(*_totals())
     common = counted.filter(~_is_contrasted(prior))
-    parts = [bytes(row.part) for row in common.orderBy(F.desc("ordinary"), "part").collect()]
+    parts = _by_falling_use(common.select("part", "ordinary"))
     covered = {shorter for part in parts for shorter in (part[1:], part[:-1])}
     return [part for part in parts if part not in covered]
 
@@ -269,12 +299,12 @@ def _calibrate(sample: DataFrame, toxic: bytes, ordinary: bytes) -> ToxicityMode
         return {"evidence": np.hstack([_evidence(margins, each) for each in THRESHOLDS]).tolist()}
 
     measured = measure_texts(sample, "evidence ARRAY<DOUBLE>", measure)
-    rows = sorted(measured.select("evidence", "label").collect())
-    labels = np.array([row.label for row in rows])
+    rows = sorted(measured.select("evidence", "label", "weight").collect())
+    labels, shares = (np.array([row[name] for row in rows]) for name in ("label", "weight"))
     evidence = np.array([row.evidence for row in rows]).reshape(len(rows), len(THRESHOLDS), 3)
     fits = []
     for threshold, features in zip(THRESHOLDS, evidence.swapaxes(0, 1)):
-        intercept, weights = fit_logistic(features, labels, ridge=0.1)
-        loss = log_loss(intercept + features @ weights, labels)
+        intercept, weights = fit_logistic(features, labels, ridge=0.1, shares=shares)
+        loss = log_loss(intercept + features @ weights, labels, shares)
         fits.append((loss, threshold, intercept, tuple(weights.tolist())))
     return ToxicityModel(toxic, ordinary, *min(fits)[1:])

@@ -1,8 +1,12 @@
+import math
 import random
+import re
+import textwrap
 from string import ascii_lowercase
 
 import pytest
 
+from roomcast.llm import toxicity
 from roomcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, window_margins
 from tests.llm.corpus import awkward_rows, documents, labels, prose
 
@@ -53,14 +57,50 @@ def test_only_the_window_with_the_insult_compresses_better(model):
     assert len(margins.values) > 5 and (margins.values > 0).sum() == 1
 
 
-def test_a_term_deep_inside_unspaced_text_is_learned(spark):
+def test_scores_equal_a_plain_computation_window_by_window(spark, model):
+    dictionaries = model.ordinary_dictionary, model.toxic_dictionary
+
+    def margin(window):
+        framed = b" %s %s" % (window.encode("latin-1"), bytes(24))
+        ordinary, toxic = (len(toxicity._compressor(own).compress(framed)) for own in dictionaries)
+        return ordinary - toxic
+
+    def plain_score(text):
+        words = re.findall("[0-9a-z\x80-\xff]+", text.lower().encode().decode("latin-1"))
+        windows = textwrap.wrap(" ".join(word.ljust(4, "\x02") for word in words), 56)
+        excess = [max(margin(window) - model.threshold, 0) for window in windows]
+        passages = [excess[start : start + 64] for start in range(len(excess) + 1)]
+        most = max(sum(map(bool, passage)) for passage in passages)
+        evidence = most, max(map(sum, passages)), min(len(windows), 64) * bool(most)
+        terms = (weight * math.log1p(value) for weight, value in zip(model.weights, evidence))
+        return 1 / (1 + math.exp(-model.intercept - sum(terms)))
+
+    texts = ["", "Zorkish!", prose(1, 50), *(insulting(i, 300 * i) for i in range(6))]
+    assert scores(spark, model, texts) == pytest.approx([*map(plain_score, texts)])
+
+
+def test_words_of_one_to_three_letters_are_learned(spark):
+    def text(seed, is_toxic):
+        own = insulting(seed, 60) if is_toxic else f"{prose(seed, 60)} qzxa aqz"
+        return re.sub(r"zork\w+", "qzx", own).replace("glümph", "qz").replace("snarvel", "q")
+
+    known = [(i, int(i % 5 == 0)) for i in range(300)]
+    docs = documents(spark, [(i, text(i, is_toxic)) for i, is_toxic in known])
+    learned = fit_toxicity(docs, labels(spark, "toxic", known))
+    marked = [f" {word} ".join(prose(i, 15) for i in range(4)) for word in ("qzx", "qz", "q")]
+    clean, *found = scores(spark, learned, [text("new", False), *marked])
+    assert clean < 0.1 < 0.5 < min(found)
+
+
+@pytest.mark.parametrize("clause", [8, 200])
+def test_a_term_deep_inside_unspaced_text_is_learned(spark, clause):
     # Made up for the test: random characters, and three that stand in for an insult.
     def unspaced(seed, is_toxic):
         dice = random.Random(seed)
         characters = [chr(0x4E00 + dice.randrange(300)) for _ in range(120)]
         for _ in range(3 * is_toxic):
             characters.insert(dice.randrange(30, 120), "龘靐齉")
-        return "".join(characters)
+        return " ".join("".join(characters[i : i + clause]) for i in range(0, 123, clause))
 
     known = [(i, int(i % 5 == 0)) for i in range(200)]
     docs = documents(spark, [(i, unspaced(i, is_toxic)) for i, is_toxic in known])
@@ -93,6 +133,13 @@ def test_a_saved_model_comes_back_unchanged(spark, model, tmp_path):
     assert ToxicityModel.load(spark, f"{tmp_path}/model") == model
 
 
+def test_of_conflicting_labels_the_higher_counts_and_one_class_gives_its_own_score(spark):
+    docs = documents(spark, [(i, prose(i, 30)) for i in range(9)])
+    conflicting = [(i, label) for i in range(9) for label in (0, 1)]
+    one_class = fit_toxicity(docs, labels(spark, "toxic", conflicting))
+    assert min(scores(spark, one_class, ["any text", None])) > 0.95
+
+
 def test_empty_tables_give_an_undecided_model(spark):
     undecided = fit_toxicity(documents(spark, []), labels(spark, "toxic", []))
     assert scores(spark, undecided, ["any text", None]) == [0.5, 0.5]
