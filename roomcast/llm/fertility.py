@@ -36,7 +36,7 @@ TOLERANCES = {
     "token_entropy": Tolerance(0.15, 0.0, has_floor=True, has_ceiling=False),
 }
 
-# For languages and scripts with too few documents to fit: wide enough for any natural text.
+# What bands start from, before any document is seen: wide enough for any natural text.
 DEFAULT_BANDS = {
     "chars_per_token": (0.3, 8.0),
     "letters_per_token": (0.25, float("inf")),
@@ -44,6 +44,11 @@ DEFAULT_BANDS = {
     "token_entropy": (0.4, float("inf")),
 }
 
+FENCE = 3.0
+PRIOR_DOCS = 10
+MIN_WORDS = 50
+MAX_REPEAT_PERCENT = 50
+
 # Entropy is stated as a share of the most that min(tokens, this many) different tokens can have.
 # Natural text levels off near here, so the share hardly depends on a text's length.
 ENTROPY_TOKENS = 512
@@ -55,7 +60,10 @@ MEASURES = """
 
 
 def measure_fertility(
-    docs: DataFrame, model_file: str, min_words: int = 50, max_repeat_percent: int = 50
+    docs: DataFrame,
+    model_file: str,
+    min_words: int = MIN_WORDS,
+    max_repeat_percent: int = MAX_REPEAT_PERCENT,
 ) -> DataFrame:
     """Add the columns of ``MEASURES`` and ``base_failed``, under a SentencePiece vocabulary.
 
@@ -85,18 +93,33 @@ def measure_fertility(
             "smallest_shingle": counts.smallest_shingle(),
         }
 
-    too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    base_failed = (F.col("n_words") < min_words) | too_repetitive
+    base_failed = _fails_base_rules(min_words, max_repeat_percent)
     return measure_texts(docs, MEASURES, measure).withColumn("base_failed", base_failed)
 
 
-def fit_bands(measured: DataFrame, fence: float = 3.0, min_docs: int = 30) -> DataFrame:
+def check_base_rules(
+    docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT
+) -> DataFrame:
+    """Add only ``n_words``, ``n_repeat_words`` and ``base_failed``, which needs no tokeniser."""
+
+    def measure(texts: list[bytes]) -> Columns:
+        counts = TextStatistics(texts)
+        return {"n_words": counts.n_words, "n_repeat_words": counts.n_repeat_words()}
+
+    counted = measure_texts(docs, "n_words BIGINT, n_repeat_words BIGINT", measure)
+    return counted.withColumn("base_failed", _fails_base_rules(min_words, max_repeat_percent))
+
+
+def fit_bands(measured: DataFrame, fence: float = FENCE, prior_docs: int = PRIOR_DOCS) -> DataFrame:
     """Bands for each script, and each language in it, from all rows that pass the base rules.
 
     A band reaches ``fence`` interquartile ranges beyond the quartiles, or as far as ``TOLERANCES``
     says if that is further. The result has ``script``, ``lang`` (null for the script as a whole)
-    and a ``low`` and ``high`` for each measure. Groups under ``min_docs`` get no row. Quartiles are
-    exact to three decimals, so that a group of any size is reduced to a small histogram.
+    and a ``low`` and ``high`` for each measure. Quartiles are exact to three decimals, so that a
+    group of any size is reduced to a small histogram.
+
+    Few documents say little about what is normal. So a band narrows smoothly from its default
+    towards its own quartiles as they grow in number, and is halfway there at ``prior_docs``.
 
     Rows of a language that share their ``smallest_shingle``, as copies and most near copies do,
     count as one document with their median measures. Otherwise a much copied text would become a
@@ -111,8 +134,9 @@ def fit_bands(measured: DataFrame, fence: float = 3.0, min_docs: int = 30) -> Da
         F.count("*").alias("n_docs"), F.grouping("lang").alias("any_lang"), *quartiles
     )
     is_named = F.col("lang").isNotNull() | (F.col("any_lang") == 1)
-    bands = [_band(name, tolerance, fence) for name, tolerance in TOLERANCES.items()]
-    return groups.filter(is_named & (F.col("n_docs") >= min_docs)).select("script", "lang", *bands)
+    doubt = prior_docs**2 / (F.pow("n_docs", 2) + prior_docs**2)
+    bands = [_band(name, tolerance, fence, doubt) for name, tolerance in TOLERANCES.items()]
+    return groups.filter(is_named).select("script", "lang", *bands)
 
 
 def apply_bands(
@@ -151,19 +175,33 @@ def apply_bands(
     )
 
 
-def judge_quality(docs: DataFrame, model_file: str) -> DataFrame:
-    """Measure a corpus once, fit its bands and apply them. All columns but ``text`` stay."""
+def judge_quality(
+    docs: DataFrame, model_file: str, fence: float = FENCE, prior_docs: int = PRIOR_DOCS
+) -> DataFrame:
+    """Measure a corpus once, fit its bands and apply them. All columns but ``text`` stay.
+
+    Every row gets a verdict, repeated or not, and null and empty texts are rejected. A row without
+    a ``lang`` is held to the bands of its script. Columns with the new names are replaced, and an
+    empty table gives no rows.
+    """
     if "lang" not in docs.columns:
         docs = docs.withColumn("lang", F.lit(None).cast("string"))
     measured = pin(measure_fertility(docs, model_file).drop("text"))
-    return apply_bands(measured, fit_bands(measured))
+    return apply_bands(measured, fit_bands(measured, fence, prior_docs))
+
+
+def _fails_base_rules(min_words: int, max_repeat_percent: int) -> Column:
+    too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    return (F.col("n_words") < min_words) | too_repetitive
 
 
-def _band(name: str, tolerance: Tolerance, fence: float) -> Column:
+def _band(name: str, tolerance: Tolerance, fence: float, doubt: Column) -> Column:
     first, median, third = (F.col(name)[i] for i in range(3))
     reach, least = fence * (third - first), tolerance.relative * median + tolerance.absolute
-    low = F.least(first - reach, median - least) if tolerance.has_floor else F.lit(0.0)
-    high = F.greatest(third + reach, median + least) if tolerance.has_ceiling else F.lit(np.inf)
+    low, high = F.least(first - reach, median - least), F.greatest(third + reach, median + least)
+    low, high = (own + doubt * (wide - own) for own, wide in zip((low, high), DEFAULT_BANDS[name]))
+    low = low if tolerance.has_floor else F.lit(0.0)
+    high = high if tolerance.has_ceiling else F.lit(np.inf)
     return F.struct(low.alias("low"), high.alias("high")).alias(name)
 
 

@@ -2,10 +2,12 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from roomcast.llm import fertility
 from roomcast.llm.fertility import ENTROPY_TOKENS, fit_bands, judge_quality, measure_fertility
 from roomcast.llm.frames import read_vocabulary
 from tests.llm.corpus import PIECE_MODEL, awkward_rows, bag, documents, prose, words
@@ -30,7 +32,8 @@ def test_base_counts_match_plain_python_on_awkward_rows(spark):
     rows = awkward_rows() + list(enumerate(texts))
     judged = judge_quality(documents(spark, rows, clashing=True), PIECE_MODEL)
     assert bag(judged, "doc_id", *BASE) == Counter((i, *base_counts(text)) for i, text in rows)
-    assert bag(judged, "base_failed", "kept").keys() == {(True, False), (False, True)}
+    # Of the texts that pass the base rules, only the string of letters and numbers leaves a band.
+    assert bag(judged.filter("base_failed = kept"), "doc_id", "kept") == {(2, False): 1}
 
 
 def test_fertility_matches_the_library(spark):
@@ -94,5 +97,35 @@ def test_copies_of_a_clean_text_leave_the_bands_as_they_are(spark):
     assert len(expected) == 2 and bands(rows + rows[:1] * 90) == expected
 
 
+def test_bands_and_verdicts_equal_a_plain_computation_for_languages_of_any_size(spark):
+    accents = str.maketrans("aeiou", "ąęîőů")
+    rows = [("plain", prose(i, 150)) for i in range(200)]
+    rows += [(f"of {n}", prose(i, 150).translate(accents)) for n in (1, 4, 29) for i in range(n)]
+    # A deliberately spoiled text, made up for the test.
+    rows.append(("plain", " | ".join(prose("menu", 150).split())))
+    judged = judge_quality(spark.createDataFrame(rows, ["lang", "text"]), PIECE_MODEL)
+    fitted = {row.lang: row for row in fit_bands(judged).collect()}
+
+    for lang, own in judged.toPandas().groupby("lang"):
+        is_inside, trust = ~own.base_failed, len(own) ** 2 / (len(own) ** 2 + 100)
+        for name, tolerance in fertility.TOLERANCES.items():
+            first, median, third = np.percentile(own[name].round(3), [25, 50, 75])
+            reach, least = 3 * (third - first), tolerance.relative * median + tolerance.absolute
+            band = min(first - reach, median - least), max(third + reach, median + least)
+            band = trust * np.array(band) + (1 - trust) * np.array(fertility.DEFAULT_BANDS[name])
+            band = np.where([tolerance.has_floor, tolerance.has_ceiling], band, [0, np.inf])
+            assert tuple(fitted[lang][name]) == pytest.approx(band, abs=0.005)
+            is_inside &= own[name].between(*band)
+        assert (own.kept == is_inside).all() and (~own.kept).sum() == (lang == "plain")
+
+
+def test_a_band_includes_its_edges_and_of_equal_scripts_the_first_counts(spark):
+    measured = measure_fertility(documents(spark, [(1, "ab жз")]), PIECE_MODEL, min_words=1)
+    measured = measured.withColumn("lang", F.lit("mixed"))
+    (row,), no_bands = measured.collect(), fit_bands(measured.limit(0))
+    points = {name: (row[name], row[name]) for name in fertility.TOLERANCES}
+    assert row.script == "latin" and fertility.apply_bands(measured, no_bands, points).first().kept
+
+
 def test_an_empty_table_gives_no_verdicts(spark):
     assert judge_quality(documents(spark, []), PIECE_MODEL).collect() == []
