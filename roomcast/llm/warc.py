@@ -27,8 +27,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roomcast.execution import for_hot_keys, pin
-from roomcast.llm.frames import prepare
+from roomcast.llm.frames import prepare, task_count
 from roomcast.llm.warc_format import Chunk, RecordWriter, base32, field_name, read_chunks
+from roomcast.sources.landing import list_files
 from roomcast.sources.storage import Folder
 
 CHUNK_BYTES = 2**16
@@ -40,7 +41,9 @@ CHUNKS = """
     file STRING, record_no BIGINT, record_id STRING, chunk_no BIGINT, is_last BOOLEAN,
     chunk BINARY, bytes_so_far BIGINT, digest_so_far STRING,
     headers MAP<STRING, STRING>, http_headers STRING"""
+_ARCHIVE_NAME = r"\.warc(\.gz)?\z"
 _BATCH_BYTES = 2**22
+_TASK_BYTES = 2**27
 # The chunk number of the row that brings a record's headers ahead of its payload.
 _HEAD = -1
 
@@ -116,10 +119,15 @@ def read_warc_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_
         if rows:
             yield pa.record_batch(list(zip(*rows)), layout)
 
-    # Spark deals the files out by size. It opens none, since their content is not selected.
-    options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": "true"}
-    files = prepare(spark).read.format("binaryFile").options(**options).load(folder)
-    return files.select("path").mapInArrow(read, CHUNKS)
+    root = Folder(prepare(spark), folder)
+    if not root.exists(""):
+        raise FileNotFoundError(root.uri)
+    # Tasks list the folder, since Spark's own listing hides names that start with "_" or ".".
+    files = pin(list_files(spark, folder, "").filter(F.col("object_path").rlike(_ARCHIVE_NAME)))
+    n_files, size = files.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    n_tasks = max(1, min(n_files, max(size // _TASK_BYTES, task_count(files))))
+    paths = files.select(F.concat(F.lit(f"{root.uri}/"), "object_path").alias("path"))
+    return paths.repartitionByRange(n_tasks, "path").mapInArrow(read, CHUNKS)
 
 
 def summarize_records(chunks: DataFrame) -> DataFrame:

@@ -115,7 +115,9 @@ def _read_head(stream: BinaryIO, limit: int) -> bytes:
     while line := stream.readline(limit - len(head)):
         head += line
         if line in (b"\r\n", b"\n"):
-            break
+            return bytes(head)
+    if len(head) >= MAX_HEADER_BYTES:
+        raise ValueError(f"a header does not end within {MAX_HEADER_BYTES} bytes")
     return bytes(head)
 
 

@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from roomcast.execution import pin
-from roomcast.llm import warc
+from roomcast.llm import warc, warc_format
 from roomcast.llm.warc import read_warc_chunks, summarize_records, write_warc, write_warc_chunks
 from roomcast.llm.warc_format import RecordWriter, read_chunks
 from tests.llm.corpus import CLASHING, bag, prose
@@ -158,6 +158,25 @@ def test_a_huge_record_passes_both_ways_in_little_memory(tmp_path):
     assert peak < 2**21 and (last.chunk_no, last.digest) == (999, sha1(block * n_blocks))
 
 
+def test_archives_are_read_whatever_their_names_begin_with(spark, tmp_path):
+    names = "a.warc.gz", "_b.warc.gz", ".c.warc", "_folder/d.warc"
+    for name in (*names, "other.txt"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(b"WARC/1.1\r\nContent-Length: 5\r\n\r\nwhole\r\n\r\n")
+    read = bag(read_warc_chunks(spark, str(tmp_path)), "file", "chunk")
+    assert read == Counter((f"file:{tmp_path}/{name}", b"whole") for name in names)
+    with pytest.raises(FileNotFoundError):
+        read_warc_chunks(spark, f"{tmp_path}/absent")
+
+
+@pytest.mark.parametrize("start", [b"", b"Content-Type: application/http\r\n\r\n"])
+def test_an_oversized_header_is_refused_and_not_taken_for_payload(monkeypatch, start):
+    monkeypatch.setattr(warc_format, "MAX_HEADER_BYTES", 100)
+    content = b"WARC/1.1\r\nContent-Length: 150\r\n" + start + b"Long: " + b"x" * 300
+    with pytest.raises(ValueError, match="header does not end"):
+        list(read_chunks(io.BytesIO(content), 64))
+
+
 def test_plain_archives_with_folded_headers_are_read():
     record = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: a\r\n b\r\nContent-Length: 2\r\n\r\nhi"
     chunks = read_chunks(io.BytesIO((record + b"\r\n\r\n") * 2), 10)
