@@ -9,11 +9,17 @@ Lists are never expanded into all their pairs. In each wave a few pivots of a li
 of other classes, and then leave it. A list is closed once its members are one class or provably
 cannot be linked, and waves go on until all are closed. So a group of near copies costs about one
 comparison per member, and no candidate is cut off.
+
+Lists that outlast the first wave hold texts that are alike, but perhaps not quite enough. For them
+the sketch is widened to every hash value, and they are compared tile by tile, with each set sent
+once to a tile. Only the pairs that then join two classes are verified on their texts.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -25,7 +31,7 @@ from pyspark.sql import functions as F
 
 from roomcast.execution import for_hot_keys, pin
 from roomcast.llm.arrays import Ragged, joint_codes, ranges, slices, sorted_set
-from roomcast.llm.components import connected_components
+from roomcast.llm.components import connected_components, unite
 from roomcast.llm.decisions import drop_rows, join_decisions
 from roomcast.llm.frames import (
     SLICE_BYTES,
@@ -33,14 +39,18 @@ from roomcast.llm.frames import (
     as_list,
     measure_texts,
     row_key,
+    task_count,
     text_bytes,
     unused_name,
 )
 from roomcast.llm.words import Words, lower_words
+from roomcast.operators.ordered import greatest_per_key
 
 # Pivots per list in the second wave and in all later ones. The first wave has one.
 FEW_PIVOTS = 100
 MANY_PIVOTS = 1000
+# Either side of a tile holds about so many hash values.
+TILE_VALUES = 500_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,7 +93,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Words are split at ASCII white space, with A-Z lower-cased. A text shorter than a shingle is one
     shingle, and a null or wordless text is linked with nothing. ``component_id`` is the smallest id
     that links reach, and ``kept`` says that it is the row's own. Each row is a document, whether or
-    not its id is repeated. A null id loses to any other. Further columns are ignored.
+    not its id is repeated. A null id loses to any other. Further columns are ignored, and an empty
+    table gives no rows.
     """
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     return _classify(docs, similarity).select("doc_id", "n_shingles", "component_id", kept)
@@ -92,7 +103,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each class with all its columns: that with the smallest id, and that once.
 
-    Null and wordless texts belong to no class, so they all stay.
+    Null and wordless texts belong to no class, so they all stay. An empty table stays empty.
     """
     rows = _classify(docs, similarity).filter("n_shingles > 0")
     fates = rows.groupBy("row_key", "first_key").count()
@@ -150,24 +161,28 @@ def _link(suspects: DataFrame, keyed_texts: DataFrame, similarity: Similarity) -
     texts = join_decisions(keyed_texts, wanted, F.col("row_key"), "inner")
     texts = pin(texts.select("node", "text").dropDuplicates(["node"]))
 
-    def wave(lists: DataFrame, roots: DataFrame, n_pivots: int) -> tuple[DataFrame, DataFrame]:
+    def wave(
+        lists: DataFrame, roots: DataFrame, n_pivots: int, sift: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
         pivots = pin(_pivots(lists, n_pivots))
-        likely = _estimate(_overlaps(pivots, lists, similarity), suspects, similarity)
+        likely = sift(_overlaps(pivots, lists, similarity))
         roots = connected_components(pin(_verify(likely, texts, similarity)).union(roots))
         rest = lists.join(pivots, ["value", "node"], "left_anti").drop("root")
         return pin(_open_lists(_with_roots(rest, roots), similarity)), roots
 
     lists = pin(_sketch_lists(suspects, similarity))
-    lists, roots = wave(lists, lists.select("node", "root").limit(0), 1)
-    if not lists.isEmpty():
-        # Only members of open lists meet again, so no later wave moves the others' texts.
-        members = pin(lists.select("node").distinct())
-        suspects, texts = pin(_among(suspects, members)), pin(_among(texts, members))
-        refined = _refined_lists(texts, similarity)
-        lists = pin(_open_lists(pin(_with_roots(refined, roots)), similarity))
-    n_pivots = FEW_PIVOTS
+    by_sketch = partial(_estimate, sketches=suspects, similarity=similarity)
+    lists, roots = wave(lists, lists.select("node", "root").limit(0), 1, by_sketch)
+    if lists.isEmpty():
+        return roots
+
+    # Only members of open lists meet again, so no later wave moves the others' texts.
+    texts = pin(_among(texts, pin(lists.select("node").distinct())))
+    sets, n_pivots = pin(_hash_sets(texts, similarity)), FEW_PIVOTS
+    lists = pin(_open_lists(pin(_with_roots(_refined_lists(sets, similarity), roots)), similarity))
     while not lists.isEmpty():
-        (lists, roots), n_pivots = wave(lists, roots, n_pivots), MANY_PIVOTS
+        in_tiles = partial(_compare_in_tiles, lists=lists, sets=sets, similarity=similarity)
+        (lists, roots), n_pivots = wave(lists, roots, n_pivots, in_tiles), MANY_PIVOTS
     return roots
 
 
@@ -192,19 +207,21 @@ def _sketch_lists(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     return rare.withColumns({"reach": F.col("n_shingles"), "root": F.col("node")}).drop("rarity")
 
 
-def _refined_lists(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _hash_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def measure(batch: list[bytes]) -> Columns:
+        sets = [sorted_set(own) for own in _shingle_hashes(batch, similarity.shingle_words)]
+        return {"n_shingles": [len(own) for own in sets], "hashes": sets}
+
+    return measure_texts(texts, "n_shingles BIGINT, hashes ARRAY<BIGINT>", measure).drop("text")
+
+
+def _refined_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The same lists with every hash value retained, where a value's rarity is an exact ``reach``.
 
     Sketches cannot tell near copies from documents that share a little too little, say one long
     passage. These would all have to meet each other, but here they drop out of the long lists.
     """
-
-    def measure(batch: list[bytes]) -> Columns:
-        sets = [sorted_set(own) for own in _shingle_hashes(batch, similarity.shingle_words)]
-        return {"n_shingles": [len(own) for own in sets], "hashes": sets}
-
-    sets = measure_texts(texts, "n_shingles BIGINT, hashes ARRAY<BIGINT>", measure)
-    postings = _postings(pin(sets.drop("text")), "hashes").withColumnRenamed("rarity", "reach")
+    postings = _postings(sets, "hashes").withColumnRenamed("rarity", "reach")
     return postings.filter(similarity.reaches(F.col("reach"), F.col("n_shingles")))
 
 
@@ -222,33 +239,80 @@ def _postings(nodes: DataFrame, values: str) -> DataFrame:
 
 
 def _pivots(lists: DataFrame, n_pivots: int) -> DataFrame:
-    """A list's most central members; or all outside its largest class, if that finishes it."""
+    """The most central member of each of ``n_pivots`` random parts of a list; or all members
+    outside its largest class, if those are as few, since that finishes the list."""
+    part = F.pmod(F.xxhash64("node"), F.lit(n_pivots))
+    members = lists.withColumn("part", part)
     if n_pivots > 1:
         totals = F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("n")
         sizes = lists.groupBy("value", "root").count().groupBy("value").agg(*totals)
         settled = sizes.filter(F.col("n") - F.col("largest.count") <= n_pivots)
-        lists = lists.join(settled.select("value", "largest.root"), ["value", "root"], "left_anti")
-    order = Window.partitionBy("value").orderBy(F.desc("centrality"), "node")
-    return lists.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= n_pivots)
+        members = lists.join(for_hot_keys(settled, "value"), "value", "left")
+        part = F.when(F.isnull("largest"), part).otherwise(F.col("node")).alias("part")
+        members = members.filter(~F.col("root").eqNullSafe(F.col("largest.root")))
+        members = members.select(*lists.columns, part)
+    return greatest_per_key(members, ["value", "part"], ["centrality", -F.col("node")])
 
 
 def _overlaps(pivots: DataFrame, lists: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs ``a < b`` of a pivot and a member of its list that might join two classes."""
+    """Each pivot ``a`` and member ``b`` that might join two classes, with one list of both."""
     reach = F.least("pivot.reach", "member.reach")
     union = F.col("pivot.n_shingles") + F.col("member.n_shingles") - reach
     is_open = (F.col("pivot.root") != F.col("member.root")) & similarity.reaches(reach, union)
     met = pivots.alias("pivot").join(lists.alias("member"), "value").filter(is_open)
-    ends = "pivot.node", "member.node"
-    return met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    return met.groupBy("pivot.node", "member.node").agg(F.min("value")).toDF("a", "b", "value")
 
 
-def _estimate(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def _estimate(overlaps: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    pairs = overlaps.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
     union = F.slice(F.sort_array(F.array_union("of_a", "of_b")), 1, similarity.sketch_size)
     in_both = F.array_intersect(union, F.array_intersect("of_a", "of_b"))
     likely = similarity.may_reach(F.size(in_both), F.size(union))
     return _with_both(pairs, sketches.select("node", "sketch")).filter(likely).select("a", "b")
 
 
+def _compare_in_tiles(
+    overlaps: DataFrame, lists: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Enough of the pairs whose hash sets reach the threshold to connect all of them.
+
+    A list is cut into parts of bounded size, and a tile is two parts. Small tiles share a task.
+    """
+
+    def compare(pairs: pa.Table, held: pa.Table) -> pa.Table:
+        held = held.sort_by("node")
+        nodes, hashes = held["node"].to_numpy(), held["hashes"].combine_chunks()
+        codes = hashes.flatten().dictionary_encode()
+        own = Ragged.from_lengths(codes.indices.to_numpy(), hashes.value_lengths().to_numpy())
+        pairs = pairs.group_by("a", use_threads=False).aggregate([("b", "list")])
+        roots, is_marked = np.arange(len(nodes)), np.zeros(len(codes.dictionary), bool)
+        links = [np.zeros((2, 0), np.int64)]
+        for pivot, members in zip(np.searchsorted(nodes, pairs["a"]), pairs["b_list"]):
+            members = np.searchsorted(nodes, members.values)
+            members = members[roots[members] != roots[pivot]]
+            marks, others = own.take(np.array([pivot])).values, own.take(members)
+            is_marked[marks] = True
+            shared = others.sums(is_marked[others.values])
+            is_marked[marks] = False
+            linked = members[similarity.reaches(shared, len(marks) + others.lengths - shared)]
+            linked = linked[np.unique(roots[linked], return_index=True)[1]]
+            links.append(np.array([np.full(len(linked), pivot), linked]))
+            unite(roots, *links[-1])
+        return pa.table(list(nodes[np.hstack(links)]), ["a", "b"])
+
+    n_parts = F.ceil(F.sum("n_shingles") / TILE_VALUES).alias("n_parts")
+    sized = overlaps.join(for_hot_keys(lists.groupBy("value").agg(n_parts), "value"), "value")
+    tile = F.xxhash64("value", *(F.pmod(F.xxhash64(end), "n_parts") for end in ("a", "b")))
+    pairs = pin(sized.select("a", "b", tile.alias("tile")))
+
+    ends = pairs.select("tile", F.explode(F.array("a", "b")).alias("node")).distinct()
+    (n_values,) = ends.join(sets, "node").agg(F.zeroifnull(F.sum("n_shingles"))).first()
+    task = F.pmod("tile", F.lit(max(n_values // TILE_VALUES, task_count(pairs)))).alias("task")
+    needed = pin(ends.select(task, "node").distinct()).join(sets, "node").groupBy("task")
+    by_task = pairs.select(task, "a", "b").groupBy("task")
+    return by_task.cogroup(needed).applyInArrow(compare, "a BIGINT, b BIGINT")
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare full sets of the words themselves, so that no hash collision can make a link."""
 

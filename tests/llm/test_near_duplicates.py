@@ -58,14 +58,31 @@ def test_waves_go_on_until_every_list_is_closed(spark, monkeypatch):
     assert bag(classes, *classes.columns) == brute_force(rows, 1, Fraction(7, 10))
 
 
-def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch):
-    verify, compared = near_duplicates._verify, []
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each wave has verified on their texts."""
+    verify, counts = near_duplicates._verify, []
 
     def counting(pairs, *rest):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)
+    return counts
+
+
+def test_templated_texts_under_the_threshold_cost_few_comparisons(spark, compared, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_VALUES", 20_000)
+    dice, stock = random.Random(3), [prose(f"stock {i}", 25) for i in range(16)]
+    rows = [(i, " ".join(dice.sample(stock, 10))) for i in range(400)]
+    classes = near_duplicate_classes(documents(spark, rows))
+    expected = brute_force(rows)
+    assert bag(classes, *classes.columns) == expected and not all(row[3] for row in expected)
+    # The first wave has one pivot for each list, and the later ones verify nothing but links.
+    assert compared[0] < 8 * len(rows) and 0 < sum(compared[1:]) < len(rows)
+
+
+def test_a_large_group_costs_about_one_comparison_per_member(spark, compared):
     rows = [(i, f"{prose('group', 120)} {i}") for i in range(1500)]
     rows += [(i, f"{prose('passage', 90)} {prose(i, 40)}") for i in range(1500, 3000)]
     classes = near_duplicate_classes(documents(spark, rows))
