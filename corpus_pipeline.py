@@ -3,6 +3,8 @@
 Each stage takes what the one before kept, and all but the last return the columns they were given.
 Null and empty texts go in the first stage, and pass unchanged through any other. A row that is
 repeated survives once from the third stage on. Null ids, languages and sources remove nothing.
+Every stage reads texts whole, however long, and gives no rows for an empty table. Further columns
+pass through under any name, unless the last stage adds one of that name.
 """
 
 from contextlib import ExitStack
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from roomcast.execution import pin, spread
 from roomcast.llm.decisions import drop_rows
 from roomcast.llm.decontamination import drop_contaminated
-from roomcast.llm.fertility import judge_quality
+from roomcast.llm.fertility import check_base_rules, judge_quality
 from roomcast.llm.frames import row_key
 from roomcast.llm.line_dedup import dedupe_lines
 from roomcast.llm.near_duplicates import drop_near_duplicates
@@ -29,13 +31,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that three documents share in the last of them only."""
+    """Leave each line that three documents share in the last of them only.
+
+    That guts the other copies of a document. So one that has lost lines goes altogether if what is
+    left of it fails the base rules.
+    """
     deduped = dedupe_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    row = F.col("row").withField("text", F.col("text"))
+    row, is_changed = F.col("row").withField("text", F.col("text")), F.col("n_dropped") > 0
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(row["n_chars"])
+        n_chars = F.when(is_changed, F.length("text")).otherwise(row["n_chars"])
         row = row.withField("n_chars", n_chars)
-    return deduped.select(row.alias("row")).select("row.*")
+    remains = F.when(is_changed, F.col("text")).alias("text")
+    judged = check_base_rules(deduped.select(row.alias("row"), "n_dropped", remains))
+    return judged.filter(~is_changed | ~F.col("base_failed")).select("row.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
