@@ -20,7 +20,7 @@ def contamination(
 
     A word is hit if it lies inside any match of any item's window. Null and empty texts have no
     words, repeated rows each get their result, and a repeated item counts once. An item with a null
-    id hits words like any other, but is not listed.
+    id hits words like any other, but is not listed. An empty index gives no rows.
     """
     earlier = Window.partitionBy(_ROW).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     new_words = F.col("end") - F.greatest("start", F.max("end").over(earlier))
@@ -39,7 +39,10 @@ def contamination(
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """The rows in which no window of any item occurs, with all their columns."""
+    """The rows in which no window of any item occurs, with all their columns.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty table stays empty.
+    """
     matches = temporary_index(docs).search(items, window, slop)
     return drop_rows(docs, pin(matches.select("row_key").distinct()), row_key())
 

@@ -158,7 +158,7 @@ class LineIndex:
 
 
 def dedupe_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
-    """Index a corpus and apply ``LineIndex.dedupe`` to it."""
+    """Index a corpus and apply ``LineIndex.dedupe`` to it. An empty table gives no rows."""
     return LineIndex.build(docs, min_chars, min_docs).dedupe(docs)
 
 

@@ -44,7 +44,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     Null and empty texts have no pieces, and every row is encoded, repeated or not. ``round_trip``
     says whether decoding gives the text back. It does not where the model's normaliser changes the
     text, or for a literal U+2581, which SentencePiece takes as a space. Columns with the new names
-    are replaced.
+    are replaced, and an empty table gives no rows.
     """
     model = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_file))
 

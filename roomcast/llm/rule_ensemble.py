@@ -128,7 +128,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """Add the statistics and ``score`` (0 to 1), replacing any columns of those names.
 
-    Every row is scored on its text alone, repeated or not, and a null text like an empty one.
+    Every row is scored on its text alone, repeated or not, and a null text like an empty one. An
+    empty table gives no rows.
     """
     return text_statistics(docs).withColumn("score", model.score())
 

@@ -40,7 +40,7 @@ def count_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
 
     No begin or end token is added, and a special token's string inside a text counts as one token.
     Null and empty texts count zero, every row is counted, repeated or not, and columns with the new
-    names are replaced.
+    names are replaced. An empty table gives no rows.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_file))
 

@@ -43,6 +43,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, new_scratch)
     assert spark.read.parquet(f"{folder}/documents.parquet").count() == len(rows)
 
 
+def test_of_three_near_copies_one_stays_whole_and_no_stump_is_left(spark, folder):
+    rows = [(i, f"{prose('copied', 200)}\nsigned by writer {i}") for i in range(3)]
+    kept = corpus_pipeline.line_dedup(spark, documents(spark, rows), folder)
+    assert bag(kept, "doc_id", "text") == {rows[-1]: 1}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 @pytest.mark.parametrize("rows", [awkward_rows(), []], ids=["awkward", "empty"])
 def test_each_stage_takes_awkward_rows_and_empty_tables(spark, folder, name, stage, rows):

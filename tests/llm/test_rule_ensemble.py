@@ -1,7 +1,10 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from roomcast.llm import rule_ensemble
 from roomcast.llm.logistic import sigmoid
 from roomcast.llm.rule_ensemble import (
     STATISTICS,
@@ -9,8 +12,10 @@ from roomcast.llm.rule_ensemble import (
     fit_quality,
     fit_rules,
     score_quality,
+    text_statistics,
 )
-from tests.llm.corpus import awkward_rows, documents, labels, prose
+from tests.llm.corpus import awkward_rows, documents, labels, prose, words
+from tests.llm.test_fertility import base_counts
 
 
 def boxes(seed):
@@ -33,6 +38,40 @@ def test_compiled_rules_learn_conjunctions_and_run_without_python(spark, capsys)
     assert "Python" not in capsys.readouterr().out
 
 
+def test_statistics_equal_plain_python(spark):
+    rows = [*awkward_rows(), (1, "Buy NOW! Buy NOW! Buy NOW?\n#1, 50% off; é\n#1, 50% off; é\n\n")]
+    for row in text_statistics(documents(spark, rows)).collect():
+        text = row.text or ""
+        n_words, n_chars, n_symbols, n_dup_lines, n_repeat_words, _ = base_counts(text)
+        n_lines = sum(bool(words(line)) for line in text.split("\n"))
+        classes = "[A-Z]", "[0-9]", "[.,;:]", "[!?]", "[^\x00-\x7f]"
+        ratios = [
+            (n_words, 1),
+            (n_chars, n_words),
+            (n_words, n_lines),
+            (len(set(words(text))), n_words),
+            (n_repeat_words, n_words),
+            (n_dup_lines, n_lines),
+            (n_symbols, n_chars),
+            *((len(re.findall(each, text)), n_chars) for each in classes),
+        ]
+        assert [row[name] for name in STATISTICS] == [part / (whole or 1) for part, whole in ratios]
+
+
+def test_a_split_is_the_best_of_all_that_leave_two_rows_on_each_side():
+    dice = np.random.default_rng(2)
+    values, residuals = dice.integers(0, 12, 40).astype(float), dice.normal(size=40)
+
+    def gain(threshold):
+        sides = residuals[values <= threshold], residuals[values > threshold]
+        drop = residuals.var() * 40 - sum(side.var() * len(side) for side in sides)
+        return drop if min(map(len, sides)) >= 2 else 0
+
+    distinct = np.unique(values)
+    best = max((distinct[1:] + distinct[:-1]) / 2, key=gain)
+    assert rule_ensemble._best_split(values, residuals) == pytest.approx((gain(best), best))
+
+
 def test_saved_rules_come_back_unchanged_even_if_there_are_none(spark, tmp_path):
     for name, model in {"fitted": fit_rules(*boxes(0)), "bare": RuleEnsemble(0.0, ())}.items():
         model.save(spark, f"{tmp_path}/{name}")
@@ -57,7 +96,7 @@ def test_junk_is_learned_from_a_bounded_sample_and_awkward_rows_are_scored(spark
     assert {row[name] for row in blank for name in STATISTICS} == {0.0}
 
 
-@pytest.mark.parametrize("known, expected", [([], 0.5), ([(1, 1), (2, 1)], 1.0)])
+@pytest.mark.parametrize("known, expected", [([], 0.5), ([(1, 1), (2, 0), (2, 1)], 1.0)])
 def test_without_two_classes_the_score_is_constant(spark, known, expected):
     docs = documents(spark, [(1, "a b"), (2, "c")])
     model = fit_quality(docs, labels(spark, "quality", known))
