@@ -75,7 +75,7 @@ def mine_collocations(
 
 
 def _settled(corpus: PhraseCounter, top: int, absorbing_percent: int) -> DataFrame:
-    """All surviving phrases that score as high as their language's ``top``-th."""
+    """The surviving phrases down to their language's ``top``-th score, and a few below it."""
     pairs = pin(corpus.pairs().withColumn("bound", _scaled("a", "a", "l", "a")))
     known, frontier, triples = KeySieve.of(pairs), pairs, None
     wave = contenders = pin(_reaching(pairs, "bound", _floors(pairs, "bound", FIRST_WAVE * top)))
@@ -188,14 +188,16 @@ def _unabsorbed(pairs: DataFrame, triples: DataFrame, percent: int) -> DataFrame
 
 
 def _floors(phrases: DataFrame, column: str, place: int) -> DataFrame:
-    """The ``place``-th highest value of each language that has so many.
+    """A floor just under the ``place``-th highest value of each language that has so many.
 
-    It is read off a histogram, which has ``SCALE + 1`` rows for a language at most.
+    Values are cut to their six leading bits, so a language's histogram has some 500 rows at most.
     """
-    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc(column)))
-    histogram = phrases.groupBy("lang", column).count().withColumn("so_far", so_far)
-    enough = histogram.filter(F.col("so_far") >= place)
-    return broadcast_if_small(pin(enough.groupBy("lang").agg(F.max(column).alias("floor"))))
+    step = F.pow(2, F.greatest(F.length(F.bin(column)) - 6, F.lit(0))).cast("bigint")
+    cut = (F.col(column) - F.col(column) % step).alias("floor")
+    histogram = phrases.groupBy("lang", cut).count()
+    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("floor")))
+    enough = histogram.withColumn("so_far", so_far).filter(F.col("so_far") >= place)
+    return broadcast_if_small(pin(enough.groupBy("lang").agg(F.max("floor").alias("floor"))))
 
 
 def _reaching(phrases: DataFrame, column: str, floors: DataFrame) -> DataFrame:

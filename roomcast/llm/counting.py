@@ -11,17 +11,17 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import repeat
+from itertools import pairwise, repeat
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomcast.llm.arrays import Ragged
-from roomcast.llm.frames import Columns, as_list, broadcast_bytes, map_texts, task_count
+from roomcast.llm.frames import as_list, broadcast_bytes, map_texts, task_count
 
 Key = TypeVar("Key", np.ndarray, Column)
 Runs = Iterator[tuple[list[bytes], pa.RecordBatch]]
@@ -30,6 +30,7 @@ Runs = Iterator[tuple[list[bytes], pa.RecordBatch]]
 SPARK_SEED = 42
 # A task holds about so many counts at a time, on either side of the shuffle.
 COUNTS_AT_ONCE = 1_000_000
+BLOCKS = "bucket BIGINT, size BIGINT, block BINARY"
 
 _ROTATION = 23
 _KEYS_PER_SLOT = 4
@@ -50,6 +51,13 @@ def extended(sequence: Key, word: Key) -> Key:
     return (sequence << _ROTATION | sequence >> 64 - _ROTATION) ^ word
 
 
+def bucket_of(key: Key, n_buckets: int) -> Key:
+    """Which of some equal ranges a key lies in."""
+    if isinstance(key, Column):
+        return F.shiftright(F.shiftrightunsigned(key, 32) * n_buckets, 32)
+    return ((key >> 32) * n_buckets >> 32).view(np.int64)
+
+
 @dataclass(frozen=True)
 class KeySieve:
     """A Bloom filter. It passes all its keys, and the fuller it is, the more others."""
@@ -60,7 +68,7 @@ class KeySieve:
     def of(cls, table: DataFrame) -> KeySieve:
         """A sieve for the column ``key``, which never outgrows the broadcast limit."""
         n_slots = max(1, min(table.count() // _KEYS_PER_SLOT, broadcast_bytes(table) // 8))
-        slot = F.shiftright(F.shiftrightunsigned("key", 32) * n_slots, 32).alias("slot")
+        slot = bucket_of(F.col("key"), n_slots).alias("slot")
         bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in _BIT_SHIFTS)
         filled = table.groupBy(slot).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
         slots = np.zeros(n_slots, np.int64)
@@ -69,7 +77,7 @@ class KeySieve:
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         bits = reduce(np.bitwise_or, (np.uint64(1) << (keys >> n & 63) for n in _BIT_SHIFTS))
-        return self.slots[((keys >> 32) * len(self.slots) >> 32).view(np.int64)] & bits == bits
+        return self.slots[bucket_of(keys, len(self.slots))] & bits == bits
 
 
 def count_spellings(
@@ -112,52 +120,55 @@ def count_tuples(
     """
     n_buckets = max(math.ceil(most_found / COUNTS_AT_ONCE), 2 * task_count(docs))
 
-    def send(runs: Runs) -> Iterator[Columns]:
+    def send(runs: Runs) -> Iterator[pa.RecordBatch]:
         held: list[Sequence[np.ndarray]] = []
         for run in runs:
-            held += find(*run)
+            held += (found for found in find(*run) if len(found[0]))
             if sum(len(found[0]) for found in held) > COUNTS_AT_ONCE:
-                yield from _blocks(names, held, n_buckets)
+                yield from _counted_blocks(held, n_buckets)
                 held = []
         if held:
-            yield from _blocks(names, held, n_buckets)
+            yield from _counted_blocks(held, n_buckets)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
         for batch in batches:
-            keys = {name: _unpacked(batch[name]) for name in names}
-            held.append(pa.table(keys | {"n": batch["n"].flatten().cast(pa.int64())}))
+            held.append(pa.table(list(unpacked(batch["block"], len(names) + 1)), [*names, "n"]))
             if sum(map(len, held[1:])) > COUNTS_AT_ONCE:
                 held = [_added(held)]
         totals = _added(held)
         yield from totals.filter(totals["n"].to_numpy() >= min_count).to_batches()
 
-    packed = ", ".join(f"{name} BINARY" for name in names)
-    blocks = map_texts(docs, carried, f"bucket BIGINT, {packed}, n ARRAY<INT>", send)
     counted = ", ".join(f"{name} BIGINT" for name in (*names, "n"))
-    return blocks.groupBy("bucket").applyInArrow(receive, counted)
+    return map_texts(docs, carried, BLOCKS, send).groupBy("bucket").applyInArrow(receive, counted)
+
+
+def packed_blocks(buckets: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of ``BLOCKS``: one for each run of equal buckets, with its 64-bit columns compressed."""
+    if len(buckets):
+        offsets, compress = _run_starts(buckets), zstandard.ZstdCompressor(level=1).compress
+        entries = np.array([column.view(np.int64) for column in columns])
+        blocks = [compress(entries[:, start:end].tobytes()) for start, end in pairwise(offsets)]
+        sizes = {"bucket": buckets[offsets[:-1]], "size": np.diff(offsets)}
+        yield pa.record_batch(sizes | {"block": pa.array(blocks, pa.binary())})
 
 
-def _blocks(
-    names: Sequence[str], found: list[Sequence[np.ndarray]], n_buckets: int
-) -> Iterator[Columns]:
-    """One row for each bucket. In it equal first keys lie together, and so compress well."""
+def unpacked(blocks: pa.BinaryArray, n_columns: int) -> np.ndarray:
+    """The columns of some ``packed_blocks``, laid end to end."""
+    entries = map(zstandard.ZstdDecompressor().decompress, blocks.to_pylist())
+    return np.hstack([np.frombuffer(own, np.int64).reshape(n_columns, -1) for own in entries])
+
+
+def _counted_blocks(found: list[Sequence[np.ndarray]], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """Within a bucket equal tuples meet, and equal first keys lie together and so compress well."""
     columns = [np.concatenate(parts) for parts in zip(*found)]
     keys = reduce(extended, columns)
-    if not len(keys):
-        return
-    buckets = (keys >> 32) * n_buckets >> 32
+    buckets = bucket_of(keys, n_buckets)
     within = (columns[0] << 32 | keys & 0xFFFFFFFF) // n_buckets
-    order = np.argsort(buckets * ((2**64 - 1) // n_buckets) + within)
+    order = np.argsort(buckets.view(np.uint64) * ((2**64 - 1) // n_buckets) + within)
     distinct = _run_starts(*(column[order] for column in columns))
-    counts, order = np.diff(distinct).astype(np.int32), order[distinct[:-1]]
-    offsets = _run_starts(buckets[order])
-    packed = (Ragged(column[order], offsets).to_binary() for column in columns)
-    yield {
-        "bucket": buckets[order[offsets[:-1]]].view(np.int64),
-        **dict(zip(names, packed)),
-        "n": Ragged(counts, offsets).to_lists(),
-    }
+    firsts = order[distinct[:-1]]
+    return packed_blocks(buckets[firsts], *(own[firsts] for own in columns), np.diff(distinct))
 
 
 def _run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -166,10 +177,6 @@ def _run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], changes, [True]]))
 
 
-def _unpacked(blocks: pa.BinaryArray) -> np.ndarray:
-    return np.frombuffer(b"".join(as_list(blocks)), np.int64)
-
-
 def _added(tables: Iterable[pa.Table]) -> pa.Table:
     counts = pa.concat_tables(tables)
     groups = counts.group_by(counts.column_names[:-1], use_threads=False)

@@ -20,7 +20,6 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = "8m"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A task works on this much text at a time, so its memory follows the longest text and not the
 # size of its partition. Each row also counts as ROW_BYTES, which bounds runs of empty texts.
@@ -37,14 +36,13 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def pin_and_free(rows: DataFrame) -> DataFrame:
-    """``pin`` rows, and have Spark free their shuffle files at once, not at some later time."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        return pin(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+    """``pin`` rows, and have Spark free their shuffle files now.
+
+    It does so only after the JVM has collected its garbage, which may otherwise take half an hour.
+    """
+    pinned = pin(rows)
+    rows.sparkSession._jvm.System.gc()
+    return pinned
 
 
 def broadcast_bytes(rows: DataFrame) -> int:

@@ -8,7 +8,7 @@ cost. A token is scored in the longest retained suffix of what precedes it.
 A context has its own smoothed estimate for each successor seen ``MIN_SUCCESSOR_COUNT`` times after
 it. The others split the remaining mass as they do after its suffix, so every distribution adds up
 to one. All parts of the tree are Spark tables that grow with the corpus. For scoring, the most
-frequent sequences are broadcast and the others are joined, which changes no score.
+frequent sequences are broadcast and the others are looked up, which changes no score.
 
 The vocabulary is counted by spelling. Beyond that a sequence is known by its 64-bit key alone, as
 in other n-gram models (Heafield, 2011). Of a trillion sequences, one in millions shares a key.
@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,16 +32,19 @@ from roomcast.execution import pin, small_frame
 from roomcast.llm.arrays import Ragged
 from roomcast.llm.counting import KeySieve, count_spellings, count_tuples, extended
 from roomcast.llm.frames import Columns, broadcast_bytes, measure_texts, pin_and_free, unused_name
+from roomcast.llm.lookups import KeyedValues, sum_by_row
 from roomcast.llm.sequences import Sequences
 from roomcast.llm.words import lower_words
+from roomcast.session import scratch_scope
 
 MIN_CONTEXT_COUNT = 10
 MIN_SUCCESSOR_COUNT = 3
 DISCOUNT = 1.0
 PRIOR_WEIGHT = 5.0
-# What each occurrence of a sequence adds to its text's totals. Only a known word has a log count.
-_TERMS = "log_count", "lift"
-_TERM_BYTES = 8 * (len(_TERMS) + 1)
+# What each occurrence of a sequence adds to its text's totals.
+_TERMS = "n_known", "log_count", "lift"
+# Only a known word has a log count, so a broadcast needs just that, the lift and the key.
+_TERM_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -97,11 +102,13 @@ def fit_suffix_tree(docs: DataFrame, max_depth: int = 3) -> SuffixTree:
         "n",
         ((F.col("n") + 1) / (n_tokens + n_types + 1)).alias("chance"),
     )
-    levels = [root]
-    for depth in range(1, max_depth + 1):
-        levels.append(pin_and_free(_next_level(docs, levels[-1], depth, n_tokens)))
-    contexts = _pruned(reduce(DataFrame.unionByName, levels[1:]), max_depth)
-    return SuffixTree(vocabulary, n_tokens, n_types, contexts, max_depth)
+    with ExitStack() as working_tables:
+        with scratch_scope(keeper=working_tables):
+            levels = [root]
+            for depth in range(1, max_depth + 1):
+                levels.append(pin_and_free(_next_level(docs, levels[-1], depth, n_tokens)))
+            lifts = _pruned(reduce(DataFrame.unionByName, levels[1:]), max_depth)
+        return SuffixTree(vocabulary, n_tokens, n_types, Contexts(pin_and_free(lifts)), max_depth)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -112,11 +119,10 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     however often it is repeated, and columns with the new names are replaced. An empty table gives
     no rows.
     """
-    terms = pin_and_free(_terms(tree))
+    terms, widest = _terms(tree), tree.max_depth + 1
     is_frequent = F.col("n") >= _lowest_count_within(terms, broadcast_bytes(docs))
-    frequent, widest = terms.filter(is_frequent).select("key", *_TERMS), tree.max_depth + 1
-    lookup = _FrequentTerms(frequent.toArrow()), KeySieve.of(terms)
-    shipped = docs.sparkSession.sparkContext.broadcast(lookup)
+    frequent = KeyedValues(terms.filter(is_frequent).select("key", "log_count", "lift").toArrow())
+    shipped = docs.sparkSession.sparkContext.broadcast((frequent, KeySieve.of(terms)))
 
     def measure(texts: list[bytes]) -> Columns:
         (head, sieve), sequences = shipped.value, Sequences(texts)
@@ -126,62 +132,39 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
             ends = sequences.fitting(ends, width)
             keys = sequences.keys(ends, width)
             passes = sieve.passes(keys)
-            ends, keys = ends[passes], keys[passes].view(np.int64)
-            rows, (is_found, log_counts, lifts) = sequences.rows[ends], head.look_up(keys)
+            ends, (codes, keys) = ends[passes], pd.factorize(keys[passes].view(np.int64))
+            rows, (is_found, (log_counts, lifts)) = sequences.rows[ends], head.look_up(keys)
             for total, values in zip(sums, (log_counts > 0, log_counts, lifts)):
-                total += np.bincount(rows[is_found], values, len(texts))
-            rare_keys.append(keys[~is_found])
-            rare_rows.append(rows[~is_found])
+                total += np.bincount(rows, values[codes], len(texts))
+            is_rare = ~is_found[codes]
+            rare_keys.append(keys[codes[is_rare]])
+            rare_rows.append(rows[is_rare])
         rows = np.concatenate(rare_rows)
         in_order = np.concatenate(rare_keys)[np.argsort(rows, kind="stable")]
         rare = Ragged.from_lengths(in_order, np.bincount(rows, minlength=len(texts))).to_lists()
-        totals = dict(zip(("n_known", *_TERMS), sums))
-        return totals | {"n_tokens": sequences.n_tokens, "rare_keys": rare}
+        return dict(zip(_TERMS, sums)) | {"n_tokens": sequences.n_tokens, "keys": rare}
 
-    schema = """
-        n_tokens BIGINT, n_known BIGINT, log_count DOUBLE, lift DOUBLE, rare_keys ARRAY<BIGINT>"""
+    schema = "n_tokens BIGINT, n_known DOUBLE, log_count DOUBLE, lift DOUBLE, keys ARRAY<BIGINT>"
     filler = unused_name(docs)
     carried = F.struct("*", F.lit(0).alias(filler)).dropFields(
         "text", "n_tokens", "n_known", "base_score", "score"
     )
     measured = measure_texts(docs.select(carried.alias("carried"), "text"), schema, measure)
-    rows = pin(measured.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    known = F.count_if(F.col("log_count") > 0).alias("rare_n_known")
-    rare = pin_and_free(
-        rows.select("row", F.explode("rare_keys").alias("key"))
-        .join(terms.filter(~is_frequent), "key")
-        .groupBy("row")
-        .agg(known, *(F.sum(name).alias(f"rare_{name}") for name in _TERMS))
-    )
-    totals = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in ("n_known", *_TERMS))
-    n_known, log_counts, lift = totals
+    rows = pin_and_free(measured.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    rare = sum_by_row(rows, terms.filter(~is_frequent).select("key", *_TERMS))
+    rare = rare.toDF("row", *(f"rare_{name}" for name in _TERMS))
+    n_known, log_counts, lift = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in _TERMS)
     base_score = log_counts - F.col("n_tokens") * math.log10(tree.n_tokens + tree.n_types + 1)
     scored = rows.join(rare, "row", "left").select(
         "carried.*",
         "n_tokens",
-        n_known.alias("n_known"),
+        n_known.cast("bigint").alias("n_known"),
         base_score.alias("base_score"),
         (base_score + lift).alias("score"),
     )
     return scored.drop(filler)
 
 
-class _FrequentTerms:
-    """The terms that every task holds, in the order of their keys."""
-
-    def __init__(self, terms: pa.Table):
-        self._keys, *self._values = (column.to_numpy() for column in terms.sort_by("key").columns)
-
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Which of the keys are here, and the ``_TERMS`` of those."""
-        # Rising keys are found several times faster, since they stay in the processor's cache.
-        order, places = np.argsort(keys), np.empty(len(keys), np.int64)
-        places[order] = np.searchsorted(self._keys, keys[order])
-        is_found = places < len(self._keys)
-        is_found[is_found] = self._keys[places[is_found]] == keys[is_found]
-        return is_found, *(values[places[is_found]] for values in self._values)
-
-
 def _totals(vocabulary: DataFrame) -> tuple[int, int]:
     return tuple(vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
 
@@ -200,7 +183,8 @@ def _next_level(docs: DataFrame, shorter: DataFrame, depth: int, n_tokens: int)
         ends = ends[suffixes.passes(sequences.keys(ends, depth))]
         yield [sequences.keys(ends - 1, depth), sequences.keys(ends, 1)]
 
-    counted = count_tuples(docs, [], ["context", "word"], find, MIN_SUCCESSOR_COUNT, n_tokens)
+    names = "context", "word"
+    counted = pin_and_free(count_tuples(docs, [], names, find, MIN_SUCCESSOR_COUNT, n_tokens))
     contexts = candidates.select("key", "n", "suffix").toDF("context", "context_n", "parent")
     suffixes = shorter.select("key", "chance").toDF("suffix", "inherited")
     key, suffix = (extended(F.col(start), F.col("word")) for start in ("context", "parent"))
@@ -214,7 +198,7 @@ def _next_level(docs: DataFrame, shorter: DataFrame, depth: int, n_tokens: int)
     )
 
 
-def _pruned(successors: DataFrame, max_depth: int) -> Contexts:
+def _pruned(successors: DataFrame, max_depth: int) -> DataFrame:
     """Test each context against its suffix, the ``parent``, and keep the lifts of the retained."""
     own_lift = F.log10(F.col("chance") / F.col("inherited"))
     other_lift = F.log10((1 - F.sum("chance")) / (1 - F.sum("inherited")))
@@ -225,24 +209,27 @@ def _pruned(successors: DataFrame, max_depth: int) -> Contexts:
     tested = pin_and_free(successors.groupBy("context", "context_n", "parent").agg(*outcome))
 
     # A retained context needs all its suffixes, even those that tell nothing themselves.
-    retained = tested.filter("diverges")
+    retained = diverging = tested.filter("diverges")
     for _ in range(max_depth - 1):
-        needed = retained.select(F.explode(F.array("context", "parent")).alias("context"))
-        retained = pin(tested.join(needed.distinct(), "context", "left_semi"))
+        needed = retained.select(F.col("parent").alias("context")).distinct()
+        retained = diverging.union(pin(tested.filter("NOT diverges").join(needed, "context")))
 
     states = retained.select("context", "context_n", "other_lift", F.lit(True))
     listed = successors.select("context", "key", "n", own_lift.alias("own_lift"))
     listed = listed.join(retained.select("context", "other_lift"), "context")
     listed = listed.select("key", "n", F.col("own_lift") - F.col("other_lift"), F.lit(False))
-    return Contexts(pin_and_free(states.union(listed).toDF("key", "n", "lift", "is_retained")))
+    return states.union(listed).toDF("key", "n", "lift", "is_retained")
 
 
 def _terms(tree: SuffixTree) -> DataFrame:
     """``key``, ``n`` and the ``_TERMS`` of each sequence that has a part in any score."""
-    words = tree.vocabulary.select(F.xxhash64("word"), "n", F.log10(F.col("n") + 1), F.lit(0.0))
-    lifts = tree.contexts.table.select("key", "n", F.lit(0.0), "lift")
-    parts = words.union(lifts).toDF("key", "n", *_TERMS).groupBy("key")
-    return parts.agg(F.max("n"), F.max("log_count"), F.sum("lift")).toDF("key", "n", *_TERMS)
+    known = F.lit(1.0), F.log10(F.col("n") + 1), F.lit(0.0)
+    words = tree.vocabulary.select(F.xxhash64("word"), "n", *known).toDF("key", "n", *_TERMS)
+    parts = words.union(tree.contexts.table.select("key", "n", F.lit(0.0), F.lit(0.0), "lift"))
+    # Only a sequence that is frequent enough for a context can have two parts.
+    may_repeat = F.col("n") >= MIN_CONTEXT_COUNT
+    merged = parts.filter(may_repeat).groupBy("key").agg(F.max("n"), *map(F.sum, _TERMS))
+    return parts.filter(~may_repeat).union(pin(merged.toDF(*parts.columns)))
 
 
 def _lowest_count_within(terms: DataFrame, max_bytes: int) -> float:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomcast.execution import BROADCAST_SETTING
-from roomcast.llm import suffix_tree
+from roomcast.llm import lookups, suffix_tree
 from roomcast.llm.sequences import sequence_key
 from roomcast.llm.suffix_tree import SuffixTree, fit_suffix_tree, score_texts
 from tests.llm.corpus import awkward_rows, bag, documents, lower, words
@@ -116,7 +116,8 @@ def test_a_rare_context_and_its_rare_successor_are_learned_among_millions_of_tok
 
 
 @pytest.mark.parametrize("limit", [0, 2000])
-def test_a_tree_that_outgrows_its_broadcasts_scores_the_same(spark, setting, limit):
+def test_a_tree_that_outgrows_its_broadcasts_scores_the_same(spark, setting, monkeypatch, limit):
+    monkeypatch.setattr(lookups, "KEYS_PER_TASK", 500)
     setting(BROADCAST_SETTING, str(limit))
     texts = [phrases(i) for i in range(60)] + ["", None]
     tree = fit_suffix_tree(documents(spark, list(enumerate(texts[10:]))), DEPTH)
