@@ -1,11 +1,10 @@
 """Adding up, for each row, what a table says of the row's 64-bit keys.
 
-A table that fits a broadcast is searched where the rows are. A larger one is cut into buckets, and
-the keys travel to their bucket in packed blocks.
+A table that fits a broadcast is searched where the rows are. A larger one is cut into buckets. A
+run of consecutive rows sends each bucket one packed block of keys, and gets one of sums back.
 """
 
 import math
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -24,6 +23,9 @@ KEYS_PER_TASK = 4_000_000
 # The buckets take turns, so that only a part of the keys lies in shuffle files at any time.
 _TURNS = 3
 
+QUESTIONS = f"ARRAY<STRUCT<{BLOCKS}>>"
+_BLOCK_LAYOUT = pa.schema({"bucket": pa.int64(), "size": pa.int64(), "block": pa.binary()})
+
 
 class KeyedValues:
     """A table of ``key`` and columns of doubles, held by a task. Keys are unique."""
@@ -44,49 +46,61 @@ class KeyedValues:
         return is_found, found
 
 
-def sum_by_row(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """``row`` and the sum of each of the table's values over that row's array ``keys``.
+def bucket_count(table: DataFrame) -> int:
+    """Into how many buckets a table is cut."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(table.count() / BUCKET_ROWS), cores)
+
+
+def questions(keys: np.ndarray, rows: np.ndarray, n_rows: int, n_buckets: int) -> pa.ListArray:
+    """The ``QUESTIONS`` of a run of rows. Its first row carries the keys that they all ask for."""
+    buckets = bucket_of(keys.view(np.uint64), n_buckets)
+    order = np.argsort(buckets * n_rows + rows)
+    packed = packed_blocks(buckets[order], keys[order], rows[order])
+    blocks = next(packed, pa.RecordBatch.from_pylist([], _BLOCK_LAYOUT)).to_struct_array()
+    return pa.ListArray.from_arrays([0, *[len(blocks)] * n_rows], blocks)
+
 
-    Both sides are read several times, so they should be stored. A row without keys gets no sums. A
-    bucket that is asked for very many keys is shared by several tasks.
+def sum_by_row(rows: DataFrame, table: DataFrame, n_buckets: int) -> DataFrame:
+    """``row`` and the sum of each of the table's values over the keys that the row asks for.
+
+    ``rows`` are stored, with their ``questions`` and a number ``row`` that rises by one within each
+    run. A row without keys gets no sums. A bucket that is asked for very many keys is shared by
+    several tasks.
     """
-    names, cores = table.columns[1:], rows.sparkSession.sparkContext.defaultParallelism
-    if not (n_rows := table.count()):
+    names = table.columns[1:]
+    if table.isEmpty():
         return table.toDF("row", *names)
-    n_buckets = max(math.ceil(n_rows / BUCKET_ROWS), cores)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch["keys"].flatten().to_numpy()
-            owners = np.repeat(batch["row"].to_numpy(), batch["keys"].value_lengths())
-            buckets = bucket_of(keys.view(np.uint64), n_buckets)
-            order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-            yield from packed_blocks(buckets[order], keys[order], owners[order])
 
     def answer(blocks: pa.Table, own: pa.Table) -> pa.Table:
-        held, sums = KeyedValues(own.select(["key", *names])), [np.zeros((len(names), 0))]
-        answered = [np.zeros(0, np.int64)]
+        held, answers = KeyedValues(own.select(["key", *names])), []
         for run in slices(blocks["size"].to_numpy(), COUNTS_AT_ONCE // 2):
-            keys, owners = unpacked(blocks["block"][run], 2)
-            starts = np.flatnonzero(np.diff(owners, prepend=~owners[0]))
-            answered.append(owners[starts])
-            sums.append(np.add.reduceat(held.look_up(keys)[1], starts, axis=1))
-        return pa.table([np.hstack(answered), *np.hstack(sums)], ["row", *names])
-
-    blocks = rows.select("row", "keys").mapInArrow(ask, BLOCKS)
+            keys, places = unpacked(blocks["block"][run], 2)
+            carriers = np.repeat(blocks["row"][run].to_numpy(), blocks["size"][run].to_numpy())
+            starts = np.flatnonzero(np.diff(carriers + places, prepend=-1))
+            sums = np.add.reduceat(held.look_up(keys)[1], starts, axis=1)
+            answers += packed_blocks(carriers[starts], places[starts], *sums)
+        return pa.Table.from_batches(answers, _BLOCK_LAYOUT)
+
+    def add_up(carrier: tuple, blocks: pa.Table) -> pa.Table:
+        places, *sums = unpacked(blocks["block"], len(names) + 1)
+        asking, numbers = np.unique(places, return_inverse=True)
+        totals = (np.bincount(numbers, own.view(np.float64)) for own in sums)
+        return pa.table([carrier[0].as_py() + asking, *totals], ["row", *names])
+
+    blocks = rows.select("row", F.inline("questions"))
     n_parts = F.ceil(F.sum("size") / KEYS_PER_TASK).alias("n_parts")
     loads = broadcast_if_small(pin(blocks.groupBy("bucket").agg(n_parts)))
-    asked = blocks.join(loads, "bucket").withColumn("part", F.pmod(F.xxhash64("block"), "n_parts"))
+    asked = blocks.join(loads, "bucket").withColumn("part", F.pmod(F.xxhash64("row"), "n_parts"))
     held = table.withColumn("bucket", bucket_of(F.col("key"), n_buckets)).join(loads, "bucket")
     held = held.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
 
-    def added(sums: DataFrame) -> DataFrame:
-        return sums.groupBy("row").agg(*(F.sum(name).alias(name) for name in names))
-
     def take_turn(turn: int) -> DataFrame:
         sides = (side.filter(F.col("bucket") % _TURNS == turn) for side in (asked, held))
         left, right = (side.drop("n_parts").groupBy("bucket", "part") for side in sides)
+        answers = left.cogroup(right).applyInArrow(answer, BLOCKS).toDF("carrier", "size", "block")
         schema = ", ".join(["row BIGINT", *(f"{name} DOUBLE" for name in names)])
-        return pin_and_free(added(left.cogroup(right).applyInArrow(answer, schema)))
+        return pin_and_free(answers.groupBy("carrier").applyInArrow(add_up, schema))
 
-    return added(reduce(DataFrame.union, map(take_turn, range(_TURNS))))
+    sums = reduce(DataFrame.union, map(take_turn, range(_TURNS)))
+    return sums.groupBy("row").agg(*(F.sum(name).alias(name) for name in names))

@@ -29,10 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.execution import pin, small_frame
-from roomcast.llm.arrays import Ragged
 from roomcast.llm.counting import KeySieve, count_spellings, count_tuples, extended
 from roomcast.llm.frames import Columns, broadcast_bytes, measure_texts, pin_and_free, unused_name
-from roomcast.llm.lookups import KeyedValues, sum_by_row
+from roomcast.llm.lookups import QUESTIONS, KeyedValues, bucket_count, questions, sum_by_row
 from roomcast.llm.sequences import Sequences
 from roomcast.llm.words import lower_words
 from roomcast.session import scratch_scope
@@ -123,6 +122,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     is_frequent = F.col("n") >= _lowest_count_within(terms, broadcast_bytes(docs))
     frequent = KeyedValues(terms.filter(is_frequent).select("key", "log_count", "lift").toArrow())
     shipped = docs.sparkSession.sparkContext.broadcast((frequent, KeySieve.of(terms)))
+    rare_terms = terms.filter(~is_frequent).select("key", *_TERMS)
+    n_buckets = bucket_count(rare_terms)
 
     def measure(texts: list[bytes]) -> Columns:
         (head, sieve), sequences = shipped.value, Sequences(texts)
@@ -139,19 +140,18 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
             is_rare = ~is_found[codes]
             rare_keys.append(keys[codes[is_rare]])
             rare_rows.append(rows[is_rare])
-        rows = np.concatenate(rare_rows)
-        in_order = np.concatenate(rare_keys)[np.argsort(rows, kind="stable")]
-        rare = Ragged.from_lengths(in_order, np.bincount(rows, minlength=len(texts))).to_lists()
-        return dict(zip(_TERMS, sums)) | {"n_tokens": sequences.n_tokens, "keys": rare}
+        asked = questions(np.hstack(rare_keys), np.hstack(rare_rows), len(texts), n_buckets)
+        return dict(zip(_TERMS, sums)) | {"n_tokens": sequences.n_tokens, "questions": asked}
 
-    schema = "n_tokens BIGINT, n_known DOUBLE, log_count DOUBLE, lift DOUBLE, keys ARRAY<BIGINT>"
+    totals = ", ".join(f"{name} DOUBLE" for name in _TERMS)
+    schema = f"n_tokens BIGINT, {totals}, questions {QUESTIONS}"
     filler = unused_name(docs)
     carried = F.struct("*", F.lit(0).alias(filler)).dropFields(
         "text", "n_tokens", "n_known", "base_score", "score"
     )
     measured = measure_texts(docs.select(carried.alias("carried"), "text"), schema, measure)
     rows = pin_and_free(measured.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    rare = sum_by_row(rows, terms.filter(~is_frequent).select("key", *_TERMS))
+    rare = sum_by_row(rows, rare_terms, n_buckets)
     rare = rare.toDF("row", *(f"rare_{name}" for name in _TERMS))
     n_known, log_counts, lift = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in _TERMS)
     base_score = log_counts - F.col("n_tokens") * math.log10(tree.n_tokens + tree.n_types + 1)
