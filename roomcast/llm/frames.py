@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roomcast.execution import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES, pin
+from roomcast.execution import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
 from roomcast.llm.arrays import slices
 from roomcast.session import ship_library, tune
 
@@ -20,6 +21,7 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = "8m"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A task works on this much text at a time, so its memory follows the longest text and not the
 # size of its partition. Each row also counts as ROW_BYTES, which bounds runs of empty texts.
@@ -35,14 +37,18 @@ def prepare(spark: SparkSession) -> SparkSession:
     return tune(spark)
 
 
-def pin_and_free(rows: DataFrame) -> DataFrame:
-    """``pin`` rows, and have Spark free their shuffle files now.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as soon as the query ends.
 
-    It does so only after the JVM has collected its garbage, which may otherwise take half an hour.
+    Otherwise they stay until the JVM collects its garbage, which may take half an hour.
     """
-    pinned = pin(rows)
-    rows.sparkSession._jvm.System.gc()
-    return pinned
+    chosen = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, chosen)
 
 
 def broadcast_bytes(rows: DataFrame) -> int:

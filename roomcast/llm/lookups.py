@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from roomcast.execution import broadcast_if_small, pin
 from roomcast.llm.arrays import slices
 from roomcast.llm.counting import BLOCKS, COUNTS_AT_ONCE, bucket_of, packed_blocks, unpacked
-from roomcast.llm.frames import pin_and_free
 
 # A task holds about so many rows of the table, and at most about so many keys to look up in them.
 BUCKET_ROWS = 400_000
@@ -100,7 +99,7 @@ def sum_by_row(rows: DataFrame, table: DataFrame, n_buckets: int) -> DataFrame:
         left, right = (side.drop("n_parts").groupBy("bucket", "part") for side in sides)
         answers = left.cogroup(right).applyInArrow(answer, BLOCKS).toDF("carrier", "size", "block")
         schema = ", ".join(["row BIGINT", *(f"{name} DOUBLE" for name in names)])
-        return pin_and_free(answers.groupBy("carrier").applyInArrow(add_up, schema))
+        return pin(answers.groupBy("carrier").applyInArrow(add_up, schema))
 
     sums = reduce(DataFrame.union, map(take_turn, range(_TURNS)))
     return sums.groupBy("row").agg(*(F.sum(name).alias(name) for name in names))

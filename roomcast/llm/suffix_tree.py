@@ -30,7 +30,13 @@ from pyspark.sql import functions as F
 
 from roomcast.execution import pin, small_frame
 from roomcast.llm.counting import KeySieve, count_spellings, count_tuples, extended
-from roomcast.llm.frames import Columns, broadcast_bytes, measure_texts, pin_and_free, unused_name
+from roomcast.llm.frames import (
+    Columns,
+    broadcast_bytes,
+    freeing_shuffles,
+    measure_texts,
+    unused_name,
+)
 from roomcast.llm.lookups import QUESTIONS, KeyedValues, bucket_count, questions, sum_by_row
 from roomcast.llm.sequences import Sequences
 from roomcast.llm.words import lower_words
@@ -93,21 +99,21 @@ def fit_suffix_tree(docs: DataFrame, max_depth: int = 3) -> SuffixTree:
     A null text is empty and has only its end, repeated rows count each time, and other columns are
     ignored. Without any rows the tree is a bare root that knows no word.
     """
-    vocabulary = pin_and_free(count_spellings(docs, [], "word BINARY", _word_counts))
-    n_tokens, n_types = _totals(vocabulary)
-    root = vocabulary.filter(F.col("n") >= MIN_SUCCESSOR_COUNT).select(
-        F.xxhash64("word").alias("key"),
-        F.lit(0).cast("bigint").alias("suffix"),
-        "n",
-        ((F.col("n") + 1) / (n_tokens + n_types + 1)).alias("chance"),
-    )
-    with ExitStack() as working_tables:
+    with freeing_shuffles(docs.sparkSession), ExitStack() as working_tables:
+        vocabulary = pin(count_spellings(docs, [], "word BINARY", _word_counts))
+        n_tokens, n_types = _totals(vocabulary)
+        root = vocabulary.filter(F.col("n") >= MIN_SUCCESSOR_COUNT).select(
+            F.xxhash64("word").alias("key"),
+            *(F.lit(0).cast("bigint").alias(name) for name in ("context", "suffix")),
+            "n",
+            ((F.col("n") + 1) / (n_tokens + n_types + 1)).alias("chance"),
+        )
         with scratch_scope(keeper=working_tables):
             levels = [root]
             for depth in range(1, max_depth + 1):
-                levels.append(pin_and_free(_next_level(docs, levels[-1], depth, n_tokens)))
+                levels.append(pin(_next_level(docs, levels[-1], depth, n_tokens)))
             lifts = _pruned(reduce(DataFrame.unionByName, levels[1:]), max_depth)
-        return SuffixTree(vocabulary, n_tokens, n_types, Contexts(pin_and_free(lifts)), max_depth)
+        return SuffixTree(vocabulary, n_tokens, n_types, Contexts(pin(lifts)), max_depth)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -118,6 +124,27 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     however often it is repeated, and columns with the new names are replaced. An empty table gives
     no rows.
     """
+    filler = unused_name(docs)
+    carried = F.struct("*", F.lit(0).alias(filler)).dropFields(
+        "text", "n_tokens", "n_known", "base_score", "score"
+    )
+    with freeing_shuffles(docs.sparkSession):
+        rows, rare = _term_sums(docs.select(carried.alias("carried"), "text"), tree)
+    rare = rare.toDF("row", *(f"rare_{name}" for name in _TERMS))
+    n_known, log_counts, lift = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in _TERMS)
+    base_score = log_counts - F.col("n_tokens") * math.log10(tree.n_tokens + tree.n_types + 1)
+    scored = rows.join(rare, "row", "left").select(
+        "carried.*",
+        "n_tokens",
+        n_known.cast("bigint").alias("n_known"),
+        base_score.alias("base_score"),
+        (base_score + lift).alias("score"),
+    )
+    return scored.drop(filler)
+
+
+def _term_sums(docs: DataFrame, tree: SuffixTree) -> tuple[DataFrame, DataFrame]:
+    """The numbered rows with the sums of their frequent terms, and the sums of the others."""
     terms, widest = _terms(tree), tree.max_depth + 1
     is_frequent = F.col("n") >= _lowest_count_within(terms, broadcast_bytes(docs))
     frequent = KeyedValues(terms.filter(is_frequent).select("key", "log_count", "lift").toArrow())
@@ -145,24 +172,9 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     totals = ", ".join(f"{name} DOUBLE" for name in _TERMS)
     schema = f"n_tokens BIGINT, {totals}, questions {QUESTIONS}"
-    filler = unused_name(docs)
-    carried = F.struct("*", F.lit(0).alias(filler)).dropFields(
-        "text", "n_tokens", "n_known", "base_score", "score"
-    )
-    measured = measure_texts(docs.select(carried.alias("carried"), "text"), schema, measure)
-    rows = pin_and_free(measured.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    rare = sum_by_row(rows, rare_terms, n_buckets)
-    rare = rare.toDF("row", *(f"rare_{name}" for name in _TERMS))
-    n_known, log_counts, lift = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in _TERMS)
-    base_score = log_counts - F.col("n_tokens") * math.log10(tree.n_tokens + tree.n_types + 1)
-    scored = rows.join(rare, "row", "left").select(
-        "carried.*",
-        "n_tokens",
-        n_known.cast("bigint").alias("n_known"),
-        base_score.alias("base_score"),
-        (base_score + lift).alias("score"),
-    )
-    return scored.drop(filler)
+    measured = measure_texts(docs, schema, measure).drop("text")
+    rows = pin(measured.withColumn("row", F.monotonically_increasing_id()))
+    return rows, sum_by_row(rows, rare_terms, n_buckets)
 
 
 def _totals(vocabulary: DataFrame) -> tuple[int, int]:
@@ -170,8 +182,13 @@ def _totals(vocabulary: DataFrame) -> tuple[int, int]:
 
 
 def _next_level(docs: DataFrame, shorter: DataFrame, depth: int, n_tokens: int) -> DataFrame:
-    """Count and smooth the successors of all candidate contexts of ``depth`` words."""
+    """Count and smooth the successors of all candidate contexts of ``depth`` words.
+
+    A sequence travels as its key and a tag, the last few bits of its context's key. Another context
+    with that tag does not overlap with the sequence's suffix as it should, so the join drops it.
+    """
     candidates = shorter.filter(F.col("n") >= MIN_CONTEXT_COUNT)
+    tag_mask = _tag_mask(candidates.count())
     sieves = KeySieve.of(candidates), KeySieve.of(shorter)
     shipped = docs.sparkSession.sparkContext.broadcast(sieves)
 
@@ -181,23 +198,28 @@ def _next_level(docs: DataFrame, shorter: DataFrame, depth: int, n_tokens: int)
         ends = sequences.fitting(sequences.tokens(), depth + 1)
         ends = ends[contexts.passes(sequences.keys(ends - 1, depth))]
         ends = ends[suffixes.passes(sequences.keys(ends, depth))]
-        yield [sequences.keys(ends - 1, depth), sequences.keys(ends, 1)]
+        yield [sequences.keys(ends - 1, depth) & tag_mask, sequences.keys(ends, depth + 1)]
 
-    names = "context", "word"
-    counted = pin_and_free(count_tuples(docs, [], names, find, MIN_SUCCESSOR_COUNT, n_tokens))
+    counted = pin(count_tuples(docs, [], ("tag", "key"), find, MIN_SUCCESSOR_COUNT, n_tokens))
     contexts = candidates.select("key", "n", "suffix").toDF("context", "context_n", "parent")
-    suffixes = shorter.select("key", "chance").toDF("suffix", "inherited")
-    key, suffix = (extended(F.col(start), F.col("word")) for start in ("context", "parent"))
+    suffixes = shorter.select(F.xxhash64("context", "key"), "chance").toDF("overlap", "inherited")
+    # Extending is its own inverse, so a context and the whole sequence give the last word.
+    word = extended(F.col("context"), F.col("key"))
     pseudo_count = F.col("n") - DISCOUNT + PRIOR_WEIGHT * F.col("inherited")
     return (
-        counted.join(contexts, "context")
-        .withColumn("suffix", suffix)
-        .join(suffixes, "suffix")
-        .withColumns({"key": key, "chance": pseudo_count / (F.col("context_n") + PRIOR_WEIGHT)})
-        .drop("word")
+        counted.join(contexts.withColumn("tag", F.col("context").bitwiseAND(tag_mask)), "tag")
+        .withColumn("suffix", extended(F.col("parent"), word))
+        .join(suffixes, F.xxhash64("parent", "suffix") == F.col("overlap"))
+        .withColumn("chance", pseudo_count / (F.col("context_n") + PRIOR_WEIGHT))
+        .drop("tag", "overlap")
     )
 
 
+def _tag_mask(n_contexts: int) -> int:
+    """Enough bits that one tag in eight at most fits a second context."""
+    return 8 * 2 ** n_contexts.bit_length() - 1
+
+
 def _pruned(successors: DataFrame, max_depth: int) -> DataFrame:
     """Test each context against its suffix, the ``parent``, and keep the lifts of the retained."""
     own_lift = F.log10(F.col("chance") / F.col("inherited"))
@@ -206,7 +228,7 @@ def _pruned(successors: DataFrame, max_depth: int) -> DataFrame:
     gain = F.sum(F.col("n") * own_lift) + (F.col("context_n") - F.sum("n")) * other_lift
     diverges = gain > F.count("*") * F.log10(F.col("context_n") + 1) / 2
     outcome = other_lift.alias("other_lift"), diverges.alias("diverges")
-    tested = pin_and_free(successors.groupBy("context", "context_n", "parent").agg(*outcome))
+    tested = pin(successors.groupBy("context", "context_n", "parent").agg(*outcome))
 
     # A retained context needs all its suffixes, even those that tell nothing themselves.
     retained = diverging = tested.filter("diverges")

@@ -117,7 +117,9 @@ def test_a_rare_context_and_its_rare_successor_are_learned_among_millions_of_tok
 
 @pytest.mark.parametrize("limit", [0, 2000])
 def test_a_tree_that_outgrows_its_broadcasts_scores_the_same(spark, setting, monkeypatch, limit):
+    """Its buckets are also shared by tasks, and half of all its contexts have the same tag."""
     monkeypatch.setattr(lookups, "KEYS_PER_TASK", 500)
+    monkeypatch.setattr(suffix_tree, "_tag_mask", lambda _: 1)
     setting(BROADCAST_SETTING, str(limit))
     texts = [phrases(i) for i in range(60)] + ["", None]
     tree = fit_suffix_tree(documents(spark, list(enumerate(texts[10:]))), DEPTH)
