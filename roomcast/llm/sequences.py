@@ -1,29 +1,41 @@
 """The sequences of consecutive words in a batch of texts, by their 64-bit keys.
 
-The empty word stands before and after each text.
+The empty word stands before and after each text. Words are hashed where they lie in the text, all
+at once, so a pass over a corpus builds no dictionary and hardly any Python objects.
 """
 
 from collections.abc import Iterable
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
+import xxhash
 
-from roomcast.llm.arrays import Ragged
-from roomcast.llm.counting import extended, word_keys
-from roomcast.llm.words import lower_words
+from roomcast.llm.arrays import Ragged, running_total
+from roomcast.llm.counting import extended
+from roomcast.llm.words import NOT_SPACE
+
+# Two lanes of eight bytes hold a word of up to this length, and the length too.
+_SHORT_BYTES = 15
+_LANE_MASKS = np.array([2 ** (8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
+# The increment and the multipliers of SplitMix64 (Steele, Lea and Flood, 2014).
+_SEED, *_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], "u8")
 
 
 class Sequences:
     """A sequence is named by its width and the place where it ends."""
 
     def __init__(self, texts: list[bytes]):
-        ids, spellings = lower_words(texts)
-        edges = np.repeat(ids.offsets, 2)[1:-1]
-        symbols = Ragged.from_lengths(np.insert(ids.values, edges, len(spellings)), ids.lengths + 2)
-        self.n_tokens, self.rows = ids.lengths + 1, symbols.rows
-        self._words = word_keys(pa.concat_arrays([spellings, pa.array([b""])]))[symbols.values]
-        self._behind = np.arange(len(self.rows)) - symbols.offsets[self.rows]
+        data = b" ".join([b"", *texts, b""]).lower()
+        inside = np.frombuffer(data.translate(NOT_SPACE.tobytes()), bool)
+        starts, ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T.copy()
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        offsets = np.searchsorted(starts, running_total(sizes + 1))
+
+        edges = np.repeat(offsets, 2)[1:-1]
+        words = np.insert(_span_keys(data, starts, ends - starts), edges, word_keys([b""]))
+        symbols = Ragged.from_lengths(words, np.diff(offsets) + 2)
+        self.n_tokens, self.rows, self._by_width = symbols.lengths - 1, symbols.rows, [words]
+        self._behind = np.arange(len(words)) - np.repeat(symbols.offsets[:-1], symbols.lengths)
 
     def tokens(self) -> np.ndarray:
         """The places of all words and of each text's end."""
@@ -34,10 +46,36 @@ class Sequences:
         return ends[self._behind[ends] >= width - 1]
 
     def keys(self, ends: np.ndarray, width: int) -> np.ndarray:
-        return reduce(extended, (self._words[ends - back] for back in reversed(range(width))))
+        while len(self._by_width) < width:
+            self._by_width.append(extended(np.roll(self._by_width[-1], 1), self._by_width[0]))
+        return self._by_width[width - 1][ends]
+
+
+def word_keys(words: list[bytes]) -> np.ndarray:
+    """The key of each lower-cased word, as unsigned numbers."""
+    batch = Ragged.from_bytes(words)
+    return _span_keys(batch.values.tobytes(), batch.offsets[:-1], batch.lengths)
 
 
 def sequence_key(words: Iterable[str]) -> int:
     """The key under which a tree's tables hold a sequence of lower-cased words."""
-    keys = word_keys(pa.array([word.encode() for word in words], pa.binary()))
+    keys = word_keys([word.encode() for word in words])
     return reduce(extended, keys[:, None]).view(np.int64).item()
+
+
+def _span_keys(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    lanes = np.ndarray(len(data) + 9, "<u8", data + bytes(16), strides=1)
+    head = lanes[starts] & _LANE_MASKS.take(lengths, mode="clip")
+    tail = lanes[8:][starts] & _LANE_MASKS.take(lengths - 8, mode="clip")
+    keys = _stirred(_stirred(head ^ _SEED) ^ tail ^ lengths.view(np.uint64) << 56)
+    long = np.flatnonzero(lengths > _SHORT_BYTES)
+    spans = zip(starts[long].tolist(), (starts[long] + lengths[long]).tolist())
+    keys[long] = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in spans]
+    return keys
+
+
+def _stirred(keys: np.ndarray) -> np.ndarray:
+    for multiplier in _MULTIPLIERS:
+        keys *= multiplier
+        keys ^= keys >> 31
+    return keys

@@ -32,13 +32,14 @@ from roomcast.execution import pin, small_frame
 from roomcast.llm.counting import KeySieve, count_spellings, count_tuples, extended
 from roomcast.llm.frames import (
     Columns,
+    as_list,
     broadcast_bytes,
     freeing_shuffles,
     measure_texts,
     unused_name,
 )
 from roomcast.llm.lookups import QUESTIONS, KeyedValues, bucket_count, questions, sum_by_row
-from roomcast.llm.sequences import Sequences
+from roomcast.llm.sequences import Sequences, word_keys
 from roomcast.llm.words import lower_words
 from roomcast.session import scratch_scope
 
@@ -100,10 +101,10 @@ def fit_suffix_tree(docs: DataFrame, max_depth: int = 3) -> SuffixTree:
     ignored. Without any rows the tree is a bare root that knows no word.
     """
     with freeing_shuffles(docs.sparkSession), ExitStack() as working_tables:
-        vocabulary = pin(count_spellings(docs, [], "word BINARY", _word_counts))
+        vocabulary = pin(_with_keys(count_spellings(docs, [], "word BINARY", _word_counts)))
         n_tokens, n_types = _totals(vocabulary)
         root = vocabulary.filter(F.col("n") >= MIN_SUCCESSOR_COUNT).select(
-            F.xxhash64("word").alias("key"),
+            "key",
             *(F.lit(0).cast("bigint").alias(name) for name in ("context", "suffix")),
             "n",
             ((F.col("n") + 1) / (n_tokens + n_types + 1)).alias("chance"),
@@ -177,6 +178,14 @@ def _term_sums(docs: DataFrame, tree: SuffixTree) -> tuple[DataFrame, DataFrame]
     return rows, sum_by_row(rows, rare_terms, n_buckets)
 
 
+def _with_keys(vocabulary: DataFrame) -> DataFrame:
+    @F.arrow_udf("bigint")
+    def key(words: pa.Array) -> pa.Array:
+        return pa.array(word_keys(as_list(words)).view(np.int64))
+
+    return vocabulary.withColumn("key", key("word"))
+
+
 def _totals(vocabulary: DataFrame) -> tuple[int, int]:
     return tuple(vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
 
@@ -246,7 +255,7 @@ def _pruned(successors: DataFrame, max_depth: int) -> DataFrame:
 def _terms(tree: SuffixTree) -> DataFrame:
     """``key``, ``n`` and the ``_TERMS`` of each sequence that has a part in any score."""
     known = F.lit(1.0), F.log10(F.col("n") + 1), F.lit(0.0)
-    words = tree.vocabulary.select(F.xxhash64("word"), "n", *known).toDF("key", "n", *_TERMS)
+    words = tree.vocabulary.select("key", "n", *known).toDF("key", "n", *_TERMS)
     parts = words.union(tree.contexts.table.select("key", "n", F.lit(0.0), F.lit(0.0), "lift"))
     # Only a sequence that is frequent enough for a context can have two parts.
     may_repeat = F.col("n") >= MIN_CONTEXT_COUNT

@@ -2,13 +2,16 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import product
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from roomcast.execution import BROADCAST_SETTING
 from roomcast.llm import lookups, suffix_tree
-from roomcast.llm.sequences import sequence_key
+from roomcast.llm.sequences import Sequences, sequence_key, word_keys
 from roomcast.llm.suffix_tree import SuffixTree, fit_suffix_tree, score_texts
 from tests.llm.corpus import awkward_rows, bag, documents, lower, words
 
@@ -148,6 +151,19 @@ def test_each_distribution_adds_up_to_one(models):
         assert sum(plain.chance(context, token) for token in tokens) == pytest.approx(1)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("aB é\0\n\x1c", max_size=60), min_size=1))
+def test_a_word_has_the_same_key_alone_and_anywhere_in_a_batch(texts):
+    sequences = Sequences([text.encode() for text in texts])
+    tokens = [token for text in texts for token in (*text.encode().lower().split(), b"")]
+    assert list(sequences.keys(sequences.tokens(), 1)) == [word_keys([own])[0] for own in tokens]
+
+
+def test_words_that_differ_in_any_byte_or_in_length_have_different_keys():
+    spellings = [bytes(word) for size in range(18) for word in product(b"\0\x80", repeat=size)]
+    assert len(set(word_keys(spellings).tolist())) == len(spellings)
+
+
 def test_empty_tables_give_a_bare_root(spark):
     tree = fit_suffix_tree(documents(spark, []))
     (row,) = score_texts(documents(spark, [(1, "two words")]).drop("doc_id"), tree).collect()
