@@ -378,6 +378,13 @@ def stream_current_weather(warehouse: Warehouse, source: str, every: str | None
     ingest_streams.track_current_weather(responses, warehouse, every).awaitTermination()
 
 
+@command
+def seed_stream_tables(warehouse: Warehouse, since: datetime) -> None:
+    """Fill the tables of the reading streams from the history, before those streams first start."""
+    seeded = reading_streams.seed_tables(*_readings_and_weather(warehouse), warehouse, since)
+    print(f"seeded: {', '.join(seeded) or 'nothing, since all three streams have started'}")
+
+
 @command
 def stream_latest_state(warehouse: Warehouse, source: str, every: str | None = None) -> None:
     """Keep each device's newest reading current."""

@@ -44,7 +44,7 @@ def raw_inputs_to_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and return the hourly table straight from payloads and weather responses."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     jobs.hourly_from_raw_inputs(data["payloads"], data["weather_responses"], warehouse)
-    return warehouse[HOURLY_ENRICHED].read().drop("temp_count", "temp_sum", "in_window", DAY)
+    return warehouse[HOURLY_ENRICHED].read().drop("temp_count", "temp_sum", "in_state", DAY)
 
 
 def backfill_hourly_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

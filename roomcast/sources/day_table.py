@@ -65,6 +65,10 @@ class DayTable(Table):
         days = rows.select(event_date(self.spec.day_of).alias(DAY)).distinct()
         return {row[0] for row in days.select(F.col(DAY).cast("string")).collect()}
 
+    def days_of_others(self, writer: str, days: Collection[str]) -> set[str]:
+        """Those of some days that hold rows of any other writer."""
+        return self.days_of(self._stored(days).where(~F.col(LOAD).startswith(f"{writer}/")))
+
     def last_batch(self, writer: str, days: Collection[str] | None = None) -> int:
         """The number of a writer's last batch that left rows, or -1."""
         own = self._stored(days).where(F.col(LOAD).startswith(f"{writer}/"))

@@ -75,10 +75,12 @@ LATEST_PER_DEVICE = TableSpec(
     firmware_version STRING, updated_at TIMESTAMP NOT NULL""",
     sort_by=("device_id",),
 )
+# ``in_state`` is the share of a row's totals that a stream holds in its state, and which stream.
 LATEST_STATE = TableSpec(
     "latest_state",
     """device_id STRING NOT NULL, reading_id BIGINT NOT NULL, ts TIMESTAMP NOT NULL, user_id STRING,
-    temp_interior_c DOUBLE, temp_exterior_c DOUBLE, readings_seen BIGINT NOT NULL""",
+    temp_interior_c DOUBLE, temp_exterior_c DOUBLE, readings_seen BIGINT NOT NULL,
+    in_state STRUCT<readings_seen: BIGINT, stream: STRING>""",
     bucket_by="device_id",
 )
 
@@ -108,11 +110,10 @@ HOURLY_TOTALS = TableSpec(
     sort_by=("device_id", "hour_ts"),
 )
 BACKFILLED_LOADS = TableSpec("backfilled_loads", "load_id STRING NOT NULL, run BIGINT NOT NULL")
-# ``in_window`` is the part of an hour's totals that came through the stream's window state.
 HOURLY_ENRICHED = TableSpec(
     "hourly_enriched",
     f"""{HOURLY_TOTALS.columns}, weather_temp DOUBLE, weather_humidity DOUBLE,
-    in_window STRUCT<reading_count: BIGINT, temp_count: BIGINT, temp_sum: DOUBLE>""",
+    in_state STRUCT<reading_count: BIGINT, temp_count: BIGINT, temp_sum: DOUBLE, stream: STRING>""",
     day_of="hour_ts",
     sort_by=("device_id", "hour_ts"),
 )
@@ -234,3 +235,7 @@ class Warehouse:
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream that writes to this warehouse saves its progress."""
         return f"{self.root}/_streams/{stream_name}"
+
+    def has_started(self, stream_name: str) -> bool:
+        """Whether a stream has saved any progress."""
+        return Folder(self.spark, self.checkpoint(stream_name)).exists("")

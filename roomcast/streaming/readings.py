@@ -2,28 +2,65 @@
 
 Each keeps its state in Spark's state store and runs in update mode, so a micro-batch brings the
 keys that changed. Rows are reduced before they are shuffled to their key, however many one device
-sends. After every micro-batch the stored table has one current row for each key. A table and the
-checkpoint of its stream belong together.
+sends. After every micro-batch the stored table has one current row for each key.
+
+A stream with a new checkpoint takes over its table as it finds it, and adds what it reads. So the
+history need not pass through the state (see ``seed_tables``), and a lost checkpoint loses no total.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomcast.execution import pin
 from roomcast.functions.times import event_date, hour_bucket, hour_number, hour_start
-from roomcast.operators.hourly import HOUR_KEY, with_mean_weather
+from roomcast.operators.hourly import HOUR_KEY, hourly_totals, with_mean_weather
 from roomcast.operators.ordered import greatest_per_key
-from roomcast.operators.readings import latest_per_device
+from roomcast.operators.readings import dedupe_readings, latest_per_device
 from roomcast.sources.day_table import Batch, DayTable
 from roomcast.sources.warehouse import HOURLY_ENRICHED, LATEST_STATE, UNIQUE_READINGS, Warehouse
 from roomcast.streaming.runner import Lookup, Stream, start
-from roomcast.streaming.state import FROM_STATE, LATENESS, beside_rows, with_watermark
+from roomcast.streaming.state import (
+    FROM_STATE,
+    IN_STATE,
+    LATENESS,
+    SHARE,
+    as_share,
+    beside_rows,
+    growth,
+    with_watermark,
+)
 
 _TOTALS = "reading_count", "temp_count", "temp_sum"
 # Time leads the key because it sorts much faster than ids that share a long prefix.
 _INSTANT = ["ts", "device_id"]
+# In this order, the greater of two structs is the newer reading.
+_NEWEST = "ts", "reading_id", "user_id", "temp_interior_c", "temp_exterior_c"
+
+
+def seed_tables(
+    readings: DataFrame, weather: DataFrame, warehouse: Warehouse, since: datetime
+) -> list[str]:
+    """Rebuild the three streams' tables from stored readings in batch, and return their names.
+
+    The streams are then to be given only the readings that follow. The table of a stream that has
+    saved progress is left alone, since its state would count a second time.
+    """
+    readings = readings.select(warehouse[UNIQUE_READINGS].schema.names)
+    newest = latest_per_device(readings.select("device_id", *_NEWEST))
+    hours = with_mean_weather(hourly_totals(readings.where(F.col("ts") >= since)), weather)
+    instants = dedupe_readings(readings).select(readings.columns)
+    seeds = {
+        track_latest_state: (LATEST_STATE, newest),
+        maintain_hourly_table: (HOURLY_ENRICHED, hours),
+        pass_on_first_sightings: (UNIQUE_READINGS, instants),
+    }
+    due = [seed for stream, seed in seeds.items() if not warehouse.has_started(stream.__name__)]
+    for spec, rows in due:
+        warehouse[spec].replace(rows)
+    return [spec.name for spec, _ in due]
 
 
 def track_latest_state(
@@ -33,13 +70,12 @@ def track_latest_state(
 
     The state is one row for each device, so it needs no watermark and forgets no device.
     """
-    table = warehouse[LATEST_STATE]
 
-    def store(changed: DataFrame, _: Batch) -> None:
-        table.upsert(pin(changed, warehouse.spark))
+    def store(changed: DataFrame, batch: Batch) -> None:
+        updated = partial(_with_states, stream=batch.writer)
+        warehouse[LATEST_STATE].merge(pin(changed, warehouse.spark), updated)
 
-    copied = [name for name in table.schema.names if name != "readings_seen"]
-    states = latest_per_device(readings.select(*copied))
+    states = latest_per_device(readings.select("device_id", *_NEWEST))
     return start("track_latest_state", states, store, warehouse, every, "update")
 
 
@@ -62,8 +98,9 @@ def maintain_hourly_table(
         return with_mean_weather(_with_changes(stored, changes), weather())
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        sides = _totals(F.col(FROM_STATE)).alias("open"), _totals(~F.col(FROM_STATE)).alias("added")
-        changes = pin(rows.groupBy(*HOUR_KEY).agg(*sides), warehouse.spark)
+        share = as_share(_totals(F.col(FROM_STATE)), batch.writer)
+        added = _totals(~F.col(FROM_STATE)).alias("added")
+        changes = pin(rows.groupBy(*HOUR_KEY).agg(share, added), warehouse.spark)
         warehouse[HOURLY_ENRICHED].merge(changes, upserted, batch)
 
     temp = F.col("temp_interior_c")
@@ -85,18 +122,23 @@ def pass_on_first_sightings(
     """Append each device's reading for an instant once, however much later its repeats come.
 
     The state counts the copies of each instant within ``lateness``, so a reading is new if all of
-    them are in this micro-batch. Only older rows are searched for in the stored table.
+    them are in this micro-batch. Only older rows are searched for in the stored table, and those of
+    days that the stream took over with rows in them.
     """
-    table = warehouse[UNIQUE_READINGS]
+    table, checked_days, inherited_days = warehouse[UNIQUE_READINGS], set(), set()
 
     def store(rows: DataFrame, batch: Batch) -> None:
         rank = ~F.col(FROM_STATE), F.bitwise_not("reading_id")
         is_new = (F.max("count") == F.count_if(~F.col(FROM_STATE))).alias("is_new")
         judged = greatest_per_key(rows, _INSTANT, rank, is_new).drop(FROM_STATE, "count")
         judged = pin(judged.where(~F.col("is_new").eqNullSafe(False)), warehouse.spark)
-        older = judged.where(F.isnull("is_new"))
-        unseen = older.join(_stored_in_hours_of(older, table), _INSTANT, "left_anti")
-        table.append(judged.where("is_new").unionByName(unseen).drop("is_new"), batch)
+        if days := table.days_of(judged.where("is_new")) - checked_days:
+            inherited_days.update(table.days_of_others(batch.writer, days))
+            checked_days.update(days)
+        is_sure = F.isnotnull("is_new") & ~event_date("ts").cast("string").isin(inherited_days)
+        doubtful = judged.where(~is_sure)
+        unseen = doubtful.join(_stored_in_hours_of(doubtful, table), _INSTANT, "left_anti")
+        table.append(judged.where(is_sure).unionByName(unseen).drop("is_new"), batch)
 
     both = beside_rows(with_watermark(readings, lateness).groupBy(*_INSTANT).count(), readings)
     return start("pass_on_first_sightings", both, store, warehouse, every, "update")
@@ -107,17 +149,29 @@ def _totals(is_counted: Column) -> Column:
     return F.when(F.some(is_counted), F.struct(*sums))
 
 
+def _with_states(stored: DataFrame, states: DataFrame, stream: str) -> DataFrame:
+    old = stored.select("device_id", F.struct(*_NEWEST).alias("old"), "readings_seen", IN_STATE)
+    share = as_share(F.struct("readings_seen"), stream)
+    new = states.select("device_id", F.struct(*_NEWEST).alias("new"), share)
+    seen = F.zeroifnull("readings_seen") + F.zeroifnull(growth("readings_seen"))
+    return old.join(new, "device_id", "full").select(
+        "device_id",
+        F.inline(F.array(F.greatest("old", "new"))),
+        seen.alias("readings_seen"),
+        F.coalesce(SHARE, IN_STATE).alias(IN_STATE),
+    )
+
+
 def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """An ``open`` window's totals replace what it gave the hour before; else the rows are added."""
+    """An hour grows as its window does while that is open, and by the ``added`` rows afterwards."""
 
     def total(name: str) -> Column:
-        from_window = F.col("open")[name] - F.zeroifnull(F.col("in_window")[name])
-        return F.zeroifnull(name) + F.coalesce(from_window, F.col("added")[name], F.lit(0))
+        return F.zeroifnull(name) + F.coalesce(growth(name), F.col("added")[name], F.lit(0))
 
     merged = stored.join(changes, HOUR_KEY, "full").select(
         *HOUR_KEY,
         *(total(name).alias(name) for name in _TOTALS),
-        F.coalesce("open", "in_window").alias("in_window"),
+        F.coalesce(SHARE, IN_STATE).alias(IN_STATE),
     )
     return merged.withColumn("temperature_in", F.try_divide("temp_sum", "temp_count"))
 

@@ -4,13 +4,18 @@ Spark forgets a key once the watermark has passed it, and from then on drops the
 a trace. So a micro-batch gets the rows themselves beside the updates of the state. A key that has
 rows but no update is one that the watermark has closed, and its rows take an exact path through
 the stored table. The lateness therefore decides what a stream costs, and never what it stores.
+
+A stored total may thus hold more than the state does: late rows, and whatever a batch job or an
+earlier checkpoint left. So the row keeps the state's share apart, and adds only that one's growth.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LATENESS = "2 hours"
 FROM_STATE = "from_state"
+IN_STATE = "in_state"
+SHARE = "share"
 
 
 def with_watermark(readings: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -29,3 +34,14 @@ def beside_rows(updates: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.withColumn(FROM_STATE, F.lit(False)).unionByName(
         updates.withColumn(FROM_STATE, F.lit(True)), allowMissingColumns=True
     )
+
+
+def as_share(totals: Column, stream: str) -> Column:
+    """A struct of a key's totals in the state, signed by the stream whose state that is."""
+    return totals.withField("stream", F.lit(stream)).alias(SHARE)
+
+
+def growth(total: str) -> Column:
+    """What a ``SHARE`` adds to a stored total. Handing in the same share again adds nothing."""
+    share, stored = F.col(SHARE), F.col(IN_STATE)
+    return share[total] - F.zeroifnull(F.when(stored["stream"] == share["stream"], stored[total]))

@@ -6,6 +6,9 @@ The tokens and broken inputs are made up for the tests.
 import os
 import random
 import time
+from collections import Counter
+from functools import partial
+from itertools import chain, count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -333,6 +336,42 @@ def test_only_rows_older_than_the_state_search_the_table(land, warehouse, monkey
     assert min(arrival - ts for ts, arrival in searched).total_seconds() >= 2 * 3600
 
 
+def test_streams_take_over_from_a_batch_job_and_from_a_lost_checkpoint(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    outside, since = frame(spark, "weather_hours", [building.weather(at(-9), 30.0)]), at(days=-90)
+    ids, (first, _, *recent) = count(), shuffled_deliveries()
+    history, *later = ([row | {"reading_id": next(ids)} for row in own] for own in (*recent, first))
+    stored = frame(spark, "readings", history)
+    seed = partial(readings.seed_tables, stored, outside, warehouse, since)
+    assert seed() == ["latest_state", "hourly_enriched", "unique_readings"]
+
+    later[-1] = [row for row in later[-1] if row["ts"] < at(-8)] + later[0][:9]
+    for number, rows in enumerate(later):
+        monkeypatch.setattr(warehouse, "checkpoint", f"{tmp_path}/progress {number}/{{}}".format)
+        frame(spark, "readings", rows).write.parquet(folder := f"{tmp_path}/landed {number}")
+        stream = stream_input(spark, "readings", folder)
+        for query in (
+            readings.track_latest_state(stream, warehouse),
+            readings.maintain_hourly_table(stream, lambda: outside, warehouse, since),
+            readings.pass_on_first_sightings(stream, warehouse),
+        ):
+            query.awaitTermination()
+    assert seed() == []
+
+    given = [*chain(history, *later)]
+    every = sorted((row["device_id"], row["ts"], row["reading_id"]) for row in given)
+    seen, newest = Counter(row[0] for row in every), {row[0]: row[2] for row in every}
+    states = values(warehouse[tables.LATEST_STATE].read(), "reading_id", "readings_seen")
+    assert states == sorted((newest[device], seen[device]) for device in seen)
+    instants = values(warehouse[tables.UNIQUE_READINGS].read(), "device_id", "ts")
+    assert instants == sorted({row[:2] for row in every})
+    view = hourly_enriched(frame(spark, "readings", given), outside, NOW)
+    hours, shared = warehouse[tables.HOURLY_ENRICHED].read(), view.drop("temperature_out").columns
+    assert values(hours, *shared) == values(view, *shared)
+    assert sum(values(hours, "reading_count")) == len(every)
+
+
 def test_repeats_are_held_back_and_late_firsts_pass(deliver, warehouse):
     deliver("readings", readings.pass_on_first_sightings, *READINGS)
     assert values(warehouse[tables.UNIQUE_READINGS].read(), "reading_id") == [1, 2, 4]
