@@ -1,5 +1,6 @@
 """Small-file access through the Hadoop file systems that Spark itself reads and writes with."""
 
+import hashlib
 import uuid
 from contextlib import ExitStack
 from functools import partial
@@ -17,6 +18,11 @@ class Folder:
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(location).toString().rstrip("/")
 
+    @property
+    def digest(self) -> str:
+        """A short hash of the folder's location."""
+        return hashlib.sha256(self.uri.encode()).hexdigest()[:12]
+
     def _at(self, name: str):
         return self._path_class(f"{self.uri}/{name}")
 

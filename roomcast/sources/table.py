@@ -169,15 +169,17 @@ class Table:
 
     def _check_definition(self) -> None:
         declared = [(column.name, column.dataType.simpleString()) for column in self.schema]
-        found = self.read().drop(DAY).dtypes, self._properties().get("folder")
-        if found != (declared, self.uri):
-            raise ValueError(f"{self.name} is {found}, but its spec declares {declared, self.uri}")
+        if (found := self.read().drop(DAY).dtypes) != declared:
+            raise ValueError(f"{self.name} has {found}, but its spec declares {declared}")
+        if self._properties().get("folder") != self._folder.digest:
+            raise ValueError(f"The catalog declares {self.name} in another folder than {self.uri}")
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
     def _first_properties(self) -> str:
-        return f"TBLPROPERTIES ('folder' = {quoted(self.uri)}, '{GENERATION}' = '0')"
+        # Spark would redact the path itself if it held a word such as "url" or "token".
+        return f"TBLPROPERTIES ('folder' = '{self._folder.digest}', '{GENERATION}' = '0')"
 
     def _properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())

@@ -26,7 +26,7 @@ KEYED = replace(WHOLE, bucket_by="name")
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, tmp_path / "ana's notes")
+    return Warehouse(spark, tmp_path / "ana's hourly notes")
 
 
 @pytest.fixture
