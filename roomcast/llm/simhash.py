@@ -90,7 +90,8 @@ def simhash_classes(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
 def spanning_links(nodes: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Pairs that connect the distinct values of ``fingerprint`` exactly as all their links do.
 
-    A task reports one pair for each fingerprint at most, however densely they are linked.
+    A task reports one pair for each fingerprint at most, however densely they are linked. A pair
+    that several cells find is returned once.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +113,7 @@ def spanning_links(nodes: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     members = F.col("cells").alias("probe_cells"), F.col("fingerprints").alias("probes")
     probes = trees.select("shard", met, *members).repartition(task_count(nodes), "shard", "part")
     paired = probes.join(broadcast_if_small(trees), ["shard", "part"])
-    return paired.drop("shard", "part").mapInArrow(search, "a BIGINT, b BIGINT")
+    return paired.drop("shard", "part").mapInArrow(search, "a BIGINT, b BIGINT").distinct()
 
 
 def shard_trees(nodes: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
