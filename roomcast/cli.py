@@ -5,6 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from roomcast.jobs import (
     history,
     hourly,
     ingest,
+    loads,
     maintenance,
     notifications,
     pipeline,
@@ -297,6 +299,14 @@ def compact(warehouse: Warehouse, table: str, small_bytes: int = history.SMALL_F
     history.compact(warehouse[TABLES[table]], small_bytes)
 
 
+@command
+def reconcile_loads(
+    warehouse: Warehouse, since: datetime | None = None, output: str | None = None
+) -> None:
+    """Compare the rows that each logged load wrote or rejected with those that are stored now."""
+    _deliver(loads.reconcile_loads(warehouse, since), output)
+
+
 @command
 def list_unused_folders(warehouse: Warehouse, table: str) -> None:
     """List the folders that a table no longer needs, for storage housekeeping to clear."""
@@ -486,12 +496,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     function = COMMANDS[arguments.pop("command")]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("roomcast").setLevel(logging.INFO)
+    load_log = nullcontext()
     if "warehouse" in arguments:
         database = arguments.pop("database")
         arguments["warehouse"] = Warehouse(_session(), arguments["warehouse"], database)
+        load_log = loads.logged_loads(function.__name__, arguments["warehouse"])
     if "spark" in inspect.signature(function).parameters:
         arguments["spark"] = _session()
-    function(**arguments)
+    with load_log:
+        function(**arguments)
 
 
 def _session() -> SparkSession:

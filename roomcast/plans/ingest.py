@@ -1,10 +1,14 @@
 """Queries on raw payloads and uploaded files."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roomcast.jobs import files, ingest
+from roomcast.jobs import files, history, ingest, weather
+from roomcast.jobs.loads import logged_loads, reconcile_loads
 from roomcast.operators import payloads, uploads
 from roomcast.operators.readings import as_narrow
+from roomcast.plans.clocks import SENSOR_TIME
 from roomcast.sources.inputs import Dataset
 from roomcast.sources.landing import split_lines
 from roomcast.sources.warehouse import DEAD_LETTERS, HISTORY, REGISTRY, Warehouse
@@ -55,3 +59,18 @@ def unify_reading_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ("temp_interior_c", "temp_exterior_c")
     history = warehouse[HISTORY].read()
     return history.select("source_shape", "device_id", "user_id", "ts", *measures, "processed_at")
+
+
+def load_row_counts(spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME) -> DataFrame:
+    """The rows that each load wrote and rejected, and how many outlast a purge and retention."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    with logged_loads("payloads", warehouse):
+        ingest.append_payloads(payloads.normalize_payloads(data["payloads"]), warehouse)
+    with logged_loads("files", warehouse):
+        files.store_files(data["upload_files"], split_lines, warehouse)
+    with logged_loads("weather", warehouse):
+        weather.ingest_daily_weather(data["weather_responses"], warehouse)
+        weather.ingest_list_weather(data["weather_responses"], warehouse)
+    history.expire_readings(warehouse, as_of)
+    history.purge_devices(warehouse)
+    return reconcile_loads(warehouse).drop("write_id", "logged_at")

@@ -10,6 +10,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -51,6 +52,18 @@ class Load(NamedTuple):
 
 NO_LOAD = Load("", [], 0)
 
+_watched: ContextVar[list[tuple[str, Load]]] = ContextVar("watched_loads")
+
+
+@contextmanager
+def watching_loads(loads: list[tuple[str, Load]]) -> Iterator[None]:
+    """Add each append that this thread makes in the block to a list, after its table's name."""
+    token = _watched.set(loads)
+    try:
+        yield
+    finally:
+        _watched.reset(token)
+
 
 class DayTable(Table):
     """A table with the partition column ``event_date``."""
@@ -251,6 +264,7 @@ class DayTable(Table):
                 raise ConcurrentWriteError(f"{self.name} was rewritten during an append")
         load = Load(load_id, **seen.get)
         log.info("%s: added %d rows to %d days", self.name, load.rows, len(load.days))
+        _watched.get([]).append((self.spec.name, load))
         return load
 
     def _write(self, rows: DataFrame, generation: int, as_is: bool = False) -> None:

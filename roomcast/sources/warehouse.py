@@ -1,6 +1,5 @@
 """The tables that the jobs keep, and the folder and database that hold them."""
 
-import hashlib
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
@@ -39,6 +38,12 @@ FILE_LOADS = TableSpec(
     rows_loaded BIGINT NOT NULL""",
     day_of="landed_at",
 )
+LOAD_LOG = TableSpec(
+    "load_log",
+    """job STRING NOT NULL, table_name STRING NOT NULL, write_id STRING NOT NULL,
+    days ARRAY<STRING> NOT NULL, rows_written BIGINT NOT NULL, logged_at TIMESTAMP NOT NULL""",
+    day_of="logged_at",
+)
 ARCHIVED_UPLOADS = TableSpec(
     "archived_uploads",
     "object_path STRING NOT NULL, landed_at TIMESTAMP NOT NULL, archive_path STRING NOT NULL",
@@ -202,8 +207,7 @@ class Warehouse:
         self.spark = tune(spark)
         self.root = str(root)
         self._folder = Folder(spark, root)
-        digest = hashlib.sha256(self._folder.uri.encode()).hexdigest()
-        self.database = database or f"roomcast_{digest[:12]}"
+        self.database = database or f"roomcast_{self._folder.digest}"
         location = quoted(f"{self._folder.uri}/_database")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
         self._open: dict[TableSpec, Table] = {}

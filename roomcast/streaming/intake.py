@@ -8,7 +8,14 @@ from time import monotonic
 from pyspark.sql import DataFrame
 
 from roomcast.jobs.history import compact, expire_readings
-from roomcast.sources.warehouse import BATCH_READINGS, DEAD_LETTERS, FILE_LOADS, HISTORY, Warehouse
+from roomcast.sources.warehouse import (
+    BATCH_READINGS,
+    DEAD_LETTERS,
+    FILE_LOADS,
+    HISTORY,
+    LOAD_LOG,
+    Warehouse,
+)
 from roomcast.streaming.files import watch_bucket
 from roomcast.streaming.ingest import ingest_payloads
 from roomcast.streaming.registry import track_registry
@@ -47,7 +54,7 @@ def run_intake(
             have_ended = _await_all(streams, UPKEEP_SECONDS)
             if retention_days is not None:
                 expire_readings(warehouse, datetime.now(UTC), retention_days)
-            for spec in (HISTORY, DEAD_LETTERS, BATCH_READINGS, FILE_LOADS):
+            for spec in (HISTORY, DEAD_LETTERS, BATCH_READINGS, FILE_LOADS, LOAD_LOG):
                 compact(warehouse[spec])
 
 

@@ -12,6 +12,7 @@ from threading import Lock, Thread
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from roomcast.jobs.loads import logged_loads
 from roomcast.session import scratch_scope
 from roomcast.sources.day_table import Batch
 from roomcast.sources.warehouse import Warehouse
@@ -78,8 +79,8 @@ def start(
     """Start ``stream``, or resume it from the progress saved under ``name`` in the warehouse.
 
     ``every`` is an interval such as ``"30 seconds"``. Without one, the stream works through what
-    has arrived so far and stops. Batches and the ``chore`` take turns, and each frees its scratch
-    space, since a stream may never end.
+    has arrived so far and stops. Batches and the ``chore`` take turns. Each logs what it appended,
+    and frees its scratch space, since a stream may never end.
     """
     turn, is_first = Lock(), True
 
@@ -87,12 +88,12 @@ def start(
         nonlocal is_first
         # Batch numbers start over with a new checkpoint, and so does the query id.
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with turn, scratch_scope():
+        with turn, scratch_scope(), logged_loads(name, warehouse):
             store(rows, Batch(f"{name}/{query_id}", number, may_repeat=is_first))
         is_first = False
 
     def do_chore() -> None:
-        with turn, scratch_scope():
+        with turn, scratch_scope(), logged_loads(name, warehouse):
             chore()
 
     query = (

@@ -50,6 +50,7 @@ DAY = """
     stream-unique-readings --source {data}/readings.parquet
     seed-stream-tables --since 2025-03-11
     stream-notifications --source {data}/alert_messages.parquet --named-user-only
+    reconcile-loads --since {now}
 """
 
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roomcast.jobs import alerts as alert_jobs
+from roomcast.jobs.loads import reconcile_loads
 from roomcast.operators.hourly import hourly_enriched
 from roomcast.operators.payloads import trace_payloads
 from roomcast.operators.registry import flat_registry
@@ -99,6 +100,8 @@ def test_ingest_stores_each_payload_once_and_a_late_one_displaces_nothing(delive
         (4, "dead_letter", False),
     ]
     assert values(warehouse[tables.REGISTRY].read(), "last_telemetry.temp_interior_c") == [36.0]
+    logged = values(reconcile_loads(warehouse), "table_name", "rows_written", "rows_stored")
+    assert logged == [("errors", 1, 1)] * 2 + [("raw_telemetry", 1, 1)] * 2
 
 
 def test_a_failed_history_write_leaves_the_registry_alone(land, warehouse, monkeypatch):
