@@ -217,7 +217,9 @@ def forecast(
     )
     response = F.slice("response", 1, F.col("index") + 1)
     quantile = NormalDist().inv_cdf((1 + confidence) / 2)
-    margin = F.sqrt(_dot(response, response)) * F.col("sigma") * quantile
+    # A fallback knows no daily pattern, so its hourly errors share a sign and add up in full.
+    in_full = F.when(F.col("status") == "fallback", F.col("index") + 1)
+    margin = in_full.otherwise(F.sqrt(_dot(response, response))) * F.col("sigma") * quantile
     regressors = F.concat(_daily_terms("forecast_timestamp"), "covariates")
     predicted = F.col("predicted_temp")
     return (
