@@ -16,10 +16,8 @@ once to a tile. Only the pairs that then join two classes are verified on their
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -49,8 +47,9 @@ from roomcast.operators.ordered import greatest_per_key
 # Pivots per list in the second wave and in all later ones. The first wave has one.
 FEW_PIVOTS = 100
 MANY_PIVOTS = 1000
-# Either side of a tile holds about so many hash values.
+# Either side of a tile holds about so many hash values, and between them lie about so many pairs.
 TILE_VALUES = 500_000
+TILE_PAIRS = 250_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -161,18 +160,15 @@ def _link(suspects: DataFrame, keyed_texts: DataFrame, similarity: Similarity) -
     texts = join_decisions(keyed_texts, wanted, F.col("row_key"), "inner")
     texts = pin(texts.select("node", "text").dropDuplicates(["node"]))
 
-    def wave(
-        lists: DataFrame, roots: DataFrame, n_pivots: int, sift: Callable[[DataFrame], DataFrame]
-    ) -> tuple[DataFrame, DataFrame]:
-        pivots = pin(_pivots(lists, n_pivots))
-        likely = sift(_overlaps(pivots, lists, similarity))
-        roots = connected_components(pin(_verify(likely, texts, similarity)).union(roots))
+    def left_open(lists: DataFrame, pivots: DataFrame, roots: DataFrame) -> DataFrame:
         rest = lists.join(pivots, ["value", "node"], "left_anti").drop("root")
-        return pin(_open_lists(_with_roots(rest, roots), similarity)), roots
+        return pin(_open_lists(_with_roots(rest, roots), similarity))
 
     lists = pin(_sketch_lists(suspects, similarity))
-    by_sketch = partial(_estimate, sketches=suspects, similarity=similarity)
-    lists, roots = wave(lists, lists.select("node", "root").limit(0), 1, by_sketch)
+    pivots = pin(_pivots(lists, 1))
+    likely = _estimate(_overlaps(pivots, lists, similarity), suspects, similarity)
+    roots = connected_components(pin(_verify(likely, texts, similarity)))
+    lists = left_open(lists, pivots, roots)
     if lists.isEmpty():
         return roots
 
@@ -181,8 +177,13 @@ def _link(suspects: DataFrame, keyed_texts: DataFrame, similarity: Similarity) -
     sets, n_pivots = pin(_hash_sets(texts, similarity)), FEW_PIVOTS
     lists = pin(_open_lists(pin(_with_roots(_refined_lists(sets, similarity), roots)), similarity))
     while not lists.isEmpty():
-        in_tiles = partial(_compare_in_tiles, lists=lists, sets=sets, similarity=similarity)
-        (lists, roots), n_pivots = wave(lists, roots, n_pivots, in_tiles), MANY_PIVOTS
+        pivots = pin(_pivots(lists, n_pivots))
+        pairs = pin(_tiled(_overlaps(pivots, lists, similarity), lists, n_pivots))
+        # Stored, or one task could compare and verify at once, and so hold two Python workers.
+        likely = pin(_compare_in_tiles(pairs, sets, similarity))
+        if not likely.isEmpty():
+            roots = connected_components(pin(_verify(likely, texts, similarity)).union(roots))
+        lists, n_pivots = left_open(lists, pivots, roots), MANY_PIVOTS
     return roots
 
 
@@ -271,12 +272,26 @@ def _estimate(overlaps: DataFrame, sketches: DataFrame, similarity: Similarity)
     return _with_both(pairs, sketches.select("node", "sketch")).filter(likely).select("a", "b")
 
 
-def _compare_in_tiles(
-    overlaps: DataFrame, lists: DataFrame, sets: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _tiled(overlaps: DataFrame, lists: DataFrame, n_pivots: int) -> DataFrame:
+    """Each pair with its ``tile``: one part of a list's pivots, and one part of its members.
+
+    The few pivots are cut by their own size, so a member meets as few tiles in a long list as in a
+    short one. The members are also cut by their pairs, of which short texts would put too many in.
+    """
+    n_members, n_values = F.count("*"), F.sum("n_shingles")
+    own_pivots = F.least(n_members, F.lit(n_pivots))
+    a_parts = F.ceil(own_pivots * F.avg("n_shingles") / TILE_VALUES)
+    by_pairs = n_members * own_pivots / a_parts / TILE_PAIRS
+    b_parts = F.ceil(F.greatest(n_values / TILE_VALUES, by_pairs))
+    cuts = lists.groupBy("value").agg(a_parts.alias("a_parts"), b_parts.alias("b_parts"))
+    tile = F.xxhash64("value", *(F.pmod(F.xxhash64(end), f"{end}_parts") for end in ("a", "b")))
+    return overlaps.join(for_hot_keys(cuts, "value"), "value").select("a", "b", tile.alias("tile"))
+
+
+def _compare_in_tiles(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough of the pairs whose hash sets reach the threshold to connect all of them.
 
-    A list is cut into parts of bounded size, and a tile is two parts. Small tiles share a task.
+    Each set is sent once to a task, and small tiles share one.
     """
 
     def compare(pairs: pa.Table, held: pa.Table) -> pa.Table:
@@ -300,11 +315,6 @@ def _compare_in_tiles(
             unite(roots, *links[-1])
         return pa.table(list(nodes[np.hstack(links)]), ["a", "b"])
 
-    n_parts = F.ceil(F.sum("n_shingles") / TILE_VALUES).alias("n_parts")
-    sized = overlaps.join(for_hot_keys(lists.groupBy("value").agg(n_parts), "value"), "value")
-    tile = F.xxhash64("value", *(F.pmod(F.xxhash64(end), "n_parts") for end in ("a", "b")))
-    pairs = pin(sized.select("a", "b", tile.alias("tile")))
-
     ends = pairs.select("tile", F.explode(F.array("a", "b")).alias("node")).distinct()
     (n_values,) = ends.join(sets, "node").agg(F.zeroifnull(F.sum("n_shingles"))).first()
     task = F.pmod("tile", F.lit(max(n_values // TILE_VALUES, task_count(pairs)))).alias("task")

@@ -82,6 +82,18 @@ def test_templated_texts_under_the_threshold_cost_few_comparisons(spark, compare
     assert compared[0] < 8 * len(rows) and 0 < sum(compared[1:]) < len(rows)
 
 
+def test_a_long_list_of_short_texts_makes_small_tiles_and_sends_each_member_once(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(near_duplicates, "TILE_VALUES", 2000)
+    monkeypatch.setattr(near_duplicates, "TILE_PAIRS", 1000)
+    lists = spark.range(3000).selectExpr("id AS node", "7L AS value", "2L AS n_shingles")
+    overlaps = lists.selectExpr("explode(sequence(0L, 9L)) AS a", "node AS b", "value")
+    tiled = near_duplicates._tiled(overlaps, lists, 10).toPandas()
+    assert len(tiled) == 30_000 and tiled.tile.value_counts().max() < 1500
+    assert tiled.groupby("b").tile.nunique().max() == 1
+
+
 def test_a_large_group_costs_about_one_comparison_per_member(spark, compared):
     rows = [(i, f"{prose('group', 120)} {i}") for i in range(1500)]
     rows += [(i, f"{prose('passage', 90)} {prose(i, 40)}") for i in range(1500, 3000)]
