@@ -184,6 +184,12 @@ def backfill_hourly(warehouse: Warehouse) -> None:
     hourly.backfill_hourly_totals(warehouse)
 
 
+@command
+def refresh_hourly_weather(warehouse: Warehouse, output: str | None = None) -> None:
+    """Correct the enriched hourly table for weather that was stored later, and list those hours."""
+    _deliver(hourly.WeatherRefresher(warehouse).refresh(weather.stored_weather(warehouse)), output)
+
+
 @command
 def train_models(warehouse: Warehouse, as_of: datetime) -> None:
     """Train and save the two fleet-wide regressions."""

@@ -1,11 +1,12 @@
-"""The hourly view, and the stored hourly tables that late readings correct."""
+"""The hourly view, and the stored hourly tables that late readings and late weather correct."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomcast.execution import broadcast_if_small, cached
+from roomcast.execution import broadcast_if_small, cached, pin
+from roomcast.functions.times import event_date
 from roomcast.jobs.ingest import store_dead_letters
 from roomcast.operators import hourly
 from roomcast.operators.payloads import accepted, normalize_payloads
@@ -41,6 +42,36 @@ def hourly_from_raw_inputs(payloads: DataFrame, responses: DataFrame, warehouse:
         )
 
 
+class WeatherRefresher:
+    """Corrects the weather in ``hourly_enriched`` when forecasts are stored after their hours.
+
+    The first call checks every day. Later ones open only the days whose forecasts have changed,
+    which a digest for each day tells. Only days with an outdated hour are rewritten, and their rows
+    keep the ``load_id``, so a micro-batch that is repeated afterwards still counts once.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._table = warehouse[HOURLY_ENRICHED]
+        self._checked: set[tuple] | None = None
+
+    def refresh(self, weather: DataFrame) -> DataFrame:
+        """Bring the table up to ``weather``, and return the hours that were outdated."""
+        table, weather = self._table, pin(weather.select("forecast_hour", "temp_c", "humidity"))
+        by_day = weather.groupBy(event_date("forecast_hour").cast("string"))
+        digests = set(by_day.agg(F.sum(F.hash(*weather.columns)), F.count("*")).collect())
+        changed = None if self._checked is None else {row[0] for row in digests ^ self._checked}
+
+        def corrected(stored: DataFrame) -> DataFrame:
+            return hourly.with_mean_weather(stored.drop(*hourly.WEATHER_MEANS), weather)
+
+        table.refresh()
+        outdated = pin(hourly.outdated_weather(table.read(changed), weather))
+        if days := table.days_of(outdated):
+            table.rewrite(corrected, days)
+        self._checked = digests
+        return outdated
+
+
 def start_hourly_totals(readings: DataFrame, warehouse: Warehouse) -> None:
     """Fill the table of hourly totals from the history, unless it has been started already.
 

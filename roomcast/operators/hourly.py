@@ -16,6 +16,9 @@ from roomcast.operators.weather import latest_per_location, mean_weather
 
 VIEW_DAYS = 90
 HOUR_KEY = ["device_id", "hour_ts"]
+WEATHER_MEANS = ["weather_temp", "weather_humidity"]
+# Means of the same forecasts differ by less than this, in whatever order they were added up.
+_SAME_MEAN = 1e-10
 
 
 def totals() -> list[Column]:
@@ -50,7 +53,23 @@ def hourly_means(readings: DataFrame) -> DataFrame:
 def with_mean_weather(hours: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the mean weather stamped exactly at each ``hour_ts``; hours without any keep nulls."""
     joined = hours.join(mean_weather(weather), "hour_ts", "left")
-    return joined.select(*hours.columns, "weather_temp", "weather_humidity")
+    return joined.select(*hours.columns, *WEATHER_MEANS)
+
+
+def outdated_weather(hours: DataFrame, weather: DataFrame) -> DataFrame:
+    """The hours whose weather is not the present mean, each with its number of ``devices``.
+
+    The old means are ``temp_before`` and ``humidity_before``. Devices are counted before the join,
+    so the shuffle carries about one row for each hour and task, however large the fleet is.
+    """
+    before = ["temp_before", "humidity_before"]
+    held = hours.groupBy("hour_ts", *WEATHER_MEANS).count().toDF("hour_ts", *before, "devices")
+
+    def moved(old: str, new: str) -> Column:
+        return (F.isnull(old) != F.isnull(new)) | (F.abs(F.col(old) - F.col(new)) > _SAME_MEAN)
+
+    temp_moved, humidity_moved = map(moved, before, WEATHER_MEANS)
+    return with_mean_weather(held, weather).where(temp_moved | humidity_moved)
 
 
 def hourly_enriched(

@@ -8,6 +8,7 @@ from roomcast.jobs import hourly as jobs
 from roomcast.jobs.files import store_batch_lines
 from roomcast.operators import hourly, series, uploads
 from roomcast.operators.readings import trailing
+from roomcast.operators.weather import conform_weather, provider_weather
 from roomcast.plans.clocks import SENSOR_TIME
 from roomcast.sources.inputs import Dataset
 from roomcast.sources.landing import split_lines
@@ -56,6 +57,21 @@ def backfill_hourly_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.backfill_hourly_totals(warehouse)
 
 
+def refresh_hourly_weather(
+    spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME
+) -> DataFrame:
+    """Fold new weather responses into a stored hourly table; returns the corrected hours."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    table, known = warehouse[HOURLY_ENRICHED], conform_weather(data["weather_hours"], "stored")
+    recent = trailing(data["readings"], as_of, timedelta(days=hourly.VIEW_DAYS))
+    table.replace(hourly.with_mean_weather(hourly.hourly_totals(recent), known))
+
+    weather = known.unionByName(provider_weather(data["weather_responses"]))
+    outdated = jobs.WeatherRefresher(warehouse).refresh(weather).drop(*hourly.WEATHER_MEANS)
+    stored = table.read(table.days_of(outdated)).select("hour_ts", *hourly.WEATHER_MEANS)
+    return outdated.join(stored.distinct(), "hour_ts")
+
+
 def regularize_hourly_series(
     spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME
 ) -> DataFrame:

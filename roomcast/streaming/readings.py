@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roomcast.execution import pin
 from roomcast.functions.times import event_date, hour_bucket, hour_number, hour_start
+from roomcast.jobs.hourly import WeatherRefresher
 from roomcast.operators.hourly import HOUR_KEY, hourly_totals, with_mean_weather
 from roomcast.operators.ordered import greatest_per_key
 from roomcast.operators.readings import dedupe_readings, latest_per_device
@@ -91,8 +92,13 @@ def maintain_hourly_table(
 
     An hour's totals live in a tumbling window until ``lateness`` after its end. Rows that come
     later still are added to the stored hour. Only the days with a changed hour are rewritten, and
-    they get the weather as it is known then.
+    they get the weather as it is known then. Forecasts that come later reach the other days through
+    the stream's chore, so the table equals the hourly view whenever the stream has caught up.
     """
+    refresher = WeatherRefresher(warehouse)
+
+    def refresh_weather() -> None:
+        refresher.refresh(weather())
 
     def upserted(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return with_mean_weather(_with_changes(stored, changes), weather())
@@ -113,7 +119,7 @@ def maintain_hourly_table(
         updates.select("device_id", F.col("window.start").alias("hour_ts"), *_TOTALS),
         rows.select("device_id", hour_bucket("ts").alias("hour_ts"), *_TOTALS),
     )
-    return start("maintain_hourly_table", both, store, warehouse, every, "update")
+    return start("maintain_hourly_table", both, store, warehouse, every, "update", refresh_weather)
 
 
 def pass_on_first_sightings(

@@ -47,6 +47,7 @@ DAY = """
     stream-current-weather --source {data}/weather_responses.parquet
     stream-latest-state --source {data}/readings.parquet
     stream-hourly-table --source {data}/readings.parquet --since 2025-03-11
+    refresh-hourly-weather
     stream-unique-readings --source {data}/readings.parquet
     seed-stream-tables --since 2025-03-11
     stream-notifications --source {data}/alert_messages.parquet --named-user-only
