@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomcast.execution import pin
+from roomcast.execution import pin, small_frame
 from roomcast.llm.frames import broadcast_bytes, prepare
 from roomcast.llm.gnat import MAX_SCORE, Gnat, Queries
 from roomcast.operators.ordered import top_per_key
@@ -75,6 +75,17 @@ class VectorIndex:
         shards = rows.withColumn("shard", shard).repartitionById(n_shards, "shard").groupBy("shard")
         return cls(pin(shards.applyInArrow(plant, "tree BINARY")), dimension)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        (dimension,) = prepare(spark).read.parquet(f"{folder}/settings").first()
+        return cls(spark.read.parquet(f"{folder}/trees"), dimension)
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. One whose writing was cut off cannot be loaded."""
+        self.trees.write.parquet(f"{folder}/trees")
+        settings = small_frame(self.trees.sparkSession, [(self.dimension,)], "dimension INT")
+        settings.write.parquet(f"{folder}/settings")
+
     def search(self, queries: DataFrame, count: int) -> DataFrame:
         """Each query's ``count`` best other rows, as ``found_id``, ``score`` and ``rank`` from 1.
 
@@ -118,7 +129,19 @@ def mine_hard_negatives(
     """
     rows = pin(quantize(embeddings))
     index, anchors = VectorIndex.build(rows, shard_bytes), rows.filter(is_anchor)
+    return mine_from_index(index, anchors, n_positives, n_negatives, min_percent)
+
 
+def mine_from_index(
+    index: VectorIndex,
+    anchors: DataFrame,
+    n_positives: int = 5,
+    n_negatives: int = 5,
+    min_percent: int = 80,
+) -> DataFrame:
+    """The same from a kept index, for any rows of ``quantize``, whether it holds them or not."""
+    # Indexed vectors count as zero beyond their length, so further components add to no score.
+    anchors = anchors.withColumn("vector", F.slice("vector", 1, index.dimension))
     any_score = {"same_label": F.lit(True), "low": F.lit(-MAX_SCORE), "high": F.lit(MAX_SCORE)}
     positives = index.search(anchors.withColumns(any_score), n_positives).drop("rank")
     positives = positives.toDF("vec_id", "positive_id", "positive_score")

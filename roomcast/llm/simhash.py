@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from roomcast.execution import broadcast_if_small, for_hot_keys, pin
 from roomcast.llm.bk_tree import BITS, BkForest
 from roomcast.llm.components import connected_components, unite
-from roomcast.llm.frames import Columns, measure_texts, prepare, task_count
+from roomcast.llm.decisions import drop_rows
+from roomcast.llm.frames import Columns, measure_texts, prepare, row_key, task_count
 
 SEED = 42
 _HASHES_AT_ONCE = 2**15
@@ -76,7 +77,29 @@ def simhash_classes(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     Each row is a document, whether or not its id is repeated, and a null id loses to any other.
     Further columns are ignored, and an empty table gives no rows.
     """
-    rows = pin(fingerprint_texts(docs.select("doc_id", "text"), simhash.shingle_words).drop("text"))
+    rows = fingerprint_texts(docs.select("doc_id", "text"), simhash.shingle_words)
+    return fingerprint_classes(rows.drop("text"), simhash)
+
+
+def drop_simhash_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
+    """Keep the rows that have the smallest id of their class, with all their columns.
+
+    Classes are those of ``simhash_classes``, so null and wordless texts are copies of each other.
+    Rows that share the smallest id all stay, and an empty table stays empty.
+    """
+    rows = fingerprint_texts(docs.select("doc_id", row_key(), "text"), simhash.shingle_words)
+    classes = fingerprint_classes(rows.drop("text"), simhash)
+    later = classes.filter(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return drop_rows(docs, pin(later.select("row_key").distinct()), row_key())
+
+
+def fingerprint_classes(rows: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
+    """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``, replacing any they have.
+
+    So stored results are classed together with new documents without reading their texts again.
+    A row with a null fingerprint is left out.
+    """
+    rows = pin(rows.drop("component_id")).filter(F.isnotnull("fingerprint"))
     # Rows with the same fingerprint are one node from here on, however many they are.
     nodes = pin(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     roots = connected_components(pin(spanning_links(nodes, simhash))).toDF("fingerprint", "root")
@@ -84,7 +107,7 @@ def simhash_classes(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     classes = classes.withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = for_hot_keys(classes.groupBy("root").agg(F.min("first").alias("component_id")), "root")
     by_fingerprint = classes.join(firsts, "root").select("fingerprint", "component_id")
-    return rows.join(by_fingerprint, "fingerprint").select("doc_id", *by_fingerprint.columns)
+    return rows.join(by_fingerprint, "fingerprint").select(*rows.columns, "component_id")
 
 
 def spanning_links(nodes: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:

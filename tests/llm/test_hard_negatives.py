@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomcast.execution import BROADCAST_SETTING
 from roomcast.llm.gnat import MAX_SCORE, Gnat, Queries
-from roomcast.llm.hard_negatives import mine_hard_negatives
+from roomcast.llm.hard_negatives import VectorIndex, mine_from_index, mine_hard_negatives, quantize
 from tests.llm.corpus import bag
 
 
@@ -79,6 +79,15 @@ def test_odd_rows_take_no_part_or_get_their_stated_result(spark):
     assert (0, 8, 1, 10, MAX_SCORE, MAX_SCORE) in mined
 
 
+def test_a_saved_index_serves_a_longer_anchor_that_it_does_not_hold(spark, tmp_path):
+    rows = [(i, i % 3, vector.tolist()) for i, vector in enumerate(clustered(300, 4), 1)]
+    anchor = (0, 1, [*rows[0][2], 9.0])
+    VectorIndex.build(quantize(embeddings(spark, rows))).save(str(tmp_path))
+    index = VectorIndex.load(spark, str(tmp_path))
+    mined = bag(mine_from_index(index, quantize(embeddings(spark, [anchor]))), "*")
+    assert mined and mined == plain_triples([anchor, *rows], 1000)
+
+
 def test_an_empty_table_has_no_triples(spark):
     assert mine_hard_negatives(embeddings(spark, []), F.lit(True)).collect() == []
 

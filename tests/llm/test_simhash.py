@@ -11,6 +11,8 @@ from roomcast.llm.bk_tree import BkForest, distance
 from roomcast.llm.components import connected_components
 from roomcast.llm.simhash import (
     SimHash,
+    drop_simhash_duplicates,
+    fingerprint_classes,
     fingerprint_texts,
     shard_trees,
     simhash_classes,
@@ -67,6 +69,21 @@ def test_classes_equal_brute_force_on_near_copies_and_awkward_rows(spark):
     assert {(901, 0, 901), (902, 0, 901), (903, 0, 901), (None, 0, 901)} <= set(expected)
 
 
+def test_the_first_of_each_class_stays_with_all_its_columns(spark):
+    rows = [(i, f"{prose(i % 3, 400)} edit{i}") for i in range(12)] + awkward_rows()
+    docs = documents(spark, rows, clashing=True)
+    kept = drop_simhash_duplicates(docs)
+    firsts = [row for row, (doc_id, _, first) in zip(rows, plain_classes(rows)) if doc_id == first]
+    assert kept.columns == docs.columns and bag(kept, "doc_id", "text") == Counter(firsts)
+
+
+def test_a_new_fingerprint_joins_two_stored_classes(spark):
+    rows = [(1, 0, 1), (2, 0b111111, 2), (3, -1, 3), (4, 0b111, None), (0, None, None)]
+    stored = spark.createDataFrame(rows, "doc_id BIGINT, fingerprint BIGINT, component_id BIGINT")
+    classes = fingerprint_classes(stored).select("doc_id", "component_id")
+    assert dict(classes.collect()) == {1: 1, 2: 1, 3: 3, 4: 1}
+
+
 def test_the_query_equals_brute_force_on_a_whole_table(spark, data_dir):
     docs = pd.read_parquet(f"{data_dir}/documents.parquet")
     plain = plain_classes(list(zip(docs.doc_id, docs.text)))
