@@ -78,6 +78,7 @@ OPTIONS = {
     "every": {"help": "interval such as '30 seconds'; without it the stream stops once caught up"},
     "generator": {"type": pkgutil.resolve_name, "help": "text generator, as module:function"},
     "keep_owner": {"action": "store_true", "help": "let no payload erase a device's owner"},
+    "derived": {"action": "store_true", "help": "also purge the tables made of readings"},
     "lenient": {"action": "store_true", "help": "keep the good lines of files with bad ones"},
     "skip_repeats": {"action": "store_true", "help": "publish no alert of a run twice"},
     "named_user_only": {"action": "store_true", "help": "do not look up a device's owner"},
@@ -284,9 +285,13 @@ def forecast_and_notify(
 
 
 @command
-def purge_devices(warehouse: Warehouse, like: str = history.TEST_DEVICES) -> None:
+def purge_devices(
+    warehouse: Warehouse, like: str = history.TEST_DEVICES, derived: bool = False
+) -> None:
     """Delete the readings of test devices, or of any id pattern, from the history."""
     history.purge_devices(warehouse, like)
+    if derived:
+        history.purge_derived_tables(warehouse, like)
 
 
 @command

@@ -11,11 +11,31 @@ from roomcast.execution import small_frame
 from roomcast.operators.readings import conform_readings
 from roomcast.sources.day_table import DayTable, Load
 from roomcast.sources.table import DAY
-from roomcast.sources.warehouse import HISTORY, Warehouse
+from roomcast.sources.warehouse import (
+    BATCH_READINGS,
+    HISTORY,
+    HOT_EVENTS,
+    HOURLY_ENRICHED,
+    HOURLY_TOTALS,
+    LATEST_PER_DEVICE,
+    LATEST_STATE,
+    UNIQUE_READINGS,
+    Warehouse,
+)
 
 RETENTION_DAYS = 365
 TEST_DEVICES = "device-%"
 SMALL_FILE_BYTES = 32 * 2**20
+# The tables that copy or sum up readings, each after those that it is filled from.
+DERIVED_TABLES = (
+    BATCH_READINGS,
+    UNIQUE_READINGS,
+    HOT_EVENTS,
+    HOURLY_TOTALS,
+    HOURLY_ENRICHED,
+    LATEST_PER_DEVICE,
+    LATEST_STATE,
+)
 
 
 def append_readings(readings: DataFrame, warehouse: Warehouse, shape: str = "wide") -> Load:
@@ -25,11 +45,17 @@ def append_readings(readings: DataFrame, warehouse: Warehouse, shape: str = "wid
 
 def purge_devices(warehouse: Warehouse, like: str = TEST_DEVICES) -> set[str]:
     """Delete the readings of devices that match a LIKE pattern; returns the days rewritten."""
-    history = warehouse[HISTORY]
-    matches = F.col("device_id").like(like)
-    if days := history.days_of(history.current().where(matches)):
-        history.rewrite(lambda readings: readings.where(~matches), days)
-    return days
+    return warehouse[HISTORY].delete(F.col("device_id").like(like))
+
+
+def purge_derived_tables(warehouse: Warehouse, like: str = TEST_DEVICES) -> None:
+    """Delete those devices from the tables made of readings, to match the purged history.
+
+    Only the days and buckets that hold them are rewritten, and a rerun finishes a run that was cut
+    off. A stream's state is left alone, so a device that reports again gets back what that holds.
+    """
+    for spec in DERIVED_TABLES:
+        warehouse[spec].delete(F.col("device_id").like(like))
 
 
 def expire_readings(warehouse: Warehouse, as_of: datetime, days: int = RETENTION_DAYS) -> set[str]:

@@ -1,17 +1,21 @@
 """Queries on the reading history and its upkeep."""
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomcast.execution import pin
 from roomcast.jobs import history, maintenance
 from roomcast.operators import readings
+from roomcast.operators.hourly import VIEW_DAYS
 from roomcast.operators.monitoring import daily_summary, row_counts
 from roomcast.operators.registry import with_owner
 from roomcast.plans.clocks import SENSOR_TIME
 from roomcast.sources.inputs import Dataset
-from roomcast.sources.warehouse import HISTORY, Warehouse
+from roomcast.sources.warehouse import HISTORY, TABLES, Warehouse
+from roomcast.streaming.readings import seed_tables
 
 
 def partitioned_history_scan(
@@ -34,6 +38,23 @@ def purge_test_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "event_date", "left").fillna(0)
 
 
+def purge_derived_tables(
+    spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME
+) -> DataFrame:
+    """Delete test devices from the streams' tables; returns each one's rows before and after."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    since = as_of - timedelta(days=VIEW_DAYS)
+    names = seed_tables(data["readings"], data["weather_hours"], warehouse, since)
+
+    def counted(label: str) -> DataFrame:
+        rows = (warehouse[TABLES[name]].read().select(F.lit(name)) for name in names)
+        return row_counts(reduce(DataFrame.union, rows).toDF("table_name"), ["table_name"], label)
+
+    before = pin(counted("rows_before"))
+    history.purge_derived_tables(warehouse)
+    return before.join(counted("rows_after"), "table_name", "left").fillna(0)
+
+
 def expire_old_readings(
     spark: SparkSession, data_dir: str, as_of: datetime = SENSOR_TIME
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomcast.execution import cached
+from roomcast.execution import cached, pin
 from roomcast.sources.table import GENERATION, Table, value_of
 
 BUCKETS_SETTING = "spark.roomcast.buckets"
@@ -66,6 +66,12 @@ class BucketedTable(Table):
 
         self.merge(self._conform(rows), overwritten)
 
+    def delete(self, condition: Column) -> None:
+        """Take out the rows for which a condition is true, by rewriting only their buckets."""
+        key = self.spec.bucket_by
+        gone = pin(self.current().where(condition).select(key))
+        self.merge(gone, lambda stored, keys: stored.join(keys, key, "left_anti"))
+
     def unused_folders(self) -> list[str]:
         """The folders that are safe to clear. Their partitions leave the catalog now."""
         with self._replacing:

@@ -15,7 +15,7 @@ from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roomcast.execution import cached, fits_a_broadcast, for_hot_keys
@@ -188,6 +188,12 @@ class DayTable(Table):
                 self._write(_stamped(merged, batch.load_id if batch else uuid.uuid4().hex), number)
             return days
 
+    def delete(self, condition: Column) -> set[str]:
+        """Take out the rows for which a condition is true; returns the days that had any."""
+        if days := self.days_of(self.current().where(condition)):
+            self.rewrite(lambda rows: rows.where(~condition.eqNullSafe(True)), days)
+        return days
+
     def drop_days(self, days: Collection[str]) -> None:
         """Take whole days out of the table, without reading or writing a row."""
         if days:

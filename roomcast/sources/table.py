@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import RLock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from roomcast.sources.storage import Folder
@@ -104,6 +104,11 @@ class Table:
             rows = rows.sortWithinPartitions(*self.spec.sort_by) if self.spec.sort_by else rows
             rows.write.mode("append").parquet(self._location(number))
 
+    def delete(self, condition: Column) -> None:
+        """Take out the rows for which a condition is true. Without any, nothing is written."""
+        if not self.current().where(condition).isEmpty():
+            self.replace(self.read().where(~condition.eqNullSafe(True)))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes; safe to clear while no job uses the table."""
         homes = self._homes([0, *self._complete_generations()])
