@@ -234,6 +234,34 @@ def test_files_are_the_input_and_an_idle_trigger_lists_nothing(bucket, warehouse
     assert values(warehouse[tables.BATCH_READINGS].read(), "value") == [5.0, 7.0]
 
 
+def test_a_backlog_of_files_comes_in_bounded_batches(spark, bucket, warehouse, monkeypatch):
+    def store(rows, _):
+        batches.append(values(rows, "object_path"))
+
+    monkeypatch.setattr(landing, "FILES_PER_BATCH", 2)
+    batches, paths = [], [f"batch/{number}" for number in range(5)]
+    for path in paths:
+        building.write_file(bucket, path, {"value": 1})
+    arriving = landing.stream_files(spark, str(bucket), "batch")
+    runner.start("backlog", arriving, store, warehouse, None).awaitTermination()
+    assert list(map(len, batches)) == [2, 2, 1] and sorted(chain(*batches)) == paths
+
+
+def test_a_bucket_is_not_listed_again_to_define_its_stream(spark, bucket):
+    for number in range(40):
+        building.write_file(bucket, f"batch/{number}/file", {"value": 1})
+    landing.stream_files(spark, str(bucket), "batch")
+    building.write_file(bucket, "batch/later/file", {"value": 1})
+
+    # A listing by tasks would take up some of the serial numbers between these two.
+    before = spark.sparkContext.emptyRDD().id()
+    arriving = landing.stream_files(spark, str(bucket), "batch")
+    assert spark.sparkContext.emptyRDD().id() == before + 1
+    query = arriving.writeStream.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 41
+
+
 def test_a_chore_runs_while_the_stream_idles_and_outlives_failures(land, warehouse, setting):
     setting(runner.CHORE_SETTING, "1")
     tries = []
