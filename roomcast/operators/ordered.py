@@ -19,9 +19,13 @@ from roomcast.execution import broadcast_if_small, pin
 
 CROWD_SETTING = "spark.roomcast.crowdedKeyRows"
 DEFAULT_CROWD_ROWS = 250_000
+SORT_SETTING = "spark.roomcast.sortedRowsPerTask"
+DEFAULT_SORT_ROWS = 500_000
 
 # Up to this many crowded keys reach the scan as constants. More are found by a join.
 _MOST_KEYS_LISTED = 1000
+# Counting rows by so many hashes of their key finds the crowds without shuffling every key.
+_COUNTED_HASHES = 2**14
 
 Order = Sequence[Column | str]
 
@@ -32,20 +36,28 @@ class Crowds:
 
     keys: list | DataFrame
     slice_count: int
+    # So many tasks are needed to sort the rows of all other keys.
+    task_count: int = 1
 
     @classmethod
     def among(cls, sizes: DataFrame) -> Crowds:
         """Pick them from a table of two columns: each key and its number of rows."""
-        crowd_rows = int(sizes.sparkSession.conf.get(CROWD_SETTING, str(DEFAULT_CROWD_ROWS)))
-        crowded = sizes.toDF("_crowd", "rows").dropna().where(F.col("rows") > crowd_rows)
+        settings = sizes.sparkSession.conf
+        crowd_rows = int(settings.get(CROWD_SETTING, str(DEFAULT_CROWD_ROWS)))
+        sort_rows = int(settings.get(SORT_SETTING, str(DEFAULT_SORT_ROWS)))
+        sizes, is_crowded = sizes.toDF("_crowd", "rows"), F.col("rows") > crowd_rows
+        # All ordinary keys are pooled under null, which is taken first.
+        pools = sizes.groupBy(F.when(is_crowded, F.col("_crowd")).alias("pool"))
+        ranked = pools.agg(F.sum("rows").alias("rows")).orderBy(F.isnotnull("pool"), F.desc("rows"))
         # A top-k takes one job, where a plain limit would try ever more partitions.
-        listed = dict(crowded.orderBy(F.desc("rows")).take(_MOST_KEYS_LISTED + 1))
+        listed = dict(ranked.take(_MOST_KEYS_LISTED + 2))
+        task_count = math.ceil((listed.pop(None, 0) or 1) / sort_rows)
         keys, total = list(listed), sum(listed.values())
         if len(keys) > _MOST_KEYS_LISTED:
-            crowded = pin(crowded)
+            crowded = pin(sizes.dropna().where(is_crowded))
             keys = broadcast_if_small(crowded.select("_crowd"))
             (total,) = crowded.agg(F.sum("rows")).first()
-        return cls(keys, math.ceil(4 * total / crowd_rows))
+        return cls(keys, math.ceil(4 * total / crowd_rows), task_count)
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of crowded ones."""
@@ -67,6 +79,24 @@ def greatest_per_key(
     return picked.select(*key, "_pick.*", *picked.columns[len(key) + 1 :])
 
 
+def reduce_in_ranges(
+    rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``reduce``, a grouping by ``key``, so that each partition holds one range of keys.
+
+    This suits keys that are nearly all unique: sorting their rows before the shuffle would save
+    nothing, and the one shuffle also lays the result out for storing. Only crowded keys, and the
+    few that hash like them, are reduced before they are shuffled. ``rows`` is read several times.
+    """
+    hashed = rows.withColumn("_hash", F.pmod(F.xxhash64(*key), F.lit(_COUNTED_HASHES)))
+    crowds = Crowds.among(hashed.groupBy("_hash").count())
+    if not crowds.slice_count:
+        return reduce(rows.repartitionByRange(crowds.task_count, *key))
+    ordinary, crowded = (part.drop("_hash") for part in crowds.split(hashed, "_hash"))
+    in_ranges = reduce(ordinary.repartitionByRange(crowds.task_count, *key))
+    return in_ranges.unionByName(reduce(crowded).repartitionByRange(*key))
+
+
 def earliest(ts: str) -> Column:
     """A rank for ``greatest_per_key`` under which the earliest time wins."""
     return -F.unix_micros(ts)

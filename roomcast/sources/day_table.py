@@ -111,17 +111,24 @@ class DayTable(Table):
         """The locations of all days, or of some."""
         return sorted({posixpath.dirname(file) for file in _files(self._stored(days))})
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, key: Sequence[str] = ()) -> Load:
+    def append(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        key: Sequence[str] = (),
+        as_is: bool = False,
+    ) -> Load:
         """Add rows. A repeated ``batch`` adds only those that its earlier tries did not store.
 
-        They are compared whole, or by ``key`` if another try may give them other values.
+        They are compared whole, or by ``key`` if another try may give them other values. With
+        ``as_is`` the rows are not gathered by day, and their partitions become the files.
         """
         if batch is None or not batch.may_repeat:
-            return self._append(rows, batch)
+            return self._append(rows, batch, as_is)
         with self._days_meeting(rows) as days:
             earlier = self.read_loads(Load(batch.load_id, days, 0)).drop(DAY)
             if not days or earlier.count() == 0:
-                return self._append(rows, batch)
+                return self._append(rows, batch, as_is)
             rows = self._conform(rows)
             missing = rows.join(earlier, list(key), "left_anti") if key else rows.exceptAll(earlier)
             load = self._append(missing, batch)
@@ -258,11 +265,11 @@ class DayTable(Table):
             stored = stored.join(F.broadcast(arriving), list(key), "left_semi")
         return stored.select(self.schema.names)
 
-    def _append(self, rows: DataFrame, batch: Batch | None = None) -> Load:
+    def _append(self, rows: DataFrame, batch: Batch | None = None, as_is: bool = False) -> Load:
         load_id, seen = batch.load_id if batch else uuid.uuid4().hex, Observation()
         totals = F.collect_set(DAY).cast("array<string>").alias("days"), F.count("*").alias("rows")
         # Observed after the shuffle, where Spark counts a task once however often it is retried.
-        arranged = self._by_day(_stamped(rows, load_id)).observe(seen, *totals)
+        arranged = self._by_day(_stamped(rows, load_id), as_is).observe(seen, *totals)
         with self._writing:
             known = self.refresh()
             self._insert(arranged.sortWithinPartitions(DAY, *self.spec.sort_by), self.name)

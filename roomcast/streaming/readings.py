@@ -1,7 +1,7 @@
 """Stateful streams over readings, which may arrive days late and out of order.
 
 Each keeps its state in Spark's state store and runs in update mode, so a micro-batch brings the
-keys that changed. Rows are reduced before they are shuffled to their key, however many one device
+keys that changed. A key with many rows is reduced before it is shuffled, however many one device
 sends. After every micro-batch the stored table has one current row for each key.
 
 A stream with a new checkpoint takes over its table as it finds it, and adds what it reads. So the
@@ -18,7 +18,7 @@ from roomcast.execution import pin
 from roomcast.functions.times import event_date, hour_bucket, hour_number, hour_start
 from roomcast.jobs.hourly import WeatherRefresher
 from roomcast.operators.hourly import HOUR_KEY, hourly_totals, with_mean_weather
-from roomcast.operators.ordered import greatest_per_key
+from roomcast.operators.ordered import greatest_per_key, reduce_in_ranges
 from roomcast.operators.readings import dedupe_readings, latest_per_device
 from roomcast.sources.day_table import Batch, DayTable
 from roomcast.sources.warehouse import HOURLY_ENRICHED, LATEST_STATE, UNIQUE_READINGS, Warehouse
@@ -129,27 +129,50 @@ def pass_on_first_sightings(
 
     The state counts the copies of each instant within ``lateness``, so a reading is new if all of
     them are in this micro-batch. Only older rows are searched for in the stored table, and those of
-    days that the stream took over with rows in them.
+    days that the stream took over with rows in them. Whole readings are shuffled once, to ranges of
+    time: there they meet their copies and the stored instants, and from there they are written.
     """
     table, checked_days, inherited_days = warehouse[UNIQUE_READINGS], set(), set()
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        rank = ~F.col(FROM_STATE), F.bitwise_not("reading_id")
-        is_new = (F.max("count") == F.count_if(~F.col(FROM_STATE))).alias("is_new")
-        judged = greatest_per_key(rows, _INSTANT, rank, is_new).drop(FROM_STATE, "count")
-        judged = pin(judged.where(~F.col("is_new").eqNullSafe(False)), warehouse.spark)
-        if days := table.days_of(judged.where("is_new")) - checked_days:
+        rows, is_update = pin(rows, warehouse.spark), F.col(FROM_STATE)
+        day = event_date("ts").cast("string")
+        # The watermark closes instants in time order, so the oldest update shows where it is.
+        all_days, open_from, open_days = rows.agg(
+            F.collect_set(day),
+            F.min(F.when(is_update, F.unix_micros("ts"))),
+            F.collect_set(F.when(is_update, day)),
+        ).first()
+        if not all_days:
+            return
+        if batch.may_repeat:
+            table.refresh()
+            was_begun = table.last_batch(batch.writer, all_days) >= batch.number
+            batch = batch._replace(may_repeat=was_begun)
+        if days := set(open_days) - checked_days:
             inherited_days.update(table.days_of_others(batch.writer, days))
             checked_days.update(days)
-        is_sure = F.isnotnull("is_new") & ~event_date("ts").cast("string").isin(inherited_days)
-        doubtful = judged.where(~is_sure)
-        unseen = doubtful.join(_stored_in_hours_of(doubtful, table), _INSTANT, "left_anti")
-        table.append(judged.where(is_sure).unionByName(unseen).drop("is_new"), batch)
+        is_closed = F.lit(True) if open_from is None else F.unix_micros("ts") < open_from
+        doubtful = rows.where(~is_update & (is_closed | day.isin(inherited_days)))
+        stored = _stored_in_hours_of(doubtful, table).select(*_INSTANT, F.lit(True).alias("stored"))
+        # A count of one says no more than the reading that comes with it.
+        telling = rows.where(~is_update | (F.col("count") > 1))
+        evidence = telling.unionByName(pin(stored), allowMissingColumns=True)
+        table.append(reduce_in_ranges(evidence, _INSTANT, _first_sightings), batch, as_is=True)
 
     both = beside_rows(with_watermark(readings, lateness).groupBy(*_INSTANT).count(), readings)
     return start("pass_on_first_sightings", both, store, warehouse, every, "update")
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """The first reading of each instant that is neither stored nor counted in an earlier batch."""
+    is_reading = F.col(FROM_STATE).eqNullSafe(False)
+    is_counted = F.zeroifnull(F.max("count")) > F.count_if(is_reading)
+    is_seen = (is_counted | (F.count("stored") > 0)).alias("is_seen")
+    judged = greatest_per_key(rows, _INSTANT, [is_reading, F.bitwise_not("reading_id")], is_seen)
+    return judged.where(~F.col("is_seen")).drop(FROM_STATE, "count", "stored", "is_seen")
+
+
 def _totals(is_counted: Column) -> Column:
     sums = (F.sum(F.when(is_counted, F.col(name))).alias(name) for name in _TOTALS)
     return F.when(F.some(is_counted), F.struct(*sums))

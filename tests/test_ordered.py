@@ -80,3 +80,24 @@ def test_top_per_key_on_either_side_of_sparks_own_limit(table, rows, setting, th
 def test_greatest_per_key_keeps_the_winning_rows_nulls(table, rows):
     result = ordered.greatest_per_key(table, ["key"], ["place"], F.count("*").alias("rows"))
     assert values(result) == [(*group[-1], len(group)) for group in by_key(rows)]
+
+
+def count_places(rows):
+    return rows.groupBy("key", "place").count()
+
+
+def test_reduce_in_ranges(crowding, table, rows, setting):
+    setting(ordered.SORT_SETTING, "40")
+    result = ordered.reduce_in_ranges(table, ["key", "place"], count_places)
+    places = groupby(sorted(row[:2] for row in rows))
+    assert values(result) == [(*place, len(list(copies))) for place, copies in places]
+
+
+def test_one_shuffle_both_reduces_rows_and_lays_them_out(spark, setting, capsys):
+    setting(ordered.SORT_SETTING, "100")
+    table = spark.range(400).selectExpr("id % 7 AS key", "id % 300 AS place")
+    result = ordered.reduce_in_ranges(table, ["key", "place"], count_places)
+    result.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    tasks = [row[-1] for row in values(result.withColumn("task", F.spark_partition_id()))]
+    assert tasks == sorted(tasks) and set(tasks) == {0, 1, 2, 3}

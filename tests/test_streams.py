@@ -16,6 +16,7 @@ from pyspark.errors import StreamingQueryException
 from roomcast.jobs import alerts as alert_jobs
 from roomcast.jobs.loads import reconcile_loads
 from roomcast.operators.hourly import hourly_enriched
+from roomcast.operators.ordered import SORT_SETTING
 from roomcast.operators.payloads import trace_payloads
 from roomcast.operators.registry import flat_registry
 from roomcast.sources import landing
@@ -408,6 +409,17 @@ def test_repeats_are_held_back_and_late_firsts_pass(deliver, warehouse):
     assert values(warehouse[tables.UNIQUE_READINGS].read(), "reading_id") == [1, 2, 4]
 
 
+def test_first_sightings_are_written_from_the_ranges_that_judged_them(land, warehouse, setting):
+    setting(SORT_SETTING, "40")
+    rows = [reading("a", at(minutes=-10 * step), 20.0, processed_at=NOW) for step in range(60)]
+    for delivery in (rows[::2] * 4, rows * 2):
+        readings.pass_on_first_sightings(land("readings", delivery), warehouse).awaitTermination()
+    stored = warehouse[tables.UNIQUE_READINGS].read()
+    firsts = [(row["ts"], step if step % 2 else step // 2) for step, row in enumerate(rows)]
+    assert values(stored, "ts", "reading_id") == sorted(firsts)
+    assert len(stored.inputFiles()) >= 6
+
+
 def test_each_forecast_run_alerts_once_and_quiet_runs_move_the_cursor(spark, deliver, warehouse):
     devices = frame(spark, "devices", [{"device_id": "a", "user_id": "ana"}])
 
