@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from roomcast.session import scratch_folder
+from roomcast.session import activate, scratch_folder
 
 BROADCAST_SETTING = "spark.roomcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -102,7 +104,16 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Run a few independent steps side by side, so that one's idle cores serve the others."""
+    """Run a few independent steps side by side, so that one's idle cores serve the others.
+
+    They share the caller's session, scratch scope and load log.
+    """
+
+    def run(step: Callable[[], T]) -> T:
+        activate(spark)
+        return step()
+
+    steps = [partial(copy_context().run, run, step) for step in steps]
     steps = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
         return [future.result() for future in [pool.submit(step) for step in steps]]

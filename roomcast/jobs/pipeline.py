@@ -1,18 +1,18 @@
 """The whole way from what sensors send, live or late, to each device's forecast."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.execution import cached
-from roomcast.functions.times import hour_bucket
+from roomcast.execution import cached, concurrently
 from roomcast.jobs.files import ingest_upload_folder, load_batch_folder
 from roomcast.jobs.forecasts import replace_forecasts, train_forecasters
 from roomcast.jobs.hourly import publish_hourly_view
 from roomcast.jobs.ingest import PAYLOAD_KEY, store_dead_letters
 from roomcast.jobs.weather import stored_weather
-from roomcast.operators.hourly import HOUR_KEY, VIEW_DAYS
+from roomcast.operators.hourly import HOUR_KEY, VIEW_DAYS, hourly_enriched
 from roomcast.operators.payloads import accepted, normalize_payloads
 from roomcast.operators.readings import as_narrow, conform_readings
 from roomcast.operators.series import series_input
@@ -35,26 +35,42 @@ def ingest_to_forecasts(
     ``forecast`` ones. For ``arrivals`` see ``landing.with_arrivals``.
     """
     warehouse = Warehouse.at(spark, target)
-    with cached(normalize_payloads(read_input(spark, "payloads", payload_source))) as payloads:
-        live = conform_readings(as_narrow(accepted(payloads)), "narrow")
-        warehouse[HISTORY].append_new(live, PAYLOAD_KEY)
-        store_dead_letters(payloads, warehouse)
-    load_batch_folder(bucket, warehouse, arrivals=arrivals)
-    ingest_upload_folder(bucket, warehouse, arrivals)
+    loads = (
+        partial(_load_payloads, payload_source, warehouse),
+        partial(load_batch_folder, bucket, warehouse, arrivals=arrivals),
+        partial(ingest_upload_folder, bucket, warehouse, arrivals),
+    )
+    concurrently(spark, loads)
 
+    warehouse[HISTORY].refresh()
     history = warehouse[HISTORY].read_since(as_of - timedelta(days=VIEW_DAYS))
-    view = publish_hourly_view(history, stored_weather(warehouse), as_of)
+    weather = stored_weather(warehouse)
+    view = publish_hourly_view(history, weather, as_of)
     train_forecasters(series_input(view, as_of), warehouse)
     replace_forecasts(warehouse, as_of)
-    return _observed_and_forecast(history, view, warehouse[FORECASTS].read())
+    hours = hourly_enriched(history, weather, as_of, extras=_row_counts())
+    return _observed_and_forecast(hours, warehouse[FORECASTS].read())
 
 
-def _observed_and_forecast(history: DataFrame, view: DataFrame, forecasts: DataFrame) -> DataFrame:
-    counts = history.groupBy("device_id", hour_bucket("ts").alias("hour_ts")).agg(
-        F.count("*").alias("reading_count"), F.count("file_source").alias("file_rows")
-    )
-    observed = counts.join(view, HOUR_KEY).select(
-        F.lit("observed").alias("kind"), *counts.columns, "temperature_in", "weather_temp"
+def _load_payloads(source: str, warehouse: Warehouse) -> None:
+    """Store payloads in the narrow shape. The fields that it lacks are never extracted."""
+    raw = read_input(warehouse.spark, "payloads", source)
+    needed = (*raw.columns, "error_type", "device_id", "ts", "temp_interior_c")
+    with cached(normalize_payloads(raw).select(*needed)) as payloads:
+        # Parsed now, so that no other load has to wait for that while this one holds the history.
+        payloads.count()
+        live = conform_readings(as_narrow(accepted(payloads)), "narrow")
+        warehouse[HISTORY].append_new(live, PAYLOAD_KEY)
+        store_dead_letters(payloads, warehouse)
+
+
+def _row_counts() -> dict[str, Column]:
+    return {"reading_count": F.count("*"), "file_rows": F.count("file_source")}
+
+
+def _observed_and_forecast(hours: DataFrame, forecasts: DataFrame) -> DataFrame:
+    observed = hours.select(
+        F.lit("observed").alias("kind"), *HOUR_KEY, *_row_counts(), "temperature_in", "weather_temp"
     )
     coming = forecasts.withColumnRenamed("forecast_timestamp", "hour_ts").select(
         F.lit("forecast").alias("kind"), *HOUR_KEY, "predicted_temp", "lower_bound", "upper_bound"

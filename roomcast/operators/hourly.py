@@ -4,6 +4,7 @@ Readings are summed before anything is shuffled or joined, so however much one d
 contributes one row for each hour.
 """
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -31,9 +32,9 @@ def totals() -> list[Column]:
     ]
 
 
-def hourly_totals(readings: DataFrame) -> DataFrame:
+def hourly_totals(readings: DataFrame, *extras: Column) -> DataFrame:
     """Counts, sum and mean of indoor temperature for each device and hour that has a reading."""
-    return readings.groupBy("device_id", hour_bucket("ts").alias("hour_ts")).agg(*totals())
+    return readings.groupBy("device_id", hour_bucket("ts").alias("hour_ts")).agg(*totals(), *extras)
 
 
 def add_totals(stored: DataFrame, late: DataFrame | None = None) -> DataFrame:
@@ -78,12 +79,16 @@ def hourly_enriched(
     as_of: datetime,
     days: int = VIEW_DAYS,
     latest_only: bool = False,
+    extras: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Each device's hourly indoor temperature beside the weather, for the last ``days``.
 
-    All fetches of an hour are averaged, or with ``latest_only`` each location's newest.
+    All fetches of an hour are averaged, or with ``latest_only`` each location's newest. ``extras``
+    are further aggregates of the hour's readings, which are added under their names.
     """
-    hours = hourly_totals(trailing(readings, as_of, timedelta(days=days)))
+    extras = extras or {}
+    added = (value.alias(f"_{name}") for name, value in extras.items())
+    hours = hourly_totals(trailing(readings, as_of, timedelta(days=days)), *added)
     enriched = with_mean_weather(hours, latest_per_location(weather) if latest_only else weather)
     return enriched.select(
         *HOUR_KEY,
@@ -91,6 +96,7 @@ def hourly_enriched(
         F.col("weather_temp").alias("temperature_out"),
         "weather_temp",
         "weather_humidity",
+        *(F.col(f"_{name}").alias(name) for name in extras),
     )
 
 

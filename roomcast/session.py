@@ -62,6 +62,14 @@ def tune(spark: SparkSession) -> SparkSession:
     return _unless_chosen(spark, TUNING | listing)
 
 
+def activate(spark: SparkSession) -> None:
+    """Make a session the active one of a new thread.
+
+    Spark would otherwise read some settings from its defaults there, and not recognise cached rows.
+    """
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+
+
 def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:

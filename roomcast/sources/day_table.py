@@ -145,12 +145,16 @@ class DayTable(Table):
     def append_missing(self, rows: DataFrame, source: Sequence[str] = ()) -> Load:
         """Add rows until the table has each as often as ``rows`` does, which mends a cut-off load.
 
-        ``source`` names columns that say where a row came from, and only narrows the search.
+        ``source`` names columns that say where a row came from, and only narrows the search. If no
+        source is in the table yet, no rows are compared. That check reads ``rows`` twice more.
         """
-        with self._days_meeting(rows) as days:
-            if days:
-                rows = self._conform(rows).exceptAll(self._narrowed(days, rows, source))
-            return self._append(rows)
+        with self._writing:
+            if source and not self._holds_any(rows, source):
+                return self._append(rows)
+            with self._days_meeting(rows) as days:
+                if days:
+                    rows = self._conform(rows).exceptAll(self._narrowed(days, rows, source))
+                return self._append(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -258,6 +262,14 @@ class DayTable(Table):
             else:
                 yield []
 
+    def _holds_any(self, rows: DataFrame, source: Sequence[str]) -> bool:
+        """Whether the days of ``rows`` have any of their sources. No whole row is shuffled."""
+        self.refresh()
+        if not (days := self.days()) or not (days := days & self.days_of(rows)):
+            return False
+        stored, arriving = (side.select(*source).distinct() for side in (self.read(days), rows))
+        return arriving.intersect(stored.hint("merge")).count() > 0
+
     def _narrowed(self, days: list[str], rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows of some days. A small batch only scans them for its keys, and shuffles none."""
         stored, arriving = self.read(days), rows.select(*key).distinct()

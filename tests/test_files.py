@@ -7,6 +7,7 @@ import pytest
 
 from roomcast.jobs import files
 from roomcast.jobs.hourly import backfill_hourly_totals, start_hourly_totals
+from roomcast.jobs.pipeline import ingest_to_forecasts
 from roomcast.operators import uploads
 from roomcast.sources import landing
 from roomcast.sources.warehouse import (
@@ -16,7 +17,7 @@ from roomcast.sources.warehouse import (
     HISTORY,
     HOURLY_TOTALS,
 )
-from tests.building import NOW, at, fail, frame, reading, values, write_file
+from tests.building import NOW, at, fail, frame, payload, reading, values, write_file
 
 GOOD = {"device_id": "a", "timestamp": "2025-03-12T11:10:00-04:00", "value": 20}
 BAD_LINES = {
@@ -163,3 +164,15 @@ def test_backfill_counts_a_file_once_and_spares_other_days(spark, bucket, wareho
     assert backfill() == [("a", NOW, 3, 22.0, 4, 24.0), ("c", NOW, 0, None, 1, 20.0)]
     assert warehouse[HOURLY_TOTALS].read().count() == 4
     assert warehouse[HOURLY_TOTALS].read({"2025-03-10"}).inputFiles() == other_day
+
+
+def test_observed_hours_and_their_counts_come_from_one_scan(spark, bucket, warehouse, capsys):
+    source, live = str(bucket.parent / "payloads"), {"device_id": "a", "value": 26}
+    frame(spark, "payloads", [payload(live), payload("{")]).write.parquet(source)
+    write_file(bucket, "batch/a.ndjson", GOOD, GOOD)
+    result = ingest_to_forecasts(spark, source, str(bucket), warehouse, at(1))
+    observed = result.where("kind = 'observed'")
+    assert values(observed, "reading_count", "file_rows", "temperature_in") == [(3, 2, 22.0)]
+    assert values(warehouse[DEAD_LETTERS].read(), "raw_payload") == ["{"]
+    result.explain()
+    assert capsys.readouterr().out.count(f"{warehouse[HISTORY].name}[") == 1

@@ -2,11 +2,12 @@ from contextlib import ExitStack
 
 import pytest
 
-from roomcast.execution import pin
+from roomcast.execution import cached, concurrently, pin
+from roomcast.operators.payloads import normalize_payloads
 from roomcast.session import scratch_scope
 from roomcast.sources.warehouse import BATCH_READINGS, Warehouse
 from roomcast.streaming.files import load_batch_files
-from tests.building import fail, values
+from tests.building import fail, frame, payload, values
 
 
 def test_a_scope_frees_only_what_was_made_inside_it(spark, new_scratch):
@@ -49,3 +50,14 @@ def test_a_stream_leaves_no_scratch_space_behind(warehouse, tmp_path, new_scratc
     load_batch_files(str(tmp_path / "bucket"), warehouse).awaitTermination()
     assert values(warehouse[BATCH_READINGS].read(), "device_id") == ["a"]
     assert not new_scratch()
+
+
+def test_concurrent_steps_share_the_scope_and_find_what_they_cache(spark, new_scratch, capsys):
+    def step():
+        with cached(spark.range(1)), cached(normalize_payloads(pin(raw))) as parsed:
+            parsed.select("device_id").explain()
+
+    raw = frame(spark, "payloads", [payload({"device_id": "a", "value": 1})])
+    with scratch_scope():
+        concurrently(spark, [step])
+    assert "InMemoryTableScan" in capsys.readouterr().out and not new_scratch()

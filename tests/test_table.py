@@ -89,6 +89,15 @@ def test_a_write_that_was_cut_off_is_completed_row_for_row(table, notes):
     assert values(table.read(), "name") == ["a", "a", "a", "b"]
 
 
+def test_rows_of_a_new_source_are_not_compared_with_stored_ones(table, notes, monkeypatch):
+    table.append(notes(("a", 0, None)))
+    assert table.append_missing(notes(("a", 0, None)), ["name"]).rows == 0
+    rows = notes(("b", 0, 1), ("b", 0, 1))
+    monkeypatch.setattr(type(rows), "exceptAll", fail)
+    assert table.append_missing(rows, ["name"]).rows == 2
+    assert values(table.read(), "name") == ["a", "b", "b"]
+
+
 def test_an_append_counts_its_rows_and_days_in_the_one_pass_that_writes_them(spark, table, notes):
     computed = spark.sparkContext.accumulator(0)
     tallied = F.udf(lambda score: computed.add(1) or score, "int")("score")
