@@ -67,6 +67,16 @@ class Crowds:
         same = F.col(key) == F.col("_crowd")
         return rows.join(self.keys, same, "left_anti"), rows.join(self.keys, same, "left_semi")
 
+    def deal(self, ordinary: DataFrame, key: str) -> DataFrame:
+        """Share out the rows of ordinary keys, so that more rows make more tasks, not larger ones.
+
+        Spark would go by their compressed size, and never beyond its shuffle partitions.
+        """
+        if self.task_count == 1:
+            return ordinary
+        cores = ordinary.sparkSession.sparkContext.defaultParallelism
+        return ordinary.repartition(max(self.task_count, cores), key)
+
 
 def greatest_per_key(
     rows: DataFrame, key: Sequence[str], rank: Order, *extras: Column
@@ -215,7 +225,7 @@ def _by_crowding(
     """Route ordinary keys to a plain window, and crowded ones to a version that uses ``_slice``."""
     crowds = crowds or Crowds.among(rows.groupBy(key).count())
     if not crowds.slice_count:
-        return in_one_piece(rows)
+        return in_one_piece(crowds.deal(rows, key))
 
     ordinary, crowded = crowds.split(rows, key)
     # Range partitioning follows bursts as well as even traffic, and a serial number lets it cut
@@ -228,4 +238,4 @@ def _by_crowding(
         .withColumn("_slice", F.spark_partition_id())
         .drop("_serial")
     )
-    return in_one_piece(ordinary).unionByName(in_slices(sliced).drop("_slice"))
+    return in_one_piece(crowds.deal(ordinary, key)).unionByName(in_slices(sliced).drop("_slice"))

@@ -101,3 +101,13 @@ def test_one_shuffle_both_reduces_rows_and_lays_them_out(spark, setting, capsys)
     assert capsys.readouterr().out.count("Exchange") == 1
     tasks = [row[-1] for row in values(result.withColumn("task", F.spark_partition_id()))]
     assert tasks == sorted(tasks) and set(tasks) == {0, 1, 2, 3}
+
+
+@pytest.mark.parametrize("size", [1000, 4000])
+def test_more_rows_are_sorted_by_more_tasks_and_not_by_larger_ones(spark, setting, size):
+    setting(ordered.SORT_SETTING, "200")
+    table = spark.range(size).selectExpr("id DIV 2 AS key", "id AS place")
+    result = ordered.lead(table, "key", ["place"], F.col("place"), 1, "later")
+    tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("later"))
+    _, sizes, paired = zip(*values(tasks))
+    assert sum(sizes) == 2 * sum(paired) == size and max(sizes) < 300
