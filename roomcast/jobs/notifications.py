@@ -1,6 +1,8 @@
 """Alerts into push messages and their audit log, and the chains of jobs that end there.
 
 A notification counts as sent once it is in the push outbox, from where a delivery service takes it.
+All messages of a run are sent on one day, so gathering them by day would only pile them up in one
+task. Each task writes those that it has worded instead.
 """
 
 from datetime import datetime, timedelta
@@ -50,8 +52,9 @@ def send_notifications(
     different text. A retry has to come with the same ``as_of``.
     """
     outbox, audit = warehouse[PUSH_OUTBOX], warehouse[NOTIFICATION_LOG]
-    sent = outbox.append(_as_push_messages(worded, as_of), batch, key=["message_id"])
-    return audit.read_loads(audit.append(outbox.read_loads(sent).drop("message"), batch))
+    sent = outbox.append(_as_push_messages(worded, as_of), batch, key=["message_id"], as_is=True)
+    logged = audit.append(outbox.read_loads(sent).drop("message"), batch, as_is=True)
+    return audit.read_loads(logged)
 
 
 def notify_from_outbox(
@@ -77,7 +80,7 @@ def notify_from_outbox(
         warehouse[EXPIRED_ALERTS].append_new(unsent.where(~is_due), ["message_id"])
         received = valid_alerts(as_deliveries(unsent.where(is_due)))
         worded = notifications(received, users, devices, resolve_owner=True, generate=generate)
-        outbox.append(_as_push_messages(worded, as_of))
+        outbox.append(_as_push_messages(worded, as_of), as_is=True)
     unlogged = outbox.read_since(since).join(audit.read_since(since), "message_id", "left_anti")
     audit.append(unlogged.drop("message"))
     store_cursor(warehouse, as_of, as_of, NOTIFIER_CURSOR)

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomcast.execution import BROADCAST_SETTING, pin
+from roomcast.jobs.notifications import send_notifications
 from roomcast.operators import notifications, registry, serving, uploads
 from roomcast.operators.ordered import CROWD_SETTING
+from roomcast.sources.warehouse import NOTIFICATION_LOG, PUSH_OUTBOX
 from tests.building import NOW, frame, reading, values
 
 
@@ -91,3 +93,14 @@ def test_a_file_with_many_lines(split_joins, crowd):
         }
     )
     assert split_joins(uploads.batch_rows(uploads.parse_batch_lines(lines))) == ["object_path"]
+
+
+def test_a_day_with_many_push_messages(crowd, warehouse):
+    # The token and the wording are made up for the test.
+    texts = {"push_token": "token", "notification_title": "Calor", "notification_body": "Ventila"}
+    alert = {"predicted_temp": 30.0, "feels_like": 31.5, "forecast_for": NOW.isoformat()}
+    send_notifications(crowd("message_id", device_id="a", **texts, **alert), warehouse, NOW)
+    for spec in (PUSH_OUTBOX, NOTIFICATION_LOG):
+        stored = warehouse[spec].read()
+        assert values(stored, "message_id") == list(range(8000))
+        assert max(values(stored.groupBy(F.input_file_name()).count(), "count")) <= 4000
