@@ -17,6 +17,10 @@ from roomcast.session import activate, scratch_folder
 BROADCAST_SETTING = "spark.roomcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# Telemetry takes ten times its stored size in a sort.
+_SORTABLE_SPLIT = "16m"
+
 T = TypeVar("T")
 
 
@@ -60,6 +64,22 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block a task reads no more of a table's files than it can sort in memory.
+
+    A session that has chosen its own split size keeps it.
+    """
+    is_unset = spark.conf.get(_SPLIT_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_SPLIT_SETTING, _SORTABLE_SPLIT)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_SPLIT_SETTING)
+
+
 def fits_a_broadcast(rows: DataFrame) -> bool:
     """Say whether rows of flat columns and arrays of numbers measure within the broadcast limit."""
     row_bytes = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")

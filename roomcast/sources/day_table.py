@@ -18,7 +18,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from roomcast.execution import cached, fits_a_broadcast, for_hot_keys
+from roomcast.execution import cached, fits_a_broadcast, for_hot_keys, small_splits
 from roomcast.functions.times import event_date
 from roomcast.sources.table import DAY, GENERATION, ConcurrentWriteError, Table, quoted, value_of
 
@@ -156,12 +156,12 @@ class DayTable(Table):
                     rows = self._conform(rows).exceptAll(self._narrowed(days, rows, source))
                 return self._append(rows)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, as_is: bool = False) -> None:
+        """Make ``rows`` the whole table. With ``as_is`` their partitions become the files."""
         with self._replacing, self._writing:
             self.refresh()
             with self._next_generation(_as_parts(self.days())) as number:
-                self._write(_stamped(rows, uuid.uuid4().hex), number)
+                self._write(_stamped(rows, uuid.uuid4().hex), number, as_is)
 
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], days: Collection[str], as_is: bool = False
@@ -200,9 +200,13 @@ class DayTable(Table):
             return days
 
     def delete(self, condition: Column) -> set[str]:
-        """Take out the rows for which a condition is true; returns the days that had any."""
+        """Take out the rows for which a condition is true; returns the days that had any.
+
+        The other rows lie by day already, so they are copied without a shuffle.
+        """
         if days := self.days_of(self.current().where(condition)):
-            self.rewrite(lambda rows: rows.where(~condition.eqNullSafe(True)), days)
+            with small_splits(self.spark):
+                self.rewrite(lambda rows: rows.where(~condition.eqNullSafe(True)), days, as_is=True)
         return days
 
     def drop_days(self, days: Collection[str]) -> None:

@@ -52,15 +52,19 @@ def seed_tables(
     readings = readings.select(warehouse[UNIQUE_READINGS].schema.names)
     newest = latest_per_device(readings.select("device_id", *_NEWEST))
     hours = with_mean_weather(hourly_totals(readings.where(F.col("ts") >= since)), weather)
-    instants = dedupe_readings(readings).select(readings.columns)
+
+    def store_instants(table: DayTable) -> None:
+        instants = reduce_in_ranges(readings, _INSTANT, dedupe_readings)
+        table.replace(instants.select(readings.columns), as_is=True)
+
     seeds = {
-        track_latest_state: (LATEST_STATE, newest),
-        maintain_hourly_table: (HOURLY_ENRICHED, hours),
-        pass_on_first_sightings: (UNIQUE_READINGS, instants),
+        track_latest_state: (LATEST_STATE, lambda table: table.replace(newest)),
+        maintain_hourly_table: (HOURLY_ENRICHED, lambda table: table.replace(hours)),
+        pass_on_first_sightings: (UNIQUE_READINGS, store_instants),
     }
     due = [seed for stream, seed in seeds.items() if not warehouse.has_started(stream.__name__)]
-    for spec, rows in due:
-        warehouse[spec].replace(rows)
+    for spec, store in due:
+        store(warehouse[spec])
     return [spec.name for spec, _ in due]
 
 

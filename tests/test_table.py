@@ -133,6 +133,16 @@ def test_a_merge_rewrites_only_the_touched_days_and_spares_earlier_readers(table
     assert [Path(folder).name for folder in table.unused_folders()] == ["event_date=2025-03-12"]
 
 
+def test_a_delete_copies_each_file_without_gathering_its_day_again(spark, table, notes):
+    table.append(notes(("c", 0, None), ("a", 0, 1), ("purged", 0, 9)))
+    table.append(notes(("d", 0, 2), ("b", 0, 2), ("purged", -1, 9)))
+    assert table.delete(F.col("score") == 9) == {"2025-03-11", "2025-03-12"}
+    by_file = table.read().groupBy(F.input_file_name()).agg(F.collect_list("name").alias("names"))
+    assert values(by_file, "names") == [["a", "c"], ["b", "d"]]
+    assert table.days() == {"2025-03-12"}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 def test_a_rewrite_keeps_rows_appended_meanwhile(table, notes):
     def purge_during_an_append(rows):
         table.append(notes(("meanwhile", 0, 1)))
