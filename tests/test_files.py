@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
@@ -10,6 +11,7 @@ from roomcast.jobs.hourly import backfill_hourly_totals, start_hourly_totals
 from roomcast.jobs.pipeline import ingest_to_forecasts
 from roomcast.operators import uploads
 from roomcast.sources import landing
+from roomcast.sources.day_table import DayTable, watching_loads
 from roomcast.sources.warehouse import (
     BATCH_READINGS,
     DEAD_LETTERS,
@@ -176,3 +178,27 @@ def test_observed_hours_and_their_counts_come_from_one_scan(spark, bucket, wareh
     assert values(warehouse[DEAD_LETTERS].read(), "raw_payload") == ["{"]
     result.explain()
     assert capsys.readouterr().out.count(f"{warehouse[HISTORY].name}[") == 1
+
+
+def test_a_load_fills_its_tables_side_by_side_and_reports_last(bucket, warehouse, monkeypatch):
+    meeting, append_missing, loads = Barrier(3, timeout=30), DayTable.append_missing, []
+
+    def meet_and_append(*arguments):
+        meeting.wait()
+        return append_missing(*arguments)
+
+    monkeypatch.setattr(DayTable, "append_missing", meet_and_append)
+    write_file(bucket, "batch/a.ndjson", GOOD, GOOD, {"value": 1})
+    with watching_loads(loads):
+        files.load_batch_folder(str(bucket), warehouse)
+    *filled, last = ((name, load.rows) for name, load in loads)
+    assert sorted(filled) == [("batch_readings", 3), ("errors", 1), ("raw_telemetry", 2)]
+    assert last == ("file_loads", 1)
+
+
+def test_files_without_a_line_are_only_reported(bucket, warehouse, monkeypatch):
+    monkeypatch.setattr(DayTable, "append_missing", fail)
+    write_file(bucket, "batch/empty.ndjson")
+    write_file(bucket, "uploads/ana/2025-03-11/blank_1.ndjson", " ", "")
+    files.load_folder(str(bucket), "", warehouse)
+    assert values(warehouse[FILE_LOADS].read(), "status") == ["empty", "empty"]
