@@ -21,6 +21,7 @@ from roomcast.functions.numbers import finite
 from roomcast.functions.times import hour_bucket, hour_number, hour_of_day, hour_start, shift_hours
 from roomcast.operators import arima
 from roomcast.operators.weather import mean_weather
+from roomcast.session import tune
 
 HORIZON = 6
 CONFIDENCE = 0.9
@@ -69,7 +70,8 @@ def _gather(series: DataFrame, weather: DataFrame | None) -> DataFrame:
 
 
 def _fit(gathered: DataFrame) -> DataFrame:
-    """Replace each row's ``points`` with the columns of their model."""
+    """Replace each row's ``points`` with the columns of their model, a few megabytes at a time."""
+    tune(gathered.sparkSession)
     hours, values = F.col("points.hour"), F.col("points.temperature_in")
     can_fit = (F.size("points") >= MIN_FIT_HOURS) & (F.array_min(values) < F.array_max(values))
     fit = _estimator()(F.when(can_fit, hours), values, F.flatten("points.covariates"))

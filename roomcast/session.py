@@ -31,6 +31,8 @@ TUNING = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Uploads are a few kilobytes each, and the default would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
+    # One row can hold a whole series, and a Python worker keeps several copies of its batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # Applied to the sessions that the library starts itself. Per-device stream state stays off the
